@@ -1,0 +1,189 @@
+"""The learned models: accuracy on held-out data, repeatability, and no peeking."""
+
+from collections import Counter, defaultdict
+from datetime import date, timedelta
+from decimal import Decimal
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import bag, read_table
+from tillbook.learning import queries
+from tillbook.learning.anomalies import score_carts
+from tillbook.learning.forecast import backtest_revenue, forecast_revenue
+from tillbook.learning.inactivity import held_out_quality, score_inactivity
+from tillbook.learning.recommendations import recommend_products
+from tillbook.learning.rule_suggestions import suggest_checks
+from tillbook.learning.segments import segment_buyers
+from tillbook.model import CLIENT, LIGNE_PANIER, LINE_FEED, PANIER, PRODUIT, TABLE_SCHEMAS
+from tillbook.preparation.normalize import split_lines
+from tillbook.quality.suite import run_suite
+from tillbook.session import small_table
+from tillbook.sources.data_folder import DataFolder
+
+MONDAY = date(2025, 1, 6)
+
+
+@pytest.fixture(scope="module")
+def larger_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def model(spark, larger_dir):
+    return DataFolder(spark, larger_dir).published_model()
+
+
+def _carts(spark, totals_by_day):
+    rows = [(f"c{day}", MONDAY + timedelta(days=day), Decimal(total), f"k{day % 2}") for day, total in totals_by_day.items()]
+    return small_table(spark, rows, TABLE_SCHEMAS[PANIER])
+
+
+def test_segments_are_tight_and_repeatable(spark, larger_dir, model):
+    rows = queries.client_segments(spark, larger_dir).collect()
+    points = np.array([(row.recence_jours, np.log1p(row.nombre_paniers), np.log1p(float(row.chiffre_affaires))) for row in rows])
+    points, segments = (points - points.mean(0)) / points.std(0), np.array([row.segment for row in rows])
+    assert set(segments) == set(range(5))
+    distances = np.stack([((points - points[segments == s].mean(0)) ** 2).sum(1) for s in range(5)], axis=1)
+    assert distances[np.arange(len(rows)), segments].sum() <= 0.45 * (points**2).sum()
+    assert (distances.argmin(1) == segments).mean() >= 0.9
+    assert bag(segment_buyers(model[PANIER].repartition(5))) == bag(rows)
+
+
+def test_identical_buyers_share_a_segment(spark):
+    carts = _carts(spark, {0: -5, 1: -5}).withColumn("date", F.lit(MONDAY))
+    assert [row.segment for row in segment_buyers(carts).collect()] == [0, 0]
+
+
+def test_inactivity_is_learned_without_the_held_out_statuses(spark, larger_dir, model):
+    scores = queries.client_inactivity_model(spark, larger_dir)
+    rows = scores.collect()
+    assert all((row.jeu == "test") == row.client_id.endswith(("0", "5")) and 0 <= row.score <= 1 for row in rows)
+    inactive, active = (np.array([r.score for r in rows if (r.jeu, r.status) == ("test", s)]) for s in ("inactive", "active"))
+    area = (np.sign(inactive[:, None] - active).mean() + 1) / 2
+    assert area >= 0.7
+    assert held_out_quality(scores).first() == (len(active), len(inactive), pytest.approx(area))
+
+    held_out = F.col("client_id").rlike("[05]$") & (F.col("status") == "active")
+    swapped = model[CLIENT].withColumn("status", F.when(held_out, "inactive").otherwise(F.col("status")))
+    again = score_inactivity(swapped, model[PANIER].repartition(3)).select("client_id", "score")
+    assert dict(again.collect()) == pytest.approx({row.client_id: row.score for row in rows}, abs=1e-9)
+
+
+def test_inactivity_with_little_to_learn_from(spark, odd_dir):
+    clients, carts = DataFolder(spark, odd_dir).published_model(CLIENT, PANIER).values()
+    assert len({row.score for row in score_inactivity(clients.where("status != 'inactive'"), carts).collect()}) == 1
+    without_sales = score_inactivity(clients, carts.limit(0)).collect()
+    assert without_sales and all(0 <= row.score <= 1 for row in without_sales)
+
+
+def test_forecast_beats_the_mean_without_seeing_the_held_out_days(spark, larger_dir, model):
+    days = queries.daily_revenue_forecast(spark, larger_dir).orderBy("date").collect()
+    assert [day.horizon for day in days] == list(range(1, 29))
+    history = [cart for cart in read_table(larger_dir, "db_panier") if cart["date"] < days[0].date]
+    mean = float(sum(cart["cart_price"] for cart in history)) / (days[0].date - min(cart["date"] for cart in history)).days
+    assert sum(abs(day.prevision - float(day.chiffre_affaires)) for day in days) < sum(abs(mean - float(day.chiffre_affaires)) for day in days)
+
+    changed = model[PANIER].withColumn("cart_price", F.when(F.col("date") < days[0].date, F.col("cart_price")).otherwise(1))
+    assert [day.prevision for day in backtest_revenue(changed).orderBy("date").collect()] == pytest.approx([day.prevision for day in days])
+
+
+def test_forecast_continues_a_weekly_pattern_with_a_closing_day(spark):
+    week = [10, 20, 30, 40, 50, 90, 0]
+    ahead = forecast_revenue(_carts(spark, {day: week[day % 7] for day in range(70) if week[day % 7]})).collect()
+    assert sorted(day.date for day in ahead) == [MONDAY + timedelta(days=day) for day in range(69, 97)]
+    assert all(day.prevision == pytest.approx(week[day.date.weekday()]) for day in ahead)
+
+
+@pytest.mark.parametrize(("totals", "expected"), [({0: 5, 3: 7}, 0), ({0: 5, 28: 7}, 5), ({0: -5, 28: 7}, 0)])
+def test_forecast_with_a_short_or_negative_history(spark, totals, expected):
+    days = backtest_revenue(_carts(spark, totals)).orderBy("horizon").collect()
+    assert [day.prevision for day in days] == [expected] * 28
+    assert [day.chiffre_affaires for day in days] == [totals.get(max(totals) - 27 + place, 0) for place in range(28)]
+
+
+def _offers(recommendations) -> dict[str, list]:
+    offers = defaultdict(list)
+    for row in recommendations.orderBy("rang").collect():
+        offers[row.client_id].append(row)
+    for rows in offers.values():
+        assert [row.rang for row in rows] == list(range(1, len(rows) + 1))
+        assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
+    return {client: [row.product_id for row in rows] for client, rows in offers.items()}
+
+
+def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, larger_dir):
+    carts = {cart["cart_id"]: cart for cart in read_table(larger_dir, "db_panier")}
+    last_day = max(cart["date"] for cart in carts.values())
+    before, after = defaultdict(set), defaultdict(set)
+    for line in read_table(larger_dir, "db_ligne_panier"):
+        cart = carts[line["cart_id"]]
+        (after if (last_day - cart["date"]).days < 56 else before)[cart["client_id"]].add(line["product_id"])
+    buyers = Counter(product for products in before.values() for product in products)
+    best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
+
+    offers = _offers(queries.product_recommendations(spark, larger_dir))
+    assert offers.keys() == before.keys()
+    assert all(len(set(offered) & buyers.keys() - before[client]) == 5 for client, offered in offers.items())
+    baseline = sum(len(after[client] & set([p for p in best_sellers if p not in owned][:5])) for client, owned in before.items())
+    assert sum(len(after[client] & set(offered)) for client, offered in offers.items()) > 1.2 * baseline
+
+
+def test_recommendations_fall_back_exactly_on_unbought_best_sellers(spark):
+    owned = {"all": range(12), "most": range(10), "gaps": [0, 1, 2, 4, 5, 6, 7], "few": range(4), "one": [0]}
+    purchases = [(f"{client}{product}", client, f"p{product:02}") for client, products in owned.items() for product in products]
+    sales = small_table(spark, purchases, "cart_id string, client_id string, product_id string")
+    expected = {"most": [10, 11], "gaps": [3, 8, 9, 10, 11], "few": [4, 5, 6, 7, 8], "one": [1, 2, 3, 4, 5]}
+    assert _offers(recommend_products(sales, sales)) == {client: [f"p{n:02}" for n in products] for client, products in expected.items()}
+
+
+def test_odd_but_sound_carts_score_high_with_their_reason(spark):
+    def feed(carts):
+        rows = [
+            (f"{cart}/{n}", MONDAY, "client", cart, product, amount, Decimal(price), amount * Decimal(price), sum(a * Decimal(p) for _, a, p in sold))
+            for cart, sold in carts.items()
+            for n, (product, amount, price) in enumerate(sold)
+        ]
+        return small_table(spark, rows, LINE_FEED.schema).withColumn("line_no", F.xxhash64("trsx_id"))
+
+    drill = ("drill", 1, "500")
+    published = split_lines(feed({f"old{n}": [drill, ("nail", 1 + n % 3, ["1.00", "0.90"][n % 2])] for n in range(200)}))
+    incoming = {
+        "ordinary": [drill, ("nail", 2, "1.00")],
+        "unsound": [("nail", 0, "100")],
+        "unit_price": [drill, ("nail", 1, "0.01")],
+        "quantity": [drill, ("nail", 60, "1.00")],
+        "line_count": [drill, *[("nail", 1, "1.00")] * 30],
+    }
+    scores = score_carts(published[PANIER], published[LIGNE_PANIER], feed(incoming)).collect()
+    assert {row.cart_id: row.suspect and row.motif for row in scores} == {
+        "ordinary": False,
+        "unit_price": "unit_price",
+        "quantity": "quantity",
+        "line_count": "line_count",
+    }
+
+
+def test_few_incoming_carts_are_suspect(spark, larger_dir):
+    carts, distinct, suspect = queries.cart_anomaly_scores(spark, larger_dir).agg(F.count("score"), F.count_distinct("cart_id"), F.count_if("suspect")).first()
+    assert carts == distinct and 0 < suspect < 0.03 * carts
+
+
+def test_suggested_checks_describe_the_model_and_catch_an_edited_table(spark, larger_dir, model):
+    suggestions = suggest_checks(spark, model)
+    statements = {(one.table, one.statement) for one in suggestions}
+    assert {
+        (CLIENT, "client_id is unique"),
+        (CLIENT, "sexe is one of F, M"),
+        (PANIER, r"cart_id matches CRT\d{5,}"),
+        (PANIER, "client_id exists in CLIENT"),
+        (PRODUIT, "currency_original is determined by product_source"),
+        (LIGNE_PANIER, "products_price is amount times price"),
+    } <= statements
+    assert not {(CLIENT, "sexe is determined by status"), (LIGNE_PANIER, "cart_id is unique")} & statements
+
+    edited = model | {PRODUIT: DataFolder(spark, larger_dir).edited_products()}
+    blocking = {check.controle for check in run_suite(edited, [one.as_check() for one in suggestions]).blocking}
+    assert {"PRODUIT.product_id: key", "PRODUIT.currency_original: domain", "LIGNE_PANIER.product_id: foreign_key"} <= blocking
+    assert not any(label.startswith((CLIENT, PANIER)) for label in blocking)

@@ -1,4 +1,4 @@
-"""Find the plain SQL statement that a ready-made query is tested against.
+"""Find the plain SQL statement that a query is tested against.
 
 A query's statement is ``sql/<its name>.sql`` beside its code, written for DuckDB over the data folder's
 tables. Statements may use the typed feeds and the normalised model, which are defined once in
@@ -12,9 +12,9 @@ from pathlib import Path
 _TYPED_FEEDS = Path(__file__).parent / "preparation" / "sql" / "typed_feeds.sql"
 
 
-def cross_check_sql(query: Callable) -> str | None:
-    """The self-contained statement for a query, or None if SQL cannot state its result."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def cross_check_sql(query: Callable, name: str | None = None) -> str | None:
+    """The self-contained statement beside a function, by default the one with its name; None if there is none."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
     if not path.exists():
         return None
     return f"{_TYPED_FEEDS.read_text('utf-8')}\nSELECT * FROM (\n{path.read_text('utf-8')}\n)"

@@ -21,7 +21,7 @@ from tillbook.session import materialize
 from tillbook.sources.scan import MALFORMED, MISSING_COLUMN, OK, READABLE, FileScan, content_fault
 from tillbook.sources.text_files import attach, read_pieces
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{BOM}"
 
 # The words that stand for a missing value when they are a whole field.
 MISSING_VALUE_WORDS = (

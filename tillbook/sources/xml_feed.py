@@ -137,5 +137,7 @@ def parse_xml_inferred(files: DataFrame, tag: str) -> DataFrame:
     """The records of whole XML files without a declared schema: every column found, numeric ones typed."""
     kinds = dict(infer_xml_columns(files, tag).select("colonne", "inferred_type").orderBy("colonne").collect())
     spark_types = {"integer": "bigint", "number": "double", "text": "string"}
-    typed = (F.col(f"`{name}`").try_cast(spark_types[kind]).alias(name) for name, kind in kinds.items())
-    return parse_xml(files, tag, list(kinds)).records().select("file", "record_no", *typed)
+    typed = (F.col("record")[name].try_cast(spark_types[kind]).alias(name) for name, kind in kinds.items())
+    documents = _parse_documents(files.select("file", "content"), tag)
+    records = documents.select("file", F.posexplode("records").alias("index", "record"))
+    return records.select("file", (F.col("index").cast("bigint") + 1).alias("record_no"), *typed)
