@@ -9,6 +9,8 @@ _BAD_DATES = [None, "", "2026-3-5", "2026-02-30", "2026", " 2026-01-05", "0000-0
 _BAD_IDS = [None, None, "", "cli0001", "PRD0001 ", "CRT00001\n", "NA", "é", "😀", "TRX0000001"]
 _NAMES = ["Ana Test", " ana\tTEST ", "Éa Test", "ÉA  TEST", 'a, "b"\r\nc', "NA", "", " ", "x" * 3000]
 _PRICES = ["1.00", "2.50", "2.5", "10.00", "999.95", "1000.00", "3000.00"]
+# A cart whose only fault is its negative quantity.
+_RETURN = [-9, "TRX000999", "2026-01-02", "CLI0020", "CRT00999", "PRD0001", "-2", "1", "-2", "-2", datetime(2026, 1, 2)]
 
 
 def _day(random: Random, year: int) -> date:
@@ -47,7 +49,10 @@ def _lines(random: Random) -> list:
     slips = [0] * 12 + [Decimal("0.01"), Decimal("-0.02"), Decimal("0.04")]
     records = []
     for cart in range(40, 160):
-        sold = [(random.randint(1, 3), Decimal(random.choice(_PRICES)) + random.choice(slips)) for _ in range(random.randint(1, 5))]
+        sold = [
+            (random.randint(1, 3), Decimal(random.choice(_PRICES)) + random.choice(slips))
+            for _ in range(random.randint(1, 5))
+        ]
         totals = [amount * price + random.choice(slips) for amount, price in sold]
         header = [str(_day(random, 2026)), f"CLI{random.choice([1, random.randint(1, 42)]):04}", f"CRT{cart:05}"]
         declared = sum(totals) + random.choice(slips)
@@ -57,7 +62,12 @@ def _lines(random: Random) -> list:
     records = _with_repeats(random, records)
     places = random.sample(range(-5, 10 * len(records)), len(records))
     return [
-        [place, *record, datetime.combine(_day(random, 2026), datetime.min.time()) + timedelta(minutes=random.choice([0, 59, 60, 1439]))]
+        [
+            place,
+            *record,
+            datetime.combine(_day(random, 2026), datetime.min.time())
+            + timedelta(minutes=random.choice([0, 59, 60, 1439])),
+        ]
         for place, record in zip(places, records, strict=True)
     ]
 
@@ -68,7 +78,14 @@ def _published(random: Random) -> dict[str, list]:
 
     statuses = ["active", "active", "inactive", "Active", "NA"]
     clients = [
-        [f"CLI{n:04}", random.choice(_NAMES), random.choice([-1, 0, 30, 134]), random.choice("FMX"), _day(random, 2020), random.choice(statuses)]
+        [
+            f"CLI{n:04}",
+            random.choice(_NAMES),
+            random.choice([-1, 0, 30, 134]),
+            random.choice("FMX"),
+            _day(random, 2020),
+            random.choice(statuses),
+        ]
         for n in range(1, 30)
     ]
     clients.append(["CLI0099", "Never Bought", 50, "F", date(2019, 1, 1), "pending"])
@@ -77,14 +94,30 @@ def _published(random: Random) -> dict[str, list]:
         [f"PRD{n:04}", random.choice(_NAMES), price(), currency, _day(random, 2026), source]
         for n, (currency, source) in enumerate(random.choices(origins, k=20), 2)
     ]
-    carts = [[f"CRT{n:05}", _day(random, 2025), price(), f"CLI{random.choice([1, random.randint(1, 32)]):04}"] for n in range(1, 70)]
+    carts = [
+        [f"CRT{n:05}", _day(random, 2025), price(), f"CLI{random.choice([1, random.randint(1, 32)]):04}"]
+        for n in range(1, 70)
+    ]
     lines = [
-        [f"TRX{n:06}", random.randint(1, 3), price(), price(), f"CRT{random.randint(3, 72):05}", f"PRD{random.randint(1, 18):04}"]
+        [
+            f"TRX{n:06}",
+            random.randint(1, 3),
+            price(),
+            price(),
+            f"CRT{random.randint(3, 72):05}",
+            f"PRD{random.randint(1, 18):04}",
+        ]
         for n in range(1, 260)
     ]
     edits = [[None, "PRD0002"], [None], [None, Decimal(-1), Decimal(100_001)], [None, "eur"], [None], [None, "AUTRE"]]
     edited = _with_repeats(random, [_spoil(random, product, edits, 0.2) for product in products])
-    return {"db_client": clients, "db_produit": products, "db_panier": carts, "db_ligne_panier": lines, "edited_produit": edited}
+    return {
+        "db_client": clients,
+        "db_produit": products,
+        "db_panier": carts,
+        "db_ligne_panier": lines,
+        "edited_produit": edited,
+    }
 
 
 def odd_tables(seed: int) -> dict[str, list]:
@@ -93,6 +126,6 @@ def odd_tables(seed: int) -> dict[str, list]:
         "raw_client": _clients(random),
         "raw_product_csv": _products(random, [*range(1, 12), *[1, 2, 3] * 5]),
         "raw_product_xml": _products(random, [*range(10, 15), 1, 2, 14]),
-        "raw_transactions": _lines(random),
+        "raw_transactions": [*_lines(random), _RETURN],
         **_published(random),
     }

@@ -37,7 +37,9 @@ def xml_records(content: str, tag: str) -> list[dict] | None:
         root = minidom.parseString(content).documentElement
     except ExpatError:
         return None
-    return [{cell.tagName: text(cell) for cell in elements(record)} for record in elements(root) if record.tagName == tag]
+    return [
+        {cell.tagName: text(cell) for cell in elements(record)} for record in elements(root) if record.tagName == tag
+    ]
 
 
 def parse_plainly(content: str | None, feed: Feed) -> Parsed:

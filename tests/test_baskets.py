@@ -15,7 +15,9 @@ from tillbook.operators.pagerank import basket_pagerank
 from tillbook.session import small_table
 
 _RANDOM = Random(11)
-CONTENTS = [sorted({f"p{_RANDOM.randint(1, 40):02}" for _ in range(_RANDOM.choice([1, 2, 3, 5, 13]))}) for _ in range(120)]
+CONTENTS = [
+    sorted({f"p{_RANDOM.randint(1, 40):02}" for _ in range(_RANDOM.choice([1, 2, 3, 5, 13]))}) for _ in range(120)
+]
 CONTENTS += [["alone"], ["alone"], ["x", "y"]]
 
 
@@ -38,7 +40,9 @@ def _pagerank(contents, steps: int) -> dict[str, float]:
 @pytest.fixture(scope="module")
 def baskets(spark) -> Baskets:
     rows = [(f"b{number}", item) for number, items in enumerate(CONTENTS) for item in items]
-    return Baskets.of(small_table(spark, rows + rows[:50] + [(None, "x"), ("b0", None)], "b string, i string"), "b", "i")
+    return Baskets.of(
+        small_table(spark, rows + rows[:50] + [(None, "x"), ("b0", None)], "b string, i string"), "b", "i"
+    )
 
 
 @pytest.mark.parametrize("wide_items", [256, 6, 1])
@@ -50,7 +54,9 @@ def test_frequent_pairs(baskets, wide_items):
 
 @pytest.mark.parametrize("wide_items", [256, 6, 1])
 def test_neighbour_counts(baskets, wide_items):
-    assert dict(neighbour_counts(baskets, wide_items).collect()) == Counter(item for pair in _together(CONTENTS) for item in pair)
+    assert dict(neighbour_counts(baskets, wide_items).collect()) == Counter(
+        item for pair in _together(CONTENTS) for item in pair
+    )
 
 
 def test_a_basket_with_everything_is_never_paired(spark):
@@ -71,7 +77,9 @@ def test_frequent_sets(baskets):
 
 
 def test_pagerank_with_sharded_nodes(baskets):
-    assert dict(basket_pagerank(baskets, steps=3, entries_per_shard=4).collect()) == pytest.approx(_pagerank(CONTENTS, 3), rel=1e-11)
+    assert dict(basket_pagerank(baskets, steps=3, entries_per_shard=4).collect()) == pytest.approx(
+        _pagerank(CONTENTS, 3), rel=1e-11
+    )
 
 
 def test_product_centrality(spark, usual_dir):

@@ -1,6 +1,7 @@
 """Every command, run on the made-up shop."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,9 @@ def _run(command: str, *positional: str, **options) -> None:
 
 
 def _records(folder: Path) -> list[dict]:
-    return [row for file in sorted(folder.glob("*.csv")) for row in csv.DictReader(file.read_text("utf-8-sig").splitlines())]
+    return [
+        row for file in sorted(folder.glob("*.csv")) for row in csv.DictReader(file.read_text("utf-8-sig").splitlines())
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +51,46 @@ def test_failed_gate_ends_normally_and_absent_feeds_raise(spark, tmp_path, fault
         _run("check", source=tmp_path / "nowhere", reports=tmp_path / "reports")
 
 
+def test_own_checks_can_block_a_sound_delivery(site, tmp_path, capsys):
+    rule = {"kind": "rows_where", "table": "PANIER", "condition": "cart_price > 90"}
+    (tmp_path / "own.json").write_text(json.dumps([{"label": "Large carts", "category": "Own", "rule": rule}]))
+    targets = {name: tmp_path / name for name in ("tables", "exports", "reports")}
+    _run("publish", source=site / "in", checks=tmp_path / "own.json", **targets)
+    assert "ÉCHEC\nOwn: Large carts: 1" in capsys.readouterr().out
+    assert _records(tmp_path / "reports" / "latest")[-1]["check_no"] == "30"
+    assert not targets["tables"].exists()
+
+
+def test_triage_names_the_faulty_files_first(spark, tmp_path):
+    source = write_delivery(tmp_path / "in", sound_shop())
+    # A made-up file that is cut off on purpose.
+    (tmp_path / "in" / "product_2.xml").write_text("<Products><Product>")
+    _run("triage", source=source, output=tmp_path / "states")
+    states = spark.read.parquet(str(tmp_path / "states")).collect()
+    assert [(row.feed, row.etat, row.nombre_lignes) for row in states] == [
+        ("product_xml", "malformed", None),
+        ("client_xml", "ok", 4),
+        ("product_csv", "ok", 2),
+        ("product_xml", "ok", 1),
+        ("transactions_csv", "ok", 5),
+    ]
+
+
+def test_ready_made_queries_run_on_a_staged_delivery(site, tmp_path, faulty_source, capsys):
+    _run("stage", source=faulty_source, tables=site / "tables", data=tmp_path)
+    _run("query", "line_total_gaps", data=tmp_path)
+    _run("query", "unreferenced_clients_and_products", data=tmp_path)
+    printed = capsys.readouterr().out
+    assert "TRX000003" in printed and "TRX000001" not in printed and "Cy Test" in printed
+
+
 def test_analyse_writes_every_section(site, tmp_path):
     _run("analyse", tables=site / "tables", exports=tmp_path)
     (headline,) = _records(tmp_path / "headline")
-    assert (headline["chiffre_affaires_total"], headline["panier_moyen"], headline["top_product_id"]) == ("164.00", "54.67", "PRD0003")
+    assert (
+        (headline["chiffre_affaires_total"], headline["panier_moyen"], headline["top_product_id"])
+        == ("164.00", "54.67", "PRD0003")
+    )
     assert [row["chiffre_affaires_cumule"] for row in _records(tmp_path / "daily_revenue")] == ["125.00", "164.00"]
     assert [row["mois"] for row in _records(tmp_path / "monthly_revenue")] == ["2026-01", "2026-02"]
     assert [row["part_ca_pct"] for row in _records(tmp_path / "sales_by_status")] == ["76.22", "23.78"]
@@ -64,7 +103,9 @@ def test_audit_and_diagnose(spark, tmp_path, faulty_source):
     sizes = {name: len(_records(tmp_path / name)) for name in ("dimensions", "columns", "structure", "values", "ids")}
     assert sizes == {"dimensions": 4, "columns": 23, "structure": 17, "values": 12, "ids": 4}
     _run("diagnose", source=faulty_source, exports=tmp_path)
-    assert ("bad_amounts", "TRX000003") in {(row["metric"], row["trsx_id"]) for row in _records(tmp_path / "offending_transactions")}
+    assert ("bad_amounts", "TRX000003") in {
+        (row["metric"], row["trsx_id"]) for row in _records(tmp_path / "offending_transactions")
+    }
 
 
 @pytest.mark.parametrize(("command", "carts"), [("quarantine", 2), ("merge", 3), ("load", 3)])
@@ -88,7 +129,11 @@ def test_streams_catch_up(site, tmp_path, capsys):
     lines = sound_shop()[LINE_FEED]
     write_feed_file(tmp_path / "csv" / "a.csv", LINE_FEED, lines)
     (tmp_path / "parquet").mkdir()
-    write_table(tmp_path / "parquet" / "a.parquet", LINE_FEED.table, [[n, *line.values(), RUN_AT] for n, line in enumerate(lines)])
+    write_table(
+        tmp_path / "parquet" / "a.parquet",
+        LINE_FEED.table,
+        [[n, *line.values(), RUN_AT] for n, line in enumerate(lines)],
+    )
     _run("ingest", landing=tmp_path / "csv", target=tmp_path / "ingest")
     _run("stream", "revenue", landing=tmp_path / "parquet", target=tmp_path / "revenue")
     _run("monitor", landing=tmp_path / "parquet", tables=site / "tables", target=tmp_path / "monitor")

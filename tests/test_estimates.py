@@ -31,7 +31,12 @@ def test_estimated_profile(spark, data_dir):
 
 def test_dominant_ids(spark, data_dir):
     lines = read_table(data_dir, "raw_transactions")
-    exact = Counter((name, line[name]) for line in lines for name in ("client_id", "product_id", "cart_id") if line[name] is not None)
+    exact = Counter(
+        (name, line[name])
+        for line in lines
+        for name in ("client_id", "product_id", "cart_id")
+        if line[name] is not None
+    )
     reported = approx_frequent_keys(spark, data_dir).collect()
     assert {key for key, count in exact.items() if count >= 0.01 * len(lines)} <= {row[:2] for row in reported}
     for column, value, estimate, total in reported:
@@ -57,7 +62,11 @@ def test_buyers_from_stored_summaries(spark, data_dir):
         for period in (("day", str(cart["date"])), ("month", f"{cart['date']:%Y-%m}"), ("all", "all")):
             periods[period].append(cart)
     assert {row[:2]: row[2:] for row in approx_buyers_rollup(spark, data_dir).collect()} == {
-        period: (len(carts), sum(cart["cart_price"] for cart in carts), _near(len({cart["client_id"] for cart in carts})))
+        period: (
+            len(carts),
+            sum(cart["cart_price"] for cart in carts),
+            _near(len({cart["client_id"] for cart in carts})),
+        )
         for period, carts in periods.items()
     }
 
@@ -67,5 +76,7 @@ def test_audit_sample_holds_whole_carts(spark, data_dir):
     sample = audit_sample_carts(spark, data_dir).collect()
     chosen, carts = {line.cart_id for line in sample}, {line["cart_id"] for line in lines} - {None}
     assert len(chosen) == pytest.approx(0.05 * len(carts), abs=len(carts) ** 0.5 + 1)
-    assert sorted(map(tuple, sample)) == sorted(tuple(line.values())[:-1] for line in lines if line["cart_id"] in chosen)
+    assert sorted(map(tuple, sample)) == sorted(
+        tuple(line.values())[:-1] for line in lines if line["cart_id"] in chosen
+    )
     assert None not in chosen

@@ -132,14 +132,18 @@ def test_strict_mode_names_the_faulty_files(spark):
 def test_xml_columns_and_types_are_discovered(spark):
     record = "<R><Row n='1'><whole>{}</whole><real>{}</real><Real>2026-01-05</Real><a.b> </a.b></Row></R>"
     files = _as_rows(spark, [record.format(" -4 ", "3"), record.format("+5", "45.0"), "<R><Row><lost>1</lost>", None])
-    assert bag(infer_xml_columns(files, "Row")) == bag([("whole", "integer", 2), ("real", "number", 2), ("Real", "text", 2), ("a.b", "text", 0)])
+    assert bag(infer_xml_columns(files, "Row")) == bag(
+        [("whole", "integer", 2), ("real", "number", 2), ("Real", "text", 2), ("a.b", "text", 0)]
+    )
     records = parse_xml_inferred(files, "Row")
     assert records.columns == ["file", "record_no", "Real", "a.b", "real", "whole"]
     assert bag(records) == bag([(0, 1, "2026-01-05", " ", 3.0, -4), (1, 1, "2026-01-05", " ", 45.0, 5)])
 
 
 def test_unknown_feed_is_reported_before_anything_else(spark):
-    files = small_table(spark, [(1, "Client_xml", None), (2, "client_xml", None)], "file bigint, feed string, content string")
+    files = small_table(
+        spark, [(1, "Client_xml", None), (2, "client_xml", None)], "file bigint, feed string, content string"
+    )
     assert bag(triage_files(files)) == bag([(1, "Client_xml", "unknown_feed", None), (2, "client_xml", "absent", None)])
 
 
@@ -156,7 +160,9 @@ def test_archive_queries_agree_with_the_standard_parsers(spark, data_root):
     assert bag(queries.scan_transactions_csv(spark, folder)) == bag(records_of(LINE_FEED))
     products = records_of(INTERNAL_FEED, "product_csv") + records_of(EXTERNAL_FEED, "product_xml")
     assert bag(queries.scan_product_files(spark, folder)) == bag(products)
-    verdicts = [(n, feed.name, state, len(rs) if state in ("ok", "missing_column") else None) for n, feed, state, rs in parsed]
+    verdicts = [
+        (n, feed.name, state, len(rs) if state in ("ok", "missing_column") else None) for n, feed, state, rs in parsed
+    ]
     assert bag(queries.triage_source_files(spark, folder)) == bag(verdicts)
 
     filled = Counter()

@@ -1,5 +1,5 @@
 import re
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 from math import floor
@@ -7,12 +7,13 @@ from math import floor
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType
 
 from tillbook.errors import MissingColumnsError
 from tillbook.functions.coercion import coerce, to_day, to_integer, to_money
+from tillbook.functions.expressions import literal, named, quoted
 from tillbook.functions.money import LENIENT, STRICT, Tolerance, percent, rounded_ratio
+from tillbook.functions.predicates import any_of, count_true, fails, one_of
 from tillbook.model import CLIENT_FEED
 from tillbook.preparation.normalize import conform_feed
 from tillbook.session import small_table
@@ -40,7 +41,9 @@ NUMBERS = {
     "1e-400": (None, "0.00"),
     "1e-99999999999": (None, "0.00"),
     "1e99999999999": (None, None),
-    **dict.fromkeys([None, "", ".", "-", "1e", "1,5", "1d", "NaN", "inf", "0x10", "1 2", "٣", "\xa01", "\x001", "5 €"], (None, None)),
+    **dict.fromkeys(
+        [None, "", ".", "-", "1e", "1,5", "1d", "NaN", "inf", "0x10", "1 2", "٣", "\xa01", "\x001", "5 €"], (None, None)
+    ),
 }
 
 
@@ -50,15 +53,42 @@ def _half_up(value: Fraction) -> Decimal:
 
 def _typed(spark, texts):
     texts = small_table(spark, ([text] for text in texts), "text string")
-    return {text: (whole, money) for text, whole, money in texts.select("text", to_integer(texts.text), to_money(texts.text)).collect()}
+    rows = texts.selectExpr("text", to_integer("text"), to_money("text")).collect()
+    return {text: (whole, money) for text, whole, money in rows}
+
+
+def _evaluate(spark, *expressions) -> tuple:
+    return tuple(spark.range(1).selectExpr(*expressions).first())
+
+
+def test_constants_survive_being_written_as_sql(spark):
+    texts = ["", "it's", 'a "b"', "\\", "\\'", r"\d\u0041", "l1\nl2", "${env:HOME}", "100%_", "é😀", "-- /*"]
+    values = [*texts, None, True, -7, 2**63 - 1, 0.1, -1e-300, float("inf"), Decimal("1E-8"), date(1500, 2, 28)]
+    assert _evaluate(spark, *map(literal, values)) == tuple(values)
+    assert _evaluate(spark, f"string({literal(datetime(2026, 1, 2, 3, 4))})") == ("2026-01-02 03:04:00",)
+    with pytest.raises(TypeError):
+        literal([1])
+
+
+def test_any_name_can_be_a_column(spark):
+    name = "a `b`.c"
+    assert spark.range(1).select(*named(**{name: "1 + 1"})).selectExpr(quoted(name)).first().asDict() == {name: 2}
+
+
+def test_conditions_over_nothing_are_false(spark):
+    assert _evaluate(spark, any_of([]), count_true([]), fails(one_of("'a'", []))) == (False, 0, True)
 
 
 def test_numbers_at_the_edges(spark):
-    assert _typed(spark, NUMBERS) == {text: (whole, money and Decimal(money)) for text, (whole, money) in NUMBERS.items()}
+    assert _typed(spark, NUMBERS) == {
+        text: (whole, money and Decimal(money)) for text, (whole, money) in NUMBERS.items()
+    }
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("0001599..e+- ", max_size=7) | st.decimals(allow_nan=False).map(str), min_size=100, max_size=200))
+@given(
+    st.lists(st.text("0001599..e+- ", max_size=7) | st.decimals(allow_nan=False).map(str), min_size=100, max_size=200)
+)
 def test_numbers_agree_with_exact_arithmetic(spark, texts):
     for text, (whole, money) in _typed(spark, texts).items():
         if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text):
@@ -71,18 +101,30 @@ def test_numbers_agree_with_exact_arithmetic(spark, texts):
 
 def test_dates_must_be_exact_and_real(spark):
     good = ["2024-02-29", "0001-01-01", "9999-12-31", "1582-10-10"]
-    bad = [None, "", "2026-02-30", "2026-1-5", "2026", "05/01/2026", "2026-01-05 junk", " 2026-01-05", "2026-01-05\n", "0000-01-01"]
+    bad = [
+        None,
+        "",
+        "2026-02-30",
+        "2026-1-5",
+        "2026",
+        "05/01/2026",
+        "2026-01-05 junk",
+        " 2026-01-05",
+        "2026-01-05\n",
+        "0000-01-01",
+    ]
     texts = small_table(spark, ([text] for text in good + bad), "text string")
-    assert dict(texts.select("text", to_day(texts.text)).collect()) == dict.fromkeys(bad) | {t: date.fromisoformat(t) for t in good}
+    expected = dict.fromkeys(bad) | {text: date.fromisoformat(text) for text in good}
+    assert dict(texts.selectExpr("text", to_day("text")).collect()) == expected
 
 
 def test_money_can_keep_more_decimals(spark):
-    assert spark.range(1).select(coerce(F.lit("0.12345"), DecimalType(18, 4))).first()[0] == Decimal("0.1235")
+    assert _evaluate(spark, coerce("'0.12345'", DecimalType(18, 4))) == (Decimal("0.1235"),)
 
 
 def test_unsupported_type_is_refused(spark):
     with pytest.raises(TypeError):
-        coerce(F.lit("true"), BooleanType())
+        coerce("'true'", BooleanType())
 
 
 def test_missing_columns_are_all_named(spark):
@@ -107,8 +149,8 @@ def test_missing_columns_are_all_named(spark):
     ],
 )
 def test_tolerance_is_exact_and_relative_to_the_expected_amount(spark, tolerance, actual, expected, rejected):
-    verdict = tolerance.rejects(F.lit(actual).cast("decimal(18,2)"), F.lit(expected).cast("decimal(38,2)"))
-    assert spark.range(1).select(verdict).first()[0] is rejected
+    amounts = f"CAST({literal(actual)} AS DECIMAL(18, 2))", f"CAST({literal(expected)} AS DECIMAL(38, 2))"
+    assert _evaluate(spark, tolerance.rejects(*amounts)) == (rejected,)
 
 
 def test_tolerance_must_make_sense():
@@ -119,9 +161,9 @@ def test_tolerance_must_make_sense():
 def test_ratios_round_half_away_from_zero_only_once(spark):
     pairs = [("0.25", 2), ("-0.25", 2), ("0.25", -2), ("164", 3), ("0", 5), ("5000000000000.00", 10**15 + 1)]
     rows = small_table(spark, ((Decimal(top), bottom) for top, bottom in pairs), "top decimal(28,2), bottom bigint")
-    for top, bottom, ratio in rows.select("*", rounded_ratio(rows.top, rows.bottom)).collect():
+    for top, bottom, ratio in rows.selectExpr("*", rounded_ratio("top", "bottom")).collect():
         assert ratio == _half_up(Fraction(top) / bottom)
 
 
 def test_share_of_nothing_is_null(spark):
-    assert spark.range(1).select(percent(F.lit(1), F.col("id")), percent(F.lit(1), F.lit(8))).first() == (None, Decimal("12.50"))
+    assert _evaluate(spark, percent("1", "0"), percent("1", "8")) == (None, Decimal("12.50"))

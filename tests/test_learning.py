@@ -36,13 +36,17 @@ def model(spark, larger_dir):
 
 
 def _carts(spark, totals_by_day):
-    rows = [(f"c{day}", MONDAY + timedelta(days=day), Decimal(total), f"k{day % 2}") for day, total in totals_by_day.items()]
+    rows = [
+        (f"c{day}", MONDAY + timedelta(days=day), Decimal(total), f"k{day % 2}") for day, total in totals_by_day.items()
+    ]
     return small_table(spark, rows, TABLE_SCHEMAS[PANIER])
 
 
 def test_segments_are_tight_and_repeatable(spark, larger_dir, model):
     rows = queries.client_segments(spark, larger_dir).collect()
-    points = np.array([(row.recence_jours, np.log1p(row.nombre_paniers), np.log1p(float(row.chiffre_affaires))) for row in rows])
+    points = np.array(
+        [(row.recence_jours, np.log1p(row.nombre_paniers), np.log1p(float(row.chiffre_affaires))) for row in rows]
+    )
     points, segments = (points - points.mean(0)) / points.std(0), np.array([row.segment for row in rows])
     assert set(segments) == set(range(5))
     distances = np.stack([((points - points[segments == s].mean(0)) ** 2).sum(1) for s in range(5)], axis=1)
@@ -60,7 +64,9 @@ def test_inactivity_is_learned_without_the_held_out_statuses(spark, larger_dir,
     scores = queries.client_inactivity_model(spark, larger_dir)
     rows = scores.collect()
     assert all((row.jeu == "test") == row.client_id.endswith(("0", "5")) and 0 <= row.score <= 1 for row in rows)
-    inactive, active = (np.array([r.score for r in rows if (r.jeu, r.status) == ("test", s)]) for s in ("inactive", "active"))
+    inactive, active = (
+        np.array([r.score for r in rows if (r.jeu, r.status) == ("test", s)]) for s in ("inactive", "active")
+    )
     area = (np.sign(inactive[:, None] - active).mean() + 1) / 2
     assert area >= 0.7
     assert held_out_quality(scores).first() == (len(active), len(inactive), pytest.approx(area))
@@ -82,11 +88,19 @@ def test_forecast_beats_the_mean_without_seeing_the_held_out_days(spark, larger_
     days = queries.daily_revenue_forecast(spark, larger_dir).orderBy("date").collect()
     assert [day.horizon for day in days] == list(range(1, 29))
     history = [cart for cart in read_table(larger_dir, "db_panier") if cart["date"] < days[0].date]
-    mean = float(sum(cart["cart_price"] for cart in history)) / (days[0].date - min(cart["date"] for cart in history)).days
-    assert sum(abs(day.prevision - float(day.chiffre_affaires)) for day in days) < sum(abs(mean - float(day.chiffre_affaires)) for day in days)
+    mean = float(sum(cart["cart_price"] for cart in history)) / (
+        days[0].date - min(cart["date"] for cart in history)
+    ).days
+    assert sum(abs(day.prevision - float(day.chiffre_affaires)) for day in days) < sum(
+        abs(mean - float(day.chiffre_affaires)) for day in days
+    )
 
-    changed = model[PANIER].withColumn("cart_price", F.when(F.col("date") < days[0].date, F.col("cart_price")).otherwise(1))
-    assert [day.prevision for day in backtest_revenue(changed).orderBy("date").collect()] == pytest.approx([day.prevision for day in days])
+    changed = model[PANIER].withColumn(
+        "cart_price", F.when(F.col("date") < days[0].date, F.col("cart_price")).otherwise(1)
+    )
+    assert [day.prevision for day in backtest_revenue(changed).orderBy("date").collect()] == pytest.approx(
+        [day.prevision for day in days]
+    )
 
 
 def test_forecast_continues_a_weekly_pattern_with_a_closing_day(spark):
@@ -126,29 +140,47 @@ def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, larger_di
     offers = _offers(queries.product_recommendations(spark, larger_dir))
     assert offers.keys() == before.keys()
     assert all(len(set(offered) & buyers.keys() - before[client]) == 5 for client, offered in offers.items())
-    baseline = sum(len(after[client] & set([p for p in best_sellers if p not in owned][:5])) for client, owned in before.items())
+    baseline = sum(
+        len(after[client] & set([p for p in best_sellers if p not in owned][:5])) for client, owned in before.items()
+    )
     assert sum(len(after[client] & set(offered)) for client, offered in offers.items()) > 1.2 * baseline
 
 
 def test_recommendations_fall_back_exactly_on_unbought_best_sellers(spark):
     owned = {"all": range(12), "most": range(10), "gaps": [0, 1, 2, 4, 5, 6, 7], "few": range(4), "one": [0]}
-    purchases = [(f"{client}{product}", client, f"p{product:02}") for client, products in owned.items() for product in products]
+    purchases = [
+        (f"{client}{product}", client, f"p{product:02}") for client, products in owned.items() for product in products
+    ]
     sales = small_table(spark, purchases, "cart_id string, client_id string, product_id string")
     expected = {"most": [10, 11], "gaps": [3, 8, 9, 10, 11], "few": [4, 5, 6, 7, 8], "one": [1, 2, 3, 4, 5]}
-    assert _offers(recommend_products(sales, sales)) == {client: [f"p{n:02}" for n in products] for client, products in expected.items()}
+    assert _offers(recommend_products(sales, sales)) == {
+        client: [f"p{n:02}" for n in products] for client, products in expected.items()
+    }
 
 
 def test_odd_but_sound_carts_score_high_with_their_reason(spark):
     def feed(carts):
         rows = [
-            (f"{cart}/{n}", MONDAY, "client", cart, product, amount, Decimal(price), amount * Decimal(price), sum(a * Decimal(p) for _, a, p in sold))
+            (
+                f"{cart}/{n}",
+                MONDAY,
+                "client",
+                cart,
+                product,
+                amount,
+                Decimal(price),
+                amount * Decimal(price),
+                sum(a * Decimal(p) for _, a, p in sold),
+            )
             for cart, sold in carts.items()
             for n, (product, amount, price) in enumerate(sold)
         ]
         return small_table(spark, rows, LINE_FEED.schema).withColumn("line_no", F.xxhash64("trsx_id"))
 
     drill = ("drill", 1, "500")
-    published = split_lines(feed({f"old{n}": [drill, ("nail", 1 + n % 3, ["1.00", "0.90"][n % 2])] for n in range(200)}))
+    published = split_lines(
+        feed({f"old{n}": [drill, ("nail", 1 + n % 3, ["1.00", "0.90"][n % 2])] for n in range(200)})
+    )
     incoming = {
         "ordinary": [drill, ("nail", 2, "1.00")],
         "unsound": [("nail", 0, "100")],
@@ -166,7 +198,9 @@ def test_odd_but_sound_carts_score_high_with_their_reason(spark):
 
 
 def test_few_incoming_carts_are_suspect(spark, larger_dir):
-    carts, distinct, suspect = queries.cart_anomaly_scores(spark, larger_dir).agg(F.count("score"), F.count_distinct("cart_id"), F.count_if("suspect")).first()
+    carts, distinct, suspect = queries.cart_anomaly_scores(spark, larger_dir).agg(
+        F.count("score"), F.count_distinct("cart_id"), F.count_if("suspect")
+    ).first()
     assert carts == distinct and 0 < suspect < 0.03 * carts
 
 
@@ -185,5 +219,9 @@ def test_suggested_checks_describe_the_model_and_catch_an_edited_table(spark, la
 
     edited = model | {PRODUIT: DataFolder(spark, larger_dir).edited_products()}
     blocking = {check.controle for check in run_suite(edited, [one.as_check() for one in suggestions]).blocking}
-    assert {"PRODUIT.product_id: key", "PRODUIT.currency_original: domain", "LIGNE_PANIER.product_id: foreign_key"} <= blocking
+    assert {
+        "PRODUIT.product_id: key",
+        "PRODUIT.currency_original: domain",
+        "LIGNE_PANIER.product_id: foreign_key",
+    } <= blocking
     assert not any(label.startswith((CLIENT, PANIER)) for label in blocking)

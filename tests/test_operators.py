@@ -14,10 +14,18 @@ from tests.support import bag, executed_plan, settings
 from tillbook.errors import RepeatedKeyError
 from tillbook.operators.comparisons import count_against_ranges
 from tillbook.operators.components import connected_components
-from tillbook.operators.duplicates import first_per_key, repeated_rows
-from tillbook.operators.joins import broadcast_if_small, flag_unknown, lookup, lookup_as_of, lookup_unique, without_key_in
+from tillbook.operators.duplicates import first_per_key, repeated_rows, rows_with_doubtful_key
+from tillbook.operators.joins import (
+    broadcast_if_small,
+    flag_unknown,
+    lookup,
+    lookup_as_of,
+    lookup_unique,
+    without_key_in,
+)
 from tillbook.operators.ordering import head_and_tail, magnitude_band, row_numbers, running_totals, top_k_per_group
-from tillbook.operators.quantiles import cumulative_counts, cut_points, interpolated_quantile
+from tillbook.operators.profile import distinct_per_group
+from tillbook.operators.quantiles import cut_points
 from tillbook.operators.sampling import sample_groups
 from tillbook.session import small_table
 
@@ -65,29 +73,47 @@ def test_guarded_lookup_names_a_repeated_key_even_if_unused(spark):
 def test_lookup_as_of(spark):
     days = [None, *(date(2026, 1, day) for day in (1, 2, 3, 4, 4))]
     facts = small_table(spark, [("a", day) for day in days] + [(None, days[4])], "key string, day date")
-    history = small_table(spark, [("a", days[2], 10), ("a", days[4], 20), (None, days[1], 0)], "key string, since date, value int")
+    history = small_table(
+        spark, [("a", days[2], 10), ("a", days[4], 20), (None, days[1], 0)], "key string, since date, value int"
+    )
     found = lookup_as_of(facts, history, "key", "day", "since").orderBy(F.desc("key"), "day")
     assert [row.value for row in found.collect()] == [None, None, 10, 10, 20, 20, None]
 
 
 def test_only_a_measured_small_table_is_broadcast(spark):
     with settings(spark, AS_IF_LARGE):
-        plans = [executed_plan(spark.range(9).join(broadcast_if_small(spark.range(100), limit), "id")) for limit in (10_000, 100)]
+        plans = [
+            executed_plan(spark.range(9).join(broadcast_if_small(spark.range(100), limit), "id"))
+            for limit in (10_000, 100)
+        ]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
 def test_first_row_is_taken_whole(spark):
-    rows = small_table(spark, [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")], "key string, place int, value string")
+    rows = small_table(
+        spark, [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")], "key string, place int, value string"
+    )
     assert bag(first_per_key(rows.repartition(4), ["key"], "place")) == bag([("a", 1, None), (None, 3, "z")])
 
 
+def test_only_rows_with_a_null_or_repeated_key_are_doubtful(spark):
+    rows = small_table(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, value int")
+    assert bag(rows_with_doubtful_key(rows, "key")) == bag([("a", 1), ("a", 2), (None, 4)])
+    unreadable = rows.where("key IS NOT NULL").repartition(2).withColumn("key", F.raise_error("key").cast("string"))
+    assert rows_with_doubtful_key(unreadable, "value").isEmpty()
+
+
 @pytest.mark.parametrize("banded", [False, True])
 def test_running_totals_carry_across_bands(spark, banded):
     random = Random(1)
-    rows = [(random.choice(["hot", "hot", "cold", None]), n, random.choice([None, -2, 5])) for n in random.sample(range(-(10**6), 10**6), 600)]
+    rows = [
+        (random.choice(["hot", "hot", "cold", None]), n, random.choice([None, -2, 5]))
+        for n in random.sample(range(-(10**6), 10**6), 600)
+    ]
     df = small_table(spark, rows, "group string, place bigint, value bigint")
     with settings(spark, AS_IF_LARGE):
-        result = bag(running_totals(df, ["place"], {"sum": F.col("value")}, ["group"], magnitude_band(F.col("place")) if banded else None))
+        band = magnitude_band("place") if banded else None
+        result = bag(running_totals(df, ["place"], {"sum": "value"}, ["group"], band))
     expected = []
     for group in ("hot", "cold", None):
         members = sorted((row for row in rows if row[0] == group), key=lambda row: row[1])
@@ -110,17 +136,27 @@ def test_top_k_per_group_is_cut_before_the_shuffle(spark):
 
 
 def test_head_and_tail_overlap_in_a_short_table(spark):
-    assert bag(head_and_tail(spark.range(3), 2, "id")) == bag([("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)])
+    assert bag(head_and_tail(spark.range(3), 2, "id")) == bag(
+        [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)]
+    )
 
 
 def test_quantiles_are_exact(spark):
     random = Random(2)
     values = sorted(random.choice([7, random.randint(-50, 10**12)]) for _ in range(502))
     df = small_table(spark, [(value,) for value in [*values, None]], "value bigint")
-    assert cut_points(df, {"v": F.col("value")}, 10) == {"v": [values[ceil(k * 502 / 10) - 1] for k in range(1, 10)]}
-    fractions = [0, 0.25, 0.5, 0.75, 1]
-    found = cumulative_counts(df, "value").agg(*(interpolated_quantile("value", f) for f in fractions)).first()
-    assert list(found) == pytest.approx(np.quantile(values, fractions), rel=1e-12)
+    assert cut_points(df, {"v": "value"}, 10) == {"v": [values[ceil(k * 502 / 10) - 1] for k in range(1, 10)]}
+
+
+def test_group_sizes_are_described_exactly(spark):
+    random = Random(6)
+    sizes = [random.choice([0, 1, 1, random.randint(2, 60)]) for _ in range(102)]
+    rows = [(key, value) for key, size in enumerate(sizes) for value in [None, *range(size), *range(size // 2)]]
+    df = small_table(spark, [*rows, (None, 1)], "key int, value int")
+    _, groups, mean, deviation, *quantiles, several = distinct_per_group(df, "key", ["value"]).first()
+    assert (groups, several) == (len(sizes), sum(size > 1 for size in sizes))
+    assert (mean, deviation) == pytest.approx((np.mean(sizes), np.std(sizes, ddof=1)), rel=1e-12)
+    assert quantiles == pytest.approx(np.quantile(sizes, [0, 0.25, 0.5, 0.75, 1]), rel=1e-12)
 
 
 def test_ranges_are_counted_like_pairs(spark):
@@ -134,15 +170,15 @@ def test_ranges_are_counted_like_pairs(spark):
             expected[key, "pairs"] += 1
             if value is not None and centre is not None:
                 expected[key, "below" if value < centre - 14 else "above" if value > centre + 7 else "within"] += 1
-    x = F.col("x")
-    counts = count_against_ranges(*(small_table(spark, rows, "key string, x int") for rows in (facts, entries)), "key", x, x - 14, x + 7)
+    sides = (small_table(spark, rows, "key string, x int") for rows in (facts, entries))
+    counts = count_against_ranges(*sides, "key", "x", "x - 14", "x + 7")
     assert Counter({(row.key, name): row[name] for row in counts.collect() for name in counts.columns[1:]}) == expected
 
 
 def test_ranges_are_counted_without_forming_pairs(spark):
-    rows, x = spark.range(200_000).withColumn("key", F.lit("hot")), F.col("id")
+    rows = spark.range(200_000).withColumn("key", F.lit("hot"))
     half = 200_000 * 199_999 // 2
-    assert count_against_ranges(rows, rows, "key", x, x, x).first() == ("hot", 200_000**2, half, 200_000, half)
+    assert count_against_ranges(rows, rows, "key", "id", "id", "id").first() == ("hot", 200_000**2, half, 200_000, half)
 
 
 def test_components_follow_long_chains_and_large_groups(spark):
@@ -158,5 +194,7 @@ def test_sample_keeps_groups_whole_and_stable(spark):
     rows = spark.range(40_000).withColumn("key", F.when(F.col("id") > 3, F.floor(F.col("id") / 4).cast("string")))
     chosen = dict(sample_groups(rows, "key", 0.05, seed=1).groupBy("key").count().collect())
     assert set(chosen.values()) == {4} and None not in chosen and abs(len(chosen) - 500) <= 101
-    assert {row.key for row in sample_groups(rows.where("id % 4 = 0").repartition(3), "key", 0.05, seed=1).collect()} == set(chosen)
+    assert {
+        row.key for row in sample_groups(rows.where("id % 4 = 0").repartition(3), "key", 0.05, seed=1).collect()
+    } == set(chosen)
     assert {row.key for row in sample_groups(rows, "key", 0.05, seed=2).collect()} != set(chosen)

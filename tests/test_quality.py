@@ -1,21 +1,34 @@
 """The standard checks, user-defined suites and diagnostics."""
 
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import RUN_AT, as_feed_rows, sound_shop
-from tests.support import bag, executed_plan, run_duckdb
+from tests.support import bag, run_duckdb
 from tillbook.cross_check import cross_check_sql
+from tillbook.errors import InvalidCheckError
 from tillbook.functions.money import Tolerance
-from tillbook.model import CLIENT_FEED, EXTERNAL_FEED, INTERNAL_FEED, LIGNE_PANIER, LINE_FEED, PANIER, PRODUIT, TRANSACTIONS
-from tillbook.plans.queries import quality_report
-from tillbook.preparation.normalize import conform_feeds, normalize
+from tillbook.model import (
+    CLIENT_FEED,
+    EXTERNAL_FEED,
+    INTERNAL_FEED,
+    LIGNE_PANIER,
+    LINE_FEED,
+    PANIER,
+    PRODUIT,
+    TRANSACTIONS,
+)
+from tillbook.plans.queries import quality_report, report_summary
+from tillbook.preparation.normalize import conform_feeds
 from tillbook.quality import queries, rules
-from tillbook.quality.diagnostics import diagnostic_listings, diagnostic_tallies
+from tillbook.quality.check_files import parse_checks
+from tillbook.quality.diagnostics import diagnostic_listings, diagnostic_tables, diagnostic_tallies
+from tillbook.quality.evaluation import count_anomalies, list_offenders
 from tillbook.quality.standard import checked_tables, standard_checks
-from tillbook.quality.suite import WARNING, Check, grade_checks, run_suite, tally_statuses
+from tillbook.quality.suite import WARNING, Check, run_suite
 from tillbook.session import small_table
 from tillbook.sources.data_folder import DataFolder
 
@@ -60,7 +73,7 @@ SPOILED = {
 
 def _report(spark, shop, edit_model=lambda model: model):
     feeds = conform_feeds(as_feed_rows(spark, shop))
-    return run_suite(checked_tables(edit_model(normalize(feeds)), feeds.lines), standard_checks(), RUN_AT)
+    return run_suite(edit_model(checked_tables(feeds)), standard_checks(), RUN_AT)
 
 
 def _blocking(report) -> dict[int, int]:
@@ -93,7 +106,10 @@ def test_checks_that_only_an_edited_model_can_fail(spark):
             "currency_original": F.when(~first, F.col("currency_original")),
             "product_source": F.when(second, "AUTRE").otherwise("INTERNE"),
         }
-        return model | {PRODUIT: model[PRODUIT].withColumns(edits), PANIER: model[PANIER].where("cart_id != 'CRT00001'")}
+        return model | {
+            PRODUIT: model[PRODUIT].withColumns(edits),
+            PANIER: model[PANIER].where("cart_id != 'CRT00001'"),
+        }
 
     assert _blocking(_report(spark, sound_shop(), edit)) == {2: 1, 14: 2, 23: 1, 24: 1, 25: 2}
 
@@ -106,15 +122,23 @@ def test_report_matches_sql(spark, request, folder):
     assert bag(report.select("check_no", "nombre_anomalies")) == bag(counts)
     assert report.select("date_execution").dropna().distinct().count() == 1
     failed = [count for number, count in counts if count and number <= 26]
-    assert ("ANOMALIE", len(failed), sum(failed), "ÉCHEC") in bag(tally_statuses(report))
+    assert ("ANOMALIE", len(failed), sum(failed), "ÉCHEC") in bag(report_summary(spark, data_dir))
 
 
 def test_own_suite_on_any_table(spark):
-    people = small_table(spark, [("a1", 30, "x"), ("a2\n", 130, "y"), (None, None, None)], "id string, age int, code string")
+    people = small_table(
+        spark, [("a1", 30, "x"), ("a2\n", 130, "y"), (None, None, None)], "id string, age int, code string"
+    )
     checks = [
         Check("format", "c", "100% sure", rules.follows_pattern("people", "id", r"a\d"), WARNING),
         Check("range", "c", "", rules.within_range("people", "age", 0, 130), "Curiosity"),
-        Check("codes", "c", "%d null cells", rules.rows_where("people", F.col("code") == "z"), figures=(rules.missing_cells("people", people.columns),)),
+        Check(
+            "codes",
+            "c",
+            "%d null cells",
+            rules.rows_where("people", "code = 'z'"),
+            figures=(rules.missing_cells("people", people.columns),),
+        ),
         Check("note", "c", "Nothing is counted.", None),
     ]
     report = run_suite({"people": people}, checks)
@@ -125,18 +149,60 @@ def test_own_suite_on_any_table(spark):
         (0, "CONFORME", "Nothing is counted."),
     ]
     assert report.passed
-    assert bag(checks[1].rule.offenders({"people": people})) == bag([(None, None, None)])
+    assert bag(list_offenders({"people": people}, [(check.label, check.rule) for check in checks[:2]])) == bag(
+        [("a2\n", 130, "y", "format"), (None, None, None, "format"), (None, None, None, "range")]
+    )
+
+
+def test_checks_can_come_from_a_file(spark):
+    prices = {"table": TRANSACTIONS, "column": "price", "other": PRODUIT, "other_column": "product_price_original"}
+    definitions = [
+        {"kind": "within_range", "table": LIGNE_PANIER, "column": "price", "low": 2.51, "high": 95},
+        {"kind": "allowed_values", "table": PRODUIT, "column": "currency_original", "values": ["EUR"]},
+        {"kind": "per_key", "table": LIGNE_PANIER, "key": "cart_id", "anomalies": "sum(amount) > 3"},
+        {"kind": "close_to", **prices, "key": "product_id", "tolerance": {"absolute": 1, "relative": 0.001}},
+    ]
+    checks = parse_checks(
+        json.dumps([{"label": rule["kind"], "severity": WARNING, "rule": rule} for rule in definitions])
+    )
+    report = run_suite(checked_tables(conform_feeds(as_feed_rows(spark, sound_shop()))), checks)
+    found = {check.controle: check.nombre_anomalies for check in report.checks}
+    assert report.passed and found == {"within_range": 1, "allowed_values": 1, "per_key": 2, "close_to": 1}
+
+
+@pytest.mark.parametrize(
+    ("fault", "complaint"),
+    [
+        ({"severity": "bloquante"}, "severity 'bloquante'"),
+        ({"rule": {"kind": "unique"}}, "kind 'unique'"),
+        ({"rule": {"kind": "primary_key", "table": PANIER}}, "'key'"),
+        ({"labell": "x"}, "'labell'"),
+    ],
+)
+def test_faulty_check_in_a_file_is_named(fault, complaint):
+    sound = {"label": "key", "rule": {"kind": "primary_key", "table": PANIER, "key": "cart_id"}}
+    with pytest.raises(InvalidCheckError, match=f"Check 2 .*{complaint}"):
+        parse_checks(json.dumps([sound, sound | fault]))
 
 
 def test_rules_of_one_scope_share_one_scan(spark, usual_dir):
     lines = DataFolder(spark, usual_dir).published(LIGNE_PANIER)
-    per_cart = [Check(name, "c", "", rules.single_value("lines", "cart_id", name)) for name in ("amount", "price", "product_id")]
-    per_row = [Check(name, "c", "", rules.within_range("lines", name, 0, 9)) for name in ("amount", "price")]
-    assert executed_plan(grade_checks({"lines": lines}, per_cart + per_row)).count("FileScan") == 2
+    opened = []
+
+    class WatchedTables(dict):
+        def __getitem__(self, name):
+            opened.append(name)
+            return super().__getitem__(name)
+
+    per_cart = [rules.single_value("lines", "cart_id", name) for name in ("amount", "price", "product_id")]
+    per_row = [rules.within_range("lines", name, 0, 9) for name in ("amount", "price")]
+    counts = count_anomalies(WatchedTables(lines=lines), per_cart + per_row)
+    assert len(counts) == 5 and all(counts.values())
+    assert opened == ["lines", "lines"]
 
 
 def test_diagnostic_listings_agree_with_the_tallies(spark, odd_dir):
-    feeds = DataFolder(spark, odd_dir).typed_feeds()
+    feeds = diagnostic_tables(DataFolder(spark, odd_dir).typed_feeds())
     tallies = dict(diagnostic_tallies(feeds).collect())
     listings = {table: rows.collect() for table, rows in diagnostic_listings(feeds).items()}
     listed = Counter(row.metric for rows in listings.values() for row in rows)
@@ -148,7 +214,11 @@ def test_diagnostic_listings_agree_with_the_tallies(spark, odd_dir):
             assert count == len({row.cart_id for row in listings[TRANSACTIONS] if row.metric == metric})
         elif metric == "columns_with_nulls":
             tables = zip(listings.values(), (CLIENT_FEED, INTERNAL_FEED, LINE_FEED), strict=True)
-            assert count == sum(any(r.metric == metric and r[name] is None for r in rows) for rows, feed in tables for name in feed.columns)
+            assert count == sum(
+                any(r.metric == metric and r[name] is None for r in rows)
+                for rows, feed in tables
+                for name in feed.columns
+            )
         else:
             assert count == listed[metric]
 

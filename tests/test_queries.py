@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import bag, executed_plan, run_duckdb
-from tillbook.cli import ready_made_queries
 from tillbook.cross_check import cross_check_sql
+from tillbook.registry import ready_made_queries
 
 QUERIES = ready_made_queries()
 

@@ -10,19 +10,38 @@ from pyspark.sql import functions as F
 from tests.support import bag
 from tillbook.analytics.facts import read_sales_facts, write_sales_facts
 from tillbook.errors import ExportMismatchError, TillbookError
+from tillbook.filesystem import list_names
 from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, TABLE_SCHEMAS
-from tillbook.session import materialize, run_together, scratch_folder, small_table
+from tillbook.session import materialize, materialize_all, run_together, scratch_folder, scratch_scope, small_table
 from tillbook.sources.data_folder import DataFolder
 from tillbook.sources.exports import ExportFolder
 from tillbook.sources.reports import REPORT_SCHEMA, ReportArchive
 from tillbook.sources.store import TableStore, run_sql
 
 # Made-up names that are awkward for CSV on purpose.
-NAMES = ["a,b", '"', '""x""', "l1\nl2", "l1\r\nl2", "\r", "\n\n", " pad ", " ", "\\", 'a\\"b', "#x", "\N{BOM}é😀", "x" * 70_000, " NA"]
+NAMES = [
+    "a,b",
+    '"',
+    '""x""',
+    "l1\nl2",
+    "l1\r\nl2",
+    "\r",
+    "\n\n",
+    " pad ",
+    " ",
+    "\\",
+    'a\\"b',
+    "#x",
+    "\N{BOM}é😀",
+    "x" * 70_000,
+    " NA",
+]
 
 
 def _products(spark, names):
-    rows = [(name or "id", name, Decimal("-1234567890123456.70"), "EUR", date(1500, 2, 28), "INTERNE") for name in names]
+    rows = [
+        (name or "id", name, Decimal("-1234567890123456.70"), "EUR", date(1500, 2, 28), "INTERNE") for name in names
+    ]
     return small_table(spark, rows, TABLE_SCHEMAS[PRODUIT])
 
 
@@ -68,7 +87,9 @@ def test_tables_switch_together_or_not_at_all(spark, tmp_path, odd_dir):
 
 def test_sql_takes_parameters(spark):
     tables = {PRODUIT: _products(spark, ["a", "b"])}
-    assert run_sql(spark, tables, "SELECT count(*) FROM produit WHERE product_name = :name", {"name": "b"}).first()[0] == 1
+    assert (
+        run_sql(spark, tables, "SELECT count(*) FROM produit WHERE product_name = :name", {"name": "b"}).first()[0] == 1
+    )
 
 
 def test_report_archive_keeps_each_run_once(spark, tmp_path):
@@ -101,6 +122,16 @@ def test_stages_go_to_the_folder_that_the_session_names(spark):
     assert all(shared.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize_all(spark.range(1), spark.range(2))
+        folders = [df.inputFiles()[0].rpartition("/")[0] for df in inside]
+        assert all(list_names(spark, folder) for folder in folders)
+    assert not any(list_names(spark, folder) for folder in folders)
+    assert before.count() + materialize(spark.range(4)).count() == 7
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TillbookError, match="spark.checkpoint.dir"):

@@ -1,5 +1,6 @@
 """The streaming jobs against brute force, with lines in any order, stops, and batches that are replayed."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import UTC
 from decimal import Decimal
@@ -14,8 +15,9 @@ from tillbook.session import small_table
 from tillbook.sources.data_folder import DataFolder
 from tillbook.streaming.carts import CartReconciliation, DailyRevenue
 from tillbook.streaming.ingest import FileIngest, LineDeduplication, watch_files
-from tillbook.streaming.job import BatchTable, StreamJob, latest_by, read_line_stream, summed_by
+from tillbook.streaming.job import StreamJob, read_line_stream
 from tillbook.streaming.monitors import LatenessMonitor, QualityMonitor
+from tillbook.streaming.tables import BatchTable, latest_by, summed_by
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,10 @@ def _crash_after_storing(job: StreamJob, stream) -> None:
 
 @pytest.fixture
 def replay(spark, odd_dir, tmp_path):
-    """Feeds a job the odd lines, whose order is unrelated to their numbers, in three waves with a crash."""
+    """Feeds a job the odd lines, whose order is unrelated to their numbers, in three waves with a crash.
+
+    Each wave's file claims to be a year older than the one before, as a file restored from an archive would.
+    """
 
     def run(new_job):
         raw = [list(line.values()) for line in read_table(odd_dir, LINE_FEED.table)]
@@ -46,6 +51,7 @@ def replay(spark, odd_dir, tmp_path):
         landing.mkdir()
         for wave in range(3):
             write_table(landing / f"{wave}.parquet", LINE_FEED.table, raw[wave::3])
+            os.utime(landing / f"{wave}.parquet", (0, (50 - wave) * 365 * 86_400))
             job, stream = new_job(spark, root), read_line_stream(spark, str(landing))
             if wave == 1:
                 _crash_after_storing(job, stream)
@@ -77,7 +83,9 @@ def test_each_distinct_line_is_stored_once(replay, lines):
 def test_daily_revenue_follows_first_lines_that_arrive_last(replay, lines):
     headers = [cart[0] for cart in _grouped(lines, lambda line: line.cart_id).values()]
     days = _grouped([header for header in headers if header.cart_price is not None], lambda header: header.date)
-    assert bag(replay(DailyRevenue)) == bag((day, len(carts), sum(c.cart_price for c in carts)) for day, carts in days.items())
+    assert bag(replay(DailyRevenue)) == bag(
+        (day, len(carts), sum(c.cart_price for c in carts)) for day, carts in days.items()
+    )
 
 
 def test_carts_are_reconciled_as_lines_trickle_in(replay, lines):
@@ -100,7 +108,9 @@ def test_lateness_per_day_of_arrival(replay, lines):
 
     def lateness(line):
         days = delay(line)
-        return "unknown" if days is None else ["future", "same_day", "within_week", "older"][(days >= 0) + (days > 0) + (days > 7)]
+        return "unknown" if days is None else ["future", "same_day", "within_week", "older"][
+            (days >= 0) + (days > 0) + (days > 7)
+        ]
 
     expected = [
         (*key, len(group), sum(line.products_price or 0 for line in group), group[0].date and max(map(delay, group)))
@@ -120,12 +130,15 @@ def test_rule_breaks_per_hour_of_arrival(spark, odd_dir, replay, lines):
             incomplete=None in tuple(line),
             bad_amounts=line.amount is None or line.amount <= 0,
             bad_prices=line.price is None or line.price < 0,
-            bad_line_totals=None in (line.amount, line.price, line.products_price) or not _close(line.products_price, line.amount * line.price),
+            bad_line_totals=None in (line.amount, line.price, line.products_price)
+            or not _close(line.products_price, line.amount * line.price),
             unknown_clients=line.client_id not in client_ids,
             unknown_products=line.product_id not in product_ids,
         )
     hours = replay(lambda session, root: QualityMonitor(session, root, clients, catalog))
-    assert {row.heure.astimezone(UTC): {name: row[name] for name in hours.columns[1:]} for row in hours.collect()} == expected
+    assert {
+        row.heure.astimezone(UTC): {name: row[name] for name in hours.columns[1:]} for row in hours.collect()
+    } == expected
 
 
 def test_each_file_is_ingested_once_and_faulty_ones_are_listed(spark, tmp_path):
@@ -141,8 +154,13 @@ def test_each_file_is_ingested_once_and_faulty_ones_are_listed(spark, tmp_path):
     job = FileIngest(spark, root)
     for _ in range(2):
         job.catch_up(watch_files(spark, str(landing), files_per_batch=1))
-    assert bag(job.result().select("trsx_id", "amount")) == bag([("TRX000001", 2), ("TRX000002", 4), ("TRX000002", 4), ("TRX000003", 1), ("TRX9", 3)])
-    assert sorted((file.rpartition("/")[2], state) for file, state in job.rejected(str(landing)).collect()) == [("broken.csv", "malformed"), ("empty.csv", "empty")]
+    assert bag(job.result().select("trsx_id", "amount")) == bag(
+        [("TRX000001", 2), ("TRX000002", 4), ("TRX000002", 4), ("TRX000003", 1), ("TRX9", 3)]
+    )
+    assert sorted((file.rpartition("/")[2], state) for file, state in job.rejected(str(landing)).collect()) == [
+        ("broken.csv", "malformed"),
+        ("empty.csv", "empty"),
+    ]
 
 
 @pytest.mark.parametrize(("merge", "expected"), [(latest_by("key"), {0: 4, 1: 3}), (summed_by("key"), {0: 6, 1: 4})])

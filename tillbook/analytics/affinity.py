@@ -1,45 +1,43 @@
 """Which products sell together. A cart is the set of its products; quantities and repeats do not count."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.operators.baskets import Baskets, frequent_pairs, frequent_sets, neighbour_counts
 from tillbook.operators.pagerank import basket_pagerank
+from tillbook.session import materialize, run_together
 
 
 def product_pairs(lines: DataFrame, min_carts: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_carts`` carts, with confidence both ways and lift."""
     carts = Baskets.of(lines, "cart_id", "product_id")
-    both, first, second = F.col("together"), F.col("support_a"), F.col("support_b")
-    return frequent_pairs(carts, min_carts).select(
-        F.col("item_a").alias("product_a"),
-        F.col("item_b").alias("product_b"),
-        both.alias("nombre_paniers"),
-        first.alias("paniers_a"),
-        second.alias("paniers_b"),
-        (both / first).alias("confiance_ab"),
-        (both / second).alias("confiance_ba"),
-        (both.cast("double") * carts.count() / (first.cast("double") * second)).alias("lift"),
+    links = named(
+        product_a="item_a",
+        product_b="item_b",
+        nombre_paniers="together",
+        paniers_a="support_a",
+        paniers_b="support_b",
+        confiance_ab="together / support_a",
+        confiance_ba="together / support_b",
+        lift=f"double(together) * {carts.count()} / (double(support_a) * support_b)",
     )
+    return frequent_pairs(carts, min_carts).select(*links)
 
 
 def product_sets(lines: DataFrame, min_carts: int = 5, one_cart_in: int = 1000) -> DataFrame:
     """All sets of products, of any size, that are in ``min_carts`` carts and in one cart of every ``one_cart_in``."""
     carts = Baskets.of(lines, "cart_id", "product_id")
     total = carts.count()
-    return frequent_sets(carts, max(min_carts, -(-total // one_cart_in))).select(
-        F.col("items").alias("produits"),
-        F.array_size("items").alias("taille"),
-        F.col("together").alias("nombre_paniers"),
-        F.try_divide("together", F.lit(total)).alias("support"),
-    )
+    sets = frequent_sets(carts, max(min_carts, (total + one_cart_in - 1) // one_cart_in))
+    support = f"try_divide(together, {total})"
+    return sets.select(*named(produits="items", taille="size(items)", nombre_paniers="together", support=support))
 
 
 def central_products(lines: DataFrame) -> DataFrame:
     """Every sold product with its number of companions and its PageRank among products bought together."""
     carts = Baskets.of(lines, "cart_id", "product_id")
-    return (
-        basket_pagerank(carts)
-        .join(neighbour_counts(carts), "item", "left")
-        .select(F.col("item").alias("product_id"), F.coalesce("neighbours", F.lit(0)).alias("nombre_voisins"), "score")
+    scores, neighbours = run_together(
+        lines.sparkSession, lambda: basket_pagerank(carts), lambda: materialize(neighbour_counts(carts))
     )
+    ranked = scores.join(neighbours, "item", "left")
+    return ranked.select(*named(product_id="item", nombre_voisins="coalesce(neighbours, 0)"), "score")

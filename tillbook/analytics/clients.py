@@ -5,31 +5,38 @@ Carts are summed per client before they meet the client table, so a catch-all cl
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.analytics.revenue import cart_measures, summed_cart_measures, with_mean_cart
+from tillbook.analytics.revenue import CART_MEASURES, SUMMED_CART_MEASURES, with_mean_cart
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import money_sum, percent, sum_or_zero
-from tillbook.model import MONEY_TOTAL
+from tillbook.functions.expressions import literal, named
+from tillbook.functions.money import as_total, money_sum, percent, sum_or_zero
 from tillbook.operators.ordering import top_k
 from tillbook.operators.quantiles import bracket, cut_points
 from tillbook.operators.reshape import as_rows
 from tillbook.session import materialize
 
+# The client attributes that the dashboard breaks its measures down by.
+DASHBOARD_ATTRIBUTES = {
+    "total": "'all'",
+    "status": "status",
+    "sexe": "sexe",
+    "age_band": "floor(age, -1)",
+    "opening_year": "date_format(opening_date, 'yyyy')",
+}
+
 
 def client_sales(carts: DataFrame) -> DataFrame:
     """Per buyer: carts and revenue."""
-    return carts.groupBy("client_id").agg(*cart_measures())
+    return carts.groupBy("client_id").agg(*named(**CART_MEASURES))
 
 
 def recency_frequency_revenue(carts: DataFrame) -> DataFrame:
     """Per buyer: the days from their last cart to the last day of all sales, their carts and their revenue."""
     last_day = carts.agg(F.max("date")).scalar()
-    buyers = carts.groupBy("client_id").agg(F.max("date").alias("last_cart"), *cart_measures())
-    return buyers.select(
-        "client_id", F.datediff(last_day, "last_cart").alias("recence_jours"), "nombre_paniers", "chiffre_affaires"
-    )
+    buyers = carts.groupBy("client_id").agg(*named(last_cart="max(date)", **CART_MEASURES))
+    return buyers.select("client_id", F.datediff(last_day, "last_cart").alias("recence_jours"), *CART_MEASURES)
 
 
 def best_clients(clients: DataFrame, sales: DataFrame, k: int = 10) -> DataFrame:
@@ -40,52 +47,41 @@ def best_clients(clients: DataFrame, sales: DataFrame, k: int = 10) -> DataFrame
 
 
 def status_breakdown(clients: DataFrame, sales: DataFrame, buyers_only: bool = False) -> DataFrame:
-    """Clients, carts and revenue per status, from ``client_sales``, with each status's share in percent."""
+    """Clients, carts and revenue per status, from ``client_sales``, with each status's share in percent.
+
+    The window behind the shares holds one row per status.
+    """
     statuses = (
         clients.dropna(subset="status")
         .join(sales, "client_id", "inner" if buyers_only else "left")
         .groupBy("status")
-        .agg(F.count("*").alias("nombre_clients"), *summed_cart_measures())
+        .agg(*named(nombre_clients="count(*)", **SUMMED_CART_MEASURES))
     )
-    shares = {"part_clients_pct": F.col("nombre_clients"), "part_ca_pct": F.col("chiffre_affaires")}
-    all_statuses = Window.partitionBy()
-    return with_mean_cart(statuses).withColumns(
-        {name: percent(part, F.sum(part).over(all_statuses)) for name, part in shares.items()}
+    wholes = {"all_clients": "sum(nombre_clients) OVER ()", "all_revenue": "sum(chiffre_affaires) OVER ()"}
+    shares = named(
+        part_clients_pct=percent("nombre_clients", "all_clients"),
+        part_ca_pct=percent("chiffre_affaires", "all_revenue"),
     )
-
-
-def dashboard_attributes() -> dict[str, Column]:
-    """The client attributes that the dashboard breaks its measures down by."""
-    age = F.col("age").cast("decimal(20,0)")
-    return {
-        "total": F.lit("all"),
-        "status": F.col("status"),
-        "sexe": F.col("sexe"),
-        "age_band": age - F.pmod(age, F.lit(10)),
-        "opening_year": F.date_format("opening_date", "yyyy"),
-    }
+    return with_mean_cart(statuses).select("*", *named(**wholes)).select("*", *shares).drop(*wholes)
 
 
 def dashboard_measures(
-    clients: DataFrame, carts: DataFrame, lines: DataFrame, attributes: Mapping[str, Column] | None = None
+    clients: DataFrame, carts: DataFrame, lines: DataFrame, attributes: Mapping[str, str] = DASHBOARD_ATTRIBUTES
 ) -> DataFrame:
-    """Clients, carts, units and revenue for each value of each client attribute, non-buyers included."""
-    units = lines.groupBy("cart_id").agg(F.sum("amount").alias("units"))
-    sales = carts.join(units, "cart_id", "left").groupBy("client_id").agg(*cart_measures(), F.sum("units").alias("units"))
-    groups = as_rows(
-        {"attribut": name, "valeur": value.cast("string")} for name, value in (attributes or dashboard_attributes()).items()
-    )
-    return (
-        clients.join(sales, "client_id", "left")
-        .select("nombre_paniers", "chiffre_affaires", "units", groups)
-        .groupBy("attribut", "valeur")
-        .agg(
-            F.count("*").alias("nombre_clients"),
-            sum_or_zero("nombre_paniers").alias("nombre_paniers"),
-            sum_or_zero("units").alias("quantite_vendue"),
-            money_sum("chiffre_affaires").alias("chiffre_affaires"),
-        )
+    """Clients, carts, units and revenue for each value of each client attribute, non-buyers included.
+
+    Units are summed per cart first, so that a cart's total counts once however many lines it has.
+    """
+    units = lines.groupBy("cart_id").agg(*named(units="sum(amount)"))
+    sales = carts.join(units, "cart_id", "left").groupBy("client_id").agg(*named(**CART_MEASURES, units="sum(units)"))
+    groups = as_rows({"attribut": literal(name), "valeur": f"string({value})"} for name, value in attributes.items())
+    measures = named(
+        nombre_clients="count(*)",
+        nombre_paniers=sum_or_zero("nombre_paniers"),
+        quantite_vendue=sum_or_zero("units"),
+        chiffre_affaires=money_sum("chiffre_affaires"),
     )
+    return clients.join(sales, "client_id", "left").select("*", groups).groupBy("attribut", "valeur").agg(*measures)
 
 
 def rfm_scores(clients: DataFrame, carts: DataFrame, levels: int = 5) -> DataFrame:
@@ -95,22 +91,27 @@ def rfm_scores(clients: DataFrame, carts: DataFrame, levels: int = 5) -> DataFra
     replaces ranking all buyers three times.
     """
     buyers = materialize(clients.select("client_id", "status").join(recency_frequency_revenue(carts), "client_id"))
-    merits = {"score_r": -F.col("recence_jours"), "score_f": F.col("nombre_paniers"), "score_m": F.col("chiffre_affaires")}
-    merits = {score: merit.cast(MONEY_TOTAL) for score, merit in merits.items()}
+    merits = {
+        "score_r": as_total("-recence_jours"),
+        "score_f": as_total("nombre_paniers"),
+        "score_m": as_total("chiffre_affaires"),
+    }
     cuts = cut_points(buyers, merits, levels)
-    return buyers.withColumns({score: bracket(merit, cuts[score]) for score, merit in merits.items()})
+    return buyers.withColumns({score: F.expr(bracket(merit, cuts[score])) for score, merit in merits.items()})
 
 
 def cohort_activity(clients: DataFrame, carts: DataFrame) -> DataFrame:
     """Per year of account opening and month of sale: the cohort's size, its buyers and their revenue."""
-    cohorts = clients.select("client_id", F.year("opening_date").alias("cohorte"))
-    sizes = cohorts.groupBy("cohorte").agg(F.count("*").alias("nombre_clients"))
+    cohorts = clients.selectExpr("client_id", "year(opening_date) AS cohorte")
+    sizes = cohorts.groupBy("cohorte").agg(*named(nombre_clients="count(*)"))
     activity = (
-        carts.groupBy("client_id", month_of("date").alias("mois"))
-        .agg(*cart_measures())
+        carts.groupBy("client_id", *named(mois=month_of("date")))
+        .agg(*named(**CART_MEASURES))
         .join(cohorts, "client_id")
         .groupBy("cohorte", "mois")
-        .agg(F.count("*").alias("nombre_acheteurs"), money_sum("chiffre_affaires").alias("chiffre_affaires"))
+        .agg(*named(nombre_acheteurs="count(*)", chiffre_affaires=money_sum("chiffre_affaires")))
+    )
+    share = named(part_acheteurs_pct=percent("nombre_acheteurs", "nombre_clients"))
+    return activity.join(sizes, "cohorte").select(
+        "cohorte", "mois", "nombre_clients", "nombre_acheteurs", "chiffre_affaires", *share
     )
-    share = percent(F.col("nombre_acheteurs"), F.col("nombre_clients")).alias("part_acheteurs_pct")
-    return activity.join(sizes, "cohorte").select("cohorte", "mois", "nombre_clients", "nombre_acheteurs", "chiffre_affaires", share)

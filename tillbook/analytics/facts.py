@@ -6,34 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, TABLE_KEYS, Tables
+from tillbook.model import (
+    CLIENT,
+    DATE,
+    INTEGER,
+    LIGNE_PANIER,
+    MONEY,
+    PANIER,
+    PRODUIT,
+    TABLE_KEYS,
+    TEXT,
+    Tables,
+    schema_of,
+)
 from tillbook.operators.joins import lookup
-from tillbook.operators.reshape import stack
-
-_FACT_TYPES = {
-    "trsx_id": "string",
-    "mois": "string",
-    "date": "date",
-    "cart_id": "string",
-    "client_id": "string",
-    "status": "string",
-    "sexe": "string",
-    "age": "bigint",
-    "product_id": "string",
-    "product_name": "string",
-    "product_source": "string",
-    "currency_original": "string",
-    "amount": "bigint",
-    "price": "decimal(18,2)",
-    "products_price": "decimal(18,2)",
-}
+from tillbook.operators.reshape import stack_labelled
+
+FACT_SCHEMA = schema_of(
+    trsx_id=TEXT,
+    mois=TEXT,
+    date=DATE,
+    cart_id=TEXT,
+    client_id=TEXT,
+    status=TEXT,
+    sexe=TEXT,
+    age=INTEGER,
+    product_id=TEXT,
+    product_name=TEXT,
+    product_source=TEXT,
+    currency_original=TEXT,
+    amount=INTEGER,
+    price=MONEY,
+    products_price=MONEY,
+)
 
 
 def sales_facts(model: Tables) -> DataFrame:
     """Each line with its cart, client and product. The cart total is left out, so no sum counts a cart twice."""
-    carts = lookup(model[PANIER].withColumn("mois", month_of("date")), model[CLIENT], "client_id", "inner")
+    carts = lookup(model[PANIER].withColumn("mois", F.expr(month_of("date"))), model[CLIENT], "client_id", "inner")
     lines = lookup(model[LIGNE_PANIER], carts, "cart_id", "inner")
-    return lookup(lines, model[PRODUIT], "product_id", "inner").select(*_FACT_TYPES)
+    return lookup(lines, model[PRODUIT], "product_id", "inner").select(FACT_SCHEMA.fieldNames())
 
 
 def write_sales_facts(model: Tables, path: str, months: Sequence[str] = ()) -> None:
@@ -46,17 +58,19 @@ def write_sales_facts(model: Tables, path: str, months: Sequence[str] = ()) -> N
 
 def read_sales_facts(spark: SparkSession, path: str) -> DataFrame:
     """The stored facts. A filter on ``mois`` reads only that month's folder."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _FACT_TYPES.items())
-    return spark.read.schema(schema).parquet(path).select(*_FACT_TYPES)
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(FACT_SCHEMA.fieldNames())
 
 
 def unused_rows(model: Tables) -> DataFrame:
     """The clients on no cart and the products on no line, each with its name and the date it dates from."""
-    parents = ((CLIENT, PANIER, "name", "opening_date"), (PRODUIT, LIGNE_PANIER, "product_name", "price_date"))
-    return stack(
-        model[parent]
-        .join(model[child].select(TABLE_KEYS[parent]).distinct(), TABLE_KEYS[parent], "left_anti")
-        .select(F.lit(parent), TABLE_KEYS[parent], label, since)
-        .toDF("table_name", "identifiant", "libelle", "depuis")
-        for parent, child, label, since in parents
-    )
+
+    def unused(parent: str, child: str, label: str, since: str) -> DataFrame:
+        key = TABLE_KEYS[parent]
+        rows = model[parent].join(model[child].select(key).distinct(), key, "left_anti")
+        return rows.select(key, label, since).toDF("identifiant", "libelle", "depuis")
+
+    listings = {
+        CLIENT: unused(CLIENT, PANIER, "name", "opening_date"),
+        PRODUIT: unused(PRODUIT, LIGNE_PANIER, "product_name", "price_date"),
+    }
+    return stack_labelled(listings, "table_name")

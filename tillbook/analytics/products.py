@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import rounded_ratio
-from tillbook.model import MONEY_TOTAL
+from tillbook.functions.expressions import named
+from tillbook.functions.money import as_total, rounded_ratio
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import row_numbers, running_totals, top_k
 
-
-def _line_measures() -> list[Column]:
-    return [F.sum("amount").alias("quantite_vendue"), F.sum("products_price").alias("chiffre_affaires")]
+_LINE_MEASURES = {"quantite_vendue": "sum(amount)", "chiffre_affaires": "sum(products_price)"}
 
 
 def _by_revenue() -> list[Column]:
@@ -23,61 +21,53 @@ def _by_revenue() -> list[Column]:
 
 def product_sales(lines: DataFrame) -> DataFrame:
     """Per sold product: units, revenue and distinct carts."""
-    return lines.groupBy("product_id").agg(*_line_measures(), F.count_distinct("cart_id").alias("nombre_paniers"))
+    return lines.groupBy("product_id").agg(*named(**_LINE_MEASURES, nombre_paniers="count(DISTINCT cart_id)"))
 
 
 def best_by_quantity(products: DataFrame, sales: DataFrame, k: int = 10) -> DataFrame:
     """The known products with the most units sold, from ``product_sales``."""
-    sold = products.join(sales, "product_id").select(
-        "product_id",
-        "product_name",
-        "product_source",
-        "currency_original",
-        "quantite_vendue",
-        "nombre_paniers",
-        "chiffre_affaires",
-    )
-    return top_k(sold, k, [F.desc("quantite_vendue"), "product_id"])
+    described = products.select("product_id", "product_name", "product_source", "currency_original")
+    figures = sales.select("product_id", "quantite_vendue", "nombre_paniers", "chiffre_affaires")
+    return top_k(described.join(figures, "product_id"), k, [F.desc("quantite_vendue"), "product_id"])
 
 
 def best_by_revenue(products: DataFrame, sales: DataFrame, k: int = 10) -> DataFrame:
     """The known products with the most revenue, from ``product_sales``."""
-    sold = products.join(sales, "product_id").select("product_id", "product_name", "quantite_vendue", "chiffre_affaires")
+    sold = products.join(sales, "product_id").select("product_id", "product_name", *_LINE_MEASURES)
     return top_k(sold, k, _by_revenue())
 
 
 def best_per_month(products: DataFrame, carts: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """Each month's best products by revenue, with their rank in the calendar month before, however low."""
-    months = carts.select("cart_id", F.trunc("date", "month").alias("month"))
     sales = (
-        lookup(lines, months, "cart_id", "inner")
+        lookup(lines, carts.selectExpr("cart_id", "trunc(date, 'month') AS month"), "cart_id", "inner")
         .groupBy("month", "product_id")
-        .agg(*_line_measures())
-        .join(products, "product_id", "left_semi")
+        .agg(*named(**_LINE_MEASURES))
+        .join(products.select("product_id"), "product_id")
     )
     in_time = Window.partitionBy("product_id").orderBy("month")
     previous = F.when(F.lag("month").over(in_time) == F.add_months("month", -1), F.lag("rang").over(in_time))
-    best = row_numbers(sales, _by_revenue(), by=["month"]).withColumn("rang_precedent", previous).where(F.col("rang") <= k)
-    return best.join(products, "product_id").select(
-        month_of("month").alias("mois"),
-        "product_id",
-        "product_name",
-        "quantite_vendue",
-        "chiffre_affaires",
-        "rang",
-        "rang_precedent",
+    return (
+        row_numbers(sales, _by_revenue(), by=["month"])
+        .withColumn("rang_precedent", previous)
+        .where(F.col("rang") <= k)
+        .join(products, "product_id")
+        .select(*named(mois=month_of("month")), "product_id", "product_name", *_LINE_MEASURES, "rang", "rang_precedent")
     )
 
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank all sold products by revenue, and class each by the share of revenue that comes before it."""
-    revenue = F.col("chiffre_affaires")
-    sales = lines.groupBy("product_id").agg(F.sum("products_price").alias("chiffre_affaires"))
-    ranked = running_totals(sales, _by_revenue(), {"rang": F.lit(1), "reached": revenue})
-    reached, total = F.col("reached").cast(MONEY_TOTAL), F.col("reached_total").cast(MONEY_TOTAL)
-    before = (reached - revenue) * 100
-    grade = F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C")
-    return ranked.select("product_id", revenue, "rang", reached.alias("chiffre_affaires_cumule"), grade.alias("classe"))
+    sales = lines.groupBy("product_id").agg(*named(chiffre_affaires="sum(products_price)"))
+    ranked = running_totals(sales, _by_revenue(), {"rang": "1", "reached": "chiffre_affaires"})
+    before, total = as_total("reached - chiffre_affaires"), as_total("reached_total")
+    grade = f"""CASE
+        WHEN {before} * 100 < {total} * {a_percent} THEN 'A'
+        WHEN {before} * 100 < {total} * {b_percent} THEN 'B'
+        ELSE 'C'
+    END"""
+    classes = named(chiffre_affaires_cumule=as_total("reached"), classe=grade)
+    return ranked.select("product_id", "chiffre_affaires", "rang", *classes)
 
 
 def catalog_breakdown(products: DataFrame) -> DataFrame:
@@ -86,18 +76,15 @@ def catalog_breakdown(products: DataFrame) -> DataFrame:
     Prices are described only per pair, so that currencies are never mixed.
     """
     source, currency, price = "product_source", "currency_original", "product_price_original"
-    level = F.when(F.grouping(currency) == 1, "source").when(F.grouping(source) == 1, "currency").otherwise("both")
+    level = f"if(grouping({currency}) = 1, 'source', if(grouping({source}) = 1, 'currency', 'both'))"
     statistics = {
-        "prix_moyen": rounded_ratio(F.sum(price), F.count(price)),
-        "prix_minimum": F.min(price),
-        "prix_maximum": F.max(price),
+        "prix_moyen": rounded_ratio(f"sum({price})", f"count({price})"),
+        "prix_minimum": f"min({price})",
+        "prix_maximum": f"max({price})",
     }
+    per_pair = {name: f"if(grouping_id() = 0, {value}, NULL)" for name, value in statistics.items()}
     return (
         products.groupingSets([[source], [currency], [source, currency]], source, currency)
-        .agg(
-            level.alias("niveau"),
-            F.count("*").alias("nombre_produits"),
-            *(F.when(level == "both", value).alias(name) for name, value in statistics.items()),
-        )
+        .agg(*named(niveau=level, nombre_produits="count(*)", **per_pair))
         .select("niveau", source, currency, "nombre_produits", *statistics)
     )

@@ -2,85 +2,82 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import rounded_ratio, sum_or_zero
+from tillbook.functions.expressions import literal, named
+from tillbook.functions.money import as_total, rounded_ratio, sum_or_zero
 from tillbook.functions.sketches import distinct_sketch
-from tillbook.model import MONEY_TOTAL
 from tillbook.operators.reshape import as_rows
 
-
-def cart_measures() -> list[Column]:
-    """Aggregates over carts: their number and their revenue."""
-    return [F.count("*").alias("nombre_paniers"), F.sum("cart_price").alias("chiffre_affaires")]
-
-
-def summed_cart_measures() -> list[Column]:
-    """Aggregates that add up ``cart_measures``. Revenue is null for a group without carts."""
-    return [
-        sum_or_zero("nombre_paniers").alias("nombre_paniers"),
-        F.sum("chiffre_affaires").cast(MONEY_TOTAL).alias("chiffre_affaires"),
-    ]
+# Aggregates over carts, and those that add them up again. Revenue is null for a group without carts.
+CART_MEASURES = {"nombre_paniers": "count(*)", "chiffre_affaires": "sum(cart_price)"}
+SUMMED_CART_MEASURES = {
+    "nombre_paniers": sum_or_zero("nombre_paniers"),
+    "chiffre_affaires": as_total("sum(chiffre_affaires)"),
+}
 
 
 def with_mean_cart(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("panier_moyen", rounded_ratio(F.col("chiffre_affaires"), F.col("nombre_paniers")))
+    """Add the mean cart value to rows of ``CART_MEASURES``."""
+    return sales.withColumn("panier_moyen", F.expr(rounded_ratio("chiffre_affaires", "nombre_paniers")))
 
 
 def daily_sales(carts: DataFrame) -> DataFrame:
     """Per day with sales: carts, revenue, and the least and greatest cart."""
-    return carts.groupBy("date").agg(
-        *cart_measures(), F.min("cart_price").alias("panier_minimum"), F.max("cart_price").alias("panier_maximum")
-    )
+    figures = named(**CART_MEASURES, panier_minimum="min(cart_price)", panier_maximum="max(cart_price)")
+    return carts.groupBy("date").agg(*figures)
 
 
 def cumulative_revenue(daily: DataFrame) -> DataFrame:
     """Each day's revenue with the running total. The window holds one row per calendar day."""
-    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
-        "date",
-        "nombre_paniers",
-        F.col("chiffre_affaires").alias("chiffre_affaires_journalier"),
-        F.sum("chiffre_affaires").over(so_far).cast(MONEY_TOTAL).alias("chiffre_affaires_cumule"),
+    revenue = named(
+        chiffre_affaires_journalier="chiffre_affaires",
+        chiffre_affaires_cumule=as_total("sum(chiffre_affaires) OVER (ORDER BY date)"),
     )
+    return daily.select("date", "nombre_paniers", *revenue)
 
 
 def monthly_sales(daily: DataFrame) -> DataFrame:
     """Carts, revenue and mean cart value per month with sales."""
-    return with_mean_cart(daily.groupBy(month_of("date").alias("mois")).agg(*summed_cart_measures()))
+    return with_mean_cart(daily.groupBy(*named(mois=month_of("date"))).agg(*named(**SUMMED_CART_MEASURES)))
 
 
 def overall_sales(daily: DataFrame) -> DataFrame:
     """One row: the period of the sales, their revenue, and the mean, least and greatest cart."""
-    totals = daily.agg(
-        F.min("date").alias("premiere_date"),
-        F.max("date").alias("derniere_date"),
-        F.count("date").alias("nombre_jours_avec_ventes"),
-        *summed_cart_measures(),
-        rounded_ratio(F.sum("chiffre_affaires"), F.sum("nombre_paniers")).alias("panier_moyen"),
-        F.min("panier_minimum").alias("panier_minimum"),
-        F.max("panier_maximum").alias("panier_maximum"),
+    carts, revenue = SUMMED_CART_MEASURES.values()
+    figures = named(
+        premiere_date="min(date)",
+        derniere_date="max(date)",
+        nombre_jours_avec_ventes="count(date)",
+        nombre_paniers=carts,
+        chiffre_affaires_total=revenue,
+        panier_moyen=rounded_ratio(revenue, carts),
+        panier_minimum="min(panier_minimum)",
+        panier_maximum="max(panier_maximum)",
     )
-    return totals.withColumnRenamed("chiffre_affaires", "chiffre_affaires_total")
+    return daily.agg(*figures)
 
 
-def cart_value_percentiles(carts: DataFrame, centiles: Sequence[int] = (25, 50, 75, 99), accuracy: int = 2000) -> DataFrame:
+def cart_value_percentiles(
+    carts: DataFrame, centiles: Sequence[int] = (25, 50, 75, 99), accuracy: int = 2000
+) -> DataFrame:
     """Percentiles of cart value per month and for ``all``, each within ``1 / accuracy`` of its true rank."""
     estimates = F.percentile_approx("cart_price", [centile / 100 for centile in centiles], accuracy)
+    values = ({"centile": literal(centile), "valeur": f"estimates[{place}]"} for place, centile in enumerate(centiles))
     return (
-        carts.select(F.explode(F.array(month_of("date"), F.lit("all"))).alias("mois"), "cart_price")
+        carts.selectExpr(f"explode(array({month_of('date')}, 'all')) AS mois", "cart_price")
         .groupBy("mois")
         .agg(F.count("*").alias("nombre_paniers"), estimates.alias("estimates"))
-        .select("*", as_rows({"centile": centile, "valeur": F.col("estimates")[i]} for i, centile in enumerate(centiles)))
+        .select("*", as_rows(values))
         .select("mois", "centile", "nombre_paniers", "valeur")
     )
 
 
 def daily_buyer_summaries(carts: DataFrame) -> DataFrame:
     """Per day: carts, revenue and a sketch of the buyers that is at most 16 KB."""
-    return carts.groupBy("date").agg(*cart_measures(), distinct_sketch("client_id").alias("acheteurs"))
+    return carts.groupBy("date").agg(*named(**CART_MEASURES, acheteurs=distinct_sketch("client_id")))
 
 
 def buyers_per_period(summaries: DataFrame) -> DataFrame:
@@ -88,9 +85,10 @@ def buyers_per_period(summaries: DataFrame) -> DataFrame:
 
     Filter the summaries by date first to get any other period.
     """
-    periods = {"day": F.col("date").cast("string"), "month": month_of("date"), "all": "all"}
+    periods = {"day": "string(date)", "month": month_of("date"), "all": "'all'"}
+    levels = as_rows({"niveau": literal(level), "periode": period} for level, period in periods.items())
     return (
-        summaries.select("*", as_rows({"niveau": level, "periode": period} for level, period in periods.items()))
+        summaries.select("*", levels)
         .groupBy("niveau", "periode")
-        .agg(*summed_cart_measures(), F.hll_sketch_estimate(F.hll_union_agg("acheteurs")).alias("acheteurs_estimes"))
+        .agg(*named(**SUMMED_CART_MEASURES, acheteurs_estimes="hll_sketch_estimate(hll_union_agg(acheteurs))"))
     )

@@ -6,181 +6,67 @@ A failed quality gate is reported and ends normally. Only a technical failure ra
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillbook.analytics.facts import write_sales_facts
-from tillbook.model import CLIENT, CLIENT_FEED, LINE_FEED, PRODUIT
-from tillbook.plans.analysis import analyse_sales
-from tillbook.plans.inspection import audit_feeds, diagnose_feeds
-from tillbook.plans.publish import Destinations, load_tables, publish_files, report_on_feeds
-from tillbook.plans.quarantine import quarantine_carts
-from tillbook.plans.upsert import merge_carts, merge_clients
-from tillbook.preparation.normalize import combine_feeds
-from tillbook.quality.suite import QualityReport
+from tillbook import commands
+from tillbook.registry import ready_made_queries
 from tillbook.session import build_session
-from tillbook.sources.delivery import load_delivery
-from tillbook.sources.exports import ExportFolder
-from tillbook.sources.reports import ReportArchive
-from tillbook.sources.store import TableStore, run_sql
-from tillbook.streaming.carts import CartReconciliation, DailyRevenue
-from tillbook.streaming.ingest import FileIngest, LineDeduplication, watch_files
-from tillbook.streaming.job import StreamJob, read_line_stream
-from tillbook.streaming.monitors import LatenessMonitor, QualityMonitor
-
-_QUERY_PACKAGES = ("sources", "preparation", "profiling", "quality", "analytics", "learning", "plans")
-_LINE_STREAMS = {"deduplicate": LineDeduplication, "revenue": DailyRevenue, "carts": CartReconciliation, "lateness": LatenessMonitor}
-_PREVIEW_ROWS = 40
-
-
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that takes a session and a data folder, by name."""
-    modules = (import_module(f"tillbook.{package}.queries") for package in _QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _deliver(result: DataFrame, output: str | None = None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(_PREVIEW_ROWS, truncate=60)
-
-
-def _announce(report: QualityReport) -> None:
-    print(report.status)
-    for check in report.blocking:
-        print(f"{check.categorie}: {check.controle}: {check.nombre_anomalies}")
-
-
-def _run_stream(job: StreamJob, stream: DataFrame, every: str | None) -> None:
-    if every:
-        job.start(stream, processingTime=every).awaitTermination()
-    else:
-        job.catch_up(stream)
-        _deliver(job.result())
-
-
-def _publish(spark: SparkSession, source: str, tables: str, exports: str, reports: str) -> None:
-    """Check a delivery, file the report, and publish all four tables or none."""
-    _announce(publish_files(spark, source, Destinations.at(spark, tables, exports, reports)).report)
-
-
-def _check(spark: SparkSession, source: str, reports: str) -> None:
-    """Check a delivery and file the report, without publishing."""
-    _announce(report_on_feeds(combine_feeds(load_delivery(spark, source)), ReportArchive(spark, reports)))
-
-
-def _audit(spark: SparkSession, source: str, exports: str) -> None:
-    """Profile a delivery and count its structural, value and id defects."""
-    _deliver(audit_feeds(load_delivery(spark, source, typed=False), ExportFolder(spark, exports)))
-
-
-def _diagnose(spark: SparkSession, source: str, exports: str) -> None:
-    """Tally a delivery's defects and list the rows behind them."""
-    _deliver(diagnose_feeds(combine_feeds(load_delivery(spark, source)), ExportFolder(spark, exports)))
-
-
-def _quarantine(spark: SparkSession, source: str, tables: str) -> None:
-    """Publish a delivery's sound carts and keep its other lines with the reason."""
-    _deliver(quarantine_carts(load_delivery(spark, source, typed=False), TableStore(spark, tables)).groupBy("motif").count())
-
-
-def _merge(spark: SparkSession, source: str, tables: str) -> None:
-    """Merge a delivery's clients and carts into the published tables."""
-    feeds, store = load_delivery(spark, source, typed=False), TableStore(spark, tables)
-    for merge in (merge_clients(store, feeds[CLIENT_FEED]), merge_carts(store, feeds[LINE_FEED])):
-        _deliver(merge.merged.groupBy("action").count())
-
-
-def _load(spark: SparkSession, exports: str, tables: str) -> None:
-    """Replace the published tables by four CSV exports, unless they break a constraint."""
-    _announce(load_tables(ExportFolder(spark, exports).read_model(), TableStore(spark, tables)))
-
-
-def _analyse(spark: SparkSession, tables: str, exports: str) -> None:
-    """Write the whole sales analysis of the published tables."""
-    _deliver(analyse_sales(TableStore(spark, tables).read(), ExportFolder(spark, exports)))
-
-
-def _facts(spark: SparkSession, tables: str, target: str, month: list[str]) -> None:
-    """Write the dashboard's wide sales table, or some months of it."""
-    write_sales_facts(TableStore(spark, tables).read(), target, month)
-
-
-def _history(spark: SparkSession, reports: str, output: str | None) -> None:
-    """Show how each check's anomalies evolved over the filed reports."""
-    _deliver(ReportArchive(spark, reports).history().orderBy("date_execution", "check_no", ascending=[False, True]), output)
-
-
-def _sql(spark: SparkSession, statement: str, tables: str, output: str | None) -> None:
-    """Run SQL over CLIENT, PRODUIT, PANIER and LIGNE_PANIER."""
-    _deliver(run_sql(spark, TableStore(spark, tables).read(), statement), output)
-
-
-def _query(spark: SparkSession, name: str, data: str, output: str | None) -> None:
-    """Run a ready-made query on a folder of Parquet tables."""
-    _deliver(ready_made_queries()[name](spark, data), output)
-
-
-def _ingest(spark: SparkSession, landing: str, target: str, every: str | None) -> None:
-    """Append the typed lines of CSV files to a table as the files land."""
-    _run_stream(FileIngest(spark, target), watch_files(spark, landing), every)
-
-
-def _stream(spark: SparkSession, job: str, landing: str, target: str, every: str | None) -> None:
-    """Keep a table current from raw lines that land as Parquet files."""
-    _run_stream(_LINE_STREAMS[job](spark, target), read_line_stream(spark, landing), every)
-
-
-def _monitor(spark: SparkSession, landing: str, tables: str, target: str, every: str | None) -> None:
-    """Count rule breaks per hour of arrival, against the published clients and products."""
-    model = TableStore(spark, tables).read()
-    _run_stream(QualityMonitor(spark, target, model[CLIENT], model[PRODUIT]), read_line_stream(spark, landing), every)
-
 
 _COMMANDS = (
-    _publish, _check, _audit, _diagnose, _quarantine, _merge, _load,
-    _analyse, _facts, _history, _sql, _query, _ingest, _stream, _monitor,
+    commands.publish,
+    commands.check,
+    commands.triage,
+    commands.audit,
+    commands.diagnose,
+    commands.quarantine,
+    commands.merge,
+    commands.load,
+    commands.analyse,
+    commands.facts,
+    commands.history,
+    commands.sql,
+    commands.stage,
+    commands.query,
+    commands.ingest,
+    commands.stream,
+    commands.monitor,
 )
 
+# How each parameter of a command is given on the command line.
+_OPTIONS = {
+    "source": ("--source", {"required": True, "help": "folder with the delivery's CSV and XML files"}),
+    "tables": ("--tables", {"required": True, "help": "root folder of the published tables"}),
+    "exports": ("--exports", {"required": True, "help": "folder of CSV exports"}),
+    "reports": ("--reports", {"required": True, "help": "folder of quality reports"}),
+    "data": ("--data", {"required": True, "help": "data folder of Parquet tables"}),
+    "landing": ("--landing", {"required": True, "help": "folder in which new files land"}),
+    "target": ("--target", {"required": True, "help": "folder that the job keeps its table in"}),
+    "checks": ("--checks", {"type": Path, "help": "local JSON file of checks to run after the standard ones"}),
+    "output": ("--output", {"help": "new folder for the whole result as Parquet; without it, a preview"}),
+    "month": ("--month", {"action": "append", "default": [], "help": "yyyy-MM; may be repeated"}),
+    "every": ("--every", {"help": "keep running at this interval, such as '1 minute'; without it, catch up"}),
+    "statement": ("statement", {"help": "Spark SQL"}),
+    "name": ("name", {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"}),
+    "job": ("job", {"choices": commands.LINE_STREAMS}),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
-    """One command per function above. A parameter's name selects its option from this table."""
-    options = {
-        "source": ("--source", {"required": True, "help": "folder with the delivery's CSV and XML files"}),
-        "tables": ("--tables", {"required": True, "help": "root folder of the published tables"}),
-        "exports": ("--exports", {"required": True, "help": "folder of CSV exports"}),
-        "reports": ("--reports", {"required": True, "help": "folder of quality reports"}),
-        "data": ("--data", {"required": True, "help": "folder of Parquet tables"}),
-        "landing": ("--landing", {"required": True, "help": "folder in which new files land"}),
-        "target": ("--target", {"required": True, "help": "folder that the job keeps its table in"}),
-        "output": ("--output", {"help": "new folder for the whole result as Parquet; without it, a preview"}),
-        "month": ("--month", {"action": "append", "default": [], "help": "yyyy-MM; may be repeated"}),
-        "every": ("--every", {"help": "keep running at this interval, such as '1 minute'; without it, catch up"}),
-        "statement": ("statement", {"help": "Spark SQL"}),
-        "name": ("name", {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"}),
-        "job": ("job", {"choices": _LINE_STREAMS}),
-    }
     parser = argparse.ArgumentParser(prog="tillbook", description="Check, publish and analyse retail sales feeds.")
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set it")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in _COMMANDS:
-        command = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__, description=function.__doc__)
+        command = subparsers.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters)[1:]:
-            flag, settings = options[parameter]
+            flag, settings = _OPTIONS[parameter]
             command.add_argument(flag, **settings)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, with the process's own arguments unless others are given."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)

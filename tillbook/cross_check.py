@@ -13,7 +13,7 @@ _TYPED_FEEDS = Path(__file__).parent / "preparation" / "sql" / "typed_feeds.sql"
 
 
 def cross_check_sql(query: Callable, name: str | None = None) -> str | None:
-    """The self-contained statement beside a function, by default the one with its name; None if there is none."""
+    """The whole statement beside a function, by default the one with its name; None if there is none."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
     if not path.exists():
         return None

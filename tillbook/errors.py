@@ -31,3 +31,7 @@ class ExportMismatchError(TillbookError):
 
 class ReconciliationError(TillbookError):
     """Two outputs of a job that must add up do not."""
+
+
+class InvalidCheckError(TillbookError):
+    """A file of checks describes one that cannot be built."""

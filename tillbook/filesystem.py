@@ -1,6 +1,7 @@
 """Folder listings and marker files on any storage that the Spark session can reach."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -56,10 +57,15 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the Spark application ends."""
-    filesystem, location = _locate(spark, folder)
-    if filesystem.exists(location):
-        raise FileExistsError(folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder with a unique name, removed at the latest when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

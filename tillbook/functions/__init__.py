@@ -1 +1,5 @@
-"""Column expressions built from Spark's own functions: tolerant typing, exact money and null-aware tests."""
+"""Spark SQL expressions for tolerant typing, exact money and null-aware tests.
+
+Every function here takes and returns SQL text, a plain column name being the simplest expression. Text can be
+kept in a file, printed and compared, needs no session, and reaches the JVM in one call however long it is.
+"""

@@ -1,11 +1,9 @@
 """Turn feed text into numbers and dates. Text that does not parse or fit becomes null, never an error.
 
 Spark's casts accept more than a feed may hold (``1d``, ``NaN``, non-ASCII digits, a bare year), so each
-cast stands behind a pattern.
+cast stands behind a pattern. The usual spelling is tried first, because its pattern is the cheapest.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from tillbook.functions.predicates import matches
@@ -21,39 +19,40 @@ _VANISHING = _MANTISSA + r"[eE]-0*+\d{6,}+\s*+"
 _ZERO = r"\s*+[+-]?(?:0++\.?+0*+|\.0++)(?:[eE][+-]?\d++)?\s*+"
 
 # No 64-bit integer has twenty significant digits, and nineteen always fit this type without rounding.
-_TWENTY_DIGITS = r"\A[^eE1-9]*+[1-9](?:\.?\d){18}[0.]*+[1-9]"
-_UNROUNDED = DecimalType(38, 19)
+_TWENTY_DIGITS = r"[^eE1-9]*+[1-9](?:\.?\d){18}[0.]*+[1-9](?s:.*)"
+_UNROUNDED = "DECIMAL(38, 19)"
 
-_ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
-def to_money(text: Column, kind: DecimalType = MONEY) -> Column:
+def to_money(text: str, kind: DecimalType = MONEY) -> str:
     """The number in the text, rounded half away from zero to the scale of ``kind``."""
-    return F.coalesce(
-        F.when(matches(text, _CASTABLE), text.try_cast(kind)),
-        F.when(matches(text, f"{_ZERO}|{_VANISHING}"), F.lit(0).cast(kind)),
-    )
+    castable, nothing = matches(text, rf"\d++\.\d++|{_CASTABLE}"), matches(text, f"{_ZERO}|{_VANISHING}")
+    return f"""CASE
+        WHEN {castable} THEN try_cast({text} AS {kind.simpleString()})
+        WHEN {nothing} THEN CAST(0 AS {kind.simpleString()})
+    END"""
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: str) -> str:
     """The number in the text if it is whole: ``3.0`` and ``1e2`` are, ``2.5`` is not."""
-    number = text.try_cast(_UNROUNDED)
-    return (
-        F.when(matches(text, r"-?\d++"), text.try_cast(INTEGER))
-        .when(matches(text, _ZERO), 0)
-        .when(~matches(text, _CASTABLE) | text.rlike(_TWENTY_DIGITS), None)
-        .when((number % 1 == 0) & (number != 0), number.try_cast(INTEGER))
-    )
+    number = f"try_cast({text} AS {_UNROUNDED})"
+    return f"""CASE
+        WHEN {matches(text, "[0-9]++")} THEN try_cast({text} AS BIGINT)
+        WHEN {matches(text, _ZERO)} THEN 0
+        WHEN NOT {matches(text, f"(?!{_TWENTY_DIGITS}){_CASTABLE}")} THEN NULL
+        WHEN {number} % 1 = 0 AND {number} != 0 THEN try_cast({number} AS BIGINT)
+    END"""
 
 
-def to_day(text: Column) -> Column:
+def to_day(text: str) -> str:
     """The date if the untrimmed text is exactly ``yyyy-MM-dd`` and a real day."""
-    return F.when(matches(text, _ISO_DAY), text.try_cast(DATE))
+    return f"if({matches(text, _ISO_DAY)}, try_cast({text} AS DATE), NULL)"
 
 
-def coerce(value: Column, kind: DataType) -> Column:
+def coerce(value: str, kind: DataType) -> str:
     """Read a value as text and convert it to one of the types that a feed can declare."""
-    text = value.cast(TEXT)
+    text = f"string({value})"
     if isinstance(kind, DecimalType):
         return to_money(text, kind)
     if kind == INTEGER:

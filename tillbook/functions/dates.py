@@ -1,9 +1,6 @@
 """Calendar labels."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def month_of(day: Column | str) -> Column:
-    """The month as ``yyyy-MM``, which sorts in time order."""
-    return F.date_format(day, "yyyy-MM")
+def month_of(day: str) -> str:
+    """The month of a date as ``yyyy-MM``, which sorts in time order."""
+    return f"date_format({day}, 'yyyy-MM')"

@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
+from tillbook.functions.expressions import literal
 from tillbook.functions.predicates import fails
 from tillbook.model import MONEY, MONEY_TOTAL
 
 # A million times the range of MONEY, yet narrow enough for Spark to apply a rate without rounding.
-_COMPARABLE = DecimalType(24, 2)
+_COMPARABLE = "DECIMAL(24, 2)"
 
 
 @dataclass(frozen=True)
@@ -25,15 +22,15 @@ class Tolerance:
         if self.absolute < 0 or not 0 <= self.relative < 1:
             raise ValueError("A tolerance needs absolute >= 0 and 0 <= relative < 1.")
 
-    def margin(self, expected: Column) -> Column:
+    def margin(self, expected: str) -> str:
         """The greatest gap that is still accepted around the expected amount."""
-        absolute, relative = (F.lit(Decimal(str(part))) for part in (self.absolute, self.relative))
-        return absolute + relative * F.abs(expected)
+        absolute, relative = (literal(Decimal(str(part))) for part in (self.absolute, self.relative))
+        return f"({absolute} + {relative} * abs({expected}))"
 
-    def rejects(self, actual: Column, expected: Column) -> Column:
+    def rejects(self, actual: str, expected: str) -> str:
         """Whether the amounts are too far apart. A null on either side is a mismatch."""
-        expected = expected.try_cast(_COMPARABLE)
-        return fails(F.abs(actual - expected) <= self.margin(expected))
+        expected = f"try_cast({expected} AS {_COMPARABLE})"
+        return fails(f"abs({actual} - {expected}) <= {self.margin(expected)}")
 
 
 # Decides publication: only the relative part forgives anything.
@@ -42,33 +39,38 @@ STRICT = Tolerance(absolute=1e-8, relative=1e-5)
 LENIENT = Tolerance(absolute=0.01, relative=1e-5)
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum, which is 0 rather than null for a group without values."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def as_total(amount: str) -> str:
+    """An amount in the type of money totals. Spark would widen a decimal each time that it is summed."""
+    return f"CAST({amount} AS {MONEY_TOTAL.simpleString()})"
+
+
+def sum_or_zero(value: str, where: str | None = None) -> str:
+    """Aggregate: the sum over the rows on which ``where`` is true, which is 0 rather than null without values."""
+    return f"coalesce(sum(if({where}, {value}, NULL)), 0)" if where else f"coalesce(sum({value}), 0)"
 
 
-def money_sum(value: Column | str) -> Column:
-    """Aggregate: a money total, 0 without values, whose type stays the same however often it is summed."""
-    return sum_or_zero(value).cast(MONEY_TOTAL)
+def money_sum(value: str) -> str:
+    """Aggregate: a money total, 0 without values."""
+    return as_total(sum_or_zero(value))
 
 
-def cents(amount: Column) -> Column:
+def cents(amount: str) -> str:
     """An amount as a whole number of cents, fractions of a cent dropped."""
-    return (amount * 100).cast("bigint")
+    return f"bigint(({amount}) * 100)"
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+def rounded_ratio(numerator: str, denominator: str) -> str:
     """The quotient rounded half away from zero to two decimals; null if the denominator is 0 or null.
 
     Spark rounds a decimal quotient itself, and rounding that again can be off by a cent, so this divides
     integers instead.
     """
-    top, bottom = numerator.cast(MONEY_TOTAL), denominator.cast(MONEY_TOTAL)
-    hundredths = F.call_function("div", F.abs(top) * 200 + F.abs(bottom), F.abs(bottom) * 2)
-    sign = F.when((top < 0) == (bottom < 0), 1).otherwise(-1)
-    return F.when(bottom != 0, (sign * hundredths * F.lit(Decimal("0.01"))).cast(MONEY))
+    top, bottom = as_total(numerator), as_total(denominator)
+    hundredths = f"((abs({top}) * 200 + abs({bottom})) div (abs({bottom}) * 2))"
+    sign = f"if(({top} < 0) = ({bottom} < 0), 1, -1)"
+    return f"if({bottom} != 0, CAST({sign} * {hundredths} * 0.01 AS {MONEY.simpleString()}), NULL)"
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> str:
     """``100 * part / whole`` to two decimals."""
-    return rounded_ratio(part * 100, whole)
+    return rounded_ratio(f"({part}) * 100", whole)

@@ -1,48 +1,56 @@
 """Tests on values and on groups that say explicitly what a null means."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillbook.functions.expressions import Constant, literal, quoted
 
 
-def holds(condition: Column) -> Column:
+def holds(condition: str) -> str:
     """True where the condition is true, false where it is false or null."""
-    return F.coalesce(condition, F.lit(False))
+    return f"coalesce({condition}, false)"
 
 
-def fails(condition: Column) -> Column:
+def fails(condition: str) -> str:
     """True where the condition is false or null."""
-    return ~holds(condition)
+    return f"(NOT {holds(condition)})"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def one_of(value: str, allowed: Iterable[Constant]) -> str:
+    """Whether the value is among the constants; null for a null value."""
+    return f"({value} IN ({', '.join(map(literal, allowed)) or 'NULL'}))"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches. Unlike ``^...$`` this refuses a trailing line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def whole(pattern: str) -> str:
+    """A regular expression that must match a whole text. Unlike ``^...$`` it refuses a trailing line break."""
+    return rf"\A(?:{pattern})\z"
 
 
-def any_null(columns: Iterable[str]) -> Column:
-    return any_of(F.isnull(name) for name in columns)
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches the regular expression; null for null."""
+    return f"({text} RLIKE {literal(whole(pattern))})"
 
 
-def null_cells(columns: Iterable[str]) -> Column:
+def any_null(columns: Iterable[str]) -> str:
+    return any_of(f"{quoted(name)} IS NULL" for name in columns)
+
+
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of the conditions are true."""
+    return f"({' + '.join(f'if({condition}, 1, 0)' for condition in conditions) or 0})"
+
+
+def null_cells(columns: Iterable[str]) -> str:
     """The number of nulls in a row."""
-    return reduce(operator.add, (F.isnull(name).cast("int") for name in columns))
+    return count_true(f"{quoted(name)} IS NULL" for name in columns)
 
 
-def several_values(column: str) -> Column:
+def several_values(value: str) -> str:
     """Aggregate: whether a group has more than one distinct non-null value.
 
     Comparing the extremes needs constant state per group, where a distinct count would shuffle every value.
     """
-    return holds(F.min(column) != F.max(column))
+    return holds(f"min({value}) != max({value})")

@@ -1,23 +1,25 @@
 """Mergeable summaries of bounded size."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of a column's non-null values.
+def distinct_sketch(value: str) -> str:
+    """Aggregate: a HyperLogLog sketch of the non-null values.
 
     Values are hashed first, because the sketch accepts few types and would skip empty text.
     """
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
+
+
+def estimated_distinct(value: str) -> str:
+    """Aggregate: the number of distinct non-null values, to about 1%."""
+    return f"hll_sketch_estimate({distinct_sketch(value)})"
 
 
-def frequent_values(value: Column, k: int) -> Column:
+def frequent_values(value: str, k: int) -> str:
     """Aggregate: the ``k`` most frequent values, null included, as structs of ``item`` and estimated ``count``.
 
     An estimate is off by less than a tenth of ``rows / k``.
     """
-    return F.call_function("approx_top_k", value, F.lit(k), F.lit(max(1000, 50 * k)))
+    return f"approx_top_k({value}, {k}, {max(1000, 50 * k)})"

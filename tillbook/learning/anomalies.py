@@ -5,45 +5,61 @@ what only one published cart in a thousand exceeds. A cart's score is its most e
 given as the reason.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import literal, named
 from tillbook.learning.features import log_size
-from tillbook.operators.joins import lookup, without_key_in
+from tillbook.model import PANIER, TABLE_COLUMNS
+from tillbook.operators.joins import lookup
 from tillbook.quality.soundness import faulty_carts, first_copies
-from tillbook.session import materialize_all
+from tillbook.session import materialize, materialize_all, run_together
 
 TRAITS = ("unit_price", "quantity", "line_count", "total", "total_for_client")
 # Traits are logarithms. Where published carts never vary, it still takes a factor of 1.25 to score 1.
 _LEAST_SCALE = 0.223
 
 
-def _product_habits(lines: DataFrame) -> DataFrame:
-    """Each product's usual price and quantity as mean logarithms. Free lines do not count towards the price."""
-    return lines.groupBy("product_id").agg(F.avg(F.ln("price")).alias("usual_price"), F.avg(F.ln("amount")).alias("usual_amount"))
+class _Habits(NamedTuple):
+    """What is usual, as logarithms: each product's price and quantity, and each client's cart totals."""
+
+    products: DataFrame
+    clients: DataFrame
 
 
-def _client_habits(carts: DataFrame) -> DataFrame:
-    return carts.groupBy("client_id").agg(F.count("*").alias("known_carts"), F.sum(log_size("cart_price")).alias("known_totals"))
+def _learn_habits(carts: DataFrame, lines: DataFrame) -> _Habits:
+    # A free line has no logarithm, and so does not count towards the usual price.
+    products = lines.groupBy("product_id").agg(*named(usual_price="avg(ln(price))", usual_amount="avg(ln(amount))"))
+    totals = named(known_carts="count(*)", known_totals=f"sum({log_size('cart_price')})")
+    return _Habits(*materialize_all(products, carts.groupBy("client_id").agg(*totals)))
 
 
-def _traits(carts: DataFrame, lines: DataFrame, products: DataFrame, clients: DataFrame, published: bool) -> DataFrame:
+def _traits(carts: DataFrame, lines: DataFrame, habits: _Habits, published: bool) -> DataFrame:
     """Each cart's header and traits. A published cart is compared with its client's other carts, not with itself."""
-    of_lines = (
-        lookup(lines, products, "product_id")
-        .groupBy("cart_id")
-        .agg(
-            F.count("*").alias("nombre_lignes"),
-            F.max(F.abs(F.ln("price") - F.col("usual_price"))).alias("unit_price"),
-            F.max(F.ln("amount") - F.col("usual_amount")).alias("quantity"),
-            F.ln(F.count("*")).alias("line_count"),
-        )
-    )
-    total, own = log_size("cart_price"), int(published)
-    usual_total = F.try_divide(F.col("known_totals") - own * total, F.col("known_carts") - own)
-    return lookup(carts.join(of_lines, "cart_id"), clients, "client_id").withColumns(
-        {"total": total, "total_for_client": total - usual_total}
+    of_lines = named(
+        nombre_lignes="count(*)",
+        unit_price="max(abs(ln(price) - usual_price))",
+        quantity="max(ln(amount) - usual_amount)",
+        line_count="ln(count(*))",
     )
+    total = log_size("cart_price")
+    usual_total = f"try_divide(known_totals - {total}, known_carts - 1)" if published else "known_totals / known_carts"
+    measured = carts.join(lookup(lines, habits.products, "product_id").groupBy("cart_id").agg(*of_lines), "cart_id")
+    of_header = named(total=total, total_for_client=f"{total} - {usual_total}")
+    return lookup(measured, habits.clients, "client_id").select("*", *of_header)
+
+
+def _learn_scales(traits: DataFrame, rarity: float) -> dict[str, str]:
+    """SQL for the scaled value of each trait that the published carts have."""
+    accuracy = round(20 / rarity)
+    learned = traits.agg(*(F.percentile_approx(trait, [0.5, 1 - rarity], accuracy) for trait in TRAITS)).first()
+    return {
+        trait: f"({trait} - {literal(bounds[0])}) / {literal(max(bounds[1] - bounds[0], _LEAST_SCALE))}"
+        for trait, bounds in zip(TRAITS, learned, strict=True)
+        if bounds
+    }
 
 
 def score_carts(carts: DataFrame, lines: DataFrame, incoming: DataFrame, rarity: float = 0.001) -> DataFrame:
@@ -53,28 +69,20 @@ def score_carts(carts: DataFrame, lines: DataFrame, incoming: DataFrame, rarity:
         Each cart's header and ``nombre_lignes``, its ``score``, the trait behind it as ``motif`` (null at
         0), and ``suspect``, which is true above 1.
     """
-    distinct, products, clients = materialize_all(first_copies(incoming), _product_habits(lines), _client_habits(carts))
-    accuracy = round(20 / rarity)
-    learned = (
-        _traits(carts, lines, products, clients, published=True)
-        .agg(*(F.percentile_approx(trait, [0.5, 1 - rarity], accuracy).alias(trait) for trait in TRAITS))
-        .first()
-    )
-    scaled = [
-        F.struct(
-            F.round((F.col(trait) - bounds[0]) / max(bounds[1] - bounds[0], _LEAST_SCALE), 3).alias("score"),
-            F.lit(trait).alias("motif"),
-        )
-        for trait, bounds in learned.asDict().items()
-        if bounds
-    ]
-    worst = F.array_max(F.array(F.struct(F.lit(0.0).alias("score"), F.lit("").alias("motif")), *scaled))
 
-    headers = distinct.select(carts.columns).dropna().distinct()
-    sound = without_key_in(headers, faulty_carts(distinct, parents={}), "cart_id")
+    def learn() -> tuple[_Habits, dict[str, str]]:
+        learned = _learn_habits(carts, lines)
+        return learned, _learn_scales(_traits(carts, lines, learned, published=True), rarity)
+
+    (habits, scales), distinct = run_together(carts.sparkSession, learn, lambda: materialize(first_copies(incoming)))
+    headers = distinct.select(TABLE_COLUMNS[PANIER]).dropna().distinct()
+    sound = lookup(headers, faulty_carts(distinct, parents={}), "cart_id", "left_anti")
+
+    reasons = [f"struct(round({scaled}, 3) AS score, {literal(trait)} AS motif)" for trait, scaled in scales.items()]
+    worst = f"array_max(array({', '.join(['struct(0D AS score, string(NULL) AS motif)', *reasons])}))"
+    verdict = named(score="worst.score", motif="if(worst.score > 0, worst.motif, NULL)", suspect="worst.score > 1")
     return (
-        _traits(sound, distinct, products, clients, published=False)
-        .withColumn("worst", worst)
-        .select(*carts.columns, "nombre_lignes", "worst.*")
-        .withColumns({"motif": F.when(F.col("score") > 0, F.col("motif")), "suspect": F.col("score") > 1})
+        _traits(sound, distinct, habits, published=False)
+        .select("*", *named(worst=worst))
+        .select(*TABLE_COLUMNS[PANIER], "nombre_lignes", *verdict)
     )

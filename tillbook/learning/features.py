@@ -1,4 +1,4 @@
-"""Prepare rows for MLlib so that reruns learn the same model."""
+"""Prepare rows for MLlib so that reruns learn the same model. Features are SQL expressions."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -7,22 +7,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_PER_PARTITION = 1_000_000
+from tillbook.functions.expressions import literal
 
+_ROWS_PER_PARTITION = 500_000
+_FEWEST_PARTITIONS = 4
 
-def log_size(value: Column | str) -> Column:
+
+def log_size(value: str) -> str:
     """``ln(1 + value)``, with null and negative values as 0."""
-    return F.log1p(F.greatest(value, F.lit(0)))
+    return f"log1p(greatest({value}, 0))"
 
 
-def as_vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+def as_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in features)))
 
 
-def standardized(df: DataFrame, features: Sequence[Column]) -> list[Column]:
-    """The features scaled to mean 0 and variance 1 over the rows. A constant feature becomes 0."""
-    moments = df.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features)).first()
-    return [(x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(features, moments, strict=True)]
+def standardized(df: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features scaled to mean 0 and variance 1 over the rows. Constant features are left out."""
+    moments = df.selectExpr(*(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in features)).first()
+    return [
+        f"({feature} - {literal(mean)}) / {literal(spread)}"
+        for feature, (mean, spread, varies) in zip(features, moments, strict=True)
+        if varies
+    ]
 
 
 def fixed_layout(df: DataFrame, key: str, rows: int) -> DataFrame:
@@ -31,4 +38,4 @@ def fixed_layout(df: DataFrame, key: str, rows: int) -> DataFrame:
     MLlib seeds its random draws per partition, so this keeps a model independent of cluster size and of
     how the input happened to be stored.
     """
-    return df.repartition(max(1, ceil(rows / _ROWS_PER_PARTITION)), key).sortWithinPartitions(key)
+    return df.repartition(max(_FEWEST_PARTITIONS, ceil(rows / _ROWS_PER_PARTITION)), key).sortWithinPartitions(key)

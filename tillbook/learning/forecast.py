@@ -3,65 +3,61 @@
 Carts are summed per day first; all that follows works on one row per calendar day or per weekday.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.functions.money import money_sum
-from tillbook.model import MONEY_TOTAL
+from tillbook.operators.reshape import stack
 from tillbook.session import materialize
 
 HALF_LIFE_DAYS = 21
 
 
-def _calendar_revenue(carts: DataFrame) -> DataFrame:
-    """Every day from the first sale to the last, with its revenue and the ``days_left`` until the last."""
-    next_sale = F.lead("date").over(Window.orderBy("date"))
-    daily = (
-        carts.groupBy("date")
-        .agg(money_sum("cart_price").alias("revenue"))
-        .withColumn("until", F.coalesce(F.date_sub(next_sale, 1), "date"))
-        .withColumn("last_day", F.max("date").over(Window.partitionBy()))
-    )
-    return daily.withColumn("day", F.explode(F.sequence("date", "until"))).select(
-        F.col("day").alias("date"),
-        F.when(F.col("day") == F.col("date"), F.col("revenue")).otherwise(0).cast(MONEY_TOTAL).alias("chiffre_affaires"),
-        F.datediff("last_day", "day").alias("days_left"),
+def _calendar_revenue(carts: DataFrame, min_days: int = 1) -> DataFrame:
+    """Every day from the first sale to the last, and at least ``min_days``, with its revenue and ``days_left``."""
+    days = carts.selectExpr(f"sequence(least(min(date), max(date) - {min_days - 1}), max(date)) AS days")
+    calendar = days.selectExpr("posexplode(reverse(days)) AS (days_left, date)")
+    return (
+        stack([carts.select("date", "cart_price"), calendar], fill_missing=True)
+        .groupBy("date")
+        .agg(*named(chiffre_affaires=money_sum("cart_price"), days_left="max(days_left)"))
     )
 
 
-def _with_forecast(days: DataFrame, history: DataFrame, age: Column) -> DataFrame:
-    """Add ``prevision`` to the days.
+def _weekday_forecasts(history: DataFrame) -> DataFrame:
+    """The ``prevision`` for each of the seven values of ``weekday``; 0 without a history.
 
     A weekday's factor is its mean revenue over the mean of all weekdays. The level is the revenue per
-    unit of factor, with a day's weight halving every ``HALF_LIFE_DAYS`` of ``age``.
+    unit of factor, with a day's weight halving every ``HALF_LIFE_DAYS`` into the past.
     """
-    weekday, revenue = F.dayofweek("date").alias("weekday"), F.col("chiffre_affaires").cast("double")
-    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
-    weekdays = history.groupBy(weekday).agg(
-        F.avg(revenue).alias("mean"), F.sum(weight * revenue).alias("recent"), F.sum(weight).alias("weight")
+    revenue, weight = "double(chiffre_affaires)", f"pow(0.5, days_left / {HALF_LIFE_DAYS})"
+    observed = history.groupBy(*named(weekday="dayofweek(date)")).agg(
+        *named(mean=f"avg({revenue})", recent=f"sum({weight} * {revenue})", weight=f"sum({weight})")
     )
-    week = Window.partitionBy()
-    level = F.try_divide(F.sum("recent").over(week), F.sum(F.col("weight") * F.col("factor")).over(week))
-    model = (
-        days.sparkSession.range(1, 8, numPartitions=1)
+    level = "try_divide(sum(recent) OVER (), sum(weight * factor) OVER ())"
+    return (
+        history.sparkSession.range(1, 8, numPartitions=1)
         .toDF("weekday")
-        .join(weekdays, "weekday", "left")
-        .withColumn("factor", F.coalesce(F.try_divide("mean", F.avg("mean").over(week)), F.lit(1.0)))
-        .select("weekday", F.greatest(level * F.col("factor"), F.lit(0.0)).alias("prevision"))
+        .join(observed, "weekday", "left")
+        .select("*", *named(factor="coalesce(try_divide(mean, avg(mean) OVER ()), 1)"))
+        .select("weekday", *named(prevision=f"greatest({level} * factor, 0)"))
     )
-    return days.select("*", weekday).join(model, "weekday").drop("weekday")
+
+
+def _with_forecast(days: DataFrame, history: DataFrame) -> DataFrame:
+    return days.withColumn("weekday", F.dayofweek("date")).join(_weekday_forecasts(history), "weekday").drop("weekday")
 
 
 def backtest_revenue(carts: DataFrame, days: int = 28) -> DataFrame:
     """The last ``days`` calendar days: real revenue beside the forecast learned from the days before them."""
-    calendar = materialize(_calendar_revenue(carts))
-    horizon = (days - F.col("days_left")).alias("horizon")
-    held_out = calendar.where(horizon > 0).select("date", horizon, "chiffre_affaires")
-    return _with_forecast(held_out, calendar.where(horizon <= 0), F.col("days_left") - days)
+    calendar = materialize(_calendar_revenue(carts, days)).withColumn("horizon", days - F.col("days_left"))
+    held_out = calendar.where("horizon > 0").select("date", "horizon", "chiffre_affaires")
+    return _with_forecast(held_out, calendar.where("horizon <= 0"))
 
 
 def forecast_revenue(carts: DataFrame, days: int = 28) -> DataFrame:
     """The ``days`` calendar days after the last sale, with the forecast learned from all sales."""
     calendar = materialize(_calendar_revenue(carts))
-    ahead = calendar.where("days_left = 0").withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
-    return _with_forecast(ahead.select(F.date_add("date", "horizon").alias("date"), "horizon"), calendar, F.col("days_left"))
+    horizons = calendar.where("days_left = 0").selectExpr("date", f"explode(sequence(1, {days})) AS horizon")
+    return _with_forecast(horizons.selectExpr("date_add(date, horizon) AS date", "horizon"), calendar)

@@ -5,7 +5,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import literal, named
 from tillbook.functions.money import sum_or_zero
+from tillbook.functions.predicates import one_of
 from tillbook.learning.features import as_vector, fixed_layout, log_size
 from tillbook.model import INACTIVE
 from tillbook.operators.ordering import running_totals
@@ -14,38 +16,35 @@ from tillbook.session import materialize
 
 RECENT_DAYS = 90
 
+_IS_INACTIVE = f"status = {literal(INACTIVE)}"
+_HELD_OUT = "right(client_id, 1) IN ('0', '5')"
+
 
 def _examples(clients: DataFrame, carts: DataFrame) -> DataFrame:
     """Active and inactive clients with their ``jeu``, ``label`` and ``features``. Ids and names are no features."""
-    first_day, last_day = (F.lit(day).cast("date") for day in carts.agg(F.min("date"), F.max("date")).first())
-    days_ago = F.datediff(last_day, "date")
-    habits = carts.groupBy("client_id").agg(
-        F.count("*").alias("carts"),
-        F.count_if(days_ago < RECENT_DAYS).alias("recent_carts"),
-        F.sum("cart_price").alias("revenue"),
-        F.min(days_ago).alias("silence"),
+    first_day, last_day = map(literal, carts.agg(F.min("date"), F.max("date")).first())
+    habits = named(
+        carts="count(*)",
+        recent_carts=f"count_if(datediff({last_day}, date) < {RECENT_DAYS})",
+        revenue="sum(cart_price)",
+        last_cart="max(date)",
     )
     youngest, oldest = AGE_RANGE
     features = [
-        F.least(F.greatest("age", F.lit(youngest)), F.lit(oldest)),
-        F.col("sexe") == "F",
-        F.unix_date("opening_date"),
-        F.isnull("carts"),
+        f"least(greatest(age, {youngest}), {oldest})",
+        "sexe = 'F'",
+        "unix_date(opening_date)",
+        "carts IS NULL",
         log_size("carts"),
         log_size("recent_carts"),
         log_size("revenue"),
-        F.coalesce("silence", F.datediff(last_day, first_day), F.lit(0)),
+        f"coalesce(datediff({last_day}, coalesce(last_cart, {first_day})), 0)",
     ]
+    roles = named(jeu=f"if({_HELD_OUT}, 'test', 'train')", label=f"double({_IS_INACTIVE})")
     return (
-        clients.where(F.col("status").isin(*STATUSES))
-        .join(habits, "client_id", "left")
-        .select(
-            "client_id",
-            "status",
-            F.when(F.right("client_id", F.lit(1)).isin("0", "5"), "test").otherwise("train").alias("jeu"),
-            (F.col("status") == INACTIVE).cast("double").alias("label"),
-            as_vector(features).alias("features"),
-        )
+        clients.where(one_of("status", STATUSES))
+        .join(carts.groupBy("client_id").agg(*habits), "client_id", "left")
+        .select("client_id", "status", *roles, as_vector(features).alias("features"))
     )
 
 
@@ -57,25 +56,25 @@ def score_inactivity(clients: DataFrame, carts: DataFrame) -> DataFrame:
     """
     examples = materialize(_examples(clients, carts))
     training = examples.where("jeu = 'train'")
-    count, inactive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    count, inactive = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if inactive in (0, count):
         return examples.select("client_id", "status", "jeu", F.lit((inactive + 1) / (count + 2)).alias("score"))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(fixed_layout(training, "client_id", count))
-    return model.transform(examples).select("client_id", "status", "jeu", vector_to_array(F.col("probability"))[1].alias("score"))
+    score = vector_to_array(F.col("probability"))[1]
+    return model.transform(examples).select("client_id", "status", "jeu", score.alias("score"))
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
     """One row: the held-out clients of each status, and the exact area under the ROC curve, ties counting half."""
-    is_inactive = F.col("status") == INACTIVE
     per_score = (
         scores.where("jeu = 'test'")
         .groupBy("score")
-        .agg(F.count_if(is_inactive).alias("inactive"), F.count_if(~is_inactive).alias("active"))
+        .agg(*named(inactive=f"count_if({_IS_INACTIVE})", active=f"count_if(NOT {_IS_INACTIVE})"))
     )
-    ranked = running_totals(per_score, ["score"], {"reached": F.col("active")}, band=F.floor(F.col("score") * 10_000))
-    outranked = F.sum(F.col("inactive") * (F.col("reached") - F.col("active") / 2))
-    return ranked.agg(
-        sum_or_zero("active").alias("clients_actifs"),
-        sum_or_zero("inactive").alias("clients_inactifs"),
-        F.try_divide(outranked, F.sum("active").cast("double") * F.sum("inactive")).alias("aire_roc"),
+    ranked = running_totals(per_score, ["score"], {"reached": "active"}, band="floor(score * 10000)")
+    quality = named(
+        clients_actifs=sum_or_zero("active"),
+        clients_inactifs=sum_or_zero("inactive"),
+        aire_roc="try_divide(sum(inactive * (reached - active / 2)), double(sum(active)) * sum(inactive))",
     )
+    return ranked.agg(*quality)

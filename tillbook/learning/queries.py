@@ -45,7 +45,7 @@ def daily_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, held_out_days: int = 56) -> DataFrame:
-    """Five new products for each client. The last days' carts are not learned from, so that they can judge the offers."""
+    """Five new products for each client. The last days' carts are held out, so that they can test the offers."""
     carts, lines = DataFolder(spark, data_dir).published_model(PANIER, LIGNE_PANIER).values()
     days_before_last = F.datediff(carts.agg(F.max("date")).scalar(), "date")
     return recommend_products(carts.where(days_before_last >= held_out_days), lines)

@@ -2,18 +2,23 @@
 
 A product's score for a client is its share of all purchases, plus the mean pull towards it from the
 products that the client has bought. The pull of one product on another is how much more often the second
-is in the first's carts than chance would have it. No client is ever set against the whole catalogue:
-only pulled products and the client's best unbought sellers can reach the top.
+is in the first's carts than chance would have it; like an association rule, it counts from a minimum strength.
+No client is ever set against the whole catalogue, and yet the best offers are exact: only pulled products and
+the client's best unbought sellers can reach the top.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
+from tillbook.functions.money import sum_or_zero
 from tillbook.operators.baskets import Baskets, frequent_pairs
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import running_totals, top_k_per_group
 from tillbook.operators.reshape import as_rows, stack
-from tillbook.session import materialize, materialize_all, run_together
+from tillbook.session import materialize, run_together
 
 # Added to a product's number of carts, so that a few coincidences make no strong pull.
 _SHRINKAGE = 10
@@ -21,69 +26,86 @@ _SHRINKAGE = 10
 _UNIT = 10**9
 
 
-def _pulls(sales: DataFrame, companions: int) -> DataFrame:
-    """The model: for each ``product_id``, its strongest companions as ``offer`` with their ``pull``."""
+class _Purchases(NamedTuple):
+    """Who bought what.
+
+    Attributes:
+        bought: The distinct pairs of ``client_id`` and ``product_id``.
+        clients: Each client with their number of ``products``.
+        sellers: Each product as ``offer``, with its ``place`` by distinct buyers and its ``share`` of all purchases.
+    """
+
+    bought: DataFrame
+    clients: DataFrame
+    sellers: DataFrame
+
+
+def _learn_pulls(sales: DataFrame, min_pull: float) -> DataFrame:
+    """For each ``product_id``, every product that it pulls towards as ``offer``, with the ``pull``."""
     carts = Baskets.of(sales, "cart_id", "product_id")
-    chance = F.try_divide(F.col("support_a").cast("double") * F.col("support_b"), F.lit(carts.count()))
+    beyond_chance = f"(together - try_divide(double(support_a) * support_b, {carts.count()}))"
     both_ways = as_rows(
         {
-            "product_id": F.col(f"item_{source}"),
-            "offer": F.col(f"item_{target}"),
-            "pull": ((F.col("together") - chance) / (F.col(f"support_{source}") + _SHRINKAGE) * _UNIT).cast("bigint"),
+            "product_id": f"item_{source}",
+            "offer": f"item_{target}",
+            "pull": f"bigint({beyond_chance} / (support_{source} + {_SHRINKAGE}) * {_UNIT})",
         }
         for source, target in ("ab", "ba")
     )
-    pulls = frequent_pairs(carts, min_count=2).select(both_ways).where("pull > 0")
-    return top_k_per_group(pulls, companions, ["product_id"], [F.desc("pull"), "offer"]).drop("rang")
+    return materialize(frequent_pairs(carts, min_count=2).select(both_ways).where(F.col("pull") >= min_pull * _UNIT))
 
 
-def _best_sellers(bought: DataFrame) -> DataFrame:
-    """Each product as ``offer``, with its ``place`` by distinct buyers and its ``share`` of all purchases."""
-    buyers = bought.groupBy(F.col("product_id").alias("offer")).agg(F.count("*").alias("buyers"))
-    ranked = running_totals(buyers, [F.desc("buyers"), "offer"], {"place": F.lit(1), "all": F.col("buyers")})
-    return ranked.select("offer", "place", (F.col("buyers") / F.col("all_total")).alias("share"))
+def _learn_purchases(sales: DataFrame) -> _Purchases:
+    bought = materialize(sales.select("client_id", "product_id").distinct())
 
+    def count_products() -> DataFrame:
+        return materialize(bought.groupBy("client_id").agg(*named(products="count(*)")))
 
-def _unbought_sellers(bought: DataFrame, clients: DataFrame, sellers: DataFrame, k: int) -> DataFrame:
+    def rank_sellers() -> DataFrame:
+        buyers = bought.groupBy("product_id").agg(*named(buyers="count(*)"))
+        ranked = running_totals(buyers, [F.desc("buyers"), "product_id"], {"place": "1", "purchases": "buyers"})
+        return materialize(ranked.selectExpr("product_id AS offer", "place", "buyers / purchases_total AS share"))
+
+    return _Purchases(bought, *run_together(sales.sparkSession, count_products, rank_sellers))
+
+
+def _unbought_sellers(purchases: _Purchases, k: int) -> DataFrame:
     """A superset of each client's ``k`` best unbought sellers.
 
     Those lie within ``k`` places after the top or after a bought product, and no lower than ``k`` places
     after the client's number of products.
     """
-    places = lookup(bought, sellers.select(F.col("offer").alias("product_id"), "place"), "product_id", "inner")
-    near_top = lookup(places, clients, "client_id", "inner").where(F.col("place") < F.col("products") + k)
-    anchors = stack([near_top.select("client_id", "place"), clients.select("client_id", F.lit(0).alias("place"))])
-    following = anchors.select("client_id", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)).alias("place"))
+    bought, clients, sellers = purchases
+    places = lookup(bought, sellers.selectExpr("offer AS product_id", "place"), "product_id", "inner")
+    near_top = lookup(places, clients, "client_id", "inner").where(f"place < products + {k}")
+    anchors = stack([near_top.select("client_id", "place"), clients.selectExpr("client_id", "0 AS place")])
+    following = anchors.selectExpr("client_id", f"explode(sequence(place + 1, place + {k})) AS place")
     return lookup(following, sellers, "place", "inner").select("client_id", "offer")
 
 
-def recommend_products(carts: DataFrame, lines: DataFrame, k: int = 5, companions: int = 20) -> DataFrame:
+def recommend_products(carts: DataFrame, lines: DataFrame, k: int = 5, min_pull: float = 0.05) -> DataFrame:
     """For each buyer, the ``k`` best products that were sold, but not to them, with ``rang`` and ``score``.
 
     Args:
-        companions: The size of the model: how many products each product pulls towards.
+        min_pull: The share of a product's carts, beyond chance, that another must be in to be pulled towards.
     """
-    sales = materialize(lookup(lines.select("cart_id", "product_id"), carts.select("cart_id", "client_id"), "cart_id", "inner"))
-
-    def learn_popularity() -> list[DataFrame]:
-        bought = materialize(sales.select("client_id", "product_id").distinct())
-        return [bought, *materialize_all(bought.groupBy("client_id").agg(F.count("*").alias("products")), _best_sellers(bought))]
-
-    pulls, (bought, clients, sellers) = run_together(
-        sales.sparkSession, lambda: materialize(_pulls(sales, companions)), learn_popularity
+    owners = carts.select("cart_id", "client_id")
+    sales = materialize(lookup(lines.select("cart_id", "product_id"), owners, "cart_id", "inner"))
+    pulls, purchases = run_together(
+        sales.sparkSession, lambda: _learn_pulls(sales, min_pull), lambda: _learn_purchases(sales)
     )
     evidence = [
-        lookup(bought, pulls, "product_id", "inner").drop("product_id"),
-        _unbought_sellers(bought, clients, sellers, k),
-        bought.select("client_id", F.col("product_id").alias("offer"), F.lit(True).alias("bought")),
+        lookup(purchases.bought, pulls, "product_id", "inner").drop("product_id"),
+        _unbought_sellers(purchases, k),
+        purchases.bought.selectExpr("client_id", "product_id AS offer", "true AS bought"),
     ]
     candidates = (
         stack(evidence, fill_missing=True)
         .groupBy("client_id", "offer")
-        .agg(F.coalesce(F.sum("pull"), F.lit(0)).alias("pull"), F.count("bought").alias("bought"))
-        .where("bought = 0")
+        .agg(*named(pull=sum_or_zero("pull"), is_new="count(bought) = 0"))
+        .where("is_new")
     )
-    score = F.col("share") + F.col("pull") / _UNIT / F.col("products")
-    scored = lookup(lookup(candidates, sellers, "offer", "inner"), clients, "client_id", "inner").withColumn("score", score)
-    best = top_k_per_group(scored, k, ["client_id"], [F.desc("score"), "offer"])
-    return best.select("client_id", "rang", F.col("offer").alias("product_id"), "score")
+    described = lookup(lookup(candidates, purchases.sellers, "offer", "inner"), purchases.clients, "client_id", "inner")
+    scored = described.select("client_id", *named(product_id="offer", score=f"share + pull / {_UNIT} / products"))
+    best = top_k_per_group(scored, k, ["client_id"], [F.desc("score"), "product_id"])
+    return best.select("client_id", "rang", "product_id", "score")

@@ -4,18 +4,20 @@ One pass summarises every column. The summaries suggest candidates, and a second
 candidate's violations exactly, so a suggestion comes with its true track record.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
+from tillbook.functions.expressions import literal, quoted
 from tillbook.functions.money import LENIENT
-from tillbook.functions.sketches import distinct_sketch, frequent_values
+from tillbook.functions.predicates import several_values
+from tillbook.functions.sketches import estimated_distinct, frequent_values
 from tillbook.model import TEXT, Tables
 from tillbook.quality import rules
+from tillbook.quality.evaluation import count_anomalies
 from tillbook.quality.suite import BLOCKING, WARNING, Check
 from tillbook.session import run_each, small_table
 
@@ -25,6 +27,11 @@ _MAX_CODES = 10
 _RARE = 0.01
 _TAIL = 0.005
 
+_SUGGESTION_SCHEMA = (
+    "table_name string, colonne string, genre string, regle string, "
+    "nombre_lignes bigint, violations bigint, criticite string"
+)
+
 
 @dataclass(frozen=True)
 class Suggestion:
@@ -35,7 +42,7 @@ class Suggestion:
     kind: str
     statement: str
     rule: rules.Rule
-    rows: int = 0
+    rows: int
     violations: int = 0
 
     def as_check(self) -> Check:
@@ -44,90 +51,108 @@ class Suggestion:
         return Check(f"{self.table}.{self.column}: {self.kind}", "Suggestion", self.statement, self.rule, severity)
 
 
-def _summarize(table: DataFrame) -> Row:
-    """One small struct per column."""
-    summaries = []
-    for field in table.schema:
-        value = F.col(field.name)
-        parts = [F.count("*").alias("rows"), F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct")]
-        if field.dataType == TEXT:
-            prefix, digits = (F.regexp_extract(value, _ID, part) for part in (1, 2))
-            parts += [
-                frequent_values(value, _MAX_CODES).alias("codes"),
-                frequent_values(prefix, 1).alias("prefixes"),
-                F.min(F.when(digits != "", F.length(digits))).alias("fewest_digits"),
-            ]
-        elif isinstance(field.dataType, NumericType):
-            parts.append(F.percentile_approx(value, [_TAIL, 1 - _TAIL]).alias("bounds"))
-        summaries.append(F.struct(*parts).alias(field.name))
-    return table.agg(*summaries).first()
-
-
-def _looks_unique(summary: Row) -> bool:
-    return "codes" in summary and summary.distinct >= 0.95 * summary.rows
-
-
-def _looks_coded(summary: Row) -> bool:
-    return "codes" in summary and summary.distinct <= min(5 * _MAX_CODES, summary.rows / 5)
-
-
-def _column_candidates(table: str, column: str, summary: Row) -> Iterator[Suggestion]:
-    def suggest(kind: str, statement: str, rule: rules.Rule) -> Suggestion:
-        return Suggestion(table, column, kind, f"{column} {statement}", rule)
-
-    yield suggest("not_null", "is never null", rules.missing_cells(table, [column]))
-    if "bounds" in summary and summary.bounds:
-        low, high = summary.bounds
-        yield suggest("range", f"lies between {low} and {high}", rules.within_range(table, column, low, high))
-    if _looks_unique(summary):
-        yield suggest("key", "is unique", rules.primary_key(table, column))
-    if _looks_coded(summary):
-        codes = sorted(code for code, count in summary.codes if code is not None and count >= _RARE * summary.rows)
-        yield suggest("domain", f"is one of {', '.join(codes)}", rules.allowed_values(table, column, codes))
-    if "prefixes" in summary and summary.prefixes and summary.prefixes[0].item:
-        pattern = rf"{summary.prefixes[0].item}\d{{{summary.fewest_digits},}}"
-        yield suggest("format", f"matches {pattern}", rules.follows_pattern(table, column, pattern))
-
-
-def _relation_candidates(table: str, summaries: dict[str, dict[str, Row]]) -> Iterator[Suggestion]:
-    columns = summaries[table]
-    coded = [name for name, summary in columns.items() if _looks_coded(summary) and summary.distinct > 1]
+@dataclass(frozen=True)
+class _Column:
+    """A summary of bounded size. Text has frequent ``codes`` and id ``prefixes``, and numbers have ``bounds``."""
+
+    table: str
+    name: str
+    rows: int
+    distinct: int
+    codes: Sequence[Row] = ()
+    prefixes: Sequence[Row] = ()
+    fewest_digits: int | None = None
+    bounds: Sequence | None = None
+
+    @property
+    def looks_unique(self) -> bool:
+        return bool(self.prefixes) and self.distinct >= 0.95 * self.rows
+
+    @property
+    def looks_coded(self) -> bool:
+        return bool(self.codes) and self.distinct <= min(5 * _MAX_CODES, self.rows / 5)
+
+    def suggest(self, kind: str, statement: str, rule: rules.Rule) -> Suggestion:
+        return Suggestion(self.table, self.name, kind, f"{self.name} {statement}", rule, self.rows)
+
+
+def _summary(field: StructField) -> str:
+    """Aggregate: a struct of the measured fields of ``_Column``."""
+    value = quoted(field.name)
+    parts = {"rows": "count(*)", "distinct": estimated_distinct(value)}
+    if field.dataType == TEXT:
+        prefix, digits = (f"regexp_extract({value}, {literal(_ID)}, {part})" for part in (1, 2))
+        parts["codes"] = frequent_values(value, _MAX_CODES)
+        parts["prefixes"] = frequent_values(prefix, 1)
+        parts["fewest_digits"] = f"min(nullif(length({digits}), 0))"
+    elif isinstance(field.dataType, NumericType):
+        parts["bounds"] = f"percentile_approx({value}, array({_TAIL}, {1 - _TAIL}))"
+    return f"struct({', '.join(f'{part} AS {quoted(name)}' for name, part in parts.items())})"
+
+
+def _summarize(name: str, table: DataFrame) -> list[_Column]:
+    summaries = zip(table.columns, table.selectExpr(*map(_summary, table.schema)).first(), strict=True)
+    return [_Column(name, column, **summary.asDict()) for column, summary in summaries if summary.rows]
+
+
+def _value_candidates(column: _Column) -> Iterator[Suggestion]:
+    table, name = column.table, column.name
+    yield column.suggest("not_null", "is never null", rules.missing_cells(table, [name]))
+    if column.bounds:
+        low, high = column.bounds
+        yield column.suggest("range", f"lies between {low} and {high}", rules.within_range(table, name, low, high))
+    if column.looks_unique:
+        yield column.suggest("key", "is unique", rules.primary_key(table, name))
+    if column.looks_coded:
+        codes = sorted(code for code, count in column.codes if code is not None and count >= _RARE * column.rows)
+        yield column.suggest("domain", f"is one of {', '.join(codes)}", rules.allowed_values(table, name, codes))
+    if column.prefixes and column.prefixes[0].item:
+        pattern = rf"{column.prefixes[0].item}\d{{{column.fewest_digits},}}"
+        yield column.suggest("format", f"matches {pattern}", rules.follows_pattern(table, name, pattern))
+
+
+def _dependency_candidates(columns: Sequence[_Column]) -> Iterator[Suggestion]:
+    coded = [column for column in columns if column.looks_coded and column.distinct > 1]
     for source, target in permutations(coded, 2):
-        undecided = rules.per_key(table, source, F.when(F.min(target) != F.max(target), F.count("*")))
-        yield Suggestion(table, target, "dependency", f"{target} is determined by {source}", undecided)
+        undecided = rules.per_key(source.table, source.name, f"if({several_values(quoted(target.name))}, count(*), 0)")
+        yield target.suggest("dependency", f"is determined by {source.name}", undecided)
+
+
+def _arithmetic_candidates(columns: Sequence[_Column]) -> Iterator[Suggestion]:
+    numbers = [column for column in columns if column.bounds]
+    for result in numbers:
+        for left, right in combinations([column.name for column in numbers if column is not result], 2):
+            wrong = LENIENT.rejects(quoted(result.name), f"try_multiply({quoted(left)}, {quoted(right)})")
+            yield result.suggest("arithmetic", f"is {left} times {right}", rules.rows_where(result.table, wrong))
 
-    numbers = [name for name, summary in columns.items() if "bounds" in summary]
-    for product in numbers:
-        for left, right in combinations([name for name in numbers if name != product], 2):
-            wrong = rules.rows_where(table, LENIENT.rejects(F.col(product), F.try_multiply(left, right)))
-            yield Suggestion(table, product, "arithmetic", f"{product} is {left} times {right}", wrong)
 
-    for parent, parent_columns in summaries.items():
-        for name in columns.keys() & parent_columns.keys():
-            if parent != table and _looks_unique(parent_columns[name]):
-                yield Suggestion(table, name, "foreign_key", f"{name} exists in {parent}", rules.foreign_key(table, name, parent))
+def _reference_candidates(columns: Sequence[_Column]) -> Iterator[Suggestion]:
+    for child, parent in permutations(columns, 2):
+        if child.name == parent.name and parent.looks_unique:
+            rule = rules.foreign_key(child.table, child.name, parent.table)
+            yield child.suggest("foreign_key", f"exists in {parent.table}", rule)
 
 
 def suggest_checks(spark: SparkSession, tables: Tables, tolerated_share: float = 0.03) -> list[Suggestion]:
     """The domains, ranges, id formats, keys and dependencies that all but ``tolerated_share`` of the rows obey."""
-    described = run_each(spark, lambda name: _summarize(tables[name]), tables)
-    sizes = {name: row[0].rows for name, row in described.items()}
-    summaries = {name: row.asDict() for name, row in described.items() if sizes[name]}
-    candidates = []
-    for table, columns in summaries.items():
-        for column, summary in columns.items():
-            candidates += _column_candidates(table, column, summary)
-        candidates += _relation_candidates(table, summaries)
-    if not candidates:
-        return []
-    violations = dict(rules.tally(tables, enumerate(candidate.rule for candidate in candidates), ["number"]).collect())
-    tried = (replace(one, rows=sizes[one.table], violations=violations[number]) for number, one in enumerate(candidates))
-    return [one for one in tried if one.violations <= tolerated_share * one.rows]
-
-
-def suggestion_table(spark: SparkSession, suggestions: list[Suggestion]) -> DataFrame:
-    return small_table(
-        spark,
-        ((s.table, s.column, s.kind, s.statement, s.rows, s.violations, s.as_check().severity) for s in suggestions),
-        "table_name string, colonne string, genre string, regle string, nombre_lignes bigint, violations bigint, criticite string",
+    candidates, all_columns = [], []
+    for columns in run_each(spark, lambda name: _summarize(name, tables[name]), tables).values():
+        for column in columns:
+            candidates += _value_candidates(column)
+        candidates += _dependency_candidates(columns)
+        candidates += _arithmetic_candidates(columns)
+        all_columns += columns
+    candidates += _reference_candidates(all_columns)
+
+    violations = count_anomalies(tables, (candidate.rule for candidate in candidates))
+    tried = (replace(candidate, violations=violations[candidate.rule]) for candidate in candidates)
+    return [suggestion for suggestion in tried if suggestion.violations <= tolerated_share * suggestion.rows]
+
+
+def suggestion_table(spark: SparkSession, suggestions: Sequence[Suggestion]) -> DataFrame:
+    """The suggestions as rows for people to choose from, each with the severity that it would get."""
+    rows = (
+        (one.table, one.column, one.kind, one.statement, one.rows, one.violations, one.as_check().severity)
+        for one in suggestions
     )
+    return small_table(spark, rows, _SUGGESTION_SCHEMA)

@@ -13,12 +13,12 @@ def segment_buyers(carts: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     """Each buyer's recency, frequency and revenue, and the k-means ``segment`` learned from them.
 
     Frequency and revenue are taken on a log scale, so that one huge client does not claim a segment.
+    Buyers whom nothing tells apart are all in segment 0.
     """
     buyers = materialize(recency_frequency_revenue(carts))
-    count = buyers.count()
-    if not count:
+    features = standardized(buyers, ["recence_jours", log_size("nombre_paniers"), log_size("chiffre_affaires")])
+    if not features:
         return buyers.withColumn("segment", F.lit(0))
-    features = standardized(buyers, [F.col("recence_jours"), log_size("nombre_paniers"), log_size("chiffre_affaires")])
     points = buyers.withColumn("features", as_vector(features))
     kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-    return kmeans.fit(fixed_layout(points, "client_id", count)).transform(points).drop("features")
+    return kmeans.fit(fixed_layout(points, "client_id", buyers.count())).transform(points).drop("features")

@@ -31,7 +31,8 @@ LINE_NO = "line_no"
 RECEIVED_AT = "received_at"
 
 
-def _schema(**columns: DataType) -> StructType:
+def schema_of(**columns: DataType) -> StructType:
+    """A schema of nullable columns, in the order of the keywords."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
@@ -62,9 +63,9 @@ class Feed:
         return self.columns[0]
 
 
-_CLIENT = _schema(client_id=TEXT, name=TEXT, age=INTEGER, sexe=TEXT, opening_date=DATE, status=TEXT)
-_PRODUCT = _schema(product_id=TEXT, product_name=TEXT, product_price=MONEY, price_date=DATE)
-_LINE = _schema(
+_CLIENT = schema_of(client_id=TEXT, name=TEXT, age=INTEGER, sexe=TEXT, opening_date=DATE, status=TEXT)
+_PRODUCT = schema_of(product_id=TEXT, product_name=TEXT, product_price=MONEY, price_date=DATE)
+_LINE = schema_of(
     trsx_id=TEXT,
     date=DATE,
     client_id=TEXT,
@@ -93,7 +94,7 @@ TRANSACTIONS = "TRANSACTIONS"
 # The published tables, parents before children. Each table's key is its first column.
 TABLE_SCHEMAS = {
     CLIENT: _CLIENT,
-    PRODUIT: _schema(
+    PRODUIT: schema_of(
         product_id=TEXT,
         product_name=TEXT,
         product_price_original=MONEY,
@@ -101,8 +102,8 @@ TABLE_SCHEMAS = {
         price_date=DATE,
         product_source=TEXT,
     ),
-    PANIER: _schema(cart_id=TEXT, date=DATE, cart_price=MONEY, client_id=TEXT),
-    LIGNE_PANIER: _schema(
+    PANIER: schema_of(cart_id=TEXT, date=DATE, cart_price=MONEY, client_id=TEXT),
+    LIGNE_PANIER: schema_of(
         trsx_id=TEXT, amount=INTEGER, price=MONEY, products_price=MONEY, cart_id=TEXT, product_id=TEXT
     ),
 }

@@ -2,22 +2,27 @@
 
 A basket of ``n`` items holds ``n * (n - 1) / 2`` pairs, so one catch-all basket could outweigh all the
 rest. The widest baskets are therefore never paired. Each is given one bit, each item gets a mask of the
-wide baskets that it is in, and what two items share there is read off their masks. Results stay exact.
+wide baskets that it is in, and what two items share there is read off their masks. Should there be more wide
+baskets than bits, the narrower ones are cut into tiles that many tasks share. Results stay exact.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup, with_key_in
+from tillbook.functions.expressions import named
+from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack
-from tillbook.session import materialize, shuffle_partitions
+from tillbook.session import materialize, materialize_all, shuffle_partitions
 
 WIDE_BASKET_ITEMS = 256
+
 _MASK_BITS = 63
 _SALTS = 64
+_SHARED_BITS = "(mask_a & mask_b)"
 
 
 @dataclass(frozen=True)
@@ -27,69 +32,99 @@ class Baskets:
     Attributes:
         members: The distinct pairs of ``basket`` and ``item``.
         sizes: Each ``basket`` with its ``size``.
+        supports: Each ``item`` with its number of baskets as ``support``.
     """
 
     members: DataFrame
     sizes: DataFrame
+    supports: DataFrame
 
     @classmethod
     def of(cls, df: DataFrame, basket: str, item: str) -> "Baskets":
+        """The baskets in two columns of a table. Rows with a null in either are ignored."""
         members = materialize(df.select(basket, item).toDF("basket", "item").dropna().distinct())
-        return cls(members, materialize(members.groupBy("basket").agg(F.count("*").alias("size"))))
+        sizes = members.groupBy("basket").agg(*named(size="count(*)"))
+        supports = members.groupBy("item").agg(*named(support="count(*)"))
+        return cls(members, *materialize_all(sizes, supports))
 
     def count(self) -> int:
         return self.sizes.count()
 
-    def supports(self, min_count: int = 1) -> DataFrame:
-        """Each ``item`` that is in at least ``min_count`` baskets, with their number as ``support``."""
-        return self.members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_count)
+    def frequent_members(self, min_count: int) -> DataFrame:
+        """The members whose item is in at least ``min_count`` baskets. No other can be in a set that frequent."""
+        return lookup(self.members, self.supports.where(F.col("support") >= min_count), "item", "left_semi")
 
 
-def _side(df: DataFrame, suffix: str) -> DataFrame:
-    return df.withColumnsRenamed({"item": f"item_{suffix}", "mask": f"mask_{suffix}"})
+class _Meetings(NamedTuple):
+    """Where items meet.
+
+    Attributes:
+        pairs: ``item_a < item_b`` and their masks, once for each basket without a bit that holds both.
+        masks: Each ``item`` of a basket that has a bit, with its ``mask``; None if no basket has one.
+    """
 
+    pairs: DataFrame
+    masks: DataFrame | None
 
-def _shared_bits() -> Column:
-    return F.col("mask_a").bitwiseAND(F.col("mask_b"))
 
+def _side(df: DataFrame, suffix: str) -> DataFrame:
+    return df.withColumnsRenamed({"item": f"item_{suffix}", "mask": f"mask_{suffix}"})
 
-def _set_wide_aside(members: DataFrame, sizes: DataFrame, wide_items: int) -> tuple[DataFrame, DataFrame | None]:
-    """The members of ordinary baskets, each with its item's ``mask``; and the non-zero masks, if there are any."""
-    widest = sizes.where(F.col("size") > wide_items).orderBy(F.desc("size"), "basket").take(_MASK_BITS)
-    if not widest:
-        return members.withColumn("mask", F.lit(0)), None
-    place = F.array_position(F.lit([row.basket for row in widest]), F.col("basket")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
-    masks = materialize(members.where(place > 0).groupBy("item").agg(F.bit_or(bit).alias("mask")))
-    return lookup(members.where(place == 0), masks, "item").fillna({"mask": 0}), masks
 
+def _join_by_tiles(rows: DataFrame, group: str, member: str, large: DataFrame, tile_size: int) -> DataFrame:
+    """Join rows to the rows of their group so that a join key has only about ``tile_size`` rows on each side.
 
-def _ordinary_pairs(ordinary: DataFrame) -> DataFrame:
-    return _side(ordinary, "a").join(_side(ordinary, "b"), "basket").where(F.col("item_a") < F.col("item_b"))
+    ``large`` gives the ``size`` of the groups that need more than one tile.
+    """
+    tiled = lookup(rows, large.selectExpr(group, f"int(ceil(size / {tile_size})) AS tiles"), group).fillna({"tiles": 1})
+    own, every = f"pmod(hash({member}), tiles)", "explode(sequence(0, tiles - 1))"
+    left = _side(tiled.select(*rows.columns, *named(tile_a=own, tile_b=every)), "a")
+    right = _side(tiled.select(*rows.columns, *named(tile_a=every, tile_b=own)), "b")
+    return left.join(right, [group, "tile_a", "tile_b"])
+
+
+def _meetings(members: DataFrame, sizes: DataFrame, wide_items: int) -> _Meetings:
+    wide = sizes.where(F.col("size") > wide_items)
+    widest = [row.basket for row in wide.orderBy(F.desc("size"), "basket").take(_MASK_BITS + 1)]
+    if widest:
+        placed = members.withColumn("place", F.array_position(F.lit(widest[:_MASK_BITS]), F.col("basket")))
+        bits = named(mask="bit_or(shiftleft(1L, int(place) - 1))")
+        masks = materialize(placed.where("place > 0").groupBy("item").agg(*bits))
+        ordinary = lookup(placed.where("place = 0").drop("place"), masks, "item").fillna({"mask": 0})
+    else:
+        masks, ordinary = None, members.withColumn("mask", F.lit(0))
+    if len(widest) > _MASK_BITS:
+        pairs = _join_by_tiles(ordinary, "basket", "item", wide, wide_items)
+    else:
+        pairs = _side(ordinary, "a").join(_side(ordinary, "b"), "basket")
+    return _Meetings(pairs.where("item_a < item_b").select("item_a", "item_b", "mask_a", "mask_b"), masks)
 
 
 def _overlapping_masks(masks: DataFrame, min_shared: int) -> DataFrame:
-    """The ordered pairs ``mask_a``, ``mask_b`` that have at least ``min_shared`` bits in common."""
+    """The ordered pairs of distinct masks, ``mask_a`` and ``mask_b``, with at least ``min_shared`` bits in common."""
     bits = (
         masks.select("mask")
-        .where(F.bit_count("mask") >= min_shared)
+        .where(f"bit_count(mask) >= {min_shared}")
         .distinct()
-        .withColumn("bit", F.explode(F.lit([1 << place for place in range(_MASK_BITS)])))
-        .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+        .selectExpr("mask", f"explode(sequence(0, {_MASK_BITS - 1})) AS bit")
+        .where("bit_get(mask, bit) = 1")
+    )
+    crowded = bits.groupBy("bit").agg(*named(size="count(*)")).where(f"size > {WIDE_BASKET_ITEMS}")
+    met_on_lowest_bit = f"({_SHARED_BITS} & -{_SHARED_BITS}) = shiftleft(1L, bit)"
+    return (
+        _join_by_tiles(bits, "bit", "mask", crowded, WIDE_BASKET_ITEMS)
+        .where(f"{met_on_lowest_bit} AND bit_count({_SHARED_BITS}) >= {min_shared}")
+        .select("mask_a", "mask_b")
     )
-    shared = _shared_bits()
-    met_on_lowest_bit = shared.bitwiseAND(-shared) == F.col("bit")
-    joined = _side(bits, "a").join(_side(bits, "b"), "bit")
-    return joined.where(met_on_lowest_bit & (F.bit_count(shared) >= min_shared)).drop("bit")
 
 
 def _pairs_frequent_in_wide(masks: DataFrame, min_count: int) -> DataFrame:
     """The pairs that reach ``min_count`` through wide baskets alone, so every one of them is a result."""
     firsts = lookup(_side(masks, "a"), _overlapping_masks(masks, min_count), "mask_a", "inner")
-    salted = firsts.withColumn("salt", F.pmod(F.hash("item_a"), F.lit(_SALTS))).repartition(_SALTS, "mask_b", "salt")
-    seconds = _side(masks, "b").where(F.bit_count("mask_b") >= min_count)
-    replicated = seconds.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(replicated.hint("merge"), ["mask_b", "salt"]).where(F.col("item_a") < F.col("item_b"))
+    salted = firsts.selectExpr("*", f"pmod(hash(item_a), {_SALTS}) AS salt")
+    replicated = _side(masks, "b").selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    spread = salted.repartition(shuffle_partitions(masks.sparkSession), "mask_b", "salt")
+    return spread.join(replicated.hint("merge"), ["mask_b", "salt"]).where("item_a < item_b").drop("salt")
 
 
 def frequent_pairs(baskets: Baskets, min_count: int, wide_items: int = WIDE_BASKET_ITEMS) -> DataFrame:
@@ -97,36 +132,37 @@ def frequent_pairs(baskets: Baskets, min_count: int, wide_items: int = WIDE_BASK
 
     ``support_a`` and ``support_b`` count the baskets of each item.
     """
-    supports = materialize(baskets.supports(min_count))
-    ordinary, masks = _set_wide_aside(with_key_in(baskets.members, supports, "item"), baskets.sizes, wide_items)
-    meetings = [_ordinary_pairs(ordinary).withColumn("ordinary", F.lit(1))]
+    met, masks = _meetings(baskets.frequent_members(min_count), baskets.sizes, wide_items)
+    found = [met.withColumn("paired", F.lit(True))]
     if masks is not None:
-        meetings.append(_pairs_frequent_in_wide(masks, min_count))
+        often_wide = masks.where(f"bit_count(mask) >= {min_count}")
+        if not often_wide.isEmpty():
+            found.append(_pairs_frequent_in_wide(often_wide, min_count))
     pairs = (
-        stack(meetings, fill_missing=True)
+        stack(found, fill_missing=True)
         .groupBy("item_a", "item_b")
-        .agg((F.count("ordinary") + F.max(F.bit_count(_shared_bits()))).alias("together"))
-        .where(F.col("together") >= min_count)
+        .agg(*named(together=f"count(paired) + max(bit_count({_SHARED_BITS}))"))
+        .where(f"together >= {min_count}")
     )
     for side in "ab":
-        pairs = lookup(pairs, supports.toDF(f"item_{side}", f"support_{side}"), f"item_{side}", "inner")
+        pairs = lookup(pairs, baskets.supports.toDF(f"item_{side}", f"support_{side}"), f"item_{side}", "inner")
     return pairs
 
 
 def neighbour_counts(baskets: Baskets, wide_items: int = WIDE_BASKET_ITEMS) -> DataFrame:
     """Each ``item`` that shares a basket with others, and how many distinct ``neighbours`` those are."""
-    ordinary, masks = _set_wide_aside(baskets.members, baskets.sizes, wide_items)
-    pairs = _ordinary_pairs(ordinary).where(_shared_bits() == 0).select("item_a", "item_b").distinct()
-    found = [pairs.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("neighbours"))]
+    met, masks = _meetings(baskets.members, baskets.sizes, wide_items)
+    pairs = met.where(f"{_SHARED_BITS} = 0").select("item_a", "item_b").distinct()
+    found = [pairs.selectExpr("explode(array(item_a, item_b)) AS item", "1 AS neighbours")]
     if masks is not None:
-        items_per_mask = masks.groupBy(F.col("mask").alias("mask_b")).count()
+        items_per_mask = _side(masks, "b").groupBy("mask_b").count()
         reach = (
             lookup(_overlapping_masks(masks, 1), items_per_mask, "mask_b", "inner")
             .groupBy(F.col("mask_a").alias("mask"))
-            .agg((F.sum("count") - 1).alias("neighbours"))
+            .agg(*named(neighbours="sum(count) - 1"))
         )
         found.append(lookup(masks, reach, "mask", "inner").drop("mask"))
-    return stack(found).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    return stack(found).groupBy("item").agg(*named(neighbours="sum(neighbours)"))
 
 
 def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
@@ -135,13 +171,12 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     Only frequent items reach FP-growth. There are at most ``members / min_count`` of them, which bounds
     the list gathered for even the widest basket.
     """
-    frequent = with_key_in(baskets.members, baskets.supports(min_count), "item")
-    lists = frequent.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    lists = materialize(lists.where(F.array_size("items") > 1).select("items"))
+    lists = baskets.frequent_members(min_count).groupBy("basket").agg(*named(items="collect_list(item)"))
+    lists = materialize(lists.where("size(items) > 1").select("items"))
     total = lists.count()
     if total < min_count:
-        return lists.limit(0).withColumn("together", F.lit(0).cast("bigint"))
+        return lists.limit(0).selectExpr("items", "0L AS together")
     # FP-growth rounds the share up to a count; half a basket less keeps that safe from floating-point error.
     miner = FPGrowth(minSupport=(min_count - 0.5) / total, numPartitions=shuffle_partitions(lists.sparkSession))
-    sets = miner.fit(lists).freqItemsets.where(F.array_size("items") > 1)
-    return sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("together"))
+    sets = miner.fit(lists).freqItemsets.where("size(items) > 1")
+    return sets.selectExpr("array_sort(items) AS items", "freq AS together")

@@ -1,66 +1,68 @@
 """Compare facts with the entries of their key when both sides may hold a key many times.
 
-A key with ``m`` facts and ``n`` entries has ``m * n`` pairs. Counting never forms them, and listing forms
-only those that it returns. A null key matches a null key.
+A key with ``m`` facts and ``n`` entries has ``m * n`` pairs. Counting never forms them, and listing tries a
+fact only against the distinct values of its entries. A null key matches a null key.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillbook.functions.expressions import named, quoted
 from tillbook.functions.money import Tolerance, cents, sum_or_zero
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordering import magnitude_band, running_totals
-from tillbook.operators.reshape import as_rows
+from tillbook.operators.ordering import magnitude_band
+from tillbook.operators.reshape import as_rows, stack
 
 
-def count_against_ranges(
-    facts: DataFrame, entries: DataFrame, key: str, value: Column, low: Column, high: Column
-) -> DataFrame:
+def count_against_ranges(facts: DataFrame, entries: DataFrame, key: str, value: str, low: str, high: str) -> DataFrame:
     """Count, per key, how the facts' ``value`` lies against the entries' ranges ``[low, high]``.
 
-    Values and range ends are put on one axis; a running count of the facts then tells each range end how
-    many facts lie before it.
+    Values and range ends are marked on an axis, along which running counts tell each mark how many others
+    come before it. So that no axis grows with a hot key, every mark is made twice: at its own point on the
+    axis of its band, and at its band on an axis of bands. Two marks are in strict order on at most one of them.
 
     Returns:
         ``key``, ``pairs``, and how many pairs are ``below``, ``within`` and ``above`` the range. A pair
         with a null value or a null range is in none of the three.
     """
-    marks = facts.select(key, F.lit("fact").alias("kind"), value.alias("point")).unionByName(
-        entries.select(key, as_rows([{"kind": "low", "point": low}, {"kind": "high", "point": high}]))
-    )
-    axis = marks.groupBy(key, "point").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("fact", "low", "high"))
-    )
-    placed = F.isnotnull("point")
-    swept = running_totals(
-        axis, ["point"], {"passed": F.when(placed, F.col("facts"))}, [key], magnitude_band(F.col("point"))
+    ends = as_rows([{"kind": "'low'", "point": low}, {"kind": "'high'", "point": high}])
+    marks = stack([facts.select(key, *named(kind="'fact'", point=value)), entries.select(key, ends)])
+    places = (
+        marks.select("*", *named(band=magnitude_band("point")))
+        .select(key, "kind", as_rows([{"axis": "band", "place": "bigint(point)"}, {"axis": "NULL", "place": "band"}]))
+        .groupBy(key, "axis", "place")
+        .agg(*named(facts="count_if(kind = 'fact')", lows="count_if(kind = 'low')", highs="count_if(kind = 'high')"))
     )
-    below = sum_or_zero(F.when(placed, F.col("lows") * (F.col("passed") - F.col("facts"))))
-    not_above = sum_or_zero(F.when(placed, F.col("highs") * F.col("passed")))
-    above = sum_or_zero(F.when(placed, F.col("highs") * (F.col("passed_total") - F.col("passed"))))
-    return swept.groupBy(key).agg(
-        (F.sum("facts") * F.sum("lows")).alias("pairs"),
-        below.alias("below"),
-        (not_above - below).alias("within"),
-        above.alias("above"),
+    earlier = f"(PARTITION BY {quoted(key)}, axis ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    swept = places.selectExpr(
+        "*",
+        f"lows * sum(if(place IS NULL, 0, facts)) OVER {earlier} AS below",
+        f"facts * sum(if(place IS NULL, 0, highs)) OVER {earlier} AS above",
     )
 
+    def pairs(where: str | None = None) -> str:
+        return f"({sum_or_zero('facts', where)} div 2) * ({sum_or_zero('lows', where)} div 2)"
+
+    below, above = sum_or_zero("below"), sum_or_zero("above")
+    within = f"{pairs('place IS NOT NULL')} - {below} - {above}"
+    return swept.groupBy(key).agg(*named(pairs=pairs(), below=below, within=within, above=above))
+
 
 def count_against_amounts(
     facts: DataFrame, entries: DataFrame, key: str, amount: str, expected: str, tolerance: Tolerance
 ) -> DataFrame:
     """``count_against_ranges`` for the range that a tolerance accepts around each entry's amount."""
-    centre, margin = cents(F.col(expected)), cents(tolerance.margin(F.col(expected)))
-    return count_against_ranges(facts, entries, key, cents(F.col(amount)), centre - margin, centre + margin)
+    centre, margin = cents(expected), cents(tolerance.margin(expected))
+    return count_against_ranges(facts, entries, key, cents(amount), f"{centre} - {margin}", f"{centre} + {margin}")
 
 
 def count_against_dates(facts: DataFrame, entries: DataFrame, key: str, day: str, other_day: str) -> DataFrame:
     """``count_against_ranges`` for dates: ``below`` counts the pairs in which the fact is the earlier one."""
-    return count_against_ranges(facts, entries, key, F.unix_date(day), F.unix_date(other_day), F.unix_date(other_day))
+    other = f"unix_date({other_day})"
+    return count_against_ranges(facts, entries, key, f"unix_date({day})", other, other)
 
 
 def conflicting_pairs(
-    facts: DataFrame, entries: DataFrame, key: str, tested: str, conflict: Column, how: str = "inner"
+    facts: DataFrame, entries: DataFrame, key: str, tested: str, conflict: str, how: str = "inner"
 ) -> DataFrame:
     """The pairs of a fact and an entry for which ``conflict`` is true, with the columns of both.
 
@@ -70,4 +72,4 @@ def conflicting_pairs(
     """
     values = entries.select(key, tested).distinct()
     conflicts = lookup(facts, values, key, how, match_null=True).where(conflict)
-    return lookup(conflicts, entries, [key, tested], "left", match_null=True)
+    return lookup(conflicts, entries, [key, tested], how, match_null=True)

@@ -1,37 +1,36 @@
 """Connected components of a graph given as memberships of nodes in groups."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
+from tillbook.operators.duplicates import count_copies, repeated_rows
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import as_rows
 from tillbook.session import materialize
 
+# Throughout, an edge leads from a ``node`` to a lesser ``parent``.
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    node, parent = F.col("node"), F.col("parent")
-    return edges.select(as_rows([{"centre": node, "other": parent}, {"centre": parent, "other": node}]))
+
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(*named(least="min(parent)"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least node around it."""
-    around = _both_ways(edges)
-    least = around.groupBy("centre").agg(F.least(F.min("other"), F.col("centre")).alias("least"))
-    moved = lookup(edges.withColumnRenamed("parent", "centre"), least, "centre", "inner")
-    return moved.select("node", F.col("least").alias("parent")).distinct()
+    moved = lookup(edges, _least_parents(edges).withColumnRenamed("node", "parent"), "parent")
+    return moved.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its lesser neighbours, on the least of those neighbours."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return lookup(edges, least, "node", "inner").select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+    moved = lookup(edges, _least_parents(edges), "node", "inner", match_null=True)
+    return moved.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node either has no parent, or has one parent and no other neighbour."""
-    degrees = _both_ways(edges).groupBy("centre").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return degrees.where((F.col("least") < F.col("centre")) & (F.col("degree") > 1)).isEmpty()
+    ends = edges.select(as_rows([{"vertex": "node", "hangs": "true"}, {"vertex": "parent", "hangs": "false"}]))
+    return count_copies(ends, ["vertex"], hangs="bool_or(hangs)").where("hangs AND copies > 1").isEmpty()
 
 
 def connected_components(memberships: DataFrame, group: str, node: str) -> DataFrame:
@@ -45,11 +44,10 @@ def connected_components(memberships: DataFrame, group: str, node: str) -> DataF
     Returns:
         ``node`` and ``component``. Rows with a null group or node are ignored.
     """
-    members = memberships.select(group, F.col(node).alias("node")).dropna().distinct()
-    shared = members.groupBy(group).agg(F.min("node").alias("parent"), F.count("*").alias("size")).where("size > 1")
-    spokes = lookup(members, shared, group, "inner").where(F.col("node") != F.col("parent"))
+    members = memberships.select(group, node).toDF("group", "node").dropna().distinct()
+    spokes = repeated_rows(members, ["group"], parent="min(node)").where("node != parent")
     edges = materialize(spokes.select("node", "parent").distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
+    roots = edges.selectExpr("parent AS node", "parent").distinct()
     return edges.unionByName(roots).toDF(node, "component")

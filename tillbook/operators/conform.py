@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import MissingColumnsError
 from tillbook.functions.coercion import coerce
+from tillbook.functions.expressions import quoted
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
@@ -24,9 +24,5 @@ def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Data
     The columns in ``keep`` come first, unchanged. All others are dropped.
     """
     require_columns(df, [*keep, *schema.fieldNames()])
-    return df.select(*keep, *(coerce(F.col(field.name), field.dataType).alias(field.name) for field in schema))
-
-
-def conform_beside_text(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """``conform``, with the whole row as it was received in the struct ``given``."""
-    return conform(df.withColumn("given", F.struct("*")), schema, [*keep, "given"])
+    typed = (f"{coerce(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in schema)
+    return df.selectExpr(*map(quoted, keep), *typed)

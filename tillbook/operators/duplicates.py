@@ -1,52 +1,65 @@
 """Find, count and resolve rows that share a key. Nulls equal each other throughout.
 
-Everything here aggregates before it shuffles, so a key with very many copies costs one row per task.
+Everything here aggregates before it shuffles, so a key with very many copies costs one row per task. Further
+aggregates over a key's rows are given as SQL expressions by name.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillbook.functions.expressions import named, quoted
 from tillbook.functions.money import sum_or_zero
 from tillbook.operators.joins import lookup
+from tillbook.session import materialize
 
 
-def count_copies(df: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+def count_copies(df: DataFrame, keys: Sequence[str], /, **more: str) -> DataFrame:
     """One row per distinct key, with its number of rows as ``copies`` and any further aggregates."""
-    return df.groupBy(*keys).agg(F.count("*").alias("copies"), *more)
+    return df.groupBy(*keys).agg(*named(copies="count(*)", **more))
 
 
-def repeated_rows(df: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+def repeated_rows(df: DataFrame, keys: Sequence[str], /, **more: str) -> DataFrame:
     """Every row whose key occurs more than once, with its group's ``copies`` and any further aggregates."""
-    groups = count_copies(df, keys, *more).where(F.col("copies") > 1)
-    return lookup(df, groups, keys, "inner", match_null=True)
+    return lookup(df, count_copies(df, keys, **more).where("copies > 1"), keys, "inner", match_null=True)
+
+
+def rows_with_doubtful_key(df: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or repeated, as a stored table.
+
+    Only these rows can break a primary key or equal another row. They are found by shuffling the key
+    alone, and the other columns of a table with a sound key are never read.
+    """
+    keys = materialize(count_copies(df, [key]).where(f"copies > 1 OR {quoted(key)} IS NULL").select(key))
+    return df.limit(0) if keys.isEmpty() else materialize(lookup(df, keys, key, "left_semi", match_null=True))
 
 
 def repetition_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many keys repeat, how many rows they have, and how many of those are surplus."""
-    return (
-        count_copies(df, keys)
-        .where(F.col("copies") > 1)
-        .agg(
-            F.count("*").alias("nombre_groupes"),
-            sum_or_zero("copies").alias("nombre_lignes"),
-            sum_or_zero(F.col("copies") - 1).alias("copies_en_trop"),
-        )
+    counts = named(
+        nombre_groupes="count(*)", nombre_lignes=sum_or_zero("copies"), copies_en_trop=sum_or_zero("copies - 1")
     )
+    return count_copies(df, keys).where("copies > 1").agg(*counts)
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], pick: Callable, order_by: Column | str) -> DataFrame:
-    rest = F.struct(*(name for name in df.columns if name not in keys))
-    picked = df.groupBy(*keys).agg(pick(rest, order_by).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*df.columns)
+def _one_per_key(
+    df: DataFrame, keys: Sequence[str], pick: str, order_by: str, columns: Sequence[str], more: Mapping[str, str]
+) -> DataFrame:
+    rest = ", ".join(quoted(name) for name in columns if name not in keys)
+    picked = df.groupBy(*keys).agg(*named(_row=f"{pick}(struct({rest}), {order_by})", **more))
+    kept = (quoted(name) if name in keys else f"_row.{quoted(name)}" for name in columns)
+    return picked.selectExpr(*kept, *map(quoted, more))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Column | str) -> DataFrame:
-    """For each key, the whole row with the lowest ``order_by``, its nulls included."""
-    return _one_per_key(df, keys, F.min_by, order_by)
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: str, columns: Sequence[str] = (), /, **more: str
+) -> DataFrame:
+    """For each key, the row with the lowest ``order_by``, nulls included: the given columns of it, or all."""
+    return _one_per_key(df, keys, "min_by", order_by, columns or df.columns, more)
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Column | str) -> DataFrame:
-    """For each key, the whole row with the highest ``order_by``, its nulls included."""
-    return _one_per_key(df, keys, F.max_by, order_by)
+def last_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: str, columns: Sequence[str] = (), /, **more: str
+) -> DataFrame:
+    """For each key, the row with the highest ``order_by``, nulls included: the given columns of it, or all."""
+    return _one_per_key(df, keys, "max_by", order_by, columns or df.columns, more)

@@ -2,24 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.errors import RepeatedKeyError
+from tillbook.functions.expressions import named, quoted
 from tillbook.functions.money import sum_or_zero
-from tillbook.functions.predicates import all_of
+from tillbook.operators.reshape import stack
 
-BROADCAST_BYTES = 256 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(
-    facts: DataFrame,
-    entries: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    *,
-    match_null: bool = False,
-    where: Column | None = None,
+    facts: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left", *, match_null: bool = False
 ) -> DataFrame:
     """Join ``facts`` to ``entries`` in a shape that lets adaptive execution split hot keys.
 
@@ -31,16 +26,13 @@ def lookup(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         match_null: Whether a null key finds an entry whose key is null.
-        where: A further condition on the columns of both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_null:
         entries = entries.dropna(subset=keys)
     renamed = {key: f"_entry_{key}" for key in keys}
-    condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    if where is not None:
-        condition &= where
-    return facts.join(entries.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    same_key = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
+    return facts.join(entries.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
 def lookup_unique(facts: DataFrame, entries: DataFrame, key: str) -> DataFrame:
@@ -49,21 +41,15 @@ def lookup_unique(facts: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     Raises:
         RepeatedKeyError: If any key occurs twice among the entries, whether or not a fact uses it.
     """
-    repeated = entries.groupBy(key).count().where(F.col("count") > 1)
-    how_many, example = repeated.agg(F.count("*"), F.min(key)).first()
+    how_many, example = entries.groupBy(key).count().where("count > 1").agg(F.count("*"), F.min(key)).first()
     if how_many:
         raise RepeatedKeyError(f"{key} is not unique: {how_many} value(s) repeat, such as {example!r}.")
     return lookup(facts, entries, key)
 
 
-def with_key_in(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The facts whose key occurs in ``others``."""
-    return lookup(facts, others.select(key).distinct(), key, "left_semi")
-
-
-def without_key_in(facts: DataFrame, others: DataFrame, key: str, *, match_null: bool = False) -> DataFrame:
-    """The facts whose key does not occur in ``others``."""
-    return lookup(facts, others.select(key).distinct(), key, "left_anti", match_null=match_null)
+def without_key_in(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The facts whose key is null or does not occur in ``others``."""
+    return lookup(facts, others.select(key).distinct(), key, "left_anti")
 
 
 def flag_unknown(facts: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
@@ -77,9 +63,8 @@ def count_unknown_keys(facts: DataFrame, parents: DataFrame, key: str) -> DataFr
 
     Null is a key like any other. Both sides are counted in one aggregation, which needs no join.
     """
-    keys = facts.select(key, F.lit(True).alias("used")).unionByName(parents.select(key, F.lit(False).alias("used")))
-    counted = keys.groupBy(key).agg(F.count("*").alias("copies"), F.bool_and("used").alias("unknown"))
-    return counted.where("unknown").drop("unknown")
+    keys = stack([facts.selectExpr(quoted(key), "false AS known"), parents.selectExpr(quoted(key), "true AS known")])
+    return keys.groupBy(key).agg(*named(copies="count(*)", known="bool_or(known)")).where("NOT known").drop("known")
 
 
 def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, day: str, since: str) -> DataFrame:
@@ -89,17 +74,16 @@ def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, day: str, since
     and day, so the window over a key is bounded by the calendar however many facts the key has.
     """
     carried = [name for name in history.columns if name != key]
-    changes = history.select(key, F.col(since).alias(day), F.struct(*carried).alias("_change"))
-    days = facts.select(key, day).distinct()
-    timeline = changes.unionByName(days, allowMissingColumns=True).dropna(subset=[key, day])
+    changes = history.select(key, F.col(since).alias(day), F.struct(*carried).alias("_change")).dropna(subset=day)
+    timeline = stack([changes, facts.select(key, day).distinct()], fill_missing=True)
     so_far = (
         Window.partitionBy(key)
-        .orderBy(day, F.isnull("_change"))
+        .orderBy(F.asc_nulls_first(day), F.isnull("_change"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_force = (
         timeline.withColumn("_in_force", F.last("_change", ignorenulls=True).over(so_far))
-        .where(F.isnull("_change"))
+        .where("_change IS NULL AND _in_force IS NOT NULL")
         .select(key, day, "_in_force.*")
     )
     return lookup(facts, in_force, [key, day])
@@ -107,5 +91,5 @@ def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, day: str, since
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a stored table and mark it for broadcast only if it fits; a larger one is left to be shuffled."""
-    (size,) = stored.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()
+    (size,) = stored.selectExpr(sum_or_zero("octet_length(to_json(struct(*)))")).first()
     return F.broadcast(stored) if size <= max_bytes else stored

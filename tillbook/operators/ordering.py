@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.operators.reshape import stack_labelled
 from tillbook.session import materialize
 
 SortKeys = Sequence[Column | str]
@@ -14,9 +15,11 @@ _BAND = "_band"
 
 
 def top_k(df: DataFrame, k: int, order_by: SortKeys, rank: str = "rang") -> DataFrame:
-    """The first ``k`` rows in the given order, numbered from 1. Each task hands on only its own best ``k``."""
-    best = df.orderBy(*order_by).limit(k)
-    return best.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)))
+    """The first ``k`` rows in the given order, numbered from 1.
+
+    Each task hands on only its own best ``k``, and the window that numbers the winners sees ``k`` rows.
+    """
+    return df.orderBy(*order_by).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order_by)))
 
 
 def top_k_per_group(df: DataFrame, k: int, by: Sequence[str], order_by: SortKeys, rank: str = "rang") -> DataFrame:
@@ -31,65 +34,61 @@ def top_k_per_group(df: DataFrame, k: int, by: Sequence[str], order_by: SortKeys
 
 def head_and_tail(df: DataFrame, n: int, order_by: str) -> DataFrame:
     """The first and the last ``n`` rows, told apart by ``side`` and numbered in rising order by ``rang``."""
-    head = top_k(df, n, [order_by]).withColumn("side", F.lit("head"))
-    tail = top_k(df.orderBy(F.desc(order_by)).limit(n), n, [order_by]).withColumn("side", F.lit("tail"))
-    return head.unionByName(tail).select("side", "rang", *df.columns)
+    sides = {"head": top_k(df, n, [order_by]), "tail": top_k(df.orderBy(F.desc(order_by)).limit(n), n, [order_by])}
+    return stack_labelled(sides, "side").select("side", "rang", *df.columns)
 
 
-def magnitude_band(value: Column) -> Column:
+def magnitude_band(value: str) -> str:
     """A band number that never falls as the value rises. Values in one band differ by about 1% at most.
 
-    A few thousand bands cover every 64-bit value, so they cut a table of distinct values into bounded
-    pieces without a look at the data.
+    A few thousand bands cover every 64-bit value, so they cut a table of distinct values into pieces
+    without a look at the data.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * 100)
+    return f"floor(signum({value}) * ln(1 + abs(double({value}))) * 100)"
 
 
 def running_totals(
-    df: DataFrame,
-    order_by: SortKeys,
-    sums: Mapping[str, Column],
-    by: Sequence[str] = (),
-    band: Column | None = None,
+    df: DataFrame, order_by: SortKeys, sums: Mapping[str, str], by: Sequence[str] = (), band: str | None = None
 ) -> DataFrame:
-    """Add, for each entry of ``sums``, the sum up to and including each row, and the sum over its group.
+    """Add, for each SQL expression in ``sums``, the sum up to and including each row, and the sum over its group.
 
     The new columns are called ``name`` and ``name_total``. The order is cut into bands; each band is
     summed on its own, and only one subtotal per band goes through a window over the whole group.
 
     Args:
         by: The groups within which the sums restart.
-        band: An expression that never falls along the order. Without one, Spark samples range bounds,
+        band: A SQL expression that never falls along the order. Without one, Spark samples range bounds,
             and the banded rows are stored so that both passes see the same bounds.
     """
     if band is None:
         banded = materialize(df.repartitionByRange(*by, *order_by).withColumn(_BAND, F.spark_partition_id()))
     else:
-        banded = df.withColumn(_BAND, band)
+        banded = df.withColumn(_BAND, F.expr(band))
     keys = [*by, _BAND]
+    totals = {name: F.expr(f"sum({value})") for name, value in sums.items()}
 
     group = Window.partitionBy(*by).orderBy(_BAND)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = banded.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    subtotals = banded.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     carried = subtotals.select(
         *keys,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums),
+        *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
     )
 
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = banded.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+    local = banded.withColumns({name: total.over(so_far) for name, total in totals.items()})
     return (
         lookup(local, carried, keys, "inner", match_null=True)
-        .withColumns({name: F.coalesce(name, F.lit(0)) + F.col(f"_before_{name}") for name in sums})
+        .withColumns({name: F.expr(f"coalesce({name}, 0) + coalesce(_before_{name}, 0)") for name in sums})
         .drop(_BAND, *(f"_before_{name}" for name in sums))
     )
 
 
 def row_numbers(df: DataFrame, order_by: SortKeys, by: Sequence[str] = (), rank: str = "rang") -> DataFrame:
     """Number the rows of each group from 1, without gaps, however large the group is."""
-    return running_totals(df, order_by, {rank: F.lit(1)}, by).drop(f"{rank}_total")
+    return running_totals(df, order_by, {rank: "1"}, by).drop(f"{rank}_total")
 
 
 def sorted_rows(df: DataFrame, *columns: str) -> DataFrame:

@@ -4,42 +4,79 @@ The links are never built. A step gathers the items' scores into their baskets a
 sum back over its items, so it costs two passes over the memberships however wide the baskets are.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
+from tillbook.functions.money import sum_or_zero
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.joins import lookup
+from tillbook.operators.reshape import stack
 from tillbook.session import materialize, shuffle_partitions
 
 ENTRIES_PER_SHARD = 20_000
 _STEPS_PER_STAGE = 4
 
 
-def _node(entries: Column, entries_per_shard: int) -> list[Column]:
-    """A compact ``id`` for a node, and the number of ``shards`` over which its matrix entries are split."""
-    return [F.monotonically_increasing_id().alias("id"), F.ceil(entries / entries_per_shard).cast("int").alias("shards")]
+def _as_nodes(df: DataFrame, entries: str, entries_per_shard: int) -> DataFrame:
+    """Store the rows with a compact ``id``, and the number of ``shards`` over which their entries are split."""
+    return materialize(
+        df.select("*", *named(id="monotonically_increasing_id()", shards=f"int(ceil({entries} / {entries_per_shard}))"))
+    )
+
 
+def _graph(baskets: Baskets, entries_per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """The items with their total weight of ``links``, and the entries that tie each item to its hubs.
 
-def _cached_matrix(entries: DataFrame, source: str, target: str, weight: str) -> DataFrame:
-    """Matrix entries partitioned once by source and shard, so that steps shuffle only the vector."""
-    matrix = entries.select(
-        F.col(source).alias("id"),
-        F.pmod(F.hash(target), F.col(f"{source}_shards")).alias("shard"),
-        F.col(target).alias("target"),
-        F.col(f"{target}_shards").alias("target_shards"),
-        F.col(weight).alias("weight"),
-    )
-    return matrix.repartition(shuffle_partitions(entries.sparkSession), "id", "shard").persist()
+    Every basket of several items is a hub. Its sum includes each item's own part, which one private hub per
+    item takes back out.
+    """
+    hubs = _as_nodes(baskets.sizes.where("size > 1"), "size", entries_per_shard)
+    members = lookup(baskets.members, hubs.withColumnsRenamed({"id": "hub", "shards": "hub_shards"}), "basket")
+    degrees = members.groupBy("item").agg(*named(hubs="count(hub)", links=sum_or_zero("size - 1")))
+    items = _as_nodes(degrees, "hubs", entries_per_shard)
+
+    own = ["id", "shards AS id_shards", "1 / links AS gather"]
+    shared = lookup(members.dropna(subset="hub"), items, "item", "inner")
+    entries = [
+        shared.selectExpr(*own, "hub", "hub_shards", "1 AS spread"),
+        items.where("links > 0").selectExpr(*own, "-1 - id AS hub", "1 AS hub_shards", "-hubs AS spread"),
+    ]
+    return items, materialize(stack(entries))
 
 
-def _multiply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
-    copies = vector.select("id", "value", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    return (
-        matrix.join(copies.hint("shuffle_hash"), ["id", "shard"])
-        .groupBy("target", "target_shards")
-        .agg(F.sum(F.col("weight") * F.col("value")))
-        .toDF("id", "shards", "value")
+@contextmanager
+def _matrix(
+    entries: DataFrame, source: str, target: str, weight: str, sharded: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that multiplies a vector of ``id``, ``shards`` and ``value`` by the entries.
+
+    The entries are partitioned and cached once, so a product shuffles only the vector. A hot source has its
+    entries in several shards and its value copied to each. Without one, the vector is joined where it was summed.
+    """
+    keys = ["id", "shard"] if sharded else ["id"]
+    columns = named(
+        id=source,
+        shard=f"pmod(hash({target}), {source}_shards)",
+        target=target,
+        target_shards=f"{target}_shards",
+        weight=weight,
     )
+    matrix = entries.select(*columns).repartition(shuffle_partitions(entries.sparkSession), *keys).persist()
+    sums = named(shards="max(target_shards)", value="sum(weight * value)")
+
+    def multiply(vector: DataFrame) -> DataFrame:
+        if sharded:
+            vector = vector.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        return matrix.join(vector.hint("shuffle_hash"), keys).groupBy("target").agg(*sums).toDF("id", "shards", "value")
+
+    try:
+        yield multiply
+    finally:
+        matrix.unpersist()
 
 
 def basket_pagerank(
@@ -47,37 +84,23 @@ def basket_pagerank(
 ) -> DataFrame:
     """Each ``item`` with its ``score`` after the given number of steps from equal scores.
 
-    An item without neighbours hands its score equally to all items. The scores add up to 1.
+    An item without neighbours hands its score equally to all items. The scores add up to 1. They are stored
+    every few steps, so a lost executor costs no more than those steps.
     """
-    size, linked = F.col("size"), F.col("links") > 0
-    hubs = baskets.sizes.where(size > 1).select("basket", size, *_node(size, entries_per_shard))
-    members = lookup(baskets.members, materialize(hubs).toDF("basket", "size", "hub", "hub_shards"), "basket")
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("hub").alias("hubs"), F.coalesce(F.sum(size - 1), F.lit(0)).alias("links"))
-        .select("*", *_node(F.col("hubs"), entries_per_shard))
-    )
-    total, isolated = items.agg(F.count("*"), F.count_if(~linked)).first()
-    start = 1 / max(total, 1)
-
-    # A basket's sum includes the item's own part, which a private hub per item takes back out.
-    shared = lookup(members.where(F.isnotnull("hub")), items, "item", "inner").withColumn("spread", F.lit(1))
-    private = items.where(linked).withColumns({"hub": -1 - F.col("id"), "hub_shards": F.lit(1), "spread": -F.col("hubs")})
-    columns = ["id", F.col("shards").alias("id_shards"), "hub", "hub_shards", (1 / F.col("links")).alias("gather"), "spread"]
-    entries = materialize(shared.select(columns).unionByName(private.select(columns)))
-    gather = _cached_matrix(entries, "id", "hub", "gather")
-    spread = _cached_matrix(entries, "hub", "id", "spread")
-
-    scores = items.where(linked).select("id", "shards", F.lit(start).alias("value"))
+    items, entries = _graph(baskets, entries_per_shard)
+    total, isolated, hot_item = items.selectExpr("count(*)", "count_if(links = 0)", "max(shards) > 1").first()
+    hot_hub = not baskets.sizes.where(F.col("size") > entries_per_shard).isEmpty()
+
     # What every item gets regardless of links, which is also the whole score of an isolated item.
-    base = start
-    try:
+    base = start = 1 / max(total, 1)
+    scores = items.where("links > 0").select("id", "shards", F.lit(start).alias("value"))
+    with (
+        _matrix(entries, "id", "hub", "gather", hot_item) as gather,
+        _matrix(entries, "hub", "id", "spread", hot_hub) as spread,
+    ):
         for step in range(1, steps + 1):
             base = (1 - damping + damping * isolated * base) * start
-            scores = _multiply(spread, _multiply(gather, scores)).withColumn("value", base + damping * F.col("value"))
+            scores = spread(gather(scores)).withColumn("value", base + damping * F.col("value"))
             if step % _STEPS_PER_STAGE == 0 or step == steps:
                 scores = materialize(scores)
-    finally:
-        gather.unpersist()
-        spread.unpersist()
     return items.join(scores, "id", "left").select("item", F.coalesce("value", F.lit(base)).alias("score"))

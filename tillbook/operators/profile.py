@@ -1,41 +1,40 @@
 """Describe tables: their size, nulls, keys, values and distributions."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.coercion import coerce
+from tillbook.functions.expressions import literal, named, quoted
 from tillbook.functions.money import percent, sum_or_zero
 from tillbook.functions.predicates import null_cells
-from tillbook.functions.sketches import distinct_sketch, frequent_values
-from tillbook.model import TEXT, Tables
+from tillbook.functions.sketches import estimated_distinct, frequent_values
+from tillbook.model import TEXT
 from tillbook.operators.duplicates import count_copies
 from tillbook.operators.ordering import row_numbers
-from tillbook.operators.quantiles import bracket, cumulative_counts, cut_points, interpolated_quantile
-from tillbook.operators.reshape import as_rows, stack
+from tillbook.operators.quantiles import bracket, cut_points
+from tillbook.operators.reshape import as_rows, stack, stack_labelled
 from tillbook.session import small_table
 
 
-def for_each_table(tables: Tables, describe: Callable[[DataFrame], DataFrame], label: str = "table_name") -> DataFrame:
-    """Describe every table and stack the results, with the table's name in front."""
-    return stack(describe(table).select(F.lit(name).alias(label), "*") for name, table in tables.items())
-
-
 def _cells(df: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:
-    return df.select(*keep, as_rows({"colonne": name, "valeur": F.col(name).cast(TEXT)} for name in columns))
+    """One row per cell: its ``colonne``, and its ``valeur`` as text."""
+    cells = ({"colonne": literal(name), "valeur": f"string({quoted(name)})"} for name in columns)
+    return df.select(*keep, as_rows(cells))
 
 
 def _with_every_column(counts: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add a row of nulls for each ``colonne``, so that an empty table still gets its description."""
     names = small_table(counts.sparkSession, ([name] for name in columns), "colonne string")
-    return counts.unionByName(names, allowMissingColumns=True)
+    return stack([counts, names], fill_missing=True)
 
 
 def dimensions(df: DataFrame) -> DataFrame:
-    return df.agg(F.count("*").alias("nombre_lignes"), F.lit(len(df.columns)).alias("nombre_colonnes"))
+    """One row: the numbers of rows and columns."""
+    return df.selectExpr("count(*) AS nombre_lignes", f"{len(df.columns)} AS nombre_colonnes")
 
 
 def defects(df: DataFrame) -> DataFrame:
@@ -44,78 +43,72 @@ def defects(df: DataFrame) -> DataFrame:
     per_key = (
         count_copies(df, df.columns)
         .groupBy(key)
-        .agg(
-            F.sum("copies").alias("rows"),
-            F.sum(F.col("copies") * null_cells(df.columns)).alias("nulls"),
-            F.sum(F.col("copies") - 1).alias("surplus"),
-        )
+        .agg(*named(total="sum(copies)", nulls=f"sum(copies * {null_cells(df.columns)})", surplus="sum(copies - 1)"))
     )
-    return per_key.agg(
-        sum_or_zero("rows").alias("nombre_lignes"),
-        F.lit(len(df.columns)).alias("nombre_colonnes"),
-        sum_or_zero("nulls").alias("valeurs_manquantes"),
-        sum_or_zero("surplus").alias("doublons_complets"),
-        F.count(key).alias("cles_distinctes"),
+    figures = named(
+        nombre_lignes=sum_or_zero("total"),
+        nombre_colonnes=literal(len(df.columns)),
+        valeurs_manquantes=sum_or_zero("nulls"),
+        doublons_complets=sum_or_zero("surplus"),
+        cles_distinctes=f"count({quoted(key)})",
     )
+    return per_key.agg(*figures)
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """The number of nulls in each column that has any."""
-    counts = df.agg(*(F.count_if(F.isnull(name)).alias(name) for name in df.columns))
+    counts = df.agg(*named(**{name: f"count(*) - count({quoted(name)})" for name in df.columns}))
     return counts.unpivot([], None, "colonne", "valeurs_manquantes").where("valeurs_manquantes > 0")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: its type, rows, nulls, null rate and exact number of distinct values, null being one."""
     values = count_copies(_cells(df, df.columns), ["colonne", "valeur"])
-    rows, nulls = sum_or_zero("copies"), sum_or_zero(F.when(F.isnull("valeur"), F.col("copies")))
-    types = F.create_map(*(F.lit(part) for entry in df.dtypes for part in entry))
-    return (
-        _with_every_column(values, df.columns)
-        .groupBy("colonne")
-        .agg(
-            types[F.col("colonne")].alias("type"),
-            rows.alias("nb_lignes"),
-            nulls.alias("nb_valeurs_nulles"),
-            percent(nulls, rows).alias("taux_valeurs_nulles_pct"),
-            F.count("copies").alias("nb_valeurs_uniques"),
-        )
+    rows, nulls = sum_or_zero("copies"), sum_or_zero("copies", where="valeur IS NULL")
+    figures = named(
+        type=f"map({', '.join(literal(part) for entry in df.dtypes for part in entry)})[colonne]",
+        nb_lignes=rows,
+        nb_valeurs_nulles=nulls,
+        taux_valeurs_nulles_pct=percent(nulls, rows),
+        nb_valeurs_uniques="count(copies)",
     )
+    return _with_every_column(values, df.columns).groupBy("colonne").agg(*figures)
 
 
 def estimated_column_profile(df: DataFrame) -> DataFrame:
     """Per column: exact rows and nulls, and distinct non-null values to about 1%. No value is shuffled."""
-    figures = (
-        F.struct(
-            F.count("*").alias("nb_lignes"),
-            F.count_if(F.isnull(name)).alias("nb_valeurs_nulles"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("nb_distinctes_estime"),
-        ).alias(name)
+    figures = {
+        name: f"struct(count({quoted(name)}) AS filled, {estimated_distinct(quoted(name))} AS estimate)"
         for name in df.columns
+    }
+    per_column = df.agg(*named(nb_lignes="count(*)", **figures)).unpivot("nb_lignes", None, "colonne", "figures")
+    return per_column.select(
+        "colonne",
+        "nb_lignes",
+        *named(nb_valeurs_nulles="nb_lignes - figures.filled", nb_distinctes_estime="figures.estimate"),
     )
-    return df.agg(*figures).unpivot([], None, "colonne", "figures").select("colonne", "figures.*")
 
 
 def key_profile(df: DataFrame, key: str) -> DataFrame:
     """Whether a column can be a primary key: its distinct, null, repeated and surplus values."""
-    copies = F.col("copies")
-    nulls, repeated = sum_or_zero(F.when(F.isnull(key), copies)), sum_or_zero(F.when(copies > 1, copies))
-    return count_copies(df, [key]).agg(
-        F.lit(key).alias("colonne"),
-        sum_or_zero(copies).alias("nombre_lignes"),
-        F.count(key).alias("cles_distinctes"),
-        nulls.alias("valeurs_manquantes"),
-        repeated.alias("doublons"),
-        sum_or_zero(copies - 1).alias("copies_en_trop"),
-        ((nulls == 0) & (repeated == 0)).alias("valide"),
+    nulls, repeated = sum_or_zero("copies", where=f"{quoted(key)} IS NULL"), sum_or_zero("copies", where="copies > 1")
+    figures = named(
+        colonne=literal(key),
+        nombre_lignes=sum_or_zero("copies"),
+        cles_distinctes=f"count({quoted(key)})",
+        valeurs_manquantes=nulls,
+        doublons=repeated,
+        copies_en_trop=sum_or_zero("copies - 1"),
+        valide=f"{nulls} = 0 AND {repeated} = 0",
     )
+    return count_copies(df, [key]).agg(*figures)
 
 
 def ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each value of the columns occurs, null included, ranked from the most frequent."""
-    counts = _cells(df, columns).groupBy("colonne", "valeur").agg(F.count("*").alias("nombre"))
-    ranked = row_numbers(counts, [F.desc("nombre"), F.asc_nulls_last("valeur")], by=["colonne"])
-    return ranked.select("colonne", F.col("rang").cast("int"), "valeur", "nombre")
+    counts = count_copies(_cells(df, columns), ["colonne", "valeur"])
+    ranked = row_numbers(counts, [F.desc("copies"), F.asc_nulls_last("valeur")], by=["colonne"])
+    return ranked.selectExpr("colonne", "int(rang) AS rang", "valeur", "copies AS nombre")
 
 
 def dominant_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -124,93 +117,85 @@ def dominant_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     Estimates are off by well under a tenth of ``share``, so reporting from three quarters of it misses no
     such value and names none that has less than half.
     """
-    tops = (frequent_values(F.col(name).cast(TEXT), ceil(2 / share)).alias(name) for name in columns)
-    sketches = df.agg(F.count("*").alias("nombre_lignes"), *tops)
+    tops = {name: frequent_values(f"string({quoted(name)})", ceil(2 / share)) for name in columns}
     return (
-        sketches.unpivot("nombre_lignes", None, "colonne", "top")
-        .select("colonne", F.inline("top").alias("valeur", "nombre_estime"), "nombre_lignes")
-        .where(F.isnotnull("valeur") & (F.col("nombre_estime") >= F.col("nombre_lignes") * share * 0.75))
+        df.agg(*named(nombre_lignes="count(*)", **tops))
+        .unpivot("nombre_lignes", None, "colonne", "top")
+        .selectExpr("colonne", "inline(top) AS (valeur, nombre_estime)", "nombre_lignes")
+        .where(f"valeur IS NOT NULL AND nombre_estime >= nombre_lignes * {literal(share * 0.75)}")
     )
 
 
 def typing_losses(raw: DataFrame, schema: StructType) -> DataFrame:
     """Per number or date column: values that were missing, unreadable or valid, and the commonest unreadable text."""
-    typed = [field for field in schema if field.dataType != TEXT]
-    cells = raw.select(
-        as_rows(
-            {
-                "colonne": field.name,
-                "absent": F.isnull(field.name),
-                "lost": F.when(coerce(F.col(field.name), field.dataType).isNull(), F.col(field.name)),
-            }
-            for field in typed
-        )
+    kinds = {field.name: field.dataType for field in schema if field.dataType != TEXT}
+    outcomes = (
+        {
+            "colonne": literal(name),
+            "absent": f"{quoted(name)} IS NULL",
+            "lost": f"if({coerce(quoted(name), kind)} IS NULL, {quoted(name)}, NULL)",
+        }
+        for name, kind in kinds.items()
     )
-    copies, lost = F.col("copies"), F.isnotnull("lost")
-    return (
-        _with_every_column(count_copies(cells, cells.columns), (field.name for field in typed))
-        .groupBy("colonne")
-        .agg(
-            sum_or_zero(copies).alias("nb_lignes"),
-            sum_or_zero(F.when(F.col("absent"), copies)).alias("nb_absentes"),
-            sum_or_zero(F.when(lost, copies)).alias("nb_illisibles"),
-            sum_or_zero(F.when(~F.col("absent") & ~lost, copies)).alias("nb_valides"),
-            F.min_by("lost", F.when(lost, F.struct(-copies, "lost"))).alias("exemple"),
-        )
+    counts = count_copies(raw.select(as_rows(outcomes)), ["colonne", "absent", "lost"])
+    figures = named(
+        nb_lignes=sum_or_zero("copies"),
+        nb_absentes=sum_or_zero("copies", where="absent"),
+        nb_illisibles=sum_or_zero("copies", where="lost IS NOT NULL"),
+        nb_valides=sum_or_zero("copies", where="NOT absent AND lost IS NULL"),
+        exemple="min_by(lost, struct(-copies, lost)) FILTER (WHERE lost IS NOT NULL)",
     )
+    return _with_every_column(counts, kinds).groupBy("colonne").agg(*figures)
 
 
-def distinct_per_group(df: DataFrame, key: str, columns: Sequence[str], groups: str, multiples: str) -> DataFrame:
+def distinct_per_group(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Describe, per column, how many distinct non-null values the groups of a non-null key have.
 
-    Gives the number of groups (named by ``groups``), mean, sample deviation, extremes, exact quartiles
-    and the number of groups with several values (named by ``multiples``).
+    Gives the number of ``groups``, mean, sample deviation, extremes, exact quartiles, and the number of groups
+    with ``several`` values. The quartiles come from a histogram of the sizes. Sizes add up to at most the number
+    of rows, so ``n`` rows make no more than about ``sqrt(2 * n)`` different ones.
     """
     sizes = (
-        _cells(df.where(F.isnotnull(key)), columns, key)
+        _cells(df.dropna(subset=key), columns, key)
+        .distinct()
         .groupBy("colonne", key)
-        .agg(F.count_distinct("valeur").alias("size"))
+        .agg(*named(size="count(valeur)"))
     )
-    size, copies = F.col("size"), F.col("copies")
-    n, total = sum_or_zero(copies), F.sum(size * copies).cast("decimal(38,0)")
-    spread = n * F.sum(size.cast("decimal(38,0)") * size * copies) - total * total
-    return (
-        _with_every_column(cumulative_counts(sizes, "size", ["colonne"]), columns)
-        .groupBy("colonne")
-        .agg(
-            n.alias(groups),
-            F.try_divide(total.cast("double"), n).alias("moyenne"),
-            F.sqrt(F.try_divide(spread.cast("double"), n.cast("double") * (n - 1))).alias("ecart_type"),
-            F.min(size).alias("minimum"),
-            interpolated_quantile("size", 0.25).alias("q1"),
-            interpolated_quantile("size", 0.5).alias("mediane"),
-            interpolated_quantile("size", 0.75).alias("q3"),
-            F.max(size).alias("maximum"),
-            sum_or_zero(F.when(size > 1, copies)).alias(multiples),
-        )
+    n, total = sum_or_zero("copies"), "CAST(sum(size * copies) AS DECIMAL(38, 0))"
+    spread = f"{n} * sum(CAST(size AS DECIMAL(38, 0)) * size * copies) - {total} * {total}"
+    quartiles = "percentile(size, array(0.25, 0.5, 0.75), copies)"
+    figures = named(
+        groups=n,
+        moyenne=f"try_divide(double({total}), {n})",
+        ecart_type=f"sqrt(try_divide(double({spread}), double({n}) * ({n} - 1)))",
+        minimum="min(size)",
+        q1=f"{quartiles}[0]",
+        mediane=f"{quartiles}[1]",
+        q3=f"{quartiles}[2]",
+        maximum="max(size)",
+        several=sum_or_zero("copies", where="size > 1"),
     )
+    return _with_every_column(count_copies(sizes, ["colonne", "size"]), columns).groupBy("colonne").agg(*figures)
 
 
 def distribution_shift(
-    published: DataFrame, received: DataFrame, measures: Mapping[str, Column], parts: int = 10
+    published: DataFrame, received: DataFrame, measures: Mapping[str, str], parts: int = 10
 ) -> DataFrame:
     """How two tables spread over the brackets that cut the published rows into equal parts.
 
     Gives, per measure and ``tranche``, each table's number and share of rows. Nulls are tranche 0.
     """
     cuts = cut_points(published, measures, parts)
-
-    def brackets(df: DataFrame, is_published: bool) -> DataFrame:
-        values = df.select(*(value.alias(name) for name, value in measures.items()))
-        placed = ({"colonne": name, "tranche": F.coalesce(bracket(F.col(name), cuts[name]), F.lit(0))} for name in cuts)
-        return values.select(F.lit(is_published).alias("published"), as_rows(placed))
-
-    def share(count: str) -> Column:
-        return F.try_divide(count, F.sum(count).over(Window.partitionBy("colonne")))
-
+    sides = {"published": published.select(*named(**measures)), "received": received.select(*named(**measures))}
+    brackets = ({"colonne": literal(name), "tranche": bracket(quoted(name), cuts[name])} for name in measures)
+    shares = named(
+        part_publiee="try_divide(lignes_publiees, sum(lignes_publiees) OVER (PARTITION BY colonne))",
+        part_recue="try_divide(lignes_recues, sum(lignes_recues) OVER (PARTITION BY colonne))",
+    )
     return (
-        stack([brackets(published, True), brackets(received, False)])
+        stack_labelled(sides, "_side")
+        .select("_side", as_rows(brackets))
         .groupBy("colonne", "tranche")
-        .agg(F.count_if("published").alias("lignes_publiees"), F.count_if(~F.col("published")).alias("lignes_recues"))
-        .withColumns({"part_publiee": share("lignes_publiees"), "part_recue": share("lignes_recues")})
+        .agg(*named(lignes_publiees="count_if(_side = 'published')", lignes_recues="count_if(_side = 'received')"))
+        .select("*", *shares)
     )

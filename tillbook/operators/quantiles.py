@@ -2,50 +2,42 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import Constant, literal, quoted
+from tillbook.functions.predicates import count_true
+from tillbook.operators.duplicates import count_copies
 from tillbook.operators.ordering import magnitude_band, running_totals
 from tillbook.operators.reshape import as_rows
 
 
 def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct non-null ``value``, to be aggregated with the functions below.
+    """One row per group and distinct non-null ``value``, to be aggregated with ``lower_quantile``.
 
     ``copies`` is the number of rows with that value, ``reached`` the position of the last of them in
     rising order, and ``reached_total`` the size of the group.
     """
-    counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("copies"))
-    return running_totals(counts, [value], {"reached": F.col("copies")}, by, magnitude_band(F.col(value)))
+    counts = count_copies(df.dropna(subset=value), [*by, value])
+    return running_totals(counts, [value], {"reached": "copies"}, by, magnitude_band(quoted(value)))
 
 
-def lower_quantile(value: str, part: int, parts: int) -> Column:
+def lower_quantile(value: str, part: int, parts: int) -> str:
     """Aggregate: the value at position ``ceil(n * part / parts)`` of ``n``, counted from 1."""
-    return F.min(F.when(F.col("reached") * parts >= F.col("reached_total") * part, F.col(value)))
+    return f"min(if(reached * {parts} >= reached_total * {part}, {value}, NULL))"
 
 
-def interpolated_quantile(value: str, fraction: float) -> Column:
-    """Aggregate: the value at position ``fraction * (n - 1)`` counted from 0, interpolated linearly."""
-    position = (F.col("reached_total") - 1) * fraction
-    below = F.min(F.when(F.col("reached") > F.floor(position), F.col(value)))
-    above = F.min(F.when(F.col("reached") > F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position - F.floor(position))
-
-
-def cut_points(df: DataFrame, measures: Mapping[str, Column], parts: int) -> dict[str, list]:
+def cut_points(df: DataFrame, measures: Mapping[str, str], parts: int) -> dict[str, list]:
     """For each measure, the ``parts - 1`` values that cut the rows into equal parts; none without rows.
 
-    The measures must have a common type.
+    The measures are SQL expressions with a common type.
     """
-    values = df.select(as_rows({"measure": name, "value": value} for name, value in measures.items()))
-    cuts = (
-        cumulative_counts(values, "value", ["measure"])
-        .groupBy("measure")
-        .agg(F.array(*(lower_quantile("value", part, parts) for part in range(1, parts))))
-    )
+    values = df.select(as_rows({"measure": literal(name), "value": value} for name, value in measures.items()))
+    quantiles = ", ".join(lower_quantile("value", part, parts) for part in range(1, parts))
+    cuts = cumulative_counts(values, "value", ["measure"]).groupBy("measure").agg(F.expr(f"array({quantiles})"))
     return {name: [] for name in measures} | dict(cuts.collect())
 
 
-def bracket(value: Column, cuts: Sequence) -> Column:
-    """1 plus the number of cut points strictly below the value. Equal values share a bracket."""
-    return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 1))
+def bracket(value: str, cuts: Sequence[Constant]) -> str:
+    """1 plus the number of cut points strictly below the value, or 0 for null. Equal values share a bracket."""
+    return count_true([f"{value} IS NOT NULL", *(f"{value} > {literal(cut)}" for cut in cuts)])

@@ -1,11 +1,12 @@
 """Stack tables, and turn side-by-side figures into rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import literal, named, quoted
 from tillbook.functions.predicates import any_of
 
 
@@ -14,13 +15,24 @@ def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill_missing), frames)
 
 
-def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that gives one output row per record. A record's values are columns or constants."""
-    return F.inline(
-        F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in records))
-    )
+def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """``stack`` frames with the name of each one in a first column."""
+    return stack(frame.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name, frame in frames.items())
 
 
-def flagged(df: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+def for_each_table(
+    tables: Mapping[str, DataFrame], describe: Callable[[DataFrame], DataFrame], label: str = "table_name"
+) -> DataFrame:
+    """Describe every table and stack the results, with the table's name in front."""
+    return stack_labelled({name: describe(table) for name, table in tables.items()}, label)
+
+
+def as_rows(records: Iterable[Mapping[str, str]]) -> Column:
+    """A generator that gives one output row per record. A record maps column names to SQL expressions."""
+    rows = (", ".join(f"{value} AS {quoted(name)}" for name, value in record.items()) for record in records)
+    return F.expr(f"inline(array({', '.join(f'struct({row})' for row in rows)}))")
+
+
+def flagged(df: DataFrame, **flags: str) -> DataFrame:
     """The rows on which at least one flag is true, with a column for each flag."""
-    return df.withColumns(dict(flags)).where(any_of(F.col(name) for name in flags))
+    return df.select("*", *named(**flags)).where(any_of(map(quoted, flags)))

@@ -15,21 +15,23 @@ def _leader(sales: DataFrame, key: str) -> Column:
 
 
 def sales_sections(model: Tables) -> dict[str, DataFrame]:
-    """Every section of the analysis by name, with the one-row ``headline``.
+    """Every section of the analysis by name and in reading order, with the one-row ``headline``.
 
     Sales are summed once per day, per client and per product, and all sections derive from those sums.
     """
     daily, per_client, per_product = materialize_all(
-        revenue.daily_sales(model[PANIER]), clients.client_sales(model[PANIER]), products.product_sales(model[LIGNE_PANIER])
+        revenue.daily_sales(model[PANIER]),
+        clients.client_sales(model[PANIER]),
+        products.product_sales(model[LIGNE_PANIER]),
     )
     sections = {
-        "daily_revenue": revenue.cumulative_revenue(daily),
-        "monthly_revenue": revenue.monthly_sales(daily),
+        "daily_revenue": revenue.cumulative_revenue(daily).orderBy("date"),
+        "monthly_revenue": revenue.monthly_sales(daily).orderBy("mois"),
         "top_products_by_quantity": products.best_by_quantity(model[PRODUIT], per_product),
         "top_products_by_revenue": products.best_by_revenue(model[PRODUIT], per_product),
         "top_clients": clients.best_clients(model[CLIENT], per_client),
-        "sales_by_status": clients.status_breakdown(model[CLIENT], per_client),
-        "catalog": products.catalog_breakdown(model[PRODUIT]),
+        "sales_by_status": clients.status_breakdown(model[CLIENT], per_client).orderBy("status"),
+        "catalog": products.catalog_breakdown(model[PRODUIT]).orderBy("niveau", F.desc("nombre_produits")),
     }
     sizes = {"nombre_clients": CLIENT, "nombre_produits": PRODUIT, "nombre_lignes": LIGNE_PANIER}
     headline = revenue.overall_sales(daily).withColumns(

@@ -5,15 +5,20 @@ from pyspark.sql import DataFrame
 from tillbook.model import FeedRows, TypedFeeds
 from tillbook.profiling.feeds import feed_columns, feed_dimensions
 from tillbook.quality.audit import audit_ids, audit_structure, audit_values
-from tillbook.quality.diagnostics import diagnostic_listings, diagnostic_tallies
+from tillbook.quality.diagnostics import diagnostic_listings, diagnostic_tables, diagnostic_tallies
+from tillbook.session import run_together
 from tillbook.sources.exports import ExportFolder
 
 
 def audit_feed_structure(raw: FeedRows, out: ExportFolder) -> DataFrame:
     """Write the feeds' dimensions, column profile and structural defects, and return the defects."""
-    structure = audit_structure(raw)
-    out.write({"structure": structure, "dimensions": feed_dimensions(raw), "columns": feed_columns(raw)})
-    return out.read("structure", structure.schema)
+    structure, _ = run_together(
+        out.spark,
+        lambda: audit_structure(raw),
+        lambda: out.write({"dimensions": feed_dimensions(raw), "columns": feed_columns(raw)}),
+    )
+    out.write({"structure": structure})
+    return structure
 
 
 def audit_feeds(raw: FeedRows, out: ExportFolder) -> DataFrame:
@@ -24,6 +29,11 @@ def audit_feeds(raw: FeedRows, out: ExportFolder) -> DataFrame:
 
 def diagnose_feeds(feeds: TypedFeeds, out: ExportFolder) -> DataFrame:
     """Write the diagnostic tallies of staged feeds and the offending rows behind them, and return the tallies."""
-    tallies = diagnostic_tallies(feeds)
-    out.write({"tallies": tallies} | {f"offending_{table}": rows for table, rows in diagnostic_listings(feeds).items()})
-    return out.read("tallies", tallies.schema)
+    tables = diagnostic_tables(feeds)
+
+    def write_listings() -> None:
+        out.write({f"offending_{table}": rows for table, rows in diagnostic_listings(tables).items()})
+
+    tallies, _ = run_together(out.spark, lambda: diagnostic_tallies(tables), write_listings)
+    out.write({"tallies": tallies})
+    return tallies

@@ -1,20 +1,31 @@
 """The scheduled run: type, normalise, check and report, then publish all four tables or none."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.money import money_sum
-from tillbook.model import CLIENT, LIGNE_PANIER, MONEY_TOTAL, PANIER, PRODUIT, FeedRows, Tables, TypedFeeds
-from tillbook.operators.profile import for_each_table
-from tillbook.preparation.normalize import combine_feeds, conform_feeds, normalize
+from tillbook.functions.expressions import named
+from tillbook.functions.money import as_total, money_sum
+from tillbook.model import (
+    CLIENT,
+    LIGNE_PANIER,
+    PANIER,
+    PRODUIT,
+    RECEIVED_AT,
+    TABLE_COLUMNS,
+    FeedRows,
+    Tables,
+    TypedFeeds,
+)
+from tillbook.operators.reshape import stack_labelled
+from tillbook.preparation.normalize import combine_feeds, conform_feeds
 from tillbook.quality.constraints import constraint_checks, enforce
-from tillbook.quality.standard import checked_tables, standard_checks
-from tillbook.quality.suite import QualityReport, run_suite
-from tillbook.session import materialize, materialize_all
+from tillbook.quality.standard import DOUBTFUL_LINES, checked_tables, standard_checks
+from tillbook.quality.suite import Check, QualityReport, run_suite
+from tillbook.session import materialize_all
 from tillbook.sources.delivery import load_delivery
 from tillbook.sources.exports import ExportFolder
 from tillbook.sources.reports import ReportArchive
@@ -22,6 +33,13 @@ from tillbook.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
+_CONTROL_FIGURES = {
+    CLIENT: "age",
+    PRODUIT: "product_price_original",
+    PANIER: "cart_price",
+    LIGNE_PANIER: "products_price",
+}
+
 
 @dataclass(frozen=True)
 class Destinations:
@@ -60,50 +78,56 @@ class RunResult:
 
 def stage_feeds(raw: FeedRows) -> TypedFeeds:
     """Type the feeds once and store them, so that all later passes see the same rows and parse nothing."""
-    return TypedFeeds(*materialize_all(*conform_feeds(raw)))
-
-
-def _candidates(feeds: TypedFeeds) -> dict[str, DataFrame]:
-    model = normalize(feeds)
-    return model | {PANIER: materialize(model[PANIER])}
+    clients, catalog, lines = conform_feeds(raw)
+    return TypedFeeds(*materialize_all(clients, catalog, lines.drop(RECEIVED_AT)))
 
 
 def _file_report(report: QualityReport, archive: ReportArchive) -> str:
-    archive.save(report.frame)
+    archive.save(report.to_frame(archive.spark))
     logger.info("%s: %s", report.status, dict(report.status_counts))
     for check in report.blocking:
         logger.info("Blocking: %s (%d)", check.controle, check.nombre_anomalies)
     return archive.path(report.run_at)
 
 
-def report_on_feeds(feeds: TypedFeeds, archive: ReportArchive, run_at: datetime | None = None) -> QualityReport:
-    """Run the standard checks on staged feeds and file the report, without publishing anything."""
-    report = run_suite(checked_tables(_candidates(feeds), feeds.lines), standard_checks(), run_at)
+def report_on_feeds(
+    feeds: TypedFeeds, archive: ReportArchive, run_at: datetime | None = None, own_checks: Sequence[Check] = ()
+) -> QualityReport:
+    """Run the standard checks, then any of your own, on staged feeds and file the report. Nothing is published."""
+    report = run_suite(checked_tables(feeds), [*standard_checks(), *own_checks], run_at)
     _file_report(report, archive)
     return report
 
 
-def publish_feeds(feeds: TypedFeeds, to: Destinations, run_at: datetime | None = None) -> RunResult:
+def publish_feeds(
+    feeds: TypedFeeds, to: Destinations, run_at: datetime | None = None, own_checks: Sequence[Check] = ()
+) -> RunResult:
     """Check staged feeds, always file the report, and replace tables and exports only if the gate passes.
 
     A failed gate is a normal outcome. The stored tables' constraints are counted in the same passes as
     the checks and enforced before the first write. A run that stops at any point can simply be started
     again: until the tables switch, all at once, readers see the old ones, and exports follow the switch.
+
+    Args:
+        own_checks: Checks on the four tables or on TRANSACTIONS that follow the standard ones in the report.
     """
-    candidates, checks = _candidates(feeds), standard_checks()
-    graded = run_suite(checked_tables(candidates, feeds.lines), checks + constraint_checks(), run_at)
-    report = graded.first(len(checks))
+    tables, checks = checked_tables(feeds), [*standard_checks(), *own_checks]
+    report, constraints = run_suite(tables, checks + constraint_checks(DOUBTFUL_LINES), run_at).split(len(checks))
     report_path = _file_report(report, to.reports)
+    candidates = {name: tables[name].select(columns) for name, columns in TABLE_COLUMNS.items()}
     if not report.passed:
         return RunResult(report, report_path, candidates)
-    enforce(graded.checks[len(checks) :])
+    enforce(constraints)
     release = to.store.replace(candidates)
+    logger.info("Published %s", release)
     return RunResult(report, report_path, candidates, release, to.exports.write(candidates))
 
 
-def publish_files(spark: SparkSession, source: str, to: Destinations, run_at: datetime | None = None) -> RunResult:
+def publish_files(
+    spark: SparkSession, source: str, to: Destinations, run_at: datetime | None = None, own_checks: Sequence[Check] = ()
+) -> RunResult:
     """``publish_feeds`` for a folder of source files. An absent feed or an unreadable file raises."""
-    return publish_feeds(combine_feeds(load_delivery(spark, source)), to, run_at)
+    return publish_feeds(combine_feeds(load_delivery(spark, source)), to, run_at, own_checks)
 
 
 def load_tables(candidates: Tables, store: TableStore) -> QualityReport:
@@ -121,8 +145,8 @@ def load_tables(candidates: Tables, store: TableStore) -> QualityReport:
 
 def control_totals(model: Tables) -> DataFrame:
     """Each table's number of rows and the sum of one of its figures, to tell one release from another."""
-    figures = {CLIENT: "age", PRODUIT: "product_price_original", PANIER: "cart_price", LIGNE_PANIER: "products_price"}
-    return for_each_table(
-        {table: model[table].select(F.col(figure).cast(MONEY_TOTAL).alias("figure")) for table, figure in figures.items()},
-        lambda df: df.agg(F.count("*").alias("nombre_lignes"), money_sum("figure").alias("total")),
-    )
+    totals = {
+        table: model[table].agg(*named(nombre_lignes="count(*)", total=money_sum(as_total(figure))))
+        for table, figure in _CONTROL_FIGURES.items()
+    }
+    return stack_labelled(totals, "table_name")

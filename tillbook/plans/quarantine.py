@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import ReconciliationError
-from tillbook.model import LINE_FEED, LINE_NO, FeedRows
+from tillbook.model import LINE_FEED, LINE_NO, FeedRows, TypedFeeds
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack
 from tillbook.preparation.normalize import conform_feeds, split_lines
@@ -15,6 +15,14 @@ from tillbook.sources.store import TableStore
 QUARANTINE = "quarantine"
 
 
+def _judge_first_copies(feeds: TypedFeeds) -> DataFrame:
+    """The typed lines that are no resent copies, stored with ``accepted`` and, if not, the ``motif``."""
+    firsts = materialize(first_copies(feeds.lines))
+    faults = materialize(faulty_carts(firsts, {"client_id": feeds.clients, "product_id": feeds.catalog}))
+    reason = F.when(F.isnull("cart_id"), NO_CART).otherwise(F.col("motif"))
+    return materialize(lookup(firsts, faults, "cart_id").withColumns({"motif": reason, "accepted": reason.isNull()}))
+
+
 def quarantine_carts(raw: FeedRows, store: TableStore) -> DataFrame:
     """Store the sound carts as PANIER and LIGNE_PANIER, and the other lines, as received, beside them.
 
@@ -26,15 +34,10 @@ def quarantine_carts(raw: FeedRows, store: TableStore) -> DataFrame:
     Raises:
         ReconciliationError: Before anything is published, if the two parts do not add up to the feed.
     """
-    received, feeds = raw[LINE_FEED], conform_feeds(raw)
-    firsts = materialize(first_copies(feeds.lines))
-    faults = faulty_carts(firsts, {"client_id": feeds.clients, "product_id": feeds.catalog})
-    reason = F.when(F.isnull("cart_id"), NO_CART).otherwise(F.col("motif"))
-    judged = materialize(lookup(firsts, faults, "cart_id").withColumns({"motif": reason, "accepted": reason.isNull()}))
-
+    received, judged = raw[LINE_FEED], _judge_first_copies(conform_feeds(raw))
     accepted = judged.where("accepted")
-    verdicts = received.join(judged.select(LINE_NO, "accepted", "motif"), LINE_NO, "left")
-    quarantined = materialize(verdicts.fillna({"accepted": False}).where(~F.col("accepted")).fillna({"motif": RESENT}))
+    verdicts = received.join(judged.select(LINE_NO, "accepted", "motif"), LINE_NO, "left").fillna({"accepted": False})
+    quarantined = materialize(verdicts.where("NOT accepted").fillna({"motif": RESENT}))
 
     kept, held, total = run_together(received.sparkSession, accepted.count, quarantined.count, received.count)
     if kept + held != total:

@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.clients import client_sales, status_breakdown
 from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, PANIER, PRODUIT
-from tillbook.operators.profile import dimensions, for_each_table
+from tillbook.operators.profile import dimensions
+from tillbook.operators.reshape import for_each_table
 from tillbook.plans.analysis import analyse_sales
 from tillbook.plans.inspection import audit_feed_structure, diagnose_feeds
-from tillbook.plans.publish import Destinations, control_totals, load_tables, publish_feeds, report_on_feeds, stage_feeds
+from tillbook.plans.publish import (
+    Destinations,
+    control_totals,
+    load_tables,
+    publish_feeds,
+    report_on_feeds,
+    stage_feeds,
+)
 from tillbook.plans.quarantine import quarantine_carts
 from tillbook.plans.upsert import merge_carts, merge_clients
 from tillbook.quality.arrivals import month_end_reports
-from tillbook.quality.suite import tally_statuses
+from tillbook.quality.standard import checked_tables, standard_checks
+from tillbook.quality.suite import run_suite
 from tillbook.session import run_together, scratch_folder
 from tillbook.sources.data_folder import DataFolder
 
@@ -31,9 +40,10 @@ def quality_report(spark: SparkSession, data_dir: str, target: str | None = None
     return reports.read(report_on_feeds(stage_feeds(DataFolder(spark, data_dir).raw_feeds()), reports).run_at)
 
 
-def report_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The standard checks tallied by status, with the gate's verdict."""
-    return tally_statuses(quality_report(spark, data_dir, target))
+def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard checks tallied by status, with the gate's verdict. No report is filed."""
+    feeds = stage_feeds(DataFolder(spark, data_dir).raw_feeds())
+    return run_suite(checked_tables(feeds), standard_checks()).summary(spark)
 
 
 def report_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -47,7 +57,9 @@ def report_history(spark: SparkSession, data_dir: str, target: str | None = None
 def refresh_or_keep_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh a copy of the published tables from the feeds, and describe what readers find afterwards."""
     data, to = DataFolder(spark, data_dir), _destinations(spark, target)
-    feeds, _ = run_together(spark, lambda: stage_feeds(data.raw_feeds()), lambda: to.store.replace(data.published_model()))
+    feeds, _ = run_together(
+        spark, lambda: stage_feeds(data.raw_feeds()), lambda: to.store.replace(data.published_model())
+    )
     run = publish_feeds(feeds, to)
     offered = for_each_table(run.candidates, dimensions).select(
         "table_name", F.lit(run.report.status).alias("statut"), F.col("nombre_lignes").alias("candidate_rows")
@@ -60,7 +72,7 @@ def load_constrained_tables(spark: SparkSession, data_dir: str, target: str | No
     data = DataFolder(spark, data_dir)
     candidates = data.published_model(CLIENT, PANIER, LIGNE_PANIER) | {PRODUIT: data.edited_products()}
     report = load_tables(candidates, _destinations(spark, target).store)
-    graded = report.frame.select("categorie", "controle", "nombre_anomalies", F.lit(report.passed))
+    graded = report.to_frame(spark).select("categorie", "controle", "nombre_anomalies", F.lit(report.passed))
     return graded.toDF("table_name", "contrainte", "violations", "loaded")
 
 

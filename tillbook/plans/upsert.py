@@ -9,14 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.functions.money import money_sum
-from tillbook.functions.predicates import any_null, holds
+from tillbook.functions.predicates import any_null
 from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, LINE_NO, PANIER, TABLE_COLUMNS
-from tillbook.operators.conform import conform_beside_text
+from tillbook.operators.conform import conform
 from tillbook.operators.duplicates import count_copies, last_per_key
-from tillbook.operators.joins import lookup, without_key_in
+from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack
 from tillbook.preparation.normalize import cart_headers
+from tillbook.quality.conditions import INCOMPLETE_LINE
+from tillbook.quality.soundness import MISSING, NO_CART
 from tillbook.session import materialize
 from tillbook.sources.store import TableStore
 
@@ -36,50 +39,59 @@ class MergeResult:
     set_aside_path: str
 
 
+def _sort_out_clients(raw_clients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed records to merge, one per id, and the records to set aside, as received with their ``motif``."""
+    key, *attributes = columns = TABLE_COLUMNS[CLIENT]
+    records = conform(raw_clients.withColumn("given", F.struct("*")), CLIENT_FEED.schema, keep=["given"])
+    usable = records.select(columns).dropna().distinct()
+    versions = materialize(count_copies(usable, [key], **{name: f"min({name})" for name in attributes}))
+
+    judged = lookup(records, versions.where("copies > 1").select(key, "copies"), key)
+    reason = f"CASE WHEN {any_null(columns)} THEN 'unusable' WHEN copies > 1 THEN 'ambiguous' END"
+    set_aside = judged.select("given.*", *named(motif=reason)).dropna(subset="motif")
+    return versions.where("copies = 1").select(columns), set_aside
+
+
 def merge_clients(store: TableStore, raw_clients: DataFrame) -> MergeResult:
     """Add or replace clients by id. Nobody is deleted.
 
     A record with a null typed value is ``unusable``. Differing usable records of one id are all
     ``ambiguous``, since nothing says which is right.
     """
-    columns = TABLE_COLUMNS[CLIENT]
-    records = materialize(conform_beside_text(raw_clients, CLIENT_FEED.schema))
-    usable = records.select(columns).dropna().distinct()
-    versions = materialize(count_copies(usable, ["client_id"], *(F.min(name).alias(name) for name in columns[1:])))
-    accepted, ambiguous = versions.where("copies = 1").select(columns), versions.where("copies > 1")
+    accepted, set_aside = _sort_out_clients(raw_clients)
+    before = store.table(CLIENT)
+    merged = stack([before.join(accepted, "client_id", "left_anti"), accepted])
+    release = store.replace({CLIENT: merged, SET_ASIDE: set_aside})
 
-    reason = F.when(any_null(columns), "unusable").when(F.isnotnull("copies"), "ambiguous")
-    judged = lookup(records, ambiguous.select("client_id", "copies"), "client_id")
-    set_aside = judged.select("given.*", reason.alias("motif")).dropna(subset="motif")
+    row = f"struct({', '.join(before.columns)})"
+    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old != {row} THEN 'updated' ELSE 'unchanged' END"
+    compared = store.table(CLIENT).join(before.select("client_id", *named(old=row)), "client_id", "left")
+    return MergeResult(compared.select(*before.columns, *named(action=action)), f"{release}/{SET_ASIDE}")
 
-    before = store.read()[CLIENT]
-    merged = before.join(accepted, "client_id", "left_anti").unionByName(accepted)
-    release = store.replace({CLIENT: merged, SET_ASIDE: set_aside})
 
-    old = before.select("client_id", F.struct(*columns).alias("old"))
-    action = F.when(F.isnull("old"), "inserted").when(F.col("old") != F.struct(*columns), "updated").otherwise("unchanged")
-    after = store.read()[CLIENT].join(old, "client_id", "left").select(*columns, action.alias("action"))
-    return MergeResult(after, f"{release}/{SET_ASIDE}")
+def _sort_out_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed lines to merge, one per id, and the lines to set aside, as received with their ``motif``."""
+    lines = conform(raw_lines, LINE_FEED.schema, keep=[LINE_NO])
+    refused = materialize(lines.where(INCOMPLETE_LINE).select("cart_id").distinct())
+    sound = lookup(lines, refused, "cart_id", "left_anti", match_null=True)
+    set_aside = lookup(raw_lines, refused, "cart_id", "left_semi", match_null=True)
+    reason = F.when(F.isnull("cart_id"), NO_CART).otherwise(MISSING)
+    return materialize(last_per_key(sound, ["trsx_id"], LINE_NO)), set_aside.withColumn("motif", reason)
 
 
 def _cart_overview(carts: DataFrame, lines: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each cart with its number of lines, their total, and whether the merge inserted, replaced or kept it."""
     evidence = [
-        lines.select("cart_id", "products_price", F.lit(True).alias("is_line")),
-        before.select("cart_id", F.lit(True).alias("was_there")),
-        incoming.select("cart_id", F.lit(True).alias("came_in")),
+        lines.selectExpr("cart_id", "products_price", "true AS is_line"),
+        before.selectExpr("cart_id", "true AS was_there"),
+        incoming.selectExpr("cart_id", "true AS came_in"),
     ]
-    came_in, was_there = (holds(F.bool_or(name)) for name in ("came_in", "was_there"))
-    facts = (
-        stack(evidence, fill_missing=True)
-        .groupBy("cart_id")
-        .agg(
-            F.count("is_line").alias("nombre_lignes"),
-            money_sum("products_price").alias("total_lignes"),
-            F.when(~came_in, "kept").when(was_there, "replaced").otherwise("inserted").alias("action"),
-        )
+    figures = named(
+        nombre_lignes="count(is_line)",
+        total_lignes=money_sum("products_price"),
+        action="CASE WHEN count(came_in) = 0 THEN 'kept' WHEN count(was_there) = 0 THEN 'inserted' ELSE 'replaced' END",
     )
-    return carts.join(facts, "cart_id")
+    return carts.join(stack(evidence, fill_missing=True).groupBy("cart_id").agg(*figures), "cart_id")
 
 
 def merge_carts(store: TableStore, raw_lines: DataFrame) -> MergeResult:
@@ -88,23 +100,19 @@ def merge_carts(store: TableStore, raw_lines: DataFrame) -> MergeResult:
     Lines without a cart (``no_cart``) and carts with a null typed value on any line (``missing``) are set
     aside. Of lines sharing an id the last one counts, and it also displaces a published line of that id.
     """
-    lines = materialize(conform_beside_text(raw_lines, LINE_FEED.schema, keep=[LINE_NO]))
-    incomplete = lines.where(any_null(LINE_FEED.columns)).select("cart_id", F.lit("missing").alias("motif")).distinct()
-    judged = lookup(lines, materialize(incomplete), "cart_id").withColumn(
-        "motif", F.when(F.isnull("cart_id"), "no_cart").otherwise(F.col("motif"))
-    )
-    sound = judged.where(F.isnull("motif")).select(LINE_NO, *LINE_FEED.columns)
-    kept = materialize(last_per_key(sound, ["trsx_id"], LINE_NO))
+    kept, set_aside = _sort_out_lines(raw_lines)
     incoming = materialize(cart_headers(kept))
 
-    before = store.read()
-    surviving_lines = without_key_in(before[LIGNE_PANIER], incoming, "cart_id").join(kept, "trsx_id", "left_anti")
+    before = store.read(PANIER, LIGNE_PANIER)
+    other_carts = before[PANIER].join(incoming, "cart_id", "left_anti")
+    other_lines = lookup(before[LIGNE_PANIER], incoming, "cart_id", "left_anti").join(kept, "trsx_id", "left_anti")
     release = store.replace(
         {
-            PANIER: before[PANIER].join(incoming, "cart_id", "left_anti").unionByName(incoming),
-            LIGNE_PANIER: surviving_lines.unionByName(kept.select(TABLE_COLUMNS[LIGNE_PANIER])),
-            SET_ASIDE: judged.dropna(subset="motif").select("given.*", "motif"),
+            PANIER: stack([other_carts, incoming]),
+            LIGNE_PANIER: stack([other_lines, kept.select(TABLE_COLUMNS[LIGNE_PANIER])]),
+            SET_ASIDE: set_aside,
         }
     )
-    after = store.read()
-    return MergeResult(_cart_overview(after[PANIER], after[LIGNE_PANIER], before[PANIER], incoming), f"{release}/{SET_ASIDE}")
+    after = store.read(PANIER, LIGNE_PANIER)
+    overview = _cart_overview(after[PANIER], after[LIGNE_PANIER], before[PANIER], incoming)
+    return MergeResult(overview, f"{release}/{SET_ASIDE}")

@@ -1,8 +1,9 @@
 """Type the feeds and normalise them into the four tables. Nothing is repaired or dropped on the way."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import literal
 from tillbook.model import (
     CLIENT,
     CLIENT_FEED,
@@ -27,6 +28,9 @@ from tillbook.operators.conform import conform
 from tillbook.operators.duplicates import first_per_key
 from tillbook.operators.reshape import stack
 
+# The catalogue rows whose price can be held against a sale price: internal, and in the currency of the tills.
+COMPARABLE_WITH_SALES = f"product_source = {literal(INTERNAL)} AND currency_original = {literal(HOME_CURRENCY)}"
+
 
 def conform_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Give a feed its declared types, keeping each row's place and time of arrival where it has them."""
@@ -47,11 +51,6 @@ def merge_catalog(internal: DataFrame, external: DataFrame) -> DataFrame:
     return stack([tag_source(internal, INTERNAL), tag_source(external, EXTERNAL)])
 
 
-def is_comparable_with_sales() -> Column:
-    """Whether a catalogue row is internal and in the currency of the tills, so its price can be compared."""
-    return (F.col("product_source") == INTERNAL) & (F.col("currency_original") == HOME_CURRENCY)
-
-
 def as_product_feed(catalog: DataFrame) -> DataFrame:
     """The catalogue with the columns of a product feed, whichever feed a row came from."""
     return catalog.withColumnRenamed("product_price_original", "product_price").select(INTERNAL_FEED.columns)
@@ -63,12 +62,16 @@ def combine_feeds(typed: FeedRows) -> TypedFeeds:
 
 
 def conform_feeds(raw: FeedRows) -> TypedFeeds:
+    """Type all four feeds and merge the two product feeds."""
     return combine_feeds({feed: conform_feed(rows, feed) for feed, rows in raw.items()})
 
 
-def cart_headers(lines: DataFrame) -> DataFrame:
-    """PANIER: one row per cart id, null counting as one, taken whole from the cart's first line."""
-    return first_per_key(lines.select(*TABLE_COLUMNS[PANIER], LINE_NO), ["cart_id"], LINE_NO).drop(LINE_NO)
+def cart_headers(lines: DataFrame, **more: str) -> DataFrame:
+    """PANIER: one row per cart id, null counting as one, taken whole from the cart's first line.
+
+    Further SQL aggregates over a cart's lines, given by name, are computed in the same pass.
+    """
+    return first_per_key(lines, ["cart_id"], LINE_NO, TABLE_COLUMNS[PANIER], **more)
 
 
 def split_lines(lines: DataFrame) -> dict[str, DataFrame]:

@@ -1,28 +1,27 @@
 """Catalogue prices over time, and how sale prices compare with them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import STRICT, Tolerance
-from tillbook.model import HOME_CURRENCY, LINE_NO, MONEY_TOTAL
+from tillbook.functions.expressions import literal, named
+from tillbook.functions.money import STRICT, Tolerance, as_total
+from tillbook.model import HOME_CURRENCY, LINE_NO
 from tillbook.operators.duplicates import last_per_key
 from tillbook.operators.joins import lookup_as_of, lookup_unique
-from tillbook.preparation.normalize import is_comparable_with_sales
+from tillbook.preparation.normalize import COMPARABLE_WITH_SALES
+
+# Among a product's prices the later date wins, then the home currency, then the greater price.
+_PRECEDENCE = f"struct(price_date, currency_original = {literal(HOME_CURRENCY)}, product_price_original)"
 
 
 def _usable_prices(catalog: DataFrame) -> DataFrame:
-    usable = catalog.dropna(subset=["product_id", "price_date"]).where(F.col("product_price_original") > 0)
+    usable = catalog.dropna(subset=["product_id", "price_date"]).where("product_price_original > 0")
     return usable.select("product_id", "price_date", "product_price_original", "currency_original")
 
 
-def _precedence() -> Column:
-    """The later date wins, then the home currency, then the greater price."""
-    return F.struct("price_date", F.col("currency_original") == HOME_CURRENCY, "product_price_original")
-
-
 def dated_prices(catalog: DataFrame) -> DataFrame:
     """One price per product and date, from the catalogue rows that have an id, a date and a positive price."""
-    return last_per_key(_usable_prices(catalog), ["product_id", "price_date"], _precedence())
+    return last_per_key(_usable_prices(catalog), ["product_id", "price_date"], _PRECEDENCE)
 
 
 def price_periods(catalog: DataFrame) -> DataFrame:
@@ -45,18 +44,16 @@ def price_periods(catalog: DataFrame) -> DataFrame:
 
 def compare_with_price_in_force(lines: DataFrame, catalog: DataFrame, tolerance: Tolerance = STRICT) -> DataFrame:
     """Each line beside the internal price in force on its date, which tells a discount from an outdated price."""
-    history = dated_prices(catalog.where(is_comparable_with_sales())).select(
-        "product_id", F.col("product_price_original").alias("product_price"), "price_date"
-    )
+    internal = dated_prices(catalog.where(COMPARABLE_WITH_SALES))
+    history = internal.selectExpr("product_id", "product_price_original AS product_price", "price_date")
     sales = lines.select(LINE_NO, "product_id", "date", "price")
-    paid, listed = F.col("price"), F.col("product_price")
-    verdict = (
-        F.when(paid.isNull() | listed.isNull(), "unknown")
-        .when(~tolerance.rejects(paid, listed), "same")
-        .when(paid < listed, "below")
-        .otherwise("above")
-    )
-    return lookup_as_of(sales, history, "product_id", "date", "price_date").withColumn("verdict", verdict)
+    verdict = f"""CASE
+        WHEN price IS NULL OR product_price IS NULL THEN 'unknown'
+        WHEN NOT {tolerance.rejects("price", "product_price")} THEN 'same'
+        WHEN price < product_price THEN 'below'
+        ELSE 'above'
+    END"""
+    return lookup_as_of(sales, history, "product_id", "date", "price_date").select("*", *named(verdict=verdict))
 
 
 def attach_catalog_price(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,8 +67,7 @@ def attach_catalog_price(lines: DataFrame, products: DataFrame) -> DataFrame:
         products.select("product_id", "product_price_original", "currency_original", "price_date"),
         "product_id",
     )
-    gap = F.col("price") - F.col("product_price_original")
-    return priced.withColumn("ecart_prix_catalogue", gap.cast(MONEY_TOTAL))
+    return priced.select("*", *named(ecart_prix_catalogue=as_total("price - product_price_original")))
 
 
 def catalog_changes(products: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -85,12 +81,11 @@ def catalog_changes(products: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         return rows.select("product_id", state.alias(side))
 
-    latest = last_per_key(_usable_prices(catalog), ["product_id"], _precedence())
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    latest = last_per_key(_usable_prices(catalog), ["product_id"], _PRECEDENCE)
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     return (
         states(products, "old")
         .join(states(latest, "new"), "product_id", "full")
-        .where(~old.eqNullSafe(new))
-        .select("product_id", change.alias("changement"), "old.*", "new.*")
+        .where("old IS DISTINCT FROM new")
+        .select("product_id", *named(changement=change), "old.*", "new.*")
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import CLIENT_FEED, INTERNAL, INTERNAL_FEED, LINE_FEED, LINE_NO, PRODUIT
-from tillbook.operators.profile import defects, for_each_table
+from tillbook.operators.profile import defects
+from tillbook.operators.reshape import for_each_table
 from tillbook.preparation import prices
-from tillbook.preparation.normalize import cart_headers, is_comparable_with_sales, normalize, tag_source
+from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, cart_headers, normalize, tag_source
 from tillbook.sources.data_folder import DataFolder
 
 
@@ -27,7 +28,7 @@ def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue prices that sale prices can be held against: internal products, priced in euros."""
     catalog = DataFolder(spark, data_dir).catalog()
-    return catalog.where(is_comparable_with_sales()).select("product_id", "product_price_original")
+    return catalog.where(COMPARABLE_WITH_SALES).select("product_id", "product_price_original")
 
 
 def extract_carts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.functions.money import cents
 from tillbook.model import EXTERNAL_FEED, FEEDS, INTERNAL_FEED, FeedRows
 from tillbook.operators import profile
 from tillbook.operators.ordering import top_k
+from tillbook.operators.reshape import for_each_table
 
 # Both product feeds stacked, as profiles and audits name them.
 CATALOG = "catalog"
@@ -18,66 +20,66 @@ def feed_tables(feeds: FeedRows) -> dict[str, DataFrame]:
 
 
 def feed_tables_with_catalog(feeds: FeedRows) -> dict[str, DataFrame]:
+    """``feed_tables``, and the two product feeds stacked as one more."""
     tables = feed_tables(feeds)
     return tables | {CATALOG: tables[INTERNAL_FEED.table].unionByName(tables[EXTERNAL_FEED.table])}
 
 
 def feed_dimensions(raw: FeedRows) -> DataFrame:
-    return profile.for_each_table(feed_tables(raw), profile.dimensions)
+    """The numbers of rows and columns of each feed."""
+    return for_each_table(feed_tables(raw), profile.dimensions)
 
 
 def feed_columns(raw: FeedRows) -> DataFrame:
     """The exact profile of every feed column, on the text as given."""
-    return profile.for_each_table(feed_tables(raw), profile.column_profile, "dataset")
+    return for_each_table(feed_tables(raw), profile.column_profile, "dataset")
 
 
 def feed_keys(raw: FeedRows) -> DataFrame:
     """Whether each feed's id, and the product id once the feeds are merged, can be a primary key."""
-    return profile.for_each_table(feed_tables_with_catalog(raw), lambda df: profile.key_profile(df, df.columns[0]))
+    return for_each_table(feed_tables_with_catalog(raw), lambda df: profile.key_profile(df, df.columns[0]))
 
 
 def cart_cardinalities(lines: DataFrame) -> DataFrame:
     """How many distinct products and clients a cart has."""
-    return profile.distinct_per_group(
-        lines, "cart_id", ["product_id", "client_id"], groups="nombre_paniers", multiples="paniers_multiples"
-    )
+    sizes = profile.distinct_per_group(lines, "cart_id", ["product_id", "client_id"])
+    return sizes.withColumnsRenamed({"groups": "nombre_paniers", "several": "paniers_multiples"})
 
 
 def widest_carts(lines: DataFrame, k: int = 10) -> DataFrame:
     """The carts with the most distinct products."""
-    widths = lines.dropna(subset="cart_id").groupBy("cart_id").agg(F.count_distinct("product_id").alias("nombre_produits"))
+    widths = lines.dropna(subset="cart_id").groupBy("cart_id").agg(*named(nombre_produits="count(DISTINCT product_id)"))
     return top_k(widths, k, [F.desc("nombre_produits"), "cart_id"])
 
 
 def price_histories(catalog: DataFrame) -> DataFrame:
     """Per product: its catalogue rows, distinct prices and distinct price dates."""
-    return (
-        catalog.dropna(subset="product_id")
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("nombre_lignes"),
-            F.count_distinct("product_price_original").alias("nombre_prix"),
-            F.count_distinct("price_date").alias("nombre_dates"),
-        )
+    counts = named(
+        nombre_lignes="count(*)",
+        nombre_prix="count(DISTINCT product_price_original)",
+        nombre_dates="count(DISTINCT price_date)",
     )
+    return catalog.dropna(subset="product_id").groupBy("product_id").agg(*counts)
 
 
 def price_history_tally(catalog: DataFrame) -> DataFrame:
     """One row: how many products there are, and how many have several rows, prices and dates."""
-    return price_histories(catalog).agg(
-        F.count("*").alias("nombre_produits"),
-        F.count_if(F.col("nombre_lignes") > 1).alias("plusieurs_lignes"),
-        F.count_if(F.col("nombre_prix") > 1).alias("plusieurs_prix"),
-        F.count_if(F.col("nombre_dates") > 1).alias("plusieurs_dates"),
+    counts = named(
+        nombre_produits="count(*)",
+        plusieurs_lignes="count_if(nombre_lignes > 1)",
+        plusieurs_prix="count_if(nombre_prix > 1)",
+        plusieurs_dates="count_if(nombre_dates > 1)",
     )
+    return price_histories(catalog).agg(*counts)
 
 
 def longest_price_histories(catalog: DataFrame, k: int = 20) -> DataFrame:
+    """The products with the most catalogue rows, then the most prices, then the most price dates."""
     order = [F.desc("nombre_lignes"), F.desc("nombre_prix"), F.desc("nombre_dates"), "product_id"]
     return top_k(price_histories(catalog), k, order)
 
 
 def line_drift(published_lines: DataFrame, lines: DataFrame) -> DataFrame:
     """How incoming quantities, prices and line totals spread over the deciles of the published ones."""
-    measures = {"amount": F.col("amount"), "price": cents(F.col("price")), "products_price": cents(F.col("products_price"))}
+    measures = {"amount": "amount", "price": cents("price"), "products_price": cents("products_price")}
     return profile.distribution_shift(published_lines, lines, measures)

@@ -1,12 +1,11 @@
 """Ready-made profiles of the feeds. Each takes a session and a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.model import CLIENT, CLIENT_FEED, FEEDS, LIGNE_PANIER, LINE_FEED, LINE_NO, PRODUIT, TRANSACTIONS
 from tillbook.operators import profile
 from tillbook.operators.ordering import head_and_tail
-from tillbook.operators.reshape import stack
+from tillbook.operators.reshape import for_each_table, stack_labelled
 from tillbook.operators.sampling import sample_groups
 from tillbook.preparation.normalize import as_product_feed
 from tillbook.profiling import feeds
@@ -30,7 +29,7 @@ def audit_sample_carts(spark: SparkSession, data_dir: str, rate: float = 0.05, s
 def table_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of each feed and each published table."""
     data = DataFolder(spark, data_dir)
-    return profile.for_each_table(feeds.feed_tables(data.raw_feeds()) | data.published_model(), profile.dimensions)
+    return for_each_table(feeds.feed_tables(data.raw_feeds()) | data.published_model(), profile.dimensions)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile for very large feeds: exact rows and nulls, estimated distinct values."""
     tables = feeds.feed_tables(DataFolder(spark, data_dir).raw_feeds())
-    return profile.for_each_table(tables, profile.estimated_column_profile, "dataset")
+    return for_each_table(tables, profile.estimated_column_profile, "dataset")
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -57,15 +56,13 @@ def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
         PRODUIT: as_product_feed(typed.catalog),
         TRANSACTIONS: typed.lines.select(LINE_FEED.columns),
     }
-    return profile.for_each_table(tables, profile.null_counts)
+    return for_each_table(tables, profile.null_counts)
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date and number column, how many values were already missing and how many typing lost."""
     raw = DataFolder(spark, data_dir).raw_feeds()
-    return stack(
-        profile.typing_losses(raw[feed], feed.schema).select(F.lit(feed.table).alias("feed"), "*") for feed in FEEDS
-    )
+    return stack_labelled({feed.table: profile.typing_losses(raw[feed], feed.schema) for feed in FEEDS}, "feed")
 
 
 def key_summary(spark: SparkSession, data_dir: str) -> DataFrame:

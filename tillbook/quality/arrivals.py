@@ -1,14 +1,16 @@
 """The quality of the lines by when they arrived: day by day, and as the feed grew."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.predicates import fails
+from tillbook.functions.expressions import literal, named
+from tillbook.functions.predicates import count_true, fails
 from tillbook.model import RECEIVED_AT
+from tillbook.operators.duplicates import count_copies
 from tillbook.operators.reshape import as_rows
 from tillbook.quality import conditions
 from tillbook.quality.standard import standard_checks
-from tillbook.quality.suite import describe_checks, gate_status
+from tillbook.quality.suite import CONFORMING, FAILURE, SUCCESS, Check
 
 # The standard checks on quantity, unit price and line total. They judge each line on its own, so their
 # counts add up over time.
@@ -20,43 +22,51 @@ def grade_arrival_days(lines: DataFrame) -> DataFrame:
 
     Line ids, quantities, prices and line totals block; a sale date other than the day of arrival warns.
     """
-    day = F.to_date(RECEIVED_AT)
-    line_faults = {
-        "bad_amount": conditions.bad_amount(),
-        "bad_price": conditions.bad_price(),
-        "bad_total": conditions.bad_line_total(),
-        "untimely": fails(F.col("date") == day),
-    }
-    blocking, warning = ["bad_key", "bad_amount", "bad_price", "bad_total"], ["untimely"]
-    per_id = lines.groupBy(day.alias("jour"), "trsx_id").agg(
-        F.count("*").alias("copies"),
-        (F.isnull("trsx_id") | (F.count("*") > 1)).alias("bad_key"),
-        *(F.bool_or(fault).alias(name) for name, fault in line_faults.items()),
+    per_id = count_copies(
+        lines.withColumn("jour", F.to_date(RECEIVED_AT)),
+        ["jour", "trsx_id"],
+        bad_key="trsx_id IS NULL OR count(*) > 1",
+        bad_amount=f"bool_or({conditions.BAD_AMOUNT})",
+        bad_price=f"bool_or({conditions.BAD_PRICE})",
+        bad_total=f"bool_or({conditions.bad_line_total()})",
+        untimely=f"bool_or({fails('date = jour')})",
     )
-    failed, warned = (sum(F.bool_or(name).cast("int") for name in names) for names in (blocking, warning))
-    return per_id.groupBy("jour").agg(
-        F.sum("copies").alias("nombre_lignes"),
-        (len(blocking + warning) - failed - warned).alias("controles_conformes"),
-        failed.alias("controles_anomalie"),
-        warned.alias("controles_avertissement"),
-        gate_status(failed).alias("statut"),
+    blocking, warning = ["bad_key", "bad_amount", "bad_price", "bad_total"], ["untimely"]
+    failed, warned = (count_true(f"bool_or({name})" for name in names) for names in (blocking, warning))
+    grades = named(
+        nombre_lignes="sum(copies)",
+        controles_conformes=f"{len(blocking + warning)} - {failed} - {warned}",
+        controles_anomalie=failed,
+        controles_avertissement=warned,
+        statut=f"if({failed} > 0, {literal(FAILURE)}, {literal(SUCCESS)})",
     )
+    return per_id.groupBy("jour").agg(*grades)
+
+
+def _month_end_row(number: int, check: Check) -> dict[str, str]:
+    return {
+        "check_no": literal(number),
+        "date_execution": "timestamp(add_months(month, 1))",
+        "controle": literal(check.label),
+        "categorie": literal(check.category),
+        "nombre_anomalies": f"so_far_{number}",
+        "statut": f"if(so_far_{number} = 0, {literal(CONFORMING)}, {literal(check.status_if_broken)})",
+        "criticite": literal(check.severity),
+        "commentaire": literal(check.comment),
+    }
 
 
 def month_end_reports(lines: DataFrame) -> DataFrame:
     """The line checks as a run at the end of each month of arrivals reports them, over all lines so far.
 
-    One scan serves every run: anomalies are counted per month and then accumulated.
+    One scan serves every run: anomalies are counted per month, and a window over the months adds them up.
     """
-    suite = standard_checks()
-    checks = {number: suite[number - 1] for number in LINE_CHECKS}
-    per_month = lines.groupBy(F.trunc(F.to_date(RECEIVED_AT), "month").alias("month")).agg(
-        *(F.count_if(check.rule.anomalies).alias(f"check_{number}") for number, check in checks.items())
-    )
-    new = per_month.select("month", as_rows({"check_no": number, "new": F.col(f"check_{number}")} for number in checks))
-    counts = new.select(
-        "check_no",
-        F.add_months("month", 1).cast("timestamp").alias("date_execution"),
-        F.sum("new").over(Window.partitionBy("check_no").orderBy("month")).alias("nombre_anomalies"),
+    checks = {number: check for number, check in enumerate(standard_checks(), 1) if number in LINE_CHECKS}
+    new = {f"new_{number}": f"count_if({check.rule.anomalies})" for number, check in checks.items()}
+    so_far = {f"so_far_{number}": f"sum(new_{number}) OVER (ORDER BY month)" for number in checks}
+    return (
+        lines.groupBy(*named(month=f"trunc(to_date({RECEIVED_AT}), 'month')"))
+        .agg(*named(**new))
+        .select("month", *named(**so_far))
+        .select(as_rows(_month_end_row(number, check) for number, check in checks.items()))
     )
-    return describe_checks(counts, checks)

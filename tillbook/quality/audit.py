@@ -3,15 +3,18 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.functions.money import LENIENT, Tolerance
 from tillbook.functions.predicates import fails, matches
 from tillbook.model import CLIENT_FEED, EXTERNAL_FEED, FEEDS, INTERNAL_FEED, LINE_FEED, TRANSACTIONS, FeedRows
-from tillbook.operators.reshape import stack
+from tillbook.operators.duplicates import rows_with_doubtful_key
+from tillbook.operators.reshape import stack_labelled
 from tillbook.preparation.normalize import conform_feed
 from tillbook.profiling.feeds import CATALOG, feed_tables_with_catalog
 from tillbook.quality import conditions, rules
+from tillbook.quality.evaluation import tally
+from tillbook.quality.standard import DOUBTFUL_LINES
 
 _ONE_CENT = Tolerance(absolute=0.01, relative=0)
 _CLIENTS, _LINES = CLIENT_FEED.table, LINE_FEED.table
@@ -22,12 +25,15 @@ def audit_structure(raw: FeedRows) -> DataFrame:
 
     Rows are compared as text. A cart that states no total has none that could be wrong.
     """
-    tables = feed_tables_with_catalog(raw) | {TRANSACTIONS: conform_feed(raw[LINE_FEED], LINE_FEED)}
-    stated = conditions.first_stated_cart_total()
-    unbalanced = stated.isNotNull() & _ONE_CENT.rejects(stated, conditions.computed_cart_total())
+    tables = feed_tables_with_catalog(raw)
+    tables[TRANSACTIONS] = conform_feed(raw[LINE_FEED], LINE_FEED)
+    tables[DOUBTFUL_LINES] = rows_with_doubtful_key(tables[_LINES], LINE_FEED.key)
+    repeats_of = {feed: feed.table for feed in FEEDS} | {LINE_FEED: DOUBTFUL_LINES}
+    stated = conditions.FIRST_STATED_CART_TOTAL
+    unbalanced = f"{stated} IS NOT NULL AND {_ONE_CENT.rejects(stated, conditions.COMPUTED_CART_TOTAL)}"
     metrics = [
-        *((feed.table, "surplus_rows", rules.surplus_copies(feed.table, feed.columns)) for feed in FEEDS),
-        *((feed.table, "surplus_keys", rules.surplus_copies(feed.table, [feed.key])) for feed in FEEDS),
+        *((feed.table, "surplus_rows", rules.surplus_copies(repeats_of[feed], feed.columns)) for feed in FEEDS),
+        *((feed.table, "surplus_keys", rules.surplus_copies(repeats_of[feed], [feed.key])) for feed in FEEDS),
         (CATALOG, "surplus_keys", rules.surplus_copies(CATALOG, ["product_id"])),
         (_LINES, "unknown_clients", rules.unknown_values(_LINES, "client_id", _CLIENTS)),
         (_LINES, "unknown_products", rules.unknown_values(_LINES, "product_id", CATALOG)),
@@ -38,7 +44,7 @@ def audit_structure(raw: FeedRows) -> DataFrame:
         (_LINES, "bad_line_totals", rules.rows_where(TRANSACTIONS, conditions.bad_line_total(LENIENT))),
         (_LINES, "bad_cart_totals", rules.per_key(TRANSACTIONS, "cart_id", unbalanced)),
     ]
-    return rules.tally(tables, metrics, ["subject", "metric"])
+    return tally(tables, metrics, ["subject", "metric"])
 
 
 def audit_values(raw: FeedRows) -> DataFrame:
@@ -48,18 +54,18 @@ def audit_values(raw: FeedRows) -> DataFrame:
     """
     tables = feed_tables_with_catalog({feed: conform_feed(raw[feed], feed) for feed in FEEDS})
     faults = [
-        *((_CLIENTS, column, fault) for column, fault in conditions.client_faults().items()),
-        (INTERNAL_FEED.table, "price_date", F.isnull("price_date")),
-        (EXTERNAL_FEED.table, "price_date", F.isnull("price_date")),
-        (CATALOG, "product_price", F.col("product_price") <= 0),
-        (_LINES, "date", F.isnull("date")),
-        (_LINES, "amount", F.col("amount") <= 0),
-        (_LINES, "price", F.col("price") <= 0),
-        (_LINES, "products_price", F.col("products_price") < 0),
-        (_LINES, "cart_price", F.col("cart_price") < 0),
+        *((_CLIENTS, column, fault) for column, fault in conditions.CLIENT_FAULTS.items()),
+        (INTERNAL_FEED.table, "price_date", "price_date IS NULL"),
+        (EXTERNAL_FEED.table, "price_date", "price_date IS NULL"),
+        (CATALOG, "product_price", "product_price <= 0"),
+        (_LINES, "date", "date IS NULL"),
+        (_LINES, "amount", "amount <= 0"),
+        (_LINES, "price", "price <= 0"),
+        (_LINES, "products_price", "products_price < 0"),
+        (_LINES, "cart_price", "cart_price < 0"),
     ]
-    entries = ((table, column, rules.rows_where(table, fault)) for table, column, fault in faults)
-    return rules.tally(tables, entries, ["subject", "colonne"], "nombre_anomalies")
+    entries = [(table, column, rules.rows_where(table, fault)) for table, column, fault in faults]
+    return tally(tables, entries, ["subject", "colonne"], "nombre_anomalies")
 
 
 def audit_ids(
@@ -70,12 +76,13 @@ def audit_ids(
     """Per id column, the rows whose whole id breaks the strict pattern and the relaxed one. Null breaks both."""
     tables = feed_tables_with_catalog(raw)
     owners = {"client_id": _CLIENTS, "product_id": CATALOG, "trsx_id": _LINES, "cart_id": _LINES}
-    return stack(
-        tables[owners[column]].agg(
-            F.lit(column).alias("colonne"),
-            F.count("*").alias("nombre_lignes"),
-            F.count_if(fails(matches(F.col(column), strict[column]))).alias("invalides_stricts"),
-            F.count_if(fails(matches(F.col(column), relaxed[column]))).alias("invalides_larges"),
+
+    def count(column: str) -> DataFrame:
+        counts = named(
+            nombre_lignes="count(*)",
+            invalides_stricts=f"count_if({fails(matches(column, strict[column]))})",
+            invalides_larges=f"count_if({fails(matches(column, relaxed[column]))})",
         )
-        for column in strict
-    )
+        return tables[owners[column]].agg(*counts)
+
+    return stack_labelled({column: count(column) for column in strict}, "colonne")

@@ -1,15 +1,13 @@
-"""What makes a client, a product, a line or a cart wrong.
+"""What makes a client, a product, a line or a cart wrong, as SQL over typed columns.
 
 Reports, audits, listings and streams all take their conditions from here, so their figures agree. No
 condition is ever null.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from tillbook.functions.expressions import literal
 from tillbook.functions.money import STRICT, Tolerance, money_sum
-from tillbook.functions.predicates import any_of, fails, holds, several_values
-from tillbook.model import ACTIVE, CURRENCY_OF_SOURCE, INACTIVE, LINE_NO
+from tillbook.functions.predicates import any_null, any_of, fails, one_of, several_values
+from tillbook.model import ACTIVE, CURRENCY_OF_SOURCE, INACTIVE, LINE_FEED, LINE_NO
 
 # The plausible ages, the client codes, and each id's prefix and original number of digits.
 AGE_RANGE = (0, 120)
@@ -20,73 +18,39 @@ ID_FORMATS = {"client_id": ("CLI", 4), "product_id": ("PRD", 4), "trsx_id": ("TR
 FIXED_WIDTH_IDS = {name: rf"{prefix}\d{{{digits}}}" for name, (prefix, digits) in ID_FORMATS.items()}
 GROWN_IDS = {name: rf"{prefix}\d{{{digits},}}" for name, (prefix, digits) in ID_FORMATS.items()}
 
-
-def client_faults() -> dict[str, Column]:
-    """By column, what is wrong with a typed client record."""
-    return {
-        "age": fails(F.col("age").between(*AGE_RANGE)),
-        "sexe": fails(F.col("sexe").isin(*SEXES)),
-        "status": fails(F.col("status").isin(*STATUSES)),
-        "opening_date": F.isnull("opening_date"),
-    }
-
-
-def bad_currency() -> Column:
-    return fails(F.col("currency_original").isin(*CURRENCY_OF_SOURCE.values()))
-
-
-def bad_source() -> Column:
-    return fails(F.col("product_source").isin(*CURRENCY_OF_SOURCE))
-
-
-def source_contradicts_currency() -> Column:
-    """A known source with any currency but its own, null included."""
-    return any_of(
-        holds(F.col("product_source") == source) & fails(F.col("currency_original") == currency)
-        for source, currency in CURRENCY_OF_SOURCE.items()
-    )
-
-
-def bad_catalog_price() -> Column:
-    return fails(F.col("product_price_original") > 0)
-
-
-def bad_amount() -> Column:
-    return fails(F.col("amount") > 0)
-
-
-def bad_price() -> Column:
-    """A null or negative unit price. A free line is legitimate."""
-    return fails(F.col("price") >= 0)
-
-
-def computed_line_total() -> Column:
-    return F.col("amount") * F.col("price")
-
-
-def bad_line_total(tolerance: Tolerance = STRICT) -> Column:
-    return tolerance.rejects(F.col("products_price"), computed_line_total())
-
-
-def cart_disagreements() -> dict[str, Column]:
-    """Aggregates: whether a cart's lines show several non-null clients, dates or totals."""
-    return {
-        "several_clients": several_values("client_id"),
-        "several_dates": several_values("date"),
-        "several_totals": several_values("cart_price"),
-    }
-
-
-def computed_cart_total() -> Column:
-    """Aggregate: the sum of a cart's line totals, 0 if it has none."""
-    return money_sum("products_price")
-
-
-def first_cart_total() -> Column:
-    """Aggregate: the total on a cart's first line, even if null. This is the one that gets published."""
-    return F.min_by("cart_price", LINE_NO)
-
-
-def first_stated_cart_total() -> Column:
-    """Aggregate: the first total that any of a cart's lines states."""
-    return F.min_by("cart_price", F.when(F.isnotnull("cart_price"), F.col(LINE_NO)))
+CLIENT_FAULTS = {
+    "age": fails("age BETWEEN {} AND {}".format(*AGE_RANGE)),
+    "sexe": fails(one_of("sexe", SEXES)),
+    "status": fails(one_of("status", STATUSES)),
+    "opening_date": "opening_date IS NULL",
+}
+
+BAD_CURRENCY = fails(one_of("currency_original", CURRENCY_OF_SOURCE.values()))
+BAD_SOURCE = fails(one_of("product_source", CURRENCY_OF_SOURCE))
+BAD_CATALOG_PRICE = fails("product_price_original > 0")
+# A known source with any currency but its own, null included.
+WRONG_CURRENCY_FOR_SOURCE = any_of(
+    f"product_source <=> {literal(source)} AND NOT currency_original <=> {literal(currency)}"
+    for source, currency in CURRENCY_OF_SOURCE.items()
+)
+
+INCOMPLETE_LINE = any_null(LINE_FEED.columns)
+BAD_AMOUNT = fails("amount > 0")
+# A free line is legitimate.
+BAD_PRICE = fails("price >= 0")
+COMPUTED_LINE_TOTAL = "amount * price"
+
+# Aggregates over a cart's lines. The total of the first line is the one that gets published, even if it is null.
+COMPUTED_CART_TOTAL = money_sum("products_price")
+FIRST_CART_TOTAL = f"min_by(cart_price, {LINE_NO})"
+FIRST_STATED_CART_TOTAL = f"min_by(cart_price, if(cart_price IS NULL, NULL, {LINE_NO}))"
+CART_DISAGREEMENTS = {
+    "several_clients": several_values("client_id"),
+    "several_dates": several_values("date"),
+    "several_totals": several_values("cart_price"),
+}
+
+
+def bad_line_total(tolerance: Tolerance = STRICT) -> str:
+    """A line total that is not quantity times unit price, or a null in any of the three."""
+    return tolerance.rejects("products_price", COMPUTED_LINE_TOTAL)

@@ -4,29 +4,23 @@ Parquet enforces no key, reference or check, so tables are validated before the
 A null breaks only ``not_null``.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import Row
-from pyspark.sql import functions as F
-
 from tillbook.errors import ConstraintError
 from tillbook.functions.predicates import any_null
 from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, TABLE_COLUMNS, TABLE_KEYS
 from tillbook.quality import conditions, rules
-from tillbook.quality.suite import Check
+from tillbook.quality.suite import Check, QualityReport
 
 
-def constraint_checks() -> list[Check]:
-    """The constraints as blocking checks, each labelled with its name and categorised by its table."""
-    has_currency, has_source = F.isnotnull("currency_original"), F.isnotnull("product_source")
-    mismatched = conditions.bad_source() | conditions.source_contradicts_currency()
-    own_constraints = {
+def _own_constraints() -> dict[str, dict[str, rules.Rule]]:
+    has_currency, has_source = "currency_original IS NOT NULL", "product_source IS NOT NULL"
+    mismatched = f"({conditions.BAD_SOURCE} OR {conditions.WRONG_CURRENCY_FOR_SOURCE})"
+    return {
         CLIENT: {},
         PRODUIT: {
-            "price_positive": rules.rows_where(PRODUIT, F.col("product_price_original") <= 0),
-            "currency_domain": rules.rows_where(PRODUIT, has_currency & conditions.bad_currency()),
-            "source_domain": rules.rows_where(PRODUIT, has_source & conditions.bad_source()),
-            "source_currency": rules.rows_where(PRODUIT, has_currency & has_source & mismatched),
+            "price_positive": rules.rows_where(PRODUIT, "product_price_original <= 0"),
+            "currency_domain": rules.rows_where(PRODUIT, f"{has_currency} AND {conditions.BAD_CURRENCY}"),
+            "source_domain": rules.rows_where(PRODUIT, f"{has_source} AND {conditions.BAD_SOURCE}"),
+            "source_currency": rules.rows_where(PRODUIT, f"{has_currency} AND {has_source} AND {mismatched}"),
         },
         PANIER: {"client_exists": rules.foreign_key(PANIER, "client_id", CLIENT, nullable=True)},
         LIGNE_PANIER: {
@@ -34,19 +28,27 @@ def constraint_checks() -> list[Check]:
             "product_exists": rules.foreign_key(LIGNE_PANIER, "product_id", PRODUIT, nullable=True),
         },
     }
-    return [
-        Check(name, table, f"Constraint {name} of {table}.", rule)
-        for table, own in own_constraints.items()
-        for name, rule in {
+
+
+def constraint_checks(repeated_lines_in: str = LIGNE_PANIER) -> list[Check]:
+    """The constraints as blocking checks, each labelled with its name and categorised by its table.
+
+    Args:
+        repeated_lines_in: The table to search for repeated line ids, if a smaller one is known to hold them all.
+    """
+    checks = []
+    for table, own in _own_constraints().items():
+        searched = repeated_lines_in if table == LIGNE_PANIER else table
+        common = {
             "not_null": rules.rows_where(table, any_null(TABLE_COLUMNS[table])),
-            "primary_key": rules.per_key(table, TABLE_KEYS[table], F.count("*") - 1),
-            **own,
-        }.items()
-    ]
+            "primary_key": rules.per_key(searched, TABLE_KEYS[table], "count(*) - 1"),
+        }
+        checks += (Check(name, table, f"Constraint {name} of {table}.", rule) for name, rule in (common | own).items())
+    return checks
 
 
-def enforce(results: Iterable[Row]) -> None:
+def enforce(constraints: QualityReport) -> None:
     """Raise ConstraintError, naming each broken constraint, if any of the graded constraints has violations."""
-    broken = [f"{row.categorie}.{row.controle} ({row.nombre_anomalies})" for row in results if row.nombre_anomalies]
+    broken = [f"{check.categorie}.{check.controle} ({check.nombre_anomalies})" for check in constraints.blocking]
     if broken:
         raise ConstraintError(f"Broken constraints: {', '.join(broken)}.")

@@ -1,76 +1,95 @@
 """Sixteen tallies on the typed feeds before normalisation, each with the rows behind it."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.functions.money import LENIENT
-from tillbook.model import CLIENT, CLIENT_FEED, INTERNAL_FEED, LINE_FEED, LINE_NO, PRODUIT, TRANSACTIONS, TypedFeeds
-from tillbook.operators.reshape import stack
+from tillbook.functions.predicates import count_true
+from tillbook.model import (
+    CLIENT,
+    CLIENT_FEED,
+    INTERNAL_FEED,
+    LINE_FEED,
+    LINE_NO,
+    PRODUIT,
+    TRANSACTIONS,
+    Feed,
+    Tables,
+    TypedFeeds,
+)
+from tillbook.operators.duplicates import rows_with_doubtful_key
 from tillbook.preparation.normalize import as_product_feed
 from tillbook.quality import conditions, rules
+from tillbook.quality.evaluation import list_offenders, tally
 from tillbook.quality.rules import Rule
+from tillbook.quality.scopes import BROKEN_RULE, Groups
+from tillbook.quality.standard import DOUBTFUL_LINES
 
 _FEED_OF_TABLE = {CLIENT: CLIENT_FEED, PRODUIT: INTERNAL_FEED, TRANSACTIONS: LINE_FEED}
 
 
-def _tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
+def diagnostic_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
+    """The tables that the tallies and the listings both read, from staged feeds."""
+    lines = feeds.lines.select(LINE_NO, *LINE_FEED.columns)
     return {
         CLIENT: feeds.clients,
         PRODUIT: as_product_feed(feeds.catalog),
-        TRANSACTIONS: feeds.lines.select(LINE_NO, *LINE_FEED.columns),
+        TRANSACTIONS: lines,
+        DOUBTFUL_LINES: rows_with_doubtful_key(lines, LINE_FEED.key),
     }
 
 
-def _findings() -> list[tuple[str, str, Rule]]:
-    """Each metric with the rules that add up to it, and the name under which a rule's rows are listed."""
-    unbalanced = LENIENT.rejects(conditions.first_stated_cart_total(), conditions.computed_cart_total())
-    off_price = rules.close_to(TRANSACTIONS, "price", PRODUIT, "product_price", "product_id", LENIENT)
+def _repeat_metrics(table: str, feed: Feed) -> list[tuple[str, Rule]]:
+    return [
+        ("duplicate_rows", rules.all_copies(table, feed.columns)),
+        (f"{feed.key}_valid", rules.primary_key(table, feed.key)),
+    ]
+
+
+def _sales_metrics() -> list[tuple[str, Rule]]:
+    unbalanced = LENIENT.rejects(conditions.FIRST_STATED_CART_TOTAL, conditions.COMPUTED_CART_TOTAL)
     return [
-        *(("duplicate_rows", table, rules.all_copies(table, feed.columns)) for table, feed in _FEED_OF_TABLE.items()),
-        *((f"{feed.key}_valid", table, rules.primary_key(table, feed.key)) for table, feed in _FEED_OF_TABLE.items()),
-        ("unknown_clients", TRANSACTIONS, rules.foreign_key(TRANSACTIONS, "client_id", CLIENT, nullable=True)),
-        ("unknown_products", TRANSACTIONS, rules.foreign_key(TRANSACTIONS, "product_id", PRODUIT, nullable=True)),
-        ("multi_client_carts", TRANSACTIONS, rules.single_value(TRANSACTIONS, "cart_id", "client_id")),
-        ("multi_date_carts", TRANSACTIONS, rules.single_value(TRANSACTIONS, "cart_id", "date")),
-        ("multi_total_carts", TRANSACTIONS, rules.single_value(TRANSACTIONS, "cart_id", "cart_price")),
-        ("bad_amounts", TRANSACTIONS, rules.rows_where(TRANSACTIONS, conditions.bad_amount())),
-        ("bad_prices", TRANSACTIONS, rules.rows_where(TRANSACTIONS, conditions.bad_price())),
-        ("bad_line_totals", TRANSACTIONS, rules.rows_where(TRANSACTIONS, conditions.bad_line_total(LENIENT))),
-        ("bad_cart_totals", TRANSACTIONS, rules.per_key(TRANSACTIONS, "cart_id", unbalanced)),
-        ("catalog_price_gaps", TRANSACTIONS, off_price),
-        ("catalog_price_gaps", TRANSACTIONS, rules.foreign_key(TRANSACTIONS, "product_id", PRODUIT)),
-        ("sales_before_price_date", TRANSACTIONS, rules.not_before(TRANSACTIONS, "date", PRODUIT, "price_date", "product_id")),
+        ("unknown_clients", rules.foreign_key(TRANSACTIONS, "client_id", CLIENT, nullable=True)),
+        ("unknown_products", rules.foreign_key(TRANSACTIONS, "product_id", PRODUIT, nullable=True)),
+        ("multi_client_carts", rules.single_value(TRANSACTIONS, "cart_id", "client_id")),
+        ("multi_date_carts", rules.single_value(TRANSACTIONS, "cart_id", "date")),
+        ("multi_total_carts", rules.single_value(TRANSACTIONS, "cart_id", "cart_price")),
+        ("bad_amounts", rules.rows_where(TRANSACTIONS, conditions.BAD_AMOUNT)),
+        ("bad_prices", rules.rows_where(TRANSACTIONS, conditions.BAD_PRICE)),
+        ("bad_line_totals", rules.rows_where(TRANSACTIONS, conditions.bad_line_total(LENIENT))),
+        ("bad_cart_totals", rules.per_key(TRANSACTIONS, "cart_id", unbalanced)),
+        ("catalog_price_gaps", rules.close_to(TRANSACTIONS, "price", PRODUIT, "product_price", "product_id", LENIENT)),
+        ("catalog_price_gaps", rules.foreign_key(TRANSACTIONS, "product_id", PRODUIT)),
+        ("sales_before_price_date", rules.not_before(TRANSACTIONS, "date", PRODUIT, "price_date", "product_id")),
     ]
 
 
-def _columns_with_nulls(table: str, columns: list[str]) -> Rule:
-    affected = reduce(operator.add, (F.bool_or(F.isnull(name)).cast("int") for name in columns))
-    return Rule(rules.Groups(table, ()), affected)
+def _metrics() -> dict[str, list[tuple[str, Rule]]]:
+    """For each table, the rules on its rows with the metric that each one adds to."""
+    return {
+        CLIENT: _repeat_metrics(CLIENT, CLIENT_FEED),
+        PRODUIT: _repeat_metrics(PRODUIT, INTERNAL_FEED),
+        TRANSACTIONS: _repeat_metrics(DOUBTFUL_LINES, LINE_FEED) + _sales_metrics(),
+    }
 
 
-def diagnostic_tallies(feeds: TypedFeeds) -> DataFrame:
+def diagnostic_tallies(tables: Tables) -> DataFrame:
     """One row per ``metric``. A metric ending in ``_valid`` is 1 for a sound key and 0 otherwise."""
-    entries = [
-        *(("columns_with_nulls", _columns_with_nulls(table, feed.columns)) for table, feed in _FEED_OF_TABLE.items()),
-        *((metric, rule) for metric, _, rule in _findings()),
-    ]
-    count = F.col("nombre")
-    figure = F.when(F.col("metric").endswith("_valid"), (count == 0).cast("bigint")).otherwise(count)
-    return rules.tally(_tables(feeds), entries, ["metric"]).withColumn("nombre", figure)
+    entries = [metric for metrics in _metrics().values() for metric in metrics]
+    for table, feed in _FEED_OF_TABLE.items():
+        affected_columns = count_true(f"bool_or({name} IS NULL)" for name in feed.columns)
+        entries.append(("columns_with_nulls", Rule(Groups(table, ()), affected_columns)))
+    figure = "if(endswith(metric, '_valid'), bigint(nombre = 0), nombre)"
+    return tally(tables, entries, ["metric"]).selectExpr("metric", f"{figure} AS nombre")
 
 
-def diagnostic_listings(feeds: TypedFeeds) -> dict[str, DataFrame]:
+def diagnostic_listings(tables: Tables) -> dict[str, DataFrame]:
     """For CLIENT, PRODUIT and TRANSACTIONS, the offending rows, each with the ``metric`` that it counts in.
 
     They come from the same rules as the tallies. A cart is listed with all its lines, and a line that
     conflicts with the catalogue once per catalogue row, with that row's columns.
     """
-    tables = _tables(feeds)
-    incomplete = [("columns_with_nulls", table, rules.missing_cells(table, feed.columns)) for table, feed in _FEED_OF_TABLE.items()]
-    listings = {table: [] for table in tables}
-    for metric, table, rule in incomplete + _findings():
-        listings[table].append(rule.offenders(tables).select(F.lit(metric).alias("metric"), "*"))
-    return {table: stack(parts, fill_missing=True) for table, parts in listings.items()}
+    listings = {}
+    for table, metrics in _metrics().items():
+        incomplete = ("columns_with_nulls", rules.missing_cells(table, _FEED_OF_TABLE[table].columns))
+        listings[table] = list_offenders(tables, [incomplete, *metrics]).withColumnRenamed(BROKEN_RULE, "metric")
+    return listings

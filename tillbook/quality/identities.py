@@ -14,8 +14,8 @@ def look_alike_clients(clients: DataFrame) -> DataFrame:
     """
     name = F.lower(F.trim(F.regexp_replace("name", r"\s+", " "))).alias("nom_normalise")
     people = clients.select("client_id", name, "age", "sexe").dropna().where("nom_normalise != ''").distinct()
-    groups = repeated_rows(people, ["nom_normalise", "age", "sexe"], F.min("client_id").alias("groupe_id"))
-    return groups.select(*people.columns, "groupe_id", F.col("copies").alias("nombre_ids"))
+    groups = repeated_rows(people, ["nom_normalise", "age", "sexe"], groupe_id="min(client_id)")
+    return groups.selectExpr(*people.columns, "groupe_id", "copies AS nombre_ids")
 
 
 def clients_linked_by_carts(lines: DataFrame) -> DataFrame:

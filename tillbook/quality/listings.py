@@ -6,17 +6,18 @@ All functions take typed feeds unless they say otherwise.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import LENIENT, STRICT, Tolerance
+from tillbook.functions.expressions import literal, named
+from tillbook.functions.money import LENIENT, STRICT, Tolerance, as_total
 from tillbook.functions.predicates import any_of, several_values
-from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, LINE_NO, MONEY_TOTAL, PANIER, PRODUIT, Tables, TypedFeeds
+from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, LINE_NO, PANIER, PRODUIT, Tables, TypedFeeds
 from tillbook.operators.comparisons import conflicting_pairs, count_against_amounts
 from tillbook.operators.conform import conform
-from tillbook.operators.duplicates import count_copies, repeated_rows
+from tillbook.operators.duplicates import count_copies, repeated_rows, rows_with_doubtful_key
 from tillbook.operators.joins import count_unknown_keys, flag_unknown, lookup
 from tillbook.operators.ordering import row_numbers, sorted_rows
 from tillbook.operators.quantiles import cumulative_counts, lower_quantile
-from tillbook.operators.reshape import as_rows, flagged, stack
-from tillbook.preparation.normalize import as_product_feed, is_comparable_with_sales
+from tillbook.operators.reshape import as_rows, flagged, stack_labelled
+from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, as_product_feed
 from tillbook.quality import conditions
 
 _LINE_IDS = (LINE_NO, "trsx_id", "cart_id", "product_id")
@@ -24,22 +25,22 @@ _LINE_IDS = (LINE_NO, "trsx_id", "cart_id", "product_id")
 
 def identical_lines(lines: DataFrame) -> DataFrame:
     """Every line that has a twin in all feed columns, with the size and the first line of its group."""
-    values = lines.select(LINE_NO, *LINE_FEED.columns)
-    return repeated_rows(values, LINE_FEED.columns, F.min(LINE_NO).alias("first_line_no"))
+    candidates = rows_with_doubtful_key(lines.select(LINE_NO, *LINE_FEED.columns), LINE_FEED.key)
+    return repeated_rows(candidates, LINE_FEED.columns, first_line_no=f"min({LINE_NO})")
 
 
 def shared_product_ids(catalog: DataFrame) -> DataFrame:
     """The catalogue rows whose id occurs more than once, sorted by id, and whether the feeds collide on it."""
-    shared = count_copies(catalog, ["product_id"], several_values("product_source").alias("in_both_feeds"))
-    rows = catalog.select(
+    shared = count_copies(catalog, ["product_id"], in_both_feeds=several_values("product_source")).where("copies > 1")
+    rows = catalog.selectExpr(
         "product_id",
         "product_name",
-        F.col("product_price_original").alias("product_price"),
+        "product_price_original AS product_price",
         "price_date",
         "product_source",
-        F.monotonically_increasing_id().alias("serial"),
+        "monotonically_increasing_id() AS serial",
     )
-    listed = lookup(rows, shared.where("copies > 1"), "product_id", "inner", match_null=True)
+    listed = lookup(rows, shared, "product_id", "inner", match_null=True)
     return sorted_rows(listed, "product_id", "serial").drop("serial").withColumnRenamed("copies", "nombre_lignes")
 
 
@@ -53,80 +54,73 @@ def lines_with_unknown_ids(feeds: TypedFeeds) -> DataFrame:
 
 def broken_references(model: Tables) -> DataFrame:
     """The sorted ids that carts and lines refer to in vain, each with the number of rows that it blocks."""
-    unknown = stack(
-        count_unknown_keys(model[child], model[parent], key).select(
-            F.lit(key).alias("colonne"), F.col(key).alias("valeur"), F.col("copies").alias("nombre_lignes")
-        )
+    unknown = {
+        key: count_unknown_keys(model[child], model[parent], key).toDF("valeur", "nombre_lignes")
         for child, key, parent in ((PANIER, "client_id", CLIENT), (LIGNE_PANIER, "product_id", PRODUIT))
-    )
-    return sorted_rows(unknown, "colonne", "valeur")
+    }
+    return sorted_rows(stack_labelled(unknown, "colonne"), "colonne", "valeur")
 
 
 def faulty_client_values(raw_clients: DataFrame) -> DataFrame:
     """One row per raw client record and rule that it breaks, with the offending text as it was given."""
-    faults = conditions.client_faults()
-    texts = {f"given_{name}": F.col(name) for name in faults}
-    clients = conform(raw_clients.withColumns(texts), CLIENT_FEED.schema, keep=list(texts))
-    cells = ({"colonne": name, "valeur": F.col(f"given_{name}"), "faulty": fault} for name, fault in faults.items())
+    given = {f"given_{name}": name for name in conditions.CLIENT_FAULTS}
+    clients = conform(raw_clients.select("*", *named(**given)), CLIENT_FEED.schema, keep=list(given))
+    cells = (
+        {"colonne": literal(name), "valeur": f"given_{name}", "faulty": fault}
+        for name, fault in conditions.CLIENT_FAULTS.items()
+    )
     return clients.select("client_id", as_rows(cells)).where("faulty").drop("faulty")
 
 
 def faulty_products(products: DataFrame) -> DataFrame:
     """The rows of a product table with a bad currency, source, pairing of the two, or price."""
-    flags = {
-        "bad_currency": conditions.bad_currency(),
-        "bad_source": conditions.bad_source(),
-        "bad_pair": conditions.source_contradicts_currency(),
-        "bad_price": conditions.bad_catalog_price(),
-    }
-    shown = ["product_id", "product_name", "product_source", "currency_original", "product_price_original"]
-    return flagged(products.select(shown), flags)
+    return flagged(
+        products.select("product_id", "product_name", "product_source", "currency_original", "product_price_original"),
+        bad_currency=conditions.BAD_CURRENCY,
+        bad_source=conditions.BAD_SOURCE,
+        bad_pair=conditions.WRONG_CURRENCY_FOR_SOURCE,
+        bad_price=conditions.BAD_CATALOG_PRICE,
+    )
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The lines whose quantity or unit price would block publication."""
-    flags = {"bad_amount": conditions.bad_amount(), "bad_price": conditions.bad_price()}
-    return flagged(lines.select(*_LINE_IDS, "amount", "price"), flags)
+    shown = lines.select(*_LINE_IDS, "amount", "price")
+    return flagged(shown, bad_amount=conditions.BAD_AMOUNT, bad_price=conditions.BAD_PRICE)
 
 
 def miscalculated_lines(lines: DataFrame, tolerance: Tolerance = LENIENT) -> DataFrame:
     """The lines whose total is not quantity times unit price, beside that product."""
     return lines.where(conditions.bad_line_total(tolerance)).select(
-        *_LINE_IDS, "amount", "price", "products_price", conditions.computed_line_total().alias("products_price_calcule")
+        *_LINE_IDS, "amount", "price", "products_price", *named(products_price_calcule=conditions.COMPUTED_LINE_TOTAL)
     )
 
 
 def lines_of_inconsistent_carts(lines: DataFrame) -> DataFrame:
     """All lines, sorted by cart, of the carts whose lines disagree on the client, the date or the total."""
-    disagreements = conditions.cart_disagreements()
-    carts = lines.groupBy("cart_id").agg(*(test.alias(flag) for flag, test in disagreements.items()))
+    carts = lines.groupBy("cart_id").agg(*named(**conditions.CART_DISAGREEMENTS))
     shown = lines.select(LINE_NO, "cart_id", "trsx_id", "client_id", "date", "cart_price")
-    listed = lookup(shown, carts.where(any_of(map(F.col, disagreements))), "cart_id", "inner")
+    listed = lookup(shown, carts.where(any_of(conditions.CART_DISAGREEMENTS)), "cart_id", "inner")
     return sorted_rows(listed, "cart_id", LINE_NO)
 
 
 def _total_gaps(totals: DataFrame, tolerance: Tolerance) -> DataFrame:
-    declared, computed = F.col("cart_price"), F.col("cart_price_calcule")
-    return totals.where(tolerance.rejects(declared, computed)).withColumn("ecart", (declared - computed).cast(MONEY_TOTAL))
+    gaps = totals.where(tolerance.rejects("cart_price", "cart_price_calcule"))
+    return gaps.select("*", *named(ecart=as_total("cart_price - cart_price_calcule")))
 
 
 def unbalanced_carts(lines: DataFrame, tolerance: Tolerance = LENIENT) -> DataFrame:
     """The carts whose first stated total is missing or is not the sum of their lines."""
-    totals = (
-        lines.dropna(subset="cart_id")
-        .groupBy("cart_id")
-        .agg(
-            conditions.first_stated_cart_total().alias("cart_price"),
-            conditions.computed_cart_total().alias("cart_price_calcule"),
-        )
-    )
-    return _total_gaps(totals, tolerance)
+    totals = named(cart_price=conditions.FIRST_STATED_CART_TOTAL, cart_price_calcule=conditions.COMPUTED_CART_TOTAL)
+    return _total_gaps(lines.dropna(subset="cart_id").groupBy("cart_id").agg(*totals), tolerance)
 
 
 def unbalanced_headers(carts: DataFrame, cart_lines: DataFrame, tolerance: Tolerance = STRICT) -> DataFrame:
     """The carts on which PANIER and LIGNE_PANIER disagree, including those that only one of them has."""
-    computed = cart_lines.dropna(subset="cart_id").groupBy("cart_id").agg(
-        conditions.computed_cart_total().alias("cart_price_calcule")
+    computed = (
+        cart_lines.dropna(subset="cart_id")
+        .groupBy("cart_id")
+        .agg(*named(cart_price_calcule=conditions.COMPUTED_CART_TOTAL))
     )
     return _total_gaps(carts.select("cart_id", "cart_price").join(computed, "cart_id", "full"), tolerance)
 
@@ -134,36 +128,33 @@ def unbalanced_headers(carts: DataFrame, cart_lines: DataFrame, tolerance: Toler
 def lines_off_catalog_price(lines: DataFrame, catalog: DataFrame, tolerance: Tolerance = LENIENT) -> DataFrame:
     """Each line with every catalogue row whose price it misses, in any currency. An unknown product is a miss."""
     sold = lines.select(LINE_NO, "trsx_id", "date", "product_id", "price")
-    paid, listed = F.col("price"), F.col("product_price")
     prices = as_product_feed(catalog).drop("product_name")
-    gaps = conflicting_pairs(sold, prices, "product_id", "product_price", tolerance.rejects(paid, listed), "left")
-    return gaps.withColumn("ecart_prix_catalogue", (paid - listed).cast(MONEY_TOTAL))
+    missed = tolerance.rejects("price", "product_price")
+    gaps = conflicting_pairs(sold, prices, "product_id", "product_price", missed, "left")
+    return gaps.select("*", *named(ecart_prix_catalogue=as_total("price - product_price")))
 
 
 def lines_before_price_date(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each line with every catalogue row of its product that is dated after the sale."""
     sold = lines.select(LINE_NO, "trsx_id", "product_id", "date", "price")
-    early = conflicting_pairs(sold, as_product_feed(catalog), "product_id", "price_date", F.col("date") < F.col("price_date"))
+    early = conflicting_pairs(sold, as_product_feed(catalog), "product_id", "price_date", "date < price_date")
     return early.select(LINE_NO, "trsx_id", "product_id", "date", "price_date", "price", "product_price")
 
 
 def price_gaps_per_product(lines: DataFrame, catalog: DataFrame, tolerance: Tolerance = STRICT) -> DataFrame:
     """For internal products sold off their price: the comparisons made, and the gaps below and above."""
-    comparable = catalog.where(is_comparable_with_sales())
+    comparable = catalog.where(COMPARABLE_WITH_SALES)
     counts = count_against_amounts(lines, comparable, "product_id", "price", "product_price_original", tolerance)
-    return counts.select(
-        "product_id",
-        F.col("pairs").alias("nombre_comparaisons"),
-        (F.col("pairs") - F.col("within")).alias("nombre_ecarts"),
-        F.col("below").alias("ecarts_dessous"),
-        F.col("above").alias("ecarts_dessus"),
-    ).where("nombre_ecarts > 0")
+    figures = named(
+        nombre_comparaisons="pairs", nombre_ecarts="pairs - `within`", ecarts_dessous="below", ecarts_dessus="above"
+    )
+    return counts.select("product_id", *figures).where("nombre_ecarts > 0")
 
 
 def lines_repeating_a_product(lines: DataFrame) -> DataFrame:
     """The numbered lines whose product occurs again in their cart. Fewer ids than lines means lines were resent."""
     ids = lines.select(LINE_NO, "cart_id", "product_id", "trsx_id")
-    repeated = repeated_rows(ids, ["cart_id", "product_id"], F.count_distinct("trsx_id").alias("nombre_trsx"))
+    repeated = repeated_rows(ids, ["cart_id", "product_id"], nombre_trsx="count(DISTINCT trsx_id)")
     order = [F.asc_nulls_last(name) for name in ("cart_id", "product_id", "trsx_id", LINE_NO)]
     return row_numbers(repeated.withColumnRenamed("copies", "nombre_lignes"), order)
 
@@ -173,12 +164,12 @@ def outlying_prices(lines: DataFrame, factor: int = 10, min_lines: int = 5) -> D
 
     A misplaced decimal point passes every arithmetic check, because the totals were computed from it.
     """
-    price, median = F.col("price"), F.col("prix_median")
-    sold = lines.select(LINE_NO, "trsx_id", "product_id", F.when(price > 0, price).alias("price"))
+    sold = lines.selectExpr(LINE_NO, "trsx_id", "product_id", "if(price > 0, price, NULL) AS price")
     usual = (
         cumulative_counts(sold, "price", ["product_id"])
         .groupBy("product_id")
-        .agg(lower_quantile("price", 1, 2).alias("prix_median"), F.sum("copies").alias("nombre_lignes"))
-        .where(F.col("nombre_lignes") >= min_lines)
+        .agg(*named(prix_median=lower_quantile("price", 1, 2), nombre_lignes="sum(copies)"))
+        .where(f"nombre_lignes >= {min_lines}")
     )
-    return lookup(sold, usual, "product_id", "inner").where((price > median * factor) | (price * factor < median))
+    far_off = f"price > prix_median * {factor} OR price * {factor} < prix_median"
+    return lookup(sold, usual, "product_id", "inner").where(far_off)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.money import LENIENT, Tolerance
 from tillbook.model import CLIENT_FEED, LIGNE_PANIER, LINE_FEED, PANIER, PRODUIT
@@ -11,8 +12,8 @@ from tillbook.preparation.normalize import normalize, split_lines
 from tillbook.quality import audit, identities, listings
 from tillbook.quality.arrivals import grade_arrival_days
 from tillbook.quality.conditions import FIXED_WIDTH_IDS, GROWN_IDS
-from tillbook.quality.standard import edited_catalog_checks
-from tillbook.quality.suite import Check, grade_checks, with_gate_status
+from tillbook.quality.edited_catalog import edited_catalog_checks
+from tillbook.quality.suite import Check, run_suite
 from tillbook.sources.data_folder import DataFolder
 
 
@@ -28,8 +29,9 @@ def custom_rule_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check
     """Grade the hand-edited products (PRODUIT) and the published lines by your own checks, and decide the gate."""
     data = DataFolder(spark, data_dir)
     tables = {PRODUIT: data.edited_products(), LIGNE_PANIER: data.published(LIGNE_PANIER)}
-    report = with_gate_status(grade_checks(tables, checks or edited_catalog_checks()))
-    return report.select("controle", "criticite", "nombre_anomalies", "statut", "statut_global")
+    report = run_suite(tables, edited_catalog_checks() if checks is None else checks)
+    graded = report.to_frame(spark).select("controle", "criticite", "nombre_anomalies", "statut")
+    return graded.withColumn("statut_global", F.lit(report.status))
 
 
 def daily_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,135 +1,32 @@
 """Rules over named tables. One definition gives both a count of anomalies and the rows behind it.
 
-A rule says how many anomalies one unit holds, and its scope says what the units are: rows, groups of rows,
-unknown keys or compared keys. Rules with equal scopes are counted in a single pass, so a suite costs one
-scan or shuffle per scope rather than one per rule.
+A rule is plain data: it can be built without a session, compared and printed. ``tillbook.quality.evaluation``
+runs many of them at once.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from tillbook.functions.expressions import Constant, literal, quoted
+from tillbook.functions.money import STRICT, Tolerance
+from tillbook.functions.predicates import fails, matches, null_cells, one_of, several_values
+from tillbook.quality.scopes import AmountPairs, DatePairs, Groups, Rows, Scope, UnknownKeys
 
-from tillbook.functions.money import Tolerance, sum_or_zero
-from tillbook.functions.predicates import fails, matches, null_cells, several_values
-from tillbook.model import Tables
-from tillbook.operators.comparisons import conflicting_pairs, count_against_amounts, count_against_dates
-from tillbook.operators.joins import count_unknown_keys, lookup
-from tillbook.operators.reshape import as_rows, stack
+# Aggregate: all rows of a group that has more than one.
+ROWS_IF_REPEATED = "if(count(*) > 1, count(*), 0)"
 
 
-class Scope(Protocol):
-    def measure(self, tables: Tables, counts: Sequence[Column]) -> DataFrame:
-        """One row per unit, with the given counts."""
-
-    def offenders(self, tables: Tables, anomalies: Column) -> DataFrame:
-        """The rows behind the units that have anomalies."""
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
-    """``anomalies`` is a count, or a condition that counts as one, for each unit of the scope."""
+    """``anomalies`` is SQL for each unit of the scope: a count, or a condition that counts as one."""
 
     scope: Scope
-    anomalies: Column
-
-    def offenders(self, tables: Tables) -> DataFrame:
-        return self.scope.offenders(tables, self.anomalies.cast("bigint"))
-
-
-@dataclass(frozen=True)
-class Rows:
-    """Each row of a table."""
-
-    table: str
-
-    def measure(self, tables: Tables, counts: Sequence[Column]) -> DataFrame:
-        return tables[self.table].select(*counts)
-
-    def offenders(self, tables: Tables, anomalies: Column) -> DataFrame:
-        return tables[self.table].where(anomalies > 0)
-
-
-@dataclass(frozen=True)
-class Groups:
-    """The rows of a table that share the keys, nulls being equal. Anomalies are aggregates."""
-
-    table: str
-    keys: tuple[str, ...]
-
-    def measure(self, tables: Tables, counts: Sequence[Column]) -> DataFrame:
-        return tables[self.table].groupBy(*self.keys).agg(*counts)
-
-    def offenders(self, tables: Tables, anomalies: Column) -> DataFrame:
-        groups = self.measure(tables, [anomalies.alias("_anomalies")]).where("_anomalies > 0")
-        return lookup(tables[self.table], groups, self.keys, "left_semi", match_null=True)
-
-
-@dataclass(frozen=True)
-class UnknownKeys:
-    """Each value of a column that the parent table lacks, with its number of rows as ``copies``."""
-
-    table: str
-    key: str
-    parent: str
-    parent_key: str
+    anomalies: str
 
-    def measure(self, tables: Tables, counts: Sequence[Column]) -> DataFrame:
-        parents = tables[self.parent].select(F.col(self.parent_key).alias(self.key))
-        return count_unknown_keys(tables[self.table], parents, self.key).select(self.key, *counts)
 
-    def offenders(self, tables: Tables, anomalies: Column) -> DataFrame:
-        keys = self.measure(tables, [anomalies.alias("_anomalies")]).where("_anomalies > 0")
-        return lookup(tables[self.table], keys, self.key, "left_semi", match_null=True)
-
-
-@dataclass(frozen=True)
-class AmountPairs:
-    """Per key, the pairs of an amount in one table and an expected amount in another."""
-
-    table: str
-    column: str
-    other: str
-    other_column: str
-    key: str
-    tolerance: Tolerance
-
-    def measure(self, tables: Tables, counts: Sequence[Column]) -> DataFrame:
-        return count_against_amounts(
-            tables[self.table], tables[self.other], self.key, self.column, self.other_column, self.tolerance
-        ).select(*counts)
-
-    def offenders(self, tables: Tables, anomalies: Column) -> DataFrame:
-        apart = self.tolerance.rejects(F.col(self.column), F.col(self.other_column))
-        return conflicting_pairs(tables[self.table], tables[self.other], self.key, self.other_column, apart)
-
-
-@dataclass(frozen=True)
-class DatePairs:
-    """Per key, the pairs of a date in one table and a date in another."""
-
-    table: str
-    column: str
-    other: str
-    other_column: str
-    key: str
-
-    def measure(self, tables: Tables, counts: Sequence[Column]) -> DataFrame:
-        return count_against_dates(
-            tables[self.table], tables[self.other], self.key, self.column, self.other_column
-        ).select(*counts)
-
-    def offenders(self, tables: Tables, anomalies: Column) -> DataFrame:
-        earlier = F.col(self.column) < F.col(self.other_column)
-        return conflicting_pairs(tables[self.table], tables[self.other], self.key, self.other_column, earlier)
-
-
-def rows_where(table: str, offends: Column) -> Rule:
-    """Rows on which the condition is true. A null condition passes."""
-    return Rule(Rows(table), offends)
+def rows_where(table: str, condition: str) -> Rule:
+    """Rows on which the SQL condition is true. A null condition passes."""
+    return Rule(Rows(table), condition)
 
 
 def missing_cells(table: str, columns: Sequence[str]) -> Rule:
@@ -137,89 +34,67 @@ def missing_cells(table: str, columns: Sequence[str]) -> Rule:
     return Rule(Rows(table), null_cells(columns))
 
 
-def allowed_values(table: str, column: str, values: Iterable) -> Rule:
+def allowed_values(table: str, column: str, values: Iterable[Constant]) -> Rule:
     """Rows whose value is null or none of the given ones."""
-    return rows_where(table, fails(F.col(column).isin(*values)))
+    return rows_where(table, fails(one_of(quoted(column), values)))
 
 
-def within_range(table: str, column: str, low, high) -> Rule:
+def within_range(table: str, column: str, low: Constant, high: Constant) -> Rule:
     """Rows whose value is null or outside the inclusive range."""
-    return rows_where(table, fails(F.col(column).between(low, high)))
+    return rows_where(table, fails(f"{quoted(column)} BETWEEN {literal(low)} AND {literal(high)}"))
 
 
 def follows_pattern(table: str, column: str, pattern: str) -> Rule:
     """Rows whose text is null or does not match the regular expression as a whole."""
-    return rows_where(table, fails(matches(F.col(column), pattern)))
+    return rows_where(table, fails(matches(quoted(column), pattern)))
 
 
 def surplus_copies(table: str, columns: Sequence[str]) -> Rule:
     """Rows beyond the first with the same values, nulls being equal."""
-    return Rule(Groups(table, tuple(columns)), F.count("*") - 1)
+    return Rule(Groups(table, tuple(columns)), "count(*) - 1")
 
 
 def all_copies(table: str, columns: Sequence[str]) -> Rule:
     """Rows whose values occur more than once, the first included."""
-    return Rule(Groups(table, tuple(columns)), F.when(F.count("*") > 1, F.count("*")))
+    return Rule(Groups(table, tuple(columns)), ROWS_IF_REPEATED)
 
 
 def repeated_groups(table: str, columns: Sequence[str]) -> Rule:
     """Combinations of values that occur more than once."""
-    return Rule(Groups(table, tuple(columns)), F.count("*") > 1)
+    return Rule(Groups(table, tuple(columns)), "count(*) > 1")
 
 
 def primary_key(table: str, key: str) -> Rule:
     """Surplus copies of a key plus null keys. Repeated nulls count on both grounds."""
-    return Rule(Groups(table, (key,)), F.count("*") - 1 + F.count_if(F.isnull(key)))
+    return Rule(Groups(table, (key,)), f"count(*) - 1 + count_if({quoted(key)} IS NULL)")
 
 
-def per_key(table: str, key: str, anomalies: Column) -> Rule:
-    """An aggregate count or condition on the rows of each non-null key."""
-    return Rule(Groups(table, (key,)), F.when(F.isnotnull(key), anomalies))
+def per_key(table: str, key: str, anomalies: str) -> Rule:
+    """A SQL aggregate, a count or a condition, on the rows of each non-null key."""
+    return Rule(Groups(table, (key,)), f"if({quoted(key)} IS NULL, NULL, {anomalies})")
 
 
 def single_value(table: str, key: str, column: str) -> Rule:
     """Non-null keys whose rows show several non-null values of the column."""
-    return per_key(table, key, several_values(column))
+    return per_key(table, key, several_values(quoted(column)))
 
 
 def foreign_key(table: str, key: str, parent: str, parent_key: str | None = None, *, nullable: bool = False) -> Rule:
     """Rows whose key the parent lacks. A null key offends unless it is ``nullable`` or the parent has one too."""
     scope = UnknownKeys(table, key, parent, parent_key or key)
-    return Rule(scope, F.when(F.isnotnull(key), F.col("copies")) if nullable else F.col("copies"))
+    return Rule(scope, f"if({quoted(key)} IS NULL, 0, copies)" if nullable else "copies")
 
 
 def unknown_values(table: str, key: str, parent: str) -> Rule:
     """Distinct keys that the parent lacks, null being a key like any other."""
-    return Rule(UnknownKeys(table, key, parent, key), F.lit(1))
+    return Rule(UnknownKeys(table, key, parent, key), "1")
 
 
-def close_to(table: str, column: str, other: str, other_column: str, key: str, tolerance: Tolerance) -> Rule:
+def close_to(table: str, column: str, other: str, other_column: str, key: str, tolerance: Tolerance = STRICT) -> Rule:
     """Pairs of rows with the same key whose amounts differ or are null."""
-    return Rule(AmountPairs(table, column, other, other_column, key, tolerance), F.col("pairs") - F.col("within"))
+    return Rule(AmountPairs(table, column, other, other_column, key, tolerance), "pairs - `within`")
 
 
 def not_before(table: str, column: str, other: str, other_column: str, key: str) -> Rule:
     """Pairs of rows with the same key in which the date is earlier than the other table's."""
-    return Rule(DatePairs(table, column, other, other_column, key), F.col("below"))
-
-
-def tally(tables: Tables, entries: Iterable[tuple], labels: Sequence[str], count: str = "nombre") -> DataFrame:
-    """Count the anomalies of many rules in one lazy plan.
-
-    Args:
-        entries: Tuples of one value per label, followed by a rule. Rules with equal labels add up.
-
-    Returns:
-        The labels and the count, zeros included.
-    """
-    by_scope = defaultdict(dict)
-    for number, (*values, rule) in enumerate(entries):
-        by_scope[rule.scope][f"rule_{number}"] = (dict(zip(labels, values, strict=True)), rule)
-
-    def count_scope(scope: Scope, members: dict[str, tuple[dict, Rule]]) -> DataFrame:
-        units = scope.measure(tables, [rule.anomalies.cast("bigint").alias(name) for name, (_, rule) in members.items()])
-        totals = units.agg(*(F.sum(name).alias(name) for name in members))
-        return totals.select(as_rows(label | {count: F.col(name)} for name, (label, _) in members.items()))
-
-    counted = stack(count_scope(scope, members) for scope, members in by_scope.items())
-    return counted.groupBy(*labels).agg(sum_or_zero(count).alias(count))
+    return Rule(DatePairs(table, column, other, other_column, key), "below")

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.functions.money import STRICT
-from tillbook.functions.predicates import any_null, any_of
+from tillbook.functions.predicates import any_of
 from tillbook.model import LINE_FEED, LINE_NO
 from tillbook.operators.duplicates import repeated_rows
 from tillbook.operators.joins import without_key_in
@@ -15,8 +16,9 @@ from tillbook.quality import conditions
 
 RESENT = "resent"
 NO_CART = "no_cart"
+MISSING = "missing"
 # What can be wrong with a cart. One that has several faults is given the first.
-CART_FAULTS = ("missing", "repeated_key", "unknown_reference", "bad_value", "inconsistent", "bad_total")
+CART_FAULTS = (MISSING, "repeated_key", "unknown_reference", "bad_value", "inconsistent", "bad_total")
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
@@ -24,6 +26,18 @@ def first_copies(lines: DataFrame) -> DataFrame:
     return lines.groupBy(LINE_FEED.columns).agg(F.min(LINE_NO).alias(LINE_NO))
 
 
+def _faults_within_carts(lines: DataFrame) -> DataFrame:
+    unbalanced = STRICT.rejects("min(cart_price)", conditions.COMPUTED_CART_TOTAL)
+    tests = {
+        MISSING: f"bool_or({conditions.INCOMPLETE_LINE})",
+        "bad_value": f"bool_or({conditions.BAD_AMOUNT} OR {conditions.BAD_PRICE})",
+        "inconsistent": any_of(conditions.CART_DISAGREEMENTS.values()),
+        "bad_total": f"bool_or({conditions.bad_line_total()}) OR {unbalanced}",
+    }
+    first_fault = " ".join(f"WHEN {test} THEN {CART_FAULTS.index(fault)}" for fault, test in tests.items())
+    return lines.groupBy("cart_id").agg(*named(fault=f"CASE {first_fault} END")).dropna()
+
+
 def faulty_carts(lines: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """``cart_id`` and ``motif`` of every cart that breaks a rule.
 
@@ -32,20 +46,12 @@ def faulty_carts(lines: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
         parents: For each id column to be checked, the table in which its values must exist.
     """
     lines = lines.dropna(subset="cart_id")
-    unbalanced = STRICT.rejects(F.min("cart_price"), conditions.computed_cart_total())
-    within_cart = {
-        "missing": F.bool_or(any_null(LINE_FEED.columns)),
-        "bad_value": F.bool_or(conditions.bad_amount() | conditions.bad_price()),
-        "inconsistent": any_of(conditions.cart_disagreements().values()),
-        "bad_total": F.bool_or(conditions.bad_line_total()) | unbalanced,
-    }
     across_tables = [
         ("repeated_key", repeated_rows(lines.select("cart_id", "trsx_id"), ["trsx_id"])),
         *(("unknown_reference", without_key_in(lines, parent, key)) for key, parent in parents.items()),
     ]
-    first_fault = F.coalesce(*(F.when(test, CART_FAULTS.index(fault)) for fault, test in within_cart.items()))
     findings = [
-        lines.groupBy("cart_id").agg(first_fault.alias("fault")).dropna(),
-        *(rows.select("cart_id", F.lit(CART_FAULTS.index(fault)).alias("fault")) for fault, rows in across_tables),
+        _faults_within_carts(lines),
+        *(rows.selectExpr("cart_id", f"{CART_FAULTS.index(fault)} AS fault") for fault, rows in across_tables),
     ]
     return stack(findings).groupBy("cart_id").agg(F.lit(list(CART_FAULTS))[F.min("fault")].alias("motif"))

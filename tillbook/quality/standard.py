@@ -1,25 +1,47 @@
-"""The 29 standard checks that decide whether a delivery is published, and a suite for edited catalogues."""
+"""The 29 standard checks that decide whether a delivery is published.
+
+Their labels, categories and comments are the report's fixed wording, which its readers filter on.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.functions.money import STRICT
-from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, TABLE_COLUMNS, TABLE_KEYS, TRANSACTIONS, Tables
-from tillbook.preparation.normalize import is_comparable_with_sales
+from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, TABLE_COLUMNS, TABLE_KEYS, TRANSACTIONS, TypedFeeds
+from tillbook.operators.duplicates import rows_with_doubtful_key
+from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, cart_headers, normalize
 from tillbook.quality import conditions, rules
 from tillbook.quality.suite import INFORMATIVE, WARNING, Check
-
-COMPARABLE_PRODUCTS = "PRODUIT_INTERNE"
-
-# The labels, categories and comments below are the report's fixed wording, which its readers filter on.
-
-
-def checked_tables(model: Tables, lines: DataFrame) -> dict[str, DataFrame]:
-    """The tables that the standard checks refer to: the model, and the typed lines that it came from."""
-    return {**model, TRANSACTIONS: lines, COMPARABLE_PRODUCTS: model[PRODUIT].where(is_comparable_with_sales())}
+from tillbook.session import materialize, run_together
+
+# The products whose catalogue price is in the currency of the tills.
+COMPARABLE_PRODUCTS = "COMPARABLE_PRODUCTS"
+# The lines whose id is null or repeated. No other line can be a duplicate or break the key.
+DOUBTFUL_LINES = "DOUBTFUL_LINES"
+
+
+def checked_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
+    """The tables that the standard checks refer to, from staged feeds: the model, and a few views of the feeds.
+
+    The lines are shuffled by cart only once. The pass that takes each cart's header also notes what its lines
+    add up to and disagree on, so PANIER has those columns beside the model's.
+    """
+    model = normalize(feeds)
+    carts = cart_headers(feeds.lines, computed_total=conditions.COMPUTED_CART_TOTAL, **conditions.CART_DISAGREEMENTS)
+    stored_carts, doubtful_lines = run_together(
+        carts.sparkSession,
+        lambda: materialize(carts),
+        lambda: rows_with_doubtful_key(model[LIGNE_PANIER], TABLE_KEYS[LIGNE_PANIER]),
+    )
+    return model | {
+        PANIER: stored_carts,
+        TRANSACTIONS: feeds.lines,
+        DOUBTFUL_LINES: doubtful_lines,
+        COMPARABLE_PRODUCTS: model[PRODUIT].where(COMPARABLE_WITH_SALES),
+    }
 
 
 def _table_checks() -> list[Check]:
+    repeats_of = {table: table for table in TABLE_KEYS} | {LIGNE_PANIER: DOUBTFUL_LINES}
     complete = [
         Check(
             f"Valeurs manquantes dans {table}",
@@ -34,16 +56,26 @@ def _table_checks() -> list[Check]:
             f"Doublons complets dans {table}",
             "Unicité",
             "Une ligne complète ne doit pas être répétée.",
-            rules.surplus_copies(table, columns),
+            rules.surplus_copies(repeats_of[table], columns),
         )
         for table, columns in TABLE_COLUMNS.items()
     ]
     keyed = [
-        Check(f"Unicité de {key}", "Clé primaire", f"{key} doit être unique et renseigné.", rules.primary_key(table, key))
+        Check(
+            f"Unicité de {key}",
+            "Clé primaire",
+            f"{key} doit être unique et renseigné.",
+            rules.primary_key(repeats_of[table], key),
+        )
         for table, key in TABLE_KEYS.items()
     ]
     linked = [
-        Check(f"{child} vers {parent}", "Intégrité référentielle", comment, rules.foreign_key(child, TABLE_KEYS[parent], parent))
+        Check(
+            f"{child} vers {parent}",
+            "Intégrité référentielle",
+            comment,
+            rules.foreign_key(child, TABLE_KEYS[parent], parent),
+        )
         for child, parent, comment in (
             (PANIER, CLIENT, "Chaque panier doit référencer un client existant."),
             (LIGNE_PANIER, PANIER, "Chaque ligne doit référencer un panier existant."),
@@ -54,32 +86,32 @@ def _table_checks() -> list[Check]:
 
 
 def _sales_checks() -> list[Check]:
-    # Lines without a cart id have no cart to add up to, so together they are one anomaly.
-    unbalanced = F.isnull("cart_id") | STRICT.rejects(conditions.first_cart_total(), conditions.computed_cart_total())
+    # Lines without a cart id need not agree with each other, but have no cart to add up to: that is one anomaly.
+    unbalanced = f"cart_id IS NULL OR {STRICT.rejects('cart_price', 'computed_total')}"
     return [
         Check(
             "Un seul client par panier",
             "Cohérence métier",
             "Un panier ne peut appartenir qu'à un seul client.",
-            rules.single_value(TRANSACTIONS, "cart_id", "client_id"),
+            rules.rows_where(PANIER, "cart_id IS NOT NULL AND several_clients"),
         ),
         Check(
             "Une seule date par panier",
             "Cohérence métier",
             "Un panier ne peut avoir qu'une seule date.",
-            rules.single_value(TRANSACTIONS, "cart_id", "date"),
+            rules.rows_where(PANIER, "cart_id IS NOT NULL AND several_dates"),
         ),
         Check(
             "Quantités strictement positives",
             "Validité métier",
             "La quantité doit être strictement positive.",
-            rules.rows_where(LIGNE_PANIER, conditions.bad_amount()),
+            rules.rows_where(LIGNE_PANIER, conditions.BAD_AMOUNT),
         ),
         Check(
             "Prix unitaires valides",
             "Validité métier",
             "Le prix doit être positif ou nul.",
-            rules.rows_where(LIGNE_PANIER, conditions.bad_price()),
+            rules.rows_where(LIGNE_PANIER, conditions.BAD_PRICE),
         ),
         Check(
             "Calcul de products_price",
@@ -91,13 +123,13 @@ def _sales_checks() -> list[Check]:
             "Un seul cart_price par panier",
             "Cohérence métier",
             "Un panier ne doit posséder qu'un seul total déclaré.",
-            rules.single_value(TRANSACTIONS, "cart_id", "cart_price"),
+            rules.rows_where(PANIER, "cart_id IS NOT NULL AND several_totals"),
         ),
         Check(
             "Calcul du total du panier",
             "Exactitude",
             "cart_price doit correspondre à la somme des products_price.",
-            rules.Rule(rules.Groups(TRANSACTIONS, ("cart_id",)), unbalanced),
+            rules.rows_where(PANIER, unbalanced),
         ),
     ]
 
@@ -108,25 +140,25 @@ def _catalog_checks() -> list[Check]:
             "Validité des devises produit",
             "Homogénéisation",
             "Les devises autorisées sont EUR et USD.",
-            rules.rows_where(PRODUIT, conditions.bad_currency()),
+            rules.rows_where(PRODUIT, conditions.BAD_CURRENCY),
         ),
         Check(
             "Validité des sources produit",
             "Homogénéisation",
             "Les sources autorisées sont INTERNE et EXTERNE.",
-            rules.rows_where(PRODUIT, conditions.bad_source()),
+            rules.rows_where(PRODUIT, conditions.BAD_SOURCE),
         ),
         Check(
             "Cohérence source-devise",
             "Homogénéisation",
             "Les produits internes doivent être en EUR et les produits externes en USD.",
-            rules.rows_where(PRODUIT, conditions.source_contradicts_currency()),
+            rules.rows_where(PRODUIT, conditions.WRONG_CURRENCY_FOR_SOURCE),
         ),
         Check(
             "Validité des prix catalogue",
             "Validité métier",
             "Le prix d'origine d'un produit doit être renseigné et strictement positif.",
-            rules.rows_where(PRODUIT, conditions.bad_catalog_price()),
+            rules.rows_where(PRODUIT, conditions.BAD_CATALOG_PRICE),
         ),
     ]
 
@@ -165,45 +197,3 @@ def _advisory_checks() -> list[Check]:
 def standard_checks() -> list[Check]:
     """The suite in report order: 26 blocking checks, two warnings and one informative row."""
     return _table_checks() + _sales_checks() + _catalog_checks() + _advisory_checks()
-
-
-def edited_catalog_checks(price_ceiling: int = 100_000) -> list[Check]:
-    """A suite for a PRODUIT that was edited by hand, checked against the published LIGNE_PANIER."""
-    named_alike = F.when(F.count("*") > 1, F.count("*"))
-    return [
-        Check("missing_cells", "Complétude", "Every cell is filled.", rules.missing_cells(PRODUIT, TABLE_COLUMNS[PRODUIT])),
-        Check("primary_key", "Clé primaire", "Each product has its own id.", rules.primary_key(PRODUIT, "product_id")),
-        Check(
-            "sold_product_exists",
-            "Intégrité référentielle",
-            "No product that was sold has been removed.",
-            rules.foreign_key(LIGNE_PANIER, "product_id", PRODUIT),
-        ),
-        Check(
-            "positive_price",
-            "Validité métier",
-            "Each product has a price above zero.",
-            rules.rows_where(PRODUIT, conditions.bad_catalog_price()),
-        ),
-        Check(
-            "one_price_per_product",
-            "Cohérence tarifaire",
-            "Rows of one product agree on its price.",
-            rules.single_value(PRODUIT, "product_id", "product_price_original"),
-            WARNING,
-        ),
-        Check(
-            "price_ceiling",
-            "Cohérence tarifaire",
-            f"A price above {price_ceiling} is probably a typing error.",
-            rules.rows_where(PRODUIT, F.col("product_price_original") > price_ceiling),
-            WARNING,
-        ),
-        Check(
-            "repeated_names",
-            "Information",
-            "Different products may share a name.",
-            rules.per_key(PRODUIT, "product_name", named_alike),
-            INFORMATIVE,
-        ),
-    ]

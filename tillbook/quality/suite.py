@@ -1,16 +1,17 @@
 """Graded checks, the report that they make, and the gate that the report decides."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.money import sum_or_zero
+from tillbook.functions.expressions import literal, named
 from tillbook.model import Tables
-from tillbook.quality.rules import Rule, tally
+from tillbook.quality.evaluation import count_anomalies
+from tillbook.quality.rules import Rule
 from tillbook.session import small_table
 
 # Severities, the status of a single check, and the status of a run, as reports spell them.
@@ -18,6 +19,23 @@ BLOCKING, WARNING, INFORMATIVE = "Bloquante", "Avertissement", "Information"
 CONFORMING, ANOMALOUS, WARNED, NOTED = "CONFORME", "ANOMALIE", "AVERTISSEMENT", "INFORMATION"
 SUCCESS, FAILURE = "SUCCÈS", "ÉCHEC"
 
+_RESULT_SCHEMA = (
+    "check_no int, controle string, categorie string, nombre_anomalies bigint, "
+    "statut string, criticite string, commentaire string"
+)
+
+
+class CheckResult(NamedTuple):
+    """What a check found, under the report's column names."""
+
+    check_no: int
+    controle: str
+    categorie: str
+    nombre_anomalies: int
+    statut: str
+    criticite: str
+    commentaire: str
+
 
 @dataclass(frozen=True)
 class Check:
@@ -25,6 +43,7 @@ class Check:
 
     Attributes:
         rule: What counts as an anomaly. A check without a rule only informs and always conforms.
+        severity: Only ``BLOCKING`` fails the gate. Any word but that and ``WARNING`` merely informs.
         figures: Rules whose counts fill the ``%d`` marks of the comment.
     """
 
@@ -35,80 +54,27 @@ class Check:
     severity: str = BLOCKING
     figures: tuple[Rule, ...] = ()
 
+    @property
+    def status_if_broken(self) -> str:
+        return {BLOCKING: ANOMALOUS, WARNING: WARNED}.get(self.severity, NOTED)
 
-def check_status(anomalies: Column, severity: Column) -> Column:
-    return (
-        F.when(anomalies == 0, CONFORMING)
-        .when(severity == BLOCKING, ANOMALOUS)
-        .when(severity == WARNING, WARNED)
-        .otherwise(NOTED)
-    )
-
-
-def gate_status(blocking_anomalies: Column) -> Column:
-    return F.when(blocking_anomalies > 0, FAILURE).otherwise(SUCCESS)
-
-
-def describe_checks(counts: DataFrame, checks: dict[int, Check]) -> DataFrame:
-    """Turn rows of ``check_no`` and ``nombre_anomalies`` into report rows, with wording and status."""
-    wording = small_table(
-        counts.sparkSession,
-        ((number, check.label, check.category, check.severity, check.comment) for number, check in checks.items()),
-        "check_no int, controle string, categorie string, criticite string, commentaire string",
-    )
-    status = check_status(F.col("nombre_anomalies"), F.col("criticite")).alias("statut")
-    leading = [name for name in counts.columns if name != "nombre_anomalies"]
-    return counts.join(F.broadcast(wording), "check_no").select(
-        *leading, "controle", "categorie", "nombre_anomalies", status, "criticite", "commentaire"
-    )
-
-
-def grade_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One report row per check, numbered from 1 by ``check_no``, as a single lazy plan."""
-    numbered = dict(enumerate(checks, 1))
-    entries = (
-        (number, slot, rule)
-        for number, check in numbered.items()
-        for slot, rule in enumerate((check.rule, *check.figures))
-        if rule is not None
-    )
-    anomalies, *figures = (
-        sum_or_zero(F.when(F.col("slot") == slot, F.col("nombre")))
-        for slot in range(1 + max(len(check.figures) for check in checks))
-    )
-    counts = (
-        tally(tables, entries, ["check_no", "slot"])
-        .groupBy("check_no")
-        .agg(F.array(*figures).alias("figures"), anomalies.alias("nombre_anomalies"))
-    )
-    has_figures = F.col("check_no").isin([number for number, check in numbered.items() if check.figures])
-    filled = F.printf("commentaire", *(F.col("figures")[index] for index in range(len(figures))))
-    comment = F.when(has_figures, filled).otherwise(F.col("commentaire"))
-    return describe_checks(counts, numbered).withColumn("commentaire", comment).drop("figures")
-
-
-def with_gate_status(report: DataFrame) -> DataFrame:
-    """Add the run's status to every row of a report, which has at most one row per check."""
-    blocking = F.count_if(F.col("statut") == ANOMALOUS).over(Window.partitionBy())
-    return report.withColumn("statut_global", gate_status(blocking))
-
-
-def tally_statuses(report: DataFrame) -> DataFrame:
-    """The number of checks, and of their anomalies, per status, beside the status of the run."""
-    counts = F.count("*").alias("nombre_controles"), F.sum("nombre_anomalies").alias("nombre_anomalies")
-    return with_gate_status(report.groupBy("statut").agg(*counts))
+    def grade(self, number: int, counts: Mapping[Rule, int]) -> CheckResult:
+        """The check's line of the report, given the counts of its rules."""
+        anomalies = counts[self.rule] if self.rule else 0
+        status = self.status_if_broken if anomalies else CONFORMING
+        comment = self.comment % tuple(counts[rule] for rule in self.figures) if self.figures else self.comment
+        return CheckResult(number, self.label, self.category, anomalies, status, self.severity, comment)
 
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The outcome of a suite. It holds one row per check, and using it reruns none of them."""
+    """The outcome of a suite: one result per check. Using it reruns none of them."""
 
     run_at: datetime
-    checks: list[Row]
-    frame: DataFrame
+    checks: Sequence[CheckResult]
 
     @property
-    def blocking(self) -> list[Row]:
+    def blocking(self) -> list[CheckResult]:
         """The blocking checks that found anomalies."""
         return [check for check in self.checks if check.statut == ANOMALOUS]
 
@@ -124,16 +90,26 @@ class QualityReport:
     def status_counts(self) -> Counter[str]:
         return Counter(check.statut for check in self.checks)
 
-    def first(self, count: int) -> "QualityReport":
-        """The report of only the first checks."""
-        return QualityReport(self.run_at, self.checks[:count], self.frame.where(F.col("check_no") <= count))
+    def split(self, count: int) -> tuple["QualityReport", "QualityReport"]:
+        """The reports of the first ``count`` checks and of the rest, for two suites that were run as one."""
+        return QualityReport(self.run_at, self.checks[:count]), QualityReport(self.run_at, self.checks[count:])
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The report as it is filed, with the run's time on every row as ``date_execution``."""
+        number, *rest = CheckResult._fields
+        results = small_table(spark, self.checks, _RESULT_SCHEMA)
+        return results.selectExpr(number, f"{literal(self.run_at)} AS date_execution", *rest)
+
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """The number of checks, and of their anomalies, per status, beside the status of the run."""
+        totals = named(
+            nombre_controles="count(*)", nombre_anomalies="sum(nombre_anomalies)", statut_global=literal(self.status)
+        )
+        return self.to_frame(spark).groupBy("statut").agg(*totals)
 
 
 def run_suite(tables: Tables, checks: Sequence[Check], run_at: datetime | None = None) -> QualityReport:
-    """Run the checks now and stamp them all with one time, by default the current time in UTC."""
+    """Run the checks now, number them from 1, and stamp them with one time, by default the current time in UTC."""
     run_at = (run_at or datetime.now(UTC)).replace(microsecond=0, tzinfo=None)
-    graded = grade_checks(tables, checks)
-    rows = sorted(graded.collect())
-    stamp = F.lit(run_at.isoformat(" ")).cast("timestamp").alias("date_execution")
-    frame = small_table(graded.sparkSession, rows, graded.schema).select("check_no", stamp, *graded.columns[1:])
-    return QualityReport(run_at, rows, frame)
+    counts = count_anomalies(tables, (rule for check in checks for rule in (check.rule, *check.figures) if rule))
+    return QualityReport(run_at, [check.grade(number, counts) for number, check in enumerate(checks, 1)])

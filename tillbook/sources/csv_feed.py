@@ -11,15 +11,17 @@ records, and a short record ends in nulls.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.filesystem import FileEntry
-from tillbook.functions.predicates import holds, matches
+from tillbook.functions.expressions import literal, named
+from tillbook.functions.predicates import holds, matches, one_of
 from tillbook.operators.joins import broadcast_if_small, lookup
+from tillbook.operators.reshape import stack
 from tillbook.session import materialize
-from tillbook.sources.scan import MALFORMED, MISSING_COLUMN, OK, READABLE, FileScan, content_fault
-from tillbook.sources.text_files import attach, read_pieces
+from tillbook.sources.scan import CONTENT_FAULT, READABLE, FileScan, file_state
+from tillbook.sources.text_files import attach, read_pieces, with_verdicts
 
 BYTE_ORDER_MARK = "\N{BOM}"
 
@@ -52,62 +54,57 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"\r?(?:\n|\z)"
 
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!{_LINE_END})({_RECORD}){_LINE_END}"
+_NEXT_FIELD = rf"\G({_FIELD}),"
+_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+# A whole file of records with at most %d separators each.
+_RECORDS_UP_TO = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+{_LINE_END})*+\z"
 
-def null_if_missing(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_VALUE_WORDS), field)
 
+def null_if_missing(field: str) -> str:
+    """SQL for the text of a field, which is null if it is one of the missing-value words."""
+    return f"if({one_of(field, MISSING_VALUE_WORDS)}, NULL, {field})"
 
-def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', part) for part in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
+def _fields(record: str) -> str:
+    """SQL for the array of a record's fields. Only a record with a quote in it needs more than a split."""
+    written = f"regexp_extract_all({record} || ',', {literal(_NEXT_FIELD)})"
+    inside, after = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {part})" for part in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    return f"""if(contains({record}, '"'), transform({written}, field -> {unquoted}), split({record}, ','))"""
 
-def _fields(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(record, ","))
 
-
-def _places(header: Column, columns: Sequence[str]) -> Column:
-    """Where each wanted column stands in the header, from 1; 0 if it is missing."""
-    return F.array(*(F.coalesce(F.array_position(header, name).cast("int"), F.lit(0)) for name in columns))
-
-
-def _state(malformed: Column, places: Column) -> Column:
-    return F.when(malformed, MALFORMED).when(F.array_contains(places, 0), MISSING_COLUMN).otherwise(OK)
+def _places(header: str, columns: Sequence[str]) -> str:
+    """SQL for where each wanted column stands in the header, from 1; 0 if it is missing."""
+    return f"transform(array({', '.join(map(literal, columns))}), name -> int(nvl(array_position({header}, name), 0)))"
 
 
 def _named_fields(records: DataFrame, columns: Sequence[str]) -> FileScan:
     """Cut each record's ``text`` into fields and pick the wanted ones by their ``places``."""
-    picked = (
-        null_if_missing(F.get("fields", F.col("places")[index] - 1)).alias(name)
-        for index, name in enumerate(columns)
-    )
-    return FileScan(records.withColumn("fields", _fields(F.col("text"))).select("file", "etat", "record_no", *picked))
+    picked = {name: null_if_missing(f"get(fields, places[{index}] - 1)") for index, name in enumerate(columns)}
+    cut = records.select("*", *named(fields=_fields("text")))
+    return FileScan(cut.select("file", "etat", "record_no", *named(**picked)))
 
 
 def parse_csv(files: DataFrame, columns: Sequence[str]) -> FileScan:
     """Parse whole files, given as rows of ``file`` and ``content``. Works on streams and needs no shuffle."""
-    content, lines, header = F.col("content"), F.col("lines"), F.col("header")
-    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    non_blank_record = rf"\G(?:\r?\n)*+(?!{_LINE_END})({_RECORD}){_LINE_END}"
-    no_record_too_long = F.format_string(
-        rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+{_LINE_END})*+\z", F.coalesce(F.array_size(header) - 1, F.lit(0))
-    )
-    malformed = ~F.is_valid_utf8(content) | ~F.regexp_like(text, no_record_too_long)
-    body = F.when(F.col("etat").isin(*READABLE), F.slice(lines, 2, F.array_size(lines)))
+    text = f"if(startswith(content, {literal(BYTE_ORDER_MARK)}), substr(content, 2), content)"
+    well_formed = f"regexp_like({text}, format_string({literal(_RECORDS_UP_TO)}, nvl(array_size(header) - 1, 0)))"
+    state = file_state(f"NOT (is_valid_utf8(content) AND {well_formed})", "array_contains(places, 0)")
+    body = f"if({one_of('etat', READABLE)}, slice(lines, 2, array_size(lines)), NULL)"
     records = (
-        files.withColumn("lines", F.regexp_extract_all(text, F.lit(non_blank_record), 1))
-        .withColumn("header", _fields(F.get(lines, 0)))
-        .withColumn("places", _places(header, columns))
-        .withColumn("etat", F.coalesce(content_fault(content), _state(malformed, F.col("places"))))
-        .select("file", "etat", "places", F.posexplode_outer(body).alias("index", "text"))
-        .withColumn("record_no", F.col("index").cast("bigint") + 1)
+        files.select("file", "content", *named(lines=f"regexp_extract_all({text}, {literal(_NEXT_RECORD)})"))
+        .select("*", *named(header=_fields("get(lines, 0)")))
+        .select("*", *named(places=_places("header", columns)))
+        .select("*", *named(etat=f"coalesce({CONTENT_FAULT}, {state})"))
+        .selectExpr("file", "etat", "places", f"posexplode_outer({body}) AS (index, text)")
+        .selectExpr("*", "index + 1L AS record_no")
     )
     return _named_fields(records, columns)
 
 
-def _leaves_quote_open(line: Column) -> Column:
-    return line.contains('"') & ~matches(line, _RECORD + _LINE_END)
+def _leaves_quote_open(line: str) -> str:
+    return f"""(contains({line}, '"') AND NOT {matches(line, _RECORD + _LINE_END)})"""
 
 
 def _chain_quote_states(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
@@ -136,8 +133,8 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     """
     text, outside, inside = F.col("text"), F.col("from_outside"), F.col("from_inside")
     in_block = Window.partitionBy("file", "block").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, 0)
-    steps = lines.withColumns(
-        {"from_outside": _leaves_quote_open(text), "from_inside": _leaves_quote_open(F.concat(F.lit('"'), text))}
+    steps = lines.select(
+        "*", *named(from_outside=_leaves_quote_open("text"), from_inside=_leaves_quote_open("""concat('"', text)"""))
     )
     both_cases = materialize(
         _chain_quote_states(steps, in_block)
@@ -177,12 +174,12 @@ def _numbered_records(lines: DataFrame) -> DataFrame:
 
     In most files every line is a record, and those are numbered without a shuffle.
     """
-    blank, place = F.col("blank"), F.col("piece_no")
     lines = lines.withColumn("blank", F.col("text").isin("", "\r"))
-    inner_blank = holds(F.min(F.when(blank, place)) < F.max(F.when(~blank, place)))
-    layouts = lines.groupBy("file").agg((F.bool_or(_leaves_quote_open(F.col("text"))) | inner_blank).alias("irregular"))
+    inner_blank = holds("min(if(blank, piece_no, NULL)) < max(if(blank, NULL, piece_no))")
+    layouts = lines.groupBy("file").agg(*named(irregular=f"bool_or({_leaves_quote_open('text')}) OR {inner_blank}"))
     irregular = broadcast_if_small(materialize(layouts.where("irregular").select("file")))
-    records = lookup(lines, irregular, "file", "left_anti").where(~blank).select("file", place.alias("record_no"), "text")
+    regular = lookup(lines, irregular, "file", "left_anti").where("NOT blank")
+    records = regular.selectExpr("file", "piece_no AS record_no", "text")
     if not irregular.isEmpty():
         records = records.unionByName(materialize(_assemble_records(lookup(lines, irregular, "file", "left_semi"))))
     return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
@@ -192,20 +189,18 @@ def read_large_csv(spark: SparkSession, files: Sequence[FileEntry], columns: Seq
     """Give the same result as ``parse_csv`` for files too large for one task, quoted line breaks included."""
     lines = read_pieces(spark, files, "\n")
     records = _numbered_records(lines)
-    text, record_no = F.col("text"), F.col("record_no")
-
-    header = _fields(F.max(F.when(record_no == 0, text)))
-    too_long = F.max(F.array_size(_fields(text))) > F.array_size(header)
-    malformed = holds(F.bool_or(~F.is_valid_utf8(text) | _leaves_quote_open(text)) | too_long)
-    every_file = lines.where(F.col("piece_no") == 0).select("file")
-    verdicts = materialize(
-        records.unionByName(every_file, allowMissingColumns=True)
-        .groupBy("file")
-        .agg(
-            _places(header, columns).alias("places"),
-            _state(malformed, _places(header, columns)).alias("etat"),
-            (~malformed & holds(F.max(record_no) > 0)).alias("gives_records"),
-        )
+    every_file = lines.where("piece_no = 0").select("file")
+    findings = named(
+        header=_fields("max(if(record_no = 0, text, NULL))"),
+        width=f"max(array_size({_fields('text')}))",
+        damaged=f"bool_or(NOT is_valid_utf8(text) OR {_leaves_quote_open('text')})",
+        has_records=holds("max(record_no) > 0"),
+    )
+    malformed, places = holds("damaged OR width > array_size(header)"), _places("header", columns)
+    verdict = named(
+        places=places,
+        etat=file_state(malformed, f"array_contains({places}, 0)"),
+        gives_records=f"has_records AND NOT {malformed}",
     )
-    kept = lookup(records.where(record_no > 0), broadcast_if_small(verdicts.where("gives_records")), "file", "inner")
-    return _named_fields(kept.unionByName(verdicts.where(~F.col("gives_records")), allowMissingColumns=True), columns)
+    per_file = stack([records, every_file], fill_missing=True).groupBy("file").agg(*findings)
+    return _named_fields(with_verdicts(records.where("record_no > 0"), per_file.select("file", *verdict)), columns)

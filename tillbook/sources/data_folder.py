@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.model import (
     CLIENT,
@@ -11,8 +12,10 @@ from tillbook.model import (
     LIGNE_PANIER,
     PANIER,
     PRODUIT,
+    TABLE_SCHEMAS,
     Feed,
     FeedRows,
+    Tables,
     TypedFeeds,
 )
 from tillbook.preparation.normalize import conform_feed, conform_feeds, merge_catalog
@@ -24,6 +27,7 @@ PUBLISHED_TABLES = {
     PANIER: "db_panier",
     LIGNE_PANIER: "db_ligne_panier",
 }
+FILES_SCHEMA = "file_no bigint, feed string, content string"
 
 
 class DataFolder:
@@ -33,17 +37,23 @@ class DataFolder:
         self.spark = spark
         self.path = path
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+    def location(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
+    def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table with the columns of its files, or with a known schema, which saves the job that reads them."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.location(name))
 
     def raw(self, feed: Feed) -> DataFrame:
-        """A feed as rows of text, as received."""
+        """A feed as rows of text, with the columns that it came with."""
         return self.table(feed.table)
 
     def raw_feeds(self) -> FeedRows:
         return run_each(self.spark, self.raw, FEEDS)
 
     def typed(self, feed: Feed) -> DataFrame:
+        """A feed with its declared types. Raises MissingColumnsError if it lacks a column."""
         return conform_feed(self.raw(feed), feed)
 
     def typed_feeds(self) -> TypedFeeds:
@@ -51,14 +61,14 @@ class DataFolder:
 
     def catalog(self) -> DataFrame:
         """Both product feeds, typed and merged."""
-        return merge_catalog(self.typed(INTERNAL_FEED), self.typed(EXTERNAL_FEED))
+        return merge_catalog(*run_each(self.spark, self.typed, (INTERNAL_FEED, EXTERNAL_FEED)).values())
 
     def published(self, name: str) -> DataFrame:
-        return self.table(PUBLISHED_TABLES[name])
+        return self.table(PUBLISHED_TABLES[name], TABLE_SCHEMAS[name])
 
     def published_model(self, *names: str) -> dict[str, DataFrame]:
         """The named tables of the model, or all four."""
-        return run_each(self.spark, self.published, names or PUBLISHED_TABLES)
+        return {name: self.published(name) for name in names or PUBLISHED_TABLES}
 
     def edited_products(self) -> DataFrame:
         """A copy of PRODUIT that was edited by hand and is offered for loading."""
@@ -66,5 +76,11 @@ class DataFolder:
 
     def archived_files(self, feed: Feed | None = None) -> DataFrame:
         """Loose source files as rows of ``file``, ``feed`` and ``content``, of one feed or of all."""
-        files = self.table("archive_files").withColumnRenamed("file_no", "file")
+        files = self.table("archive_files", FILES_SCHEMA).withColumnRenamed("file_no", "file")
         return files.where(F.col("feed") == feed.name) if feed else files
+
+    def create(self, raw: FeedRows, published: Tables) -> None:
+        """Fill a new data folder with feeds and published tables. A table that exists already is an error."""
+        tables = {feed.table: rows for feed, rows in raw.items()}
+        tables |= {PUBLISHED_TABLES[name]: rows for name, rows in published.items()}
+        run_each(self.spark, lambda name: tables[name].write.parquet(self.location(name)), tables)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import MissingFeedsError
 from tillbook.filesystem import FileEntry, find_files
+from tillbook.functions.expressions import named
 from tillbook.functions.money import sum_or_zero
-from tillbook.functions.predicates import fails, null_cells
+from tillbook.functions.predicates import fails, null_cells, one_of
 from tillbook.model import FEEDS, LINE_FEED, LINE_NO, Feed, FeedRows
 from tillbook.operators.joins import BROADCAST_BYTES, lookup
-from tillbook.operators.reshape import stack
+from tillbook.operators.reshape import stack, stack_labelled
 from tillbook.session import materialize, run_each, small_table
 from tillbook.sources.csv_feed import parse_csv, read_large_csv
-from tillbook.sources.scan import UNKNOWN_FEED, FileScan, require_sound_files
+from tillbook.sources.scan import OK, UNKNOWN_FEED, FileScan, require_sound_files
 from tillbook.sources.text_files import read_whole
 from tillbook.sources.xml_feed import parse_xml, read_large_xml
 
@@ -105,22 +106,15 @@ def count_delivery(spark: SparkSession, folder: str) -> DataFrame:
     files = list_delivery(spark, folder)
 
     def count_files(feed: Feed) -> DataFrame:
-        return (
-            read_feed(spark, files[feed], feed)
-            .rows.groupBy(F.lit(feed.name).alias("feed"), "file", "etat")
-            .agg(
-                F.count("record_no").alias("records"),
-                F.sum(F.when(F.isnotnull("record_no"), null_cells(feed.columns))).alias("nulls"),
-            )
-        )
-
-    counts = materialize(stack(run_each(spark, count_files, FEEDS).values()))
-    require_sound_files(counts)
-    return counts.groupBy("feed").agg(
-        F.count("*").alias("nombre_fichiers"),
-        F.sum("records").alias("nombre_lignes"),
-        sum_or_zero("nulls").alias("valeurs_manquantes"),
-    )
+        nulls = sum_or_zero(null_cells(feed.columns), where="record_no IS NOT NULL")
+        scan = read_feed(spark, files[feed], feed)
+        return scan.rows.groupBy("file", "etat").agg(*named(records="count(record_no)", nulls=nulls))
+
+    per_feed = {feed.name: counts for feed, counts in run_each(spark, count_files, FEEDS).items()}
+    per_file = materialize(stack_labelled(per_feed, "feed"))
+    require_sound_files(per_file)
+    totals = named(nombre_fichiers="count(*)", nombre_lignes="sum(records)", valeurs_manquantes="sum(nulls)")
+    return per_file.groupBy("feed").agg(*totals)
 
 
 def triage_files(files: DataFrame) -> DataFrame:
@@ -128,11 +122,13 @@ def triage_files(files: DataFrame) -> DataFrame:
 
     Unlike a load, this never stops at a faulty file, so all of them can be sent back at once.
     """
-    name = F.col("feed")
-    verdicts = stack(
-        parse_feed(files.where(name == feed.name), feed).files().withColumn("feed", F.lit(feed.name)) for feed in FEEDS
-    )
-    strangers = files.where(fails(name.isin([feed.name for feed in FEEDS])))
-    return verdicts.unionByName(
-        strangers.select("file", "feed", F.lit(UNKNOWN_FEED).alias("etat")), allowMissingColumns=True
-    ).select("file", "feed", "etat", "nombre_lignes")
+    verdicts = {feed.name: parse_feed(files.where(F.col("feed") == feed.name), feed).files() for feed in FEEDS}
+    strangers = files.where(fails(one_of("feed", verdicts))).select("file", "feed", F.lit(UNKNOWN_FEED).alias("etat"))
+    return stack([strangers, stack_labelled(verdicts, "feed")], fill_missing=True)
+
+
+def triage_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """``triage_files`` for the files of a delivery folder, the faulty ones first."""
+    files = list_delivery(spark, folder)
+    verdicts = stack_labelled({feed.name: read_feed(spark, files[feed], feed).files() for feed in FEEDS}, "feed")
+    return verdicts.orderBy(F.col("etat") == OK, "file")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ExportMismatchError
+from tillbook.functions.expressions import quoted
 from tillbook.model import TABLE_COLUMNS, TABLE_SCHEMAS, TEXT, Tables
 from tillbook.session import run_each, small_table
 from tillbook.sources.csv_feed import BYTE_ORDER_MARK, null_if_missing
@@ -64,6 +65,7 @@ class ExportFolder:
         return run_each(self.spark, export, tables)
 
     def header(self, name: str) -> list[str]:
+        """The column names that an export states."""
         return csv_reader(self.spark).load(self.path(name)).columns
 
     def read(self, name: str, schema: StructType | None = None, missing_words: bool = True) -> DataFrame:
@@ -81,9 +83,10 @@ class ExportFolder:
             raise ExportMismatchError(f"The export of {name} has the columns {header}, not {schema.fieldNames()}.")
         rows = csv_reader(self.spark).schema(schema).load(self.path(name))
         texts = [field.name for field in schema if missing_words and field.dataType == TEXT]
-        return rows.withColumns({column: null_if_missing(F.col(column)) for column in texts})
+        return rows.withColumns({column: F.expr(null_if_missing(quoted(column))) for column in texts})
 
     def read_model(self, names: Iterable[str] = TABLE_SCHEMAS) -> dict[str, DataFrame]:
+        """Reload the named tables of the model, or all four."""
         return run_each(self.spark, self.read, names)
 
     def verify(self, tables: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import CLIENT_FEED, EXTERNAL_FEED, INTERNAL_FEED, LINE_FEED, PRODUIT, Feed
-from tillbook.operators.reshape import stack
+from tillbook.operators.reshape import stack, stack_labelled
 from tillbook.session import scratch_folder
 from tillbook.sources.data_folder import DataFolder
 from tillbook.sources.delivery import parse_feed, triage_files
@@ -52,10 +52,9 @@ def scan_product_files(spark: SparkSession, data_dir: str, strict: bool = False)
 def infer_xml_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns found in the archived files of each XML feed, and which of them are numeric."""
     data = DataFolder(spark, data_dir)
-    return stack(
-        infer_xml_columns(data.archived_files(feed), feed.record_tag).select(F.lit(feed.name).alias("feed"), "*")
-        for feed in (CLIENT_FEED, EXTERNAL_FEED)
-    )
+    xml_feeds = (CLIENT_FEED, EXTERNAL_FEED)
+    found = {feed.name: infer_xml_columns(data.archived_files(feed), feed.record_tag) for feed in xml_feeds}
+    return stack_labelled(found, "feed")
 
 
 def triage_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,11 @@ class ReportArchive:
             csv_writer(self._read(f"{self.history_path}/{runs[-1]}")).mode("overwrite").save(self.latest_path)
 
     def read(self, run_at: datetime) -> DataFrame:
+        """The stored report of one run."""
         return self._read(self.path(run_at))
 
     def latest(self) -> DataFrame:
+        """The report of the run with the latest time."""
         return self._read(self.latest_path)
 
     def history(self) -> DataFrame:

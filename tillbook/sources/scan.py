@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import UnreadableFilesError
+from tillbook.functions.expressions import literal
 from tillbook.operators.conform import conform
 
 OK = "ok"
@@ -19,12 +20,15 @@ UNKNOWN_FEED = "unknown_feed"
 # The states of files that give records. A file in any other state is rejected whole.
 READABLE = (OK, MISSING_COLUMN)
 
+# SQL for the state of a file that has nothing to parse; null for any other file.
+CONTENT_FAULT = f"if(content IS NULL, {literal(ABSENT)}, if(octet_length(content) = 0, {literal(EMPTY)}, NULL))"
+
 _FILES_NAMED_IN_ERROR = 20
 
 
-def content_fault(content: Column) -> Column:
-    """The state of a file that has nothing to parse; null for any other file."""
-    return F.when(content.isNull(), ABSENT).when(F.octet_length(content) == 0, EMPTY)
+def file_state(malformed: str, lacks_column: str) -> str:
+    """SQL for the state of a file that was parsed."""
+    return f"if({malformed}, {literal(MALFORMED)}, if({lacks_column}, {literal(MISSING_COLUMN)}, {literal(OK)}))"
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import list_names
-from tillbook.model import TABLE_COLUMNS, TABLE_SCHEMAS, Tables
-from tillbook.session import small_table
+from tillbook.model import LIGNE_PANIER, PANIER, TABLE_COLUMNS, TABLE_SCHEMAS, Tables
+from tillbook.session import run_each, small_table
 from tillbook.sources.releases import Releases
 
 
@@ -27,15 +27,18 @@ class TableStore:
                 break
         return {name: current[name] for name in TABLE_SCHEMAS if name in current}
 
-    def read(self) -> dict[str, DataFrame]:
-        """The four tables as they are at this instant. One that was never published is empty."""
+    def read(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables, or all four, as they are at one instant. One that was never published is empty."""
         locations = self.locations()
-        return {
-            name: self.spark.read.schema(schema).parquet(locations[name])
-            if name in locations
-            else small_table(self.spark, [], schema)
-            for name, schema in TABLE_SCHEMAS.items()
-        }
+        return {name: self._open(name, locations.get(name)) for name in names or TABLE_SCHEMAS}
+
+    def table(self, name: str) -> DataFrame:
+        """One table as it is now. Tables that must agree with each other should come from one ``read``."""
+        return self.read(name)[name]
+
+    def _open(self, name: str, location: str | None) -> DataFrame:
+        schema = TABLE_SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(location) if location else small_table(self.spark, [], schema)
 
     def replace(self, tables: Tables) -> str:
         """Write the tables, parents first, then switch readers to all of them at once.
@@ -43,15 +46,16 @@ class TableStore:
         A frame under any other name, such as rejected rows, is kept beside them in the same release.
         Returns the release's folder.
         """
-        model = {name: tables[name].select(columns) for name, columns in TABLE_COLUMNS.items() if name in tables}
-        others = {name: table for name, table in tables.items() if name not in model}
+        children = [name for name in (PANIER, LIGNE_PANIER) if name in tables]
         with self.releases.draft() as folder:
-            for name, table in (model | others).items():
-                self.write_table(name, table, folder)
+            run_each(self.spark, lambda name: self.write_table(name, tables[name], folder), tables.keys() - children)
+            for name in children:
+                self.write_table(name, tables[name], folder)
         return folder
 
     def write_table(self, name: str, table: DataFrame, folder: str) -> None:
-        table.write.parquet(f"{folder}/{name}")
+        """Write one table of a release, in the model's column order if it is part of the model."""
+        table.select(TABLE_COLUMNS.get(name, "*")).write.parquet(f"{folder}/{name}")
 
 
 def run_sql(spark: SparkSession, tables: Tables, statement: str, parameters: dict | None = None) -> DataFrame:

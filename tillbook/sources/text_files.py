@@ -56,3 +56,10 @@ def read_pieces(spark: SparkSession, files: Sequence[FileEntry], separator: str)
 def attach(pieces: DataFrame, summaries: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Give each piece the summary of its file or block, by broadcast if the summaries are small enough."""
     return lookup(pieces, broadcast_if_small(materialize(summaries)), on, "inner")
+
+
+def with_verdicts(pieces: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The pieces of each file whose verdict ``gives_records``, with that verdict, and the bare verdicts of the rest."""
+    verdicts = materialize(verdicts)
+    kept = lookup(pieces, broadcast_if_small(verdicts.where("gives_records")), "file", "inner")
+    return stack([kept, verdicts.where("NOT gives_records")], fill_missing=True)

@@ -12,19 +12,19 @@ from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from tillbook.filesystem import FileEntry
 from tillbook.functions.coercion import INTEGER_PATTERN, NUMBER_PATTERN
-from tillbook.functions.predicates import all_of, matches
+from tillbook.functions.expressions import literal, named
+from tillbook.functions.predicates import any_of, matches
 from tillbook.model import TEXT
-from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.operators.ordering import running_totals
 from tillbook.session import materialize
-from tillbook.sources.scan import MALFORMED, MISSING_COLUMN, OK, FileScan, content_fault
-from tillbook.sources.text_files import attach, read_pieces
+from tillbook.sources.scan import CONTENT_FAULT, FileScan, file_state
+from tillbook.sources.text_files import attach, read_pieces, with_verdicts
 
 # Everything up to and including the root's start tag; the group is the root's name.
 _OPENING = r"""(?s)\A(?:<\?.*?\?>|<!--.*?-->|<![^>]*+>|[^<]++)*+<([^\s/>]++)(?:"[^"]*+"|'[^']*+'|[^>])*+>"""
@@ -38,7 +38,8 @@ def _parse_documents(documents: DataFrame, tag: str) -> DataFrame:
             root = ElementTree.fromstring(content or "")
         except (ElementTree.ParseError, LookupError, ValueError):
             return None
-        return [{child.tag.rpartition("}")[2]: child.text or None for child in record} for record in root.iterfind("{*}" + tag)]
+        records = root.iterfind("{*}" + tag)
+        return [{child.tag.rpartition("}")[2]: child.text or None for child in record} for record in records]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,20 +51,16 @@ def _parse_documents(documents: DataFrame, tag: str) -> DataFrame:
     return documents.mapInArrow(parse, StructType([*others, StructField("records", ArrayType(MapType(TEXT, TEXT)))]))
 
 
-def _some_record_has(child: str) -> Column:
-    return F.exists("records", lambda record: F.map_contains_key(record, child))
+def _some_record_has(child: str) -> str:
+    return f"exists(records, record -> map_contains_key(record, {literal(child)}))"
 
 
-def _state(well_formed: Column, records: Column, has_all_columns: Column) -> Column:
-    return F.when(~well_formed, MALFORMED).when((records > 0) & ~has_all_columns, MISSING_COLUMN).otherwise(OK)
-
-
-def _one_row_per_record(documents: DataFrame, columns: Sequence[str], records_before: Column) -> FileScan:
-    records = documents.select(
-        "file", "etat", records_before.alias("before"), F.posexplode_outer("records").alias("index", "record")
+def _one_row_per_record(documents: DataFrame, columns: Sequence[str], records_before: str) -> FileScan:
+    records = documents.selectExpr(
+        "file", "etat", f"{records_before} AS before", "posexplode_outer(records) AS (index, record)"
     )
-    record_no = (F.col("before").cast("bigint") + F.col("index") + 1).alias("record_no")
-    return FileScan(records.select("file", "etat", record_no, *(F.col("record")[name].alias(name) for name in columns)))
+    children = {name: f"record[{literal(name)}]" for name in columns}
+    return FileScan(records.select("file", "etat", *named(record_no="before + index + 1L", **children)))
 
 
 def parse_xml(files: DataFrame, tag: str, columns: Sequence[str]) -> FileScan:
@@ -71,9 +68,10 @@ def parse_xml(files: DataFrame, tag: str, columns: Sequence[str]) -> FileScan:
 
     Binary content is decoded as the document itself declares.
     """
-    documents = _parse_documents(files.select("file", content_fault(F.col("content")).alias("fault"), "content"), tag)
-    state = _state(F.isnotnull("records"), F.array_size("records"), all_of(map(_some_record_has, columns)))
-    return _one_row_per_record(documents.withColumn("etat", F.coalesce("fault", state)), columns, F.lit(0))
+    documents = _parse_documents(files.select("file", "content", *named(fault=CONTENT_FAULT)), tag)
+    lacks_column = any_of(f"NOT {_some_record_has(name)}" for name in columns)
+    state = file_state("records IS NULL", f"array_size(records) > 0 AND {lacks_column}")
+    return _one_row_per_record(documents.select("*", *named(etat=f"coalesce(fault, {state})")), columns, "0")
 
 
 def read_large_xml(spark: SparkSession, files: Sequence[FileEntry], tag: str, columns: Sequence[str]) -> FileScan:
@@ -97,19 +95,16 @@ def read_large_xml(spark: SparkSession, files: Sequence[FileEntry], tag: str, co
     completed = attach(pieces, frames, "file").select("file", "block", place, content.cast("binary").alias("content"))
     documents = materialize(_parse_documents(completed, tag))
 
-    size = F.array_size("records")
-    well_formed = F.bool_and(F.isnotnull("records"))
-    has_all_columns = all_of(F.bool_or(_some_record_has(name)) for name in columns)
-    verdicts = materialize(
-        documents.groupBy("file").agg(
-            _state(well_formed, F.sum(size), has_all_columns).alias("etat"),
-            (well_formed & (F.sum(size) > 0)).alias("gives_records"),
-        )
+    size = "array_size(records)"
+    malformed, has_records = "bool_or(records IS NULL)", f"sum({size}) > 0"
+    lacks_column = any_of(f"NOT bool_or({_some_record_has(name)})" for name in columns)
+    verdict = named(
+        etat=file_state(malformed, f"{has_records} AND {lacks_column}"),
+        gives_records=f"NOT {malformed} AND {has_records}",
     )
-    counted = running_totals(documents.where(size > 0), [place], {"reached": size}, ["file"], F.col("block"))
-    kept = lookup(counted, broadcast_if_small(verdicts.where("gives_records")), "file", "inner")
-    rows = kept.unionByName(verdicts.where(~F.col("gives_records")), allowMissingColumns=True)
-    return _one_row_per_record(rows, columns, F.col("reached") - size)
+    counted = running_totals(documents.where(f"{size} > 0"), [place], {"reached": size}, ["file"], band="block")
+    rows = with_verdicts(counted, documents.groupBy("file").agg(*verdict))
+    return _one_row_per_record(rows, columns, f"reached - {size}")
 
 
 def infer_xml_columns(files: DataFrame, tag: str) -> DataFrame:
@@ -124,13 +119,13 @@ def infer_xml_columns(files: DataFrame, tag: str) -> DataFrame:
         .select(F.explode("records").alias("record"))
         .select(F.explode("record").alias("colonne", "text"))
     )
-    value = F.when(F.col("text").rlike(r"\S"), F.col("text"))
-    inferred = (
-        F.when(F.bool_and(matches(value, INTEGER_PATTERN)), "integer")
-        .when(F.bool_and(matches(value, NUMBER_PATTERN)), "number")
-        .otherwise("text")
-    )
-    return cells.groupBy("colonne").agg(inferred.alias("inferred_type"), F.count(value).alias("nb_valeurs"))
+    values = cells.withColumn("value", F.when(F.col("text").rlike(r"\S"), F.col("text")))
+    inferred = f"""CASE
+        WHEN bool_and({matches("value", INTEGER_PATTERN)}) THEN 'integer'
+        WHEN bool_and({matches("value", NUMBER_PATTERN)}) THEN 'number'
+        ELSE 'text'
+    END"""
+    return values.groupBy("colonne").agg(*named(inferred_type=inferred, nb_valeurs="count(value)"))
 
 
 def parse_xml_inferred(files: DataFrame, tag: str) -> DataFrame:

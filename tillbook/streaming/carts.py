@@ -3,47 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.functions.money import STRICT
-from tillbook.functions.predicates import any_of
-from tillbook.model import LINE_NO
+from tillbook.functions.predicates import any_of, several_values
+from tillbook.model import DATE, INTEGER, LINE_NO, MONEY, MONEY_TOTAL, TEXT, schema_of
 from tillbook.operators.reshape import stack
 from tillbook.quality import conditions
-from tillbook.streaming.job import BatchTable, StreamJob, latest_by, summed_by
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.tables import BatchTable, latest_by, summed_by
 
 
 class CartReconciliation(StreamJob):
     """Keeps each cart's latest state: whether its lines so far add up to its declared total."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        schema = "cart_id string, nombre_lignes bigint, cart_price decimal(18,2), cart_price_calcule decimal(28,2), etat string"
-        self.table = BatchTable(spark, f"{root}/carts", schema, latest_by("cart_id"))
+        schema = schema_of(
+            cart_id=TEXT, nombre_lignes=INTEGER, cart_price=MONEY, cart_price_calcule=MONEY_TOTAL, etat=TEXT
+        )
+        super().__init__(spark, root, schema, latest_by("cart_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        declared, computed = conditions.first_cart_total(), conditions.computed_cart_total()
-        state = (
-            F.when(any_of(conditions.cart_disagreements().values()), "conflict")
-            .when(declared.isNull(), "no_total")
-            .when(~STRICT.rejects(declared, computed), "balanced")
-            .when(computed < declared, "short")
-            .otherwise("excess")
-        )
-        return (
-            stream.dropna(subset="cart_id")
-            .groupBy("cart_id")
-            .agg(
-                F.count("*").alias("nombre_lignes"),
-                declared.alias("cart_price"),
-                computed.alias("cart_price_calcule"),
-                state.alias("etat"),
-            )
+        figures = named(
+            nombre_lignes="count(*)",
+            cart_price=conditions.FIRST_CART_TOTAL,
+            cart_price_calcule=conditions.COMPUTED_CART_TOTAL,
+            conflict=any_of(conditions.CART_DISAGREEMENTS.values()),
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.add(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        state = f"""CASE
+            WHEN conflict THEN 'conflict'
+            WHEN cart_price IS NULL THEN 'no_total'
+            WHEN NOT {STRICT.rejects("cart_price", "cart_price_calcule")} THEN 'balanced'
+            WHEN cart_price_calcule < cart_price THEN 'short'
+            ELSE 'excess'
+        END"""
+        return stream.dropna(subset="cart_id").groupBy("cart_id").agg(*figures).select("*", *named(etat=state))
 
 
 class DailyRevenue(StreamJob):
@@ -54,22 +47,21 @@ class DailyRevenue(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        header = "cart_id string, date date, cart_price decimal(18,2), revised boolean"
-        day = "date date, nombre_paniers bigint, chiffre_affaires decimal(28,2)"
-        self.headers = BatchTable(spark, f"{root}/headers", header, latest_by("cart_id"))
-        self.table = BatchTable(spark, f"{root}/days", day, summed_by("date"))
+        days = schema_of(date=DATE, nombre_paniers=INTEGER, chiffre_affaires=MONEY_TOTAL)
+        super().__init__(spark, root, days, summed_by("date"))
+        headers = schema_of(cart_id=TEXT, date=DATE, cart_price=MONEY).add("revised", "boolean")
+        self.headers = BatchTable(spark, f"{root}/headers", headers, latest_by("cart_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """The carts whose first line so far came in this batch, and whether they were seen before it."""
+        header = f"min_by(struct(date, cart_price, batch_time), {LINE_NO})"
         # In a stream the current timestamp is that of the micro-batch, and a replayed batch keeps it.
-        this_batch = F.current_timestamp()
-        first_line = F.min_by(F.struct("date", "cart_price", "batch_time"), LINE_NO)
         return (
             stream.dropna(subset="cart_id")
-            .withColumn("batch_time", this_batch)
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("cart_id")
-            .agg(first_line.alias("header"), (F.min("batch_time") != F.max("batch_time")).alias("revised"))
-            .where(F.col("header.batch_time") == this_batch)
+            .agg(*named(header=header, revised=several_values("batch_time")))
+            .where("header.batch_time = current_timestamp()")
             .select("cart_id", "header.date", "header.cart_price", "revised")
         )
 
@@ -84,7 +76,7 @@ class DailyRevenue(StreamJob):
             stack(movements)
             .dropna(subset=["date", "cart_price"])
             .groupBy("date")
-            .agg(F.sum("sign").alias("nombre_paniers"), F.sum(F.col("sign") * F.col("cart_price")).alias("chiffre_affaires"))
+            .agg(*named(nombre_paniers="sum(sign)", chiffre_affaires="sum(sign * cart_price)"))
         )
         self.table.add(changes, batch_id)
 

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.filesystem import FileEntry, find_files
-from tillbook.model import LINE_FEED
-from tillbook.session import small_table
+from tillbook.functions.expressions import named
+from tillbook.functions.predicates import several_values
+from tillbook.model import INTEGER, LINE_FEED, TEXT, schema_of
+from tillbook.operators.reshape import stack
+from tillbook.session import scratch_scope, small_table
 from tillbook.sources.delivery import read_feed
 from tillbook.sources.scan import EMPTY, FileScan
-from tillbook.streaming.job import BatchTable, StreamJob
+from tillbook.streaming.job import ANY_FILE_AGE, StreamJob
 
 FILES_PER_BATCH = 10_000
 
@@ -17,24 +20,25 @@ FILES_PER_BATCH = 10_000
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the ``path`` and ``length`` of each file that lands in a folder. Files must land whole."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return files.load(folder).select("path", "length")
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).load(folder).select("path", "length")
 
 
 class FileIngest(StreamJob):
     """Appends the typed lines of each CSV file from ``watch_files`` to a table, exactly once.
 
-    A malformed file gives no lines and does not stop the stream.
+    The stream carries only file names, a bounded number per batch. The files are read like those of a
+    delivery, so a large one is shared between tasks. A malformed file gives no lines and does not stop the stream.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        schema = StructType([*StructType.fromDDL("file string, etat string, record_no bigint"), *LINE_FEED.schema])
-        self.table = BatchTable(spark, f"{root}/lines", schema)
+        origin = schema_of(file=TEXT, etat=TEXT, record_no=INTEGER)
+        super().__init__(spark, root, StructType([*origin, *LINE_FEED.schema]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         files = [FileEntry(*row) for row in batch.collect()]
-        self.table.add(read_feed(self.spark, files, LINE_FEED).typed(LINE_FEED.schema).rows, batch_id)
+        with scratch_scope(self.spark):
+            self.table.add(read_feed(self.spark, files, LINE_FEED).typed(LINE_FEED.schema).rows, batch_id)
 
     def result(self) -> DataFrame:
         """Every line taken in, with its ``file`` and ``record_no``."""
@@ -43,7 +47,8 @@ class FileIngest(StreamJob):
     def rejected(self, folder: str) -> DataFrame:
         """The files of the watched folder that were refused, including empty ones, which no batch ever sees."""
         empty = ((file.path, EMPTY) for file in find_files(self.spark, folder, "*") if not file.size)
-        return FileScan(self.table.read()).rejected().unionByName(small_table(self.spark, empty, "file string, etat string"))
+        malformed = FileScan(self.table.read()).rejected()
+        return stack([malformed, small_table(self.spark, empty, malformed.schema)])
 
 
 class LineDeduplication(StreamJob):
@@ -54,16 +59,9 @@ class LineDeduplication(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.table = BatchTable(spark, f"{root}/lines", LINE_FEED.schema)
+        super().__init__(spark, root, LINE_FEED.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream the current timestamp is that of the micro-batch, and a replayed batch keeps it.
-        seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(LINE_FEED.columns)
-        return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.add(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        copies = stream.withColumn("batch_time", F.current_timestamp()).groupBy(LINE_FEED.columns)
+        return copies.agg(*named(seen_before=several_values("batch_time"))).where("NOT seen_before")

@@ -1,109 +1,44 @@
-"""What the streaming jobs share: a checkpoint, and tables that take each micro-batch exactly once."""
-
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+"""What the streaming jobs share: a checkpoint, a stored table, and the stream of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
-from tillbook.model import LINE_FEED, LINE_NO, RECEIVED_AT
-from tillbook.operators.duplicates import last_per_key
+from tillbook.model import INTEGER, LINE_FEED, LINE_NO, RECEIVED_AT, TEXT, schema_of
 from tillbook.preparation.normalize import conform_feed
-from tillbook.session import small_table
-from tillbook.sources.releases import Releases
+from tillbook.streaming.tables import BatchTable, Merge
 
 BYTES_PER_BATCH = 64 * 2**30
+# By default Spark skips a new file whose modification time is a week older than that of the newest one.
+ANY_FILE_AGE = "36500d"
 
-_BATCH = "batch_id"
-
-Merge = Callable[[DataFrame], DataFrame]
-
-
-def latest_by(*keys: str) -> Merge:
-    """A key's row from a later batch replaces the earlier ones."""
-    return lambda rows: last_per_key(rows, keys, _BATCH)
-
-
-def summed_by(*keys: str) -> Merge:
-    """A key's rows from all batches add up."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
-
-class BatchTable:
-    """A stored table that micro-batches append to or update.
-
-    Each batch writes only its own rows, as the release with the batch's number, so a batch that is
-    replayed after a failure takes the place of its first attempt. Readers combine the batches by
-    ``merge``; a merged snapshot every so often keeps that short.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, merge: Merge | None = None, snapshot_every: int = 20
-    ) -> None:
-        self.spark = spark
-        self.releases = Releases(spark, root)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.merge = merge
-        self.snapshot_every = snapshot_every
-
-    def _has_snapshot(self, batch_id: int) -> bool:
-        return self.merge is not None and (batch_id + 1) % self.snapshot_every == 0
-
-    def _parts(self, before: float) -> list[str]:
-        parts = []
-        for batch_id, folder in self.releases.published().items():
-            if batch_id < before:
-                parts = [f"{folder}/snapshot"] if self._has_snapshot(batch_id) else [*parts, f"{folder}/rows"]
-        return parts
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
-    def _combine(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema]).add(_BATCH, "long")).parquet(*parts)
-        return self._typed(self.merge(rows) if self.merge and len(parts) > 1 else rows)
-
-    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
-        self._typed(rows).withColumn(_BATCH, F.lit(batch_id).cast("long")).write.parquet(path)
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, at most one per key, and return them as stored."""
-        with self.releases.draft(batch_id) as folder:
-            self._write(rows, batch_id, f"{folder}/rows")
-            if self._has_snapshot(batch_id):
-                self._write(self._combine([*self._parts(batch_id), f"{folder}/rows"]), batch_id, f"{folder}/snapshot")
-        return self._combine([f"{folder}/rows"])
-
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self._combine(self._parts(before))
+RAW_LINE_SCHEMA = schema_of(
+    **{LINE_NO: INTEGER, RECEIVED_AT: TimestampNTZType()}, **dict.fromkeys(LINE_FEED.columns, TEXT)
+)
 
 
-class StreamJob(ABC):
-    """A streaming query whose checkpoint and tables live together under ``root``.
+class StreamJob:
+    """A streaming query whose checkpoint and table live together under ``root``.
 
     Starting a job again with the same root resumes where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, merge: Merge | None = None) -> None:
         self.spark = spark
         self.root = root
+        self.table = BatchTable(spark, f"{root}/table", schema, merge)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose new and changed rows go to ``store``."""
         return stream
 
-    @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch. After a failure it is called again with the same rows."""
+        self.table.add(batch, batch_id)
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored result so far."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with one of Spark's triggers, such as ``processingTime="1 minute"``."""
@@ -117,5 +52,5 @@ class StreamJob(ABC):
 
 def read_line_stream(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The typed stream of the raw lines that land in a folder as Parquet files."""
-    schema = ", ".join([f"{LINE_NO} bigint", f"{RECEIVED_AT} timestamp_ntz", *(f"{name} string" for name in LINE_FEED.columns)])
-    return conform_feed(spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder), LINE_FEED)
+    files = spark.readStream.schema(RAW_LINE_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
+    return conform_feed(files.option("maxFileAge", ANY_FILE_AGE).parquet(folder), LINE_FEED)

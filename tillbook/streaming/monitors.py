@@ -2,52 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from tillbook.functions.expressions import literal, named
 from tillbook.functions.money import money_sum, sum_or_zero
-from tillbook.functions.predicates import any_null
-from tillbook.model import LINE_FEED, RECEIVED_AT
+from tillbook.model import DATE, INTEGER, MONEY_TOTAL, RECEIVED_AT, TEXT, schema_of
 from tillbook.operators.joins import lookup
-from tillbook.operators.reshape import as_rows, stack
+from tillbook.operators.reshape import as_rows, stack_labelled
 from tillbook.quality import conditions
-from tillbook.streaming.job import BatchTable, StreamJob, latest_by, summed_by
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.tables import latest_by, summed_by
+
+# What the quality monitor counts: lines that meet a condition, and lines whose id of some column is unknown.
+_LINE_TESTS = {
+    "nombre_lignes": "true",
+    "incomplete": conditions.INCOMPLETE_LINE,
+    "bad_amounts": conditions.BAD_AMOUNT,
+    "bad_prices": conditions.BAD_PRICE,
+    "bad_line_totals": conditions.bad_line_total(),
+}
+_REFERENCE_TESTS = {"unknown_clients": "client_id", "unknown_products": "product_id"}
 
 
 class QualityMonitor(StreamJob):
     """Counts, per hour of arrival, the lines that break a rule or name an unknown client or product."""
 
     def __init__(self, spark: SparkSession, root: str, clients: DataFrame, products: DataFrame) -> None:
-        super().__init__(spark, root)
-        self.tests = {
-            "nombre_lignes": F.lit(True),
-            "incomplete": any_null(LINE_FEED.columns),
-            "bad_amounts": conditions.bad_amount(),
-            "bad_prices": conditions.bad_price(),
-            "bad_line_totals": conditions.bad_line_total(),
+        schema = schema_of(heure=TimestampNTZType(), **dict.fromkeys(_LINE_TESTS | _REFERENCE_TESTS, INTEGER))
+        super().__init__(spark, root, schema, summed_by("heure"))
+        ids = {
+            "client_id": clients.selectExpr("client_id AS id"),
+            "product_id": products.selectExpr("product_id AS id"),
         }
-        self.parents = {"unknown_clients": ("client_id", clients), "unknown_products": ("product_id", products)}
-        schema = ", ".join(["heure timestamp_ntz", *(f"{count} bigint" for count in self.tests | self.parents)])
-        self.table = BatchTable(spark, f"{root}/hours", schema, summed_by("heure"))
+        self.known = stack_labelled(ids, "key").distinct().withColumn("known", F.lit(True))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        hour = F.timestamp_add("HOUR", F.hour(RECEIVED_AT), F.to_date(RECEIVED_AT).cast("timestamp_ntz"))
-        return stream.select(hour.alias("heure"), "client_id", "product_id", *(test.alias(name) for name, test in self.tests.items()))
+        # Truncating would pass through the session's time zone, where some hours do not exist.
+        hour = f"timestampadd(HOUR, hour({RECEIVED_AT}), CAST(to_date({RECEIVED_AT}) AS TIMESTAMP_NTZ))"
+        return stream.select(*_REFERENCE_TESTS.values(), *named(heure=hour, **_LINE_TESTS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Count lines per hour and id before looking the ids up, so a hot id is looked up once per hour."""
         per_id = (
-            batch.select("*", as_rows({"role": role, "id": F.col(key)} for role, (key, _) in self.parents.items()))
-            .groupBy("heure", "role", "id")
-            .agg(*(F.count_if(name).alias(name) for name in self.tests))
-        )
-        known = stack(
-            parent.select(F.lit(role).alias("role"), F.col(key).alias("id"), F.lit(True).alias("known")).distinct()
-            for role, (key, parent) in self.parents.items()
+            batch.select("*", as_rows({"key": literal(key), "id": key} for key in _REFERENCE_TESTS.values()))
+            .groupBy("heure", "key", "id")
+            .agg(*named(**{name: f"count_if({name})" for name in _LINE_TESTS}))
         )
-        role, unknown = F.col("role"), F.isnotnull("id") & F.isnull("known")
-        # Every line is there once per role, so the other counts are taken from one role only.
-        counts = [sum_or_zero(F.when(role == "unknown_clients", F.col(name))).alias(name) for name in self.tests]
-        unknowns = [sum_or_zero(F.when(unknown & (role == name), F.col("nombre_lignes"))).alias(name) for name in self.parents]
-        self.table.add(lookup(per_id, known, ["role", "id"]).groupBy("heure").agg(*counts, *unknowns), batch_id)
+        # Every line is there once per key, so its tests are counted under one key only.
+        counts = {name: sum_or_zero(name, where="key = 'client_id'") for name in _LINE_TESTS}
+        for name, key in _REFERENCE_TESTS.items():
+            unknown = f"key = {literal(key)} AND id IS NOT NULL AND known IS NULL"
+            counts[name] = sum_or_zero("nombre_lignes", where=unknown)
+        self.table.add(lookup(per_id, self.known, ["key", "id"]).groupBy("heure").agg(*named(**counts)), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().withColumn("heure", F.col("heure").cast("timestamp"))
@@ -57,26 +63,20 @@ class LatenessMonitor(StreamJob):
     """Counts, per day of arrival, how late the lines came and how much revenue they carry."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        schema = "jour date, retard string, nombre_lignes bigint, montant decimal(28,2), retard_max int"
-        self.table = BatchTable(spark, f"{root}/days", schema, latest_by("jour", "retard"))
+        schema = schema_of(jour=DATE, retard=TEXT, nombre_lignes=INTEGER, montant=MONEY_TOTAL)
+        super().__init__(spark, root, schema.add("retard_max", "integer"), latest_by("jour", "retard"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day = F.to_date(RECEIVED_AT)
-        delay = F.datediff(day, "date")
-        lateness = (
-            F.when(delay.isNull(), "unknown")
-            .when(delay < 0, "future")
-            .when(delay == 0, "same_day")
-            .when(delay <= 7, "within_week")
-            .otherwise("older")
+        lateness = """CASE
+            WHEN delay IS NULL THEN 'unknown'
+            WHEN delay < 0 THEN 'future'
+            WHEN delay = 0 THEN 'same_day'
+            WHEN delay <= 7 THEN 'within_week'
+            ELSE 'older'
+        END"""
+        return (
+            stream.withColumns({"jour": day, "delay": F.datediff(day, "date")})
+            .groupBy("jour", *named(retard=lateness))
+            .agg(*named(nombre_lignes="count(*)", montant=money_sum("products_price"), retard_max="max(delay)"))
         )
-        return stream.groupBy(day.alias("jour"), lateness.alias("retard")).agg(
-            F.count("*").alias("nombre_lignes"), money_sum("products_price").alias("montant"), F.max(delay).alias("retard_max")
-        )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.add(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
