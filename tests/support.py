@@ -14,6 +14,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillbook.model import FEEDS, LINE_FEED, PRODUIT, TABLE_SCHEMAS
 from tillbook.sources.data_folder import PUBLISHED_TABLES
 
+# Makes a few megabytes look to the optimiser as terabytes would.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.files.openCostInBytes": "20k",
+    "spark.sql.files.minPartitionNum": "8",
+}
+
 _FILES = pa.schema({"file_no": pa.int64(), "feed": pa.string(), "content": pa.string()})
 ARROW_SCHEMAS = {
     **{feed.table: pa.schema(dict.fromkeys(feed.columns, pa.string())) for feed in FEEDS},
@@ -30,7 +42,7 @@ ARROW_SCHEMAS = {
 def write_table(path: Path, table: str, records: Iterable[Sequence]) -> None:
     schema = ARROW_SCHEMAS[table]
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    pq.write_table(pa.Table.from_pylist(named, schema), path, row_group_size=1000)
 
 
 def write_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:

@@ -76,6 +76,14 @@ def test_frequent_sets(baskets):
     assert bag(frequent_sets(baskets, 3)) == bag(expected)
 
 
+def test_frequent_sets_beside_a_basket_with_every_frequent_item(spark):
+    singles = spark.range(20_000).selectExpr("id AS basket", "id % 4000 AS item")
+    everything = spark.range(4000).selectExpr("-1", "id")
+    same_pair = spark.range(8).selectExpr("-2 - id div 2", "id % 2")
+    rows = singles.union(everything).union(same_pair)
+    assert bag(frequent_sets(Baskets.of(rows, "basket", "item"), 5)) == bag([((0, 1), 5)])
+
+
 def test_pagerank_with_sharded_nodes(baskets):
     assert dict(basket_pagerank(baskets, steps=3, entries_per_shard=4).collect()) == pytest.approx(
         _pagerank(CONTENTS, 3), rel=1e-11

@@ -1,7 +1,7 @@
 """The generic operators against brute force."""
 
-from collections import Counter
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import accumulate
 from math import ceil
 from random import Random
@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, executed_plan, settings
+from tests.support import AS_IF_LARGE, bag, executed_plan, settings
 from tillbook.errors import RepeatedKeyError
-from tillbook.operators.comparisons import count_against_ranges
+from tillbook.operators.comparisons import COUNTS, RangeTest, count_per_fact, count_per_key
 from tillbook.operators.components import connected_components
 from tillbook.operators.duplicates import first_per_key, repeated_rows, rows_with_doubtful_key
 from tillbook.operators.joins import (
@@ -29,16 +29,6 @@ from tillbook.operators.quantiles import cut_points
 from tillbook.operators.sampling import sample_groups
 from tillbook.session import small_table
 
-# Makes a few megabytes look to the optimiser as terabytes would.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
-
 
 @pytest.mark.parametrize(
     "join",
@@ -80,6 +70,19 @@ def test_lookup_as_of(spark):
     assert [row.value for row in found.collect()] == [None, None, 10, 10, 20, 20, None]
 
 
+def test_lookup_as_of_across_months_and_gaps(spark):
+    random = Random(8)
+    days = [date(1, 1, 1), date(9999, 12, 31), *(date(2025, 11, 1) + timedelta(days=day) for day in range(200))]
+    changes = {(key, random.choice(days)) for key, count in enumerate([0, 1, 3, 150]) for _ in range(count)}
+    facts = [(key, day) for key in range(4) for day in days if day.month != 2]
+    history = small_table(spark, [*changes, (1, None)], "key int, since date")
+    found = lookup_as_of(small_table(spark, facts, "key int, day date"), history, "key", "day", "since")
+    assert bag(found) == bag(
+        (key, day, max((since for other, since in changes if other == key and since <= day), default=None))
+        for key, day in facts
+    )
+
+
 def test_only_a_measured_small_table_is_broadcast(spark):
     with settings(spark, AS_IF_LARGE):
         plans = [
@@ -159,26 +162,34 @@ def test_group_sizes_are_described_exactly(spark):
     assert quantiles == pytest.approx(np.quantile(sizes, [0, 0.25, 0.5, 0.75, 1]), rel=1e-12)
 
 
-def test_ranges_are_counted_like_pairs(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_ranges_are_counted_like_pairs(spark, broadcast_bytes):
     random = Random(4)
-    keys, points = ["a", "a", "b", None], [None, *range(-300, 300, 7)]
+    keys, points = ["a", "a", "b", None], [None, *range(-300, 300, 7), *range(5000, 5150, 7)]
     facts = [(random.choice([*keys, "only fact"]), random.choice(points)) for _ in range(300)]
     entries = [(random.choice([*keys, "only entry"]), random.choice(points)) for _ in range(60)]
-    expected = Counter()
+    per_fact, per_key = [], defaultdict(Counter)
     for key, value in facts:
+        counts = Counter()
         for centre in (centre for other, centre in entries if other == key):
-            expected[key, "pairs"] += 1
+            counts["pairs"] += 1
             if value is not None and centre is not None:
-                expected[key, "below" if value < centre - 14 else "above" if value > centre + 7 else "within"] += 1
-    sides = (small_table(spark, rows, "key string, x int") for rows in (facts, entries))
-    counts = count_against_ranges(*sides, "key", "x", "x - 14", "x + 7")
-    assert Counter({(row.key, name): row[name] for row in counts.collect() for name in counts.columns[1:]}) == expected
+                counts["below" if value < centre - 14 else "above" if value > centre + 7 else "within"] += 1
+        if counts:
+            per_fact.append((key, value, *(counts[name] for name in COUNTS)))
+            per_key[key] += counts
+
+    sides = [small_table(spark, rows, "key string, x int") for rows in (facts, entries)]
+    arguments = (*sides, "key", RangeTest("x", "x - 14", "x + 7"), broadcast_bytes)
+    assert bag(count_per_fact(*arguments)) == bag(per_fact)
+    assert bag(count_per_key(*arguments)) == bag((key, *(per_key[key][name] for name in COUNTS)) for key in per_key)
 
 
 def test_ranges_are_counted_without_forming_pairs(spark):
-    rows = spark.range(200_000).withColumn("key", F.lit("hot"))
+    rows, equal = spark.range(200_000).withColumn("key", F.lit("hot")), RangeTest("id", "id", "id")
     half = 200_000 * 199_999 // 2
-    assert count_against_ranges(rows, rows, "key", "id", "id", "id").first() == ("hot", 200_000**2, half, 200_000, half)
+    assert count_per_key(rows, rows, "key", equal).first() == ("hot", 200_000**2, half, 200_000, half)
+    assert count_per_fact(rows, rows, "key", equal).where("above = id AND below = pairs - id - 1").count() == 200_000
 
 
 def test_components_follow_long_chains_and_large_groups(spark):

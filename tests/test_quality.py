@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,7 +206,9 @@ def test_diagnostic_listings_agree_with_the_tallies(spark, odd_dir):
     feeds = diagnostic_tables(DataFolder(spark, odd_dir).typed_feeds())
     tallies = dict(diagnostic_tallies(feeds).collect())
     listings = {table: rows.collect() for table, rows in diagnostic_listings(feeds).items()}
-    listed = Counter(row.metric for rows in listings.values() for row in rows)
+    listed = Counter()
+    for row in chain(*listings.values()):
+        listed[row.metric] += row.asDict().get("conflicts") or 1
     assert listed.keys() == tallies.keys()
     for metric, count in tallies.items():
         if metric.endswith("_valid"):

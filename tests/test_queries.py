@@ -1,5 +1,7 @@
 """Every ready-made query against its plain SQL statement, on usual and on odd rows, and without any rows."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import bag, executed_plan, run_duckdb
@@ -56,3 +58,8 @@ def test_query_accepts_empty_tables(spark, empty_dir, name):
     for row in rows:
         if not row.asDict().get("metric", "").endswith("_valid"):
             assert all(row[count] == 0 for count in counts if count in row)
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in catalogue] == []

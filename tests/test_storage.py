@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from tillbook.analytics.facts import read_sales_facts, write_sales_facts
-from tillbook.errors import ExportMismatchError, TillbookError
+from tillbook.errors import ExportMismatchError, ForeignFilesError, TillbookError
 from tillbook.filesystem import list_names
 from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, TABLE_SCHEMAS
 from tillbook.session import materialize, materialize_all, run_together, scratch_folder, scratch_scope, small_table
@@ -69,6 +69,14 @@ def test_exports_of_another_shape_are_refused(spark, tmp_path):
         exports.verify({PRODUIT: _products(spark, ["a", "b"])})
 
 
+def test_export_never_replaces_what_is_no_export(spark, tmp_path):
+    (tmp_path / "produit").mkdir()
+    (tmp_path / "produit" / "notes é.csv").write_text("Someone's own file.")
+    with pytest.raises(ForeignFilesError, match="notes é.csv"):
+        ExportFolder(spark, str(tmp_path)).write({PRODUIT: _products(spark, ["a"])})
+    assert [file.name for file in (tmp_path / "produit").iterdir()] == ["notes é.csv"]
+
+
 def test_tables_switch_together_or_not_at_all(spark, tmp_path, odd_dir):
     store, model = TableStore(spark, str(tmp_path)), DataFolder(spark, odd_dir).published_model()
     assert all(table.isEmpty() for table in store.read().values())

@@ -6,6 +6,7 @@ from tillbook.analytics import affinity, clients, facts, products, revenue
 from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT
 from tillbook.session import scratch_folder
 from tillbook.sources.data_folder import DataFolder
+from tillbook.sources.releases import Releases
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,9 +43,9 @@ def approx_cart_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_buyers_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one small summary per day, and derive distinct buyers per period from the stored summaries alone."""
-    path = f"{target or scratch_folder(spark, 'buyers')}/daily_buyers"
-    revenue.daily_buyer_summaries(_carts(spark, data_dir)).write.parquet(path)
-    return revenue.buyers_per_period(spark.read.parquet(path))
+    with Releases(spark, target or scratch_folder(spark, "buyers")).draft() as folder:
+        revenue.daily_buyer_summaries(_carts(spark, data_dir)).write.parquet(folder)
+    return revenue.buyers_per_period(spark.read.parquet(folder))
 
 
 def sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

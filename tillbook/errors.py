@@ -29,6 +29,10 @@ class ExportMismatchError(TillbookError):
     """A CSV export does not have the shape of the table it stands for."""
 
 
+class ForeignFilesError(TillbookError):
+    """A folder that an export would replace holds something that no export wrote."""
+
+
 class ReconciliationError(TillbookError):
     """Two outputs of a job that must add up do not."""
 

@@ -61,8 +61,8 @@ class TemporaryFolder:
     """A newly made folder with a unique name, removed at the latest when the Spark application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.path = self._filesystem.makeQualified(self._location).toString()
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
 

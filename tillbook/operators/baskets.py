@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import named
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack
-from tillbook.session import materialize, materialize_all, shuffle_partitions
+from tillbook.session import materialize, materialize_all, partitions_for
 
 WIDE_BASKET_ITEMS = 256
 
@@ -123,7 +123,7 @@ def _pairs_frequent_in_wide(masks: DataFrame, min_count: int) -> DataFrame:
     firsts = lookup(_side(masks, "a"), _overlapping_masks(masks, min_count), "mask_a", "inner")
     salted = firsts.selectExpr("*", f"pmod(hash(item_a), {_SALTS}) AS salt")
     replicated = _side(masks, "b").selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    spread = salted.repartition(shuffle_partitions(masks.sparkSession), "mask_b", "salt")
+    spread = salted.repartition(partitions_for(masks.sparkSession, masks.count() ** 2), "mask_b", "salt")
     return spread.join(replicated.hint("merge"), ["mask_b", "salt"]).where("item_a < item_b").drop("salt")
 
 
@@ -177,6 +177,6 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     if total < min_count:
         return lists.limit(0).selectExpr("items", "0L AS together")
     # FP-growth rounds the share up to a count; half a basket less keeps that safe from floating-point error.
-    miner = FPGrowth(minSupport=(min_count - 0.5) / total, numPartitions=shuffle_partitions(lists.sparkSession))
+    miner = FPGrowth(minSupport=(min_count - 0.5) / total, numPartitions=partitions_for(lists.sparkSession, total))
     sets = miner.fit(lists).freqItemsets.where("size(items) > 1")
     return sets.selectExpr("array_sort(items) AS items", "freq AS together")

@@ -1,70 +1,130 @@
 """Compare facts with the entries of their key when both sides may hold a key many times.
 
-A key with ``m`` facts and ``n`` entries has ``m * n`` pairs. Counting never forms them, and listing tries a
-fact only against the distinct values of its entries. A null key matches a null key.
+A key with ``m`` facts and ``n`` entries has ``m * n`` pairs. They are counted, per key or per fact, without
+being formed. A null key matches a null key.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named, quoted
-from tillbook.functions.money import Tolerance, cents, sum_or_zero
-from tillbook.operators.joins import lookup
+from tillbook.functions.money import Tolerance, cents
+from tillbook.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from tillbook.operators.ordering import magnitude_band
 from tillbook.operators.reshape import as_rows, stack
+from tillbook.session import materialize
+
+# All pairs, and those in which the value lies below, within and above the range. A null is in none of the three.
+COUNTS = ("pairs", "below", "within", "above")
+
+
+@dataclass(frozen=True)
+class RangeTest:
+    """SQL for a fact's ``value``, and for the ends of the inclusive range that an entry accepts. All are integers."""
+
+    value: str
+    low: str
+    high: str
+
+    @classmethod
+    def of_amounts(cls, amount: str, expected: str, tolerance: Tolerance) -> "RangeTest":
+        """An entry accepts what the tolerance accepts around its own amount."""
+        centre, margin = cents(expected), cents(tolerance.margin(expected))
+        return cls(cents(amount), f"{centre} - {margin}", f"{centre} + {margin}")
+
+    @classmethod
+    def of_dates(cls, day: str, other_day: str) -> "RangeTest":
+        """An entry accepts its own day, so a fact that is the earlier one lies below."""
+        return cls(f"unix_date({day})", f"unix_date({other_day})", f"unix_date({other_day})")
+
 
+def _range_ends(entries: DataFrame, key: str, test: RangeTest) -> DataFrame:
+    ends = [{"kind": "'low'", "_point": test.low}, {"kind": "'high'", "_point": test.high}]
+    return entries.select(key, as_rows(ends))
 
-def count_against_ranges(facts: DataFrame, entries: DataFrame, key: str, value: str, low: str, high: str) -> DataFrame:
-    """Count, per key, how the facts' ``value`` lies against the entries' ranges ``[low, high]``.
 
-    Values and range ends are marked on an axis, along which running counts tell each mark how many others
-    come before it. So that no axis grows with a hot key, every mark is made twice: at its own point on the
-    axis of its band, and at its band on an axis of bands. Two marks are in strict order on at most one of them.
+def _with_points(facts: DataFrame, ends: DataFrame, key: str, test: RangeTest, broadcast_bytes: int) -> DataFrame:
+    """Add each fact's value as ``_point``, moved to just outside its key's range ends if it is beyond them all.
 
-    Returns:
-        ``key``, ``pairs``, and how many pairs are ``below``, ``within`` and ``above`` the range. A pair
-        with a null value or a null range is in none of the three.
+    That changes no comparison, and leaves most keys a handful of distinct points to shuffle. It is worth a
+    broadcast but not a shuffle, so the values stay as they are if there are too many keys.
     """
-    ends = as_rows([{"kind": "'low'", "point": low}, {"kind": "'high'", "point": high}])
-    marks = stack([facts.select(key, *named(kind="'fact'", point=value)), entries.select(key, ends)])
+    placed = facts.withColumn("_point", F.expr(test.value))
+    spans = materialize(ends.groupBy(key).agg(*named(_under="min(_point) - 1", _over="max(_point) + 1")))
+    if not fits_broadcast(spans, broadcast_bytes):
+        return placed
+    moved = F.expr("CASE WHEN _point < _under THEN _under WHEN _point > _over THEN _over ELSE _point END")
+    return lookup(placed, F.broadcast(spans), key, "inner", match_null=True).withColumn("_point", moved)
+
+
+def _sweep(points: DataFrame, ends: DataFrame, key: str) -> DataFrame:
+    """For each ``axis`` and ``place`` that holds ``facts``, its part of the ``COUNTS`` of one such fact.
+
+    Points and range ends are marked on an axis, along which running sums tell each point how many ends come
+    before and after it. So that no axis grows with a hot key, every mark is made twice: at its own point on the
+    axis of its band, and at its band on the null axis. Two marks are in strict order on at most one of the two.
+    """
+    marks = stack([points.selectExpr(quoted(key), "'fact' AS kind", "_point"), ends])
+    on_both_axes = [
+        {"axis": "NULL", "place": "band", "marked": "true"},
+        {"axis": "band", "place": "bigint(_point)", "marked": "_point IS NOT NULL"},
+    ]
     places = (
-        marks.select("*", *named(band=magnitude_band("point")))
-        .select(key, "kind", as_rows([{"axis": "band", "place": "bigint(point)"}, {"axis": "NULL", "place": "band"}]))
+        marks.select("*", *named(band=magnitude_band("_point")))
+        .select(key, "kind", as_rows(on_both_axes))
+        .where("marked")
         .groupBy(key, "axis", "place")
         .agg(*named(facts="count_if(kind = 'fact')", lows="count_if(kind = 'low')", highs="count_if(kind = 'high')"))
     )
-    earlier = f"(PARTITION BY {quoted(key)}, axis ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    swept = places.selectExpr(
-        "*",
-        f"lows * sum(if(place IS NULL, 0, facts)) OVER {earlier} AS below",
-        f"facts * sum(if(place IS NULL, 0, highs)) OVER {earlier} AS above",
+    along = f"PARTITION BY {quoted(key)}, axis ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    sums = named(
+        entries=f"sum(lows) OVER ({along} UNBOUNDED FOLLOWING)",
+        ranges=f"sum(if(place IS NULL, 0, lows)) OVER ({along} UNBOUNDED FOLLOWING)",
+        begun=f"sum(if(place IS NULL, 0, lows)) OVER ({along} CURRENT ROW)",
+        ended=f"nvl(sum(if(place IS NULL, 0, highs)) OVER ({along} 1 PRECEDING), 0)",
     )
+    parts = named(
+        pairs="if(axis IS NULL, entries, 0)",
+        below="if(place IS NULL, 0, ranges - begun)",
+        within="begun - ended - if(axis IS NULL, 0, ranges)",
+        above="ended",
+    )
+    return places.select("*", *sums).where("facts > 0").select(key, "axis", "place", "facts", *parts)
 
-    def pairs(where: str | None = None) -> str:
-        return f"({sum_or_zero('facts', where)} div 2) * ({sum_or_zero('lows', where)} div 2)"
 
-    below, above = sum_or_zero("below"), sum_or_zero("above")
-    within = f"{pairs('place IS NOT NULL')} - {below} - {above}"
-    return swept.groupBy(key).agg(*named(pairs=pairs(), below=below, within=within, above=above))
+def count_per_key(
+    facts: DataFrame, entries: DataFrame, key: str, test: RangeTest, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Each key that has pairs, with their ``COUNTS``."""
+    ends = _range_ends(entries, key, test)
+    parts = _sweep(_with_points(facts, ends, key, test, broadcast_bytes), ends, key)
+    return parts.groupBy(key).agg(*named(**{name: f"sum(facts * `{name}`)" for name in COUNTS})).where("pairs > 0")
 
 
-def count_against_amounts(
-    facts: DataFrame, entries: DataFrame, key: str, amount: str, expected: str, tolerance: Tolerance
+def count_per_fact(
+    facts: DataFrame, entries: DataFrame, key: str, test: RangeTest, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """``count_against_ranges`` for the range that a tolerance accepts around each entry's amount."""
-    centre, margin = cents(expected), cents(tolerance.margin(expected))
-    return count_against_ranges(facts, entries, key, cents(amount), f"{centre} - {margin}", f"{centre} + {margin}")
-
+    """Each fact that has entries, with the ``COUNTS`` of its own pairs."""
+    ends = _range_ends(entries, key, test)
+    points = _with_points(facts, ends, key, test, broadcast_bytes)
+    parts = materialize(_sweep(points, ends, key))
+    counts = f"struct({', '.join(map(quoted, COUNTS))})"
+    of_bands = parts.where("axis IS NULL AND pairs > 0").select(key, *named(_band="place", _of_band=counts))
+    of_points = parts.where("axis IS NOT NULL").select(key, *named(_point="place", _of_point=counts))
 
-def count_against_dates(facts: DataFrame, entries: DataFrame, key: str, day: str, other_day: str) -> DataFrame:
-    """``count_against_ranges`` for dates: ``below`` counts the pairs in which the fact is the earlier one."""
-    other = f"unix_date({other_day})"
-    return count_against_ranges(facts, entries, key, f"unix_date({day})", other, other)
+    found = points.select("*", *named(_band=magnitude_band("_point")))
+    found = lookup(found, of_bands, [key, "_band"], "inner", match_null=True)
+    found = lookup(found, of_points, [key, "_point"], "left", match_null=True)
+    added = {name: f"_of_band.`{name}` + nvl(_of_point.`{name}`, 0)" for name in COUNTS}
+    return found.select(*facts.columns, *named(**added))
 
 
 def conflicting_pairs(
     facts: DataFrame, entries: DataFrame, key: str, tested: str, conflict: str, how: str = "inner"
 ) -> DataFrame:
-    """The pairs of a fact and an entry for which ``conflict`` is true, with the columns of both.
+    """The pairs of a fact and an entry for which ``conflict`` is true, for listings that must show both.
 
     ``conflict`` may use any fact column but, of the entry, only ``tested``. Each fact is tried against the
     distinct values of that column, and only conflicts are expanded to the entries that have the value.

@@ -24,14 +24,19 @@ def repeated_rows(df: DataFrame, keys: Sequence[str], /, **more: str) -> DataFra
     return lookup(df, count_copies(df, keys, **more).where("copies > 1"), keys, "inner", match_null=True)
 
 
-def rows_with_doubtful_key(df: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or repeated, as a stored table.
+def set_apart(df: DataFrame, keys: Sequence[str], condition: str = "copies > 1") -> DataFrame:
+    """The rows of the keys that meet a condition, by default those that repeat, as a stored table.
 
-    Only these rows can break a primary key or equal another row. They are found by shuffling the key
-    alone, and the other columns of a table with a sound key are never read.
+    The keys are found first, by shuffling them alone. Where they are few, the rows are picked without a
+    shuffle, and where there are none, the other columns are never read.
     """
-    keys = materialize(count_copies(df, [key]).where(f"copies > 1 OR {quoted(key)} IS NULL").select(key))
-    return df.limit(0) if keys.isEmpty() else materialize(lookup(df, keys, key, "left_semi", match_null=True))
+    chosen = materialize(count_copies(df, keys).where(condition).select(*keys))
+    return df.limit(0) if chosen.isEmpty() else materialize(lookup(df, chosen, keys, "left_semi", match_null=True))
+
+
+def rows_with_doubtful_key(df: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is null or repeated. Only these can break a primary key or equal another row."""
+    return set_apart(df, [key], f"copies > 1 OR {quoted(key)} IS NULL")
 
 
 def repetition_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

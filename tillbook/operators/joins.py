@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import RepeatedKeyError
@@ -14,7 +14,13 @@ BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(
-    facts: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left", *, match_null: bool = False
+    facts: DataFrame,
+    entries: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    match_null: bool = False,
+    where: str = "true",
 ) -> DataFrame:
     """Join ``facts`` to ``entries`` in a shape that lets adaptive execution split hot keys.
 
@@ -26,13 +32,15 @@ def lookup(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         match_null: Whether a null key finds an entry whose key is null.
+        where: A further SQL condition on the columns of both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_null:
         entries = entries.dropna(subset=keys)
     renamed = {key: f"_entry_{key}" for key in keys}
     same_key = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
-    return facts.join(entries.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
+    joined = facts.join(entries.withColumnsRenamed(renamed), F.expr(f"{same_key} AND ({where})"), how)
+    return joined.drop(*renamed.values())
 
 
 def lookup_unique(facts: DataFrame, entries: DataFrame, key: str) -> DataFrame:
@@ -67,29 +75,38 @@ def count_unknown_keys(facts: DataFrame, parents: DataFrame, key: str) -> DataFr
     return keys.groupBy(key).agg(*named(copies="count(*)", known="bool_or(known)")).where("NOT known").drop("known")
 
 
+def _monthly_periods(facts: DataFrame, history: DataFrame, key: str, since: str) -> DataFrame:
+    """For each key and ``_month`` of the facts, the history rows that are ``_in_force`` there, ``_from`` ``_until``."""
+    row = f"struct({', '.join(quoted(name) for name in history.columns if name != key)})"
+    changes = history.select(key, *named(_from=quoted(since), _change=row)).dropna(subset="_from")
+    month_starts = facts.select(key, *named(_from="_month")).distinct()
+    in_time = f"PARTITION BY {quoted(key)} ORDER BY _from NULLS FIRST, _change IS NULL"
+    period = named(
+        _month="trunc(_from, 'month')",
+        _until=f"lead(_from) OVER ({in_time})",
+        _in_force=f"last(_change) IGNORE NULLS OVER ({in_time} ROWS UNBOUNDED PRECEDING)",
+    )
+    return stack([changes, month_starts], fill_missing=True).select(key, "_from", *period).dropna(subset="_in_force")
+
+
 def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, day: str, since: str) -> DataFrame:
     """Attach to each fact the history row of its key with the latest ``since`` on or before its ``day``.
 
-    ``history`` has at most one row per key and date. The row in force is worked out once per distinct key
-    and day, so the window over a key is bounded by the calendar however many facts the key has.
+    ``history`` has at most one row per key and date. It is cut into periods that stay within a month, so a fact
+    is tried against a month's changes at most, and the window over a key is bounded by the calendar.
     """
-    carried = [name for name in history.columns if name != key]
-    changes = history.select(key, F.col(since).alias(day), F.struct(*carried).alias("_change")).dropna(subset=day)
-    timeline = stack([changes, facts.select(key, day).distinct()], fill_missing=True)
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(F.asc_nulls_first(day), F.isnull("_change"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_force = (
-        timeline.withColumn("_in_force", F.last("_change", ignorenulls=True).over(so_far))
-        .where("_change IS NULL AND _in_force IS NOT NULL")
-        .select(key, day, "_in_force.*")
-    )
-    return lookup(facts, in_force, [key, day])
+    dated = facts.withColumn("_month", F.trunc(day, "month"))
+    during = f"_from <= {quoted(day)} AND (_until IS NULL OR {quoted(day)} < _until)"
+    found = lookup(dated, _monthly_periods(dated, history, key, since), [key, "_month"], where=during)
+    return found.select(*facts.columns, "_in_force.*")
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table and mark it for broadcast only if it fits; a larger one is left to be shuffled."""
+def fits_broadcast(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure a stored table, and say whether every executor can be given a copy of it."""
     (size,) = stored.selectExpr(sum_or_zero("octet_length(to_json(struct(*)))")).first()
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return size <= max_bytes
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast only if it is measured to fit; a larger one is left to be shuffled."""
+    return F.broadcast(stored) if fits_broadcast(stored, max_bytes) else stored

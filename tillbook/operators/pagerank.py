@@ -15,7 +15,7 @@ from tillbook.functions.money import sum_or_zero
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack
-from tillbook.session import materialize, shuffle_partitions
+from tillbook.session import materialize, partitions_for
 
 ENTRIES_PER_SHARD = 20_000
 _STEPS_PER_STAGE = 4
@@ -65,7 +65,8 @@ def _matrix(
         target_shards=f"{target}_shards",
         weight=weight,
     )
-    matrix = entries.select(*columns).repartition(shuffle_partitions(entries.sparkSession), *keys).persist()
+    width = partitions_for(entries.sparkSession, entries.count())
+    matrix = entries.select(*columns).repartition(width, *keys).persist()
     sums = named(shards="max(target_shards)", value="sum(weight * value)")
 
     def multiply(vector: DataFrame) -> DataFrame:

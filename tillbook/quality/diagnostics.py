@@ -86,7 +86,7 @@ def diagnostic_listings(tables: Tables) -> dict[str, DataFrame]:
     """For CLIENT, PRODUIT and TRANSACTIONS, the offending rows, each with the ``metric`` that it counts in.
 
     They come from the same rules as the tallies. A cart is listed with all its lines, and a line that
-    conflicts with the catalogue once per catalogue row, with that row's columns.
+    conflicts with the catalogue with its number of ``conflicts``, which is what it adds to the tally.
     """
     listings = {}
     for table, metrics in _metrics().items():

@@ -49,10 +49,11 @@ def tally(tables: Tables, entries: Sequence[tuple], labels: Sequence[str], count
 def list_offenders(tables: Tables, rules: Iterable[tuple[str, Rule]]) -> DataFrame:
     """The rows behind the anomalies of named rules, once per rule, with its name as ``broken_rule``.
 
-    A group is listed with all its rows. A row that conflicts with another table is listed once per row
-    of that table, with the columns of both.
+    A group is listed with all its rows. A row that conflicts with another table is listed with its
+    number of ``conflicts``, so a listing never outgrows its table by more than the number of rules.
     """
     by_scope: dict[Scope, dict[str, str]] = defaultdict(dict)
     for name, rule in rules:
         by_scope[rule.scope][name] = rule.anomalies
-    return stack((scope.offenders(tables, anomalies) for scope, anomalies in by_scope.items()), fill_missing=True)
+    listed = run_each(_session(tables), lambda scope: scope.offenders(tables, by_scope[scope]), by_scope)
+    return stack(listed.values(), fill_missing=True)

@@ -10,15 +10,16 @@ from tillbook.functions.expressions import literal, named
 from tillbook.functions.money import LENIENT, STRICT, Tolerance, as_total
 from tillbook.functions.predicates import any_of, several_values
 from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, LINE_NO, PANIER, PRODUIT, Tables, TypedFeeds
-from tillbook.operators.comparisons import conflicting_pairs, count_against_amounts
+from tillbook.operators.comparisons import RangeTest, conflicting_pairs, count_per_key
 from tillbook.operators.conform import conform
-from tillbook.operators.duplicates import count_copies, repeated_rows, rows_with_doubtful_key
+from tillbook.operators.duplicates import count_copies, repeated_rows, rows_with_doubtful_key, set_apart
 from tillbook.operators.joins import count_unknown_keys, flag_unknown, lookup
 from tillbook.operators.ordering import row_numbers, sorted_rows
 from tillbook.operators.quantiles import cumulative_counts, lower_quantile
 from tillbook.operators.reshape import as_rows, flagged, stack_labelled
 from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, as_product_feed
 from tillbook.quality import conditions
+from tillbook.session import materialize
 
 _LINE_IDS = (LINE_NO, "trsx_id", "cart_id", "product_id")
 
@@ -143,8 +144,8 @@ def lines_before_price_date(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def price_gaps_per_product(lines: DataFrame, catalog: DataFrame, tolerance: Tolerance = STRICT) -> DataFrame:
     """For internal products sold off their price: the comparisons made, and the gaps below and above."""
-    comparable = catalog.where(COMPARABLE_WITH_SALES)
-    counts = count_against_amounts(lines, comparable, "product_id", "price", "product_price_original", tolerance)
+    test = RangeTest.of_amounts("price", "product_price_original", tolerance)
+    counts = count_per_key(lines, catalog.where(COMPARABLE_WITH_SALES), "product_id", test)
     figures = named(
         nombre_comparaisons="pairs", nombre_ecarts="pairs - `within`", ecarts_dessous="below", ecarts_dessus="above"
     )
@@ -153,9 +154,10 @@ def price_gaps_per_product(lines: DataFrame, catalog: DataFrame, tolerance: Tole
 
 def lines_repeating_a_product(lines: DataFrame) -> DataFrame:
     """The numbered lines whose product occurs again in their cart. Fewer ids than lines means lines were resent."""
-    ids = lines.select(LINE_NO, "cart_id", "product_id", "trsx_id")
-    repeated = repeated_rows(ids, ["cart_id", "product_id"], nombre_trsx="count(DISTINCT trsx_id)")
-    order = [F.asc_nulls_last(name) for name in ("cart_id", "product_id", "trsx_id", LINE_NO)]
+    pair = ["cart_id", "product_id"]
+    candidates = set_apart(lines.select(LINE_NO, *pair, "trsx_id"), pair)
+    repeated = repeated_rows(candidates, pair, nombre_trsx="count(DISTINCT trsx_id)")
+    order = [F.asc_nulls_last(name) for name in (*pair, "trsx_id", LINE_NO)]
     return row_numbers(repeated.withColumnRenamed("copies", "nombre_lignes"), order)
 
 
@@ -166,10 +168,10 @@ def outlying_prices(lines: DataFrame, factor: int = 10, min_lines: int = 5) -> D
     """
     sold = lines.selectExpr(LINE_NO, "trsx_id", "product_id", "if(price > 0, price, NULL) AS price")
     usual = (
-        cumulative_counts(sold, "price", ["product_id"])
+        cumulative_counts(sold.dropna(subset="product_id"), "price", ["product_id"])
         .groupBy("product_id")
         .agg(*named(prix_median=lower_quantile("price", 1, 2), nombre_lignes="sum(copies)"))
         .where(f"nombre_lignes >= {min_lines}")
     )
     far_off = f"price > prix_median * {factor} OR price * {factor} < prix_median"
-    return lookup(sold, usual, "product_id", "inner").where(far_off)
+    return lookup(sold, materialize(usual), "product_id", "inner").where(far_off)

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from tillbook.functions.expressions import Constant, literal, quoted
 from tillbook.functions.money import STRICT, Tolerance
 from tillbook.functions.predicates import fails, matches, null_cells, one_of, several_values
-from tillbook.quality.scopes import AmountPairs, DatePairs, Groups, Rows, Scope, UnknownKeys
+from tillbook.operators.comparisons import RangeTest
+from tillbook.quality.scopes import Groups, Pairs, Rows, Scope, UnknownKeys
 
 # Aggregate: all rows of a group that has more than one.
 ROWS_IF_REPEATED = "if(count(*) > 1, count(*), 0)"
@@ -92,9 +93,10 @@ def unknown_values(table: str, key: str, parent: str) -> Rule:
 
 def close_to(table: str, column: str, other: str, other_column: str, key: str, tolerance: Tolerance = STRICT) -> Rule:
     """Pairs of rows with the same key whose amounts differ or are null."""
-    return Rule(AmountPairs(table, column, other, other_column, key, tolerance), "pairs - `within`")
+    test = RangeTest.of_amounts(quoted(column), quoted(other_column), tolerance)
+    return Rule(Pairs(table, other, key, test), "pairs - `within`")
 
 
 def not_before(table: str, column: str, other: str, other_column: str, key: str) -> Rule:
     """Pairs of rows with the same key in which the date is earlier than the other table's."""
-    return Rule(DatePairs(table, column, other, other_column, key), "below")
+    return Rule(Pairs(table, other, key, RangeTest.of_dates(quoted(column), quoted(other_column))), "below")

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import literal, named
-from tillbook.functions.money import Tolerance
 from tillbook.model import Tables
-from tillbook.operators.comparisons import conflicting_pairs, count_against_amounts, count_against_dates
+from tillbook.operators.comparisons import RangeTest, count_per_fact, count_per_key
 from tillbook.operators.joins import count_unknown_keys, lookup
+from tillbook.operators.reshape import as_rows
 
 # The column in which a listed row names the rule that it breaks.
 BROKEN_RULE = "broken_rule"
+# For a rule on pairs, the number of the other table's rows that a listed row conflicts with.
+CONFLICTS = "conflicts"
 
 
 @dataclass(frozen=True)
@@ -85,48 +87,20 @@ class UnknownKeys(Scope):
 
 @dataclass(frozen=True)
 class Pairs(Scope):
-    """Per key, the pairs of a row of the table and a row of another, counted as in ``count_against_ranges``."""
+    """The pairs of a row and a row of another table with its key: all ``pairs``, ``below``, ``within`` and ``above``.
+
+    Figures must be sums and differences of those counts, so that they hold for one row as they do for a key.
+    """
 
-    column: str
     other: str
-    other_column: str
     key: str
-
-    @abstractmethod
-    def count(self, facts: DataFrame, entries: DataFrame) -> DataFrame:
-        """The counts per key."""
-
-    @abstractmethod
-    def conflict(self) -> str:
-        """The condition on a single pair that the counts stand for."""
+    test: RangeTest
 
     def measure(self, tables: Tables, figures: Mapping[str, str]) -> DataFrame:
-        return self.count(tables[self.table], tables[self.other]).select(*named(**figures))
+        return count_per_key(tables[self.table], tables[self.other], self.key, self.test).select(*named(**figures))
 
     def offenders(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
-        pairs = conflicting_pairs(tables[self.table], tables[self.other], self.key, self.other_column, self.conflict())
-        return pairs.withColumn(BROKEN_RULE, F.explode(F.lit(list(anomalies))))
-
-
-@dataclass(frozen=True)
-class AmountPairs(Pairs):
-    """Pairs of an amount and the amount that the other table expects."""
-
-    tolerance: Tolerance
-
-    def count(self, facts: DataFrame, entries: DataFrame) -> DataFrame:
-        return count_against_amounts(facts, entries, self.key, self.column, self.other_column, self.tolerance)
-
-    def conflict(self) -> str:
-        return self.tolerance.rejects(self.column, self.other_column)
-
-
-@dataclass(frozen=True)
-class DatePairs(Pairs):
-    """Pairs of a date and the earliest date that the other table allows."""
-
-    def count(self, facts: DataFrame, entries: DataFrame) -> DataFrame:
-        return count_against_dates(facts, entries, self.key, self.column, self.other_column)
-
-    def conflict(self) -> str:
-        return f"{self.column} < {self.other_column}"
+        rows = tables[self.table]
+        findings = as_rows({BROKEN_RULE: literal(name), CONFLICTS: count} for name, count in anomalies.items())
+        counted = count_per_fact(rows, tables[self.other], self.key, self.test)
+        return counted.select(*rows.columns, findings).where(F.col(CONFLICTS) > 0)

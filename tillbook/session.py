@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One quality suite generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets larger methods, which is slower than doing without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -33,6 +35,9 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ACTIONS_AT_ONCE = 32
+_FEWEST_ROWS_PER_TASK = 100_000
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -45,9 +50,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The width that the deployment chose for shuffles, for work that adaptive execution cannot size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """A width for work that adaptive execution cannot size.
+
+    It is the width that the deployment chose for shuffles, unless that is more than both the cores and the
+    rows can make use of.
+    """
+    useful = max(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -107,7 +117,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Small jobs then fill the cores that a large one leaves idle. All actions end before the first
     failure is raised.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -1,8 +1,8 @@
 """Read CSV feeds in which every file has its own header.
 
 Spark's CSV reader matches columns by position, and cannot tell an unclosed quote or a surplus empty field
-from good data. These readers match columns by name and reject a faulty file whole, using Spark's string
-functions alone.
+from good data. Feeds are matched by column name and a faulty file is rejected whole, so their text is cut with
+Spark's string functions instead. ``large_csv`` does the same for files that are too large for one task.
 
 A file has a header, commas, LF or CRLF line ends and perhaps a byte order mark. Quoted fields may hold
 commas, doubled quotes and line breaks; a quote elsewhere is an ordinary character. Blank lines are not
@@ -11,17 +11,11 @@ records, and a short record ends in nulls.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillbook.filesystem import FileEntry
 from tillbook.functions.expressions import literal, named
-from tillbook.functions.predicates import holds, matches, one_of
-from tillbook.operators.joins import broadcast_if_small, lookup
-from tillbook.operators.reshape import stack
-from tillbook.session import materialize
+from tillbook.functions.predicates import matches, one_of
 from tillbook.sources.scan import CONTENT_FAULT, READABLE, FileScan, file_state
-from tillbook.sources.text_files import attach, read_pieces, with_verdicts
 
 BYTE_ORDER_MARK = "\N{BOM}"
 
@@ -53,12 +47,15 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"\r?(?:\n|\z)"
+_BLANK_LINES = rf"(?:\r?\n)*+(?!{_LINE_END})"
 
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!{_LINE_END})({_RECORD}){_LINE_END}"
+_HEADER = rf"\A{_BLANK_LINES}({_RECORD})"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-# A whole file of records with at most %d separators each.
-_RECORDS_UP_TO = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+{_LINE_END})*+\z"
+# A record with at most %1$d separators. The common one, without quotes, is tried first.
+_FITTING_RECORD = rf'[^",\r\n]*+(?:,[^",\r\n]*+){{0,%1$d}}+|{_FIELD}(?:,{_FIELD}){{0,%1$d}}+'
+# At a record that does not fit, the rest of the file is consumed and the group stays empty, which no record is.
+_NEXT_RECORD = rf"\G{_BLANK_LINES}(?:({_FITTING_RECORD}){_LINE_END}|(?s:.++))"
 
 
 def null_if_missing(field: str) -> str:
@@ -66,6 +63,11 @@ def null_if_missing(field: str) -> str:
     return f"if({one_of(field, MISSING_VALUE_WORDS)}, NULL, {field})"
 
 
+def leaves_quote_open(line: str) -> str:
+    """SQL for whether a line ends inside a quoted field."""
+    return f"""(contains({line}, '"') AND NOT {matches(line, _RECORD + _LINE_END)})"""
+
+
 def _fields(record: str) -> str:
     """SQL for the array of a record's fields. Only a record with a quote in it needs more than a split."""
     written = f"regexp_extract_all({record} || ',', {literal(_NEXT_FIELD)})"
@@ -74,12 +76,19 @@ def _fields(record: str) -> str:
     return f"""if(contains({record}, '"'), transform({written}, field -> {unquoted}), split({record}, ','))"""
 
 
-def _places(header: str, columns: Sequence[str]) -> str:
-    """SQL for where each wanted column stands in the header, from 1; 0 if it is missing."""
-    return f"transform(array({', '.join(map(literal, columns))}), name -> int(nvl(array_position({header}, name), 0)))"
+def field_count(record: str) -> str:
+    """SQL for the number of fields in a record."""
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"""if(contains({record}, '"'), array_size({_fields(record)}), {commas} + 1)"""
+
 
+def column_places(header: str, columns: Sequence[str]) -> str:
+    """SQL for where each wanted column stands in a header record, from 1; 0 if it is missing."""
+    wanted = f"array({', '.join(map(literal, columns))})"
+    return f"transform({wanted}, name -> int(nvl(array_position({_fields(header)}, name), 0)))"
 
-def _named_fields(records: DataFrame, columns: Sequence[str]) -> FileScan:
+
+def pick_columns(records: DataFrame, columns: Sequence[str]) -> FileScan:
     """Cut each record's ``text`` into fields and pick the wanted ones by their ``places``."""
     picked = {name: null_if_missing(f"get(fields, places[{index}] - 1)") for index, name in enumerate(columns)}
     cut = records.select("*", *named(fields=_fields("text")))
@@ -89,118 +98,15 @@ def _named_fields(records: DataFrame, columns: Sequence[str]) -> FileScan:
 def parse_csv(files: DataFrame, columns: Sequence[str]) -> FileScan:
     """Parse whole files, given as rows of ``file`` and ``content``. Works on streams and needs no shuffle."""
     text = f"if(startswith(content, {literal(BYTE_ORDER_MARK)}), substr(content, 2), content)"
-    well_formed = f"regexp_like({text}, format_string({literal(_RECORDS_UP_TO)}, nvl(array_size(header) - 1, 0)))"
-    state = file_state(f"NOT (is_valid_utf8(content) AND {well_formed})", "array_contains(places, 0)")
+    next_record = f"format_string({literal(_NEXT_RECORD)}, nvl({field_count('header')} - 1, 0))"
+    lines = f"regexp_extract_all({text}, {next_record})"
+    state = file_state("NOT is_valid_utf8(content) OR try_element_at(lines, -1) = ''", "array_contains(places, 0)")
     body = f"if({one_of('etat', READABLE)}, slice(lines, 2, array_size(lines)), NULL)"
     records = (
-        files.select("file", "content", *named(lines=f"regexp_extract_all({text}, {literal(_NEXT_RECORD)})"))
-        .select("*", *named(header=_fields("get(lines, 0)")))
-        .select("*", *named(places=_places("header", columns)))
+        files.select("file", "content", *named(header=f"regexp_extract({text}, {literal(_HEADER)})"))
+        .select("*", *named(lines=lines, places=column_places("header", columns)))
         .select("*", *named(etat=f"coalesce({CONTENT_FAULT}, {state})"))
         .selectExpr("file", "etat", "places", f"posexplode_outer({body}) AS (index, text)")
         .selectExpr("*", "index + 1L AS record_no")
     )
-    return _named_fields(records, columns)
-
-
-def _leaves_quote_open(line: str) -> str:
-    return f"""(contains({line}, '"') AND NOT {matches(line, _RECORD + _LINE_END)})"""
-
-
-def _chain_quote_states(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn what each step does to the quote state into what all steps so far do to it.
-
-    ``from_outside`` and ``from_inside`` say whether a step ends inside quotes, depending on how it
-    starts. A step therefore keeps the state, flips it or sets it, and the state after many steps is the
-    last one set, flipped as often as has happened since.
-    """
-    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
-    last_set = F.last(F.when(outside == inside, outside.cast("int") + flips), ignorenulls=True)
-    return (
-        steps.withColumn("flips", F.count_if(outside & ~inside).over(so_far))
-        .withColumn("last_set", last_set.over(so_far))
-        .withColumn("from_outside", (F.coalesce("last_set", F.lit(0)) + flips) % 2 == 1)
-        .withColumn("from_inside", (F.coalesce("last_set", F.lit(1)) + flips) % 2 == 1)
-        .drop("flips", "last_set")
-    )
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Join lines that a quoted line break divides, and number the records without counting blank lines.
-
-    A block does not know whether it starts inside quotes, so it is worked through for both cases. One
-    summary per block then settles the true case, and how many records came before.
-    """
-    text, outside, inside = F.col("text"), F.col("from_outside"), F.col("from_inside")
-    in_block = Window.partitionBy("file", "block").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, 0)
-    steps = lines.select(
-        "*", *named(from_outside=_leaves_quote_open("text"), from_inside=_leaves_quote_open("""concat('"', text)"""))
-    )
-    both_cases = materialize(
-        _chain_quote_states(steps, in_block)
-        .withColumn("ends_from_outside", F.count_if(~outside & ~F.col("blank")).over(in_block))
-        .withColumn("ends_from_inside", F.count_if(~inside & ~F.col("blank")).over(in_block))
-    )
-
-    starts_inside = F.col("starts_inside")
-    ends = F.when(starts_inside, F.col("ends_from_inside")).otherwise(F.col("ends_from_outside"))
-    outcome = F.struct(outside, inside, "ends_from_outside", "ends_from_inside")
-    blocks = both_cases.groupBy("file", "block").agg(F.max_by(outcome, "piece_no").alias("outcome"))
-    in_file = Window.partitionBy("file").orderBy("block")
-    settled = (
-        _chain_quote_states(blocks.select("file", "block", "outcome.*"), in_file)
-        .withColumn("starts_inside", F.lag(outside, default=False).over(in_file))
-        .withColumn("ended_before", F.sum(ends).over(in_file) - ends)
-        .withColumn("unclosed", F.max_by(outside, "block").over(Window.partitionBy("file")))
-        .select("file", "block", "starts_inside", "ended_before", "unclosed")
-    )
-
-    continues = F.when(starts_inside, inside).otherwise(outside)
-    # The lines of a file whose last quote never closes stay apart, or one record would swallow the rest.
-    record_no = F.when(F.col("unclosed"), F.col("piece_no")).otherwise(
-        F.col("ended_before") + ends - (~continues).cast("int")
-    )
-    in_order = F.array_sort(F.collect_list(F.struct("piece_no", text)))
-    return (
-        attach(both_cases, settled, ["file", "block"])
-        .where(continues | ~F.col("blank"))
-        .groupBy("file", record_no.alias("record_no"))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
-
-
-def _numbered_records(lines: DataFrame) -> DataFrame:
-    """``file``, ``record_no`` and ``text``, the header being record 0.
-
-    In most files every line is a record, and those are numbered without a shuffle.
-    """
-    lines = lines.withColumn("blank", F.col("text").isin("", "\r"))
-    inner_blank = holds("min(if(blank, piece_no, NULL)) < max(if(blank, NULL, piece_no))")
-    layouts = lines.groupBy("file").agg(*named(irregular=f"bool_or({_leaves_quote_open('text')}) OR {inner_blank}"))
-    irregular = broadcast_if_small(materialize(layouts.where("irregular").select("file")))
-    regular = lookup(lines, irregular, "file", "left_anti").where("NOT blank")
-    records = regular.selectExpr("file", "piece_no AS record_no", "text")
-    if not irregular.isEmpty():
-        records = records.unionByName(materialize(_assemble_records(lookup(lines, irregular, "file", "left_semi"))))
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-
-
-def read_large_csv(spark: SparkSession, files: Sequence[FileEntry], columns: Sequence[str]) -> FileScan:
-    """Give the same result as ``parse_csv`` for files too large for one task, quoted line breaks included."""
-    lines = read_pieces(spark, files, "\n")
-    records = _numbered_records(lines)
-    every_file = lines.where("piece_no = 0").select("file")
-    findings = named(
-        header=_fields("max(if(record_no = 0, text, NULL))"),
-        width=f"max(array_size({_fields('text')}))",
-        damaged=f"bool_or(NOT is_valid_utf8(text) OR {_leaves_quote_open('text')})",
-        has_records=holds("max(record_no) > 0"),
-    )
-    malformed, places = holds("damaged OR width > array_size(header)"), _places("header", columns)
-    verdict = named(
-        places=places,
-        etat=file_state(malformed, f"array_contains({places}, 0)"),
-        gives_records=f"has_records AND NOT {malformed}",
-    )
-    per_file = stack([records, every_file], fill_missing=True).groupBy("file").agg(*findings)
-    return _named_fields(with_verdicts(records.where("record_no > 0"), per_file.select("file", *verdict)), columns)
+    return pick_columns(records, columns)

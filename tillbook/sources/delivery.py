@@ -14,7 +14,8 @@ from tillbook.model import FEEDS, LINE_FEED, LINE_NO, Feed, FeedRows
 from tillbook.operators.joins import BROADCAST_BYTES, lookup
 from tillbook.operators.reshape import stack, stack_labelled
 from tillbook.session import materialize, run_each, small_table
-from tillbook.sources.csv_feed import parse_csv, read_large_csv
+from tillbook.sources.csv_feed import parse_csv
+from tillbook.sources.large_csv import read_large_csv
 from tillbook.sources.scan import OK, UNKNOWN_FEED, FileScan, require_sound_files
 from tillbook.sources.text_files import read_whole
 from tillbook.sources.xml_feed import parse_xml, read_large_xml

@@ -1,12 +1,14 @@
 """CSV exports for spreadsheets and dashboards: write them, read them back with their types, verify them."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.errors import ExportMismatchError
+from tillbook.errors import ExportMismatchError, ForeignFilesError
+from tillbook.filesystem import list_names
 from tillbook.functions.expressions import quoted
 from tillbook.model import TABLE_COLUMNS, TABLE_SCHEMAS, TEXT, Tables
 from tillbook.session import run_each, small_table
@@ -23,6 +25,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
+# What Spark leaves in a CSV folder: its parts, their checksums, and its markers and unfinished work.
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
 _VERIFICATION = (
     "table_name string, nombre_lignes bigint, nombre_colonnes int, "
     "lignes_relues bigint, colonnes_relues int, valide boolean"
@@ -41,6 +45,18 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def replace_csv(df: DataFrame, path: str) -> None:
+    """Write a frame as CSV in place of an earlier export.
+
+    Raises:
+        ForeignFilesError: Before anything is touched, if the folder holds anything but an export.
+    """
+    foreign = [name for name in list_names(df.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise ForeignFilesError(f"{path} is not replaced, because it holds more than an export, such as {foreign[0]}.")
+    csv_writer(df).mode("overwrite").save(path)
+
+
 class ExportFolder:
     """A folder with one sub-folder of CSV files per exported table."""
 
@@ -58,8 +74,7 @@ class ExportFolder:
         """
 
         def export(name: str) -> str:
-            table = tables[name].select(TABLE_COLUMNS.get(name, "*"))
-            csv_writer(table).mode("overwrite").save(self.path(name))
+            replace_csv(tables[name].select(TABLE_COLUMNS.get(name, "*")), self.path(name))
             return self.path(name)
 
         return run_each(self.spark, export, tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.filesystem import list_names
 from tillbook.session import small_table
-from tillbook.sources.exports import csv_reader, csv_writer
+from tillbook.sources.exports import csv_reader, csv_writer, replace_csv
 
 REPORT_SCHEMA = (
     "check_no int, date_execution timestamp, controle string, categorie string, "
@@ -42,7 +42,7 @@ class ReportArchive:
         writer = csv_writer(by_run).partitionBy("run").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.history_path)
         if runs := self._runs():
-            csv_writer(self._read(f"{self.history_path}/{runs[-1]}")).mode("overwrite").save(self.latest_path)
+            replace_csv(self._read(f"{self.history_path}/{runs[-1]}"), self.latest_path)
 
     def read(self, run_at: datetime) -> DataFrame:
         """The stored report of one run."""

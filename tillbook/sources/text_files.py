@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.filesystem import FileEntry, literal_path
+from tillbook.functions.expressions import named
 from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.operators.reshape import stack
 from tillbook.session import materialize, small_table
@@ -26,12 +27,13 @@ def read_whole(spark: SparkSession, files: Sequence[FileEntry]) -> DataFrame:
     return stack(parts)
 
 
-def read_pieces(spark: SparkSession, files: Sequence[FileEntry], separator: str) -> DataFrame:
+def read_pieces(spark: SparkSession, files: Sequence[FileEntry], separator: str, /, **findings: str) -> DataFrame:
     """Cut files of any size at a separator, without shuffling their text.
 
     Returns:
         ``file``; ``block``, the offset of the split that a piece was read in; ``piece_no``, from 0;
-        ``pieces``, the file's number of pieces; and ``text``, without the separator.
+        ``pieces``, the file's number of pieces; ``text``, without the separator; and the ``findings``, which are
+        SQL expressions on the text that are stored with it.
     """
     scanned = spark.read.text([literal_path(file.path) for file in files], lineSep=separator)
     # Split bounds follow the cluster's current size, so a second scan could number the rows differently.
@@ -41,7 +43,7 @@ def read_pieces(spark: SparkSession, files: Sequence[FileEntry], separator: str)
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
-        )
+        ).select("*", *named(**findings))
     )
     blocks = stored.groupBy("file", "block").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     in_file = Window.partitionBy("file")
@@ -50,7 +52,7 @@ def read_pieces(spark: SparkSession, files: Sequence[FileEntry], separator: str)
         "file", "block", (before - F.col("first")).alias("shift"), F.sum("size").over(in_file).alias("pieces")
     )
     placed = attach(stored, shifts, ["file", "block"])
-    return placed.select("file", "block", (F.col("serial") + F.col("shift")).alias("piece_no"), "pieces", "text")
+    return placed.select("file", "block", *named(piece_no="serial + shift"), "pieces", "text", *findings)
 
 
 def attach(pieces: DataFrame, summaries: DataFrame, on: str | Sequence[str]) -> DataFrame:
