@@ -1,3 +1,5 @@
+"""The session and the data folders that all tests share."""
+
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -8,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.support import write_folder
 from tillbook.session import build_session
+from tillbook.sources.data_folder import DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,17 @@ def usual_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir(data_root) -> str:
+    """Enough rows for estimates and models to be judged on."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def larger_model(spark, larger_dir) -> dict:
+    return DataFolder(spark, larger_dir).published_model()
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("odd"), odd_tables(seed=7))

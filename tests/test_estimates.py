@@ -11,9 +11,9 @@ from tillbook.model import FEEDS
 from tillbook.profiling.queries import approx_frequent_keys, approx_profile_distinct, audit_sample_carts
 
 
-@pytest.fixture(params=["larger", "odd"])
-def data_dir(request, data_root, odd_dir) -> str:
-    return odd_dir if request.param == "odd" else str(data_root / "sf0.1")
+@pytest.fixture(params=["larger_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 def _near(exact: int):

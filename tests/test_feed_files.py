@@ -147,29 +147,47 @@ def test_unknown_feed_is_reported_before_anything_else(spark):
     assert bag(triage_files(files)) == bag([(1, "Client_xml", "unknown_feed", None), (2, "client_xml", "absent", None)])
 
 
-def test_archive_queries_agree_with_the_standard_parsers(spark, data_root):
-    folder = str(data_root / "sf0.1")
+@pytest.fixture(scope="module")
+def archive(larger_dir) -> list[tuple[int, Feed, str | None]]:
     feeds = {feed.name: feed for feed in FEEDS}
-    files = [(f["file_no"], feeds[f["feed"]], f["content"]) for f in read_table(folder, "archive_files")]
-    parsed = [(number, feed, *parse_plainly(content, feed)) for number, feed, content in files]
+    return [(file["file_no"], feeds[file["feed"]], file["content"]) for file in read_table(larger_dir, "archive_files")]
 
-    def records_of(wanted, *more):
-        return [(n, place, *r, *more) for n, feed, _, rs in parsed if feed is wanted for place, r in enumerate(rs, 1)]
 
-    assert bag(queries.scan_client_xml(spark, folder)) == bag(records_of(CLIENT_FEED))
-    assert bag(queries.scan_transactions_csv(spark, folder)) == bag(records_of(LINE_FEED))
-    products = records_of(INTERNAL_FEED, "product_csv") + records_of(EXTERNAL_FEED, "product_xml")
-    assert bag(queries.scan_product_files(spark, folder)) == bag(products)
-    verdicts = [
-        (n, feed.name, state, len(rs) if state in ("ok", "missing_column") else None) for n, feed, state, rs in parsed
-    ]
-    assert bag(queries.triage_source_files(spark, folder)) == bag(verdicts)
+def _records_of(archive, wanted: Feed, *more) -> list[tuple]:
+    parsed = {number: parse_plainly(content, feed)[1] for number, feed, content in archive if feed is wanted}
+    return [(number, place, *record, *more) for number in parsed for place, record in enumerate(parsed[number], 1)]
 
+
+def test_archive_scans_agree_with_the_standard_parsers(spark, larger_dir, archive):
+    assert bag(queries.scan_client_xml(spark, larger_dir)) == bag(_records_of(archive, CLIENT_FEED))
+    assert bag(queries.scan_transactions_csv(spark, larger_dir)) == bag(_records_of(archive, LINE_FEED))
+    products = _records_of(archive, INTERNAL_FEED, "product_csv") + _records_of(archive, EXTERNAL_FEED, "product_xml")
+    assert bag(queries.scan_product_files(spark, larger_dir)) == bag(products)
+
+
+def test_archive_triage_agrees_with_the_standard_parsers(spark, larger_dir, archive):
+    verdicts = []
+    for number, feed, content in archive:
+        state, records = parse_plainly(content, feed)
+        verdicts.append((number, feed.name, state, len(records) if state in ("ok", "missing_column") else None))
+    assert bag(queries.triage_source_files(spark, larger_dir)) == bag(verdicts)
+
+
+def test_archive_columns_agree_with_the_standard_parser(spark, larger_dir, archive):
     filled = Counter()
-    for _, feed, content in files:
-        for record in feed.record_tag and content and xml_records(content, feed.record_tag) or []:
-            filled.update({(feed.name, name): bool(text and text.strip()) for name, text in record.items()})
-    assert {(r.feed, r.colonne): r.nb_valeurs for r in queries.infer_xml_schema(spark, folder).collect()} == filled
+    for _, feed, content in archive:
+        if feed.record_tag and content:
+            for record in xml_records(content, feed.record_tag) or []:
+                filled.update({(feed.name, name): bool(text and text.strip()) for name, text in record.items()})
+    found = queries.infer_xml_schema(spark, larger_dir).collect()
+    assert {(row.feed, row.colonne): row.nb_valeurs for row in found} == filled
+
+
+def test_scan_without_a_schema_finds_the_same_products(spark, data_root):
+    folder, shared = str(data_root / "sf0.01"), ["file_no", "record_no", "product_id", "product_name"]
+    declared = queries.scan_product_files(spark, folder).where("feed = 'product_xml'")
+    found = bag(queries.scan_product_xml_inferred(spark, folder).select(shared))
+    assert found and found == bag(declared.select(shared))
 
 
 def test_one_error_names_every_absent_feed(spark, tmp_path):

@@ -1,3 +1,5 @@
+"""The SQL expressions: typing, constants, tolerances and rounding, against exact arithmetic."""
+
 import re
 from datetime import date, datetime
 from decimal import Decimal

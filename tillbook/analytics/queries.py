@@ -54,6 +54,12 @@ def sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.status_breakdown(known, clients.client_sales(carts))
 
 
+def buyers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients, carts and revenue by client status, counting only the clients who bought."""
+    known, carts = _tables(spark, data_dir, CLIENT, PANIER)
+    return clients.status_breakdown(known, clients.client_sales(carts), buyers_only=True)
+
+
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clients who bring the most revenue."""
     known, carts = _tables(spark, data_dir, CLIENT, PANIER)

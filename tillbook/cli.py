@@ -52,9 +52,17 @@ _OPTIONS = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Check, publish and analyse retail sales feeds.")
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting; may be repeated"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in _COMMANDS:
         command = subparsers.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
@@ -70,5 +78,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    function, master = arguments.pop("function"), arguments.pop("master")
-    function(build_session(master), **arguments)
+    function, master, settings = (arguments.pop(name) for name in ("function", "master", "conf"))
+    function(build_session(master, dict(settings)), **arguments)

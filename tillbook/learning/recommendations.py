@@ -2,9 +2,9 @@
 
 A product's score for a client is its share of all purchases, plus the mean pull towards it from the
 products that the client has bought. The pull of one product on another is how much more often the second
-is in the first's carts than chance would have it; like an association rule, it counts from a minimum strength.
-No client is ever set against the whole catalogue, and yet the best offers are exact: only pulled products and
-the client's best unbought sellers can reach the top.
+is in the first's carts than chance would have it. Like an association rule, it counts from a minimum support,
+two shared carts, and a minimum strength. No client is ever set against the whole catalogue, and yet the best
+offers are exact: only pulled products and the client's best unbought sellers can reach the top.
 """
 
 from typing import NamedTuple

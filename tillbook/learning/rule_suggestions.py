@@ -4,7 +4,8 @@ One pass summarises every column. The summaries suggest candidates, and a second
 candidate's violations exactly, so a suggestion comes with its true track record.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, permutations
 
@@ -16,8 +17,9 @@ from tillbook.functions.money import LENIENT
 from tillbook.functions.predicates import several_values
 from tillbook.functions.sketches import estimated_distinct, frequent_values
 from tillbook.model import TEXT, Tables
-from tillbook.quality import rules
+from tillbook.quality.check_files import build_rule
 from tillbook.quality.evaluation import count_anomalies
+from tillbook.quality.rules import Rule
 from tillbook.quality.suite import BLOCKING, WARNING, Check
 from tillbook.session import run_each, small_table
 
@@ -29,26 +31,46 @@ _TAIL = 0.005
 
 _SUGGESTION_SCHEMA = (
     "table_name string, colonne string, genre string, regle string, "
-    "nombre_lignes bigint, violations bigint, criticite string"
+    "nombre_lignes bigint, violations bigint, criticite string, definition string"
 )
 
 
 @dataclass(frozen=True)
 class Suggestion:
-    """A candidate check, with the rows it was tried on and how many of them broke it."""
+    """A candidate check, with the rows it was tried on and how many of them broke it.
+
+    Attributes:
+        definition: The rule as a file of checks describes it.
+    """
 
     table: str
     column: str
-    kind: str
+    topic: str
     statement: str
-    rule: rules.Rule
+    definition: Mapping[str, object]
     rows: int
     violations: int = 0
 
+    @property
+    def rule(self) -> Rule:
+        return build_rule(**self.definition)
+
+    @property
+    def severity(self) -> str:
+        """Only a rule that was never broken blocks, and a learned range never does."""
+        return WARNING if self.violations or self.topic == "range" else BLOCKING
+
+    def _wording(self) -> dict[str, str]:
+        label = f"{self.table}.{self.column}: {self.topic}"
+        return {"label": label, "category": "Suggestion", "comment": self.statement, "severity": self.severity}
+
     def as_check(self) -> Check:
-        """A check for ``run_suite``. Only a rule that was never broken blocks, and a learned range never does."""
-        severity = WARNING if self.violations or self.kind == "range" else BLOCKING
-        return Check(f"{self.table}.{self.column}: {self.kind}", "Suggestion", self.statement, self.rule, severity)
+        """The suggestion as a check for ``run_suite``."""
+        return Check(**self._wording(), rule=self.rule)
+
+    def as_json(self) -> str:
+        """The suggestion as an entry for a file of checks."""
+        return json.dumps(self._wording() | {"rule": self.definition}, default=float, ensure_ascii=False)
 
 
 @dataclass(frozen=True)
@@ -72,8 +94,9 @@ class _Column:
     def looks_coded(self) -> bool:
         return bool(self.codes) and self.distinct <= min(5 * _MAX_CODES, self.rows / 5)
 
-    def suggest(self, kind: str, statement: str, rule: rules.Rule) -> Suggestion:
-        return Suggestion(self.table, self.name, kind, f"{self.name} {statement}", rule, self.rows)
+    def suggest(self, topic: str, statement: str, kind: str, **arguments) -> Suggestion:
+        definition = {"kind": kind, "table": self.table, **arguments}
+        return Suggestion(self.table, self.name, topic, f"{self.name} {statement}", definition, self.rows)
 
 
 def _summary(field: StructField) -> str:
@@ -96,26 +119,27 @@ def _summarize(name: str, table: DataFrame) -> list[_Column]:
 
 
 def _value_candidates(column: _Column) -> Iterator[Suggestion]:
-    table, name = column.table, column.name
-    yield column.suggest("not_null", "is never null", rules.missing_cells(table, [name]))
+    name = column.name
+    yield column.suggest("not_null", "is never null", "missing_cells", columns=[name])
     if column.bounds:
         low, high = column.bounds
-        yield column.suggest("range", f"lies between {low} and {high}", rules.within_range(table, name, low, high))
+        yield column.suggest("range", f"lies between {low} and {high}", "within_range", column=name, low=low, high=high)
     if column.looks_unique:
-        yield column.suggest("key", "is unique", rules.primary_key(table, name))
+        yield column.suggest("key", "is unique", "primary_key", key=name)
     if column.looks_coded:
         codes = sorted(code for code, count in column.codes if code is not None and count >= _RARE * column.rows)
-        yield column.suggest("domain", f"is one of {', '.join(codes)}", rules.allowed_values(table, name, codes))
+        yield column.suggest("domain", f"is one of {', '.join(codes)}", "allowed_values", column=name, values=codes)
     if column.prefixes and column.prefixes[0].item:
         pattern = rf"{column.prefixes[0].item}\d{{{column.fewest_digits},}}"
-        yield column.suggest("format", f"matches {pattern}", rules.follows_pattern(table, name, pattern))
+        yield column.suggest("format", f"matches {pattern}", "follows_pattern", column=name, pattern=pattern)
 
 
 def _dependency_candidates(columns: Sequence[_Column]) -> Iterator[Suggestion]:
     coded = [column for column in columns if column.looks_coded and column.distinct > 1]
     for source, target in permutations(coded, 2):
-        undecided = rules.per_key(source.table, source.name, f"if({several_values(quoted(target.name))}, count(*), 0)")
-        yield target.suggest("dependency", f"is determined by {source.name}", undecided)
+        statement = f"is determined by {source.name}"
+        undecided = f"if({several_values(quoted(target.name))}, count(*), 0)"
+        yield target.suggest("dependency", statement, "per_key", key=source.name, anomalies=undecided)
 
 
 def _arithmetic_candidates(columns: Sequence[_Column]) -> Iterator[Suggestion]:
@@ -123,14 +147,14 @@ def _arithmetic_candidates(columns: Sequence[_Column]) -> Iterator[Suggestion]:
     for result in numbers:
         for left, right in combinations([column.name for column in numbers if column is not result], 2):
             wrong = LENIENT.rejects(quoted(result.name), f"try_multiply({quoted(left)}, {quoted(right)})")
-            yield result.suggest("arithmetic", f"is {left} times {right}", rules.rows_where(result.table, wrong))
+            yield result.suggest("arithmetic", f"is {left} times {right}", "rows_where", condition=wrong)
 
 
 def _reference_candidates(columns: Sequence[_Column]) -> Iterator[Suggestion]:
     for child, parent in permutations(columns, 2):
         if child.name == parent.name and parent.looks_unique:
-            rule = rules.foreign_key(child.table, child.name, parent.table)
-            yield child.suggest("foreign_key", f"exists in {parent.table}", rule)
+            statement = f"exists in {parent.table}"
+            yield child.suggest("foreign_key", statement, "foreign_key", key=child.name, parent=parent.table)
 
 
 def suggest_checks(spark: SparkSession, tables: Tables, tolerated_share: float = 0.03) -> list[Suggestion]:
@@ -150,9 +174,9 @@ def suggest_checks(spark: SparkSession, tables: Tables, tolerated_share: float =
 
 
 def suggestion_table(spark: SparkSession, suggestions: Sequence[Suggestion]) -> DataFrame:
-    """The suggestions as rows for people to choose from, each with the severity that it would get."""
+    """The suggestions as rows for people to choose from, each with its entry for a file of checks."""
     rows = (
-        (one.table, one.column, one.kind, one.statement, one.rows, one.violations, one.as_check().severity)
+        (one.table, one.column, one.topic, one.statement, one.rows, one.violations, one.severity, one.as_json())
         for one in suggestions
     )
     return small_table(spark, rows, _SUGGESTION_SCHEMA)

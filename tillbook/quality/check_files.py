@@ -35,7 +35,8 @@ RULE_KINDS = {
 _SEVERITIES = (BLOCKING, WARNING, INFORMATIVE)
 
 
-def _rule(kind: str, **arguments) -> rules.Rule:
+def build_rule(kind: str, **arguments) -> rules.Rule:
+    """The rule that the ``rule`` field of a check describes."""
     if kind not in RULE_KINDS:
         raise ValueError(f"the kind {kind!r} is none of {', '.join(RULE_KINDS)}")
     if "tolerance" in arguments:
@@ -47,7 +48,7 @@ def _check(label: str, rule: dict, category: str = "", comment: str = "", severi
     # A misspelt severity would merely inform, and so open the gate without anyone noticing.
     if severity not in _SEVERITIES:
         raise ValueError(f"the severity {severity!r} is none of {', '.join(_SEVERITIES)}")
-    return Check(label, category, comment, _rule(**rule), severity)
+    return Check(label, category, comment, build_rule(**rule), severity)
 
 
 def parse_checks(document: str) -> list[Check]:

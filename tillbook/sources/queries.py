@@ -1,4 +1,7 @@
-"""Ready-made queries on source files and exports. Each takes a session and a data folder."""
+"""Ready-made queries on source files and exports. Each takes a session and a data folder.
+
+The scans skip a faulty file whole, or raise if they are ``strict``. ``triage_source_files`` lists what they skip.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from tillbook.sources.data_folder import DataFolder
 from tillbook.sources.delivery import parse_feed, triage_files
 from tillbook.sources.exports import ExportFolder
 from tillbook.sources.store import run_sql
-from tillbook.sources.xml_feed import infer_xml_columns
+from tillbook.sources.xml_feed import infer_xml_columns, parse_xml_inferred
 
 SALES_BY_MONTH_STATUS_AND_SOURCE = """
     SELECT date_format(cart.date, 'yyyy-MM') AS mois, client.status, product.product_source,
@@ -32,12 +35,12 @@ def _archived_records(spark: SparkSession, data_dir: str, feed: Feed, strict: bo
 
 
 def scan_client_xml(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The client records of the archived XML files, as written. A faulty file is skipped, or raises if strict."""
+    """The client records of the archived XML files, exactly as written, each with its place in its file."""
     return _archived_records(spark, data_dir, CLIENT_FEED, strict)
 
 
 def scan_transactions_csv(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The cart lines of the archived CSV files, by column name. A faulty file is skipped, or raises if strict."""
+    """The cart lines of the archived CSV files, read by column name, each with its place in its file."""
     return _archived_records(spark, data_dir, LINE_FEED, strict)
 
 
@@ -57,6 +60,12 @@ def infer_xml_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(found, "feed")
 
 
+def scan_product_xml_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived external products without a declared schema: every column found, numeric ones typed."""
+    files = DataFolder(spark, data_dir).archived_files(EXTERNAL_FEED)
+    return parse_xml_inferred(files, EXTERNAL_FEED.record_tag).withColumnRenamed("file", "file_no")
+
+
 def triage_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived file with the reason, if any, why it would abort a load."""
     return triage_files(DataFolder(spark, data_dir).archived_files()).withColumnRenamed("file", "file_no")
