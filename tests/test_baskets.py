@@ -40,9 +40,8 @@ def _pagerank(contents, steps: int) -> dict[str, float]:
 @pytest.fixture(scope="module")
 def baskets(spark) -> Baskets:
     rows = [(f"b{number}", item) for number, items in enumerate(CONTENTS) for item in items]
-    return Baskets.of(
-        small_table(spark, rows + rows[:50] + [(None, "x"), ("b0", None)], "b string, i string"), "b", "i"
-    )
+    repeats_and_nulls = [*rows[:50], (None, "x"), ("b0", None)]
+    return Baskets.of(small_table(spark, rows + repeats_and_nulls, "b string, i string"), "b", "i")
 
 
 @pytest.mark.parametrize("wide_items", [256, 6, 1])
@@ -54,9 +53,8 @@ def test_frequent_pairs(baskets, wide_items):
 
 @pytest.mark.parametrize("wide_items", [256, 6, 1])
 def test_neighbour_counts(baskets, wide_items):
-    assert dict(neighbour_counts(baskets, wide_items).collect()) == Counter(
-        item for pair in _together(CONTENTS) for item in pair
-    )
+    expected = Counter(item for pair in _together(CONTENTS) for item in pair)
+    assert dict(neighbour_counts(baskets, wide_items).collect()) == expected
 
 
 def test_a_basket_with_everything_is_never_paired(spark):
@@ -85,9 +83,8 @@ def test_frequent_sets_beside_a_basket_with_every_frequent_item(spark):
 
 
 def test_pagerank_with_sharded_nodes(baskets):
-    assert dict(basket_pagerank(baskets, steps=3, entries_per_shard=4).collect()) == pytest.approx(
-        _pagerank(CONTENTS, 3), rel=1e-11
-    )
+    scores = dict(basket_pagerank(baskets, steps=3, entries_per_shard=4).collect())
+    assert scores == pytest.approx(_pagerank(CONTENTS, 3), rel=1e-11)
 
 
 def test_product_centrality(spark, usual_dir):

@@ -87,10 +87,8 @@ def test_ready_made_queries_run_on_a_staged_delivery(site, tmp_path, faulty_sour
 def test_analyse_writes_every_section(site, tmp_path):
     _run("analyse", tables=site / "tables", exports=tmp_path)
     (headline,) = _records(tmp_path / "headline")
-    assert (
-        (headline["chiffre_affaires_total"], headline["panier_moyen"], headline["top_product_id"])
-        == ("164.00", "54.67", "PRD0003")
-    )
+    assert (headline["chiffre_affaires_total"], headline["panier_moyen"]) == ("164.00", "54.67")
+    assert headline["top_product_id"] == "PRD0003"
     assert [row["chiffre_affaires_cumule"] for row in _records(tmp_path / "daily_revenue")] == ["125.00", "164.00"]
     assert [row["mois"] for row in _records(tmp_path / "monthly_revenue")] == ["2026-01", "2026-02"]
     assert [row["part_ca_pct"] for row in _records(tmp_path / "sales_by_status")] == ["76.22", "23.78"]
@@ -103,9 +101,8 @@ def test_audit_and_diagnose(spark, tmp_path, faulty_source):
     sizes = {name: len(_records(tmp_path / name)) for name in ("dimensions", "columns", "structure", "values", "ids")}
     assert sizes == {"dimensions": 4, "columns": 23, "structure": 17, "values": 12, "ids": 4}
     _run("diagnose", source=faulty_source, exports=tmp_path)
-    assert ("bad_amounts", "TRX000003") in {
-        (row["metric"], row["trsx_id"]) for row in _records(tmp_path / "offending_transactions")
-    }
+    offenders = _records(tmp_path / "offending_transactions")
+    assert ("bad_amounts", "TRX000003") in {(row["metric"], row["trsx_id"]) for row in offenders}
 
 
 @pytest.mark.parametrize(("command", "carts"), [("quarantine", 2), ("merge", 3), ("load", 3)])

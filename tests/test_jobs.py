@@ -36,10 +36,9 @@ def _contents(store):
 def test_stopped_run_restarts_and_a_failed_gate_changes_nothing(spark, tmp_path):
     shop, to = sound_shop(), Destinations.under(spark, str(tmp_path))
     source = write_delivery(tmp_path / "in", shop)
+    stopping = Destinations(StoreThatStops(spark, f"{tmp_path}/tables"), to.exports, to.reports)
     with pytest.raises(InterruptedError):
-        publish_files(
-            spark, source, Destinations(StoreThatStops(spark, f"{tmp_path}/tables"), to.exports, to.reports), RUN_AT
-        )
+        publish_files(spark, source, stopping, RUN_AT)
     assert to.store.locations() == {} and not (tmp_path / "exports").exists()
 
     run = publish_files(spark, source, to, RUN_AT)
@@ -96,9 +95,8 @@ def test_refresh_replaces_the_old_tables_when_the_feeds_are_sound(spark, tmp_pat
     tables[LINE_FEED.table] = [[number, *line, RUN_AT] for number, line in enumerate(tables[LINE_FEED.table])]
     tables["db_client"] = [list(client.values()) for client in read_table(odd_dir, "db_client")]
     result = queries.refresh_or_keep_tables(spark, write_folder(tmp_path, tables))
-    assert bag(
-        result.where("statut = 'SUCCÈS' AND candidate_rows = nombre_lignes").drop("statut", "candidate_rows")
-    ) == SHOP_TOTALS
+    replaced = result.where("statut = 'SUCCÈS' AND candidate_rows = nombre_lignes")
+    assert bag(replaced.drop("statut", "candidate_rows")) == SHOP_TOTALS
 
 
 def test_merging_clients_again_changes_nothing(spark, tmp_path):

@@ -95,9 +95,8 @@ def test_tables_switch_together_or_not_at_all(spark, tmp_path, odd_dir):
 
 def test_sql_takes_parameters(spark):
     tables = {PRODUIT: _products(spark, ["a", "b"])}
-    assert (
-        run_sql(spark, tables, "SELECT count(*) FROM produit WHERE product_name = :name", {"name": "b"}).first()[0] == 1
-    )
+    statement = "SELECT count(*) FROM produit WHERE product_name = :name"
+    assert run_sql(spark, tables, statement, {"name": "b"}).first()[0] == 1
 
 
 def test_report_archive_keeps_each_run_once(spark, tmp_path):

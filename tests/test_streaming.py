@@ -83,9 +83,8 @@ def test_each_distinct_line_is_stored_once(replay, lines):
 def test_daily_revenue_follows_first_lines_that_arrive_last(replay, lines):
     headers = [cart[0] for cart in _grouped(lines, lambda line: line.cart_id).values()]
     days = _grouped([header for header in headers if header.cart_price is not None], lambda header: header.date)
-    assert bag(replay(DailyRevenue)) == bag(
-        (day, len(carts), sum(c.cart_price for c in carts)) for day, carts in days.items()
-    )
+    expected = [(day, len(carts), sum(cart.cart_price for cart in carts)) for day, carts in days.items()]
+    assert bag(replay(DailyRevenue)) == bag(expected)
 
 
 def test_carts_are_reconciled_as_lines_trickle_in(replay, lines):
@@ -108,9 +107,11 @@ def test_lateness_per_day_of_arrival(replay, lines):
 
     def lateness(line):
         days = delay(line)
-        return "unknown" if days is None else ["future", "same_day", "within_week", "older"][
-            (days >= 0) + (days > 0) + (days > 7)
-        ]
+        if days is None:
+            return "unknown"
+        if days <= 0:
+            return "future" if days else "same_day"
+        return "within_week" if days <= 7 else "older"
 
     expected = [
         (*key, len(group), sum(line.products_price or 0 for line in group), group[0].date and max(map(delay, group)))
@@ -136,9 +137,8 @@ def test_rule_breaks_per_hour_of_arrival(spark, odd_dir, replay, lines):
             unknown_products=line.product_id not in product_ids,
         )
     hours = replay(lambda session, root: QualityMonitor(session, root, clients, catalog))
-    assert {
-        row.heure.astimezone(UTC): {name: row[name] for name in hours.columns[1:]} for row in hours.collect()
-    } == expected
+    found = {row.heure.astimezone(UTC): {name: row[name] for name in hours.columns[1:]} for row in hours.collect()}
+    assert found == expected
 
 
 def test_each_file_is_ingested_once_and_faulty_ones_are_listed(spark, tmp_path):
@@ -154,13 +154,10 @@ def test_each_file_is_ingested_once_and_faulty_ones_are_listed(spark, tmp_path):
     job = FileIngest(spark, root)
     for _ in range(2):
         job.catch_up(watch_files(spark, str(landing), files_per_batch=1))
-    assert bag(job.result().select("trsx_id", "amount")) == bag(
-        [("TRX000001", 2), ("TRX000002", 4), ("TRX000002", 4), ("TRX000003", 1), ("TRX9", 3)]
-    )
-    assert sorted((file.rpartition("/")[2], state) for file, state in job.rejected(str(landing)).collect()) == [
-        ("broken.csv", "malformed"),
-        ("empty.csv", "empty"),
-    ]
+    expected = [("TRX000001", 2), ("TRX000002", 4), ("TRX000002", 4), ("TRX000003", 1), ("TRX9", 3)]
+    assert bag(job.result().select("trsx_id", "amount")) == bag(expected)
+    rejected = sorted((file.rpartition("/")[2], state) for file, state in job.rejected(str(landing)).collect())
+    assert rejected == [("broken.csv", "malformed"), ("empty.csv", "empty")]
 
 
 @pytest.mark.parametrize(("merge", "expected"), [(latest_by("key"), {0: 4, 1: 3}), (summed_by("key"), {0: 6, 1: 4})])

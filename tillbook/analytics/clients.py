@@ -47,22 +47,20 @@ def best_clients(clients: DataFrame, sales: DataFrame, k: int = 10) -> DataFrame
 
 
 def status_breakdown(clients: DataFrame, sales: DataFrame, buyers_only: bool = False) -> DataFrame:
-    """Clients, carts and revenue per status, from ``client_sales``, with each status's share in percent.
-
-    The window behind the shares holds one row per status.
-    """
+    """Clients, carts and revenue per status, from ``client_sales``, with each status's share in percent."""
     statuses = (
         clients.dropna(subset="status")
         .join(sales, "client_id", "inner" if buyers_only else "left")
         .groupBy("status")
         .agg(*named(nombre_clients="count(*)", **SUMMED_CART_MEASURES))
     )
-    wholes = {"all_clients": "sum(nombre_clients) OVER ()", "all_revenue": "sum(chiffre_affaires) OVER ()"}
+    # Summing every figure, used or not, lets Spark reuse the shuffles of the statuses for their total.
+    whole = statuses.agg(F.struct(*(F.sum(name).alias(name) for name in statuses.columns[1:]))).scalar()
     shares = named(
-        part_clients_pct=percent("nombre_clients", "all_clients"),
-        part_ca_pct=percent("chiffre_affaires", "all_revenue"),
+        part_clients_pct=percent("nombre_clients", "whole.nombre_clients"),
+        part_ca_pct=percent("chiffre_affaires", "whole.chiffre_affaires"),
     )
-    return with_mean_cart(statuses).select("*", *named(**wholes)).select("*", *shares).drop(*wholes)
+    return with_mean_cart(statuses).withColumn("whole", whole).select("*", *shares).drop("whole")
 
 
 def dashboard_measures(

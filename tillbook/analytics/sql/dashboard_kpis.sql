@@ -1,6 +1,7 @@
 WITH attributes AS (
     SELECT client_id, unnest(['total', 'status', 'sexe', 'age_band', 'opening_year']) AS attribut,
-           unnest(['all', status, sexe, (floor(age / 10)::BIGINT * 10)::VARCHAR, strftime(opening_date, '%Y')]) AS valeur
+           unnest(['all', status, sexe, (floor(age / 10)::BIGINT * 10)::VARCHAR,
+                   strftime(opening_date, '%Y')]) AS valeur
     FROM db_client
 ),
 carts AS (

@@ -101,7 +101,8 @@ def merge(spark: SparkSession, source: str, tables: str) -> None:
 
 def load(spark: SparkSession, exports: str, tables: str) -> None:
     """Replace the published tables by four CSV exports, unless they break a constraint."""
-    _announce(load_tables(ExportFolder(spark, exports).read_model(), TableStore(spark, tables)))
+    candidates = ExportFolder(spark, exports).read_model(missing_words=False)
+    _announce(load_tables(candidates, TableStore(spark, tables)))
 
 
 def analyse(spark: SparkSession, tables: str, exports: str) -> None:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 
 class FileEntry(NamedTuple):
+    """A file's full path and its size in bytes."""
+
     path: str
     size: int
 
@@ -67,5 +69,6 @@ class TemporaryFolder:
         self._filesystem.deleteOnExit(self._location)
 
     def remove(self) -> None:
+        """Remove the folder and all that was put in it, now."""
         self._filesystem.delete(self._location, True)
         self._filesystem.cancelDeleteOnExit(self._location)

@@ -16,6 +16,7 @@ def fails(condition: str) -> str:
 
 
 def any_of(conditions: Iterable[str]) -> str:
+    """Whether at least one of the conditions is true; false if there are none."""
     return f"({' OR '.join(conditions) or 'false'})"
 
 
@@ -35,6 +36,7 @@ def matches(text: str, pattern: str) -> str:
 
 
 def any_null(columns: Iterable[str]) -> str:
+    """Whether a row has a null in any of the named columns."""
     return any_of(f"{quoted(name)} IS NULL" for name in columns)
 
 

@@ -36,19 +36,22 @@ def _learn_habits(carts: DataFrame, lines: DataFrame) -> _Habits:
     return _Habits(*materialize_all(products, carts.groupBy("client_id").agg(*totals)))
 
 
-def _traits(carts: DataFrame, lines: DataFrame, habits: _Habits, published: bool) -> DataFrame:
-    """Each cart's header and traits. A published cart is compared with its client's other carts, not with itself."""
-    of_lines = named(
+def _line_traits(lines: DataFrame, habits: _Habits, by: list[str]) -> DataFrame:
+    traits = named(
         nombre_lignes="count(*)",
         unit_price="max(abs(ln(price) - usual_price))",
         quantity="max(ln(amount) - usual_amount)",
         line_count="ln(count(*))",
     )
+    return lookup(lines, habits.products, "product_id").groupBy(by).agg(*traits)
+
+
+def _with_total_traits(carts: DataFrame, habits: _Habits, published: bool) -> DataFrame:
+    """A published cart is compared with its client's other carts, not with itself."""
     total = log_size("cart_price")
     usual_total = f"try_divide(known_totals - {total}, known_carts - 1)" if published else "known_totals / known_carts"
-    measured = carts.join(lookup(lines, habits.products, "product_id").groupBy("cart_id").agg(*of_lines), "cart_id")
-    of_header = named(total=total, total_for_client=f"{total} - {usual_total}")
-    return lookup(measured, habits.clients, "client_id").select("*", *of_header)
+    traits = named(total=total, total_for_client=f"{total} - {usual_total}")
+    return lookup(carts, habits.clients, "client_id").select("*", *traits)
 
 
 def _learn_scales(traits: DataFrame, rarity: float) -> dict[str, str]:
@@ -72,17 +75,19 @@ def score_carts(carts: DataFrame, lines: DataFrame, incoming: DataFrame, rarity:
 
     def learn() -> tuple[_Habits, dict[str, str]]:
         learned = _learn_habits(carts, lines)
-        return learned, _learn_scales(_traits(carts, lines, learned, published=True), rarity)
+        measured = carts.join(_line_traits(lines, learned, ["cart_id"]), "cart_id")
+        return learned, _learn_scales(_with_total_traits(measured, learned, published=True), rarity)
 
     (habits, scales), distinct = run_together(carts.sparkSession, learn, lambda: materialize(first_copies(incoming)))
-    headers = distinct.select(TABLE_COLUMNS[PANIER]).dropna().distinct()
-    sound = lookup(headers, faulty_carts(distinct, parents={}), "cart_id", "left_anti")
+    # The lines of a sound cart agree on its header, so grouping by the whole header gives one row per cart.
+    per_header = _line_traits(distinct, habits, TABLE_COLUMNS[PANIER]).dropna(subset="cart_id")
+    sound = lookup(per_header, faulty_carts(distinct, parents={}), "cart_id", "left_anti")
 
     reasons = [f"struct(round({scaled}, 3) AS score, {literal(trait)} AS motif)" for trait, scaled in scales.items()]
     worst = f"array_max(array({', '.join(['struct(0D AS score, string(NULL) AS motif)', *reasons])}))"
     verdict = named(score="worst.score", motif="if(worst.score > 0, worst.motif, NULL)", suspect="worst.score > 1")
     return (
-        _traits(sound, distinct, habits, published=False)
+        _with_total_traits(sound, habits, published=False)
         .select("*", *named(worst=worst))
         .select(*TABLE_COLUMNS[PANIER], "nombre_lignes", *verdict)
     )

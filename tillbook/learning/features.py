@@ -19,6 +19,7 @@ def log_size(value: str) -> str:
 
 
 def as_vector(features: Sequence[str]) -> Column:
+    """The features as one MLlib vector."""
     return array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in features)))
 
 

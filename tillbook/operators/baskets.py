@@ -48,6 +48,7 @@ class Baskets:
         return cls(members, *materialize_all(sizes, supports))
 
     def count(self) -> int:
+        """The number of baskets."""
         return self.sizes.count()
 
     def frequent_members(self, min_count: int) -> DataFrame:

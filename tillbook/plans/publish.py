@@ -51,10 +51,12 @@ class Destinations:
 
     @classmethod
     def at(cls, spark: SparkSession, tables: str, exports: str, reports: str) -> "Destinations":
+        """Destinations in three separate folders."""
         return cls(TableStore(spark, tables), ExportFolder(spark, exports), ReportArchive(spark, reports))
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Destinations":
+        """Destinations in the sub-folders ``tables``, ``exports`` and ``reports`` of one folder."""
         return cls.at(spark, f"{root}/tables", f"{root}/exports", f"{root}/reports")
 
 

@@ -1,4 +1,5 @@
-SELECT 'raw_client' AS subject, 'surplus_rows' AS metric, count(*) - count(DISTINCT raw_client) AS nombre FROM raw_client
+SELECT 'raw_client' AS subject, 'surplus_rows' AS metric, count(*) - count(DISTINCT raw_client) AS nombre
+FROM raw_client
 UNION ALL
 SELECT 'raw_product_csv', 'surplus_rows', count(*) - count(DISTINCT raw_product_csv) FROM raw_product_csv
 UNION ALL

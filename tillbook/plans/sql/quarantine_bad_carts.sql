@@ -6,7 +6,8 @@ WITH marked AS (
 ),
 remaining AS (
     SELECT *, count(*) OVER (PARTITION BY trsx_id) > 1 AS repeated,
-           client_id IN (SELECT client_id FROM raw_client) AND product_id IN (SELECT product_id FROM raw_catalog) AS known
+           client_id IN (SELECT client_id FROM raw_client)
+           AND product_id IN (SELECT product_id FROM raw_catalog) AS known
     FROM marked
     WHERE NOT resent AND cart_id IS NOT NULL
 ),

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT published, unnest(['amount', 'price', 'products_price']) AS colonne,
            unnest([amount::DECIMAL(28, 2), price, products_price]) AS v
-    FROM (SELECT true AS published, * FROM db_ligne_panier UNION ALL BY NAME SELECT false AS published, * FROM new_lines)
+    FROM (SELECT true AS published, * FROM db_ligne_panier
+          UNION ALL BY NAME SELECT false AS published, * FROM new_lines)
 ),
 cuts AS (
     SELECT colonne, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS points

@@ -2,7 +2,8 @@ WITH counts (controle, criticite, nombre_anomalies) AS (
     SELECT 'missing_cells', 'Bloquante', coalesce(sum(6 - list_count(cells)), 0)::BIGINT
     FROM (SELECT [UNPACK(COLUMNS(*)::VARCHAR)] AS cells FROM edited_produit)
     UNION ALL
-    SELECT 'primary_key', 'Bloquante', 2 * count(*) - count(DISTINCT [product_id]) - count(product_id) FROM edited_produit
+    SELECT 'primary_key', 'Bloquante', 2 * count(*) - count(DISTINCT [product_id]) - count(product_id)
+    FROM edited_produit
     UNION ALL
     SELECT 'sold_product_exists', 'Bloquante', count(*) FROM db_ligne_panier ANTI JOIN edited_produit USING (product_id)
     UNION ALL

@@ -18,7 +18,9 @@ UNION ALL
 SELECT 15, count(*) FROM new_lines l ANTI JOIN raw_catalog p ON p.product_id IS NOT DISTINCT FROM l.product_id
 UNION ALL
 SELECT unnest([16, 17, 21]),
-       unnest([count(cart_id) FILTER (clients > 1), count(cart_id) FILTER (dates > 1), count(cart_id) FILTER (totals > 1)])
+       unnest([count(cart_id) FILTER (clients > 1),
+               count(cart_id) FILTER (dates > 1),
+               count(cart_id) FILTER (totals > 1)])
 FROM cart_facts
 UNION ALL
 SELECT unnest([18, 19, 20]),

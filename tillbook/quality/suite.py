@@ -56,6 +56,7 @@ class Check:
 
     @property
     def status_if_broken(self) -> str:
+        """The status that the check gets if it finds anomalies."""
         return {BLOCKING: ANOMALOUS, WARNING: WARNED}.get(self.severity, NOTED)
 
     def grade(self, number: int, counts: Mapping[Rule, int]) -> CheckResult:
@@ -84,10 +85,12 @@ class QualityReport:
 
     @property
     def status(self) -> str:
+        """The gate's verdict: ``SUCCESS`` or ``FAILURE``."""
         return SUCCESS if self.passed else FAILURE
 
     @property
     def status_counts(self) -> Counter[str]:
+        """The number of checks with each status."""
         return Counter(check.statut for check in self.checks)
 
     def split(self, count: int) -> tuple["QualityReport", "QualityReport"]:

@@ -38,6 +38,7 @@ class DataFolder:
         self.path = path
 
     def location(self, name: str) -> str:
+        """Where a table is, whether or not it exists."""
         return f"{self.path}/{name}.parquet"
 
     def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -50,6 +51,7 @@ class DataFolder:
         return self.table(feed.table)
 
     def raw_feeds(self) -> FeedRows:
+        """All four feeds as rows of text."""
         return run_each(self.spark, self.raw, FEEDS)
 
     def typed(self, feed: Feed) -> DataFrame:
@@ -57,6 +59,7 @@ class DataFolder:
         return conform_feed(self.raw(feed), feed)
 
     def typed_feeds(self) -> TypedFeeds:
+        """The clients, the merged catalogue and the lines, with their types."""
         return conform_feeds(self.raw_feeds())
 
     def catalog(self) -> DataFrame:
@@ -64,6 +67,7 @@ class DataFolder:
         return merge_catalog(*run_each(self.spark, self.typed, (INTERNAL_FEED, EXTERNAL_FEED)).values())
 
     def published(self, name: str) -> DataFrame:
+        """A table of the model, such as PANIER, as last published."""
         return self.table(PUBLISHED_TABLES[name], TABLE_SCHEMAS[name])
 
     def published_model(self, *names: str) -> dict[str, DataFrame]:

@@ -65,6 +65,7 @@ class ExportFolder:
         self.root = root
 
     def path(self, name: str) -> str:
+        """The folder of a table's export."""
         return f"{self.root}/{name.lower()}"
 
     def write(self, tables: Tables) -> dict[str, str]:
@@ -100,9 +101,9 @@ class ExportFolder:
         texts = [field.name for field in schema if missing_words and field.dataType == TEXT]
         return rows.withColumns({column: F.expr(null_if_missing(quoted(column))) for column in texts})
 
-    def read_model(self, names: Iterable[str] = TABLE_SCHEMAS) -> dict[str, DataFrame]:
+    def read_model(self, names: Iterable[str] = TABLE_SCHEMAS, missing_words: bool = True) -> dict[str, DataFrame]:
         """Reload the named tables of the model, or all four."""
-        return run_each(self.spark, self.read, names)
+        return run_each(self.spark, lambda name: self.read(name, missing_words=missing_words), names)
 
     def verify(self, tables: Tables) -> DataFrame:
         """Read the exports back and set their numbers of rows and columns beside those of the tables.

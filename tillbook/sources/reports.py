@@ -24,6 +24,7 @@ class ReportArchive:
         self.latest_path = f"{root}/latest"
 
     def path(self, run_at: datetime) -> str:
+        """The folder of a run's report."""
         return f"{self.history_path}/run={run_at:%Y-%m-%d_%H-%M-%S}"
 
     def _runs(self) -> list[str]:
