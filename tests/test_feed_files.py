@@ -15,6 +15,7 @@ from tillbook.model import CLIENT_FEED, EXTERNAL_FEED, FEEDS, INTERNAL_FEED, LIN
 from tillbook.session import small_table
 from tillbook.sources import queries
 from tillbook.sources.delivery import count_delivery, load_delivery, parse_feed, read_feed, triage_files
+from tillbook.sources.text_files import read_whole
 from tillbook.sources.xml_feed import infer_xml_columns, parse_xml_inferred, read_large_xml
 
 CSV = Feed("csv", "csv", "*.csv", StructType().add("a", TEXT).add("b", TEXT))
@@ -96,6 +97,22 @@ def test_files_read_the_same_whole_or_shared_between_tasks(spark, tmp_path, feed
     assert bag(scan.rows) == bag(expected_rows(by_path, feed))
 
 
+@pytest.mark.parametrize(("feed", "contents"), [(CSV, CSV_FILES), (XML, XML_FILES)])
+def test_folder_of_small_and_large_files_gives_each_one_once(spark, tmp_path, feed, contents):
+    (tmp_path / "feed").mkdir()
+    _, by_path = _on_disk(spark, tmp_path / "feed", contents)
+    scan = read_feed(spark, find_files(spark, str(tmp_path), "feed"), feed, whole_file_bytes=20)
+    assert bag(scan.rows) == bag(expected_rows(by_path, feed))
+
+
+def test_large_file_of_a_folder_is_never_opened_whole(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "small").write_text("text")
+    (tmp_path / "feed" / "large.gz").write_text("This is not compressed, so opening it would fail.")
+    files = read_whole(spark, find_files(spark, str(tmp_path), "feed"), max_bytes=10)
+    assert [file.content for file in files.collect()] == ["text"]
+
+
 def test_ordinary_xml_needs_no_second_try_as_a_whole(spark, tmp_path):
     files, by_path = _on_disk(spark, tmp_path, [XML_FILES[number] for number in (2, 4, 5, 9, -1)])
     assert bag(read_large_xml(spark, files, "Row", XML.columns).rows) == bag(expected_rows(by_path, XML))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import timedelta, timezone
 from itertools import chain
 
 import pytest
@@ -155,6 +156,11 @@ def test_own_suite_on_any_table(spark):
     )
 
 
+def test_run_is_stamped_in_utc(spark):
+    two_hours_east = RUN_AT.replace(tzinfo=timezone(timedelta(hours=2)))
+    assert run_suite({"any": spark.range(1)}, [], two_hours_east).run_at == RUN_AT - timedelta(hours=2)
+
+
 def test_checks_can_come_from_a_file(spark):
     prices = {"table": TRANSACTIONS, "column": "price", "other": PRODUIT, "other_column": "product_price_original"}
     definitions = [

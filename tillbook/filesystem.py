@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 
 class FileEntry(NamedTuple):
-    """A file's full path and its size in bytes."""
+    """A file's full path, its size in bytes, and the folder that it was found under if that was taken whole."""
 
     path: str
     size: int
+    whole_folder: str | None = None
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,15 +41,15 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry
     """
     filesystem, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
 
-    def walk(statuses) -> Iterator[FileEntry]:
+    def walk(statuses, whole_folder: str | None = None) -> Iterator[FileEntry]:
         for status in statuses or ():
             path = status.getPath()
             if path.getName().startswith((".", "_")):
                 continue
             if status.isDirectory():
-                yield from walk(filesystem.listStatus(path))
+                yield from walk(filesystem.listStatus(path), whole_folder or path.toString())
             else:
-                yield FileEntry(path.toString(), status.getLen())
+                yield FileEntry(path.toString(), status.getLen(), whole_folder)
 
     return sorted(walk(filesystem.globStatus(location)))
 

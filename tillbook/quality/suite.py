@@ -112,7 +112,8 @@ class QualityReport:
 
 
 def run_suite(tables: Tables, checks: Sequence[Check], run_at: datetime | None = None) -> QualityReport:
-    """Run the checks now, number them from 1, and stamp them with one time, by default the current time in UTC."""
-    run_at = (run_at or datetime.now(UTC)).replace(microsecond=0, tzinfo=None)
+    """Run the checks now, number them from 1, and stamp them with one time in UTC, by default the current one."""
+    run_at = run_at or datetime.now(UTC)
+    run_at = (run_at.astimezone(UTC) if run_at.tzinfo else run_at).replace(microsecond=0, tzinfo=None)
     counts = count_anomalies(tables, (rule for check in checks for rule in (check.rule, *check.figures) if rule))
     return QualityReport(run_at, [check.grade(number, counts) for number, check in enumerate(checks, 1)])

@@ -1,4 +1,7 @@
-"""Read a delivery: a folder with the files of the four feeds, in any number and of any size."""
+"""Read a delivery: a folder with the files of the four feeds, in any number and of any size.
+
+A delivery must be complete before it is read.
+"""
 
 from collections.abc import Sequence
 
@@ -35,9 +38,9 @@ def parse_feed(files: DataFrame, feed: Feed) -> FileScan:
     return parse_csv(files, feed.columns)
 
 
-def _read_whole_files(spark: SparkSession, files: Sequence[FileEntry], feed: Feed) -> DataFrame:
+def _read_whole_files(spark: SparkSession, files: Sequence[FileEntry], feed: Feed, max_bytes: int) -> DataFrame:
     content = F.col("content").cast("binary" if feed.record_tag else "string")
-    return parse_feed(read_whole(spark, files).withColumn("content", content), feed).rows
+    return parse_feed(read_whole(spark, files, max_bytes).withColumn("content", content), feed).rows
 
 
 def _read_large_files(spark: SparkSession, files: Sequence[FileEntry], feed: Feed) -> DataFrame:
@@ -45,16 +48,16 @@ def _read_large_files(spark: SparkSession, files: Sequence[FileEntry], feed: Fee
         return read_large_csv(spark, files, feed.columns).rows
     scan = read_large_xml(spark, files, feed.record_tag, feed.columns)
     rejected = {row.file for row in scan.rejected().collect()}
-    retried = [file for file in files if file.path in rejected and file.size <= UNCUT_XML_BYTES]
+    retried = [FileEntry(path, size) for path, size, _ in files if path in rejected and size <= UNCUT_XML_BYTES]
     settled = scan.rows.where(~F.col("file").isin([file.path for file in retried]))
-    return settled.unionByName(_read_whole_files(spark, retried, feed))
+    return settled.unionByName(_read_whole_files(spark, retried, feed, UNCUT_XML_BYTES))
 
 
 def read_feed(
     spark: SparkSession, files: Sequence[FileEntry], feed: Feed, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> FileScan:
     """Read the listed files as text columns. ``file`` is the path."""
-    rows = _read_whole_files(spark, [file for file in files if file.size <= whole_file_bytes], feed)
+    rows = _read_whole_files(spark, files, feed, whole_file_bytes)
     large = [file for file in files if file.size > whole_file_bytes]
     return FileScan(rows.unionByName(_read_large_files(spark, large, feed)) if large else rows)
 
@@ -77,7 +80,7 @@ def _with_line_no(rows: DataFrame, files: Sequence[FileEntry]) -> DataFrame:
     if sum(len(file.path) for file in files) <= BROADCAST_BYTES:
         order = F.broadcast(order)
     line_no = F.col("place") * LINES_PER_FILE + F.col("record_no")
-    return lookup(rows, order, "file").withColumn(LINE_NO, line_no).drop("place")
+    return lookup(rows, order, "file", "inner").withColumn(LINE_NO, line_no).drop("place")
 
 
 def load_delivery(spark: SparkSession, folder: str, typed: bool = True) -> FeedRows:

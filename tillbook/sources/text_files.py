@@ -17,13 +17,17 @@ def source_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def read_whole(spark: SparkSession, files: Sequence[FileEntry]) -> DataFrame:
-    """One row per file: ``file`` and ``content``. Empty files, which Spark's scan skips, are included."""
-    filled = [literal_path(file.path) for file in files if file.size]
-    empty = [(file.path, "") for file in files if not file.size]
-    parts = [small_table(spark, empty, "file string, content string")]
-    if filled:
-        parts.append(spark.read.text(filled, wholetext=True).select(source_path(), "value").toDF("file", "content"))
+def read_whole(spark: SparkSession, files: Sequence[FileEntry], max_bytes: int) -> DataFrame:
+    """``file`` and ``content`` of each file of at most ``max_bytes``, including empty ones, which Spark's scan skips.
+
+    Spark starts a listing task for every path that it is given, so a folder that is taken whole is given as one.
+    """
+    paths = {literal_path(file.whole_folder or file.path) for file in files if 0 < file.size <= max_bytes}
+    parts = [small_table(spark, [(file.path, "") for file in files if not file.size], "file string, content string")]
+    if paths:
+        scanned = spark.read.text(sorted(paths), wholetext=True, recursiveFileLookup=True)
+        small = scanned.where(F.col("_metadata.file_size") <= max_bytes)
+        parts.append(small.select(source_path(), "value").toDF("file", "content"))
     return stack(parts)
 
 
