@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -56,8 +57,14 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears atomically on file systems and object stores alike."""
+    write_new_file(spark, path, b"")
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. One that exists already is an error."""
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
 
 
 class TemporaryFolder:

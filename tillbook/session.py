@@ -1,11 +1,15 @@
 """The Spark session, its shared scratch space, and helpers for running work on it."""
 
+import io
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
+from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.errors import TillbookError
-from tillbook.filesystem import TemporaryFolder
+from tillbook.filesystem import TemporaryFolder, write_new_file
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +43,8 @@ _ACTIONS_AT_ONCE = 32
 _FEWEST_ROWS_PER_TASK = 100_000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_shipping = Lock()
+_shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -88,6 +94,39 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came as an archive, which Spark has handed out already.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{TemporaryFolder(spark, _shared_folder(spark), 'tillbook-code').path}/tillbook-modules.zip"
+        write_new_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and return it as a table in shared scratch space.
 
