@@ -9,6 +9,7 @@ with the last token of the prefix before it. The ids are then read from that tab
 import math
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -21,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tillbook.llm.arrays import list_array, list_parts, offsets_of, ranges
 from tillbook.llm.frames import per_text
-from tillbook.llm.words import binary_array, segments, utf8_bytes
+from tillbook.llm.words import binary_array, byte_pairs, segments, utf8_bytes
 from tillbook.session import ship_library
 
 _SPACE_MARK = "▁"
@@ -96,7 +97,7 @@ class PieceEncoder:
         return apart.ravel()
 
     @cached_property
-    def _encode_word(self):
+    def _encode_word(self) -> Callable[[str], bytes]:
         histories, automaton = {}, ahocorasick.Automaton()
         for piece, token in self._ids.items():
             if history := _merge_history(piece, self._ranks):
@@ -133,7 +134,7 @@ class PieceEncoder:
         """The ids of each text, between the begin and the end id."""
         spaced = [text and " " + text.replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         data, offsets = utf8_bytes(pa.array(spaced, pa.large_string()))
-        cut = segments(data, offsets, self._parts_tokens[data[:-1].astype(np.uint16) << 8 | data[1:]])
+        cut = segments(data, offsets, self._parts_tokens[byte_pairs(data)])
         encoded = pa.array(list(map(self._encode_word, cut.distinct)), pa.large_binary())
         packed, ends = utf8_bytes(encoded.take(cut.which))
         sizes = np.diff(ends[cut.offsets]) // 4
@@ -170,7 +171,7 @@ class PieceDecoder:
         stretches = binary_array(data, np.concatenate(([0], offsets[:-1][control], offsets[-1:]))).to_pylist()
         text = "".join(stretch.decode(errors="surrogateescape") for stretch in stretches)
         adds_space = bool(text) and bool(self._opens_word[ids[control.argmin()]])
-        return _ESCAPED_BYTE.sub("�", text[adds_space:])
+        return _ESCAPED_BYTE.sub("\ufffd", text[adds_space:])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""

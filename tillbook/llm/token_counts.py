@@ -6,9 +6,13 @@ none is left, and the count is the number of bytes less the number of merges.
 
 import json
 import re
+import string
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,36 +21,69 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.arrays import list_sums
 from tillbook.llm.frames import per_text
-from tillbook.llm.words import segments, utf8_bytes
+from tillbook.llm.words import byte_pairs, segments, utf8_bytes
 
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_SEGMENTS = 2**19
 # The last byte but one of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-
-
-def count_merges(word: str, ranks: dict[tuple[str, str], int]) -> int:
-    """How often two symbols of a word merge, lowest rank first and leftmost among equals."""
-    heap = [(ranks[pair], left) for left, pair in enumerate(zip(word, word[1:])) if pair in ranks]
+# Symbols 0 to 255 are bytes. The next one merges with nothing and closes the linked list at both ends.
+_EDGE = 256
+
+
+class Merges(NamedTuple):
+    """The rank of the merge of two symbols, as ``ranks[left][right]``, and the symbol that each rank gives."""
+
+    ranks: list[dict[int, int]]
+    results: list[int]
+
+    @classmethod
+    def of(cls, pairs: list[list[str]]) -> "Merges":
+        """Number the symbols of merges in which a byte is spelt as itself if printable, and from U+0100 on if not."""
+        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+        spellings = [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+        symbol = {name: number for number, name in enumerate(dict.fromkeys([*spellings, "", *map("".join, pairs)]))}
+        ranks = [{} for _ in symbol]
+        for rank, (left, right) in enumerate(pairs):
+            ranks[symbol[left]][symbol[right]] = rank
+        return cls(ranks, [symbol[left + right] for left, right in pairs])
+
+
+def count_word(word: bytes, merges: Merges) -> int:
+    """The symbols that are left of a word after merging, lowest rank first and leftmost among equals."""
+    ranks, results = merges
+    symbols, left_over = [*word, _EDGE], len(word)
+    following, preceding = [*range(1, len(symbols))], [*range(-1, len(word))]
+    # The rank of the pair that starts at each place. A heap entry that no longer agrees with it is stale.
+    current = [*(ranks[left].get(right) for left, right in pairwise(symbols)), None]
+    heap = [rank << 32 | place for place, rank in enumerate(current) if rank is not None]
     heapify(heap)
-    # The empty symbol, which merges with nothing, closes the list at both ends.
-    symbols = [*word, ""]
-    following, preceding = [*range(1, len(word) + 1), -1], [*range(-1, len(word))]
-    merges = 0
     while heap:
-        rank, left = heappop(heap)
-        right = following[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        entry = heappop(heap)
+        rank, place = entry >> 32, entry & 0xFFFFFFFF
+        if current[place] != rank:
             continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = ""
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        merges += 1
-        if (rank := ranks.get((symbols[before], merged))) is not None:
-            heappush(heap, (rank, before))
-        if (rank := ranks.get((merged, symbols[after]))) is not None:
-            heappush(heap, (rank, left))
-    return merges
+        absorbed = following[place]
+        before, after = preceding[place], following[absorbed]
+        following[place], preceding[after], current[absorbed] = after, place, None
+        merged = symbols[place] = results[rank]
+        left_over -= 1
+        current[before] = rank = ranks[symbols[before]].get(merged)
+        if rank is not None:
+            heappush(heap, rank << 32 | before)
+        current[place] = rank = ranks[merged].get(symbols[after])
+        if rank is not None:
+            heappush(heap, rank << 32 | place)
+    return left_over
+
+
+def _word_ends(specials: list[str]) -> np.ndarray:
+    """For each two bytes, whether a word always ends between them, unless the first ends a wide space."""
+    ends = np.zeros((256, 256), bool)
+    ends[0x21:, [*b" \n"]] = True
+    ends[np.ix_([*string.ascii_letters.encode()], [*string.punctuation.encode()])] = True
+    for first, second in (pair for special in specials for pair in pairwise(special.encode())):
+        ends[first, second] = False
+    return ends.ravel()
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
@@ -73,31 +110,31 @@ class TokenCounter:
         spec = json.loads(Path(path).read_text("utf-8"))
         if not _is_plain_byte_bpe(spec):
             raise ValueError(f"{path} is not a byte-level BPE without normalisation or affixes.")
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        merges = spec["model"]["merges"]
+        self._merges = Merges.of([merge.split(" ") if isinstance(merge, str) else merge for merge in merges])
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._word_ends = _word_ends(specials)
 
     @cached_property
-    def _count_segment(self):
+    def _count_segment(self) -> Callable[[str], int]:
         # The tokenizer's own splitter knows the same letters and digits as the tokenizer, at any Unicode version.
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-        @lru_cache(_REMEMBERED_WORDS)
-        def count_word(word: str) -> int:
-            return len(word) - count_merges(word, self._ranks)
+        split, merges = ByteLevel(add_prefix_space=False).pre_tokenize_str, self._merges
 
-        @lru_cache(_REMEMBERED_WORDS)
+        @lru_cache(_REMEMBERED_SEGMENTS)
         def count_segment(segment: str) -> int:
+            if segment.removeprefix(" ").isalpha():
+                return count_word(segment.encode(), merges)
             parts = self._specials.split(segment)
-            return len(parts) - 1 + sum([count_word(word) for part in parts for word, _ in split(part)])
+            words = (part[start:end].encode() for part in parts for _, (start, end) in split(part))
+            return len(parts) - 1 + sum(count_word(word, merges) for word in words)
 
         return count_segment
 
     def count(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens of each text. No token runs on into white space, so texts are first cut there."""
+        """The number of tokens of each text. Texts are cut where words must end, and each segment is counted once."""
         data, offsets = utf8_bytes(texts)
-        cut_after = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+        cut_after = self._word_ends[byte_pairs(data)]
         wide = np.flatnonzero(cut_after & (data[:-1] >= 0x80))
         cut_after[wide] = ~np.isin(data[wide - 1], _WIDE_SPACE_BYTES)
         cut = segments(data, offsets, cut_after)

@@ -32,6 +32,11 @@ def eight_bytes(data: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(len(data), f"{order}u8", padded, strides=(1,))
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte and the next as one number, for looking up in a flattened table of 256 by 256."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each span. No span may be empty."""
     eights, sizes = eight_bytes(data), ends - starts
