@@ -124,23 +124,26 @@ def _cells(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _descend(inputs: list, changes: list, toxic: np.ndarray, pairs: int, fairness: float, sparsity: float):
-    """Minimise log loss + fairness × squared logit changes / 2 + sparsity × |weights|, one weight at a time."""
-    weights, bias = np.zeros(len(inputs)), float(np.log(toxic.mean() / (1 - toxic.mean())))
-    logits, gaps = np.full(len(toxic), bias), np.zeros(pairs)
+    """Minimise log loss + fairness × squared logit changes / 2 + sparsity × |weights|, one weight at a time.
+
+    Toxic texts are rare, so a text's importance falls with the square root of the size of its class.
+    """
+    weights, bias, logits, gaps = np.zeros(len(inputs)), 0.0, np.zeros(len(toxic)), np.zeros(pairs)
+    importance = np.sqrt(0.5 / np.where(toxic, toxic.mean(), 1 - toxic.mean()))
     for sweep in range(_MAX_SWEEPS):
         before, whole = weights.copy(), sweep % 10 == 0
         for column in range(len(weights)) if whole else np.flatnonzero(weights):
             (rows, values), (pair, change) = inputs[column], changes[column]
-            chance = sigmoid(logits[rows])
-            slope = values @ (chance - toxic[rows]) + fairness * change @ gaps[pair]
-            curve = values**2 @ (chance * (1 - chance) + 1e-3) + fairness * change @ change
+            chance, weighted = sigmoid(logits[rows]), values * importance[rows]
+            slope = weighted @ (chance - toxic[rows]) + fairness * change @ gaps[pair]
+            curve = weighted * values @ (chance * (1 - chance) + 1e-3) + fairness * change @ change
             target = weights[column] - slope / curve
             step = min(max(np.sign(target) * max(abs(target) - sparsity / curve, 0) - weights[column], -1), 1)
             weights[column] += step
             logits[rows] += step * values
             gaps[pair] += step * change
         chance = sigmoid(logits)
-        step = min(max((toxic - chance).sum() / (chance @ (1 - chance) + 1e-3), -1), 1)
+        step = min(max(importance @ (toxic - chance) / (importance * chance @ (1 - chance) + 1e-3), -1), 1)
         bias, logits = bias + step, logits + step
         if whole and np.abs(weights - before).max(initial=0) < 1e-3:
             break
@@ -152,7 +155,7 @@ def fit_toxicity(
     bound: SampleBound = SampleBound(),
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 1.0,
-    sparsity: float = 0.5,
+    sparsity: float = 0.2,
 ) -> ToxicityModel:
     """Fit on a bounded sample of rows of ``text`` and ``label`` (1 is toxic).
 
