@@ -21,12 +21,16 @@ REACH = 200
 
 
 class Kind(NamedTuple):
-    """A kind of candidate: the leftmost, non-overlapping matches of ``pattern`` that also hold a ``required`` one."""
+    """A kind of candidate: the leftmost, non-overlapping matches of ``pattern`` that also hold a ``required`` one.
+
+    The parts of a credential lie apart, unless one is of a kind that is ``nested`` in its partner by nature.
+    """
 
     name: str
     role: str
     pattern: str
     required: str = ""
+    nested: bool = False
 
 
 _SETTING = r"""["']?\x20*[:=]\x20*["']?"""
@@ -43,7 +47,7 @@ WEAK_KINDS = (
     Kind("user", IDENTIFIER, r"(?i:user(?:_?name)?|login|(?:client|account|app|key)_?id)" + _SETTING + r"[\w.@-]{3,}+"),
     Kind("key", SECRET, r"[A-Za-z0-9+/_-]{24,}+={0,2}", r"\A(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
     Kind("short_secret", SECRET, r"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|pin)" + _SETTING + r"""[^\s"',;]{3,}+"""),
-    Kind("url_login", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)"),
+    Kind("url_login", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", nested=True),
     Kind("url", ENDPOINT, r"""(?<![a-z])[a-z][a-z0-9+]{1,15}://[^\s"'<>]++"""),
     Kind("host", ENDPOINT, r"(?i:host(?:name)?|server|endpoint)" + _SETTING + r"[\w-]++\.[\w.:-]++"),
 )
@@ -72,6 +76,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
             fields = {
                 "order": F.lit(order),
                 "role": F.lit(kind.role),
+                "nested": F.lit(kind.nested),
                 "valid": match.rlike(kind.required),
                 "chars": F.length(match),
                 "bytes": F.octet_length(match),
@@ -94,7 +99,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         .where("valid")
         .select("*", *named(start="end - chars", byte_start="byte_end - bytes", scope=scope))
         .where(F.col("role") != SCOPE_END)
-        .select("digest", "scope", "order", "role", "start", "end", "byte_start", "byte_end")
+        .select("digest", "scope", "order", "role", "nested", "start", "end", "byte_start", "byte_end")
     )
 
 
@@ -111,7 +116,8 @@ def _linked(candidates: DataFrame, reach: int) -> DataFrame:
     same_bin = " AND ".join(f"part.{key} = other.{key}" for key in ("digest", "scope", "bin"))
     complementary = f"(part.role = '{SECRET}') != (other.role = '{SECRET}')"
     near = f"other.start <= part.end + {reach} AND part.start <= other.end + {reach}"
-    partners = F.expr(f"{same_bin} AND {complementary} AND {near}")
+    apart = "part.nested OR other.nested OR part.end <= other.start OR other.end <= part.start"
+    partners = F.expr(f"{same_bin} AND {complementary} AND {near} AND ({apart})")
     found = binned(0).alias("part").join(binned(reach).alias("other"), partners, "left_semi")
     return found.select("digest", "order", "start").distinct()
 
