@@ -84,7 +84,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that a block uses as soon as it ends, for jobs that never end themselves."""
+    """Free the scratch space that a block uses as soon as it ends, rather than with the application."""
     folder = TemporaryFolder(spark, _shared_folder(spark), "tillbook-scope")
     outer = _scope.set(folder.path)
     try:
@@ -127,13 +127,13 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once and return it as a table in shared scratch space.
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a frame once and return it as a table in shared scratch space, or in a given ``scratch_folder``.
 
     The result survives the loss of any executor and no longer depends on its sources. Unlike a
     checkpoint it is columnar, so each later reader pays only for the columns it uses.
     """
-    path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
+    path = f"{folder or scratch_folder(df.sparkSession, 'stage')}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
