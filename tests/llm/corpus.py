@@ -47,7 +47,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "x",
     "12 345 ...",
-    "\0nul ﻿ wide spaces 😀 漢字 ß İ",
+    "\0nul \ufeff\u00a0wide\u2028spaces 😀 漢字 ß İ",
     "o" * 50_000,
     prose(Random(0), 40_000),
 ]

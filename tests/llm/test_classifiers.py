@@ -89,7 +89,8 @@ def test_odd_rows_are_learned_from_and_scored(spark, fit, score, column):
 
 
 @pytest.mark.parametrize(
-    ("examples", "toxicity", "quality"), [([], 1 / 3, 0.99), ([("a", 0), ("b", None)], 0.2, 0.01), ([("a", 1)], 0.6, 0.99)]
+    ("examples", "toxicity", "quality"),
+    [([], 1 / 3, 0.99), ([("a", 0), ("b", None)], 0.2, 0.01), ([("a", 1)], 0.6, 0.99)],
 )
 def test_without_both_labels_all_texts_score_alike(spark, examples, toxicity, quality):
     assert _scores(fit_toxicity(labelled(spark, examples)), "", "a") == pytest.approx([toxicity] * 2)

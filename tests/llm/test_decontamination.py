@@ -45,7 +45,7 @@ def planted() -> tuple[list[tuple], dict[str, list[str]]]:
     """A benchmark, and texts with the items that each of them holds."""
     random = Random(11)
     question, answer, long, short = prose(random, 30), prose(random, 14), prose(random, 400), "straße über ölmühle weg"
-    items = [("qa", question, answer), ("qa", question, answer), ("long", long, None), ("twin", long, ""), ("short", short, "no")]
+    items = [("qa", question, answer)] * 2 + [("long", long, None), ("twin", long, ""), ("short", short, "no")]
     items += [("blank", None, None), ("tiny", "ba", "be"), *((f"other{n}", prose(random, 25), None) for n in range(40))]
 
     def within(passage: str) -> str:
@@ -59,6 +59,8 @@ def planted() -> tuple[list[tuple], dict[str, list[str]]]:
         within(answer): ["qa"],
         within(f"{short.upper()} {long}"): ["long", "short", "twin"],
         f"{prose(random, 30_000)} {question}": ["qa"],
+        within(" ".join(long.split()[10:23])): ["long", "twin"],
+        within(" ".join(long.split()[10:22])): [],
         within(" ".join(question.split()[:8])): [],
         within(" ".join(reversed(question.split()))): [],
     }

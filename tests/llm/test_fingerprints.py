@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, untouched
-from tillbook.llm.fingerprints import as_hex, containment, distinct_shingles, fingerprint, merge, merge_parts, resemblance
+from tillbook.llm.fingerprints import (
+    as_hex,
+    containment,
+    distinct_shingles,
+    fingerprint,
+    merge,
+    merge_parts,
+    resemblance,
+)
 from tillbook.session import small_table
 
 

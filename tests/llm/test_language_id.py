@@ -37,7 +37,8 @@ def test_marginals_are_those_of_all_labellings():
     marginals, flows = np.zeros_like(scores), np.zeros_like(transitions)
     for start, end in pairwise(offsets):
         paths = [np.array(path, int) for path in product(range(3), repeat=end - start)]
-        weights = np.exp([scores[range(start, end), path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
+        totals = [scores[range(start, end), path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths]
+        weights = np.exp(totals)
         for path, chance in zip(paths, weights / weights.sum(), strict=True):
             marginals[range(start, end), path] += chance
             np.add.at(flows, (path[:-1], path[1:]), chance)

@@ -23,7 +23,9 @@ COLUMNS = {
     queries.quality_scores: "held_out:boolean,score:double,predicted:int",
     queries.document_languages: "held_out:boolean,lang_pred:string,score:double,n_switches:int",
     queries.benchmark_leaks: "contaminated:boolean,n_items:bigint,item_ids:array<bigint>,overlap:double",
-    queries.secret_spans: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string,n_linked:bigint",
+    queries.secret_spans: (
+        "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string,n_linked:bigint"
+    ),
     queries.repeated_passage_removal: "n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
     queries.piece_round_trip: "n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
     queries.token_totals: "n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
@@ -44,7 +46,7 @@ def texts(usual_dir) -> dict[int, str]:
 def test_every_row_gives_one_row_without_nulls(spark, tmp_path, query, rows):
     folder = write_corpus(
         tmp_path,
-        documents=[(doc_id, text, [None, "en", "fr"][place % 3], None, None) for place, (doc_id, text) in enumerate(rows)],
+        documents=[(*row, [None, "en", "fr"][place % 3], None, None) for place, row in enumerate(rows)],
         labels=[(doc_id, [None, 0, 1][place % 3], [1, 0, None][place % 3]) for place, (doc_id, _) in enumerate(rows)],
         benchmark=[row for row in rows if len(row[1] or "") < 1000],
     )
@@ -64,7 +66,8 @@ def test_groups_agree_with_plain_sql(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)]
+    ("query", "label", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)],
 )
 def test_classifiers_are_right_on_held_out_documents(spark, larger_dir, query, label, folds, fold):
     truth = {row["doc_id"]: row[label] for row in read_table(larger_dir, "labels")}
@@ -92,7 +95,8 @@ def test_held_out_labels_have_no_bearing_on_any_score(spark, tmp_path, usual_dir
 def test_languages_are_right_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = {row["doc_id"]: row["lang"] for row in read_table(folder, "documents")}
-    right = [row.lang_pred == truth[row.doc_id] for row in queries.document_languages(spark, folder).collect() if row.held_out]
+    held_out = queries.document_languages(spark, folder).where("held_out").collect()
+    right = [row.lang_pred == truth[row.doc_id] for row in held_out]
     assert sum(right) >= 0.98 * len(right) > 0
 
 

@@ -24,7 +24,8 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_base_findings_are_those_of_the_patterns(spark):
     random = Random(4)
-    parts = [*" :=\"'\n\n😀éſK", "token", "PassWord", "API_key", "secret=", "abcde", "AKIA", "A1" * 8, HEX[:12], HEX, ACCESS]
+    parts = [*" :=\"'\n\n😀éſK", "token", "PassWord", "API_key", "secret=", "abcde"]
+    parts += ["AKIA", "A1" * 8, HEX[:12], HEX, ACCESS]
     texts = ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(600)]
     texts += ["token: token: abcdefgh", "ſecret=abcdefg", ACCESS[:-1], HEX[:23], f"é token={HEX} {ACCESS}\n" * 3000]
     rows = [*enumerate(texts), (0, texts[0]), (None, ACCESS), *odd_rows()]
@@ -57,6 +58,6 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
 
 @pytest.mark.parametrize("mask", ["[REDACTED]", ""])
 def test_redaction_masks_overlapping_findings_once(spark, mask):
-    cases = {f'é😀 token = "{HEX}" ü': f'é😀 {mask}" ü', f"{ACCESS} {KEY}": f"{mask} {mask}", f"just {KEY}": f"just {KEY}"}
+    cases = {f'é😀 token = "{HEX}" ü': f'é😀 {mask}" ü', f"{ACCESS} {KEY}": f"{mask} {mask}", KEY: KEY}
     found = untouched(redact_secrets(documents(spark, [*enumerate(cases), *odd_rows()]), mask))
     assert bag(found) == bag([*enumerate(cases.values()), *odd_rows()])

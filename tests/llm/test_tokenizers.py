@@ -16,7 +16,7 @@ from tillbook.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_piec
 from tillbook.llm.token_counts import TokenCounter, count_tokens
 
 FRAGMENTS = [
-    *"aaeet  \n\t\r.,'=-_01é漢😀▁\0\x1c\x85  　�́",
+    *"aaeet  \n\t\r.,'=-_01é漢😀▁\0\x1c\x85\u00a0\u2003\u3000\ufffd\u0301",
     *("the", "ing", "ation", " " * 7, "'s", "'ll", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "====", "привет"),
 ]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1, max_size=8)
@@ -27,7 +27,7 @@ def _hard_texts() -> list[str]:
     random = Random(2)
     codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
     wide = [f"{random.choice(' a1.')}{chr(code)}{random.choice(['', ' ', 's', '.', "'s"])}" for code in codes]
-    runs = [f"{edge}{unit * size}{edge}" for unit in (" ", "a", "ab", "-", "\n") for size in range(70) for edge in ("", "x")]
+    runs = [edge + unit * size + edge for unit in (*" a-\n", "ab") for size in range(70) for edge in ("", "x")]
     return [*runs, *("".join(wide[start : start + 50]) for start in range(0, len(wide), 50))]
 
 
@@ -76,7 +76,8 @@ def test_any_ids_decode_as_in_the_library(pieces, ids):
 
 def test_odd_rows_are_encoded_decoded_and_counted(spark, pieces, counters):
     model, rows = tokenizer_file(PIECE_MODEL), odd_rows()
-    result = count_tokens(decode_pieces(encode_pieces(documents(spark, rows), model), model), tokenizer_file(BYTE_TOKENIZER))
+    decoded = decode_pieces(encode_pieces(documents(spark, rows), model), model)
+    result = count_tokens(decoded, tokenizer_file(BYTE_TOKENIZER))
     texts = [text or "" for _, text in rows]
     expected = zip(*zip(*rows), pieces[0].encode(texts, add_bos=True, add_eos=True), texts, counters[0](texts))
     assert bag(untouched(result, "ids", "decoded", "n_tokens")) == bag(expected)

@@ -68,7 +68,8 @@ class Bm25Index:
 
     def _block_at(self, cursor: _Cursor, target: int) -> tuple[float, int]:
         """The greatest score in the block that would hold an entry, and the first entry beyond that block."""
-        for block in range((cursor.place - cursor.first) // self._block, -(-(cursor.end - cursor.first) // self._block)):
+        blocks = -(-(cursor.end - cursor.first) // self._block)
+        for block in range((cursor.place - cursor.first) // self._block, blocks):
             last = self._entries.item(min(cursor.first + (block + 1) * self._block, cursor.end) - 1)
             if last >= target:
                 return self._block_most.item(cursor.first_block + block), last + 1

@@ -6,6 +6,7 @@ A retrieved item counts as leaked if the document then proves to hold enough of
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from tillbook.functions.expressions import named
 from tillbook.functions.money import sum_or_zero
 from tillbook.llm.arrays import distinct, list_sums, offsets_of, owners_of, ranges, run_offsets
 from tillbook.llm.bm25 import Bm25Index
-from tillbook.llm.frames import TEXT_DIGEST, per_text, store, whole_text, with_text_facts
+from tillbook.llm.frames import TEXT_DIGEST, per_text, sized, store, whole_text, with_text_facts
 from tillbook.llm.words import ngrams, plain_words
 from tillbook.operators.reshape import stack
 
@@ -36,11 +37,32 @@ class LeakRule(NamedTuple):
         min_score: The share of its BM25 score against itself that an item must reach to be retrieved.
         min_overlap: The share of the words of its question, or of its answer, that must lie in shared terms.
         min_words: The shared words that rule out chance. A shorter item must be there whole.
+        long_quote: This many shared words in a row are a leak, however small a share of the item they are.
     """
 
-    min_score: float = 0.3
+    min_score: float = 0.15
     min_overlap: float = 0.5
     min_words: int = 10
+    long_quote: int = 13
+
+    def is_met(self, fields: Sequence["_Overlap"]) -> bool:
+        """Whether the overlaps with an item's question and answer amount to a leak."""
+        shared, words, quotes = zip(*fields, strict=True)
+        beyond_chance = sum(shared) >= min(self.min_words, sum(words))
+        mostly_there = any(field.words and field.share >= self.min_overlap for field in fields)
+        return (beyond_chance and mostly_there) or max(quotes) >= self.long_quote
+
+
+class _Overlap(NamedTuple):
+    """Of the ``words`` of a question or an answer, those in ``shared`` terms, and the longest unbroken ``quote``."""
+
+    shared: int = 0
+    words: int = 0
+    quote: int = 0
+
+    @property
+    def share(self) -> float | None:
+        return self.shared / self.words if self.words else None
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +77,8 @@ class LeakFinder:
         self._rule, self._ids = rule, items["item_id"].to_pylist()
         self._type = pa.list_(pa.struct({"item_id": items["item_id"].type, **dict.fromkeys(_MEASURES, pa.float64())}))
         # Field i is the question of item i, and field i + len(items) is its answer.
-        terms, self._fields = _terms(pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")]))
+        fields = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
+        terms, self._fields = _terms(fields)
         field, sizes = owners_of(self._fields), np.diff(self._fields)
         entries = run_offsets(field, ranges(0, sizes) * -(-sizes // _ENTRY_TERMS)[field] // sizes[field])
         self._index = Bm25Index(terms, entries)
@@ -81,29 +104,29 @@ class LeakFinder:
                 found[owner, self._item_of_entry.item(entry)].append((score, asked))
         return found
 
-    def _shared_words(self, field: int, present: np.ndarray) -> tuple[int, int]:
-        """How many words of a question or an answer lie in terms that are present, and how many it has."""
-        terms = self._field_terms[self._fields[field] : self._fields[field + 1]]
-        if not len(terms):
-            return 0, 0
-        covered = np.convolve(np.isin(terms, present, kind="sort"), np.ones(_TERM_WORDS, bool))
-        return int(covered.sum()), len(covered)
+    def _overlap(self, field: int, present: set[int]) -> _Overlap:
+        terms = self._field_terms[self._fields[field] : self._fields[field + 1]].tolist()
+        if not terms:
+            return _Overlap()
+        found = np.array([term in present for term in terms])
+        covered = np.convolve(found, np.ones(_TERM_WORDS, bool))
+        longest = np.diff(np.flatnonzero(~found), prepend=-1, append=len(found)).max() - 1
+        return _Overlap(int(covered.sum()), len(covered), longest and int(longest) + _TERM_WORDS - 1)
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The verified leaks of each text."""
         leaks = [[] for _ in range(len(texts))]
         for (text, item), passages in self._retrieve(texts).items():
             scores, terms = zip(*passages, strict=True)
-            fields = [self._shared_words(field, np.concatenate(terms)) for field in (item, item + len(self._ids))]
-            shared, words = map(sum, zip(*fields, strict=True))
-            overlaps = [part / whole if whole else None for part, whole in fields]
-            if shared >= min(self._rule.min_words, words) and max(filter(None, overlaps)) >= self._rule.min_overlap:
-                leaks[text].append((self._ids[item], round(max(scores), 6), *overlaps))
+            present = set(np.concatenate(terms).tolist())
+            fields = [self._overlap(field, present) for field in (item, item + len(self._ids))]
+            if self._rule.is_met(fields):
+                leaks[text].append((self._ids[item], round(max(scores), 6), *(field.share for field in fields)))
         return pa.array(leaks, self._type)
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_bytes: int) -> DataFrame:
-    """``digest`` and ``leaks`` of the texts that have any. Each index of bounded size takes one pass over the corpus."""
+    """``digest`` and ``leaks`` of the texts that have any. Each index of bounded size takes a pass of its own."""
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select("item_id", whole_text("question").alias("question"), answer.alias("answer")).distinct()
     (size,) = items.selectExpr(sum_or_zero("octet_length(question) + octet_length(answer) + 32")).first()
@@ -134,12 +157,12 @@ def find_leaks(
         index_bytes: About how much of the benchmark goes into one broadcast index.
     """
     leaks = _leaks_by_text(docs, benchmark, rule, index_bytes)
-    docs, facts = with_text_facts(docs, leaks)
+    docs, facts = with_text_facts(docs, sized(leaks))
     none = F.array().cast(leaks.schema["leaks"].dataType)
     return docs.withColumn("leaks", F.coalesce(F.col(facts)["leaks"], none)).drop(facts)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing."""
-    docs, facts = with_text_facts(docs, _leaks_by_text(docs, benchmark, rule, _INDEX_BYTES).select("digest"))
+    docs, facts = with_text_facts(docs, sized(_leaks_by_text(docs, benchmark, rule, _INDEX_BYTES).select("digest")))
     return docs.where(F.isnull(facts)).drop(facts)

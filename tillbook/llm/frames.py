@@ -2,16 +2,15 @@
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named, quoted
 from tillbook.llm.arrays import offsets_of, run_offsets
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.session import materialize, session_settings, ship_library
+from tillbook.session import materialize, scratch_folder, scratch_scope, session_settings, ship_library
 
 # Identifies a text whatever the ids of its rows are, so that copies are worked on once.
 TEXT_DIGEST = "substring(unhex(sha2(coalesce(string(text), ''), 256)), 1, 16)"
@@ -52,10 +51,17 @@ def per_text(docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_t
     return F.arrow_udf(of_text, result_type).asNondeterministic()(whole_text(text))
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize`` a large step compactly, and free the shuffle files that led to it at once."""
     with session_settings(df.sparkSession, _STORING):
-        return materialize(df)
+        return materialize(df, folder)
+
+
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` a result, and free the tables that were stored on the way to it."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        return store(compute(), folder)
 
 
 def sized(stored: DataFrame) -> DataFrame:
@@ -83,15 +89,15 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def with_text_facts(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
-    """Give each document the row of a stored table that has its text's ``digest``, or null, as one struct column.
+    """Give each document the row of facts that has its text's ``digest``, or null, as one struct column.
 
-    Adaptive execution splits a large group of copies if the facts are too many to broadcast.
+    Where the join is a shuffle, adaptive execution splits a large group of copies.
 
     Returns:
         The documents, and the name of the new column.
     """
     name = unused_name(docs, "facts")
-    packed = sized(facts).select(F.struct(*facts.columns).alias(name))
+    packed = facts.select(F.struct(*facts.columns).alias(name))
     return docs.join(packed, F.expr(TEXT_DIGEST) == F.col(name)["digest"], "left"), name
 
 

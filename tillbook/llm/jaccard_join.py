@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
 from tillbook.llm.bitmap_tiles import Tile
-from tillbook.llm.frames import distinct_texts, per_text, sized, store, unused_name, whole_text, with_text_facts
+from tillbook.llm.frames import (
+    distinct_texts,
+    per_text,
+    sized,
+    store,
+    store_only,
+    unused_name,
+    whole_text,
+    with_text_facts,
+)
 from tillbook.llm.shingle_prefixes import prefix_tokens
 from tillbook.llm.words import shingle_sets
 from tillbook.operators.components import connected_components
@@ -102,7 +111,8 @@ def _compare(rows: pa.Table, similarity: Similarity, every: bool) -> pa.Table:
         for other, value in tile.links(one, others, threshold, every)
     ]
     if not visiting.any() and rows["tiles"][0].as_py() > 1:
-        links += [(hub, text_no[one], None, None) for one in hosts[1:] if every or tile.component[one] != tile.component[0]]
+        loose = (one for one in hosts[1:] if every or tile.component[one] != tile.component[0])
+        links += [(hub, text_no[one], None, None) for one in loose]
     layout = pa.struct({"hub": pa.int64(), "text_no": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
     return pa.Table.from_struct_array(pa.array(links, layout))
 
@@ -135,9 +145,10 @@ def _links(texts: DataFrame, similarity: Similarity, every: bool) -> DataFrame:
     return stack([at_home, in_tiles(stack([hosts, visitors]))]).where("other IS NOT NULL")
 
 
-def _grouped_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts without their ``text``, each with its group's least ``group_id`` and whether it ``leads`` the group."""
-    links = _links(texts, similarity, every=False).selectExpr("text_no AS link", "explode(array(text_no, other)) AS end")
+def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct text's ``digest``, with its group's least ``group_id`` and whether it ``leads`` the group."""
+    texts = _sized_texts(docs, similarity)
+    links = _links(texts, similarity, every=False).select(*named(link="text_no", end="explode(array(text_no, other))"))
     components = connected_components(links, "link", "end").withColumnRenamed("end", "text_no")
     labelled = texts.drop("text").join(components, "text_no", "left")
     least = "min(struct(first_id IS NULL, first_id, digest))"
@@ -145,28 +156,29 @@ def _grouped_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Texts on their own keep their own number as the key, so that they do not all meet in one task.
     led = lookup(labelled.withColumn("component", F.coalesce("component", "text_no")), leaders, "component")
     group = named(group_id="coalesce(leader.first_id, first_id)", leads="coalesce(leader.digest = digest, true)")
-    return led.select("digest", "copies", "size", *group)
+    return led.select("digest", "copies", "size", "first_id", *group)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add ``n_shingles``, and ``component_id``: the least ``doc_id`` that links lead to, the document's own included.
+    """Add ``n_shingles``, ``component_id`` and ``first_copy_id``.
 
+    Those are the least ``doc_id`` that links lead to and the least with the very same text, the row's own included.
     A text of fewer words than a shingle has its whole sequence as one. A null, empty or blank text has no shingles
     and is linked with nothing. Rows are linked by their texts alone, whether their ids repeat or are null; a group
     without any id has a null ``component_id``.
     """
-    groups = _grouped_texts(_sized_texts(docs, similarity), similarity)
-    docs, name = with_text_facts(docs, store(groups.select("digest", "size", "group_id")))
+    docs, name = with_text_facts(docs, store_only(docs.sparkSession, partial(_grouped_texts, docs, similarity)))
     facts = F.col(name)
     component = F.when(facts["size"] > 0, facts["group_id"]).otherwise(F.col("doc_id"))
-    return docs.withColumns({"n_shingles": facts["size"], "component_id": component}).drop(name)
+    added = {"n_shingles": facts["size"], "component_id": component, "first_copy_id": facts["first_id"]}
+    return docs.withColumns(added).drop(name)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group, one with the least ``doc_id``. Texts without words are in no group and all stay."""
-    groups = _grouped_texts(_sized_texts(docs, similarity), similarity)
-    contested = store(groups.where("size > 0 AND (copies > 1 OR NOT leads)").select("digest", "group_id", "leads"))
-    marked, name = with_text_facts(docs, contested)
+    groups = store_only(docs.sparkSession, partial(_grouped_texts, docs, similarity))
+    contested = groups.where("size > 0 AND (copies > 1 OR NOT leads)").select("digest", "group_id", "leads")
+    marked, name = with_text_facts(docs, sized(contested))
     facts, key = F.col(name), unused_name(marked, "digest")
     leaders = marked.where(facts["leads"] & F.col("doc_id").eqNullSafe(facts["group_id"]))
     once = leaders.withColumn(key, facts["digest"]).drop(name).dropDuplicates([key]).drop(key)
@@ -176,7 +188,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every similar pair of different texts once: ``doc_id``, ``other_id`` and their exact ``similarity``.
 
-    A text stands under the least id of its copies. The result grows with the square of a group of near copies, so
+    A text stands under its ``first_copy_id``. The result grows with the square of a group of near copies, so
     use ``group_near_duplicates`` where the groups are all that matters.
     """
     texts = _sized_texts(docs, similarity)

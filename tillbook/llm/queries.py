@@ -4,7 +4,7 @@ import hashlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
@@ -23,6 +23,11 @@ from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def _verdicts(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that share nine tenths of their three-word shingles."""
     grouped = group_near_duplicates(CorpusFolder(spark, folder).documents(), Similarity(width=3, threshold=0.9))
@@ -33,7 +38,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of a fifth of them."""
     corpus, held_out = CorpusFolder(spark, folder), in_fold(5, 0)
     scored = score_toxicity(corpus.documents(), fit_toxicity(corpus.labelled("toxic", SampleBound(), held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), *named(score="toxicity", predicted="int(toxicity >= 0.5D)"))
+    return _verdicts(scored, "toxicity", 0.5, held_out)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +46,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     corpus, held_out = CorpusFolder(spark, folder), in_fold(4, 2)
     model = quality_classifier.fit_quality(corpus.labelled("quality", quality_classifier.SAMPLE_BOUND, held_out))
     scored = quality_classifier.score_quality(corpus.documents(), model)
-    return scored.select("doc_id", held_out.alias("held_out"), *named(score="quality", predicted="int(quality >= 0.7D)"))
+    return _verdicts(scored, "quality", 0.7, held_out)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

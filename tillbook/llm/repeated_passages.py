@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import named
 from tillbook.functions.money import sum_or_zero
 from tillbook.llm.arrays import GOLDEN, list_array, mix, offsets_of, owners_of, ranges, run_offsets, struct_array
-from tillbook.llm.frames import distinct_texts, sized, store, text_slices, with_text_facts
+from tillbook.llm.frames import distinct_texts, sized, store, store_only, text_slices, with_text_facts
 from tillbook.llm.spans import SPANS, merge_spans, replace_spans
 from tillbook.llm.suffix_array import Q, equal_windows
 from tillbook.llm.words import eight_bytes, utf8_bytes
@@ -43,7 +43,7 @@ def _least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _pieces(texts: pa.Array, length: int) -> pa.Array:
-    """Each text's runs of windows with one ``anchor``: the ``first`` window, their number, and the anchor's ``uses``."""
+    """Each text's runs of windows with one ``anchor``: the ``first``, their number, and the anchor's ``uses``."""
     data, offsets = utf8_bytes(texts)
     hashes, size = mix(eight_bytes(data)), Q
     while 6 * size <= length:
@@ -84,7 +84,8 @@ def _repeats_in_part(rows: pa.Table, length: int) -> pa.Table:
     text_no, first, anchor = (rows[name].to_numpy() for name in ("text_no", "first", "anchor"))
     pieces, sharded = rows["piece"].combine_chunks(), rows["sharded"].to_numpy()
     # Equal pieces repeat from end to end. One of them is sorted, if anything else could match it.
-    _, examples, which, copies = np.unique(pieces.dictionary_encode().indices.to_numpy(), True, True, True)
+    numbers = pieces.dictionary_encode().indices.to_numpy()
+    _, examples, which, copies = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)
     whole = np.flatnonzero(copies[which] > 1)
     chosen = examples[np.isin(anchor[examples], anchor[examples[copies == 1]]) | sharded[examples]]
 
@@ -104,7 +105,8 @@ def _repeats_in_part(rows: pa.Table, length: int) -> pa.Table:
     start = first[row] + np.concatenate((np.zeros_like(whole), places - offsets[piece_at[places]]))
     sizes = (np.diff(utf8_bytes(pieces)[1])[whole], closes - opens + length - 1, np.full(len(witnesses), length))
     window_hash = pa.concat_arrays([pa.nulls(len(row) - len(hashes), pa.binary()), pa.array(hashes, pa.binary())])
-    return pa.table({"text_no": text_no[row], "start": start, "end": start + np.concatenate(sizes), "window_hash": window_hash})
+    end = start + np.concatenate(sizes)
+    return pa.table({"text_no": text_no[row], "start": start, "end": end, "window_hash": window_hash})
 
 
 def _repeated_spans(texts: DataFrame, length: int, part_bytes: int) -> DataFrame:
@@ -128,6 +130,15 @@ def _repeated_spans(texts: DataFrame, length: int, part_bytes: int) -> DataFrame
     return stack(rows.select("text_no", "start", "end") for rows in (found.where("window_hash IS NULL"), across_shards))
 
 
+def _removed_runs(docs: DataFrame, length: int, part_bytes: int) -> DataFrame:
+    """``digest`` and ``spans`` of each distinct text that loses anything. One that has a copy loses everything."""
+    long_enough = docs.where(F.octet_length(F.col("text").cast("string")) >= length)
+    texts = store(distinct_texts(long_enough).selectExpr("digest", "copies", "text_no", "binary(text) AS bytes"))
+    copied = texts.where("copies > 1").select("text_no", *named(start="0L", end="bigint(octet_length(bytes))"))
+    spans = stack([copied, _repeated_spans(texts.select("text_no", "bytes"), length, part_bytes)])
+    return merge_spans(spans, "text_no").join(texts.select("text_no", "digest"), "text_no").select("digest", "spans")
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 200, part_bytes: int = _PART_BYTES) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``length`` bytes which also starts somewhere else.
 
@@ -145,13 +156,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, part_bytes: int
     if length < Q:
         raise ValueError(f"Passages must be at least {Q} bytes long.")
     ship_library(docs.sparkSession)
-    long_enough = docs.where(F.octet_length(F.col("text").cast("string")) >= length)
-    texts = store(distinct_texts(long_enough).selectExpr("digest", "copies", "text_no", "binary(text) AS bytes"))
-    copied = texts.where("copies > 1").select("text_no", *named(start="0L", end="bigint(octet_length(bytes))"))
-    spans = stack([copied, _repeated_spans(texts.select("text_no", "bytes"), length, part_bytes)])
-    by_text = merge_spans(spans, "text_no").join(texts.select("text_no", "digest"), "text_no")
-
-    docs, name = with_text_facts(docs, store(by_text.select("digest", "spans")))
+    spans = store_only(docs.sparkSession, lambda: _removed_runs(docs, length, part_bytes))
+    marked, name = with_text_facts(docs, sized(spans))
     removed = F.col(name)["spans"]
     kept = replace_spans(F.coalesce(F.col("text").cast("string"), F.lit("")), removed).cast("binary")
-    return docs.withColumns({"removed": F.coalesce(removed, F.array().cast(SPANS)), "kept": kept}).drop(name)
+    return marked.withColumns({"removed": F.coalesce(removed, F.array().cast(SPANS)), "kept": kept}).drop(name)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
-from tillbook.llm.frames import distinct_texts, store, with_text_facts
+from tillbook.llm.frames import distinct_texts, sized, store, with_text_facts
 from tillbook.llm.spans import merge_spans, replace_spans
 
 IDENTIFIER, SECRET, ENDPOINT, SCOPE_END = "identifier", "secret", "endpoint", "scope_end"
@@ -34,6 +34,7 @@ class Kind(NamedTuple):
 
 
 _SETTING = r"""["']?\x20*[:=]\x20*["']?"""
+_ANY_VALUE = r"""[^\s"',;]{3,}+"""
 _ASSIGNED = r"(?i:password|passwd|secret|token|api_?key)" + _SETTING + r"[A-Za-z0-9+/_.=-]"
 
 # Reported on their own.
@@ -46,7 +47,7 @@ BASE_KINDS = (
 WEAK_KINDS = (
     Kind("user", IDENTIFIER, r"(?i:user(?:_?name)?|login|(?:client|account|app|key)_?id)" + _SETTING + r"[\w.@-]{3,}+"),
     Kind("key", SECRET, r"[A-Za-z0-9+/_-]{24,}+={0,2}", r"\A(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
-    Kind("short_secret", SECRET, r"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|pin)" + _SETTING + r"""[^\s"',;]{3,}+"""),
+    Kind("short_secret", SECRET, r"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|pin)" + _SETTING + _ANY_VALUE),
     Kind("url_login", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", nested=True),
     Kind("url", ENDPOINT, r"""(?<![a-z])[a-z][a-z0-9+]{1,15}://[^\s"'<>]++"""),
     Kind("host", ENDPOINT, r"(?i:host(?:name)?|server|endpoint)" + _SETTING + r"[\w-]++\.[\w.:-]++"),
@@ -140,12 +141,12 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     kind = F.array(*(F.lit(kind.name) for kind in _KINDS))[F.col("order")].alias("kind")
     in_order = F.struct("start", "order", F.struct(kind, "start", "end", "linked").alias("finding"))
     secrets = F.sort_array(F.collect_list(in_order))["finding"].alias("secrets")
-    docs, facts = with_text_facts(docs, store(_reported(docs, reach).groupBy("digest").agg(secrets)))
+    docs, facts = with_text_facts(docs, sized(store(_reported(docs, reach).groupBy("digest").agg(secrets))))
     return docs.withColumn("secrets", F.coalesce(F.col(facts)["secrets"], F.array().cast(FINDINGS))).drop(facts)
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
     """Put ``mask`` in place of each finding, or of each run of findings that overlap. Other texts stay as they are."""
     spans = _reported(docs, reach).select("digest", *named(start="byte_start", end="byte_end"))
-    docs, facts = with_text_facts(docs, store(merge_spans(spans, "digest")))
+    docs, facts = with_text_facts(docs, sized(store(merge_spans(spans, "digest"))))
     return docs.withColumn("text", replace_spans(F.col("text"), F.col(facts)["spans"], mask)).drop(facts)

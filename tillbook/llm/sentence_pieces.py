@@ -27,7 +27,7 @@ from tillbook.session import ship_library
 
 _SPACE_MARK = "▁"
 # Spaces at both ends and doubled, a capital, a ligature, a combining accent and a tab: what normalisers change.
-_PROBE = " A  ﬁé\t "
+_PROBE = " A  \ufb01e\u0301\t "
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _REMEMBERED_WORDS = 2**19
 _REMEMBERED_PAIRS = 2**18

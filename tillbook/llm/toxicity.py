@@ -82,7 +82,9 @@ class ToxicityModel:
 
 def counterfactual_pairs(texts: pa.Array, groups: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
     """Sentences with an identity term, each beside copies with others of its group, which take turns."""
-    stand_ins = {term: cycle([other for other in group[::-1] if other != term]) for group in groups for term in group[:-1]}
+    stand_ins = {
+        term: cycle([other for other in reversed(group) if other != term]) for group in groups for term in group[:-1]
+    }
     if not stand_ins:
         return []
     mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, stand_ins))})\b")
