@@ -6,16 +6,20 @@ tasks of one stage. Every stage takes empty tables, repeated rows and texts of a
 on as they are. A null text counts as empty.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus_folder import PIECE_MODEL, CorpusFolder, tokenizer_file
 from tillbook.llm.decontamination import drop_contaminated
-from tillbook.llm.frames import store, unused_name
+from tillbook.llm.frames import store_only, unused_name
 from tillbook.llm.jaccard_join import Similarity, drop_near_duplicates
 from tillbook.llm.quality_classifier import SAMPLE_BOUND, fit_quality, score_quality
 from tillbook.llm.secret_scan import redact_secrets
 from tillbook.llm.sentence_pieces import encode_pieces
+from tillbook.session import build_session
 
 MIN_QUALITY = 0.7
 
@@ -42,8 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     before = unused_name(docs, "before")
     masked = redact_secrets(docs.withColumn(before, F.col("text")))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        masked = masked.withColumn("n_chars", F.when(F.col("text") != F.col(before), length).otherwise(F.col("n_chars")))
+        length = F.when(F.col("text") != F.col(before), F.length("text")).cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
     return masked.drop(before)
 
 
@@ -65,5 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages."""
     docs = CorpusFolder(spark, sf_dir).documents()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a folder of documents into training data.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the kept documents and their token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
