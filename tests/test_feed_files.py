@@ -1,6 +1,7 @@
 """The CSV and XML readers. All file contents here are made up, and many are corrupted on purpose."""
 
 from collections import Counter
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -8,15 +9,24 @@ from pyspark.sql.types import StructType
 
 from tests.plain_parsers import expected_rows, parse_plainly, xml_records
 from tests.shop import sound_shop, write_delivery, write_feed_file
-from tests.support import bag, executed_plan, read_table, settings
-from tillbook.errors import MissingFeedsError, UnreadableFilesError
-from tillbook.filesystem import find_files
+from tests.support import bag, executed_plan, read_table
+from tillbook.errors import MissingFeedsError, TooManyColumnsError, UnreadableFilesError
 from tillbook.model import CLIENT_FEED, EXTERNAL_FEED, FEEDS, INTERNAL_FEED, LINE_FEED, TEXT, Feed
-from tillbook.session import small_table
+from tillbook.session import session_settings, small_table
 from tillbook.sources import queries
-from tillbook.sources.delivery import count_delivery, load_delivery, parse_feed, read_feed, triage_files
-from tillbook.sources.text_files import read_whole
-from tillbook.sources.xml_feed import infer_xml_columns, parse_xml_inferred, read_large_xml
+from tillbook.sources.delivery import (
+    ListedFiles,
+    count_delivery,
+    load_delivery,
+    parse_feed,
+    parse_files,
+    read_feed,
+    read_files,
+    triage_files,
+)
+from tillbook.sources.file_sets import FileSet
+from tillbook.sources.inference import infer_columns, profile_cells, typed_records
+from tillbook.sources.large_xml import cut_into_documents
 
 CSV = Feed("csv", "csv", "*.csv", StructType().add("a", TEXT).add("b", TEXT))
 XML = Feed("xml", "xml", "*.xml", CSV.schema, "Row")
@@ -56,6 +66,15 @@ XML_FILES = [
     "<R><Row><a>1</a><b>2</b></Row></R>junk",
     "<R><Row><a>1</a><b>2</b></Row><Row><a>A & B</a></Row></R>",
     "<R>" + "".join(f"<Row><a>{n}</a><b>é{n}</b></Row>\n" for n in range(40)) + "</R>",
+    "<R><Row><a>1</a><b>2</b></Row></R></Row>",
+    "<R><Row><a>1</a><b>2</b></Row></R><",
+    "\N{BOM}<R><Row><a>1</a><b>2</b></Row></R><",
+    "<R><Row><a>1</a><b>2</b></Row></R><R></R>",
+    "<",
+    "<R><!-- <Row><a>old</a></Row> --><Row><a>1</a><b>2</b><c><Row><a>deeper</a></Row></c></Row></R>",
+    '<R xmlns:x="urn:x"><Row><a>real</a><x:a>other</x:a><b/></Row><x:Row><a>no record</a></x:Row></R>',
+    "<R><Row><a>1</a><b/><x:a>unbound prefix</x:a></Row></R>",
+    f"""<!DOCTYPE R [<!ENTITY e "{"<i>'</i>" * 20}"><!ENTITY f '{'<j>"' * 30}'>]><R><Row><a>&e;</a><b/></Row></R>""",
 ]
 
 
@@ -71,15 +90,38 @@ def _random_csv_files(count: int) -> list[str]:
     return files
 
 
+def _random_xml_files(count: int) -> list[str]:
+    """Records among markup that only looks like records, a third of the files with one character missing."""
+    random, lure = Random(4), "</Row><Row a='/>'><a>x</a></Row></R>" * 3
+    children = [
+        "<Row><a>1</a><b>é</b></Row >",
+        "<Row x='>' y=\"/>\"><b/><a>'</a></Row\n>",
+        f"<!--{lure} ]]> ?> -->",
+        f"<?note {lure} --> ]]> ?>",
+        f"<Row><a><![CDATA[{lure} --> <!-- ?>]]></a></Row>",
+        f"<Group>{'<Row><a>deeper</a></Row>' * 5}</Group>",
+        "<Row/>",
+        ' "loose text> ',
+    ]
+    files = [f"<!--<R>--><R>{''.join(random.choices(children, k=random.randint(0, 9)))}</R>\n" for _ in range(count)]
+    for number in range(0, count, 3):
+        lost = random.choice([place for place, character in enumerate(files[number]) if character in "<>/-]?'"])
+        files[number] = files[number][:lost] + files[number][lost + 1 :]
+    return files
+
+
 def _as_rows(spark, contents):
     return small_table(spark, enumerate(contents), "file bigint, content string")
 
 
+def _listed(spark, folder, pattern=".*"):
+    return ListedFiles.of(FileSet.under(spark, str(folder), pattern))
+
+
 def _on_disk(spark, folder, contents):
     for number, content in enumerate(contents):
         (folder / f"{number:03}").write_bytes(content.encode())
-    files = find_files(spark, str(folder), "*")
-    return files, {file.path: content for file, content in zip(files, contents, strict=True)}
+    return _listed(spark, folder), {f"file:{folder}/{number:03}": content for number, content in enumerate(contents)}
 
 
 @pytest.mark.parametrize(("feed", "contents"), [(CSV, CSV_FILES + _random_csv_files(300)), (XML, XML_FILES)])
@@ -89,38 +131,41 @@ def test_whole_files_parse_like_the_standard_parsers(spark, feed, contents):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
-@pytest.mark.parametrize(("feed", "contents"), [(CSV, CSV_FILES + _random_csv_files(12)), (XML, XML_FILES)])
+@pytest.mark.parametrize(
+    ("feed", "contents"), [(CSV, CSV_FILES + _random_csv_files(12)), (XML, XML_FILES + _random_xml_files(45))]
+)
 def test_files_read_the_same_whole_or_shared_between_tasks(spark, tmp_path, feed, contents, whole_file_bytes):
     files, by_path = _on_disk(spark, tmp_path, contents)
-    with settings(spark, TINY_SPLITS | {"spark.sql.files.maxPartitionNum": "6"}):
-        scan = read_feed(spark, files, feed, whole_file_bytes)
+    with session_settings(spark, TINY_SPLITS | {"spark.sql.files.maxPartitionNum": "6"}):
+        scan = read_feed(files, feed, whole_file_bytes)
     assert bag(scan.rows) == bag(expected_rows(by_path, feed))
 
 
 @pytest.mark.parametrize(("feed", "contents"), [(CSV, CSV_FILES), (XML, XML_FILES)])
 def test_folder_of_small_and_large_files_gives_each_one_once(spark, tmp_path, feed, contents):
-    (tmp_path / "feed").mkdir()
-    _, by_path = _on_disk(spark, tmp_path / "feed", contents)
-    scan = read_feed(spark, find_files(spark, str(tmp_path), "feed"), feed, whole_file_bytes=20)
-    assert bag(scan.rows) == bag(expected_rows(by_path, feed))
+    files, by_path = _on_disk(spark, tmp_path, contents)
+    assert bag(read_feed(files, feed, whole_file_bytes=20).rows) == bag(expected_rows(by_path, feed))
 
 
 def test_large_file_of_a_folder_is_never_opened_whole(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "small").write_text("text")
     (tmp_path / "feed" / "large.gz").write_text("This is not compressed, so opening it would fail.")
-    files = read_whole(spark, find_files(spark, str(tmp_path), "feed"), max_bytes=10)
-    assert [file.content for file in files.collect()] == ["text"]
+    (tmp_path / "other.gz").write_text("Nor this.")
+    small, _ = FileSet.under(spark, str(tmp_path), "feed/.*").split_at(10)
+    assert [file.value for file in small.text(wholetext=True).collect()] == ["text"]
 
 
-def test_ordinary_xml_needs_no_second_try_as_a_whole(spark, tmp_path):
-    files, by_path = _on_disk(spark, tmp_path, [XML_FILES[number] for number in (2, 4, 5, 9, -1)])
-    assert bag(read_large_xml(spark, files, "Row", XML.columns).rows) == bag(expected_rows(by_path, XML))
+def test_large_xml_is_shared_between_tasks_however_it_spells_its_end_tags(spark, tmp_path):
+    listed, _ = _on_disk(spark, tmp_path, ["<R>" + "<Row><a>1</a></Row ><!--</Row>-->" * 300 + "</R>"])
+    with session_settings(spark, TINY_SPLITS | {"spark.sql.files.maxPartitionBytes": "1000"}):
+        sizes = [len(part.content) for part in cut_into_documents(listed.files).collect()]
+    assert len(sizes) >= 10 and max(sizes) < 1100
 
 
 def test_text_of_a_large_regular_csv_file_is_not_shuffled(spark, tmp_path):
     files, _ = _on_disk(spark, tmp_path, ["a,b\n" + '1,"x,y"\n' * 50 + "\n"])
-    records = read_feed(spark, files, CSV, whole_file_bytes=0).records()
+    records = read_feed(files, CSV, whole_file_bytes=0).records()
     assert len(records.collect()) == 50
     assert "Exchange hashpartitioning" not in executed_plan(records)
 
@@ -135,8 +180,18 @@ def test_encodings(spark, tmp_path):
     (tmp_path / "f.csv").write_bytes("a,b\né,1\n".encode("latin-1"))
     declared = '<?xml version="1.0" encoding="ISO-8859-1"?><R xmlns="urn:x"><Row><a>é</a><b/></Row></R>'
     (tmp_path / "f.xml").write_bytes(declared.encode("latin-1"))
-    assert read_feed(spark, find_files(spark, str(tmp_path), "*.csv"), CSV).rejected().first().etat == "malformed"
-    assert read_feed(spark, find_files(spark, str(tmp_path), "*.xml"), XML).records(strict=True).first().a == "é"
+    assert read_feed(_listed(spark, tmp_path, "f.csv"), CSV).rejected().first().etat == "malformed"
+    for encoding in ("utf-16-le", "utf-16-be"):
+        (tmp_path / f"{encoding}.xml").write_bytes("\N{BOM}<R><Row><a>é</a><b/></Row></R>".encode(encoding))
+    for whole_file_bytes in (0, 2**20):
+        records = read_feed(_listed(spark, tmp_path, ".*xml"), XML, whole_file_bytes).records(strict=True)
+        assert [record.a for record in records.collect()] == ["é"] * 3
+
+
+def test_entity_from_outside_the_file_is_never_silently_dropped(spark):
+    prologs = ['<!DOCTYPE R SYSTEM "absent.dtd">', '<!DOCTYPE R [<!ENTITY e SYSTEM "absent.txt">]>']
+    scan = parse_feed(_as_rows(spark, [f"{prolog}<R><Row><a>&e;</a><b/></Row></R>" for prolog in prologs]), XML)
+    assert bag(scan.rejected()) == bag([(0, "malformed"), (1, "malformed")])
 
 
 def test_strict_mode_names_the_faulty_files(spark):
@@ -149,14 +204,35 @@ def test_strict_mode_names_the_faulty_files(spark):
 def test_xml_columns_and_types_are_discovered(spark):
     record = "<R><Row n='1'><whole>{}</whole><real>{}</real><Real>2026-01-05</Real><a.b> </a.b></Row></R>"
     files = _as_rows(spark, [record.format(" -4 ", "3"), record.format("+5", "45.0"), "<R><Row><lost>1</lost>", None])
-    assert bag(infer_xml_columns(files, "Row")) == bag(
+    cells = parse_files(files, "Row").records()
+    assert bag(infer_columns(cells)) == bag(
         [("whole", "integer", 2), ("real", "number", 2), ("Real", "text", 2), ("a.b", "text", 0)]
     )
-    records = parse_xml_inferred(files, "Row")
+    records = typed_records(cells)
     assert records.columns == ["file", "record_no", "Real", "a.b", "real", "whole"]
     assert bag(records) == bag([(0, 1, "2026-01-05", " ", 3.0, -4), (1, 1, "2026-01-05", " ", 45.0, 5)])
 
 
+def test_inferred_types_lose_no_digit_and_no_name(spark):
+    values = {"cents": "1234567890123456.78", "huge": "9" * 39, "long": "1" * 23, "tiny": "1.5e-3", "x:long": "7"}
+    record = "".join(f"<{name}>{value}</{name}>" for name, value in values.items())
+    cells = parse_files(_as_rows(spark, [f'<R xmlns:x="urn:x"><Row>{record}</Row><x:Row/></R>']), "Row").records()
+    records = typed_records(cells).drop("file", "record_no")
+    assert records.dtypes == list(zip(values, ["decimal(18,2)", "string", "decimal(23,0)", "decimal(5,4)", "bigint"]))
+    assert bag(records) == bag([(Decimal(values["cents"]), "9" * 39, int("1" * 23), Decimal("0.0015"), 7)])
+    with pytest.raises(TooManyColumnsError):
+        typed_records(cells, max_columns=4)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_undeclared_csv_columns_are_profiled(spark, tmp_path, whole_file_bytes):
+    files, _ = _on_disk(spark, tmp_path, ["a,extra,a\n1,x,9\n2,N/A\n", "renamed,a\n2.50, 2\n", 'a,lost\n1,"2', ""])
+    profile = profile_cells(read_files(files, None, None, whole_file_bytes).records(), declared=["a", "b"])
+    absent = (3, 2, Decimal("66.67"), 2)
+    undeclared = [("extra", False, "string", *absent), ("renamed", False, "decimal(3,2)", *absent)]
+    assert bag(profile) == bag([("a", True, "bigint", 3, 0, 0, 2), *undeclared])
+
+
 def test_unknown_feed_is_reported_before_anything_else(spark):
     files = small_table(
         spark, [(1, "Client_xml", None), (2, "client_xml", None)], "file bigint, feed string, content string"
@@ -200,6 +276,17 @@ def test_archive_columns_agree_with_the_standard_parser(spark, larger_dir, archi
     assert {(row.feed, row.colonne): row.nb_valeurs for row in found} == filled
 
 
+def test_archive_profile_agrees_with_the_standard_parsers(spark, larger_dir, archive):
+    expected = []
+    for feed in FEEDS:
+        for name, *texts in zip(feed.columns, *(record[2:] for record in _records_of(archive, feed)), strict=True):
+            values = [(text or "").strip(" \t\n\r\v\f") for text in texts]
+            expected.append((feed.name, name, len(values), values.count(""), len(set(values))))
+    found = queries.profile_undeclared_columns(spark, larger_dir)
+    figures = found.where("declaree").select("feed", "colonne", "nb_lignes", "nb_valeurs_nulles", "nb_valeurs_uniques")
+    assert bag(figures) == bag(expected) and not found.where("NOT declaree").isEmpty()
+
+
 def test_scan_without_a_schema_finds_the_same_products(spark, data_root):
     folder, shared = str(data_root / "sf0.01"), ["file_no", "record_no", "product_id", "product_name"]
     declared = queries.scan_product_files(spark, folder).where("feed = 'product_xml'")
@@ -235,3 +322,13 @@ def test_delivery_may_spread_over_oddly_named_files(spark, tmp_path):
     assert bag(count_delivery(spark, source)) == bag(
         [("client_xml", 1, 4, 0), ("product_csv", 1, 2, 0), ("product_xml", 1, 1, 0), ("transactions_csv", 2, 5, 1)]
     )
+
+
+def test_thousands_of_small_files_keep_their_order(spark, tmp_path):
+    shop = sound_shop()
+    line = shop.pop(LINE_FEED)[0]
+    ids = [f"TRX{number:06}" for number in range(3000)]
+    for trsx_id in ids:
+        write_feed_file(tmp_path / f"transactions_{trsx_id}.csv", LINE_FEED, [line | {"trsx_id": trsx_id}])
+    loaded = load_delivery(spark, write_delivery(tmp_path, shop))[LINE_FEED]
+    assert [line.trsx_id for line in loaded.orderBy("line_no").collect()] == ids

@@ -9,9 +9,10 @@ from random import Random
 
 import pytest
 
-from tests.support import AS_IF_LARGE, bag, executed_plan, run_duckdb, settings, write_folder
+from tests.support import AS_IF_LARGE, bag, executed_plan, run_duckdb, write_folder
 from tillbook.cross_check import cross_check_sql
 from tillbook.registry import ready_made_queries
+from tillbook.session import session_settings
 
 QUERIES = ready_made_queries()
 LINES = 24_000
@@ -54,7 +55,7 @@ def hot_dir(tmp_path_factory) -> str:
 
 
 def _final_plan_after_checking(spark, folder: str, name: str) -> str:
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         result = QUERIES[name](spark, folder)
         assert bag(result) == bag(run_duckdb(folder, cross_check_sql(QUERIES[name]))[1])
     return executed_plan(result).partition("== Initial Plan ==")[0]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, bag, executed_plan, settings
+from tests.support import AS_IF_LARGE, bag, executed_plan
 from tillbook.errors import RepeatedKeyError
 from tillbook.operators.comparisons import COUNTS, RangeTest, count_per_fact, count_per_key
 from tillbook.operators.components import connected_components
@@ -27,7 +27,7 @@ from tillbook.operators.ordering import head_and_tail, magnitude_band, row_numbe
 from tillbook.operators.profile import distinct_per_group
 from tillbook.operators.quantiles import cut_points
 from tillbook.operators.sampling import sample_groups
-from tillbook.session import small_table
+from tillbook.session import session_settings, small_table
 
 
 @pytest.mark.parametrize(
@@ -41,7 +41,7 @@ from tillbook.session import small_table
 def test_hot_key_is_split_even_when_grouped_again_afterwards(spark, join):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(0, 120_000, numPartitions=8).select("id", key.alias("key"), F.xxhash64("id").alias("load"))
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         result = join(facts).groupBy("key").agg(F.max("load"))
         result.collect()
     assert "skew=true" in executed_plan(result)
@@ -84,7 +84,7 @@ def test_lookup_as_of_across_months_and_gaps(spark):
 
 
 def test_only_a_measured_small_table_is_broadcast(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         plans = [
             executed_plan(spark.range(9).join(broadcast_if_small(spark.range(100), limit), "id"))
             for limit in (10_000, 100)
@@ -114,7 +114,7 @@ def test_running_totals_carry_across_bands(spark, banded):
         for n in random.sample(range(-(10**6), 10**6), 600)
     ]
     df = small_table(spark, rows, "group string, place bigint, value bigint")
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         band = magnitude_band("place") if banded else None
         result = bag(running_totals(df, ["place"], {"sum": "value"}, ["group"], band))
     expected = []
@@ -126,7 +126,7 @@ def test_running_totals_carry_across_bands(spark, banded):
 
 
 def test_row_numbers_use_no_single_partition(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         ranked = row_numbers(spark.range(5000), [F.desc("id")])
         assert bag(ranked) == bag((n, 5000 - n) for n in range(5000))
     assert "row_number" not in executed_plan(ranked)

@@ -17,6 +17,10 @@ class MissingColumnsError(TillbookError):
     """A table lacks columns that its schema declares."""
 
 
+class TooManyColumnsError(TillbookError):
+    """Files without a declared schema have more different column names than a table can hold."""
+
+
 class RepeatedKeyError(TillbookError):
     """A lookup table holds a key more than once, so joining it would multiply rows."""
 
@@ -30,7 +34,7 @@ class ExportMismatchError(TillbookError):
 
 
 class ForeignFilesError(TillbookError):
-    """A folder that an export would replace holds something that no export wrote."""
+    """A folder that a job would replace holds something that no such job wrote."""
 
 
 class ReconciliationError(TillbookError):

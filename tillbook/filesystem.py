@@ -2,19 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.errors import ForeignFilesError
 
-class FileEntry(NamedTuple):
-    """A file's full path, its size in bytes, and the folder that it was found under if that was taken whole."""
-
-    path: str
-    size: int
-    whole_folder: str | None = None
+# What Spark leaves beside the data that it writes: checksums, its marker and unfinished work.
+_BY_PRODUCTS = re.compile(r"\..*\.crc|_SUCCESS|_temporary")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,32 +22,42 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it: absolute, and with its scheme."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly under a folder; none if the folder does not exist."""
+    """The sorted names directly under a folder, fetched in one call; none if the folder does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
-
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
-def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
-    """The files that match a glob pattern in a folder, and all files below matching sub-folders.
 
-    Names that start with a dot or an underscore are skipped, as Spark's own readers skip them.
-    """
-    filesystem, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file in the index that Spark keeps for a scan, without passing any through Python."""
+    spark = scan.sparkSession
+    strings, context = spark._jvm.org.apache.spark.sql.Encoders.STRING(), spark._jsc.sc()
+    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    spread = context.parallelize(urls, context.defaultParallelism(), strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(spread, strings).toDF(), spark).toDF("url")
 
-    def walk(statuses, whole_folder: str | None = None) -> Iterator[FileEntry]:
-        for status in statuses or ():
-            path = status.getPath()
-            if path.getName().startswith((".", "_")):
-                continue
-            if status.isDirectory():
-                yield from walk(filesystem.listStatus(path), whole_folder or path.toString())
-            else:
-                yield FileEntry(path.toString(), status.getLen(), whole_folder)
 
-    return sorted(walk(filesystem.globStatus(location)))
+def require_only(spark: SparkSession, folder: str, written: re.Pattern) -> None:
+    """Raise ForeignFilesError if a folder that is about to be replaced holds any name but those that a job writes."""
+    for name in list_names(spark, folder):
+        if not written.fullmatch(name) and not _BY_PRODUCTS.fullmatch(name):
+            raise ForeignFilesError(f"{folder} is not replaced: it holds more than earlier output, such as {name}.")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -82,25 +82,40 @@ def field_count(record: str) -> str:
     return f"""if(contains({record}, '"'), array_size({_fields(record)}), {commas} + 1)"""
 
 
-def column_places(header: str, columns: Sequence[str]) -> str:
-    """SQL for where each wanted column stands in a header record, from 1; 0 if it is missing."""
+def column_places(header: str, columns: Sequence[str] | None) -> str:
+    """SQL for where each wanted column stands in a header record, from 1; 0 if it is missing.
+
+    Without wanted columns, a map from each of the header's names to its first place.
+    """
+    if columns is None:
+        first_places = "map_from_entries(transform(array_distinct(names), name -> (name, array_position(names, name))))"
+        return f"transform(array({_fields(header)}), names -> {first_places})[0]"
     wanted = f"array({', '.join(map(literal, columns))})"
     return f"transform({wanted}, name -> int(nvl(array_position({_fields(header)}, name), 0)))"
 
 
-def pick_columns(records: DataFrame, columns: Sequence[str]) -> FileScan:
-    """Cut each record's ``text`` into fields and pick the wanted ones by their ``places``."""
-    picked = {name: null_if_missing(f"get(fields, places[{index}] - 1)") for index, name in enumerate(columns)}
+def lacks_column(places: str, columns: Sequence[str] | None) -> str:
+    """SQL for whether ``column_places`` missed a wanted column."""
+    return "false" if columns is None else f"array_contains({places}, 0)"
+
+
+def pick_columns(records: DataFrame, columns: Sequence[str] | None) -> FileScan:
+    """Cut each record's ``text`` into fields and pick the wanted ones by their ``places``, or all as ``cells``."""
+    if columns is None:
+        cell = null_if_missing("get(fields, int(place) - 1)")
+        picked = {"cells": f"transform_values(places, (name, place) -> {cell})"}
+    else:
+        picked = {name: null_if_missing(f"get(fields, places[{index}] - 1)") for index, name in enumerate(columns)}
     cut = records.select("*", *named(fields=_fields("text")))
     return FileScan(cut.select("file", "etat", "record_no", *named(**picked)))
 
 
-def parse_csv(files: DataFrame, columns: Sequence[str]) -> FileScan:
+def parse_csv(files: DataFrame, columns: Sequence[str] | None) -> FileScan:
     """Parse whole files, given as rows of ``file`` and ``content``. Works on streams and needs no shuffle."""
     text = f"if(startswith(content, {literal(BYTE_ORDER_MARK)}), substr(content, 2), content)"
     next_record = f"format_string({literal(_NEXT_RECORD)}, nvl({field_count('header')} - 1, 0))"
     lines = f"regexp_extract_all({text}, {next_record})"
-    state = file_state("NOT is_valid_utf8(content) OR try_element_at(lines, -1) = ''", "array_contains(places, 0)")
+    state = file_state("NOT is_valid_utf8(content) OR try_element_at(lines, -1) = ''", lacks_column("places", columns))
     body = f"if({one_of('etat', READABLE)}, slice(lines, 2, array_size(lines)), NULL)"
     records = (
         files.select("file", "content", *named(header=f"regexp_extract({text}, {literal(_HEADER)})"))

@@ -1,86 +1,115 @@
 """Read a delivery: a folder with the files of the four feeds, in any number and of any size.
 
-A delivery must be complete before it is read.
+A delivery must be complete before it is read. Its list of files is a table like any other.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingFeedsError
-from tillbook.filesystem import FileEntry, find_files
+from tillbook.filesystem import exists
 from tillbook.functions.expressions import named
 from tillbook.functions.money import sum_or_zero
 from tillbook.functions.predicates import fails, null_cells, one_of
 from tillbook.model import FEEDS, LINE_FEED, LINE_NO, Feed, FeedRows
-from tillbook.operators.joins import BROADCAST_BYTES, lookup
+from tillbook.operators.ordering import row_numbers
 from tillbook.operators.reshape import stack, stack_labelled
-from tillbook.session import materialize, run_each, small_table
+from tillbook.session import materialize, run_each
 from tillbook.sources.csv_feed import parse_csv
+from tillbook.sources.file_sets import FileSet, source_path
 from tillbook.sources.large_csv import read_large_csv
+from tillbook.sources.large_xml import read_large_xml
 from tillbook.sources.scan import OK, UNKNOWN_FEED, FileScan, require_sound_files
-from tillbook.sources.text_files import read_whole
-from tillbook.sources.xml_feed import parse_xml, read_large_xml
+from tillbook.sources.text_files import attach
+from tillbook.sources.xml_feed import parse_xml
 
-# Files up to this size are parsed whole by one task; larger ones are shared between tasks.
+# Files up to this size are parsed whole by one task; larger ones are shared between tasks, with the same result.
 WHOLE_FILE_BYTES = 32 * 2**20
-# An XML file that cannot be cut at its records gets a second try as a whole, up to this size.
-UNCUT_XML_BYTES = 512 * 2**20
 # The range of line numbers that each file of a delivery is given.
 LINES_PER_FILE = 10**12
 
 
-def parse_feed(files: DataFrame, feed: Feed) -> FileScan:
-    """Parse whole files of a feed, given as rows of ``file`` and ``content``."""
-    if feed.record_tag:
-        return parse_xml(files, feed.record_tag, feed.columns)
-    return parse_csv(files, feed.columns)
+@dataclass(frozen=True)
+class ListedFiles:
+    """A set of files with its stored ``listing``, and the size of the ``largest``: None if there is no file."""
 
+    files: FileSet
+    listing: DataFrame
+    largest: int | None
 
-def _read_whole_files(spark: SparkSession, files: Sequence[FileEntry], feed: Feed, max_bytes: int) -> DataFrame:
-    content = F.col("content").cast("binary" if feed.record_tag else "string")
-    return parse_feed(read_whole(spark, files, max_bytes).withColumn("content", content), feed).rows
+    @classmethod
+    def of(cls, files: FileSet) -> "ListedFiles":
+        """List the files now."""
+        listing = materialize(files.listing())
+        return cls(files, listing, listing.agg(F.max("size")).first()[0])
 
 
-def _read_large_files(spark: SparkSession, files: Sequence[FileEntry], feed: Feed) -> DataFrame:
-    if not feed.record_tag:
-        return read_large_csv(spark, files, feed.columns).rows
-    scan = read_large_xml(spark, files, feed.record_tag, feed.columns)
-    rejected = {row.file for row in scan.rejected().collect()}
-    retried = [FileEntry(path, size) for path, size, _ in files if path in rejected and size <= UNCUT_XML_BYTES]
-    settled = scan.rows.where(~F.col("file").isin([file.path for file in retried]))
-    return settled.unionByName(_read_whole_files(spark, retried, feed, UNCUT_XML_BYTES))
+def parse_files(files: DataFrame, tag: str | None, columns: Sequence[str] | None = None) -> FileScan:
+    """Parse whole files, given as rows of ``file`` and ``content``: XML with records called ``tag``, or else CSV."""
+    return parse_xml(files, tag, columns) if tag else parse_csv(files, columns)
 
 
-def read_feed(
-    spark: SparkSession, files: Sequence[FileEntry], feed: Feed, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> FileScan:
-    """Read the listed files as text columns. ``file`` is the path."""
-    rows = _read_whole_files(spark, files, feed, whole_file_bytes)
-    large = [file for file in files if file.size > whole_file_bytes]
-    return FileScan(rows.unionByName(_read_large_files(spark, large, feed)) if large else rows)
+def parse_feed(files: DataFrame, feed: Feed) -> FileScan:
+    """``parse_files`` with the format and the columns that a feed declares."""
+    return parse_files(files, feed.record_tag, feed.columns)
 
 
-def list_delivery(spark: SparkSession, folder: str) -> dict[Feed, list[FileEntry]]:
-    """The files of each feed: those that match its pattern, and all files in a sub-folder of its name.
+def read_files(
+    listed: ListedFiles, tag: str | None, columns: Sequence[str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> FileScan:
+    """Read files of any size as ``parse_files`` would. ``file`` is the path."""
+    small, large = listed.files.split_at(whole_file_bytes)
+    whole = small.text(wholetext=True).select(source_path().alias("file"), "value")
+    empty = listed.listing.where("size = 0").select("file", F.lit("").alias("value"))
+    contents = stack([whole, empty]).select("file", F.col("value").cast("binary" if tag else "string").alias("content"))
+    scans = [parse_files(contents, tag, columns)]
+    if (listed.largest or 0) > whole_file_bytes:
+        scans.append(read_large_xml(large, tag, columns) if tag else read_large_csv(large, columns))
+    return FileScan(stack(scan.rows for scan in scans))
+
+
+def read_feed(listed: ListedFiles, feed: Feed, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FileScan:
+    """``read_files`` with the format and the columns that a feed declares, all as text."""
+    return read_files(listed, feed.record_tag, feed.columns, whole_file_bytes)
+
+
+def find_feeds(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
+    """The files of each feed that has any: those that match its pattern, and all in a sub-folder of its name."""
+    if not exists(spark, folder):
+        return {}
+    listing = materialize(FileSet.under(spark, folder).listing())
+    patterns = {feed: re.escape(feed.file_pattern).replace(r"\*", "[^/]*") for feed in FEEDS}
+    sets = {feed: FileSet.under(spark, folder, f"(?:{patterns[feed]}|{feed.name})(?:/.*)?") for feed in FEEDS}
+    belongs = {feed: files.matches(F.col("file")) for feed, files in sets.items()}
+    sizes = listing.agg(*(F.max(F.when(belongs[feed], F.col("size"))) for feed in FEEDS)).first()
+    return {
+        feed: ListedFiles(sets[feed], listing.where(belongs[feed]), largest)
+        for feed, largest in zip(FEEDS, sizes, strict=True)
+        if largest is not None
+    }
+
+
+def list_delivery(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
+    """``find_feeds`` for a folder that must have all four.
 
     Raises:
         MissingFeedsError: Naming every feed that has no file.
     """
-    files = {feed: find_files(spark, folder, f"{{{feed.file_pattern},{feed.name}}}") for feed in FEEDS}
-    absent = [f"{feed.name} ({feed.file_pattern})" for feed in FEEDS if not files[feed]]
+    files = find_feeds(spark, folder)
+    absent = [f"{feed.name} ({feed.file_pattern})" for feed in FEEDS if feed not in files]
     if absent:
         raise MissingFeedsError(f"Feeds without a file in {folder}: {', '.join(absent)}.")
     return files
 
 
-def _with_line_no(rows: DataFrame, files: Sequence[FileEntry]) -> DataFrame:
-    order = small_table(rows.sparkSession, enumerate(file.path for file in files), "place bigint, file string")
-    if sum(len(file.path) for file in files) <= BROADCAST_BYTES:
-        order = F.broadcast(order)
-    line_no = F.col("place") * LINES_PER_FILE + F.col("record_no")
-    return lookup(rows, order, "file", "inner").withColumn(LINE_NO, line_no).drop("place")
+def _with_line_no(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    order = row_numbers(listing.select("file"), ["file"], rank="place")
+    line_no = (F.col("place") - 1) * LINES_PER_FILE + F.col("record_no")
+    return attach(rows, order, "file").withColumn(LINE_NO, line_no).drop("place")
 
 
 def load_delivery(spark: SparkSession, folder: str, typed: bool = True) -> FeedRows:
@@ -96,9 +125,9 @@ def load_delivery(spark: SparkSession, folder: str, typed: bool = True) -> FeedR
     files = list_delivery(spark, folder)
 
     def store(feed: Feed) -> FileScan:
-        scan = read_feed(spark, files[feed], feed)
+        scan = read_feed(files[feed], feed)
         rows = (scan.typed(feed.schema) if typed else scan).rows
-        return FileScan(materialize(_with_line_no(rows, files[feed]) if feed is LINE_FEED else rows))
+        return FileScan(materialize(_with_line_no(rows, files[feed].listing) if feed is LINE_FEED else rows))
 
     scans = run_each(spark, store, FEEDS)
     require_sound_files(stack(scan.files() for scan in scans.values()))
@@ -111,7 +140,7 @@ def count_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
     def count_files(feed: Feed) -> DataFrame:
         nulls = sum_or_zero(null_cells(feed.columns), where="record_no IS NOT NULL")
-        scan = read_feed(spark, files[feed], feed)
+        scan = read_feed(files[feed], feed)
         return scan.rows.groupBy("file", "etat").agg(*named(records="count(record_no)", nulls=nulls))
 
     per_feed = {feed.name: counts for feed, counts in run_each(spark, count_files, FEEDS).items()}
@@ -134,5 +163,5 @@ def triage_files(files: DataFrame) -> DataFrame:
 def triage_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """``triage_files`` for the files of a delivery folder, the faulty ones first."""
     files = list_delivery(spark, folder)
-    verdicts = stack_labelled({feed.name: read_feed(spark, files[feed], feed).files() for feed in FEEDS}, "feed")
+    verdicts = stack_labelled({feed.name: read_feed(files[feed], feed).files() for feed in FEEDS}, "feed")
     return verdicts.orderBy(F.col("etat") == OK, "file")

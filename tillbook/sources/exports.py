@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.errors import ExportMismatchError, ForeignFilesError
-from tillbook.filesystem import list_names
+from tillbook.errors import ExportMismatchError
+from tillbook.filesystem import require_only
 from tillbook.functions.expressions import quoted
 from tillbook.model import TABLE_COLUMNS, TABLE_SCHEMAS, TEXT, Tables
 from tillbook.session import run_each, small_table
@@ -25,8 +25,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
-# What Spark leaves in a CSV folder: its parts, their checksums, and its markers and unfinished work.
-_WRITTEN_BY_SPARK = re.compile(r"part-\d+-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
+_PART = re.compile(r"part-\d+-.*\.csv")
 _VERIFICATION = (
     "table_name string, nombre_lignes bigint, nombre_colonnes int, "
     "lignes_relues bigint, colonnes_relues int, valide boolean"
@@ -51,9 +50,7 @@ def replace_csv(df: DataFrame, path: str) -> None:
     Raises:
         ForeignFilesError: Before anything is touched, if the folder holds anything but an export.
     """
-    foreign = [name for name in list_names(df.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
-        raise ForeignFilesError(f"{path} is not replaced, because it holds more than an export, such as {foreign[0]}.")
+    require_only(df.sparkSession, path, _PART)
     csv_writer(df).mode("overwrite").save(path)
 
 
@@ -68,14 +65,20 @@ class ExportFolder:
         """The folder of a table's export."""
         return f"{self.root}/{name.lower()}"
 
+    def require_replaceable(self, names: Iterable[str]) -> None:
+        """Raise ForeignFilesError if the folder of any of these exports holds anything but an export."""
+        for name in names:
+            require_only(self.spark, self.path(name), _PART)
+
     def write(self, tables: Tables) -> dict[str, str]:
         """Export the tables in place of their earlier exports, and return where each one is.
 
-        Tables of the model get the model's column order.
+        Tables of the model get the model's column order. All folders are checked before the first is touched.
         """
+        self.require_replaceable(tables)
 
         def export(name: str) -> str:
-            replace_csv(tables[name].select(TABLE_COLUMNS.get(name, "*")), self.path(name))
+            csv_writer(tables[name].select(TABLE_COLUMNS.get(name, "*"))).mode("overwrite").save(self.path(name))
             return self.path(name)
 
         return run_each(self.spark, export, tables)

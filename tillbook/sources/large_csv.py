@@ -6,16 +6,16 @@ Only a file with quoted line breaks or blank lines between its records has its l
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.filesystem import FileEntry
 from tillbook.functions.expressions import named
 from tillbook.functions.predicates import holds
 from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.operators.reshape import stack
 from tillbook.session import materialize
-from tillbook.sources.csv_feed import column_places, field_count, leaves_quote_open, pick_columns
+from tillbook.sources.csv_feed import column_places, field_count, lacks_column, leaves_quote_open, pick_columns
+from tillbook.sources.file_sets import FileSet
 from tillbook.sources.scan import FileScan, file_state
 from tillbook.sources.text_files import attach, read_pieces, with_verdicts
 
@@ -100,9 +100,9 @@ def _numbered_records(lines: DataFrame) -> DataFrame:
     return records.withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
 
 
-def read_large_csv(spark: SparkSession, files: Sequence[FileEntry], columns: Sequence[str]) -> FileScan:
+def read_large_csv(files: FileSet, columns: Sequence[str] | None) -> FileScan:
     """Read files of any size, quoted line breaks included, with each file shared between many tasks."""
-    lines = read_pieces(spark, files, "\n", **_FINDINGS)
+    lines = read_pieces(files, "\n", **_FINDINGS)
     records = _numbered_records(lines)
 
     every_file = lines.where("block = 0 AND piece_no = 0").select("file")
@@ -113,7 +113,7 @@ def read_large_csv(spark: SparkSession, files: Sequence[FileEntry], columns: Seq
     malformed, places = holds("damaged OR widest > width"), column_places("text", columns)
     verdict = named(
         places=places,
-        etat=file_state(malformed, f"array_contains({places}, 0)"),
+        etat=file_state(malformed, lacks_column(places, columns)),
         gives_records=f"{holds('last_record > 0')} AND NOT {malformed}",
     )
     verdicts = per_file.join(headers, "file", "left").select("file", *verdict)

@@ -6,14 +6,14 @@ The scans skip a faulty file whole, or raise if they are ``strict``. ``triage_so
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import CLIENT_FEED, EXTERNAL_FEED, INTERNAL_FEED, LINE_FEED, PRODUIT, Feed
+from tillbook.model import CLIENT_FEED, EXTERNAL_FEED, FEEDS, INTERNAL_FEED, LINE_FEED, PRODUIT, Feed
 from tillbook.operators.reshape import stack, stack_labelled
-from tillbook.session import scratch_folder
+from tillbook.session import materialize, run_each, scratch_folder
 from tillbook.sources.data_folder import DataFolder
-from tillbook.sources.delivery import parse_feed, triage_files
+from tillbook.sources.delivery import parse_feed, parse_files, triage_files
 from tillbook.sources.exports import ExportFolder
+from tillbook.sources.inference import infer_columns, profile_cells, typed_records
 from tillbook.sources.store import run_sql
-from tillbook.sources.xml_feed import infer_xml_columns, parse_xml_inferred
 
 SALES_BY_MONTH_STATUS_AND_SOURCE = """
     SELECT date_format(cart.date, 'yyyy-MM') AS mois, client.status, product.product_source,
@@ -34,6 +34,10 @@ def _archived_records(spark: SparkSession, data_dir: str, feed: Feed, strict: bo
     return scan.records(strict).withColumnRenamed("file", "file_no")
 
 
+def _undeclared_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return parse_files(DataFolder(spark, data_dir).archived_files(feed), feed.record_tag).records()
+
+
 def scan_client_xml(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The client records of the archived XML files, exactly as written, each with its place in its file."""
     return _archived_records(spark, data_dir, CLIENT_FEED, strict)
@@ -54,16 +58,21 @@ def scan_product_files(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def infer_xml_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns found in the archived files of each XML feed, and which of them are numeric."""
-    data = DataFolder(spark, data_dir)
-    xml_feeds = (CLIENT_FEED, EXTERNAL_FEED)
-    found = {feed.name: infer_xml_columns(data.archived_files(feed), feed.record_tag) for feed in xml_feeds}
+    found = {
+        feed.name: infer_columns(_undeclared_records(spark, data_dir, feed)) for feed in (CLIENT_FEED, EXTERNAL_FEED)
+    }
     return stack_labelled(found, "feed")
 
 
 def scan_product_xml_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived external products without a declared schema: every column found, numeric ones typed."""
-    files = DataFolder(spark, data_dir).archived_files(EXTERNAL_FEED)
-    return parse_xml_inferred(files, EXTERNAL_FEED.record_tag).withColumnRenamed("file", "file_no")
+    return typed_records(_undeclared_records(spark, data_dir, EXTERNAL_FEED)).withColumnRenamed("file", "file_no")
+
+
+def profile_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that the archived files of each feed really have, with its type, nulls and distinct values."""
+    records = run_each(spark, lambda feed: materialize(_undeclared_records(spark, data_dir, feed)), FEEDS)
+    return stack_labelled({feed.name: profile_cells(records[feed], feed.columns) for feed in FEEDS}, "feed")
 
 
 def triage_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

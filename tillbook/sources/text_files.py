@@ -1,37 +1,18 @@
-"""Read files as text: small ones whole, large ones in pieces that many tasks share."""
+"""Read large files as text, in pieces that many tasks share."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.filesystem import FileEntry, literal_path
 from tillbook.functions.expressions import named
 from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.operators.reshape import stack
-from tillbook.session import materialize, small_table
+from tillbook.session import materialize
+from tillbook.sources.file_sets import FileSet, source_path
 
 
-def source_path() -> Column:
-    """The path of the file that a row was read from, spelt as a folder listing spells it."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
-def read_whole(spark: SparkSession, files: Sequence[FileEntry], max_bytes: int) -> DataFrame:
-    """``file`` and ``content`` of each file of at most ``max_bytes``, including empty ones, which Spark's scan skips.
-
-    Spark starts a listing task for every path that it is given, so a folder that is taken whole is given as one.
-    """
-    paths = {literal_path(file.whole_folder or file.path) for file in files if 0 < file.size <= max_bytes}
-    parts = [small_table(spark, [(file.path, "") for file in files if not file.size], "file string, content string")]
-    if paths:
-        scanned = spark.read.text(sorted(paths), wholetext=True, recursiveFileLookup=True)
-        small = scanned.where(F.col("_metadata.file_size") <= max_bytes)
-        parts.append(small.select(source_path(), "value").toDF("file", "content"))
-    return stack(parts)
-
-
-def read_pieces(spark: SparkSession, files: Sequence[FileEntry], separator: str, /, **findings: str) -> DataFrame:
+def read_pieces(files: FileSet, separator: str, /, **findings: str) -> DataFrame:
     """Cut files of any size at a separator, without shuffling their text.
 
     Returns:
@@ -39,7 +20,7 @@ def read_pieces(spark: SparkSession, files: Sequence[FileEntry], separator: str,
         ``pieces``, the file's number of pieces; ``text``, without the separator; and the ``findings``, which are
         SQL expressions on the text that are stored with it.
     """
-    scanned = spark.read.text([literal_path(file.path) for file in files], lineSep=separator)
+    scanned = files.text(lineSep=separator)
     # Split bounds follow the cluster's current size, so a second scan could number the rows differently.
     stored = materialize(
         scanned.select(

@@ -2,137 +2,85 @@
 
 Spark's XML reader keeps the records in front of a fault and accepts a file that is cut off between two
 records. A feed file must be taken whole or not at all, so each document goes through a strict parser
-inside the task that holds it, and everything else is left to Spark.
+inside the task that holds it, and everything else is left to Spark. ``large_xml`` cuts larger files into documents.
 
-Text is kept exactly as written. An empty or absent child is null; attributes, namespaces and comments
-mean nothing.
+Text is kept exactly as written, and so are names: ``x:name`` is not ``name``. An empty or absent child is null;
+attributes and comments mean nothing.
 """
 
 from collections.abc import Iterator, Sequence
-from xml.etree import ElementTree
+from functools import lru_cache
+from xml.etree.ElementTree import TreeBuilder
+from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from tillbook.filesystem import FileEntry
-from tillbook.functions.coercion import INTEGER_PATTERN, NUMBER_PATTERN
 from tillbook.functions.expressions import literal, named
-from tillbook.functions.predicates import any_of, matches
+from tillbook.functions.predicates import any_of
 from tillbook.model import TEXT
-from tillbook.operators.ordering import running_totals
-from tillbook.session import materialize
+from tillbook.session import ship_library
 from tillbook.sources.scan import CONTENT_FAULT, FileScan, file_state
-from tillbook.sources.text_files import attach, read_pieces, with_verdicts
 
-# Everything up to and including the root's start tag; the group is the root's name.
-_OPENING = r"""(?s)\A(?:<\?.*?\?>|<!--.*?-->|<![^>]*+>|[^<]++)*+<([^\s/>]++)(?:"[^"]*+"|'[^']*+'|[^>])*+>"""
 
+@lru_cache(1024)
+def _as_written(name: str) -> str:
+    """The parser spells a name as ``local``, ``namespace}local`` or ``namespace}local}prefix``."""
+    return ":".join(name.split("}")[:0:-1]) or name
+
+
+def _refuse_entity(*_) -> None:
+    raise expat.ExpatError("The document uses an entity that it does not define itself.")
 
-def _parse_documents(documents: DataFrame, tag: str) -> DataFrame:
-    """Replace ``content`` by ``records``, each a map from child name to text; null unless well-formed."""
 
-    def records_of(content: str | bytes | None) -> list[dict] | None:
-        try:
-            root = ElementTree.fromstring(content or "")
-        except (ElementTree.ParseError, LookupError, ValueError):
-            return None
-        records = root.iterfind("{*}" + tag)
-        return [{child.tag.rpartition("}")[2]: child.text or None for child in record} for record in records]
+def _records_of(content: str | bytes | None, tag: str) -> list[dict] | None:
+    parser, tree = expat.ParserCreate(namespace_separator="}"), TreeBuilder()
+    parser.namespace_prefixes = parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = _refuse_entity
+    try:
+        parser.Parse(content or "", True)
+    except (expat.ExpatError, LookupError, ValueError):
+        return None
+    records = (element for element in tree.close() if _as_written(element.tag) == tag)
+    return [{_as_written(child.tag): child.text or None for child in record} for record in records]
+
+
+def parse_documents(documents: DataFrame, tag: str) -> DataFrame:
+    """Replace ``content`` by ``records``, each a map from child name to text; null unless well-formed."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = (records_of(content.as_py()) for content in batch["content"])
+            parsed = (_records_of(content.as_py(), tag) for content in batch["content"])
             records = pa.array(parsed, pa.list_(pa.map_(pa.string(), pa.string())), size=len(batch))
             yield batch.drop_columns("content").append_column("records", records)
 
+    ship_library(documents.sparkSession)
     others = [field for field in documents.schema if field.name != "content"]
     return documents.mapInArrow(parse, StructType([*others, StructField("records", ArrayType(MapType(TEXT, TEXT)))]))
 
 
-def _some_record_has(child: str) -> str:
+def some_record_has(child: str) -> str:
+    """SQL for whether any of a document's ``records`` has a child."""
     return f"exists(records, record -> map_contains_key(record, {literal(child)}))"
 
 
-def _one_row_per_record(documents: DataFrame, columns: Sequence[str], records_before: str) -> FileScan:
+def one_row_per_record(documents: DataFrame, columns: Sequence[str] | None, records_before: str) -> FileScan:
+    """The given children of each record as columns, or without any given, all its children as the map ``cells``."""
     records = documents.selectExpr(
         "file", "etat", f"{records_before} AS before", "posexplode_outer(records) AS (index, record)"
     )
-    children = {name: f"record[{literal(name)}]" for name in columns}
+    children = {"cells": "record"} if columns is None else {name: f"record[{literal(name)}]" for name in columns}
     return FileScan(records.select("file", "etat", *named(record_no="before + index + 1L", **children)))
 
 
-def parse_xml(files: DataFrame, tag: str, columns: Sequence[str]) -> FileScan:
+def parse_xml(files: DataFrame, tag: str, columns: Sequence[str] | None) -> FileScan:
     """Parse whole files, given as rows of ``file`` and ``content``.
 
     Binary content is decoded as the document itself declares.
     """
-    documents = _parse_documents(files.select("file", "content", *named(fault=CONTENT_FAULT)), tag)
-    lacks_column = any_of(f"NOT {_some_record_has(name)}" for name in columns)
+    documents = parse_documents(files.select("file", "content", *named(fault=CONTENT_FAULT)), tag)
+    lacks_column = any_of(f"NOT {some_record_has(name)}" for name in columns or ())
     state = file_state("records IS NULL", f"array_size(records) > 0 AND {lacks_column}")
-    return _one_row_per_record(documents.select("*", *named(etat=f"coalesce(fault, {state})")), columns, "0")
-
-
-def read_large_xml(spark: SparkSession, files: Sequence[FileEntry], tag: str, columns: Sequence[str]) -> FileScan:
-    """Read files too large for one task, by cutting them at the record's end tag.
-
-    Each piece is completed to a document of its own with the file's opening and closing tags. If all of
-    them are well-formed, so is the file. The reverse fails only where the end tag is also spelt inside a
-    comment, a CDATA section or a deeper element; such a file is reported as malformed.
-    """
-    end_tag = f"</{tag}>"
-    pieces = read_pieces(spark, files, end_tag)
-    place = F.col("piece_no")
-    frames = pieces.where(place == 0).select(
-        "file",
-        F.regexp_extract("text", _OPENING, 0).alias("opening"),
-        F.format_string(f"{end_tag}</%s>", F.regexp_extract("text", _OPENING, 1)).alias("closing"),
-    )
-    content = F.concat_ws(
-        "", F.when(place > 0, F.col("opening")), "text", F.when(place < F.col("pieces") - 1, F.col("closing"))
-    )
-    completed = attach(pieces, frames, "file").select("file", "block", place, content.cast("binary").alias("content"))
-    documents = materialize(_parse_documents(completed, tag))
-
-    size = "array_size(records)"
-    malformed, has_records = "bool_or(records IS NULL)", f"sum({size}) > 0"
-    lacks_column = any_of(f"NOT bool_or({_some_record_has(name)})" for name in columns)
-    verdict = named(
-        etat=file_state(malformed, f"{has_records} AND {lacks_column}"),
-        gives_records=f"NOT {malformed} AND {has_records}",
-    )
-    counted = running_totals(documents.where(f"{size} > 0"), [place], {"reached": size}, ["file"], band="block")
-    rows = with_verdicts(counted, documents.groupBy("file").agg(*verdict))
-    return _one_row_per_record(rows, columns, f"reached - {size}")
-
-
-def infer_xml_columns(files: DataFrame, tag: str) -> DataFrame:
-    """Discover the columns of whole XML files from all their records; malformed files add nothing.
-
-    Returns:
-        ``colonne``; ``inferred_type``, which is ``integer`` or ``number`` if every value is one and
-        ``text`` otherwise; and ``nb_valeurs``, the number of values that are not blank.
-    """
-    cells = (
-        _parse_documents(files.select("content"), tag)
-        .select(F.explode("records").alias("record"))
-        .select(F.explode("record").alias("colonne", "text"))
-    )
-    values = cells.withColumn("value", F.when(F.col("text").rlike(r"\S"), F.col("text")))
-    inferred = f"""CASE
-        WHEN bool_and({matches("value", INTEGER_PATTERN)}) THEN 'integer'
-        WHEN bool_and({matches("value", NUMBER_PATTERN)}) THEN 'number'
-        ELSE 'text'
-    END"""
-    return values.groupBy("colonne").agg(*named(inferred_type=inferred, nb_valeurs="count(value)"))
-
-
-def parse_xml_inferred(files: DataFrame, tag: str) -> DataFrame:
-    """The records of whole XML files without a declared schema: every column found, numeric ones typed."""
-    kinds = dict(infer_xml_columns(files, tag).select("colonne", "inferred_type").orderBy("colonne").collect())
-    spark_types = {"integer": "bigint", "number": "double", "text": "string"}
-    typed = (F.col("record")[name].try_cast(spark_types[kind]).alias(name) for name, kind in kinds.items())
-    documents = _parse_documents(files.select("file", "content"), tag)
-    records = documents.select("file", F.posexplode("records").alias("index", "record"))
-    return records.select("file", (F.col("index").cast("bigint") + 1).alias("record_no"), *typed)
+    return one_row_per_record(documents.select("*", *named(etat=f"coalesce(fault, {state})")), columns, "0")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.filesystem import FileEntry, find_files
 from tillbook.functions.expressions import named
 from tillbook.functions.predicates import several_values
 from tillbook.model import INTEGER, LINE_FEED, TEXT, schema_of
 from tillbook.operators.reshape import stack
 from tillbook.session import scratch_scope, small_table
-from tillbook.sources.delivery import read_feed
+from tillbook.sources.delivery import ListedFiles, read_feed
+from tillbook.sources.file_sets import FileSet
 from tillbook.sources.scan import EMPTY, FileScan
 from tillbook.streaming.job import ANY_FILE_AGE, StreamJob
 
@@ -36,9 +36,14 @@ class FileIngest(StreamJob):
         super().__init__(spark, root, StructType([*origin, *LINE_FEED.schema]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        files = [FileEntry(*row) for row in batch.collect()]
+        sizes = dict(batch.collect())
+        if not sizes:
+            self.table.add(small_table(self.spark, [], self.table.schema), batch_id)
+            return
+        listing = small_table(self.spark, sizes.items(), "file string, size bigint")
+        files = ListedFiles(FileSet.named(self.spark, sizes), listing, max(sizes.values()))
         with scratch_scope(self.spark):
-            self.table.add(read_feed(self.spark, files, LINE_FEED).typed(LINE_FEED.schema).rows, batch_id)
+            self.table.add(read_feed(files, LINE_FEED).typed(LINE_FEED.schema).rows, batch_id)
 
     def result(self) -> DataFrame:
         """Every line taken in, with its ``file`` and ``record_no``."""
@@ -46,9 +51,8 @@ class FileIngest(StreamJob):
 
     def rejected(self, folder: str) -> DataFrame:
         """The files of the watched folder that were refused, including empty ones, which no batch ever sees."""
-        empty = ((file.path, EMPTY) for file in find_files(self.spark, folder, "*") if not file.size)
-        malformed = FileScan(self.table.read()).rejected()
-        return stack([malformed, small_table(self.spark, empty, malformed.schema)])
+        empty = FileSet.under(self.spark, folder).listing().where("size = 0").select("file", F.lit(EMPTY).alias("etat"))
+        return stack([FileScan(self.table.read()).rejected(), empty])
 
 
 class LineDeduplication(StreamJob):
