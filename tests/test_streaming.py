@@ -17,7 +17,7 @@ from tillbook.streaming.carts import CartReconciliation, DailyRevenue
 from tillbook.streaming.ingest import FileIngest, LineDeduplication, watch_files
 from tillbook.streaming.job import StreamJob, read_line_stream
 from tillbook.streaming.monitors import LatenessMonitor, QualityMonitor
-from tillbook.streaming.tables import BatchTable, latest_by, summed_by
+from tillbook.streaming.tables import BatchTable, Buckets, latest_by, summed_by
 
 
 @pytest.fixture(scope="module")
@@ -161,12 +161,35 @@ def test_each_file_is_ingested_once_and_faulty_ones_are_listed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("merge", "expected"), [(latest_by("key"), {0: 4, 1: 3}), (summed_by("key"), {0: 6, 1: 4})])
-def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path, merge, expected):
+def test_packs_shorten_reads_without_changing_them(spark, tmp_path, merge, expected):
     schema = "key int, value bigint"
-    table = BatchTable(spark, str(tmp_path), schema, merge, snapshot_every=2)
+    table = BatchTable(spark, str(tmp_path), schema, merge, fan_in=2)
     assert table.read().isEmpty()
     for batch_id in (0, 1, 2, 3, 3, 4):
         table.add(small_table(spark, [(batch_id % 2, batch_id)], schema), batch_id)
     assert dict(table.read().collect()) == expected
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
     assert dict(table.read(before=2).collect()) == {0: 0, 1: 1}
+
+
+def test_append_only_table_opens_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", fan_in=3)
+    for batch_id in (*range(9), 8, *range(9, 13)):
+        table.add(spark.range(batch_id, batch_id + 2, numPartitions=1), batch_id)
+    assert bag(table.read()) == bag((number + extra,) for number in range(13) for extra in (0, 1))
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
+def test_revising_one_cart_reads_a_small_part_of_the_headers(spark, tmp_path):
+    job = DailyRevenue(spark, str(tmp_path))
+    job.headers.fan_in, job.headers.buckets = 2, Buckets("cart_id", 32)
+
+    def carts(start: int, end: int, day: str, revised: bool):
+        header = ("string(id) AS cart_id", f"DATE '{day}' AS date", "1.00 AS cart_price", f"{revised} AS revised")
+        return spark.range(start, end).selectExpr(*header)
+
+    job.store(carts(0, 500, "2026-01-01", False), 0)
+    job.store(carts(500, 1000, "2026-01-01", False), 1)
+    job.store(revision := carts(7, 8, "2026-01-02", True), 2)
+    assert bag(job.result().selectExpr("day(date)", "nombre_paniers")) == bag([(1, 999), (2, 1)])
+    assert 32 * len(job.headers.find(revision, before=2).inputFiles()) == len(job.headers.read(before=2).inputFiles())

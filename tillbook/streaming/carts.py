@@ -10,7 +10,7 @@ from tillbook.model import DATE, INTEGER, LINE_NO, MONEY, MONEY_TOTAL, TEXT, sch
 from tillbook.operators.reshape import stack
 from tillbook.quality import conditions
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.tables import BatchTable, latest_by, summed_by
+from tillbook.streaming.tables import BatchTable, Buckets, latest_by, summed_by
 
 
 class CartReconciliation(StreamJob):
@@ -43,14 +43,15 @@ class DailyRevenue(StreamJob):
     """Keeps carts and revenue per sale date, counting each cart once by its first line.
 
     A cart's first line may arrive after a later one. The cart is then withdrawn from the day on which it
-    was counted and counted anew, and only such a revision makes a batch look at earlier carts.
+    was counted and counted anew. Only such a revision makes a batch look at earlier carts, and then only at
+    the latest few batches and at the hash buckets of the revised carts.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         days = schema_of(date=DATE, nombre_paniers=INTEGER, chiffre_affaires=MONEY_TOTAL)
         super().__init__(spark, root, days, summed_by("date"))
         headers = schema_of(cart_id=TEXT, date=DATE, cart_price=MONEY).add("revised", "boolean")
-        self.headers = BatchTable(spark, f"{root}/headers", headers, latest_by("cart_id"))
+        self.headers = BatchTable(spark, f"{root}/headers", headers, latest_by("cart_id"), buckets=Buckets("cart_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The carts whose first line so far came in this batch, and whether they were seen before it."""
@@ -70,8 +71,7 @@ class DailyRevenue(StreamJob):
         movements = [counted.withColumn("sign", F.lit(1))]
         revised = counted.where("revised")
         if not revised.isEmpty():
-            withdrawn = self.headers.read(before=batch_id).join(revised, "cart_id", "left_semi")
-            movements.append(withdrawn.withColumn("sign", F.lit(-1)))
+            movements.append(self.headers.find(revised, before=batch_id).withColumn("sign", F.lit(-1)))
         changes = (
             stack(movements)
             .dropna(subset=["date", "cart_price"])

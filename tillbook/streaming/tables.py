@@ -1,16 +1,19 @@
 """Stored tables that take each micro-batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.filesystem import list_names
 from tillbook.operators.duplicates import last_per_key
 from tillbook.session import small_table
 from tillbook.sources.releases import Releases
 
 _BATCH = "batch_id"
+_BUCKET = "bucket"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -25,12 +28,26 @@ def summed_by(*keys: str) -> Merge:
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+class Buckets(NamedTuple):
+    """A fixed number of folders that rows are dealt to by a hash of their key."""
+
+    key: str
+    count: int = 1024
+
+    def of_row(self) -> Column:
+        """The number of a row's bucket."""
+        return F.pmod(F.xxhash64(self.key), self.count).alias(_BUCKET)
+
+
 class BatchTable:
     """A stored table that micro-batches append to or update.
 
     Each batch writes only its own rows, as the release with the batch's number, so a batch that is
-    replayed after a failure takes the place of its first attempt. Readers combine the batches by
-    ``merge``; a merged snapshot every so often keeps that short.
+    replayed after a failure takes the place of its first attempt. Readers combine the batches by ``merge``.
+
+    Every ``fan_in`` batches are also packed into one folder, every ``fan_in`` such packs again, and so on. The
+    folders that a reader opens, and the times that a row is rewritten, grow with the logarithm of the batches.
+    With ``buckets``, a pack is split so that ``find`` reads only the buckets of the keys that it is asked for.
     """
 
     def __init__(
@@ -39,39 +56,55 @@ class BatchTable:
         root: str,
         schema: StructType | str,
         merge: Merge | None = None,
-        snapshot_every: int = 20,
+        fan_in: int = 20,
+        buckets: Buckets | None = None,
     ) -> None:
         self.spark = spark
         self.releases = Releases(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
-        self.snapshot_every = snapshot_every
+        self.fan_in = fan_in
+        self.buckets = buckets
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, at most one per key, and return them as stored."""
         with self.releases.draft(batch_id) as folder:
-            self._write(rows, batch_id, f"{folder}/rows")
-            if self._has_snapshot(batch_id):
-                self._write(self._combine([*self._parts(batch_id), f"{folder}/rows"]), batch_id, f"{folder}/snapshot")
+            self._stamped(rows, batch_id).write.parquet(f"{folder}/rows")
+            first = self._first_packed(batch_id)
+            if first < batch_id:
+                earlier = [part for last, part in self._parts(batch_id).items() if last >= first]
+                self._write_pack(self._stamped(self._combine([*earlier, f"{folder}/rows"]), batch_id), f"{folder}/pack")
         return self._combine([f"{folder}/rows"])
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        return self._combine(self._parts(before))
-
-    def _has_snapshot(self, batch_id: int) -> bool:
-        return self.merge is not None and (batch_id + 1) % self.snapshot_every == 0
-
-    def _parts(self, before: float) -> list[str]:
-        """The latest snapshot before a batch, and the rows of the batches between the two."""
-        parts = []
-        for batch_id, folder in self.releases.published().items():
-            if batch_id >= before:
-                break
-            if self._has_snapshot(batch_id):
-                parts = [f"{folder}/snapshot"]
+        return self._combine(list(self._parts(before).values()))
+
+    def find(self, keys: DataFrame, before: float = float("inf")) -> DataFrame:
+        """The rows that ``read`` has for some keys of a table with buckets."""
+        wanted = {f"{_BUCKET}={bucket}" for (bucket,) in keys.select(self.buckets.of_row()).distinct().collect()}
+        folders = []
+        for last, part in self._parts(before).items():
+            if self._first_packed(last) < last:
+                folders += [f"{part}/{name}" for name in list_names(self.spark, part) if name in wanted]
             else:
-                parts.append(f"{folder}/rows")
+                folders.append(part)
+        return self._combine(folders).join(keys, self.buckets.key, "left_semi")
+
+    def _first_packed(self, batch_id: int) -> int:
+        """The first of the batches that are packed when a batch ends; that batch itself if none are."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return batch_id + 1 - span
+
+    def _parts(self, before: float) -> dict[int, str]:
+        """The fewest folders that hold all batches before one, each by the last batch in it."""
+        parts = {}
+        for batch_id, folder in reversed(self.releases.published().items()):
+            if batch_id < before:
+                before = self._first_packed(batch_id)
+                parts[batch_id] = f"{folder}/pack" if before < batch_id else f"{folder}/rows"
         return parts
 
     def _typed(self) -> list[str]:
@@ -80,8 +113,15 @@ class BatchTable:
     def _combine(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema]).add(_BATCH, "long")).parquet(*parts)
+        reader = self.spark.read.schema(StructType([*self.schema]).add(_BATCH, "long"))
+        rows = reader.parquet(*parts, recursiveFileLookup=True)
         return (self.merge(rows) if self.merge and len(parts) > 1 else rows).selectExpr(*self._typed())
 
-    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
-        rows.selectExpr(*self._typed(), f"{batch_id}L AS {_BATCH}").write.parquet(path)
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.selectExpr(*self._typed(), f"{batch_id}L AS {_BATCH}")
+
+    def _write_pack(self, rows: DataFrame, path: str) -> None:
+        if self.buckets:
+            rows.select("*", self.buckets.of_row()).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        else:
+            rows.write.parquet(path)
