@@ -36,14 +36,14 @@ def _score_every_product(sales: list[tuple]) -> dict[str, list[float]]:
 
     def score(owned: set[str], offer: str) -> float:
         chance = in_carts[offer] / len(carts)
-        linked = [product for product in owned if together[product, offer] >= 2]
-        pulls = [(together[own, offer] - chance * in_carts[own]) / (in_carts[own] + 10) for own in linked]
-        return buyers[offer] / buyers.total() + sum(pull for pull in pulls if pull >= 0.05) / len(owned)
+        pulls = [(together[own, offer] - chance * in_carts[own]) / (in_carts[own] + 10) for own in owned]
+        return buyers[offer] / buyers.total() + sum(pull for pull in pulls if pull > 0) / len(owned)
 
     return {client: [score(owned, offer) for offer in buyers.keys() - owned] for client, owned in bought.items()}
 
 
-def test_offers_are_the_best_of_the_whole_catalogue(spark):
+@pytest.mark.parametrize("searches", [(0,), (0.2, 0.07, 0)])
+def test_offers_are_the_best_of_the_whole_catalogue(spark, searches):
     random = Random(12)
     sales = [
         (f"cart{cart}", f"client{cart % 41}", f"p{cart % 7 * 6 + random.randint(0, 9)}")
@@ -51,7 +51,7 @@ def test_offers_are_the_best_of_the_whole_catalogue(spark):
         for _ in range(random.choice([1, 2, 6]))
     ]
     rows = small_table(spark, sales, SALES)
-    found = _offers(recommend_products(rows.drop("product_id").distinct(), rows), "score")
+    found = _offers(recommend_products(rows.drop("product_id").distinct(), rows, searches=searches), "score")
     best = {client: sorted(scores, reverse=True)[:5] for client, scores in _score_every_product(sales).items()}
     assert found == {client: pytest.approx(scores, abs=1e-8) for client, scores in best.items()}
 

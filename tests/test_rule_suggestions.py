@@ -45,3 +45,10 @@ def test_suggestions_count_the_same_from_a_file_of_checks(spark, odd_dir):
     report = run_suite(tables, parse_checks(f"[{', '.join(one.as_json() for one in every_candidate)}]"))
     assert any(one.violations for one in every_candidate)
     assert [check.nombre_anomalies for check in report.checks] == [one.violations for one in every_candidate]
+
+
+@pytest.mark.parametrize("codes", [12, 40, 90])
+def test_domain_holds_every_common_code(spark, codes):
+    table = spark.range(50 * codes).selectExpr(f"format_string('code-%02d', id % {codes}) AS code")
+    (domain,) = (one for one in suggest_checks(spark, {"table": table}) if one.topic == "domain")
+    assert (domain.definition["values"], domain.violations) == ([f"code-{n:02}" for n in range(codes)], 0)

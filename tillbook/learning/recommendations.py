@@ -2,11 +2,14 @@
 
 A product's score for a client is its share of all purchases, plus the mean pull towards it from the
 products that the client has bought. The pull of one product on another is how much more often the second
-is in the first's carts than chance would have it. Like an association rule, it counts from a minimum support,
-two shared carts, and a minimum strength. No client is ever set against the whole catalogue, and yet the best
-offers are exact: only pulled products and the client's best unbought sellers can reach the top.
+is in the first's carts than chance would have it. Every pull counts, however weak.
+
+A best seller pulls weakly on most of the catalogue, so following all pulls would set most clients against most
+products. Candidates come from the strong pulls instead, and are scored with all. The weak pulls bound what any other
+product can score, and only a client whose offers do not beat that bound is searched again, with weaker pulls.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,12 +21,15 @@ from tillbook.operators.baskets import Baskets, frequent_pairs
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import running_totals, top_k_per_group
 from tillbook.operators.reshape import as_rows, stack
-from tillbook.session import materialize, run_together
+from tillbook.session import materialize, materialize_all, run_together
 
 # Added to a product's number of carts, so that a few coincidences make no strong pull.
 _SHRINKAGE = 10
 # Pulls are summed as whole billionths, so that the order of summation cannot reorder close scores.
 _UNIT = 10**9
+# The least pull that each search follows. The last follows all, so these order the work and never change an offer.
+_SEARCHES = (0.02, 0.01, 0.005, 0.002, 0.0005, 0)
+_SCORE = f"share + ({{}}) / {_UNIT} / products"
 
 
 class _Purchases(NamedTuple):
@@ -40,7 +46,7 @@ class _Purchases(NamedTuple):
     sellers: DataFrame
 
 
-def _learn_pulls(sales: DataFrame, min_pull: float) -> DataFrame:
+def _learn_pulls(sales: DataFrame) -> DataFrame:
     """For each ``product_id``, every product that it pulls towards as ``offer``, with the ``pull``."""
     carts = Baskets.of(sales, "cart_id", "product_id")
     beyond_chance = f"(together - try_divide(double(support_a) * support_b, {carts.count()}))"
@@ -52,7 +58,7 @@ def _learn_pulls(sales: DataFrame, min_pull: float) -> DataFrame:
         }
         for source, target in ("ab", "ba")
     )
-    return materialize(frequent_pairs(carts, min_count=2).select(both_ways).where(F.col("pull") >= min_pull * _UNIT))
+    return materialize(frequent_pairs(carts, min_count=1).select(both_ways).where("pull > 0"))
 
 
 def _learn_purchases(sales: DataFrame) -> _Purchases:
@@ -83,29 +89,66 @@ def _unbought_sellers(purchases: _Purchases, k: int) -> DataFrame:
     return lookup(following, sellers, "place", "inner").select("client_id", "offer")
 
 
-def recommend_products(carts: DataFrame, lines: DataFrame, k: int = 5, min_pull: float = 0.05) -> DataFrame:
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    scored = candidates.select("*", *named(score=_SCORE.format("pull")))
+    return top_k_per_group(scored, k, ["client_id"], [F.desc("score"), "offer"])
+
+
+def _search(purchases: _Purchases, pulls: DataFrame, least: int, k: int) -> DataFrame:
+    """Each client's best ``k`` among the products that pulls of at least ``least`` lead to, and the best sellers.
+
+    Scores are exact, and ``settled`` says that no product outside the search can be among the client's best.
+    """
+    bought, clients, sellers = purchases
+    strong, weak = pulls.where(f"pull >= {least}"), pulls.where(f"pull < {least}")
+    # The most that a bought product can add to the pull of an offer that it does not pull strongly.
+    slacks = weak.groupBy("product_id").agg(*named(slack="max(pull)"))
+    owned = materialize(lookup(bought, slacks, "product_id").fillna({"slack": 0}))
+    clients = lookup(clients, owned.groupBy("client_id").agg(*named(all_slack="sum(slack)")), "client_id", "inner")
+    evidence = [
+        lookup(owned, strong, "product_id", "inner").drop("product_id"),
+        _unbought_sellers(purchases, k),
+        bought.selectExpr("client_id", "product_id AS offer", "true AS bought"),
+    ]
+    sums = named(pull=sum_or_zero("pull"), used_slack=sum_or_zero("slack"), is_new="count(bought) = 0")
+    found = stack(evidence, fill_missing=True).groupBy("client_id", "offer").agg(*sums).where("is_new")
+    candidates = materialize(lookup(lookup(found, sellers, "offer", "inner"), clients, "client_id", "inner"))
+
+    to_beat = _best(candidates, k).groupBy("client_id").agg(*named(to_beat="min(score)"))
+    can_win = f"{_SCORE.format('pull + all_slack - used_slack')} >= to_beat"
+    contenders = materialize(lookup(candidates, to_beat, "client_id", "inner", where=can_win))
+    asked = lookup(owned.where("slack > 0"), contenders.select("client_id", "offer"), "client_id", "inner")
+    missed = lookup(asked, weak, ["product_id", "offer"], "inner")
+    rest = missed.groupBy("client_id", "offer").agg(*named(rest="sum(pull)"))
+    exact = lookup(contenders, rest, ["client_id", "offer"]).withColumn("pull", F.expr("pull + nvl(rest, 0)"))
+
+    # A product that is no candidate sells no better than any of the client's k best unbought sellers.
+    fallbacks = top_k_per_group(candidates, k, ["client_id"], ["place"])
+    limits = fallbacks.groupBy("client_id").agg(*named(others_at_most=f"min({_SCORE.format('all_slack')})"))
+    settled = "all_slack = 0 OR min(score) OVER (PARTITION BY client_id) > others_at_most"
+    best = lookup(_best(exact, k), limits, "client_id", "inner")
+    return materialize(best.select("client_id", "rang", *named(product_id="offer"), "score", *named(settled=settled)))
+
+
+def recommend_products(
+    carts: DataFrame, lines: DataFrame, k: int = 5, searches: Sequence[float] = _SEARCHES
+) -> DataFrame:
     """For each buyer, the ``k`` best products that were sold, but not to them, with ``rang`` and ``score``.
 
     Args:
-        min_pull: The share of a product's carts, beyond chance, that another must be in to be pulled towards.
+        searches: The least pull that each search follows, in falling order and ending with 0.
     """
     owners = carts.select("cart_id", "client_id")
     sales = materialize(lookup(lines.select("cart_id", "product_id"), owners, "cart_id", "inner"))
-    pulls, purchases = run_together(
-        sales.sparkSession, lambda: _learn_pulls(sales, min_pull), lambda: _learn_purchases(sales)
-    )
-    evidence = [
-        lookup(purchases.bought, pulls, "product_id", "inner").drop("product_id"),
-        _unbought_sellers(purchases, k),
-        purchases.bought.selectExpr("client_id", "product_id AS offer", "true AS bought"),
-    ]
-    candidates = (
-        stack(evidence, fill_missing=True)
-        .groupBy("client_id", "offer")
-        .agg(*named(pull=sum_or_zero("pull"), is_new="count(bought) = 0"))
-        .where("is_new")
-    )
-    described = lookup(lookup(candidates, purchases.sellers, "offer", "inner"), purchases.clients, "client_id", "inner")
-    scored = described.select("client_id", *named(product_id="offer", score=f"share + pull / {_UNIT} / products"))
-    best = top_k_per_group(scored, k, ["client_id"], [F.desc("score"), "product_id"])
-    return best.select("client_id", "rang", "product_id", "score")
+    pulls, purchases = run_together(sales.sparkSession, lambda: _learn_pulls(sales), lambda: _learn_purchases(sales))
+    offers = []
+    for least in searches:
+        best = _search(purchases, pulls, round(least * _UNIT), k)
+        offers.append(best.where("settled").drop("settled"))
+        unsettled = best.where("rang = 1 AND NOT settled").select("client_id")
+        if unsettled.isEmpty():
+            break
+        *by_client, sellers = purchases
+        remaining = (lookup(rows, unsettled, "client_id", "left_semi") for rows in by_client)
+        purchases = _Purchases(*materialize_all(*remaining), sellers)
+    return stack(offers)

@@ -24,10 +24,11 @@ from tillbook.quality.suite import BLOCKING, WARNING, Check
 from tillbook.session import run_each, small_table
 
 _ID = r"\A([A-Za-z]{1,8})(\d++)\z"
-_MAX_CODES = 10
 # A code must be on this share of the rows, and a range leaves this share out at either end.
 _RARE = 0.01
 _TAIL = 0.005
+# No column can have more values than this that are not rare.
+_MAX_CODES = round(1 / _RARE)
 
 _SUGGESTION_SCHEMA = (
     "table_name string, colonne string, genre string, regle string, "
@@ -92,7 +93,7 @@ class _Column:
 
     @property
     def looks_coded(self) -> bool:
-        return bool(self.codes) and self.distinct <= min(5 * _MAX_CODES, self.rows / 5)
+        return bool(self.codes) and self.distinct <= min(_MAX_CODES, self.rows / 5)
 
     def suggest(self, topic: str, statement: str, kind: str, **arguments) -> Suggestion:
         definition = {"kind": kind, "table": self.table, **arguments}
