@@ -124,6 +124,24 @@ def test_rewriting_one_month_of_facts_leaves_the_others(spark, tmp_path, odd_dir
     assert other_files and sorted(tmp_path.glob("facts/mois=2025-02/*")) == other_files
 
 
+@pytest.mark.parametrize("months", [[], ["2025-01", "2025-02"]])
+def test_month_whose_sales_moved_away_keeps_no_facts(spark, tmp_path, odd_dir, months):
+    model, path = DataFolder(spark, odd_dir).published_model(), str(tmp_path)
+    write_sales_facts(model, path)
+    expected = dict(read_sales_facts(spark, path).groupBy("mois").count().collect())
+    expected["2025-02"] += expected.pop("2025-01")
+    moved = F.expr("if(trunc(date, 'month') = DATE '2025-01-01', DATE '2025-02-01', date)")
+    write_sales_facts(model | {PANIER: model[PANIER].withColumn("date", moved)}, path, months)
+    assert dict(read_sales_facts(spark, path).groupBy("mois").count().collect()) == expected
+
+
+def test_facts_never_replace_what_is_no_fact_table(spark, tmp_path, odd_dir):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ForeignFilesError):
+        write_sales_facts(DataFolder(spark, odd_dir).published_model(), str(tmp_path))
+    assert list_names(spark, str(tmp_path)) == ["notes.txt"]
+
+
 def test_stages_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or scratch_folder(spark, "test").rpartition("/")[0]
     assert all(shared.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())

@@ -1,10 +1,12 @@
 """Views across the four tables: the wide sales table, and the rows that no sale refers to."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.filesystem import list_names, require_only
 from tillbook.functions.dates import month_of
 from tillbook.model import (
     CLIENT,
@@ -21,6 +23,10 @@ from tillbook.model import (
 )
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack_labelled
+from tillbook.session import materialize
+
+_MONTH_FOLDER = re.compile(r"mois=(\d{4}-\d\d|__HIVE_DEFAULT_PARTITION__)")
+_PART = re.compile(r"part-\d+-.*\.parquet")
 
 FACT_SCHEMA = schema_of(
     trsx_id=TEXT,
@@ -49,11 +55,27 @@ def sales_facts(model: Tables) -> DataFrame:
 
 
 def write_sales_facts(model: Tables, path: str, months: Sequence[str] = ()) -> None:
-    """Store the facts in one folder per month. Only the months written are replaced: those given, or all."""
+    """Store the facts in one folder per month, in place of the whole earlier table or of the given months of it.
+
+    A month that is replaced but no longer has sales is left without rows.
+
+    Raises:
+        ForeignFilesError: Before anything is touched, if the folder holds anything but such a table.
+        ValueError: If a month is not spelt ``yyyy-MM``.
+    """
     facts = sales_facts(model)
-    if months:
-        facts = facts.where(F.col("mois").isin(*months))
-    facts.write.partitionBy("mois").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    spark, folders = facts.sparkSession, {month: f"mois={month}" for month in months}
+    if not all(map(_MONTH_FOLDER.fullmatch, folders.values())):
+        raise ValueError(f"Months are spelt yyyy-MM, unlike some of {list(months)}.")
+    require_only(spark, path, _MONTH_FOLDER)
+    for folder in folders.values() or filter(_MONTH_FOLDER.fullmatch, list_names(spark, path)):
+        require_only(spark, f"{path}/{folder}", _PART)
+    if not months:
+        facts.write.partitionBy("mois").option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+        return
+    chosen = materialize(facts.where(F.col("mois").isin(*months)))
+    for month, folder in folders.items():
+        chosen.where(F.col("mois") == month).drop("mois").write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def read_sales_facts(spark: SparkSession, path: str) -> DataFrame:
