@@ -84,8 +84,9 @@ def test_ready_made_queries_run_on_a_staged_delivery(site, tmp_path, faulty_sour
     assert "TRX000003" in printed and "TRX000001" not in printed and "Cy Test" in printed
 
 
-def test_analyse_writes_every_section(site, tmp_path):
-    _run("analyse", tables=site / "tables", exports=tmp_path)
+@pytest.mark.parametrize(("origin", "flags"), [("tables", []), ("exports", ["--from-csv"])])
+def test_analyse_writes_every_section(site, tmp_path, origin, flags):
+    _run("analyse", *flags, tables=site / origin, exports=tmp_path)
     (headline,) = _records(tmp_path / "headline")
     assert (headline["chiffre_affaires_total"], headline["panier_moyen"]) == ("164.00", "54.67")
     assert headline["top_product_id"] == "PRD0003"
@@ -105,6 +106,30 @@ def test_audit_and_diagnose(spark, tmp_path, faulty_source):
     assert ("bad_amounts", "TRX000003") in {(row["metric"], row["trsx_id"]) for row in offenders}
 
 
+def test_audit_takes_a_renamed_column_and_a_faulty_file(spark, tmp_path):
+    source = Path(write_delivery(tmp_path / "in", sound_shop()))
+    (source / "product.csv").write_text((source / "product.csv").read_text().replace("product_price", "prix"))
+    (source / "client_2.xml").touch()
+    _run("audit", source=source, exports=tmp_path)
+    found = {row["colonne"]: row for row in _records(tmp_path / "found_columns") if row["feed"] == "product_csv"}
+    assert (found["prix"]["type"], found["prix"]["declaree"]) == ("decimal(4,2)", "false") and len(found) == 4
+    assert sorted(row["etat"] for row in _records(tmp_path / "files")) == ["empty", "missing_column", "ok", "ok", "ok"]
+
+
+def test_scan_needs_no_schema(spark, site, tmp_path):
+    _run("scan", source=site / "in", tag="Client", output=tmp_path / "clients")
+    assert sorted(row.age for row in spark.read.parquet(str(tmp_path / "clients")).collect()) == [27, 34, 41, 58]
+
+
+def test_ingest_writes_every_rejected_file(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for number in range(50):
+        # Made-up faulty files: empty, or with an unclosed quote.
+        (tmp_path / "csv" / f"{number}.csv").write_text('"' * (number % 2))
+    _run("ingest", landing=tmp_path / "csv", target=tmp_path / "ingest", output=tmp_path / "rejected")
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == 50
+
+
 @pytest.mark.parametrize(("command", "carts"), [("quarantine", 2), ("merge", 3), ("load", 3)])
 def test_other_ways_to_publish(spark, site, tmp_path, faulty_source, command, carts):
     origin = {"exports": site / "exports"} if command == "load" else {"source": faulty_source}

@@ -7,7 +7,7 @@ import pytest
 
 from tests.shop import RUN_AT, as_feed_rows, sound_shop, write_delivery
 from tests.support import bag, read_table, write_folder
-from tillbook.errors import ConstraintError, UnreadableFilesError
+from tillbook.errors import ConstraintError, ExportMismatchError, ForeignFilesError, UnreadableFilesError
 from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, PANIER, PRODUIT
 from tillbook.plans import publish, queries
 from tillbook.plans.publish import Destinations, control_totals, load_tables, publish_feeds, publish_files, stage_feeds
@@ -64,6 +64,23 @@ def test_technical_failure_raises_and_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_foreign_file_stops_the_run_before_any_table_or_export_changes(spark, tmp_path):
+    to, notes = Destinations.under(spark, str(tmp_path)), tmp_path / "exports" / "panier" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.touch()
+    with pytest.raises(ForeignFilesError):
+        publish_feeds(stage_feeds(as_feed_rows(spark, sound_shop())), to)
+    assert to.store.locations() == {} and sorted(tmp_path.glob("exports/**/*")) == [notes.parent, notes]
+
+
+def test_run_verifies_the_exports_that_it_wrote(spark, tmp_path, monkeypatch):
+    to = Destinations.under(spark, str(tmp_path))
+    write = to.exports.write
+    monkeypatch.setattr(to.exports, "write", lambda tables: write(tables | {PANIER: tables[PANIER].limit(2)}))
+    with pytest.raises(ExportMismatchError, match="PANIER"):
+        publish_feeds(stage_feeds(as_feed_rows(spark, sound_shop())), to)
+
+
 def test_constraints_stop_what_a_lax_gate_lets_through(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(publish, "standard_checks", lambda: standard_checks()[:1])
     shop, to = sound_shop(), Destinations.under(spark, str(tmp_path))
@@ -137,3 +154,8 @@ def test_quarantine_stores_sound_carts_and_the_rest_as_received(spark, tmp_path,
     assert tables[LIGNE_PANIER].count() + held.count() == raw[LINE_FEED].count()
     assert bag(held.drop("motif")) == bag(raw[LINE_FEED].join(verdicts.where("NOT accepted"), "line_no", "left_semi"))
     assert unbalanced_headers(tables[PANIER], tables[LIGNE_PANIER]).isEmpty()
+
+
+def test_analysis_from_exports_equals_that_from_the_tables(spark, usual_dir):
+    from_tables = queries.sales_analysis_report(spark, usual_dir)
+    assert bag(queries.sales_report_from_exports(spark, usual_dir)) == bag(from_tables)

@@ -27,7 +27,7 @@ from tillbook.plans.queries import quality_report, report_summary
 from tillbook.preparation.normalize import conform_feeds
 from tillbook.quality import queries, rules
 from tillbook.quality.check_files import parse_checks
-from tillbook.quality.diagnostics import diagnostic_listings, diagnostic_tables, diagnostic_tallies
+from tillbook.quality.diagnostics import diagnose, diagnostic_tables
 from tillbook.quality.evaluation import count_anomalies, list_offenders
 from tillbook.quality.standard import checked_tables, standard_checks
 from tillbook.quality.suite import WARNING, Check, run_suite
@@ -209,9 +209,9 @@ def test_rules_of_one_scope_share_one_scan(spark, usual_dir):
 
 
 def test_diagnostic_listings_agree_with_the_tallies(spark, odd_dir):
-    feeds = diagnostic_tables(DataFolder(spark, odd_dir).typed_feeds())
-    tallies = dict(diagnostic_tallies(feeds).collect())
-    listings = {table: rows.collect() for table, rows in diagnostic_listings(feeds).items()}
+    diagnosis = diagnose(diagnostic_tables(DataFolder(spark, odd_dir).typed_feeds()))
+    tallies = dict(diagnosis.tallies.collect())
+    listings = {table: rows.collect() for table, rows in diagnosis.listings.items()}
     listed = Counter()
     for row in chain(*listings.values()):
         listed[row.metric] += row.asDict().get("conflicts") or 1

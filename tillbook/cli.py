@@ -18,6 +18,7 @@ _COMMANDS = (
     commands.check,
     commands.triage,
     commands.audit,
+    commands.scan,
     commands.diagnose,
     commands.quarantine,
     commands.merge,
@@ -44,6 +45,8 @@ _OPTIONS = {
     "target": ("--target", {"required": True, "help": "folder that the job keeps its table in"}),
     "checks": ("--checks", {"type": Path, "help": "local JSON file of checks to run after the standard ones"}),
     "output": ("--output", {"help": "new folder for the whole result as Parquet; without it, a preview"}),
+    "tag": ("--tag", {"help": "the XML element that holds one record; without it, CSV files are read"}),
+    "from_csv": ("--from-csv", {"action": "store_true", "help": "take --tables for a folder of CSV exports"}),
     "month": ("--month", {"action": "append", "default": [], "help": "yyyy-MM; may be repeated"}),
     "every": ("--every", {"help": "keep running at this interval, such as '1 minute'; without it, catch up"}),
     "statement": ("statement", {"help": "Spark SQL"}),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics.facts import write_sales_facts
 from tillbook.model import CLIENT, CLIENT_FEED, LINE_FEED, PRODUIT
-from tillbook.plans.analysis import analyse_sales
-from tillbook.plans.inspection import audit_feeds, diagnose_feeds
+from tillbook.plans.analysis import analyse_sales, stored_exports
+from tillbook.plans.inspection import audit_delivery, diagnose_feeds
 from tillbook.plans.publish import Destinations, load_tables, publish_files, report_on_feeds
 from tillbook.plans.quarantine import quarantine_carts
 from tillbook.plans.upsert import merge_carts, merge_clients
@@ -15,10 +15,14 @@ from tillbook.preparation.normalize import combine_feeds
 from tillbook.quality.check_files import parse_checks
 from tillbook.quality.suite import Check, QualityReport
 from tillbook.registry import ready_made_queries
+from tillbook.session import materialize, scratch_scope
 from tillbook.sources.data_folder import DataFolder
-from tillbook.sources.delivery import load_delivery, triage_delivery
+from tillbook.sources.delivery import ListedFiles, load_delivery, read_files, triage_delivery
 from tillbook.sources.exports import ExportFolder
+from tillbook.sources.file_sets import FileSet
+from tillbook.sources.inference import typed_records
 from tillbook.sources.reports import ReportArchive
+from tillbook.sources.scan import FileScan
 from tillbook.sources.store import TableStore, run_sql
 from tillbook.streaming.carts import CartReconciliation, DailyRevenue
 from tillbook.streaming.ingest import FileIngest, LineDeduplication, watch_files
@@ -62,7 +66,8 @@ def _run_stream(job: StreamJob, rows: DataFrame, every: str | None) -> None:
 def publish(spark: SparkSession, source: str, tables: str, exports: str, reports: str, checks: Path | None) -> None:
     """Check a delivery, file the report, and publish all four tables or none."""
     to = Destinations.at(spark, tables, exports, reports)
-    _announce(publish_files(spark, source, to, own_checks=_own_checks(checks)).report)
+    with scratch_scope(spark):
+        _announce(publish_files(spark, source, to, own_checks=_own_checks(checks)).report)
 
 
 def check(spark: SparkSession, source: str, reports: str, checks: Path | None) -> None:
@@ -77,8 +82,14 @@ def triage(spark: SparkSession, source: str, output: str | None) -> None:
 
 
 def audit(spark: SparkSession, source: str, exports: str) -> None:
-    """Profile a delivery and count its structural, value and id defects."""
-    _deliver(audit_feeds(load_delivery(spark, source, typed=False), ExportFolder(spark, exports)))
+    """Profile every column of a delivery, declared or not, and count its structural, value and id defects."""
+    _deliver(audit_delivery(source, ExportFolder(spark, exports)))
+
+
+def scan(spark: SparkSession, source: str, tag: str | None, output: str | None) -> None:
+    """Read a folder's CSV files, or its XML files, without a declared schema: every column found, numbers typed."""
+    files = ListedFiles.of(FileSet.under(spark, source, r".*\.xml" if tag else r".*\.csv"))
+    _deliver(typed_records(FileScan(materialize(read_files(files, tag).rows)).records(strict=True)), output)
 
 
 def diagnose(spark: SparkSession, source: str, exports: str) -> None:
@@ -105,9 +116,10 @@ def load(spark: SparkSession, exports: str, tables: str) -> None:
     _announce(load_tables(candidates, TableStore(spark, tables)))
 
 
-def analyse(spark: SparkSession, tables: str, exports: str) -> None:
-    """Write the whole sales analysis of the published tables."""
-    _deliver(analyse_sales(TableStore(spark, tables).read(), ExportFolder(spark, exports)))
+def analyse(spark: SparkSession, tables: str, from_csv: bool, exports: str) -> None:
+    """Write the whole sales analysis of the published tables, or of their CSV exports."""
+    model = stored_exports(ExportFolder(spark, tables)) if from_csv else TableStore(spark, tables).read()
+    _deliver(analyse_sales(model, ExportFolder(spark, exports)))
 
 
 def facts(spark: SparkSession, tables: str, target: str, month: list[str]) -> None:
@@ -136,11 +148,11 @@ def query(spark: SparkSession, name: str, data: str, output: str | None) -> None
     _deliver(ready_made_queries()[name](spark, data), output)
 
 
-def ingest(spark: SparkSession, landing: str, target: str, every: str | None) -> None:
-    """Append the typed lines of CSV files to a table as the files land."""
+def ingest(spark: SparkSession, landing: str, target: str, every: str | None, output: str | None) -> None:
+    """Append the typed lines of CSV files to a table as the files land, and list the files that were refused."""
     job = FileIngest(spark, target)
     _run_stream(job, watch_files(spark, landing), every)
-    _deliver(job.rejected(landing))
+    _deliver(job.rejected(landing), output)
 
 
 def stream(spark: SparkSession, job: str, landing: str, target: str, every: str | None) -> None:

@@ -13,7 +13,7 @@ from tillbook.functions.money import percent, sum_or_zero
 from tillbook.functions.predicates import null_cells
 from tillbook.functions.sketches import estimated_distinct, frequent_values
 from tillbook.model import TEXT
-from tillbook.operators.duplicates import count_copies
+from tillbook.operators.duplicates import count_copies, set_apart
 from tillbook.operators.ordering import row_numbers
 from tillbook.operators.quantiles import bracket, cut_points
 from tillbook.operators.reshape import as_rows, stack, stack_labelled
@@ -38,21 +38,24 @@ def dimensions(df: DataFrame) -> DataFrame:
 
 
 def defects(df: DataFrame) -> DataFrame:
-    """Dimensions, null cells, surplus identical rows and distinct values of the first column, in one scan."""
-    key = df.columns[0]
-    per_key = (
-        count_copies(df, df.columns)
-        .groupBy(key)
-        .agg(*named(total="sum(copies)", nulls=f"sum(copies * {null_cells(df.columns)})", surplus="sum(copies - 1)"))
+    """Dimensions, null cells, surplus identical rows and distinct values of the first column.
+
+    Only the first column is shuffled, and whole rows are compared only where it repeats.
+    """
+    key = quoted(df.columns[0])
+    repeats = count_copies(set_apart(df, df.columns[:1]), df.columns).agg(
+        *named(surplus_rows=sum_or_zero("copies - 1")),
+        *named(surplus_keys=f"{sum_or_zero('copies', where=f'{key} IS NOT NULL')} - count(DISTINCT {key})"),
     )
+    totals = df.agg(*named(total="count(*)", nulls=sum_or_zero(null_cells(df.columns)), keys=f"count({key})"))
     figures = named(
         nombre_lignes=sum_or_zero("total"),
         nombre_colonnes=literal(len(df.columns)),
         valeurs_manquantes=sum_or_zero("nulls"),
-        doublons_complets=sum_or_zero("surplus"),
-        cles_distinctes=f"count({quoted(key)})",
+        doublons_complets=sum_or_zero("surplus_rows"),
+        cles_distinctes=f"{sum_or_zero('keys')} - {sum_or_zero('surplus_keys')}",
     )
-    return per_key.agg(*figures)
+    return stack([totals, repeats], fill_missing=True).agg(*figures)
 
 
 def null_counts(df: DataFrame) -> DataFrame:

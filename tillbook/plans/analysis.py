@@ -14,6 +14,12 @@ def _leader(sales: DataFrame, key: str) -> Column:
     return sales.orderBy(F.desc("chiffre_affaires"), key).limit(1).select(key).scalar()
 
 
+def stored_exports(exports: ExportFolder) -> Tables:
+    """The four tables as their CSV exports give them, parsed once for all the passes of an analysis."""
+    model = exports.read_model()
+    return dict(zip(model, materialize_all(*model.values()), strict=True))
+
+
 def sales_sections(model: Tables) -> dict[str, DataFrame]:
     """Every section of the analysis by name and in reading order, with the one-row ``headline``.
 

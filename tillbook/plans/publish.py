@@ -25,7 +25,7 @@ from tillbook.preparation.normalize import combine_feeds, conform_feeds
 from tillbook.quality.constraints import constraint_checks, enforce
 from tillbook.quality.standard import DOUBTFUL_LINES, checked_tables, standard_checks
 from tillbook.quality.suite import Check, QualityReport, run_suite
-from tillbook.session import materialize_all
+from tillbook.session import materialize_all, scratch_scope
 from tillbook.sources.delivery import load_delivery
 from tillbook.sources.exports import ExportFolder
 from tillbook.sources.reports import ReportArchive
@@ -96,7 +96,8 @@ def report_on_feeds(
     feeds: TypedFeeds, archive: ReportArchive, run_at: datetime | None = None, own_checks: Sequence[Check] = ()
 ) -> QualityReport:
     """Run the standard checks, then any of your own, on staged feeds and file the report. Nothing is published."""
-    report = run_suite(checked_tables(feeds), [*standard_checks(), *own_checks], run_at)
+    with scratch_scope(archive.spark):
+        report = run_suite(checked_tables(feeds), [*standard_checks(), *own_checks], run_at)
     _file_report(report, archive)
     return report
 
@@ -112,6 +113,10 @@ def publish_feeds(
 
     Args:
         own_checks: Checks on the four tables or on TRANSACTIONS that follow the standard ones in the report.
+
+    Raises:
+        ForeignFilesError: Before any table or export changes, if an export's folder holds other files.
+        ExportMismatchError: If an export does not read back with the shape of its table.
     """
     tables, checks = checked_tables(feeds), [*standard_checks(), *own_checks]
     report, constraints = run_suite(tables, checks + constraint_checks(DOUBTFUL_LINES), run_at).split(len(checks))
@@ -120,9 +125,12 @@ def publish_feeds(
     if not report.passed:
         return RunResult(report, report_path, candidates)
     enforce(constraints)
+    to.exports.require_replaceable(candidates)
     release = to.store.replace(candidates)
     logger.info("Published %s", release)
-    return RunResult(report, report_path, candidates, release, to.exports.write(candidates))
+    exports = to.exports.write(candidates)
+    to.exports.verify(candidates)
+    return RunResult(report, report_path, candidates, release, exports)
 
 
 def publish_files(

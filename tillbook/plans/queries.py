@@ -11,7 +11,7 @@ from tillbook.analytics.clients import client_sales, status_breakdown
 from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, PANIER, PRODUIT
 from tillbook.operators.profile import dimensions
 from tillbook.operators.reshape import for_each_table
-from tillbook.plans.analysis import analyse_sales
+from tillbook.plans.analysis import analyse_sales, stored_exports
 from tillbook.plans.inspection import audit_feed_structure, diagnose_feeds
 from tillbook.plans.publish import (
     Destinations,
@@ -26,8 +26,9 @@ from tillbook.plans.upsert import merge_carts, merge_clients
 from tillbook.quality.arrivals import month_end_reports
 from tillbook.quality.standard import checked_tables, standard_checks
 from tillbook.quality.suite import run_suite
-from tillbook.session import run_together, scratch_folder
+from tillbook.session import run_together, scratch_folder, scratch_scope
 from tillbook.sources.data_folder import DataFolder
+from tillbook.sources.exports import ExportFolder
 
 
 def _destinations(spark: SparkSession, target: str | None) -> Destinations:
@@ -37,13 +38,16 @@ def _destinations(spark: SparkSession, target: str | None) -> Destinations:
 def quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the 29 standard checks on the feeds, file the report, and return it as filed."""
     reports = _destinations(spark, target).reports
-    return reports.read(report_on_feeds(stage_feeds(DataFolder(spark, data_dir).raw_feeds()), reports).run_at)
+    with scratch_scope(spark):
+        report = report_on_feeds(stage_feeds(DataFolder(spark, data_dir).raw_feeds()), reports)
+    return reports.read(report.run_at)
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard checks tallied by status, with the gate's verdict. No report is filed."""
-    feeds = stage_feeds(DataFolder(spark, data_dir).raw_feeds())
-    return run_suite(checked_tables(feeds), standard_checks()).summary(spark)
+    with scratch_scope(spark):
+        feeds = stage_feeds(DataFolder(spark, data_dir).raw_feeds())
+        return run_suite(checked_tables(feeds), standard_checks()).summary(spark)
 
 
 def report_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -102,7 +106,9 @@ def feed_audit_structure(spark: SparkSession, data_dir: str, target: str | None
 
 def feed_diagnostics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sixteen tallies on the typed feeds, written with the offending rows behind each."""
-    return diagnose_feeds(stage_feeds(DataFolder(spark, data_dir).raw_feeds()), _destinations(spark, target).exports)
+    exports = _destinations(spark, target).exports
+    with scratch_scope(spark):
+        return diagnose_feeds(stage_feeds(DataFolder(spark, data_dir).raw_feeds()), exports)
 
 
 def sales_analysis_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -115,3 +121,11 @@ def sales_analysis_from_exports(spark: SparkSession, data_dir: str, target: str
     exports = _destinations(spark, target).exports
     reloaded = exports.read_model(exports.write(DataFolder(spark, data_dir).published_model(CLIENT, PANIER)))
     return status_breakdown(reloaded[CLIENT], client_sales(reloaded[PANIER].dropna(subset="cart_id")), buyers_only=True)
+
+
+def sales_report_from_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the whole sales analysis from the CSV exports of the published tables, and return its headline figures."""
+    exports = _destinations(spark, target).exports
+    exports.write(DataFolder(spark, data_dir).published_model())
+    with scratch_scope(spark):
+        return analyse_sales(stored_exports(exports), ExportFolder(spark, exports.path("analysis")))

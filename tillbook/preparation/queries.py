@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import CLIENT_FEED, INTERNAL, INTERNAL_FEED, LINE_FEED, LINE_NO, PRODUIT
+from tillbook.model import CLIENT_FEED, INTERNAL, INTERNAL_FEED, LINE_FEED, LINE_NO, PANIER, PRODUIT
 from tillbook.operators.profile import defects
-from tillbook.operators.reshape import for_each_table
+from tillbook.operators.reshape import stack_labelled
 from tillbook.preparation import prices
 from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, cart_headers, normalize, tag_source
+from tillbook.session import materialize, run_each
 from tillbook.sources.data_folder import DataFolder
 
 
@@ -38,7 +39,9 @@ def extract_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimensions and basic defects of the four tables that the feeds normalise into."""
-    return for_each_table(normalize(DataFolder(spark, data_dir).typed_feeds()), defects)
+    model = normalize(DataFolder(spark, data_dir).typed_feeds())
+    model[PANIER] = materialize(model[PANIER])
+    return stack_labelled(run_each(spark, lambda table: defects(model[table]), model), "table_name")
 
 
 def catalog_lookup_guarded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Sixteen tallies on the typed feeds before normalisation, each with the rows behind it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import literal, named
 from tillbook.functions.money import LENIENT
 from tillbook.functions.predicates import count_true
 from tillbook.model import (
@@ -19,12 +23,14 @@ from tillbook.model import (
 from tillbook.operators.duplicates import rows_with_doubtful_key
 from tillbook.preparation.normalize import as_product_feed
 from tillbook.quality import conditions, rules
-from tillbook.quality.evaluation import list_offenders, tally
+from tillbook.quality.evaluation import count_and_list
 from tillbook.quality.rules import Rule
-from tillbook.quality.scopes import BROKEN_RULE, Groups
+from tillbook.quality.scopes import BROKEN_RULE, CONFLICTS
 from tillbook.quality.standard import DOUBTFUL_LINES
+from tillbook.session import run_each, small_table
 
 _FEED_OF_TABLE = {CLIENT: CLIENT_FEED, PRODUIT: INTERNAL_FEED, TRANSACTIONS: LINE_FEED}
+_WITH_NULLS = "columns_with_nulls"
 
 
 def diagnostic_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
@@ -72,24 +78,35 @@ def _metrics() -> dict[str, list[tuple[str, Rule]]]:
     }
 
 
-def diagnostic_tallies(tables: Tables) -> DataFrame:
-    """One row per ``metric``. A metric ending in ``_valid`` is 1 for a sound key and 0 otherwise."""
-    entries = [metric for metrics in _metrics().values() for metric in metrics]
-    for table, feed in _FEED_OF_TABLE.items():
-        affected_columns = count_true(f"bool_or({name} IS NULL)" for name in feed.columns)
-        entries.append(("columns_with_nulls", Rule(Groups(table, ()), affected_columns)))
-    figure = "if(endswith(metric, '_valid'), bigint(nombre = 0), nombre)"
-    return tally(tables, entries, ["metric"]).selectExpr("metric", f"{figure} AS nombre")
+class Diagnosis(NamedTuple):
+    """What the diagnostic rules found. Each rule is evaluated once, for its tally and its rows alike.
 
+    Attributes:
+        tallies: One row per ``metric``. A metric ending in ``_valid`` is 1 for a sound key and 0 otherwise.
+        listings: For CLIENT, PRODUIT and TRANSACTIONS, the offending rows, each with the ``metric`` that it counts
+            in. A cart is listed with all its lines, and a line that conflicts with the catalogue with its number
+            of ``conflicts``, which is what it adds to the tally.
+    """
 
-def diagnostic_listings(tables: Tables) -> dict[str, DataFrame]:
-    """For CLIENT, PRODUIT and TRANSACTIONS, the offending rows, each with the ``metric`` that it counts in.
+    tallies: DataFrame
+    listings: dict[str, DataFrame]
 
-    They come from the same rules as the tallies. A cart is listed with all its lines, and a line that
-    conflicts with the catalogue with its number of ``conflicts``, which is what it adds to the tally.
-    """
-    listings = {}
-    for table, metrics in _metrics().items():
-        incomplete = ("columns_with_nulls", rules.missing_cells(table, _FEED_OF_TABLE[table].columns))
-        listings[table] = list_offenders(tables, [incomplete, *metrics]).withColumnRenamed(BROKEN_RULE, "metric")
-    return listings
+
+def diagnose(tables: Tables) -> Diagnosis:
+    """Run the diagnostic rules on ``diagnostic_tables``."""
+    spark, metrics = tables[TRANSACTIONS].sparkSession, _metrics()
+
+    def inspect(table: str) -> tuple[DataFrame, DataFrame]:
+        columns = _FEED_OF_TABLE[table].columns
+        counts, listing = count_and_list(tables, [(_WITH_NULLS, rules.missing_cells(table, columns)), *metrics[table]])
+        affected = count_true(f"bool_or({name} IS NULL)" for name in columns)
+        with_nulls = tables[table].agg(*named(**{BROKEN_RULE: literal(_WITH_NULLS), CONFLICTS: affected}))
+        counts = stack([counts.where(F.col(BROKEN_RULE) != _WITH_NULLS), with_nulls])
+        return counts, listing.withColumnRenamed(BROKEN_RULE, "metric")
+
+    found = run_each(spark, inspect, metrics)
+    totals = {name: 0 for named_rules in metrics.values() for name, _ in named_rules}
+    totals |= stack(counts for counts, _ in found.values()).groupBy(BROKEN_RULE).sum(CONFLICTS).collect()
+    figures = ((name, int(total == 0) if name.endswith("_valid") else total) for name, total in totals.items())
+    tallies = small_table(spark, figures, "metric string, nombre bigint")
+    return Diagnosis(tallies, {table: listing for table, (_, listing) in found.items()})

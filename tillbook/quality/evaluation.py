@@ -1,7 +1,7 @@
 """Run many rules at once. A set of rules costs one pass per scope, rather than one per rule."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +9,8 @@ from tillbook.functions.money import sum_or_zero
 from tillbook.model import Tables
 from tillbook.operators.reshape import stack
 from tillbook.quality.rules import Rule
-from tillbook.quality.scopes import Scope
-from tillbook.session import run_each, small_table
+from tillbook.quality.scopes import BROKEN_RULE, CONFLICTS, Pairs, Scope, measure_pairs_together
+from tillbook.session import materialize, run_each, small_table
 
 
 def _session(tables: Tables) -> SparkSession:
@@ -18,17 +18,25 @@ def _session(tables: Tables) -> SparkSession:
 
 
 def count_anomalies(tables: Tables, rules: Iterable[Rule]) -> dict[Rule, int]:
-    """Count each rule's anomalies now. The scopes run side by side, and each hands back one row of totals."""
-    by_scope: dict[Scope, list[Rule]] = defaultdict(list)
-    for rule in rules:
-        by_scope[rule.scope].append(rule)
+    """Count each rule's anomalies now. The passes run side by side, and each hands back one row of totals.
 
-    def count(scope: Scope) -> dict[Rule, int]:
-        counts = {f"_anomalies_{number}": f"bigint({rule.anomalies})" for number, rule in enumerate(by_scope[scope])}
-        totals = scope.measure(tables, counts).selectExpr(*map(sum_or_zero, counts)).first()
-        return dict(zip(by_scope[scope], totals, strict=True))
+    Rules with one scope share a pass, and so do all that compare one table with others by one key.
+    """
+    passes: dict[Hashable, dict[Rule, str]] = defaultdict(dict)
+    for number, rule in enumerate(rules):
+        scope = rule.scope
+        passes[(scope.table, scope.key) if isinstance(scope, Pairs) else scope][rule] = f"_anomalies_{number}"
+
+    def count(shared: Hashable) -> dict[Rule, int]:
+        figures: dict[Scope, dict[str, str]] = defaultdict(dict)
+        for rule, column in passes[shared].items():
+            figures[rule.scope][column] = f"bigint({rule.anomalies})"
+        scope, *others = figures
+        units = measure_pairs_together(tables, figures) if others else scope.measure(tables, figures[scope])
+        totals = units.selectExpr(*map(sum_or_zero, passes[shared].values())).first()
+        return dict(zip(passes[shared], totals, strict=True))
 
-    counted = run_each(_session(tables), count, by_scope)
+    counted = run_each(_session(tables), count, passes)
     return {rule: total for totals in counted.values() for rule, total in totals.items()}
 
 
@@ -46,14 +54,34 @@ def tally(tables: Tables, entries: Sequence[tuple], labels: Sequence[str], count
     return small_table(_session(tables), ((*texts, total) for texts, total in totals.items()), schema)
 
 
+def _by_scope(rules: Iterable[tuple[str, Rule]]) -> dict[Scope, dict[str, str]]:
+    by_scope = defaultdict(dict)
+    for name, rule in rules:
+        by_scope[rule.scope][name] = rule.anomalies
+    return by_scope
+
+
 def list_offenders(tables: Tables, rules: Iterable[tuple[str, Rule]]) -> DataFrame:
     """The rows behind the anomalies of named rules, once per rule, with its name as ``broken_rule``.
 
     A group is listed with all its rows. A row that conflicts with another table is listed with its
     number of ``conflicts``, so a listing never outgrows its table by more than the number of rules.
     """
-    by_scope: dict[Scope, dict[str, str]] = defaultdict(dict)
-    for name, rule in rules:
-        by_scope[rule.scope][name] = rule.anomalies
-    listed = run_each(_session(tables), lambda scope: scope.offenders(tables, by_scope[scope]), by_scope)
-    return stack(listed.values(), fill_missing=True)
+    by_scope = _by_scope(rules)
+
+    def offenders(scope: Scope) -> DataFrame:
+        return scope.offenders(tables, scope.findings(tables, by_scope[scope]))
+
+    return stack(run_each(_session(tables), offenders, by_scope).values(), fill_missing=True)
+
+
+def count_and_list(tables: Tables, rules: Iterable[tuple[str, Rule]]) -> tuple[DataFrame, DataFrame]:
+    """Evaluate named rules once for both their counts and ``list_offenders``.
+
+    Returns:
+        Rows of ``broken_rule`` and ``conflicts``, which add up to each name's anomalies; and the listing.
+    """
+    by_scope = _by_scope(rules)
+    findings = run_each(_session(tables), lambda scope: materialize(scope.findings(tables, by_scope[scope])), by_scope)
+    listing = stack((scope.offenders(tables, found) for scope, found in findings.items()), fill_missing=True)
+    return stack(found.select(BROKEN_RULE, CONFLICTS) for found in findings.values()), listing

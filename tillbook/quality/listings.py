@@ -16,7 +16,7 @@ from tillbook.operators.duplicates import count_copies, repeated_rows, rows_with
 from tillbook.operators.joins import count_unknown_keys, flag_unknown, lookup
 from tillbook.operators.ordering import row_numbers, sorted_rows
 from tillbook.operators.quantiles import cumulative_counts, lower_quantile
-from tillbook.operators.reshape import as_rows, flagged, stack_labelled
+from tillbook.operators.reshape import as_rows, as_rows, flagged, stack_labelled
 from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, as_product_feed
 from tillbook.quality import conditions
 from tillbook.session import materialize
@@ -92,9 +92,10 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def miscalculated_lines(lines: DataFrame, tolerance: Tolerance = LENIENT) -> DataFrame:
     """The lines whose total is not quantity times unit price, beside that product."""
-    return lines.where(conditions.bad_line_total(tolerance)).select(
-        *_LINE_IDS, "amount", "price", "products_price", *named(products_price_calcule=conditions.COMPUTED_LINE_TOTAL)
-    )
+    # Spark moves no filter below a generator, so the test uses the typed values instead of typing them again.
+    typed = lines.select(as_rows([{name: name for name in (*_LINE_IDS, "amount", "price", "products_price")}]))
+    wrong = typed.where(conditions.bad_line_total(tolerance))
+    return wrong.select("*", *named(products_price_calcule=conditions.COMPUTED_LINE_TOTAL))
 
 
 def lines_of_inconsistent_carts(lines: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import literal, named
+from tillbook.functions.expressions import literal, named, quoted
 from tillbook.model import Tables
-from tillbook.operators.comparisons import RangeTest, count_per_fact, count_per_key
+from tillbook.operators.comparisons import COUNTS, RangeTest, count_per_fact, count_per_key
 from tillbook.operators.joins import count_unknown_keys, lookup
-from tillbook.operators.reshape import as_rows
+from tillbook.operators.reshape import as_rows, stack
 
 # The column in which a listed row names the rule that it breaks.
 BROKEN_RULE = "broken_rule"
-# For a rule on pairs, the number of the other table's rows that a listed row conflicts with.
+# A finding's anomalies. For a rule on pairs, these are the other table's rows that a listed row conflicts with.
 CONFLICTS = "conflicts"
 
 
@@ -29,18 +29,20 @@ class Scope(ABC):
     def measure(self, tables: Tables, figures: Mapping[str, str]) -> DataFrame:
         """One row per unit, with the given SQL expressions under their names."""
 
-    @abstractmethod
-    def offenders(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
-        """The rows of each unit, once for every named count that is above zero there, with its name."""
-
+    def findings(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
+        """Each unit once for every named count that is above zero there, with that name and that count."""
+        counts = {f"_count_{number}": count for number, count in enumerate(anomalies.values())}
+        units = self.measure(tables, counts)
+        return _once_per_broken_rule(units, dict(zip(anomalies, counts, strict=True))).drop(*counts)
 
-def _name_broken_rules(anomalies: Mapping[str, str]) -> dict[str, str]:
-    names = (f"if(bigint({count}) > 0, {literal(name)}, NULL)" for name, count in anomalies.items())
-    return {BROKEN_RULE: f"array({', '.join(names)})"}
+    @abstractmethod
+    def offenders(self, tables: Tables, findings: DataFrame) -> DataFrame:
+        """The rows behind ``findings``, each with the name of its rule."""
 
 
-def _once_per_broken_rule(units: DataFrame) -> DataFrame:
-    return units.withColumn(BROKEN_RULE, F.explode(BROKEN_RULE)).dropna(subset=BROKEN_RULE)
+def _once_per_broken_rule(units: DataFrame, anomalies: Mapping[str, str]) -> DataFrame:
+    verdicts = as_rows({BROKEN_RULE: literal(name), CONFLICTS: f"bigint({count})"} for name, count in anomalies.items())
+    return units.select("*", verdicts).where(F.col(CONFLICTS) > 0)
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,8 @@ class Rows(Scope):
     def measure(self, tables: Tables, figures: Mapping[str, str]) -> DataFrame:
         return tables[self.table].select("*", *named(**figures))
 
-    def offenders(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
-        return _once_per_broken_rule(self.measure(tables, _name_broken_rules(anomalies)))
+    def offenders(self, tables: Tables, findings: DataFrame) -> DataFrame:
+        return findings.drop(CONFLICTS)
 
 
 @dataclass(frozen=True)
@@ -63,9 +65,8 @@ class Groups(Scope):
     def measure(self, tables: Tables, figures: Mapping[str, str]) -> DataFrame:
         return tables[self.table].groupBy(*self.keys).agg(*named(**figures))
 
-    def offenders(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
-        groups = _once_per_broken_rule(self.measure(tables, _name_broken_rules(anomalies)))
-        return lookup(tables[self.table], groups, self.keys, "inner", match_null=True)
+    def offenders(self, tables: Tables, findings: DataFrame) -> DataFrame:
+        return lookup(tables[self.table], findings.drop(CONFLICTS), self.keys, "inner", match_null=True)
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,8 @@ class UnknownKeys(Scope):
         parents = tables[self.parent].select(self.parent_key).toDF(self.key)
         return count_unknown_keys(tables[self.table], parents, self.key).select(self.key, *named(**figures))
 
-    def offenders(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
-        keys = _once_per_broken_rule(self.measure(tables, _name_broken_rules(anomalies)))
-        return lookup(tables[self.table], keys, self.key, "inner", match_null=True)
+    def offenders(self, tables: Tables, findings: DataFrame) -> DataFrame:
+        return lookup(tables[self.table], findings.drop(CONFLICTS), self.key, "inner", match_null=True)
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,26 @@ class Pairs(Scope):
     def measure(self, tables: Tables, figures: Mapping[str, str]) -> DataFrame:
         return count_per_key(tables[self.table], tables[self.other], self.key, self.test).select(*named(**figures))
 
-    def offenders(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
-        rows = tables[self.table]
-        findings = as_rows({BROKEN_RULE: literal(name), CONFLICTS: count} for name, count in anomalies.items())
-        counted = count_per_fact(rows, tables[self.other], self.key, self.test)
-        return counted.select(*rows.columns, findings).where(F.col(CONFLICTS) > 0)
+    def findings(self, tables: Tables, anomalies: Mapping[str, str]) -> DataFrame:
+        counted = count_per_fact(tables[self.table], tables[self.other], self.key, self.test)
+        return _once_per_broken_rule(counted, anomalies).drop(*COUNTS)
+
+    def offenders(self, tables: Tables, findings: DataFrame) -> DataFrame:
+        return findings
+
+
+def measure_pairs_together(tables: Tables, figures: Mapping[Pairs, Mapping[str, str]]) -> DataFrame:
+    """``measure`` several scopes of one table and key in one pass. A figure is null outside its own scope."""
+    keyed = {scope: f"struct({quoted(scope.key)} AS value, {number} AS scope)" for number, scope in enumerate(figures)}
+    values = as_rows({"key": key, "value": f"bigint({scope.test.value})"} for scope, key in keyed.items())
+    ranges = stack(
+        tables[scope.other].select(*named(key=key, low=f"bigint({scope.test.low})", high=f"bigint({scope.test.high})"))
+        for scope, key in keyed.items()
+    )
+    facts = tables[next(iter(figures)).table].select(values)
+    own = {
+        name: f"if(key.scope = {number}, {figure}, NULL)"
+        for number, scope in enumerate(figures)
+        for name, figure in figures[scope].items()
+    }
+    return count_per_key(facts, ranges, "key", RangeTest("value", "low", "high")).select(*named(**own))

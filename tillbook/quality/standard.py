@@ -22,8 +22,8 @@ DOUBTFUL_LINES = "DOUBTFUL_LINES"
 def checked_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
     """The tables that the standard checks refer to, from staged feeds: the model, and a few views of the feeds.
 
-    The lines are shuffled by cart only once. The pass that takes each cart's header also notes what its lines
-    add up to and disagree on, so PANIER has those columns beside the model's.
+    The pass that takes each cart's header also notes what its lines add up to and disagree on, so PANIER has those
+    columns beside the model's. The checks of references and of repeated products shuffle ids alone.
     """
     model = normalize(feeds)
     carts = cart_headers(feeds.lines, computed_total=conditions.COMPUTED_CART_TOTAL, **conditions.CART_DISAGREEMENTS)
