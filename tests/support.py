@@ -71,8 +71,8 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 def run_duckdb(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in ARROW_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -9,6 +9,9 @@ from tillbook.cross_check import cross_check_sql
 from tillbook.registry import ready_made_queries
 
 QUERIES = ready_made_queries()
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
 
 # The queries that describe their input even when it is empty, with the number of rows that takes.
 ROWS_WITHOUT_INPUT = {
@@ -33,6 +36,7 @@ ROWS_WITHOUT_INPUT = {
     "report_summary": 1,
     "revenue_overall": 1,
     "sales_analysis_report": 1,
+    "sales_report_from_exports": 1,
     "table_dimensions": 8,
 }
 
@@ -51,8 +55,10 @@ def test_query_matches_its_sql(spark, request, name, folder):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+def test_query_accepts_empty_tables_and_keeps_its_types(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+    rows = result.collect()
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
     counts = ("nombre", "nombre_lignes", "nb_lignes", "nombre_anomalies", "nombre_paniers", "violations")
     for row in rows:
