@@ -1,6 +1,6 @@
 """Look into the feeds without publishing them: the first audit, and the diagnostic run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillbook.model import FeedRows, TypedFeeds
 from tillbook.operators.reshape import stack_labelled
@@ -8,10 +8,9 @@ from tillbook.profiling.feeds import feed_columns, feed_dimensions
 from tillbook.quality.audit import audit_ids, audit_structure, audit_values
 from tillbook.quality.diagnostics import diagnose, diagnostic_tables
 from tillbook.session import materialize, run_each, run_together
-from tillbook.sources.delivery import find_feeds, list_delivery, read_feed, read_files
+from tillbook.sources.delivery import list_delivery, read_files, store_delivery
 from tillbook.sources.exports import ExportFolder
 from tillbook.sources.inference import profile_cells
-from tillbook.sources.scan import FileScan
 
 
 def audit_feed_structure(raw: FeedRows, out: ExportFolder) -> DataFrame:
@@ -31,27 +30,20 @@ def audit_feeds(raw: FeedRows, out: ExportFolder) -> DataFrame:
     return audit_feed_structure(raw, out)
 
 
-def discover_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Profile every column that the readable files of a folder's feeds have, whether or not it is declared.
-
-    Raises:
-        MissingFeedsError: If the folder has no file of any feed.
-    """
-    files = find_feeds(spark, source) or list_delivery(spark, source)
-    records = run_each(spark, lambda feed: materialize(read_files(files[feed], feed.record_tag).records()), files)
-    return stack_labelled({feed.name: profile_cells(records[feed], feed.columns) for feed in files}, "feed")
-
-
 def audit_delivery(source: str, out: ExportFolder) -> DataFrame:
     """Audit a delivery as it is: a column that is missing is null, and a faulty file is listed and gives no records.
 
-    Beside ``audit_feeds`` this writes the state of each file, and the profile of all the columns really found.
+    Beside ``audit_feeds`` this writes the state of each file, and the profile of every column that the files
+    really have, declared or not, with its inferred type.
     """
-    scans = {feed: read_feed(listed, feed) for feed, listed in list_delivery(out.spark, source).items()}
-    stored = run_each(out.spark, lambda feed: FileScan(materialize(scans[feed].rows)), scans)
-    files = stack_labelled({feed.name: scan.files() for feed, scan in stored.items()}, "feed")
-    out.write({"files": files, "found_columns": discover_columns(out.spark, source)})
-    return audit_feeds({feed: scan.records().select(feed.columns) for feed, scan in stored.items()}, out)
+    spark = out.spark
+    files = list_delivery(spark, source)
+    scans = store_delivery(spark, files, typed=False)
+    cells = run_each(spark, lambda feed: materialize(read_files(files[feed], feed.record_tag).records()), files)
+    states = stack_labelled({feed.name: scans[feed].files() for feed in files}, "feed")
+    columns = stack_labelled({feed.name: profile_cells(cells[feed], feed.columns) for feed in files}, "feed")
+    out.write({"files": states, "found_columns": columns})
+    return audit_feeds({feed: scan.records().drop("file", "record_no") for feed, scan in scans.items()}, out)
 
 
 def diagnose_feeds(feeds: TypedFeeds, out: ExportFolder) -> DataFrame:

@@ -4,7 +4,7 @@ A delivery must be complete before it is read. Its list of files is a table like
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +77,7 @@ def read_feed(listed: ListedFiles, feed: Feed, whole_file_bytes: int = WHOLE_FIL
     return read_files(listed, feed.record_tag, feed.columns, whole_file_bytes)
 
 
-def find_feeds(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
-    """The files of each feed that has any: those that match its pattern, and all in a sub-folder of its name."""
+def _find_feeds(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
     if not exists(spark, folder):
         return {}
     listing = materialize(FileSet.under(spark, folder).listing())
@@ -94,12 +93,12 @@ def find_feeds(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
 
 
 def list_delivery(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
-    """``find_feeds`` for a folder that must have all four.
+    """The files of each feed: those that match its pattern, and all files in a sub-folder of its name.
 
     Raises:
         MissingFeedsError: Naming every feed that has no file.
     """
-    files = find_feeds(spark, folder)
+    files = _find_feeds(spark, folder)
     absent = [f"{feed.name} ({feed.file_pattern})" for feed in FEEDS if feed not in files]
     if absent:
         raise MissingFeedsError(f"Feeds without a file in {folder}: {', '.join(absent)}.")
@@ -112,6 +111,17 @@ def _with_line_no(rows: DataFrame, listing: DataFrame) -> DataFrame:
     return attach(rows, order, "file").withColumn(LINE_NO, line_no).drop("place")
 
 
+def store_delivery(spark: SparkSession, files: Mapping[Feed, ListedFiles], typed: bool) -> dict[Feed, FileScan]:
+    """Read each feed's files once, faulty ones included, and store their records and their states."""
+
+    def store(feed: Feed) -> FileScan:
+        scan = read_feed(files[feed], feed)
+        rows = (scan.typed(feed.schema) if typed else scan).rows
+        return FileScan(materialize(_with_line_no(rows, files[feed].listing) if feed is LINE_FEED else rows))
+
+    return run_each(spark, store, files)
+
+
 def load_delivery(spark: SparkSession, folder: str, typed: bool = True) -> FeedRows:
     """Read a delivery in one pass and store its records, with their declared types or as text.
 
@@ -122,14 +132,7 @@ def load_delivery(spark: SparkSession, folder: str, typed: bool = True) -> FeedR
         MissingFeedsError: Before anything is read, if a feed has no file.
         UnreadableFilesError: If a file is empty or malformed, or lacks a column.
     """
-    files = list_delivery(spark, folder)
-
-    def store(feed: Feed) -> FileScan:
-        scan = read_feed(files[feed], feed)
-        rows = (scan.typed(feed.schema) if typed else scan).rows
-        return FileScan(materialize(_with_line_no(rows, files[feed].listing) if feed is LINE_FEED else rows))
-
-    scans = run_each(spark, store, FEEDS)
+    scans = store_delivery(spark, list_delivery(spark, folder), typed)
     require_sound_files(stack(scan.files() for scan in scans.values()))
     return {feed: scan.records().drop("file", "record_no") for feed, scan in scans.items()}
 
