@@ -36,7 +36,7 @@ def _score_every_product(sales: list[tuple]) -> dict[str, list[float]]:
 
     def score(owned: set[str], offer: str) -> float:
         chance = in_carts[offer] / len(carts)
-        pulls = [(together[own, offer] - chance * in_carts[own]) / (in_carts[own] + 10) for own in owned]
+        pulls = [together[own, offer] / in_carts[own] - chance for own in owned]
         return buyers[offer] / buyers.total() + sum(pull for pull in pulls if pull > 0) / len(owned)
 
     return {client: [score(owned, offer) for offer in buyers.keys() - owned] for client, owned in bought.items()}

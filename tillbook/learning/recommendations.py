@@ -23,8 +23,6 @@ from tillbook.operators.ordering import running_totals, top_k_per_group
 from tillbook.operators.reshape import as_rows, stack
 from tillbook.session import materialize, materialize_all, run_together
 
-# Added to a product's number of carts, so that a few coincidences make no strong pull.
-_SHRINKAGE = 10
 # Pulls are summed as whole billionths, so that the order of summation cannot reorder close scores.
 _UNIT = 10**9
 # The least pull that each search follows. The last follows all, so these order the work and never change an offer.
@@ -54,7 +52,7 @@ def _learn_pulls(sales: DataFrame) -> DataFrame:
         {
             "product_id": f"item_{source}",
             "offer": f"item_{target}",
-            "pull": f"bigint({beyond_chance} / (support_{source} + {_SHRINKAGE}) * {_UNIT})",
+            "pull": f"bigint(try_divide({beyond_chance}, support_{source}) * {_UNIT})",
         }
         for source, target in ("ab", "ba")
     )
