@@ -80,3 +80,11 @@ def run_duckdb(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
 def executed_plan(df: DataFrame) -> str:
     """The physical plan; after an action on the frame, the one that adaptive execution ended with."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_what_the_executor_holds(spark) -> None:
+    """Forget all shuffle output and all cached rows."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, lose_what_the_executor_holds
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.components import connected_components
 from tillbook.operators.ordering import row_numbers
@@ -17,13 +17,6 @@ JOBS = {
 }
 
 
-def _lose_what_the_executor_holds(spark) -> None:
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_job_survives_the_loss_of_its_executor(spark, monkeypatch, job):
     rows = spark.range(60).selectExpr("id div 3 AS basket", "id * id % 47 AS item")
@@ -31,7 +24,7 @@ def test_job_survives_the_loss_of_its_executor(spark, monkeypatch, job):
 
     def write_then_lose_the_executor(writer, path):
         write(writer, path)
-        _lose_what_the_executor_holds(spark)
+        lose_what_the_executor_holds(spark)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_the_executor)
     assert bag(JOBS[job](rows)) == expected
