@@ -23,7 +23,6 @@ from tillbook.model import (
 )
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack_labelled
-from tillbook.session import materialize
 
 _MONTH_FOLDER = re.compile(r"mois=(\d{4}-\d\d|__HIVE_DEFAULT_PARTITION__)")
 _PART = re.compile(r"part-\d+-.*\.parquet")
@@ -64,18 +63,21 @@ def write_sales_facts(model: Tables, path: str, months: Sequence[str] = ()) -> N
         ValueError: If a month is not spelt ``yyyy-MM``.
     """
     facts = sales_facts(model)
-    spark, folders = facts.sparkSession, {month: f"mois={month}" for month in months}
-    if not all(map(_MONTH_FOLDER.fullmatch, folders.values())):
+    spark, named = facts.sparkSession, [f"mois={month}" for month in months]
+    if not all(map(_MONTH_FOLDER.fullmatch, named)):
         raise ValueError(f"Months are spelt yyyy-MM, unlike some of {list(months)}.")
     require_only(spark, path, _MONTH_FOLDER)
-    for folder in folders.values() or filter(_MONTH_FOLDER.fullmatch, list_names(spark, path)):
-        require_only(spark, f"{path}/{folder}", _PART)
-    if not months:
-        facts.write.partitionBy("mois").option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
-        return
-    chosen = materialize(facts.where(F.col("mois").isin(*months)))
-    for month, folder in folders.items():
-        chosen.where(F.col("mois") == month).drop("mois").write.mode("overwrite").parquet(f"{path}/{folder}")
+    folders = [f"{path}/{name}" for name in named or filter(_MONTH_FOLDER.fullmatch, list_names(spark, path))]
+    for folder in folders:
+        require_only(spark, folder, _PART)
+    old_files = {folder: list_names(spark, folder) for folder in folders}
+
+    chosen = facts.where(F.col("mois").isin(*months)) if months else facts
+    chosen.write.partitionBy("mois").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    # That write replaces only the months that have rows, and always under new file names.
+    for folder, names in old_files.items():
+        if names and names == list_names(spark, folder):
+            facts.drop("mois").limit(0).write.mode("overwrite").parquet(folder)
 
 
 def read_sales_facts(spark: SparkSession, path: str) -> DataFrame:
