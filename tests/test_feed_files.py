@@ -332,3 +332,9 @@ def test_thousands_of_small_files_keep_their_order(spark, tmp_path):
         write_feed_file(tmp_path / f"transactions_{trsx_id}.csv", LINE_FEED, [line | {"trsx_id": trsx_id}])
     loaded = load_delivery(spark, write_delivery(tmp_path, shop))[LINE_FEED]
     assert [line.trsx_id for line in loaded.orderBy("line_no").collect()] == ids
+
+
+def test_xml_of_many_chunks_is_judged_as_a_small_file_is(spark, tmp_path):
+    records = "".join(f"<Row><a>{n}</a><!--</Row>--><b><![CDATA[</Row>é]]></b></Row >" for n in range(50_000))
+    files, by_path = _on_disk(spark, tmp_path, [f"<R>{records}</R>", f"<R>{records}</R></Row>"])
+    assert bag(read_feed(files, XML, whole_file_bytes=2**20).rows) == bag(expected_rows(by_path, XML))

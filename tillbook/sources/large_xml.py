@@ -8,7 +8,8 @@ wrapped in the file's own opening and closing tags. The file is well-formed exac
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +38,7 @@ _MARKUP = re.compile(
           )""",
     re.DOTALL | re.VERBOSE,
 )
+_CHUNK_BYTES = 2**20
 _STEPS = {"start": 1, "end": -1}
 _PLACE = {"file": pa.string(), "block": pa.int64(), "serial": pa.int64()}
 _SUMMARY = pa.struct({"opener": pa.string(), "change": pa.int64(), "lowest": pa.int64(), "highest": pa.int64()})
@@ -60,20 +62,25 @@ def _summary(data: bytes) -> dict:
     return {"opener": opener, "change": depths[-1], "lowest": lowest, "highest": highest}
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One chunk for the pieces that a batch has of one block, with the ``<`` put back in front of all but the first."""
-    begun = set()
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The ``data`` of the pieces that each batch has of each block, with ``<`` put back between the pieces."""
     for batch in batches:
         pieces = pa.Table.from_batches([batch]).group_by(["file", "size", "block"], use_threads=False)
-        chunks = pieces.aggregate([("serial", "min"), ("piece", "list")]).rename_columns({"serial_min": "serial"})
-        joined = pc.binary_join(chunks["piece_list"], b"<").to_pylist()
-        for chunk, data in zip(chunks.drop_columns("piece_list").to_pylist(), joined, strict=True):
-            if chunk["block"] or chunk["file"] in begun:
-                data = b"<" + data
-            else:
-                begun.add(chunk["file"])
+        stretches = pieces.aggregate([("serial", "min"), ("piece", "list")]).sort_by("serial_min")
+        data = pc.binary_join(stretches["piece_list"], b"<")
+        yield from stretches.drop_columns("piece_list").append_column("data", data).to_pylist()
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block as chunks of bounded size, with one summary for each way in which a chunk can start."""
+    for (file, size, block), stretches in groupby(_stretches(batches), itemgetter("file", "size", "block")):
+        for serial, first in enumerate(stretches):
+            data = b"<" + first["data"] if block or serial else first["data"]
+            while len(data) < _CHUNK_BYTES and (following := next(stretches, None)):
+                data += b"<" + following["data"]
             cases = [_summary(opener + data) for opener in _OPENERS.values()]
-            yield pa.RecordBatch.from_pylist([chunk | {"data": data, "cases": cases}], _CHUNKS)
+            chunk = {"file": file, "block": block, "serial": serial, "size": size, "data": data, "cases": cases}
+            yield pa.RecordBatch.from_pylist([chunk], _CHUNKS)
 
 
 def _chunks(files: FileSet) -> DataFrame:
@@ -91,18 +98,20 @@ def _settle(summaries: pa.Table) -> pa.Table:
 
     A file that does not end outside all markup gets a ``last`` part of -1: it is malformed without being parsed.
     """
-    chunks, starts = summaries.sort_by([("block", "ascending"), ("serial", "ascending")]).to_pylist(), []
+    chunks, starts = summaries.sort_by([("block", "ascending"), ("serial", "ascending")]), []
     # Markup is found by its ASCII bytes, so a file in UTF-16 stays in one part.
-    opener, depth, part, is_wide = "text", 0, 0, chunks[0]["looks_wide"]
-    for chunk in chunks:
-        case = chunk["cases"][list(_OPENERS).index(opener)]
+    opener, depth, part, is_wide = "text", 0, 0, chunks["looks_wide"][0].as_py()
+    for cases in chunks["cases"]:
+        case = cases[list(_OPENERS).index(opener)].as_py()
         cut = not is_wide and case["lowest"] <= 1 - depth <= case["highest"]
-        starts.append(chunk | {"opener": opener, "depth": depth, "part": part, "cut": cut})
+        starts.append((part, opener, depth, cut))
         opener, depth, part = case["opener"], depth + case["change"], part + cut
-    lost = chunks[0]["size"] - sum(chunk["bytes"] for chunk in chunks)
+    lost = chunks["size"][0].as_py() - pc.sum(chunks["bytes"]).as_py()
     ends_well = (is_wide or (opener, depth) == ("text", 0)) and lost not in _BYTES_LOST_WITH_A_FINAL_SEPARATOR
-    settled = [start | {"last": part} for start in starts] if ends_well else [starts[0] | {"last": -1}]
-    return pa.Table.from_pylist(settled, _STARTS)
+    parts, *states = zip(*starts, strict=True)
+    last = [part if ends_well else -1] * len(parts)
+    settled = pa.table([*chunks.select(list(_PLACE)).columns, parts, last, *states], schema=_STARTS)
+    return settled if ends_well else settled.slice(0, 1)
 
 
 def _first_gap(data: bytes, opener: bytes, depth: int) -> tuple[int, bytes]:
