@@ -11,6 +11,7 @@ shards then compare one 128-bit hash per distinct window.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,34 +80,42 @@ def _doubtful_pieces(texts: DataFrame, length: int, part_bytes: int) -> DataFram
     return store(lookup(pieces.drop("uses"), repeated.drop("all_uses"), "anchor", "inner"))
 
 
-def _repeats_in_part(rows: pa.Table, length: int) -> pa.Table:
-    """The spans that repeat within one part, and each distinct window of a sharded anchor with its hash."""
-    text_no, first, anchor = (rows[name].to_numpy() for name in ("text_no", "first", "anchor"))
-    pieces, sharded = rows["piece"].combine_chunks(), rows["sharded"].to_numpy()
-    # Equal pieces repeat from end to end. One of them is sorted, if anything else could match it.
-    numbers = pieces.dictionary_encode().indices.to_numpy()
-    _, examples, which, copies = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)
-    whole = np.flatnonzero(copies[which] > 1)
-    chosen = examples[np.isin(anchor[examples], anchor[examples[copies == 1]]) | sharded[examples]]
+def _spans(pieces: pa.Table, skipped: np.ndarray | int, sizes: np.ndarray, hashes: list | None = None) -> pa.Table:
+    """One span inside each of some pieces, as offsets in its text."""
+    start = pieces["first"].to_numpy().astype(np.int64) + skipped
+    window_hash = pa.array(hashes or [None] * len(start), pa.binary())
+    return pa.table({"text_no": pieces["text_no"], "start": start, "end": start + sizes, "window_hash": window_hash})
+
+
+def _repeats_by_sorting(pieces: pa.Table, length: int) -> pa.Table:
+    """The spans that repeat among some pieces, and each distinct window of a sharded anchor with its hash."""
+    data, offsets = utf8_bytes(pieces["piece"].combine_chunks())
+    origins, piece_at = pieces.select(["text_no", "first"]), owners_of(offsets)
+
+    def spans_at(places: np.ndarray, sizes: np.ndarray | int, hashes: list | None = None) -> pa.Table:
+        return _spans(origins.take(piece_at[places]), places - offsets[piece_at[places]], sizes, hashes)
 
-    data, offsets = utf8_bytes(pieces.take(chosen))
     is_start, repeats = np.zeros(len(data), bool), np.zeros(len(data), bool)
     is_start[ranges(offsets[:-1], np.diff(offsets) - length + 1)] = True
     starts, classes = equal_windows(data, is_start, length)
     repeats[starts] = np.repeat(np.diff(classes) > 1, np.diff(classes))
     opens, closes = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).T
-    piece_at = owners_of(offsets)
+
     witnesses = starts[classes[:-1]]
-    witnesses = witnesses[sharded[chosen[piece_at[witnesses]]]]
+    witnesses = witnesses[pieces["sharded"].to_numpy()[piece_at[witnesses]]]
     hashes = [xxhash.xxh3_128_digest(data[start : start + length]) for start in witnesses.tolist()]
-
-    places = np.concatenate((opens, witnesses))
-    row = np.concatenate((whole, chosen[piece_at[places]]))
-    start = first[row] + np.concatenate((np.zeros_like(whole), places - offsets[piece_at[places]]))
-    sizes = (np.diff(utf8_bytes(pieces)[1])[whole], closes - opens + length - 1, np.full(len(witnesses), length))
-    window_hash = pa.concat_arrays([pa.nulls(len(row) - len(hashes), pa.binary()), pa.array(hashes, pa.binary())])
-    end = start + np.concatenate(sizes)
-    return pa.table({"text_no": text_no[row], "start": start, "end": end, "window_hash": window_hash})
+    return pa.concat_tables([spans_at(opens, closes - opens + length - 1), spans_at(witnesses, length, hashes)])
+
+
+def _repeats_in_part(pieces: pa.Table, length: int) -> pa.Table:
+    """Equal pieces repeat from end to end. Only one of them is sorted, and only if anything else could match it."""
+    numbers = pieces["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, examples, copies = np.unique(numbers, return_index=True, return_counts=True)
+    copied, different = pieces.filter(copies[numbers] > 1), pieces.take(examples)
+    anchors = different["anchor"].to_numpy()
+    undecided = different.filter(np.isin(anchors, anchors[copies == 1]) | different["sharded"].to_numpy())
+    whole = _spans(copied, 0, pc.binary_length(copied["piece"]).to_numpy())
+    return pa.concat_tables([whole, _repeats_by_sorting(undecided, length)]) if len(undecided) else whole
 
 
 def _repeated_spans(texts: DataFrame, length: int, part_bytes: int) -> DataFrame:

@@ -3,7 +3,7 @@ construction", 2007).
 
 Suffixes start in buckets by their first q bytes, and each has a pointer to its bucket. A bucket whose suffixes agree
 on ``offset`` bytes is refined by sorting them on the pointers of the suffixes ``offset`` bytes later. Pointers are
-updated as soon as a batch of buckets is split, so later batches sort on finer keys and need fewer rounds.
+updated as soon as a batch of buckets is split, so later batches sort on finer keys and are done sooner.
 """
 
 from itertools import pairwise
