@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ TEXT_DIGEST = "substring(unhex(sha2(coalesce(string(text), ''), 256)), 1, 16)"
 SLICE_BYTES = 2 * 2**20
 _FACTS_BROADCAST_BYTES = 16 * 2**20
 
+TextFunction = Callable[[pa.Array], pa.Array]
+
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -36,19 +39,35 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     return map(slice, bounds, bounds[1:])
 
 
-def per_text(docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_type: str, text: str = "text") -> Column:
-    """A column computed from whole texts, slice by slice. Only the text leaves the JVM.
-
-    The function, with the model that it is bound to, is sent to each worker once and lives as long as the worker.
-    """
+def _shared(docs: DataFrame, function: TextFunction) -> Broadcast:
+    """A function, with the model that it is bound to, is sent to each worker once and kept between its tasks."""
     ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(function)
+    return docs.sparkSession.sparkContext.broadcast(function)
+
+
+def _call_once(udf: Callable, result_type: str, text: str) -> Column:
+    # The mark keeps Spark from copying the call into every filter and expression that uses its result.
+    return F.arrow_udf(udf, result_type).asNondeterministic()(whole_text(text))
+
+
+def per_text(docs: DataFrame, function: TextFunction, result_type: str, text: str = "text") -> Column:
+    """A column computed from whole texts, slice by slice. Several such columns side by side share one worker."""
+    shared = _shared(docs, function)
 
     def of_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value(texts[part]) for part in text_slices(texts)])
 
-    # The mark keeps Spark from copying the call into every filter and expression that uses its result.
-    return F.arrow_udf(of_text, result_type).asNondeterministic()(whole_text(text))
+    return _call_once(of_text, result_type, text)
+
+
+def per_text_streamed(docs: DataFrame, function: TextFunction, result_type: str) -> Column:
+    """``per_text`` for a result that is larger than the text: each slice is handed back as soon as it is done."""
+    shared = _shared(docs, function)
+
+    def of_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (shared.value(texts[part]) for texts in batches for part in text_slices(texts))
+
+    return _call_once(of_text, result_type, "text")
 
 
 def store(df: DataFrame, folder: str | None = None) -> DataFrame:

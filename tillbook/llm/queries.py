@@ -1,15 +1,10 @@
 """Ready-made queries: each applies one operator to all the documents of a corpus folder and sums up its output."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
 from tillbook.llm import quality_classifier
-from tillbook.llm.arrays import list_parts
 from tillbook.llm.corpus_folder import BYTE_TOKENIZER, PIECE_MODEL, CorpusFolder, tokenizer_file
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.frames import in_fold
@@ -18,7 +13,7 @@ from tillbook.llm.language_id import fit_languages, identify_languages
 from tillbook.llm.repeated_passages import remove_repeated_passages
 from tillbook.llm.samples import SampleBound
 from tillbook.llm.secret_scan import BASE_KINDS, find_secrets
-from tillbook.llm.sentence_pieces import decode_pieces, encode_pieces
+from tillbook.llm.sentence_pieces import round_trip_pieces
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -96,22 +91,11 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(CorpusFolder(spark, folder).documents(), length=200).select("doc_id", *results)
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids, offsets = list_parts(lists)
-    digests = (hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in pairwise(offsets.tolist()))
-    return pa.array(digests, pa.string(), size=len(lists))
-
-
 def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL, tokenizers)
-    decoded = decode_pieces(encode_pieces(CorpusFolder(spark, folder).documents(), model), model)
-    return decoded.select(
-        "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = round_trip_pieces(CorpusFolder(spark, folder).documents(), tokenizer_file(PIECE_MODEL, tokenizers))
+    digests = named(ids_sha256="sha2(packed_ids, 256)", decoded_sha256="sha2(decoded, 256)")
+    return encoded.select("doc_id", *named(n_tokens="octet_length(packed_ids) DIV 4"), *digests)
 
 
 def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 import re
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillbook.llm.arrays import list_array, list_parts, offsets_of, ranges
-from tillbook.llm.frames import per_text
+from tillbook.llm.arrays import list_array, list_parts, offsets_of, ranges, struct_array
+from tillbook.llm.frames import per_text_streamed, unused_name
 from tillbook.llm.words import binary_array, byte_pairs, segments, utf8_bytes
 from tillbook.session import ship_library
 
@@ -29,8 +29,8 @@ _SPACE_MARK = "▁"
 # Spaces at both ends and doubled, a capital, a ligature, a combining accent and a tab: what normalisers change.
 _PROBE = " A  \ufb01e\u0301\t "
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_WORDS = 2**18
+_REMEMBERED_PAIRS = 2**17
 
 # A token's first symbol, its last symbol and the rank of its next merge, before each merge and after the last.
 History = list[tuple[str, str, float]]
@@ -98,16 +98,17 @@ class PieceEncoder:
 
     @cached_property
     def _encode_word(self) -> Callable[[str], bytes]:
-        histories, automaton = {}, ahocorasick.Automaton()
+        # The caches must not refer back to the encoder, or they would outlive it in the worker.
+        ranks, byte_ids, histories, automaton = self._ranks, self._byte_ids, {}, ahocorasick.Automaton()
         for piece, token in self._ids.items():
-            if history := _merge_history(piece, self._ranks):
+            if history := _merge_history(piece, ranks):
                 histories[token] = history
                 automaton.add_word(piece, (token, len(piece)))
         automaton.make_automaton()
 
         @lru_cache(_REMEMBERED_PAIRS)
         def compatible(pair: int) -> bool:
-            return _compatible(histories[pair >> 24], histories[pair & 0xFFFFFF], self._ranks)
+            return _compatible(histories[pair >> 24], histories[pair & 0xFFFFFF], ranks)
 
         @lru_cache(_REMEMBERED_WORDS)
         def encode_word(word: str) -> bytes:
@@ -124,7 +125,7 @@ class PieceEncoder:
                     ids.append(match[0])
                     place -= match[1]
                 else:
-                    ids.extend(self._byte_ids[byte] for byte in reversed(word[place].encode()))
+                    ids.extend(byte_ids[byte] for byte in reversed(word[place].encode()))
                     place -= 1
             return ids[::-1].tobytes()
 
@@ -186,7 +187,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     A null or empty text gives those two ids alone, and a character without a piece gives the ids of its bytes. The
     work is linear in the length of a text, however long its words are.
     """
-    return docs.withColumn("ids", per_text(docs, PieceEncoder(model_path).encode, "array<int>"))
+    return docs.withColumn("ids", per_text_streamed(docs, PieceEncoder(model_path).encode, "array<int>"))
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -202,3 +203,21 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
         return decoder.value.decode(ids)
 
     return rows.withColumn("decoded", F.arrow_udf(of_ids, "string")("ids"))
+
+
+def _there_and_back(encoder: PieceEncoder, decoder: PieceDecoder, texts: pa.Array) -> pa.Array:
+    lists = encoder.encode(texts)
+    ids, offsets = list_parts(lists)
+    packed = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
+    return struct_array(packed_ids=packed.cast(pa.binary()), decoded=decoder.decode(lists))
+
+
+def round_trip_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode_pieces`` and ``decode_pieces`` in one worker, to see what a model will read back of each text.
+
+    Adds ``packed_ids``, the ids as the little-endian 32-bit integers that training loaders take, and ``decoded``.
+    """
+    codec = partial(_there_and_back, PieceEncoder(model_path), PieceDecoder(model_path))
+    name = unused_name(docs, "round_trip")
+    both = docs.withColumn(name, per_text_streamed(docs, codec, "struct<packed_ids: binary, decoded: string>"))
+    return both.withColumns({field: F.col(name)[field] for field in ("packed_ids", "decoded")}).drop(name)
