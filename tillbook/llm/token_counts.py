@@ -119,13 +119,13 @@ class TokenCounter:
     @cached_property
     def _count_segment(self) -> Callable[[str], int]:
         # The tokenizer's own splitter knows the same letters and digits as the tokenizer, at any Unicode version.
-        split, merges = ByteLevel(add_prefix_space=False).pre_tokenize_str, self._merges
+        split, merges, specials = ByteLevel(add_prefix_space=False).pre_tokenize_str, self._merges, self._specials
 
         @lru_cache(_REMEMBERED_SEGMENTS)
         def count_segment(segment: str) -> int:
             if segment.removeprefix(" ").isalpha():
                 return count_word(segment.encode(), merges)
-            parts = self._specials.split(segment)
+            parts = specials.split(segment)
             words = (part[start:end].encode() for part in parts for _, (start, end) in split(part))
             return len(parts) - 1 + sum(count_word(word, merges) for word in words)
 
