@@ -55,8 +55,8 @@ def _with_points(facts: DataFrame, ends: DataFrame, key: str, test: RangeTest, b
     spans = materialize(ends.groupBy(key).agg(*named(_under="min(_point) - 1", _over="max(_point) + 1")))
     if not fits_broadcast(spans, broadcast_bytes):
         return placed
-    moved = F.expr("CASE WHEN _point < _under THEN _under WHEN _point > _over THEN _over ELSE _point END")
-    return lookup(placed, F.broadcast(spans), key, "inner", match_null=True).withColumn("_point", moved)
+    moved = F.expr("CASE WHEN _point < _under THEN _under WHEN _point >= _under THEN least(_point, _over) END")
+    return lookup(placed, F.broadcast(spans), key, "left", match_null=True).withColumn("_point", moved)
 
 
 def _sweep(points: DataFrame, ends: DataFrame, key: str) -> DataFrame:
@@ -94,13 +94,21 @@ def _sweep(points: DataFrame, ends: DataFrame, key: str) -> DataFrame:
     return places.select("*", *sums).where("facts > 0").select(key, "axis", "place", "facts", *parts)
 
 
-def count_per_key(
+def count_for_every_key(
     facts: DataFrame, entries: DataFrame, key: str, test: RangeTest, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Each key that has pairs, with their ``COUNTS``."""
+    """Each key of the facts, with its number of facts as ``copies`` and the ``COUNTS`` of its pairs."""
     ends = _range_ends(entries, key, test)
     parts = _sweep(_with_points(facts, ends, key, test, broadcast_bytes), ends, key)
-    return parts.groupBy(key).agg(*named(**{name: f"sum(facts * `{name}`)" for name in COUNTS})).where("pairs > 0")
+    counts = {name: f"sum(facts * `{name}`)" for name in COUNTS}
+    return parts.groupBy(key).agg(*named(copies="sum(if(axis IS NULL, facts, 0))", **counts))
+
+
+def count_per_key(
+    facts: DataFrame, entries: DataFrame, key: str, test: RangeTest, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Each key that has pairs, with their ``COUNTS``."""
+    return count_for_every_key(facts, entries, key, test, broadcast_bytes).where("pairs > 0").drop("copies")
 
 
 def count_per_fact(

@@ -13,11 +13,12 @@ from tillbook.functions.money import percent, sum_or_zero
 from tillbook.functions.predicates import null_cells
 from tillbook.functions.sketches import estimated_distinct, frequent_values
 from tillbook.model import TEXT
-from tillbook.operators.duplicates import count_copies, set_apart
+from tillbook.operators.duplicates import count_copies
+from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import row_numbers
 from tillbook.operators.quantiles import bracket, cut_points
 from tillbook.operators.reshape import as_rows, stack, stack_labelled
-from tillbook.session import small_table
+from tillbook.session import materialize, small_table
 
 
 def _cells(df: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:
@@ -42,20 +43,22 @@ def defects(df: DataFrame) -> DataFrame:
 
     Only the first column is shuffled, and whole rows are compared only where it repeats.
     """
-    key = quoted(df.columns[0])
-    repeats = count_copies(set_apart(df, df.columns[:1]), df.columns).agg(
-        *named(surplus_rows=sum_or_zero("copies - 1")),
-        *named(surplus_keys=f"{sum_or_zero('copies', where=f'{key} IS NOT NULL')} - count(DISTINCT {key})"),
-    )
-    totals = df.agg(*named(total="count(*)", nulls=sum_or_zero(null_cells(df.columns)), keys=f"count({key})"))
+    key = df.columns[0]
+    per_key = count_copies(df, [key], nulls=f"sum({null_cells(df.columns)})")
+    # All keys that occur once are summed up in one row, so only those that repeat are stored.
+    groups = named(repeats="copies > 1", repeated_key=f"if(copies > 1, {quoted(key)}, NULL)")
+    sums = named(total="sum(copies)", nulls="sum(nulls)", keys=f"count({quoted(key)})")
+    summary = materialize(per_key.groupBy(*groups).agg(*sums))
+    doubtful = lookup(df, summary.where("repeats").select("repeated_key").toDF(key), key, "left_semi", match_null=True)
+    surplus = count_copies(doubtful, df.columns).selectExpr("copies - 1 AS surplus")
     figures = named(
         nombre_lignes=sum_or_zero("total"),
         nombre_colonnes=literal(len(df.columns)),
         valeurs_manquantes=sum_or_zero("nulls"),
-        doublons_complets=sum_or_zero("surplus_rows"),
-        cles_distinctes=f"{sum_or_zero('keys')} - {sum_or_zero('surplus_keys')}",
+        doublons_complets=sum_or_zero("surplus"),
+        cles_distinctes=sum_or_zero("keys"),
     )
-    return stack([totals, repeats], fill_missing=True).agg(*figures)
+    return stack([summary, surplus], fill_missing=True).agg(*figures)
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillbook.functions.money import sum_or_zero
 from tillbook.model import Tables
 from tillbook.operators.reshape import stack
 from tillbook.quality.rules import Rule
-from tillbook.quality.scopes import BROKEN_RULE, CONFLICTS, Pairs, Scope, measure_pairs_together
+from tillbook.quality.scopes import BROKEN_RULE, CONFLICTS, Pairs, Scope, UnknownKeys, measure_together
 from tillbook.session import materialize, run_each, small_table
 
 
@@ -20,19 +20,20 @@ def _session(tables: Tables) -> SparkSession:
 def count_anomalies(tables: Tables, rules: Iterable[Rule]) -> dict[Rule, int]:
     """Count each rule's anomalies now. The passes run side by side, and each hands back one row of totals.
 
-    Rules with one scope share a pass, and so do all that compare one table with others by one key.
+    Rules with one scope share a pass, and so do all that look one table up in others by one key.
     """
     passes: dict[Hashable, dict[Rule, str]] = defaultdict(dict)
     for number, rule in enumerate(rules):
         scope = rule.scope
-        passes[(scope.table, scope.key) if isinstance(scope, Pairs) else scope][rule] = f"_anomalies_{number}"
+        shared = (scope.table, scope.key) if isinstance(scope, Pairs | UnknownKeys) else scope
+        passes[shared][rule] = f"_anomalies_{number}"
 
     def count(shared: Hashable) -> dict[Rule, int]:
         figures: dict[Scope, dict[str, str]] = defaultdict(dict)
         for rule, column in passes[shared].items():
             figures[rule.scope][column] = f"bigint({rule.anomalies})"
         scope, *others = figures
-        units = measure_pairs_together(tables, figures) if others else scope.measure(tables, figures[scope])
+        units = measure_together(tables, figures) if others else scope.measure(tables, figures[scope])
         totals = units.selectExpr(*map(sum_or_zero, passes[shared].values())).first()
         return dict(zip(passes[shared], totals, strict=True))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import literal, named, quoted
 from tillbook.model import Tables
-from tillbook.operators.comparisons import COUNTS, RangeTest, count_per_fact, count_per_key
+from tillbook.operators.comparisons import COUNTS, RangeTest, count_for_every_key, count_per_fact, count_per_key
 from tillbook.operators.joins import count_unknown_keys, lookup
 from tillbook.operators.reshape import as_rows, stack
 
@@ -107,18 +107,21 @@ class Pairs(Scope):
         return findings
 
 
-def measure_pairs_together(tables: Tables, figures: Mapping[Pairs, Mapping[str, str]]) -> DataFrame:
-    """``measure`` several scopes of one table and key in one pass. A figure is null outside its own scope."""
-    keyed = {scope: f"struct({quoted(scope.key)} AS value, {number} AS scope)" for number, scope in enumerate(figures)}
-    values = as_rows({"key": key, "value": f"bigint({scope.test.value})"} for scope, key in keyed.items())
-    ranges = stack(
-        tables[scope.other].select(*named(key=key, low=f"bigint({scope.test.low})", high=f"bigint({scope.test.high})"))
-        for scope, key in keyed.items()
-    )
-    facts = tables[next(iter(figures)).table].select(values)
-    own = {
-        name: f"if(key.scope = {number}, {figure}, NULL)"
-        for number, scope in enumerate(figures)
-        for name, figure in figures[scope].items()
-    }
-    return count_per_key(facts, ranges, "key", RangeTest("value", "low", "high")).select(*named(**own))
+def measure_together(tables: Tables, figures: Mapping[Pairs | UnknownKeys, Mapping[str, str]]) -> DataFrame:
+    """``measure`` several scopes that look one table up by one key, in one pass. A figure is null outside its scope.
+
+    An unknown key is one without pairs, whatever is compared.
+    """
+    values, ranges, own = [], [], {}
+    for number, (scope, wanted) in enumerate(figures.items()):
+        if isinstance(scope, Pairs):
+            other, other_key, test, units = scope.other, scope.key, scope.test, "pairs > 0"
+        else:
+            other, other_key, test, units = scope.parent, scope.parent_key, RangeTest(*["NULL"] * 3), "pairs = 0"
+        ours, theirs = (f"struct({quoted(key)} AS value, {number} AS scope)" for key in (scope.key, other_key))
+        values.append({"_key": ours, "value": f"bigint({test.value})"})
+        ranges.append(tables[other].select(*named(_key=theirs, low=f"bigint({test.low})", high=f"bigint({test.high})")))
+        own |= {name: f"if(_key.scope = {number} AND {units}, {figure}, NULL)" for name, figure in wanted.items()}
+    facts = tables[scope.table].select(as_rows(values))
+    counts = count_for_every_key(facts, stack(ranges), "_key", RangeTest("value", "low", "high"))
+    return counts.withColumn(scope.key, F.col("_key.value")).select(*named(**own))

@@ -23,7 +23,8 @@ def checked_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
     """The tables that the standard checks refer to, from staged feeds: the model, and a few views of the feeds.
 
     The pass that takes each cart's header also notes what its lines add up to and disagree on, so PANIER has those
-    columns beside the model's. The checks of references and of repeated products shuffle ids alone.
+    columns beside the model's. LIGNE_PANIER has each line's date, so that one pass by product serves all three
+    checks against the catalogue. The checks of cart ids and of repeated products shuffle ids alone.
     """
     model = normalize(feeds)
     carts = cart_headers(feeds.lines, computed_total=conditions.COMPUTED_CART_TOTAL, **conditions.CART_DISAGREEMENTS)
@@ -34,6 +35,7 @@ def checked_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
     )
     return model | {
         PANIER: stored_carts,
+        LIGNE_PANIER: feeds.lines.select(*TABLE_COLUMNS[LIGNE_PANIER], "date"),
         TRANSACTIONS: feeds.lines,
         DOUBTFUL_LINES: doubtful_lines,
         COMPARABLE_PRODUCTS: model[PRODUIT].where(COMPARABLE_WITH_SALES),
@@ -172,14 +174,14 @@ def _advisory_checks() -> list[Check]:
             "Le contrôle porte uniquement sur les produits internes dont le prix catalogue est en EUR. "
             "Les produits externes en USD sont exclus, car aucun taux de conversion n'est fourni. "
             "Un écart peut correspondre à une remise ou à un prix historique.",
-            rules.close_to(TRANSACTIONS, "price", COMPARABLE_PRODUCTS, "product_price_original", "product_id", STRICT),
+            rules.close_to(LIGNE_PANIER, "price", COMPARABLE_PRODUCTS, "product_price_original", "product_id", STRICT),
             WARNING,
         ),
         Check(
             "Transaction antérieure à price_date",
             "Cohérence temporelle",
             "Le catalogue ne contenant pas d'historique tarifaire, le prix transactionnel est conservé.",
-            rules.not_before(TRANSACTIONS, "date", PRODUIT, "price_date", "product_id"),
+            rules.not_before(LIGNE_PANIER, "date", PRODUIT, "price_date", "product_id"),
             WARNING,
         ),
         Check(
