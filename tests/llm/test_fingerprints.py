@@ -24,7 +24,7 @@ def _numbers(start: int, end: int) -> str:
 
 def _estimates(spark, pairs: list[tuple], k: int) -> list[tuple]:
     rows = small_table(spark, [(place, *pair) for place, pair in enumerate(pairs)], "place int, a string, b string")
-    rows = fingerprint(fingerprint(rows, k, 1, "a", "a"), k, 1, "b", "b")
+    rows = fingerprint(rows, k, width=1, columns={"a": "a", "b": "b"})
     a, b = F.col("a"), F.col("b")
     estimates = (resemblance(a, b, k), containment(a, b, k), distinct_shingles(merge(a, b, k), k))
     return [tuple(row[1:]) for row in sorted(rows.select("place", *estimates).collect())]

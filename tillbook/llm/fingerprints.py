@@ -5,7 +5,7 @@ than k hashes is the whole set, and estimates from such fingerprints are exact.
 ``1 / sqrt(k)``. Fingerprints are comparable if they have the same ``k`` and shingle width.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,13 +29,17 @@ def _bottom_k(texts: pa.Array, k: int, width: int) -> pa.Array:
 
 
 def fingerprint(
-    docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5, text: str = "text", output: str = "sketch"
+    docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5, columns: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Add the fingerprint of a text's shingles of ``width`` words. Nothing is shuffled.
+    """Add ``sketch``, the fingerprint of a text's shingles of ``width`` words. Nothing is shuffled.
 
     A null, empty or blank text has the empty fingerprint, and a text of fewer words has one shingle.
+
+    Args:
+        columns: Other columns to add instead, each with the text column that it is the fingerprint of.
     """
-    return docs.withColumn(output, per_text(docs, partial(_bottom_k, k=k, width=width), "array<bigint>", text))
+    sketch, columns = partial(_bottom_k, k=k, width=width), columns or {"sketch": "text"}
+    return docs.withColumns({name: per_text(docs, sketch, "array<bigint>", text) for name, text in columns.items()})
 
 
 def merge(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
