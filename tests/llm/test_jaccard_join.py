@@ -60,8 +60,8 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9, tile_shingles=4000), Similarity()])
 def test_groups_are_the_components_of_all_links(spark, rows, similarity):
     grouped = group_near_duplicates(documents(spark, rows), similarity)
-    first = {text: doc_id for doc_id, text in reversed(rows)}
-    expected = [(*row, first[row[1]]) for row in _groups(rows, similarity)]
+    first = {text or "": doc_id for doc_id, text in reversed(rows)}
+    expected = [(*row, first[row[1] or ""]) for row in _groups(rows, similarity)]
     assert bag(untouched(grouped, "n_shingles", "component_id", "first_copy_id")) == bag(expected)
 
 
