@@ -115,9 +115,11 @@ def with_text_facts(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
     Returns:
         The documents, and the name of the new column.
     """
-    name = unused_name(docs, "facts")
+    name, digest = unused_name(docs, "facts"), unused_name(docs, "digest")
     packed = facts.select(F.struct(*facts.columns).alias(name))
-    return docs.join(packed, F.expr(TEXT_DIGEST) == F.col(name)["digest"], "left"), name
+    # With the key as a column, a text is hashed once, and is not shuffled unless the result needs it.
+    keyed = docs.withColumn(digest, F.expr(TEXT_DIGEST))
+    return keyed.join(packed, F.col(digest) == F.col(name)["digest"], "left").drop(digest), name
 
 
 def in_fold(folds: int, fold: int) -> Column:
