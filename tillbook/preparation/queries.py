@@ -7,8 +7,10 @@ from tillbook.operators.profile import defects
 from tillbook.operators.reshape import stack_labelled
 from tillbook.preparation import prices
 from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, cart_headers, normalize, tag_source
-from tillbook.session import materialize, run_each
+from tillbook.preparation.recovery import write_recovered
+from tillbook.session import materialize, run_each, scratch_folder
 from tillbook.sources.data_folder import DataFolder
+from tillbook.sources.releases import Releases
 
 
 def conform_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +67,9 @@ def price_in_force_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line against the internal price that was in force on its date."""
     data = DataFolder(spark, data_dir)
     return prices.compare_with_price_in_force(data.typed(LINE_FEED), tag_source(data.typed(INTERNAL_FEED), INTERNAL))
+
+
+def recover_missing_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the typed lines with the values that their cart or their arithmetic determines, and log every gap."""
+    out = Releases(spark, target or scratch_folder(spark, "recovered"))
+    return write_recovered(DataFolder(spark, data_dir).raw(LINE_FEED), out).log

@@ -1,12 +1,13 @@
 """Numbered folders that readers see only once they are complete."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.filesystem import list_names, touch
+from tillbook.filesystem import list_names, literal_path, touch
+from tillbook.session import run_each
 
 
 class Releases:
@@ -37,3 +38,17 @@ class Releases:
         name = f"{number:012d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         touch(self.spark, f"{self.root}/_published/{name}")
+
+    def write(self, df: DataFrame, path: str) -> DataFrame:
+        """Write a frame as Parquet to a path within a draft, and return it as stored."""
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(literal_path(path))
+
+    def publish(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Make the next release of some frames, each in a folder of its name, and return them as stored."""
+        with self.draft() as folder:
+            return run_each(self.spark, lambda name: self.write(frames[name], f"{folder}/{name}"), frames)
+
+    def latest(self) -> str | None:
+        """The folder of the latest complete release, if there is one."""
+        return next(reversed(self.published().values()), None)
