@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import affinity, clients, facts, products, revenue
+from tillbook.analytics import affinity, clients, currency, facts, products, revenue
 from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT
-from tillbook.session import scratch_folder
+from tillbook.session import scratch_folder, small_table
 from tillbook.sources.data_folder import DataFolder
 from tillbook.sources.releases import Releases
 
@@ -133,3 +133,12 @@ def sales_fact_table(spark: SparkSession, data_dir: str, target: str | None = No
 def unreferenced_clients_and_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients who never bought and the products that never sold."""
     return facts.unused_rows(DataFolder(spark, data_dir).published_model())
+
+
+def revenue_in_euros(
+    spark: SparkSession, data_dir: str, rates: DataFrame | None = None, target: str | None = None
+) -> DataFrame:
+    """Write every line in euros at the rate of its sale date, and sum revenue by month and original currency."""
+    rates = small_table(spark, currency.DOLLAR_RATES, currency.RATE_SCHEMA) if rates is None else rates
+    out = Releases(spark, target or scratch_folder(spark, "euros"))
+    return currency.restate_in_euros(DataFolder(spark, data_dir).published_model(), rates, out)

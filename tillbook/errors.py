@@ -43,3 +43,7 @@ class ReconciliationError(TillbookError):
 
 class InvalidCheckError(TillbookError):
     """A file of checks describes one that cannot be built."""
+
+
+class InvalidRatesError(TillbookError):
+    """A table of exchange rates is incomplete or contradicts itself."""

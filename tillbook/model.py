@@ -1,7 +1,7 @@
 """The retail data model: the four source feeds and the four tables published from them.
 
 Some column names mislead. ``amount`` is a quantity, ``price`` a unit price, ``products_price`` a line
-total and ``cart_price`` a cart total. Money is never converted between currencies.
+total and ``cart_price`` a cart total. Only ``analytics.currency`` converts money between currencies.
 """
 
 from collections.abc import Mapping
