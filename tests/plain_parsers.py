@@ -2,7 +2,9 @@
 
 import csv
 import io
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from decimal import ROUND_HALF_UP, Decimal
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -12,6 +14,7 @@ from tillbook.sources.csv_feed import MISSING_VALUE_WORDS
 Parsed = tuple[str, list[tuple]]
 
 _LAST_LINE = "end of the file"
+_NUMERIC_KINDS = {"integer": r"\s*[+-]?\d+\s*", "number": r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"}
 
 
 def parse_csv_plainly(content: str, columns: Sequence[str]) -> Parsed:
@@ -62,3 +65,33 @@ def expected_rows(contents: dict, feed: Feed) -> list[tuple]:
         numbered = [(file, state, number, *record) for number, record in enumerate(records, 1)]
         rows += numbered or [(file, state, None, *[None] * len(feed.columns))]
     return rows
+
+
+def _names_and_records(content: str, tag: str | None) -> tuple[list[str], list[dict]]:
+    if tag:
+        records = xml_records(content, tag) or []
+        return [name for record in records for name in record], records
+    header = next(filter(None, csv.reader(io.StringIO(content.removeprefix("\N{BOM}"), newline=""))), [])
+    state, rows = parse_csv_plainly(content, header)
+    return header if state == "ok" else [], [dict(zip(header, row, strict=True)) for row in rows]
+
+
+def audit_plainly(contents: Iterable[str | None], tag: str | None) -> list[tuple]:
+    """Per column of a feed's files: name, type, records, nulls, their rate, distinct values and surplus records."""
+    files = [_names_and_records(content, tag) for content in contents if content]
+    records = [record for _, found in files for record in found]
+    kinds, values = {}, {}
+    for name in {name for names, _ in files for name in names}:
+        texts = [record.get(name) for record in records]
+        filled = list(filter(None, texts))
+        fits = (kind for kind, form in _NUMERIC_KINDS.items() if all(re.fullmatch(form, t, re.ASCII) for t in filled))
+        kinds[name] = next(fits, "text") if filled else "text"
+        values[name] = texts if kinds[name] == "text" else [text and Decimal(text) for text in texts]
+    surplus = len(records) - len(set(zip(*values.values(), strict=True)))
+
+    def described(name: str) -> tuple:
+        nulls = values[name].count(None)
+        rate = (Decimal(100 * nulls) / len(records)).quantize(Decimal("0.01"), ROUND_HALF_UP) if records else None
+        return name, kinds[name], len(records), nulls, rate, len(set(values[name])), surplus
+
+    return list(map(described, values))

@@ -89,7 +89,7 @@ def column_places(header: str, columns: Sequence[str] | None) -> str:
     """
     if columns is None:
         first_places = "map_from_entries(transform(array_distinct(names), name -> (name, array_position(names, name))))"
-        return f"transform(array({_fields(header)}), names -> {first_places})[0]"
+        return f"transform(array(if({header} = '', array(), {_fields(header)})), names -> {first_places})[0]"
     wanted = f"array({', '.join(map(literal, columns))})"
     return f"transform({wanted}, name -> int(nvl(array_position({_fields(header)}, name), 0)))"
 

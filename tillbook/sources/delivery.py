@@ -77,6 +77,11 @@ def read_feed(listed: ListedFiles, feed: Feed, whole_file_bytes: int = WHOLE_FIL
     return read_files(listed, feed.record_tag, feed.columns, whole_file_bytes)
 
 
+def read_undeclared(files: FileSet, tag: str | None, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FileScan:
+    """Read files of any size once, without a schema, and store their states and each record's map of ``cells``."""
+    return FileScan(materialize(read_files(ListedFiles.of(files), tag, None, whole_file_bytes).rows))
+
+
 def _find_feeds(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
     if not exists(spark, folder):
         return {}
@@ -92,17 +97,17 @@ def _find_feeds(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
     }
 
 
-def list_delivery(spark: SparkSession, folder: str) -> dict[Feed, ListedFiles]:
+def list_delivery(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, ListedFiles]:
     """The files of each feed: those that match its pattern, and all files in a sub-folder of its name.
 
     Raises:
         MissingFeedsError: Naming every feed that has no file.
     """
     files = _find_feeds(spark, folder)
-    absent = [f"{feed.name} ({feed.file_pattern})" for feed in FEEDS if feed not in files]
+    absent = [f"{feed.name} ({feed.file_pattern})" for feed in feeds if feed not in files]
     if absent:
         raise MissingFeedsError(f"Feeds without a file in {folder}: {', '.join(absent)}.")
-    return files
+    return {feed: files[feed] for feed in feeds}
 
 
 def _with_line_no(rows: DataFrame, listing: DataFrame) -> DataFrame:
@@ -122,7 +127,7 @@ def store_delivery(spark: SparkSession, files: Mapping[Feed, ListedFiles], typed
     return run_each(spark, store, files)
 
 
-def load_delivery(spark: SparkSession, folder: str, typed: bool = True) -> FeedRows:
+def load_delivery(spark: SparkSession, folder: str, typed: bool = True, feeds: Sequence[Feed] = FEEDS) -> FeedRows:
     """Read a delivery in one pass and store its records, with their declared types or as text.
 
     What is returned no longer depends on the files, so what gets published is what was checked. Lines
@@ -132,11 +137,16 @@ def load_delivery(spark: SparkSession, folder: str, typed: bool = True) -> FeedR
         MissingFeedsError: Before anything is read, if a feed has no file.
         UnreadableFilesError: If a file is empty or malformed, or lacks a column.
     """
-    scans = store_delivery(spark, list_delivery(spark, folder), typed)
+    scans = store_delivery(spark, list_delivery(spark, folder, feeds), typed)
     require_sound_files(stack(scan.files() for scan in scans.values()))
     return {feed: scan.records().drop("file", "record_no") for feed, scan in scans.items()}
 
 
+def load_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A delivery's cart lines as text, whether or not the other feeds came with them."""
+    return load_delivery(spark, folder, typed=False, feeds=[LINE_FEED])[LINE_FEED]
+
+
 def count_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """What came in, per feed: files, records and null cells before typing. Raises as ``load_delivery`` does."""
     files = list_delivery(spark, folder)

@@ -37,6 +37,11 @@ class FileSet:
         """The files whose path within a folder matches a regular expression."""
         return cls(spark, (folder,), f"{re.escape(qualified_path(spark, folder).rstrip('/'))}/(?:{pattern})")
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, pattern: str = ".*") -> "FileSet":
+        """The file at a path or, if that is a folder, what ``under`` finds in it."""
+        return cls(spark, (path,), f"{re.escape(qualified_path(spark, path).rstrip('/'))}(?:/(?:{pattern}))?")
+
     @classmethod
     def named(cls, spark: SparkSession, paths: Iterable[str]) -> "FileSet":
         """A bounded number of files that are known by name."""

@@ -3,7 +3,7 @@
 The functions here take the records of a scan without declared columns, in which each has a map ``cells``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from tillbook.operators.duplicates import count_copies
 MAX_COLUMNS = 10_000
 
 _DIGITS = r"[+-]?0*+(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?"
+_PADDED_DIGITS = r"\s*+" + _DIGITS
+_NEGATIVE = r"\A\s*+-"
 _TRIMMED = rf"nullif(regexp_extract(text, {literal(r'(?s)\S(?:.*\S)?')}, 0), '')"
 
 
@@ -34,10 +36,30 @@ def _exact_type() -> str:
     END"""
 
 
-def _distinct_cells(records: DataFrame) -> DataFrame:
-    """Each ``colonne`` and ``text`` once, with its ``copies`` and its trimmed ``value``, which is null if blank."""
+def _kind(value: str) -> str:
+    """Aggregate: ``integer`` or ``number`` if there are values and every one is that, and ``text`` otherwise."""
+    return f"""CASE
+        WHEN bool_and({matches(value, INTEGER_PATTERN)}) THEN 'integer'
+        WHEN bool_and({matches(value, NUMBER_PATTERN)}) THEN 'number'
+        ELSE 'text'
+    END"""
+
+
+def _normal_form(number: str) -> str:
+    """One spelling for all texts of the same number, however long: its sign, its significant digits and their power."""
+    whole, fraction, exponent = (f"regexp_extract({number}, {literal(_PADDED_DIGITS)}, {part})" for part in (1, 2, 3))
+    to_last_digit = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    digits, shift = f"trim(LEADING '0' FROM {to_last_digit})", f"(length({whole}) - length({to_last_digit}))"
+    power = f"string(try_cast(nvl(nullif({exponent}, ''), '0') AS DECIMAL(37, 0)) + {shift})"
+    sign = f"if({number} RLIKE {literal(_NEGATIVE)}, '-', '')"
+    return f"if({digits} = '', '0', {sign} || {digits} || 'e' || coalesce({power}, {exponent} || '+' || {shift}))"
+
+
+def _distinct_cells(records: DataFrame, blank_is_null: bool = True) -> DataFrame:
+    """Each ``colonne`` and ``text`` once, with its ``copies`` and its trimmed ``value``, by default null if blank."""
     cells = records.select(F.explode("cells").alias("colonne", "text"))
-    return count_copies(cells, ["colonne", "text"]).select("*", *named(value=_TRIMMED))
+    value = _TRIMMED if blank_is_null else f"coalesce({_TRIMMED}, text)"
+    return count_copies(cells, ["colonne", "text"]).select("*", *named(value=value))
 
 
 def infer_columns(records: DataFrame) -> DataFrame:
@@ -47,13 +69,8 @@ def infer_columns(records: DataFrame) -> DataFrame:
         ``colonne``; ``inferred_type``, which is ``integer`` or ``number`` if every value is one and
         ``text`` otherwise; and ``nb_valeurs``, the number of values that are not blank.
     """
-    inferred = f"""CASE
-        WHEN bool_and({matches("value", INTEGER_PATTERN)}) THEN 'integer'
-        WHEN bool_and({matches("value", NUMBER_PATTERN)}) THEN 'number'
-        ELSE 'text'
-    END"""
     filled = sum_or_zero("copies", where="value IS NOT NULL")
-    return _distinct_cells(records).groupBy("colonne").agg(*named(inferred_type=inferred, nb_valeurs=filled))
+    return _distinct_cells(records).groupBy("colonne").agg(*named(inferred_type=_kind("value"), nb_valeurs=filled))
 
 
 def profile_cells(records: DataFrame, declared: Sequence[str] = ()) -> DataFrame:
@@ -77,15 +94,71 @@ def profile_cells(records: DataFrame, declared: Sequence[str] = ()) -> DataFrame
     )
 
 
-def typed_records(records: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def audit_columns(rows: DataFrame) -> DataFrame:
+    """Per column that a record or a header names: its ``type``, the records, its nulls and its distinct values.
+
+    Unlike ``profile_cells`` this takes text exactly as written, blanks included. The values of an ``integer`` or
+    ``number`` column are compared as numbers, without rounding. Null counts as one value, and a column is null in the
+    records that lack it.
+
+    Args:
+        rows: The ``readable`` rows of a scan.
+    """
+    as_number = f"if({matches('text', NUMBER_PATTERN)}, {_normal_form('text')}, NULL)"
+    figures = named(
+        type=_kind("text"),
+        filled=sum_or_zero("copies", where="text IS NOT NULL"),
+        texts="count(text)",
+        numbers=f"count(DISTINCT {as_number})",
+    )
+    columns, nulls = _distinct_cells(rows).groupBy("colonne").agg(*figures), "(nb_lignes - filled)"
+    return columns.withColumn("nb_lignes", rows.agg(F.count("record_no")).scalar()).select(
+        "colonne",
+        "type",
+        "nb_lignes",
+        *named(nb_valeurs_nulles=nulls, taux_valeurs_nulles_pct=percent(nulls, "nb_lignes")),
+        *named(nb_valeurs_uniques=f"if(type = 'text', texts, numbers) + int({nulls} > 0)"),
+    )
+
+
+def table_shape(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row: the numbers of records, of ``audit_columns`` and of surplus copies of records.
+
+    Values are compared as ``audit_columns`` compares them. Only a digest of each record is shuffled.
+    """
+    numeric = columns.where("type != 'text'").agg(F.collect_list("colonne")).scalar()
+    value = f"if(array_contains(numeric, name), {_normal_form('text')}, text)"
+    values = f"transform_values(map_filter(cells, (name, text) -> text IS NOT NULL), (name, text) -> {value})"
+    digest = f"unhex(sha2(to_json(sort_array(map_entries({values}))), 256))"
+    counts = named(nb_lignes="count(*)", doublons_complets="count(*) - count(DISTINCT digest)")
+    shape = records.withColumn("numeric", numeric).select(*named(digest=digest)).agg(*counts)
+    return shape.select("nb_lignes", columns.agg(F.count("*")).scalar().alias("nb_colonnes"), "doublons_complets")
+
+
+def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
+    used = {"", *taken}
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        yield name
+
+
+def typed_records(records: DataFrame, max_columns: int = MAX_COLUMNS, blank_is_null: bool = True) -> DataFrame:
     """``file``, ``record_no`` and every column found. A column is numeric only if no digit of any value is lost.
 
+    Spark ignores case in column names, so a name that is empty or already in use gets underscores at its end.
+
+    Args:
+        blank_is_null: Whether white space among numbers is a missing number, or makes the column text.
+
     Raises:
         TooManyColumnsError: If the records have more different names than a table can sensibly have columns.
     """
-    types = _distinct_cells(records).groupBy("colonne").agg(*named(type=_exact_type()))
-    found = types.orderBy("colonne").take(max_columns + 1)
+    types = _distinct_cells(records, blank_is_null).groupBy("colonne").agg(*named(type=_exact_type()))
+    found = dict(types.orderBy("colonne").take(max_columns + 1))
     if len(found) > max_columns:
         raise TooManyColumnsError(f"The records have more than {max_columns} different columns; profile them instead.")
-    columns = (F.col("cells")[name].try_cast(kind).alias(name) for name, kind in found)
-    return records.select("file", "record_no", *columns)
+    place = ("file", "record_no")
+    columns = (F.col("cells")[name].try_cast(kind) for name, kind in found.items())
+    return records.select(*place, *columns).toDF(*place, *_distinct_names(found, place))

@@ -52,6 +52,10 @@ class FileScan:
             require_sound_files(self.files())
         return self.rows.where(F.isnotnull("record_no")).drop("etat")
 
+    def readable(self) -> DataFrame:
+        """``records``, and a row with a null ``record_no`` for each readable file that has at most a header."""
+        return self.rows.where(F.col("etat").isin(*READABLE)).drop("etat")
+
     def files(self) -> DataFrame:
         """One row per file: its state, and its number of records unless it was rejected."""
         records = F.when(F.col("etat").isin(*READABLE), F.count("record_no"))
