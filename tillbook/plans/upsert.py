@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import named
 from tillbook.functions.money import money_sum
 from tillbook.functions.predicates import any_null
-from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, LINE_NO, PANIER, TABLE_COLUMNS
+from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, LINE_NO, PANIER, TABLE_COLUMNS, Tables
 from tillbook.operators.conform import conform
 from tillbook.operators.duplicates import count_copies, last_per_key
 from tillbook.operators.joins import lookup
@@ -79,6 +79,28 @@ def _sort_out_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(last_per_key(sound, ["trsx_id"], LINE_NO)), set_aside.withColumn("motif", reason)
 
 
+@dataclass(frozen=True)
+class CartChanges:
+    """What a line feed brings: the ``carts`` to add or replace, their typed ``lines``, and the lines ``set_aside``."""
+
+    carts: DataFrame
+    lines: DataFrame
+    set_aside: DataFrame
+
+    @classmethod
+    def of(cls, raw_lines: DataFrame) -> "CartChanges":
+        """Sort out a feed by the rules of ``merge_carts``, and store what is kept."""
+        kept, set_aside = _sort_out_lines(raw_lines)
+        return cls(materialize(cart_headers(kept)), kept.select(TABLE_COLUMNS[LIGNE_PANIER]), set_aside)
+
+    def applied_to(self, before: Tables) -> dict[str, DataFrame]:
+        """PANIER and LIGNE_PANIER with these carts and lines in place of those that have their ids."""
+        other_carts = before[PANIER].join(self.carts, "cart_id", "left_anti")
+        other_lines = lookup(before[LIGNE_PANIER], self.carts, "cart_id", "left_anti")
+        other_lines = other_lines.join(self.lines, "trsx_id", "left_anti")
+        return {PANIER: stack([other_carts, self.carts]), LIGNE_PANIER: stack([other_lines, self.lines])}
+
+
 def _cart_overview(carts: DataFrame, lines: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each cart with its number of lines, their total, and whether the merge inserted, replaced or kept it."""
     evidence = [
@@ -100,19 +122,8 @@ def merge_carts(store: TableStore, raw_lines: DataFrame) -> MergeResult:
     Lines without a cart (``no_cart``) and carts with a null typed value on any line (``missing``) are set
     aside. Of lines sharing an id the last one counts, and it also displaces a published line of that id.
     """
-    kept, set_aside = _sort_out_lines(raw_lines)
-    incoming = materialize(cart_headers(kept))
-
-    before = store.read(PANIER, LIGNE_PANIER)
-    other_carts = before[PANIER].join(incoming, "cart_id", "left_anti")
-    other_lines = lookup(before[LIGNE_PANIER], incoming, "cart_id", "left_anti").join(kept, "trsx_id", "left_anti")
-    release = store.replace(
-        {
-            PANIER: stack([other_carts, incoming]),
-            LIGNE_PANIER: stack([other_lines, kept.select(TABLE_COLUMNS[LIGNE_PANIER])]),
-            SET_ASIDE: set_aside,
-        }
-    )
+    changes, before = CartChanges.of(raw_lines), store.read(PANIER, LIGNE_PANIER)
+    release = store.replace({**changes.applied_to(before), SET_ASIDE: changes.set_aside})
     after = store.read(PANIER, LIGNE_PANIER)
-    overview = _cart_overview(after[PANIER], after[LIGNE_PANIER], before[PANIER], incoming)
+    overview = _cart_overview(after[PANIER], after[LIGNE_PANIER], before[PANIER], changes.carts)
     return MergeResult(overview, f"{release}/{SET_ASIDE}")

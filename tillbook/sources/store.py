@@ -1,5 +1,7 @@
 """The published tables: Parquet folders that are replaced together or not at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import list_names
@@ -27,6 +29,16 @@ class TableStore:
                 break
         return {name: current[name] for name in TABLE_SCHEMAS if name in current}
 
+    def derived_location(self, name: str, sources: Sequence[str]) -> str | None:
+        """The folder of a frame that is kept beside the tables, unless one of its sources was replaced after it."""
+        for folder in reversed(self.releases.published().values()):
+            names = list_names(self.spark, folder)
+            if name in names:
+                return f"{folder}/{name}"
+            if any(source in names for source in sources):
+                break
+        return None
+
     def read(self, *names: str) -> dict[str, DataFrame]:
         """The named tables, or all four, as they are at one instant. One that was never published is empty."""
         locations = self.locations()
