@@ -24,6 +24,7 @@ ROWS_WITHOUT_INPUT = {
     "feed_audit_structure": 17,
     "feed_audit_values": 12,
     "feed_diagnostics": 16,
+    "full_analysis_from_exports": 4,
     "key_summary": 5,
     "load_constrained_tables": 15,
     "malformed_ids": 4,

@@ -13,6 +13,7 @@ from tillbook.operators.reshape import as_rows
 
 # Aggregates over carts, and those that add them up again. Revenue is null for a group without carts.
 CART_MEASURES = {"nombre_paniers": "count(*)", "chiffre_affaires": "sum(cart_price)"}
+CART_EXTREMES = {"panier_minimum": "min(cart_price)", "panier_maximum": "max(cart_price)"}
 SUMMED_CART_MEASURES = {
     "nombre_paniers": sum_or_zero("nombre_paniers"),
     "chiffre_affaires": as_total("sum(chiffre_affaires)"),
@@ -26,8 +27,7 @@ def with_mean_cart(sales: DataFrame) -> DataFrame:
 
 def daily_sales(carts: DataFrame) -> DataFrame:
     """Per day with sales: carts, revenue, and the least and greatest cart."""
-    figures = named(**CART_MEASURES, panier_minimum="min(cart_price)", panier_maximum="max(cart_price)")
-    return carts.groupBy("date").agg(*figures)
+    return carts.groupBy("date").agg(*named(**CART_MEASURES, **CART_EXTREMES))
 
 
 def cumulative_revenue(daily: DataFrame) -> DataFrame:

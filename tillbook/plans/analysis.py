@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import clients, products, revenue
+from tillbook.analytics.overview import SalesSums, sales_overview
 from tillbook.errors import ReconciliationError
 from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, Tables
-from tillbook.session import materialize_all, run_together
+from tillbook.quality.conditions import WRONG_CURRENCY_FOR_SOURCE
+from tillbook.session import materialize_all, run_together, scratch_scope
 from tillbook.sources.exports import ExportFolder
 
+# A source or a currency that is null, as a reloaded one can be, forms no group of the catalogue.
+_NAMED_GROUP = (
+    "(product_source IS NOT NULL OR niveau = 'currency') AND (currency_original IS NOT NULL OR niveau = 'source')"
+)
+
 
 def _leader(sales: DataFrame, key: str) -> Column:
     return sales.orderBy(F.desc("chiffre_affaires"), key).limit(1).select(key).scalar()
@@ -20,16 +27,10 @@ def stored_exports(exports: ExportFolder) -> Tables:
     return dict(zip(model, materialize_all(*model.values()), strict=True))
 
 
-def sales_sections(model: Tables) -> dict[str, DataFrame]:
-    """Every section of the analysis by name and in reading order, with the one-row ``headline``.
-
-    Sales are summed once per day, per client and per product, and all sections derive from those sums.
-    """
-    daily, per_client, per_product = materialize_all(
-        revenue.daily_sales(model[PANIER]),
-        clients.client_sales(model[PANIER]),
-        products.product_sales(model[LIGNE_PANIER]),
-    )
+def sales_sections(model: Tables, sums: SalesSums) -> dict[str, DataFrame]:
+    """Every section of the analysis by name and in reading order, with the one-row ``headline``."""
+    daily, per_client, per_product = sums.daily, sums.per_client.drop(*revenue.CART_EXTREMES), sums.per_product
+    catalog = products.catalog_breakdown(model[PRODUIT]).where(_NAMED_GROUP)
     sections = {
         "daily_revenue": revenue.cumulative_revenue(daily).orderBy("date"),
         "monthly_revenue": revenue.monthly_sales(daily).orderBy("mois"),
@@ -37,7 +38,7 @@ def sales_sections(model: Tables) -> dict[str, DataFrame]:
         "top_products_by_revenue": products.best_by_revenue(model[PRODUIT], per_product),
         "top_clients": clients.best_clients(model[CLIENT], per_client),
         "sales_by_status": clients.status_breakdown(model[CLIENT], per_client).orderBy("status"),
-        "catalog": products.catalog_breakdown(model[PRODUIT]).orderBy("niveau", F.desc("nombre_produits")),
+        "catalog": catalog.orderBy("niveau", F.desc("nombre_produits")),
     }
     sizes = {"nombre_clients": CLIENT, "nombre_produits": PRODUIT, "nombre_lignes": LIGNE_PANIER}
     headline = revenue.overall_sales(daily).withColumns(
@@ -51,13 +52,7 @@ def sales_sections(model: Tables) -> dict[str, DataFrame]:
     return sections | {"headline": headline}
 
 
-def analyse_sales(model: Tables, out: ExportFolder) -> DataFrame:
-    """Write every section and return the headline figures as written.
-
-    Raises:
-        ReconciliationError: If the running total does not end at the revenue of all carts.
-    """
-    sections = sales_sections(model)
+def _write_reconciled(model: Tables, sections: Tables, out: ExportFolder, shown: str) -> DataFrame:
     (last,), (total,) = run_together(
         out.spark,
         sections["daily_revenue"].agg(F.max_by("chiffre_affaires_cumule", "date")).first,
@@ -66,4 +61,31 @@ def analyse_sales(model: Tables, out: ExportFolder) -> DataFrame:
     if last != total:
         raise ReconciliationError(f"The running total ends at {last}, but the carts add up to {total}.")
     out.write(sections)
-    return out.read("headline", sections["headline"].schema, missing_words=False)
+    return out.read(shown, sections[shown].schema, missing_words=False)
+
+
+def analyse_sales(model: Tables, out: ExportFolder) -> DataFrame:
+    """Write every section and return the headline figures as written.
+
+    Raises:
+        ReconciliationError: If the running total does not end at the revenue of all carts.
+    """
+    return _write_reconciled(model, sales_sections(model, SalesSums.of(model)), out, "headline")
+
+
+def analyse_exports(exports: ExportFolder, out: ExportFolder) -> DataFrame:
+    """``analyse_sales`` from the four CSV exports alone, and return the ``overview`` of all figures as written.
+
+    Exports can be edited, so this also lists the ``currency_conflicts``: the products whose source contradicts their
+    currency. ``buyers_by_status`` gives the shares among the clients who bought.
+    """
+    with scratch_scope(out.spark):
+        model = stored_exports(exports)
+        sums = SalesSums.of(model)
+        buyers = clients.status_breakdown(model[CLIENT], sums.per_client, buyers_only=True)
+        sections = sales_sections(model, sums) | {
+            "buyers_by_status": buyers.orderBy("status"),
+            "currency_conflicts": model[PRODUIT].where(WRONG_CURRENCY_FOR_SOURCE),
+            "overview": sales_overview(model, sums),
+        }
+        return _write_reconciled(model, sections, out, "overview")

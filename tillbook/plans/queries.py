@@ -11,7 +11,7 @@ from tillbook.analytics.clients import client_sales, status_breakdown
 from tillbook.model import CLIENT, CLIENT_FEED, LIGNE_PANIER, LINE_FEED, PANIER, PRODUIT
 from tillbook.operators.profile import dimensions
 from tillbook.operators.reshape import for_each_table
-from tillbook.plans.analysis import analyse_sales, stored_exports
+from tillbook.plans.analysis import analyse_exports, analyse_sales, stored_exports
 from tillbook.plans.inspection import audit_feed_structure, diagnose_feeds
 from tillbook.plans.publish import (
     Destinations,
@@ -22,6 +22,7 @@ from tillbook.plans.publish import (
     stage_feeds,
 )
 from tillbook.plans.quarantine import quarantine_carts
+from tillbook.plans.summary import refresh_summary
 from tillbook.plans.upsert import merge_carts, merge_clients
 from tillbook.quality.arrivals import month_end_reports
 from tillbook.quality.standard import checked_tables, standard_checks
@@ -94,6 +95,13 @@ def upsert_carts(spark: SparkSession, data_dir: str, target: str | None = None)
     return merge_carts(store, data.raw(LINE_FEED)).merged
 
 
+def refresh_dashboard_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the published sales by month and product, and revise them with the line feed's new and corrected carts."""
+    data, store = DataFolder(spark, data_dir), _destinations(spark, target).store
+    store.replace(data.published_model(PANIER, LIGNE_PANIER))
+    return refresh_summary(store, data.raw(LINE_FEED))
+
+
 def quarantine_bad_carts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the line feed into sound carts and quarantined lines, and give each line's verdict."""
     return quarantine_carts(DataFolder(spark, data_dir).raw_feeds(), _destinations(spark, target).store)
@@ -129,3 +137,10 @@ def sales_report_from_exports(spark: SparkSession, data_dir: str, target: str |
     exports.write(DataFolder(spark, data_dir).published_model())
     with scratch_scope(spark):
         return analyse_sales(stored_exports(exports), ExportFolder(spark, exports.path("analysis")))
+
+
+def full_analysis_from_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the sales and catalogue analysis from the CSV exports alone, and return all its figures by section."""
+    exports = _destinations(spark, target).exports
+    exports.write(DataFolder(spark, data_dir).published_model())
+    return analyse_exports(exports, ExportFolder(spark, exports.path("analysis")))
