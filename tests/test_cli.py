@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tests.shop import RUN_AT, sound_shop, write_delivery, write_feed_file
 from tests.support import write_table
 from tillbook.cli import main
-from tillbook.errors import MissingFeedsError
+from tillbook.errors import ExportMismatchError, MissingFeedsError
 from tillbook.model import LINE_FEED
 
 
@@ -161,3 +162,28 @@ def test_streams_catch_up(site, tmp_path, capsys):
     _run("monitor", landing=tmp_path / "parquet", tables=site / "tables", target=tmp_path / "monitor")
     printed = capsys.readouterr().out
     assert "TRX000005" in printed and "125.00" in printed and "2026-03-01 06:00:00" in printed
+
+
+def test_verify_names_a_stale_or_absent_export(site, tmp_path):
+    _run("verify", tables=site / "tables", exports=site / "exports")
+    for table in ("client", "produit", "panier"):
+        shutil.copytree(site / "exports" / table, tmp_path / table)
+    (tmp_path / "panier" / "part-99999-old.csv").write_text("cart_id,date,cart_price,client_id\nC,2025-01-01,1,C\n")
+    with pytest.raises(ExportMismatchError, match="table: PANIER, LIGNE_PANIER"):
+        _run("verify", tables=site / "tables", exports=tmp_path)
+
+
+def test_discover_recover_refresh_and_convert_say_where_they_wrote(spark, site, tmp_path, capsys):
+    def written(name: str):
+        return spark.read.parquet(f"{capsys.readouterr().out.split('Written to ')[1].strip()}/{name}")
+
+    _run("discover", feed=f"people:Client={site}/in/client.xml", target=tmp_path / "audit")
+    assert written("dimensions").first() == ("people", 4, 6, 0)
+    lines = write_delivery(tmp_path / "in", {LINE_FEED: sound_shop()[LINE_FEED]})
+    _run("recover", source=lines, target=tmp_path / "recovered")
+    assert written("lines").count() == 5
+    _run("refresh", source=lines, tables=tmp_path / "tables")
+    assert written("sales_summary").count() == 4
+    (tmp_path / "rates.csv").write_text("currency,valid_from,rate\nUSD,2026-01-01,0.8\n")
+    _run("convert", tables=site / "tables", rates=tmp_path / "rates.csv", target=tmp_path / "euros")
+    assert written("lines").where("currency_original = 'USD'").first().montant_eur == 76

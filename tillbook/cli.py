@@ -10,20 +10,27 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from tillbook import commands
+from tillbook.model import FEEDS
+from tillbook.plans.discovery import FeedLocation
 from tillbook.registry import ready_made_queries
 from tillbook.session import build_session
 
 _COMMANDS = (
     commands.publish,
     commands.check,
+    commands.verify,
     commands.triage,
     commands.audit,
     commands.scan,
+    commands.discover,
+    commands.recover,
     commands.diagnose,
     commands.quarantine,
     commands.merge,
     commands.load,
     commands.analyse,
+    commands.refresh,
+    commands.convert,
     commands.facts,
     commands.history,
     commands.sql,
@@ -34,6 +41,16 @@ _COMMANDS = (
     commands.monitor,
 )
 
+
+def _feed(text: str) -> tuple[str, FeedLocation]:
+    label, path = text.split("=", 1)
+    name, _, tag = label.partition(":")
+    usual_tags = {feed.name: feed.record_tag for feed in FEEDS}
+    return name, FeedLocation(path, tag or usual_tags.get(name))
+
+
+_FEED_HELP = "a feed's file or folder; TAG is the record element of an XML feed of your own; may be repeated"
+
 # How each parameter of a command is given on the command line.
 _OPTIONS = {
     "source": ("--source", {"required": True, "help": "folder with the delivery's CSV and XML files"}),
@@ -43,6 +60,11 @@ _OPTIONS = {
     "data": ("--data", {"required": True, "help": "data folder of Parquet tables"}),
     "landing": ("--landing", {"required": True, "help": "folder in which new files land"}),
     "target": ("--target", {"required": True, "help": "folder that the job keeps its table in"}),
+    "rates": ("--rates", {"required": True, "help": "CSV file of currency, valid_from and rate in euros per unit"}),
+    "feed": (
+        "--feed",
+        {"required": True, "action": "append", "type": _feed, "metavar": "NAME[:TAG]=PATH", "help": _FEED_HELP},
+    ),
     "checks": ("--checks", {"type": Path, "help": "local JSON file of checks to run after the standard ones"}),
     "output": ("--output", {"help": "new folder for the whole result as Parquet; without it, a preview"}),
     "tag": ("--tag", {"help": "the XML element that holds one record; without it, CSV files are read"}),

@@ -4,25 +4,30 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.analytics.currency import restate_in_euros
 from tillbook.analytics.facts import write_sales_facts
 from tillbook.model import CLIENT, CLIENT_FEED, LINE_FEED, PRODUIT
-from tillbook.plans.analysis import analyse_sales, stored_exports
+from tillbook.plans.analysis import analyse_exports, analyse_sales
+from tillbook.plans.discovery import FeedLocation, audit_files
 from tillbook.plans.inspection import audit_delivery, diagnose_feeds
-from tillbook.plans.publish import Destinations, load_tables, publish_files, report_on_feeds
+from tillbook.plans.publish import Destinations, check_exports, load_tables, publish_files, report_on_feeds
 from tillbook.plans.quarantine import quarantine_carts
+from tillbook.plans.summary import refresh_summary
 from tillbook.plans.upsert import merge_carts, merge_clients
 from tillbook.preparation.normalize import combine_feeds
+from tillbook.preparation.recovery import write_recovered
 from tillbook.quality.check_files import parse_checks
 from tillbook.quality.suite import Check, QualityReport
 from tillbook.registry import ready_made_queries
 from tillbook.session import materialize, scratch_scope
 from tillbook.sources.data_folder import DataFolder
-from tillbook.sources.delivery import ListedFiles, load_delivery, read_files, triage_delivery
-from tillbook.sources.exports import ExportFolder
+from tillbook.sources.delivery import load_delivery, load_lines, read_undeclared, triage_delivery
+from tillbook.sources.exports import ExportFolder, require_in_step
 from tillbook.sources.file_sets import FileSet
 from tillbook.sources.inference import typed_records
+from tillbook.sources.releases import Releases
 from tillbook.sources.reports import ReportArchive
-from tillbook.sources.scan import FileScan
+from tillbook.sources.scan import require_sound_files
 from tillbook.sources.store import TableStore, run_sql
 from tillbook.streaming.carts import CartReconciliation, DailyRevenue
 from tillbook.streaming.ingest import FileIngest, LineDeduplication, watch_files
@@ -45,6 +50,11 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
         result.show(_PREVIEW_ROWS, truncate=100)
 
 
+def _deliver_release(result: DataFrame, out: Releases) -> None:
+    _deliver(result)
+    print(f"Written to {out.latest()}")
+
+
 def _announce(report: QualityReport) -> None:
     print(report.status)
     for result in report.blocking:
@@ -76,6 +86,13 @@ def check(spark: SparkSession, source: str, reports: str, checks: Path | None) -
     _announce(report_on_feeds(feeds, ReportArchive(spark, reports), own_checks=own_checks))
 
 
+def verify(spark: SparkSession, tables: str, exports: str) -> None:
+    """Compare the CSV exports with the published tables, change nothing, and fail if one differs in shape."""
+    comparison = check_exports(TableStore(spark, tables), ExportFolder(spark, exports))
+    _deliver(comparison)
+    require_in_step(comparison)
+
+
 def triage(spark: SparkSession, source: str, output: str | None) -> None:
     """Give the state of every file of a delivery, the faulty ones first."""
     _deliver(triage_delivery(spark, source), output)
@@ -87,9 +104,22 @@ def audit(spark: SparkSession, source: str, exports: str) -> None:
 
 
 def scan(spark: SparkSession, source: str, tag: str | None, output: str | None) -> None:
-    """Read a folder's CSV files, or its XML files, without a declared schema: every column found, numbers typed."""
-    files = ListedFiles.of(FileSet.under(spark, source, r".*\.xml" if tag else r".*\.csv"))
-    _deliver(typed_records(FileScan(materialize(read_files(files, tag).rows)).records(strict=True)), output)
+    """Read a CSV or XML file, or a folder of them, without a declared schema: every column found, numbers typed."""
+    found = read_undeclared(FileSet.at(spark, source, r".*\.xml" if tag else r".*\.csv"), tag)
+    require_sound_files(found.files())
+    _deliver(typed_records(found.readable(), blank_is_null=False).dropna(subset="record_no"), output)
+
+
+def discover(spark: SparkSession, feed: list[tuple[str, FeedLocation]], target: str) -> None:
+    """Audit any CSV and XML feeds without a schema: their columns, dimensions, typed records and rejected files."""
+    out = Releases(spark, target)
+    _deliver_release(audit_files(dict(feed), out).orderBy("feed", "colonne"), out)
+
+
+def recover(spark: SparkSession, source: str, target: str) -> None:
+    """Write a delivery's typed lines with the missing values that can be derived, and a log of every gap."""
+    out = Releases(spark, target)
+    _deliver_release(write_recovered(load_lines(spark, source), out).log.groupBy("colonne", "origine").count(), out)
 
 
 def diagnose(spark: SparkSession, source: str, exports: str) -> None:
@@ -118,8 +148,24 @@ def load(spark: SparkSession, exports: str, tables: str) -> None:
 
 def analyse(spark: SparkSession, tables: str, from_csv: bool, exports: str) -> None:
     """Write the whole sales analysis of the published tables, or of their CSV exports."""
-    model = stored_exports(ExportFolder(spark, tables)) if from_csv else TableStore(spark, tables).read()
-    _deliver(analyse_sales(model, ExportFolder(spark, exports)))
+    out = ExportFolder(spark, exports)
+    if from_csv:
+        _deliver(analyse_exports(ExportFolder(spark, tables), out))
+    else:
+        _deliver(analyse_sales(TableStore(spark, tables).read(), out))
+
+
+def refresh(spark: SparkSession, source: str, tables: str) -> None:
+    """Merge a delivery's carts into the published tables, and revise the stored sales by month and product."""
+    store = TableStore(spark, tables)
+    _deliver_release(refresh_summary(store, load_lines(spark, source)).groupBy("action").count(), store.releases)
+
+
+def convert(spark: SparkSession, tables: str, rates: str, target: str) -> None:
+    """Write the published lines in euros, each at the rate of its sale date, and list those without a rate."""
+    out = Releases(spark, target)
+    monthly = restate_in_euros(TableStore(spark, tables).read(), spark.read.csv(rates, header=True), out)
+    _deliver_release(monthly.orderBy("mois", "currency_original"), out)
 
 
 def facts(spark: SparkSession, tables: str, target: str, month: list[str]) -> None:

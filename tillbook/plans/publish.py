@@ -153,6 +153,11 @@ def load_tables(candidates: Tables, store: TableStore) -> QualityReport:
     return report
 
 
+def check_exports(store: TableStore, exports: ExportFolder) -> DataFrame:
+    """Each published table beside its export as read back, with a control total, to find stale ones. Writes nothing."""
+    return exports.compare(store.read(), _CONTROL_FIGURES)
+
+
 def control_totals(model: Tables) -> DataFrame:
     """Each table's number of rows and the sum of one of its figures, to tell one release from another."""
     totals = {

@@ -1,16 +1,18 @@
 """CSV exports for spreadsheets and dashboards: write them, read them back with their types, verify them."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ExportMismatchError
-from tillbook.filesystem import require_only
+from tillbook.filesystem import list_names, require_only
 from tillbook.functions.expressions import quoted
-from tillbook.model import TABLE_COLUMNS, TABLE_SCHEMAS, TEXT, Tables
+from tillbook.functions.money import money_sum
+from tillbook.model import MONEY_TOTAL, TABLE_COLUMNS, TABLE_SCHEMAS, TEXT, Tables
 from tillbook.session import run_each, small_table
 from tillbook.sources.csv_feed import BYTE_ORDER_MARK, null_if_missing
 
@@ -28,7 +30,7 @@ _DIALECT = {
 _PART = re.compile(r"part-\d+-.*\.csv")
 _VERIFICATION = (
     "table_name string, nombre_lignes bigint, nombre_colonnes int, "
-    "lignes_relues bigint, colonnes_relues int, valide boolean"
+    "lignes_relues bigint, colonnes_relues int, total_relu decimal(28,2), valide boolean"
 )
 
 
@@ -108,21 +110,39 @@ class ExportFolder:
         """Reload the named tables of the model, or all four."""
         return run_each(self.spark, lambda name: self.read(name, missing_words=missing_words), names)
 
-    def verify(self, tables: Tables) -> DataFrame:
-        """Read the exports back and set their numbers of rows and columns beside those of the tables.
+    def _measure(self, name: str, figure: str | None) -> tuple[int, int, Decimal]:
+        if not any(map(_PART.fullmatch, list_names(self.spark, self.path(name)))):
+            return 0, 0, Decimal(0)
+        export = csv_reader(self.spark).load(self.path(name))
+        value = f"try_cast({quoted(figure)} AS {MONEY_TOTAL.simpleString()})" if figure in export.columns else "0"
+        rows, total = export.selectExpr("count(*)", money_sum(value)).first()
+        return rows, len(export.columns), total
 
-        Raises:
-            ExportMismatchError: Naming every table whose export has another shape.
+    def compare(self, tables: Tables, figures: Mapping[str, str] | None = None) -> DataFrame:
+        """Read the exports back now, and set their numbers of rows and columns beside those of the tables.
+
+        ``valide`` says whether both agree. An export that does not exist has no rows and no columns.
+
+        Args:
+            figures: For each table, the column of its export to sum as ``total_relu``.
         """
 
-        def compare(name: str) -> tuple:
-            expected = (tables[name].count(), len(tables[name].columns))
-            export = csv_reader(self.spark).load(self.path(name))
-            found = (export.count(), len(export.columns))
-            return name, *expected, *found, expected == found
-
-        shapes = run_each(self.spark, compare, tables).values()
-        damaged = [name for name, *_, intact in shapes if not intact]
-        if damaged:
-            raise ExportMismatchError(f"Exports that differ in shape from their table: {', '.join(damaged)}.")
-        return small_table(self.spark, shapes, _VERIFICATION)
+        def compared(name: str) -> tuple:
+            expected = [tables[name].count(), len(tables[name].columns)]
+            *found, total = self._measure(name, (figures or {}).get(name))
+            return name, *expected, *found, total, expected == found
+
+        return small_table(self.spark, run_each(self.spark, compared, tables).values(), _VERIFICATION)
+
+    def verify(self, tables: Tables) -> DataFrame:
+        """``compare`` the shapes of tables and exports, and ``require_in_step``."""
+        shapes = self.compare(tables).drop("total_relu")
+        require_in_step(shapes)
+        return shapes
+
+
+def require_in_step(comparison: DataFrame) -> None:
+    """Raise ExportMismatchError, naming every table of a comparison whose export has another shape."""
+    damaged = [row.table_name for row in comparison.where("NOT valide").collect()]
+    if damaged:
+        raise ExportMismatchError(f"Exports that differ in shape from their table: {', '.join(damaged)}.")
