@@ -24,7 +24,7 @@ from tillbook.sources.data_folder import DataFolder
 from tillbook.sources.delivery import load_delivery, load_lines, read_undeclared, triage_delivery
 from tillbook.sources.exports import ExportFolder, require_in_step
 from tillbook.sources.file_sets import FileSet
-from tillbook.sources.inference import typed_records
+from tillbook.sources.inference import storable_records
 from tillbook.sources.releases import Releases
 from tillbook.sources.reports import ReportArchive
 from tillbook.sources.scan import require_sound_files
@@ -107,7 +107,7 @@ def scan(spark: SparkSession, source: str, tag: str | None, output: str | None)
     """Read a CSV or XML file, or a folder of them, without a declared schema: every column found, numbers typed."""
     found = read_undeclared(FileSet.at(spark, source, r".*\.xml" if tag else r".*\.csv"), tag)
     require_sound_files(found.files())
-    _deliver(typed_records(found.readable(), blank_is_null=False).dropna(subset="record_no"), output)
+    _deliver(storable_records(found.readable()), output)
 
 
 def discover(spark: SparkSession, feed: list[tuple[str, FeedLocation]], target: str) -> None:

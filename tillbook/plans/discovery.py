@@ -10,7 +10,7 @@ from tillbook.operators.reshape import stack_labelled
 from tillbook.session import materialize, run_each, scratch_scope
 from tillbook.sources.delivery import read_undeclared
 from tillbook.sources.file_sets import FileSet
-from tillbook.sources.inference import audit_columns, table_shape, typed_records
+from tillbook.sources.inference import audit_columns, storable_records, table_shape
 from tillbook.sources.releases import Releases
 from tillbook.sources.scan import FileScan
 
@@ -23,12 +23,10 @@ class FeedLocation(NamedTuple):
 
 
 def _records(scan: FileScan) -> DataFrame:
-    rows = scan.readable()
     try:
-        rows = typed_records(rows, blank_is_null=False)
+        return storable_records(scan.readable())
     except TooManyColumnsError:
-        rows = rows.select("file", "record_no", "cells")
-    return rows.dropna(subset="record_no")
+        return scan.records()
 
 
 def audit_files(feeds: Mapping[str, FeedLocation], out: Releases) -> DataFrame:

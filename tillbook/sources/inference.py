@@ -3,7 +3,7 @@
 The functions here take the records of a scan without declared columns, in which each has a map ``cells``.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,20 +135,9 @@ def table_shape(records: DataFrame, columns: DataFrame) -> DataFrame:
     return shape.select("nb_lignes", columns.agg(F.count("*")).scalar().alias("nb_colonnes"), "doublons_complets")
 
 
-def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
-    used = {"", *taken}
-    for name in names:
-        while name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        yield name
-
-
 def typed_records(records: DataFrame, max_columns: int = MAX_COLUMNS, blank_is_null: bool = True) -> DataFrame:
     """``file``, ``record_no`` and every column found. A column is numeric only if no digit of any value is lost.
 
-    Spark ignores case in column names, so a name that is empty or already in use gets underscores at its end.
-
     Args:
         blank_is_null: Whether white space among numbers is a missing number, or makes the column text.
 
@@ -156,9 +145,22 @@ def typed_records(records: DataFrame, max_columns: int = MAX_COLUMNS, blank_is_n
         TooManyColumnsError: If the records have more different names than a table can sensibly have columns.
     """
     types = _distinct_cells(records, blank_is_null).groupBy("colonne").agg(*named(type=_exact_type()))
-    found = dict(types.orderBy("colonne").take(max_columns + 1))
+    found = types.orderBy("colonne").take(max_columns + 1)
     if len(found) > max_columns:
         raise TooManyColumnsError(f"The records have more than {max_columns} different columns; profile them instead.")
-    place = ("file", "record_no")
-    columns = (F.col("cells")[name].try_cast(kind) for name, kind in found.items())
-    return records.select(*place, *columns).toDF(*place, *_distinct_names(found, place))
+    columns = (F.col("cells")[name].try_cast(kind).alias(name) for name, kind in found)
+    return records.select("file", "record_no", *columns)
+
+
+def storable_records(rows: DataFrame) -> DataFrame:
+    """``typed_records`` of the ``readable`` rows of a scan, with blanks kept and under names that Parquet accepts.
+
+    Spark ignores case in column names, so a name that is empty or already in use gets underscores at its end.
+    """
+    typed, names, used = typed_records(rows, blank_is_null=False), [], {""}
+    for name in typed.columns:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return typed.toDF(*names).dropna(subset="record_no")
