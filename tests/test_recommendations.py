@@ -4,9 +4,12 @@ from collections import Counter, defaultdict
 from itertools import islice, permutations
 from random import Random
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import read_table
+from tillbook.learning import recommendations as recommending
 from tillbook.learning.queries import product_recommendations
 from tillbook.learning.recommendations import recommend_products
 from tillbook.session import small_table
@@ -56,6 +59,43 @@ def test_offers_are_the_best_of_the_whole_catalogue(spark, searches):
     assert found == {client: pytest.approx(scores, abs=1e-8) for client, scores in best.items()}
 
 
+def _long_tail_sales(clients: int, carts: int) -> list[tuple]:
+    """A few best sellers among 200 products, and a catch-all client with every tenth cart."""
+    random = Random(5)
+    return [
+        (f"cart{cart}", f"client{cart % clients}" if cart % 10 else "walk-in", f"p{int(200 * random.random() ** 2)}")
+        for cart in range(carts)
+        for _ in range(random.choice([1, 2, 4]))
+    ]
+
+
+def _assert_best_of_all(spark, sales: list[tuple], **options) -> None:
+    rows = small_table(spark, sales, SALES)
+    found = _offers(recommend_products(rows.drop("product_id").distinct(), rows, **options), "score")
+    best = {client: sorted(scores, reverse=True)[:5] for client, scores in _score_every_product(sales).items()}
+    assert found == {client: pytest.approx(scores, abs=1e-8) for client, scores in best.items()}
+
+
+def test_offers_stay_exact_over_waves_of_blocks_and_for_clients_too_large_for_one(spark, monkeypatch):
+    monkeypatch.setattr(recommending, "_BLOCKS_PER_WAVE", 30)
+    _assert_best_of_all(spark, _long_tail_sales(211, 500), searches=(0.2, 0.03, 0), pulls_per_block=500)
+
+
+def test_candidates_that_cannot_win_are_never_stored(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(ds.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    links = [(f"link{n}", f"client{n}", product) for n in range(200) for product in ("staple", f"p{n}")]
+    repeats = [(f"repeat{n}-{p}", f"client{n}", f"p{p}") for p in range(8) for n in range(20 + p)]
+    sales = links + repeats + [(f"cart{n}", f"client{n}", "staple") for n in range(400)]
+    _assert_best_of_all(spark, sales, searches=(0,))
+    assert max(stored) < 10 * len(sales)
+
+
 def test_offers_fall_back_exactly_on_unbought_best_sellers(spark):
     owned = {"all": range(12), "most": range(10), "gaps": [0, 1, 2, 4, 5, 6, 7], "few": range(4), "one": [0]}
     sales = small_table(spark, [(f"{client}{n}", client, f"p{n:02}") for client in owned for n in owned[client]], SALES)

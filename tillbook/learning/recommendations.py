@@ -6,12 +6,20 @@ is in the first's carts than chance would have it. Every pull counts, however we
 
 A best seller pulls weakly on most of the catalogue, so following all pulls would set most clients against most
 products. Candidates come from the strong pulls instead, and are scored with all. The weak pulls bound what any other
-product can score, and only a client whose offers do not beat that bound is searched again, with weaker pulls.
+product can score, and only a client whose offers do not clearly beat that bound is searched again, with weaker pulls.
+
+A client still has about a thousand candidates, so these never become rows. A product's strong pulls travel as one
+array to the blocks of clients that bought it, and a block hands on only the few candidates that can win.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +29,39 @@ from tillbook.operators.baskets import Baskets, frequent_pairs
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import running_totals, top_k_per_group
 from tillbook.operators.reshape import as_rows, stack
-from tillbook.session import materialize, materialize_all, run_together
+from tillbook.session import (
+    materialize,
+    materialize_all,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    ship_library,
+    short_lived_shuffles,
+)
+
+PULLS_PER_BLOCK = 500_000
 
 # Pulls are summed as whole billionths, so that the order of summation cannot reorder close scores.
 _UNIT = 10**9
 # The least pull that each search follows. The last follows all, so these order the work and never change an offer.
 _SEARCHES = (0.02, 0.01, 0.005, 0.002, 0.0005, 0)
-_SCORE = f"share + ({{}}) / {_UNIT} / products"
+# So many best sellers contend for most clients, so every search follows all pulls towards them.
+_FRONT = 32
+# Blocks are served in waves, and only one wave's arrays are on disk at a time. Each wave reads all arrays once.
+_BLOCKS_PER_WAVE = 100
+_MOST_WAVES = 12
+# Looking one weak pull up in a join costs about as much as summing so many in a block.
+_PULLS_PER_LOOKUP = 10
+_LOW_HALF = 2**32 - 1
 
 
 class _Purchases(NamedTuple):
-    """Who bought what.
+    """Who bought what. A product goes by its place among the sellers, which is 1 for the one with the most buyers.
 
     Attributes:
-        bought: The distinct pairs of ``client_id`` and ``product_id``.
-        clients: Each client with their number of ``products``.
-        sellers: Each product as ``offer``, with its ``place`` by distinct buyers and its ``share`` of all purchases.
+        bought: The distinct pairs of ``client`` and ``product``, which is 0 where a line names none.
+        clients: Each ``client_id`` with its number as ``client``, and its number of ``products``.
+        sellers: Each ``product_id`` with its place as ``offer``, and its ``share`` of all purchases.
     """
 
     bought: DataFrame
@@ -44,109 +69,245 @@ class _Purchases(NamedTuple):
     sellers: DataFrame
 
 
-def _learn_pulls(sales: DataFrame) -> DataFrame:
-    """For each ``product_id``, every product that it pulls towards as ``offer``, with the ``pull``."""
-    carts = Baskets.of(sales, "cart_id", "product_id")
+class _Shares(NamedTuple):
+    """The sellers' distinct shares, each with its last place. ``n`` purchases give at most ``sqrt(2 * n)`` of them."""
+
+    last_places: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, sellers: DataFrame) -> "_Shares":
+        steps = sellers.groupBy("share").agg(*named(place="max(offer)")).toArrow().sort_by("place")
+        return cls(steps["place"].to_numpy(), steps["share"].to_numpy())
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.last_places, places)]
+
+
+def _with_places(rows: DataFrame, sellers: DataFrame) -> DataFrame:
+    return lookup(rows, sellers.selectExpr("product_id", "offer AS product"), "product_id").drop("product_id")
+
+
+def _learn_purchases(sales: DataFrame) -> _Purchases:
+    bought = materialize(sales.select("client_id", "product_id").distinct())
+
+    def count_products() -> DataFrame:
+        clients = bought.groupBy("client_id").agg(*named(products="count(*)"))
+        return materialize(clients.withColumn("client", F.monotonically_increasing_id()))
+
+    def rank_sellers() -> DataFrame:
+        buyers = bought.groupBy("product_id").agg(*named(buyers="count(*)"))
+        order = [F.isnull("product_id"), F.desc("buyers"), "product_id"]
+        ranked = running_totals(buyers, order, {"place": "1", "purchases": "buyers"}).dropna(subset="product_id")
+        return materialize(ranked.selectExpr("product_id", "int(place) AS offer", "buyers / purchases_total AS share"))
+
+    clients, sellers = run_together(sales.sparkSession, count_products, rank_sellers)
+    numbered = lookup(_with_places(bought, sellers), clients, "client_id", "inner")
+    return _Purchases(materialize(numbered.selectExpr("client", "nvl(product, 0) AS product")), clients, sellers)
+
+
+def _learn_pulls(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """For each ``product``, every product that it pulls towards as ``offer``, with the ``pull``."""
+    carts = Baskets.of(_with_places(sales, sellers), "cart_id", "product")
     beyond_chance = f"(together - try_divide(double(support_a) * support_b, {carts.count()}))"
     both_ways = as_rows(
         {
-            "product_id": f"item_{source}",
+            "product": f"item_{source}",
             "offer": f"item_{target}",
-            "pull": f"bigint(try_divide({beyond_chance}, support_{source}) * {_UNIT})",
+            "pull": f"int(try_divide({beyond_chance}, support_{source}) * {_UNIT})",
         }
         for source, target in ("ab", "ba")
     )
     return materialize(frequent_pairs(carts, min_count=1).select(both_ways).where("pull > 0"))
 
 
-def _learn_purchases(sales: DataFrame) -> _Purchases:
-    bought = materialize(sales.select("client_id", "product_id").distinct())
+def _is_strong(least: int) -> str:
+    return f"(pull >= {least} OR offer <= {_FRONT})"
 
-    def count_products() -> DataFrame:
-        return materialize(bought.groupBy("client_id").agg(*named(products="count(*)")))
 
-    def rank_sellers() -> DataFrame:
-        buyers = bought.groupBy("product_id").agg(*named(buyers="count(*)"))
-        ranked = running_totals(buyers, [F.desc("buyers"), "product_id"], {"place": "1", "purchases": "buyers"})
-        return materialize(ranked.selectExpr("product_id AS offer", "place", "buyers / purchases_total AS share"))
+def _reaches(pulls: DataFrame, searches: Sequence[int]) -> list[DataFrame]:
+    """For each search, each ``product`` with its number of ``strong`` pulls, and its greatest weak one as ``slack``."""
+    figures = {}
+    for number, least in enumerate(searches):
+        figures[f"strong_{number}"] = f"count_if({_is_strong(least)})"
+        figures[f"slack_{number}"] = f"max(if({_is_strong(least)}, 0, pull))"
+    reach = materialize(pulls.groupBy("product").agg(*named(**figures)))
+    return [reach.selectExpr("product", f"strong_{n} AS strong", f"slack_{n} AS slack") for n in range(len(searches))]
 
-    return _Purchases(bought, *run_together(sales.sparkSession, count_products, rank_sellers))
 
+def _ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
-def _unbought_sellers(purchases: _Purchases, k: int) -> DataFrame:
-    """A superset of each client's ``k`` best unbought sellers.
 
-    Those lie within ``k`` places after the top or after a bought product, and no lower than ``k`` places
-    after the client's number of products.
+def _candidates(owned: pa.Table, arrays: pa.Table, buyer: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each buyer's unbought products that are pulled strongly or lie within ``depth`` places of the top.
+
+    Returns the buyers, the offers, the sums of the strong pulls, and the slack of the products that those come from,
+    in the order of buyer and offer.
     """
-    bought, clients, sellers = purchases
-    places = lookup(bought, sellers.selectExpr("offer AS product_id", "place"), "product_id", "inner")
-    near_top = lookup(places, clients, "client_id", "inner").where(f"place < products + {k}")
-    anchors = stack([near_top.select("client_id", "place"), clients.selectExpr("client_id", "0 AS place")])
-    following = anchors.selectExpr("client_id", f"explode(sequence(place + 1, place + {k})) AS place")
-    return lookup(following, sellers, "place", "inner").select("client_id", "offer")
+    sizes = owned["strong"].to_numpy()
+    lengths = pc.list_value_length(arrays["pulls"]).to_numpy()
+    array = pc.index_in(owned["product"], arrays["product"].combine_chunks()).fill_null(0).to_numpy()
+    followed = pc.list_flatten(arrays["pulls"]).to_numpy()[_ranges(np.append(0, np.cumsum(lengths))[array], sizes)]
+    pulled = np.repeat(buyer << 32, sizes) | followed >> 32
+    popular = np.repeat(np.arange(len(depth)) << 32, depth) | _ranges(1, depth)
+    bought = buyer << 32 | owned["product"].to_numpy()
+
+    keys = np.concatenate([pulled, popular, bought])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    is_new = order[lasts] < len(keys) - len(bought)
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.cumsum(np.pad(values, (0, len(keys) - len(values)))[order])[lasts], prepend=0)[is_new]
 
+    found, slack = keys[lasts[is_new]], np.repeat(owned["slack"].to_numpy(), sizes)
+    return found >> 32, found & _LOW_HALF, summed(followed & _LOW_HALF), summed(slack)
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    scored = candidates.select("*", *named(score=_SCORE.format("pull")))
-    return top_k_per_group(scored, k, ["client_id"], [F.desc("score"), "offer"])
 
+def _kth_best(buyer: np.ndarray, scores: np.ndarray, buyers: int, k: int) -> np.ndarray:
+    """Each buyer's ``k``-th highest score, or minus infinity if they have fewer. ``buyer`` is sorted."""
+    bounds, best = np.searchsorted(buyer, np.arange(buyers + 1)), np.full(buyers, -np.inf)
+    full = np.flatnonzero(np.diff(bounds) >= k)
+    best[full] = scores[bounds[full, None] + np.arange(k)].min(axis=1)
+    high = np.flatnonzero(scores >= best[buyer])
+    ranked = high[np.lexsort((-scores[high], buyer[high]))]
+    best[full] = scores[ranked[np.searchsorted(buyer[high], full) + k - 1]]
+    return best
 
-def _search(purchases: _Purchases, pulls: DataFrame, least: int, k: int) -> DataFrame:
-    """Each client's best ``k`` among the products that pulls of at least ``least`` lead to, and the best sellers.
 
-    Scores are exact, and ``settled`` says that no product outside the search can be among the client's best.
+def _sift_block(shares: _Shares, k: int, may_wait: bool, owned: pa.Table, arrays: pa.Table) -> pa.Table:
+    """Every ``offer`` that can be among a ``client``'s best ``k``, with the sum of its strong pulls as ``pull``.
+
+    ``partial`` says that weak pulls may add to it. A client who needs a wider search has one row, with offer 0. With
+    ``may_wait``, so has one whose weak pulls would cost more to look up than that search.
     """
-    bought, clients, sellers = purchases
-    strong, weak = pulls.where(f"pull >= {least}"), pulls.where(f"pull < {least}")
-    # The most that a bought product can add to the pull of an offer that it does not pull strongly.
-    slacks = weak.groupBy("product_id").agg(*named(slack="max(pull)"))
-    owned = materialize(lookup(bought, slacks, "product_id").fillna({"slack": 0}))
-    clients = lookup(clients, owned.groupBy("client_id").agg(*named(all_slack="sum(slack)")), "client_id", "inner")
+    owned = owned.sort_by("client")
+    clients, buyer, products = np.unique(owned["client"].to_numpy(), return_inverse=True, return_counts=True)
+    slack, sellers = owned["slack"].to_numpy(), shares.last_places[-1]
+    all_slack = np.bincount(buyer, slack)
+    depth = np.minimum(products + k + _FRONT, sellers)
+
+    who, offer, pull, used_slack = _candidates(owned, arrays, buyer, depth)
+    unknown = np.where(offer > _FRONT, all_slack[who] - used_slack, 0)
+    share, divisor = shares.at(offer), products[who]
+    to_beat = _kth_best(who, share + pull / _UNIT / divisor, len(clients), k)
+    rows = np.flatnonzero(share + (pull + unknown) / _UNIT / divisor >= to_beat[who])
+
+    # A product that is no candidate sells no better than the one at the client's depth.
+    settled = (all_slack == 0) | (depth == sellers) | (to_beat > shares.at(depth) + all_slack / _UNIT / products)
+    if may_wait:
+        lookups = np.bincount(who[rows], unknown[rows] > 0, len(clients)) * np.bincount(buyer, slack > 0)
+        settled &= lookups * _PULLS_PER_LOOKUP <= np.bincount(buyer, owned["strong"].to_numpy())
+    rows, waiting = rows[settled[who[rows]]], clients[~settled]
+    found = {"offer": offer[rows].astype(np.int32), "pull": pull[rows], "partial": unknown[rows] > 0}
+    padded = {name: np.pad(values, (0, len(waiting))) for name, values in found.items()}
+    return pa.table({"client": np.append(clients[who[rows]], waiting)} | padded)
+
+
+def _search(owned: DataFrame, strong: DataFrame, blocks: int, sift: Callable) -> DataFrame:
+    """Deal the clients into blocks, send each the strong pulls of its products, and store what ``sift`` leaves."""
+    spark = owned.sparkSession
+    folder, waves = scratch_folder(spark, "contenders"), min(ceil(blocks / _BLOCKS_PER_WAVE), _MOST_WAVES)
+    dealt = owned.select("*", *named(block=f"pmod(xxhash64(client), {blocks})"))
+    with scratch_scope(spark):
+        needed = strong.join(materialize(owned.select("product").distinct()), "product", "left_semi")
+        packed = named(pulls="sort_array(collect_list(shiftleft(bigint(offer), 32) | pull))")
+        arrays = materialize(needed.groupBy("product").agg(*packed))
+        found = []
+        for wave in range(waves):
+            served = dealt.where(f"block % {waves} = {wave}")
+            # The two sides of a cogroup must not share a column, so these are named afresh.
+            wanted = served.select("block", "product").distinct().toDF("block", "product")
+            sent = lookup(wanted, arrays, "product", "inner")
+            left, right = (rows.repartition(ceil(blocks / waves), "block").groupBy("block") for rows in (served, sent))
+            schema = "client long, offer int, pull long, partial boolean"
+            found.append(materialize(left.cogroup(right).applyInArrow(lambda a, b: sift(a, b), schema)))
+        return materialize(stack(found), folder)
+
+
+def _unbought_sellers(purchases: _Purchases, k: int) -> DataFrame:
+    """A superset of the places of each client's ``k`` best unbought sellers.
+
+    Those lie within ``k`` places after the top or after a bought product, and no lower than ``k`` places
+    after the client's number of products.
+    """
+    bought, clients, _ = purchases
+    near_top = lookup(bought, clients, "client", "inner").where(f"product < products + {k}")
+    anchors = stack([near_top.select("client", "product"), clients.selectExpr("client", "0 AS product")])
+    return anchors.selectExpr("client", f"explode(sequence(product + 1, product + {k})) AS offer")
+
+
+def _follow_all(purchases: _Purchases, pulls: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
+    """The whole ``pull`` on every ``offer`` that a chosen ``client`` may get. Many tasks share each client."""
+    *by_client, sellers = purchases
+    own = _Purchases(*materialize_all(*(lookup(rows, chosen, "client", "left_semi") for rows in by_client)), sellers)
     evidence = [
-        lookup(owned, strong, "product_id", "inner").drop("product_id"),
-        _unbought_sellers(purchases, k),
-        bought.selectExpr("client_id", "product_id AS offer", "true AS bought"),
+        lookup(pulls, own.bought, "product", "inner").drop("product"),
+        _unbought_sellers(own, k),
+        own.bought.selectExpr("client", "product AS offer", "true AS bought"),
     ]
-    sums = named(pull=sum_or_zero("pull"), used_slack=sum_or_zero("slack"), is_new="count(bought) = 0")
-    found = stack(evidence, fill_missing=True).groupBy("client_id", "offer").agg(*sums).where("is_new")
-    candidates = materialize(lookup(lookup(found, sellers, "offer", "inner"), clients, "client_id", "inner"))
-
-    to_beat = _best(candidates, k).groupBy("client_id").agg(*named(to_beat="min(score)"))
-    can_win = f"{_SCORE.format('pull + all_slack - used_slack')} >= to_beat"
-    contenders = materialize(lookup(candidates, to_beat, "client_id", "inner", where=can_win))
-    asked = lookup(owned.where("slack > 0"), contenders.select("client_id", "offer"), "client_id", "inner")
-    missed = lookup(asked, weak, ["product_id", "offer"], "inner")
-    rest = missed.groupBy("client_id", "offer").agg(*named(rest="sum(pull)"))
-    exact = lookup(contenders, rest, ["client_id", "offer"]).withColumn("pull", F.expr("pull + nvl(rest, 0)"))
-
-    # A product that is no candidate sells no better than any of the client's k best unbought sellers.
-    fallbacks = top_k_per_group(candidates, k, ["client_id"], ["place"])
-    limits = fallbacks.groupBy("client_id").agg(*named(others_at_most=f"min({_SCORE.format('all_slack')})"))
-    settled = "all_slack = 0 OR min(score) OVER (PARTITION BY client_id) > others_at_most"
-    best = lookup(_best(exact, k), limits, "client_id", "inner")
-    return materialize(best.select("client_id", "rang", *named(product_id="offer"), "score", *named(settled=settled)))
+    sums = named(pull=sum_or_zero("pull"), is_new="count(bought) = 0")
+    found = stack(evidence, fill_missing=True).groupBy("client", "offer").agg(*sums)
+    return materialize(found.where("is_new").drop("is_new"))
+
+
+def _contenders(
+    purchases: _Purchases, pulls: DataFrame, searches: Sequence[int], k: int, pulls_per_block: int
+) -> DataFrame:
+    """A superset of each ``client``'s best ``k`` as ``offer``, with the sum of all pulls on it as ``pull``."""
+    bought, shares = purchases.bought, _Shares.of(purchases.sellers)
+    parts, asked, too_large = [], [], []
+    for least, following, reach in zip(searches, [*searches[1:], 0], _reaches(pulls, searches), strict=True):
+        owned = materialize(lookup(bought, reach, "product").fillna(0))
+        loads = materialize(owned.groupBy("client").agg(*named(load=f"sum(strong + 2) + {k + _FRONT}")))
+        too_large.append(loads.where(f"load > {pulls_per_block}").select("client"))
+        load = loads.where(f"load <= {pulls_per_block}").selectExpr(sum_or_zero("load")).first()[0]
+        if not load:
+            break
+        owned = lookup(owned, materialize(too_large[-1]), "client", "left_anti")
+        sift = partial(_sift_block, shares, k, following > 0)
+        found = _search(owned, pulls.where(_is_strong(least)), ceil(load / pulls_per_block), sift)
+        parts.append(found.where("offer > 0").drop("partial"))
+        unfinished = found.where("partial").selectExpr("client", "offer", f"{least} AS least")
+        asked.append(lookup(owned.where("slack > 0").select("client", "product"), unfinished, "client", "inner"))
+        waiting = found.where("offer = 0").select("client")
+        if waiting.isEmpty():
+            break
+        bought = lookup(owned.select("client", "product"), waiting, "client", "left_semi")
+
+    if asked:
+        weak = pulls.where(f"NOT {_is_strong(searches[0])}")
+        missed = lookup(stack(asked), weak, ["product", "offer"], "inner", where="pull < least")
+        parts.append(materialize(missed.select("client", "offer", "pull")))
+    parts.append(_follow_all(purchases, pulls, materialize(stack(too_large)), k))
+    return stack(parts).groupBy("client", "offer").agg(*named(pull="sum(pull)"))
 
 
 def recommend_products(
-    carts: DataFrame, lines: DataFrame, k: int = 5, searches: Sequence[float] = _SEARCHES
+    carts: DataFrame,
+    lines: DataFrame,
+    k: int = 5,
+    searches: Sequence[float] = _SEARCHES,
+    pulls_per_block: int = PULLS_PER_BLOCK,
 ) -> DataFrame:
     """For each buyer, the ``k`` best products that were sold, but not to them, with ``rang`` and ``score``.
 
     Args:
         searches: The least pull that each search follows, in falling order and ending with 0.
+        pulls_per_block: About how many pulls a task sums at once. Those of a client with more are summed by many
+            tasks, so this never changes an offer.
     """
-    owners = carts.select("cart_id", "client_id")
-    sales = materialize(lookup(lines.select("cart_id", "product_id"), owners, "cart_id", "inner"))
-    pulls, purchases = run_together(sales.sparkSession, lambda: _learn_pulls(sales), lambda: _learn_purchases(sales))
-    offers = []
-    for least in searches:
-        best = _search(purchases, pulls, round(least * _UNIT), k)
-        offers.append(best.where("settled").drop("settled"))
-        unsettled = best.where("rang = 1 AND NOT settled").select("client_id")
-        if unsettled.isEmpty():
-            break
-        *by_client, sellers = purchases
-        remaining = (lookup(rows, unsettled, "client_id", "left_semi") for rows in by_client)
-        purchases = _Purchases(*materialize_all(*remaining), sellers)
-    return stack(offers)
+    spark, owners = carts.sparkSession, carts.select("cart_id", "client_id")
+    ship_library(spark)
+    folder = scratch_folder(spark, "offers")
+    with short_lived_shuffles(spark), scratch_scope(spark):
+        sales = materialize(lookup(lines.select("cart_id", "product_id"), owners, "cart_id", "inner"))
+        purchases = _learn_purchases(sales)
+        pulls = _learn_pulls(sales, purchases.sellers)
+        found = _contenders(purchases, pulls, [round(least * _UNIT) for least in searches], k, pulls_per_block)
+        described = lookup(lookup(found, purchases.sellers, "offer", "inner"), purchases.clients, "client", "inner")
+        scored = described.select("client_id", "product_id", *named(score=f"share + pull / {_UNIT} / products"))
+        best = top_k_per_group(scored, k, ["client_id"], [F.desc("score"), "product_id"])
+        return materialize(best.select("client_id", "rang", "product_id", "score"), folder)
