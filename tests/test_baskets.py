@@ -1,5 +1,6 @@
 """Co-occurrence against brute force, with no basket, some baskets and more baskets than mask bits being wide."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, read_table
 from tillbook.analytics.queries import product_centrality
+from tillbook.operators import pagerank
 from tillbook.operators.baskets import Baskets, frequent_pairs, frequent_sets, neighbour_counts
 from tillbook.operators.pagerank import basket_pagerank
-from tillbook.session import small_table
+from tillbook.session import materialize, small_table
 
 _RANDOM = Random(11)
 CONTENTS = [
@@ -87,6 +89,23 @@ def test_pagerank_with_sharded_nodes(baskets):
     assert scores == pytest.approx(_pagerank(CONTENTS, 3), rel=1e-11)
 
 
+def test_a_pagerank_step_shuffles_far_fewer_rows_than_there_are_memberships(spark, monkeypatch, capsys):
+    memberships = 6000
+    many = Baskets.of(spark.range(memberships).selectExpr("id div 3 AS basket", "id % 997 AS item"), "basket", "item")
+
+    def explain_and_store(df):
+        df.collect()
+        df.explain("formatted")
+        return materialize(df)
+
+    def rows_shuffled(steps: int) -> float:
+        basket_pagerank(many, steps)
+        return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)))
+
+    monkeypatch.setattr(pagerank, "materialize", explain_and_store)
+    assert 0 < rows_shuffled(2) - rows_shuffled(1) < memberships / 100
+
+
 def test_product_centrality(spark, usual_dir):
     carts = {}
     for line in read_table(usual_dir, "db_ligne_panier"):

@@ -2,82 +2,126 @@
 
 The links are never built. A step gathers the items' scores into their baskets and spreads each basket's
 sum back over its items, so it costs two passes over the memberships however wide the baskets are.
+
+Items and baskets are each dealt into blocks, whose memberships are packed into arrays once. A step then shuffles
+one array of numbers between two blocks, rather than a row per membership. A place in such an array is a port. It
+stands for one item, whatever the number of its baskets in the other block, or for all that a block of items has
+in one wide basket. So neither a hot item nor a wide basket makes a block large.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import partial
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
-from tillbook.functions.money import sum_or_zero
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack
-from tillbook.session import materialize, partitions_for
+from tillbook.session import materialize, materialize_all, ship_library, short_lived_shuffles, small_table
 
 ENTRIES_PER_SHARD = 20_000
+_SHARDS_PER_BLOCK = 16
 _STEPS_PER_STAGE = 4
+_MESSAGES = "block long, peer long, values array<double>"
 
 
-def _as_nodes(df: DataFrame, entries: str, entries_per_shard: int) -> DataFrame:
-    """Store the rows with a compact ``id``, and the number of ``shards`` over which their entries are split."""
-    return materialize(
-        df.select("*", *named(id="monotonically_increasing_id()", shards=f"int(ceil({entries} / {entries_per_shard}))"))
-    )
+def _flat(rows: pa.Table, column: str) -> np.ndarray:
+    return pc.list_flatten(rows[column]).to_numpy()
 
 
-def _graph(baskets: Baskets, entries_per_shard: int) -> tuple[DataFrame, DataFrame]:
-    """The items with their total weight of ``links``, and the entries that tie each item to its hubs.
+def _pack(entries: DataFrame, blocks: int, *sums: str) -> DataFrame:
+    """One row per ``block`` of distinct entries, each of which ties a ``node`` to a ``port`` towards a ``peer``.
 
-    Every basket of several items is a hub. Its sum includes each item's own part, which one private hub per
-    item takes back out.
+    ``nodes`` and ``ports`` give the entries as places in ``ids`` and in the block's ports. Those are in the order of
+    ``peers``, whose own ports begin at ``bounds``. The columns in ``sums`` are added up by node.
     """
-    hubs = _as_nodes(baskets.sizes.where("size > 1"), "size", entries_per_shard)
-    members = lookup(baskets.members, hubs.withColumnsRenamed({"id": "hub", "shards": "hub_shards"}), "basket")
-    degrees = members.groupBy("item").agg(*named(hubs="count(hub)", links=sum_or_zero("size - 1")))
-    items = _as_nodes(degrees, "hubs", entries_per_shard)
-
-    own = ["id", "shards AS id_shards", "1 / links AS gather"]
-    shared = lookup(members.dropna(subset="hub"), items, "item", "inner")
-    entries = [
-        shared.selectExpr(*own, "hub", "hub_shards", "1 AS spread"),
-        items.where("links > 0").selectExpr(*own, "-1 - id AS hub", "1 AS hub_shards", "-hubs AS spread"),
-    ]
-    return items, materialize(stack(entries))
-
-
-@contextmanager
-def _matrix(
-    entries: DataFrame, source: str, target: str, weight: str, sharded: bool
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that multiplies a vector of ``id``, ``shards`` and ``value`` by the entries.
-
-    The entries are partitioned and cached once, so a product shuffles only the vector. A hot source has its
-    entries in several shards and its value copied to each. Without one, the vector is joined where it was summed.
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.take(np.lexsort((rows["port"].to_numpy(), rows["peer"].to_numpy())))
+        peer, port = rows["peer"].to_numpy(), rows["port"].to_numpy()
+        ports = np.cumsum(np.append(False, (peer[1:] != peer[:-1]) | (port[1:] != port[:-1])))
+        peers, firsts = np.unique(peer, return_index=True)
+        ids, nodes = np.unique(rows["node"].to_numpy(), return_inverse=True)
+        places = {"nodes": nodes, "ports": ports, "bounds": np.append(ports[firsts], ports[-1] + 1)}
+        arrays = {name: values.astype(np.int32) for name, values in places.items()} | {"peers": peers, "ids": ids}
+        arrays |= {name: np.bincount(nodes, rows[name].to_numpy()) for name in sums}
+        return pa.table({"block": rows["block"][:1]} | {name: [values] for name, values in arrays.items()})
+
+    schema = "block long, nodes array<int>, ports array<int>, bounds array<int>, peers array<long>, ids array<long>"
+    schema += "".join(f", {name} array<double>" for name in sums)
+    return entries.repartition(blocks, "block").groupBy("block").applyInArrow(pack, schema)
+
+
+def _graph(baskets: Baskets, entries_per_shard: int) -> list[DataFrame]:
+    """The items with their ``id``, the blocks of the items that have neighbours, and the blocks of the hubs.
+
+    Every basket of several items is a hub. An item's block knows its number of ``hubs`` and its weight of ``links``.
     """
-    keys = ["id", "shard"] if sharded else ["id"]
-    columns = named(
-        id=source,
-        shard=f"pmod(hash({target}), {source}_shards)",
-        target=target,
-        target_shards=f"{target}_shards",
-        weight=weight,
+    number = F.monotonically_increasing_id()
+    items, hubs = materialize_all(
+        baskets.supports.select("item", number.alias("id")), baskets.sizes.where("size > 1").withColumn("hub", number)
     )
-    width = partitions_for(entries.sparkSession, entries.count())
-    matrix = entries.select(*columns).repartition(width, *keys).persist()
-    sums = named(shards="max(target_shards)", value="sum(weight * value)")
+    members = lookup(lookup(baskets.members, hubs, "basket", "inner"), items, "item", "inner")
+    members = materialize(members.select("id", "hub", "size"))
+    blocks = max(1, ceil(members.count() / (entries_per_shard * _SHARDS_PER_BLOCK)))
+    wide = F.col("size") > entries_per_shard
+
+    def entries(node: str, other: str) -> list:
+        ends = named(block=f"pmod(xxhash64({node}), {blocks})", peer=f"pmod(xxhash64({other}), {blocks})", node=node)
+        return [*ends, F.when(wide, -1 - F.col("hub")).otherwise(F.col("id")).alias("port")]
+
+    of_items = members.groupBy(*entries("id", "hub")).agg(*named(hubs="count(*)", links="sum(size - 1)"))
+    ordinary, sharded = (members.where(kind).select(*entries("hub", "id")) for kind in (~wide, wide))
+    of_hubs = stack([ordinary, sharded.distinct()])
+    return [items, *materialize_all(_pack(of_items, blocks, "hubs", "links"), _pack(of_hubs, blocks).drop("ids"))]
+
 
-    def multiply(vector: DataFrame) -> DataFrame:
-        if sharded:
-            vector = vector.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        return matrix.join(vector.hint("shuffle_hash"), keys).groupBy("target").agg(*sums).toDF("id", "shards", "value")
+def _received(block: pa.Table, messages: pa.Table) -> np.ndarray:
+    """The sum that reaches each node of a block through its ports."""
+    values = _flat(messages.filter(pc.field("peer") >= 0).sort_by("peer"), "values")
+    return np.bincount(_flat(block, "nodes"), values[_flat(block, "ports")])
 
-    try:
-        yield multiply
-    finally:
-        matrix.unpersist()
+
+def _sent(block: pa.Table, values: np.ndarray) -> pa.Table:
+    """One message to each peer of a block, with the nodes' values summed by port."""
+    by_port, peers = np.bincount(_flat(block, "ports"), values[_flat(block, "nodes")]), _flat(block, "peers")
+    arrays = pa.ListArray.from_arrays(_flat(block, "bounds"), by_port)
+    return pa.table({"block": peers, "peer": np.full_like(peers, block["block"][0].as_py()), "values": arrays})
+
+
+def _scores(base: float, damping: float, items: pa.Table, messages: pa.Table) -> pa.Table:
+    """Each ``id`` of a block with its score as ``value``. What an item gave to its own hubs is taken back out."""
+    ids = _flat(items, "ids")
+    scores = np.full(len(ids), base)
+    if messages.num_rows:
+        given = _flat(messages.filter(pc.field("peer") < 0), "values")
+        scores += damping * (_received(items, messages) - _flat(items, "hubs") * given)
+    return pa.table({"id": ids, "value": scores})
+
+
+def _gather(base: float, damping: float, items: pa.Table, messages: pa.Table) -> pa.Table:
+    """What the items give to each of their hubs. A copy goes to a block without hubs, which returns it."""
+    given = _scores(base, damping, items, messages)["value"].to_numpy() / _flat(items, "links")
+    own = items["block"][0].as_py()
+    return pa.concat_tables([_sent(items, given), pa.table({"block": [-1 - own], "peer": [own], "values": [given]})])
+
+
+def _spread(hubs: pa.Table, messages: pa.Table) -> pa.Table:
+    if hubs.num_rows:
+        return _sent(hubs, _received(hubs, messages))
+    return pa.table({"block": messages["peer"], "peer": messages["block"], "values": messages["values"]})
+
+
+def _deliver(messages: DataFrame, blocks: DataFrame, answer: Callable, schema: str = _MESSAGES) -> DataFrame:
+    # The messages stem from the same blocks, and the two sides of a cogroup must not share a column.
+    left, right = (rows.toDF(*rows.columns).groupBy("block") for rows in (blocks, messages))
+    return left.cogroup(right).applyInArrow(lambda block, inbox: answer(block, inbox), schema)
 
 
 def basket_pagerank(
@@ -85,23 +129,26 @@ def basket_pagerank(
 ) -> DataFrame:
     """Each ``item`` with its ``score`` after the given number of steps from equal scores.
 
-    An item without neighbours hands its score equally to all items. The scores add up to 1. They are stored
+    An item without neighbours hands its score equally to all items. The scores add up to 1. The state is stored
     every few steps, so a lost executor costs no more than those steps.
+
+    Args:
+        entries_per_shard: A basket with more items is summed in shards. It also sets the size of the blocks.
     """
-    items, entries = _graph(baskets, entries_per_shard)
-    total, isolated, hot_item = items.selectExpr("count(*)", "count_if(links = 0)", "max(shards) > 1").first()
-    hot_hub = not baskets.sizes.where(F.col("size") > entries_per_shard).isEmpty()
-
-    # What every item gets regardless of links, which is also the whole score of an isolated item.
-    base = start = 1 / max(total, 1)
-    scores = items.where("links > 0").select("id", "shards", F.lit(start).alias("value"))
-    with (
-        _matrix(entries, "id", "hub", "gather", hot_item) as gather,
-        _matrix(entries, "hub", "id", "spread", hot_hub) as spread,
-    ):
+    spark = baskets.members.sparkSession
+    ship_library(spark)
+    with short_lived_shuffles(spark):
+        items, item_blocks, hub_blocks = _graph(baskets, entries_per_shard)
+        total = items.count()
+        isolated = total - item_blocks.select(F.explode("ids")).count()
+
+        # What every item gets regardless of links, which is also the whole score of an isolated item.
+        base = start = 1 / max(total, 1)
+        messages = small_table(spark, [], _MESSAGES)
         for step in range(1, steps + 1):
+            messages = _deliver(_deliver(messages, item_blocks, partial(_gather, base, damping)), hub_blocks, _spread)
             base = (1 - damping + damping * isolated * base) * start
-            scores = spread(gather(scores)).withColumn("value", base + damping * F.col("value"))
-            if step % _STEPS_PER_STAGE == 0 or step == steps:
-                scores = materialize(scores)
+            if step % _STEPS_PER_STAGE == 0 and step < steps:
+                messages = materialize(messages)
+        scores = materialize(_deliver(messages, item_blocks, partial(_scores, base, damping), "id long, value double"))
     return items.join(scores, "id", "left").select("item", F.coalesce("value", F.lit(base)).alias("score"))
