@@ -1,13 +1,16 @@
 """The stored sales by month and product, refreshed with corrections of the made-up shop."""
 
+from decimal import Decimal
+
 import pytest
 
 from tests.shop import as_feed_rows, sound_shop
-from tests.support import bag
-from tillbook.model import LIGNE_PANIER, LINE_FEED
+from tests.support import AS_IF_LARGE, bag, executed_plan
+from tillbook.model import LIGNE_PANIER, LINE_FEED, PANIER, TABLE_SCHEMAS
 from tillbook.plans.summary import current_summary, refresh_summary, summarise_sales
-from tillbook.plans.upsert import merge_carts
+from tillbook.plans.upsert import CartChanges, merge_carts
 from tillbook.preparation.normalize import conform_feed, split_lines
+from tillbook.session import session_settings, small_table
 from tillbook.sources.store import TableStore
 
 
@@ -50,3 +53,31 @@ def test_summary_is_made_afresh_once_another_job_changed_the_sales(store, correc
     outdated = bag(current_summary(store).drop("action"))
     merge_carts(store, corrections)
     assert bag(current_summary(store).drop("action")) == bag(summarise_sales(store.read())) != outdated
+
+
+def test_published_lines_are_rewritten_without_being_matched_with_the_feed_again(spark, store, corrections):
+    plans = {}
+
+    class StoreThatExplains(TableStore):
+        def write_table(self, name, table, folder):
+            plans[name] = executed_plan(table)
+            super().write_table(name, table, folder)
+
+    with session_settings(spark, AS_IF_LARGE):
+        refresh_summary(StoreThatExplains(spark, store.releases.root), corrections)
+    assert plans[LIGNE_PANIER].count("FileScan") == 3
+    assert "Exchange hashpartitioning" not in plans[LIGNE_PANIER]
+
+
+def test_refresh_treats_null_repeated_and_unknown_ids_as_a_merge_does(spark, store, corrections):
+    # Made-up lines that break the published keys on purpose.
+    line_ids, cart_ids = (None, "TRX000004", "TRX000009", "TRX000009"), (None, "CRT00001", "CRT00002", "CRT00004")
+    rows = [(line, 1, Decimal(5), Decimal(5), cart, "PRD0003") for line in line_ids for cart in cart_ids]
+    odd_lines = small_table(spark, rows, TABLE_SCHEMAS[LIGNE_PANIER])
+    store.replace({LIGNE_PANIER: store.table(LIGNE_PANIER).union(odd_lines)})
+    merged = CartChanges.of(corrections).applied_to(store.read())
+
+    for feed in (corrections, corrections.limit(0)):
+        assert bag(refresh_summary(store, feed).drop("action")) == bag(summarise_sales(merged))
+        for table in (PANIER, LIGNE_PANIER):
+            assert bag(store.table(table)) == bag(merged[table])

refresh_dashboard_summary: match published lines with the feed once

Symptom: A refresh read 34.0 million rows to merge a feed of 2.0 million lines into 1.4 million published ones.
Evidence: The feed's line and cart ids were joined to the published lines three times: to find the touched carts, to revise the summary and to rewrite the table. One join broadcast every line id of the feed, and the rewrite shuffled whole published lines twice.
Fix: Find the displaced lines once, from their two ids alone, and store those ids. The touched carts, the summary and the rewrite all work from that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1362 -> 1110 s, shuffle 6.68 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 6468 -> 5001 s, shuffle 42.03 -> 30.77 GB, spill 0.00 -> 0.00 GB, read 24.37 -> 21.25 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1315 -> 1063 s, shuffle 6.15 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.21 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -44,12 +44,9 @@ def current_summary(store: TableStore) -> DataFrame:
     return store.spark.read.parquet(path)
 
 
-def _touched_sales(before: Tables, changes: CartChanges) -> Tables:
-    """The published carts that are replaced or lose a line, with all their lines."""
-    line_ids = broadcast_if_small(changes.lines.select("trsx_id"))
-    losing_a_line = before[LIGNE_PANIER].join(line_ids, "trsx_id", "left_semi")
-    cart_ids = stack(rows.select("cart_id") for rows in (changes.carts, losing_a_line)).distinct()
-    touched = broadcast_if_small(materialize(cart_ids))
+def _touched_sales(before: Tables, displaced: DataFrame) -> Tables:
+    """The published carts that lose some or all of their lines, with all their lines."""
+    touched = broadcast_if_small(materialize(displaced.select("cart_id").distinct()))
 
     def pick(table: str) -> DataFrame:
         return materialize(lookup(before[table], touched, "cart_id", "left_semi"))
@@ -85,7 +82,8 @@ def refresh_summary(store: TableStore, raw_lines: DataFrame) -> DataFrame:
     summary, before = current_summary(store), store.read(*_TABLES)
     with scratch_scope(store.spark):
         changes = CartChanges.of(raw_lines)
-        touched = _touched_sales(before, changes)
-        revised = _revised(summary, _differences(touched, changes.applied_to(touched)))
-        store.replace({**changes.applied_to(before), SET_ASIDE: changes.set_aside, SUMMARY: revised})
+        displaced = materialize(changes.displaced_from(before[LIGNE_PANIER]))
+        touched, leaving = _touched_sales(before, displaced), broadcast_if_small(displaced)
+        revised = _revised(summary, _differences(touched, changes.applied_to(touched, leaving)))
+        store.replace({**changes.applied_to(before, leaving), SET_ASIDE: changes.set_aside, SUMMARY: revised})
     return current_summary(store)

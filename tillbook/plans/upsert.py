@@ -25,6 +25,9 @@ from tillbook.sources.store import TableStore
 
 SET_ASIDE = "set_aside"
 
+# These two ids decide whether a published line outlasts a merge.
+_LINE_IDS = ["trsx_id", "cart_id"]
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -93,11 +96,24 @@ class CartChanges:
         kept, set_aside = _sort_out_lines(raw_lines)
         return cls(materialize(cart_headers(kept)), kept.select(TABLE_COLUMNS[LIGNE_PANIER]), set_aside)
 
-    def applied_to(self, before: Tables) -> dict[str, DataFrame]:
-        """PANIER and LIGNE_PANIER with these carts and lines in place of those that have their ids."""
+    def displaced_from(self, published_lines: DataFrame) -> DataFrame:
+        """``trsx_id`` and ``cart_id`` of the published lines whose cart is replaced or whose id comes again."""
+        ids = lookup(published_lines.select(_LINE_IDS), self.carts.selectExpr("cart_id", "true AS replaced"), "cart_id")
+        ids = ids.join(self.lines.selectExpr("trsx_id", "true AS resent"), "trsx_id", "left")
+        return ids.where("replaced OR resent").select(_LINE_IDS)
+
+    def applied_to(self, before: Tables, displaced: DataFrame | None = None) -> dict[str, DataFrame]:
+        """PANIER and LIGNE_PANIER with these carts and lines in place of those that have their ids.
+
+        Args:
+            displaced: The stored result of ``displaced_from``, if there is one. It saves matching the lines again.
+        """
         other_carts = before[PANIER].join(self.carts, "cart_id", "left_anti")
-        other_lines = lookup(before[LIGNE_PANIER], self.carts, "cart_id", "left_anti")
-        other_lines = other_lines.join(self.lines, "trsx_id", "left_anti")
+        if displaced is None:
+            other_lines = lookup(before[LIGNE_PANIER], self.carts, "cart_id", "left_anti")
+            other_lines = other_lines.join(self.lines, "trsx_id", "left_anti")
+        else:
+            other_lines = lookup(before[LIGNE_PANIER], displaced, _LINE_IDS, "left_anti", match_null=True)
         return {PANIER: stack([other_carts, self.carts]), LIGNE_PANIER: stack([other_lines, self.lines])}
 
 
