@@ -23,11 +23,12 @@ from tillbook.model import (
     PRODUIT,
     TRANSACTIONS,
 )
+from tillbook.plans.publish import stage_feeds
 from tillbook.plans.queries import quality_report, report_summary
 from tillbook.preparation.normalize import conform_feeds
 from tillbook.quality import queries, rules
 from tillbook.quality.check_files import parse_checks
-from tillbook.quality.diagnostics import diagnose, diagnostic_tables
+from tillbook.quality.diagnostics import EARLY_LINES, FAULTY_LINES, OFF_PRICE_LINES, diagnose, diagnostic_tables
 from tillbook.quality.evaluation import count_anomalies, list_offenders
 from tillbook.quality.standard import checked_tables, standard_checks
 from tillbook.quality.suite import WARNING, Check, run_suite
@@ -232,6 +233,35 @@ def test_diagnostic_listings_agree_with_the_tallies(spark, odd_dir):
             assert count == listed[metric]
 
 
+def test_suspect_lines_give_the_diagnosis_of_all_lines(spark, odd_dir):
+    tables = diagnostic_tables(stage_feeds(DataFolder(spark, odd_dir).raw_feeds()))
+    unscreened = dict.fromkeys((FAULTY_LINES, OFF_PRICE_LINES, EARLY_LINES), tables[TRANSACTIONS])
+    found, expected = diagnose(tables), diagnose(tables | unscreened)
+    assert bag(found.tallies) == bag(expected.tallies)
+    for table, rows in expected.listings.items():
+        assert bag(found.listings[table]) == bag(rows)
+
+
+def test_only_the_cart_rules_of_a_diagnosis_read_the_sound_lines(spark):
+    shop = sound_shop()
+    # The third line meets one row of its product, and the other row has no price.
+    shop[EXTERNAL_FEED] = [shop[EXTERNAL_FEED][0] | {"product_price": price} for price in ("95.00", None)]
+    shop[LINE_FEED][0] |= {"client_id": "CLI9999", "product_id": None, "amount": "0"}
+    tables = diagnostic_tables(conform_feeds(as_feed_rows(spark, shop)))
+    picked = [sorted(bag(tables[name].select("line_no"))) for name in (FAULTY_LINES, EARLY_LINES, OFF_PRICE_LINES)]
+    assert picked == [[(1,)], [(2,)], [(3,), (4,)]]
+
+    tallies = diagnose(tables | {TRANSACTIONS: tables[TRANSACTIONS].limit(0)}).tallies
+    assert dict(tallies.where("nombre > 0 AND NOT endswith(metric, '_valid')").collect()) == {
+        "columns_with_nulls": 2,
+        "unknown_clients": 1,
+        "bad_amounts": 1,
+        "bad_line_totals": 1,
+        "catalog_price_gaps": 3,
+        "sales_before_price_date": 1,
+    }
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

feed_diagnostics: pick the suspect lines once for all line rules

Symptom: A diagnosis read 33.5 million rows for a feed of 2.0 million lines.
Evidence: The lines were scanned in full 15 times, as each kind of rule went through them to count and again to list. The two catalogue comparisons also shuffled every whole line twice each, 414 of the 498 MB.
Fix: One pass picks the lines that are faulty, off a catalogue price or earlier than one. The same rules then count and list from those lines, so tallies and listings are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 1004 s, shuffle 0.84 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.18 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 5668 -> 3815 s, shuffle 35.98 -> 16.26 GB, spill 0.71 -> 0.71 GB, read 32.84 -> 19.94 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1246 -> 1170 s, shuffle 1.79 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.47 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import literal, named
 from tillbook.functions.money import LENIENT
-from tillbook.functions.predicates import count_true
+from tillbook.functions.predicates import any_of, count_true, fails, holds
 from tillbook.model import (
     CLIENT,
     CLIENT_FEED,
@@ -20,29 +20,68 @@ from tillbook.model import (
     Tables,
     TypedFeeds,
 )
+from tillbook.operators.comparisons import RangeTest
 from tillbook.operators.duplicates import rows_with_doubtful_key
-from tillbook.operators.reshape import stack
+from tillbook.operators.joins import broadcast_if_small, count_unknown_keys, lookup
+from tillbook.operators.reshape import flagged, stack
 from tillbook.preparation.normalize import as_product_feed
 from tillbook.quality import conditions, rules
 from tillbook.quality.evaluation import count_and_list
 from tillbook.quality.rules import Rule
 from tillbook.quality.scopes import BROKEN_RULE, CONFLICTS
 from tillbook.quality.standard import DOUBTFUL_LINES
-from tillbook.session import run_each, small_table
+from tillbook.session import materialize, materialize_all, run_each, run_together, small_table
 
 _FEED_OF_TABLE = {CLIENT: CLIENT_FEED, PRODUIT: INTERNAL_FEED, TRANSACTIONS: LINE_FEED}
 _WITH_NULLS = "columns_with_nulls"
 
+# The lines with a null, a bad value or an unknown id.
+FAULTY_LINES = "FAULTY_LINES"
+# The lines that miss the price of some catalogue row of their product.
+OFF_PRICE_LINES = "OFF_PRICE_LINES"
+# The lines that predate some catalogue row of their product.
+EARLY_LINES = "EARLY_LINES"
+
+_BAD_VALUES = {
+    "bad_amounts": conditions.BAD_AMOUNT,
+    "bad_prices": conditions.BAD_PRICE,
+    "bad_line_totals": conditions.bad_line_total(LENIENT),
+}
+_PRICE = RangeTest.of_amounts("price", "product_price", LENIENT)
+
+
+def _catalog_limits(products: DataFrame) -> DataFrame:
+    """Per product, the prices that all its rows accept and its latest date. A row without a price accepts none."""
+    limits = named(low=f"max(nvl({_PRICE.low}, 1))", high=f"min(nvl({_PRICE.high}, 0))", since="max(price_date)")
+    return products.groupBy("product_id").agg(*limits)
+
+
+def _suspect_lines(lines: DataFrame, clients: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The faulty, off-price and early lines, picked in one pass, so that their rules need not read the sound ones."""
+    limits, strangers = materialize_all(_catalog_limits(products), count_unknown_keys(lines, clients, "client_id"))
+    known = lookup(lines, strangers.selectExpr("client_id", "true AS unknown_client"), "client_id")
+    known = lookup(known, broadcast_if_small(limits), "product_id", match_null=True)
+    faults = ["unknown_client", "low IS NULL", conditions.INCOMPLETE_LINE, *_BAD_VALUES.values()]
+    doubts = {
+        OFF_PRICE_LINES: f"low IS NOT NULL AND {fails(f'{_PRICE.value} BETWEEN low AND high')}",
+        EARLY_LINES: holds("date < since"),
+        FAULTY_LINES: holds(any_of(faults)),
+    }
+    suspects = materialize(flagged(known, **doubts).select(*lines.columns, *doubts))
+    picked = {name: suspects.where(name).select(lines.columns) for name in doubts}
+    # Most rules read the faulty lines, which discounted ones can far outnumber.
+    return picked | {FAULTY_LINES: materialize(picked[FAULTY_LINES])}
+
 
 def diagnostic_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
     """The tables that the tallies and the listings both read, from staged feeds."""
-    lines = feeds.lines.select(LINE_NO, *LINE_FEED.columns)
-    return {
-        CLIENT: feeds.clients,
-        PRODUIT: as_product_feed(feeds.catalog),
-        TRANSACTIONS: lines,
-        DOUBTFUL_LINES: rows_with_doubtful_key(lines, LINE_FEED.key),
-    }
+    lines, products = feeds.lines.select(LINE_NO, *LINE_FEED.columns), as_product_feed(feeds.catalog)
+    doubtful, suspects = run_together(
+        lines.sparkSession,
+        lambda: rows_with_doubtful_key(lines, LINE_FEED.key),
+        lambda: _suspect_lines(lines, feeds.clients, products),
+    )
+    return {CLIENT: feeds.clients, PRODUIT: products, TRANSACTIONS: lines, DOUBTFUL_LINES: doubtful, **suspects}
 
 
 def _repeat_metrics(table: str, feed: Feed) -> list[tuple[str, Rule]]:
@@ -54,19 +93,18 @@ def _repeat_metrics(table: str, feed: Feed) -> list[tuple[str, Rule]]:
 
 def _sales_metrics() -> list[tuple[str, Rule]]:
     unbalanced = LENIENT.rejects(conditions.FIRST_STATED_CART_TOTAL, conditions.COMPUTED_CART_TOTAL)
+    off_price = rules.close_to(OFF_PRICE_LINES, "price", PRODUIT, "product_price", "product_id", LENIENT)
     return [
-        ("unknown_clients", rules.foreign_key(TRANSACTIONS, "client_id", CLIENT, nullable=True)),
-        ("unknown_products", rules.foreign_key(TRANSACTIONS, "product_id", PRODUIT, nullable=True)),
+        ("unknown_clients", rules.foreign_key(FAULTY_LINES, "client_id", CLIENT, nullable=True)),
+        ("unknown_products", rules.foreign_key(FAULTY_LINES, "product_id", PRODUIT, nullable=True)),
         ("multi_client_carts", rules.single_value(TRANSACTIONS, "cart_id", "client_id")),
         ("multi_date_carts", rules.single_value(TRANSACTIONS, "cart_id", "date")),
         ("multi_total_carts", rules.single_value(TRANSACTIONS, "cart_id", "cart_price")),
-        ("bad_amounts", rules.rows_where(TRANSACTIONS, conditions.BAD_AMOUNT)),
-        ("bad_prices", rules.rows_where(TRANSACTIONS, conditions.BAD_PRICE)),
-        ("bad_line_totals", rules.rows_where(TRANSACTIONS, conditions.bad_line_total(LENIENT))),
+        *((name, rules.rows_where(FAULTY_LINES, condition)) for name, condition in _BAD_VALUES.items()),
         ("bad_cart_totals", rules.per_key(TRANSACTIONS, "cart_id", unbalanced)),
-        ("catalog_price_gaps", rules.close_to(TRANSACTIONS, "price", PRODUIT, "product_price", "product_id", LENIENT)),
-        ("catalog_price_gaps", rules.foreign_key(TRANSACTIONS, "product_id", PRODUIT)),
-        ("sales_before_price_date", rules.not_before(TRANSACTIONS, "date", PRODUIT, "price_date", "product_id")),
+        ("catalog_price_gaps", off_price),
+        ("catalog_price_gaps", rules.foreign_key(FAULTY_LINES, "product_id", PRODUIT)),
+        ("sales_before_price_date", rules.not_before(EARLY_LINES, "date", PRODUIT, "price_date", "product_id")),
     ]
 
 
@@ -98,10 +136,11 @@ def diagnose(tables: Tables) -> Diagnosis:
     spark, metrics = tables[TRANSACTIONS].sparkSession, _metrics()
 
     def inspect(table: str) -> tuple[DataFrame, DataFrame]:
-        columns = _FEED_OF_TABLE[table].columns
-        counts, listing = count_and_list(tables, [(_WITH_NULLS, rules.missing_cells(table, columns)), *metrics[table]])
+        columns, searched = _FEED_OF_TABLE[table].columns, FAULTY_LINES if table == TRANSACTIONS else table
+        incomplete = rules.missing_cells(searched, columns)
+        counts, listing = count_and_list(tables, [(_WITH_NULLS, incomplete), *metrics[table]])
         affected = count_true(f"bool_or({name} IS NULL)" for name in columns)
-        with_nulls = tables[table].agg(*named(**{BROKEN_RULE: literal(_WITH_NULLS), CONFLICTS: affected}))
+        with_nulls = tables[searched].agg(*named(**{BROKEN_RULE: literal(_WITH_NULLS), CONFLICTS: affected}))
         counts = stack([counts.where(F.col(BROKEN_RULE) != _WITH_NULLS), with_nulls])
         return counts, listing.withColumnRenamed(BROKEN_RULE, "metric")
 
