@@ -81,6 +81,18 @@ def test_run_verifies_the_exports_that_it_wrote(spark, tmp_path, monkeypatch):
         publish_feeds(stage_feeds(as_feed_rows(spark, sound_shop())), to)
 
 
+def test_run_verifies_its_exports_without_reading_the_tables_again(spark, tmp_path, monkeypatch):
+    to = Destinations.under(spark, str(tmp_path))
+    verify, shapes = to.exports.verify, []
+
+    def verify_without_rows(tables, *known):
+        shapes.extend(verify({name: table.limit(0) for name, table in tables.items()}, *known).collect())
+
+    monkeypatch.setattr(to.exports, "verify", verify_without_rows)
+    publish_feeds(stage_feeds(as_feed_rows(spark, sound_shop())), to)
+    assert [(shape.nombre_lignes, shape.lignes_relues) for shape in shapes] == [(4, 4), (3, 3), (3, 3), (5, 5)]
+
+
 def test_constraints_stop_what_a_lax_gate_lets_through(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(publish, "standard_checks", lambda: standard_checks()[:1])
     shop, to = sound_shop(), Destinations.under(spark, str(tmp_path))

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from datetime import timedelta, timezone
-from itertools import chain
+from itertools import chain, cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,6 +209,32 @@ def test_rules_of_one_scope_share_one_scan(spark, usual_dir):
     assert opened == ["lines", "lines"]
 
 
+@pytest.mark.parametrize(("parent_ids", "unknown"), [(["a", "a", "b"], [4, 2]), (["a", None], [3, 3]), ([], [7, 5])])
+def test_a_comparison_with_the_parent_also_finds_the_unknown_keys(spark, parent_ids, unknown):
+    days, opened = [RUN_AT.date(), None], []
+
+    class WatchedTables(dict):
+        def __getitem__(self, name):
+            opened.append(name)
+            return super().__getitem__(name)
+
+    ids = {"sales": ["a", "a", "b", "c", "c", None, None], "parent": parent_ids}
+    tables = {name: small_table(spark, zip(keys, cycle(days)), "id string, day date") for name, keys in ids.items()}
+    references = [rules.foreign_key("sales", "id", "parent", nullable=nullable) for nullable in (False, True)]
+    too_early = rules.not_before("sales", "day", "parent", "day", "id")
+    counts = count_anomalies(WatchedTables(tables), [*references, too_early])
+    assert [counts[rule] for rule in references] == unknown and counts[too_early] == 0
+    assert opened == ["parent", "sales"]
+
+
+def test_whole_rows_are_compared_only_where_a_key_is_null_or_repeated(spark):
+    shop = sound_shop()
+    shop[CLIENT_FEED] += [shop[CLIENT_FEED][0], *[shop[CLIENT_FEED][1] | {"client_id": None}] * 2]
+    tables, checks = checked_tables(conform_feeds(as_feed_rows(spark, shop))), standard_checks()[4:12]
+    assert [tables[check.rule.scope.table].count() for check in checks] == [4, 0, 0, 0] * 2
+    assert [check.nombre_anomalies for check in run_suite(tables, checks).checks] == [2, 0, 0, 0, 4, 0, 0, 0]
+
+
 def test_diagnostic_listings_agree_with_the_tallies(spark, odd_dir):
     diagnosis = diagnose(diagnostic_tables(DataFolder(spark, odd_dir).typed_feeds()))
     tallies = dict(diagnosis.tallies.collect())

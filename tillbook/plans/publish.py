@@ -22,9 +22,10 @@ from tillbook.model import (
 )
 from tillbook.operators.reshape import stack_labelled
 from tillbook.preparation.normalize import combine_feeds, conform_feeds
+from tillbook.quality import rules
 from tillbook.quality.constraints import constraint_checks, enforce
-from tillbook.quality.standard import DOUBTFUL_LINES, checked_tables, standard_checks
-from tillbook.quality.suite import Check, QualityReport, run_suite
+from tillbook.quality.standard import DOUBTFUL_ROWS, checked_tables, standard_checks
+from tillbook.quality.suite import INFORMATIVE, Check, QualityReport, run_suite
 from tillbook.session import materialize_all, scratch_scope
 from tillbook.sources.delivery import load_delivery
 from tillbook.sources.exports import ExportFolder
@@ -39,6 +40,8 @@ _CONTROL_FIGURES = {
     PANIER: "cart_price",
     LIGNE_PANIER: "products_price",
 }
+# Counted in the passes of the checks, so that verifying the exports need not read the tables again.
+_ROW_COUNTS = [Check("rows", table, "", rules.rows_where(table, "true"), INFORMATIVE) for table in TABLE_COLUMNS]
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,8 @@ def publish_feeds(
         ExportMismatchError: If an export does not read back with the shape of its table.
     """
     tables, checks = checked_tables(feeds), [*standard_checks(), *own_checks]
-    report, constraints = run_suite(tables, checks + constraint_checks(DOUBTFUL_LINES), run_at).split(len(checks))
+    report, rest = run_suite(tables, checks + _ROW_COUNTS + constraint_checks(DOUBTFUL_ROWS), run_at).split(len(checks))
+    counts, constraints = rest.split(len(_ROW_COUNTS))
     report_path = _file_report(report, to.reports)
     candidates = {name: tables[name].select(columns) for name, columns in TABLE_COLUMNS.items()}
     if not report.passed:
@@ -129,7 +133,7 @@ def publish_feeds(
     release = to.store.replace(candidates)
     logger.info("Published %s", release)
     exports = to.exports.write(candidates)
-    to.exports.verify(candidates)
+    to.exports.verify(candidates, {count.categorie: count.nombre_anomalies for count in counts.checks})
     return RunResult(report, report_path, candidates, release, exports)
 
 

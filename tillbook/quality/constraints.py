@@ -4,6 +4,8 @@ Parquet enforces no key, reference or check, so tables are validated before the
 A null breaks only ``not_null``.
 """
 
+from collections.abc import Mapping
+
 from tillbook.errors import ConstraintError
 from tillbook.functions.predicates import any_null
 from tillbook.model import CLIENT, LIGNE_PANIER, PANIER, PRODUIT, TABLE_COLUMNS, TABLE_KEYS
@@ -30,15 +32,15 @@ def _own_constraints() -> dict[str, dict[str, rules.Rule]]:
     }
 
 
-def constraint_checks(repeated_lines_in: str = LIGNE_PANIER) -> list[Check]:
+def constraint_checks(repeats_in: Mapping[str, str] | None = None) -> list[Check]:
     """The constraints as blocking checks, each labelled with its name and categorised by its table.
 
     Args:
-        repeated_lines_in: The table to search for repeated line ids, if a smaller one is known to hold them all.
+        repeats_in: For a table, the one to search for its repeated keys, if a smaller one is known to hold them all.
     """
     checks = []
     for table, own in _own_constraints().items():
-        searched = repeated_lines_in if table == LIGNE_PANIER else table
+        searched = (repeats_in or {}).get(table, table)
         common = {
             "not_null": rules.rows_where(table, any_null(TABLE_COLUMNS[table])),
             "primary_key": rules.per_key(searched, TABLE_KEYS[table], "count(*) - 1"),

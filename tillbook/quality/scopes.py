@@ -110,18 +110,22 @@ class Pairs(Scope):
 def measure_together(tables: Tables, figures: Mapping[Pairs | UnknownKeys, Mapping[str, str]]) -> DataFrame:
     """``measure`` several scopes that look one table up by one key, in one pass. A figure is null outside its scope.
 
-    An unknown key is one without pairs, whatever is compared.
+    An unknown key is one without pairs, whatever is compared, so any comparison with its parent also finds it.
     """
-    values, ranges, own = [], [], {}
-    for number, (scope, wanted) in enumerate(figures.items()):
+    tests = {(scope.other, scope.key): scope.test for scope in figures if isinstance(scope, Pairs)}
+    comparisons, values, ranges, own = {}, [], [], {}
+    for scope, wanted in figures.items():
         if isinstance(scope, Pairs):
             other, other_key, test, units = scope.other, scope.key, scope.test, "pairs > 0"
         else:
-            other, other_key, test, units = scope.parent, scope.parent_key, RangeTest(*["NULL"] * 3), "pairs = 0"
+            other, other_key, units = scope.parent, scope.parent_key, "pairs = 0"
+            test = tests.get((other, other_key), RangeTest(*["NULL"] * 3))
+        number = comparisons.setdefault((other, other_key, test), len(comparisons))
+        own |= {name: f"if(_key.scope = {number} AND {units}, {figure}, NULL)" for name, figure in wanted.items()}
+    for (other, other_key, test), number in comparisons.items():
         ours, theirs = (f"struct({quoted(key)} AS value, {number} AS scope)" for key in (scope.key, other_key))
         values.append({"_key": ours, "value": f"bigint({test.value})"})
         ranges.append(tables[other].select(*named(_key=theirs, low=f"bigint({test.low})", high=f"bigint({test.high})")))
-        own |= {name: f"if(_key.scope = {number} AND {units}, {figure}, NULL)" for name, figure in wanted.items()}
     facts = tables[scope.table].select(as_rows(values))
     counts = count_for_every_key(facts, stack(ranges), "_key", RangeTest("value", "low", "high"))
     return counts.withColumn(scope.key, F.col("_key.value")).select(*named(**own))

@@ -11,12 +11,19 @@ from tillbook.operators.duplicates import rows_with_doubtful_key
 from tillbook.preparation.normalize import COMPARABLE_WITH_SALES, cart_headers, normalize
 from tillbook.quality import conditions, rules
 from tillbook.quality.suite import INFORMATIVE, WARNING, Check
-from tillbook.session import materialize, run_together
+from tillbook.session import materialize, run_each
 
 # The products whose catalogue price is in the currency of the tills.
 COMPARABLE_PRODUCTS = "COMPARABLE_PRODUCTS"
 # The lines whose id is null or repeated. No other line can be a duplicate or break the key.
 DOUBTFUL_LINES = "DOUBTFUL_LINES"
+# The same for each table of the model.
+DOUBTFUL_ROWS = {
+    CLIENT: "DOUBTFUL_CLIENTS",
+    PRODUIT: "DOUBTFUL_PRODUCTS",
+    PANIER: "DOUBTFUL_CARTS",
+    LIGNE_PANIER: DOUBTFUL_LINES,
+}
 
 
 def checked_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
@@ -26,24 +33,18 @@ def checked_tables(feeds: TypedFeeds) -> dict[str, DataFrame]:
     columns beside the model's. LIGNE_PANIER has each line's date, so that one pass by product serves all three
     checks against the catalogue. The checks of cart ids and of repeated products shuffle ids alone.
     """
-    model = normalize(feeds)
     carts = cart_headers(feeds.lines, computed_total=conditions.COMPUTED_CART_TOTAL, **conditions.CART_DISAGREEMENTS)
-    stored_carts, doubtful_lines = run_together(
-        carts.sparkSession,
-        lambda: materialize(carts),
-        lambda: rows_with_doubtful_key(model[LIGNE_PANIER], TABLE_KEYS[LIGNE_PANIER]),
-    )
+    model = normalize(feeds) | {PANIER: materialize(carts)}
+    doubtful = run_each(carts.sparkSession, lambda name: rows_with_doubtful_key(model[name], TABLE_KEYS[name]), model)
     return model | {
-        PANIER: stored_carts,
         LIGNE_PANIER: feeds.lines.select(*TABLE_COLUMNS[LIGNE_PANIER], "date"),
         TRANSACTIONS: feeds.lines,
-        DOUBTFUL_LINES: doubtful_lines,
+        **{DOUBTFUL_ROWS[table]: rows for table, rows in doubtful.items()},
         COMPARABLE_PRODUCTS: model[PRODUIT].where(COMPARABLE_WITH_SALES),
     }
 
 
 def _table_checks() -> list[Check]:
-    repeats_of = {table: table for table in TABLE_KEYS} | {LIGNE_PANIER: DOUBTFUL_LINES}
     complete = [
         Check(
             f"Valeurs manquantes dans {table}",
@@ -58,7 +59,7 @@ def _table_checks() -> list[Check]:
             f"Doublons complets dans {table}",
             "Unicité",
             "Une ligne complète ne doit pas être répétée.",
-            rules.surplus_copies(repeats_of[table], columns),
+            rules.surplus_copies(DOUBTFUL_ROWS[table], columns),
         )
         for table, columns in TABLE_COLUMNS.items()
     ]
@@ -67,7 +68,7 @@ def _table_checks() -> list[Check]:
             f"Unicité de {key}",
             "Clé primaire",
             f"{key} doit être unique et renseigné.",
-            rules.primary_key(repeats_of[table], key),
+            rules.primary_key(DOUBTFUL_ROWS[table], key),
         )
         for table, key in TABLE_KEYS.items()
     ]

@@ -118,25 +118,28 @@ class ExportFolder:
         rows, total = export.selectExpr("count(*)", money_sum(value)).first()
         return rows, len(export.columns), total
 
-    def compare(self, tables: Tables, figures: Mapping[str, str] | None = None) -> DataFrame:
+    def compare(
+        self, tables: Tables, figures: Mapping[str, str] | None = None, row_counts: Mapping[str, int] | None = None
+    ) -> DataFrame:
         """Read the exports back now, and set their numbers of rows and columns beside those of the tables.
 
         ``valide`` says whether both agree. An export that does not exist has no rows and no columns.
 
         Args:
             figures: For each table, the column of its export to sum as ``total_relu``.
+            row_counts: Each table's number of rows, if they are known. The tables are then not read.
         """
 
         def compared(name: str) -> tuple:
-            expected = [tables[name].count(), len(tables[name].columns)]
+            expected = [row_counts[name] if row_counts else tables[name].count(), len(tables[name].columns)]
             *found, total = self._measure(name, (figures or {}).get(name))
             return name, *expected, *found, total, expected == found
 
         return small_table(self.spark, run_each(self.spark, compared, tables).values(), _VERIFICATION)
 
-    def verify(self, tables: Tables) -> DataFrame:
+    def verify(self, tables: Tables, row_counts: Mapping[str, int] | None = None) -> DataFrame:
         """``compare`` the shapes of tables and exports, and ``require_in_step``."""
-        shapes = self.compare(tables).drop("total_relu")
+        shapes = self.compare(tables, row_counts=row_counts).drop("total_relu")
         require_in_step(shapes)
         return shapes
 
